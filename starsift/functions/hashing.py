@@ -2,10 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.functions.sharing import evaluated_once
+
 MERSENNE_PRIME = 2**31 - 1
+_DIGIT_BYTES = 7
 
 
 class LinearHash(NamedTuple):
@@ -22,13 +25,14 @@ class HashFamily(NamedTuple):
     hashes: tuple[LinearHash, ...]
     size: int
 
-    def residues(self, key: Column | str) -> dict[str, Column]:
-        """The columns that ``positions_sql`` reads. Hashes with the same modulus share one."""
+    def with_residues(self, df: DataFrame, key: str) -> DataFrame:
+        """Add the columns that ``positions_sql`` reads: the key's number modulo each ``p``."""
         moduli = sorted({p for _, _, p in self.hashes})
-        return {f"_residue_{p}": key_residue(key, p) for p in moduli}
+        residues = {f"_residue_{p}": residue(F.col("_digits"), p) for p in moduli}
+        return df.withColumn("_digits", key_digits(key)).withColumns(residues)
 
     def positions_sql(self) -> list[str]:
-        """One SQL expression per hash, over a row that has the ``residues``."""
+        """One SQL expression per hash, over a row of ``with_residues``."""
         return [
             f"int(({a % p}L * _residue_{p} + {b % p}L) % {p}L % {self.size}L)"
             for a, b, p in self.hashes
@@ -43,17 +47,27 @@ def generated_hashes(count: int) -> tuple[LinearHash, ...]:
     )
 
 
-def key_residue(key: Column | str, modulus: int) -> Column:
-    """A key's UTF-8 bytes, read as one big-endian number of any length, modulo ``modulus``."""
+def key_digits(key: str) -> Column:
+    """A key's UTF-8 bytes as a big-endian number of any length, in digits of seven bytes."""
+    length = F.expr(f"int(octet_length(`{key}`) div {_DIGIT_BYTES} + 1)") * _DIGIT_BYTES
+    padded = F.lpad(F.col(key).cast("binary"), length, F.lit(b"\0"))
+
+    def digits(data: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(data), F.lit(_DIGIT_BYTES))
+        return F.transform(
+            starts, lambda at: F.conv(F.hex(F.substring(data, at, _DIGIT_BYTES)), 16, 10).cast("long")
+        )
+
+    return evaluated_once(padded, digits)
+
+
+def residue(digits: Column, modulus: int) -> Column:
+    """The number that ``key_digits`` spell, modulo ``modulus``."""
     if not 0 < modulus <= 2**31:
         raise ValueError(f"modulus must be between 1 and 2^31, got {modulus}")
-    digits = F.hex(F.encode(key, "UTF-8"))
-    aligned = F.concat(F.repeat(F.lit("00"), F.pmod(-F.octet_length(key), F.lit(4))), digits)
-    return F.aggregate(
-        F.regexp_extract_all(aligned, F.lit(".{8}"), 0),
-        F.lit(0).cast("bigint"),
-        lambda rest, word: (F.shiftleft(rest, 32) + F.conv(word, 16, 10).cast("bigint")) % modulus,
-    )
+    base = pow(256, _DIGIT_BYTES, modulus)
+    zero = F.lit(0).cast("long")
+    return F.aggregate(digits, zero, lambda rest, digit: (rest * base + digit) % modulus)
 
 
 def trailing_zeros(value: Column) -> Column:

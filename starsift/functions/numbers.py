@@ -1,4 +1,6 @@
-"""Checks and strict parsers for numbers."""
+"""Literals, checks and strict parsers for numbers."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +10,11 @@ _DECIMAL = r"\A[+-]?+([0-9]++\.?+[0-9]*+|\.[0-9]++)([eE][+-]?+[0-9]++)?+\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 
 
+def constants(values: Iterable[float], data_type: str) -> Column:
+    """An array literal. ``lit`` would make several calls to the JVM for every element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{data_type}>")
+
+
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null."""
     return F.abs(value) < float("inf")

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import finite_or_null, parse_decimal
+from starsift.functions.sharing import evaluated_once
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -34,8 +35,7 @@ def json_object(line: Column, fields: Sequence[str], data_type: str = "variant")
         complete = parsed["corrupt"].isNull() & (F.get(values, 1)["_checksum"] == checksum)
         return F.when(complete, F.get(values, 0))
 
-    # Passing the parse through a lambda evaluates it once, however often its parts are used.
-    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT_JSON)), sole_object)[0]
+    return evaluated_once(F.from_json(wrapped, schema, _STRICT_JSON), sole_object)
 
 
 def json_string(value: Column) -> Column:

@@ -142,7 +142,7 @@ class Clustering:
         return routed.dropna(subset="cluster"), leftover.union(retained)
 
     def _seed(self, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-        flagged = split_outliers(kmeans_assign(points, OVERCLUSTERING * self.k, self.seed))
+        flagged = split_outliers(points, self.k, self.seed)
         core = flagged.where(~F.col("is_outlier")).select(*POINT)
         return kmeans_assign(core, self.k, self.seed), flagged.where("is_outlier").select(*POINT)
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
+from starsift.functions.numbers import constants
 from starsift.plans.checkpoints import materialize, row_count
-from starsift.plans.joins import lookup, with_group_size
+from starsift.plans.joins import lookup
 
 # With this many times the wanted clusters, outliers end up alone.
 OVERCLUSTERING = 5
@@ -15,13 +16,13 @@ OVERCLUSTERING = 5
 
 def kmeans_assign(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1``. Few distinct points give fewer clusters."""
-    require_at_least(1, k=k)
-    points = materialize(points)
-    if k == 1 or not row_count(points):
-        return points.withColumn("cluster", F.lit(0))
-    vectors = points.withColumn("_vector", array_to_vector("features"))
-    model = KMeans(k=k, seed=seed, featuresCol="_vector", predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).drop("_vector")
+    return _fit(points, k, seed).drop("cluster_size")
+
+
+def split_outliers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """Cluster into many more than ``k`` clusters; a point that is left alone ``is_outlier``."""
+    sized = _fit(points, OVERCLUSTERING * k, seed)
+    return sized.withColumn("is_outlier", F.col("cluster_size") == 1)
 
 
 def with_centre_distance(assigned: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -32,12 +33,6 @@ def with_centre_distance(assigned: DataFrame, summaries: DataFrame) -> DataFrame
     return centred.select(*assigned.columns, distance.alias("distance"))
 
 
-def split_outliers(assigned: DataFrame) -> DataFrame:
-    """Add ``cluster_size``, and ``is_outlier`` for the points that are alone in their cluster."""
-    sized = with_group_size(assigned, "cluster", "cluster_size")
-    return sized.withColumn("is_outlier", F.col("cluster_size") == 1)
-
-
 def compress_retained(retained: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Group leftover points into side clusters; ``cluster`` is null for those that stay retained.
 
@@ -46,6 +41,17 @@ def compress_retained(retained: DataFrame, k: int, seed: int = 0) -> DataFrame:
     retained = materialize(retained)
     if row_count(retained) < OVERCLUSTERING * k:
         return retained.withColumn("cluster", F.lit(None).cast("int"))
-    grouped = split_outliers(kmeans_assign(retained, OVERCLUSTERING * k, seed))
+    grouped = split_outliers(retained, k, seed)
     cluster = F.when(~F.col("is_outlier"), F.col("cluster"))
     return grouped.select(*retained.columns, cluster.alias("cluster"))
+
+
+def _fit(points: DataFrame, k: int, seed: int) -> DataFrame:
+    require_at_least(1, k=k)
+    points = materialize(points)
+    assigned, sizes = points.withColumn("cluster", F.lit(0)), [row_count(points)]
+    if k > 1 and row_count(points):
+        vectors = points.withColumn("_vector", array_to_vector("features"))
+        model = KMeans(k=k, seed=seed, featuresCol="_vector", predictionCol="cluster").fit(vectors)
+        assigned, sizes = model.transform(vectors).drop("_vector"), model.summary.clusterSizes
+    return assigned.withColumn("cluster_size", constants(sizes, "bigint")[F.col("cluster")])

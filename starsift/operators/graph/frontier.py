@@ -77,7 +77,7 @@ def _levels(edges: DataFrame, roots: DataFrame) -> Iterator[tuple[DataFrame, Dat
         reached = lookup(onward, frontier.toDF("root", "parent", "parent_paths"), "parent")
         # Edges are undirected, so a neighbour seen earlier is on one of the last two levels.
         seen = frontier.union(previous).select(*CELL)
-        steps = materialize(lookup(reached, seen, CELL, "left_anti"))
+        steps = materialize(reached.join(seen, CELL, "left_anti"))
         if not row_count(steps):
             return
         cells = materialize(steps.groupBy(*CELL).agg(F.sum("parent_paths").alias("n_paths")))

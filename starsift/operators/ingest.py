@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import is_vector, parse_decimal
 from starsift.functions.records import csv_fields, json_number, json_object, json_string
+from starsift.functions.sharing import behind_barrier
 from starsift.functions.times import parse_utc
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup
@@ -25,8 +26,8 @@ def parse_json_lines(
     record = F.col("_record")
     typed = {name: json_string(record[name]) for name in strings}
     typed |= {name: json_number(record[name]) for name in numbers}
-    parsed = _once(lines, json_object(F.col("raw_line"), list(typed)), "_record").withColumns(typed)
-    return _with_status(parsed.drop("_record"), _all_present(typed), typed)
+    parsed = lines.withColumn("_record", behind_barrier(json_object(F.col("raw_line"), list(typed))))
+    return _with_status(parsed.withColumns(typed).drop("_record"), _all_present(typed), typed)
 
 
 def parse_review_lines(lines: DataFrame) -> DataFrame:
@@ -47,10 +48,10 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
         "stars": parse_decimal(F.trim(F.get("_fields", 2))),
     }
     headed = lookup(lines, materialize(headers), "file_name")
-    parsed = _once(headed, csv_fields(F.col("raw_line")), "_fields").withColumns(typed)
+    split = headed.withColumn("_fields", behind_barrier(csv_fields(F.col("raw_line"))))
     is_header = F.col("raw_line") == F.col("_header")
     return (
-        _with_status(parsed, _all_present(typed) & ~is_header, typed)
+        _with_status(split.withColumns(typed), _all_present(typed) & ~is_header, typed)
         .withColumn("status", F.when(is_header, HEADER).otherwise(F.col("status")))
         .drop("_fields", "_header")
     )
@@ -60,7 +61,7 @@ def parse_point_lines(lines: DataFrame, width: int) -> DataFrame:
     """Points from lines ``id,label,x1,...`` with ``width`` coordinates; the label may be empty."""
     require_at_least(1, width=width)
     typed = point_columns(F.col("_fields"))
-    parsed = _once(lines, F.split("raw_line", ","), "_fields").withColumns(typed)
+    parsed = lines.withColumn("_fields", F.split("raw_line", ",")).withColumns(typed)
     label_fits = F.col("label").isNotNull() | (F.trim(F.get("_fields", 1)) == "")
     valid = F.col("point_id").isNotNull() & label_fits & is_vector("features", width)
     return _with_status(parsed, valid, typed).drop("_fields")
@@ -80,11 +81,6 @@ def last_line_per_key(rows: DataFrame, key: str, values: Sequence[str]) -> DataF
     )
 
 
-def _once(lines: DataFrame, costly: Column, name: str) -> DataFrame:
-    """Add a column through a generator, so that the optimizer cannot copy it into later filters."""
-    return lines.withColumn(name, F.explode(F.array(costly)))
-
-
 def _all_present(names: Sequence[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in names))
 

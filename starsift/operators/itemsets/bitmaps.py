@@ -14,23 +14,28 @@ ship_with_tasks(__name__)
 SETS_PER_BATCH = 20_000
 
 
-def mine_branch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Emit every frequent extension of a branch's prefix by two or more items."""
+def mine_branch(
+    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Emit every frequent set that extends a branch's prefix by two or more items.
+
+    The key is the minimum support, the chunk and the items of the prefix.
+    """
+    min_support, chunk, *prefix = (value.as_py() for value in key)
     rows = pa.Table.from_batches(batches)
-    branch = rows["branch"][0]
     basket_numbers = pc.index_in(rows["basket"], pc.unique(rows["basket"]))
     holders = defaultdict(int)
     for item, basket in zip(rows["item"].to_pylist(), basket_numbers.to_pylist()):
         holders[item] |= 1 << basket
 
     rarest_first = sorted(holders.items(), key=lambda entry: entry[1].bit_count())
-    found = _extensions((), rarest_first, branch["min_support"].as_py())
+    found = _extensions(tuple(prefix), rarest_first, min_support)
     while page := list(islice(found, SETS_PER_BATCH)):
-        extensions, supports = zip(*page)
+        itemsets, supports = zip(*page)
         yield pa.record_batch(
             {
-                "branch": pa.repeat(branch, len(page)),
-                "extension": pa.array(extensions, pa.list_(rows["item"].type)),
+                "chunk": pa.array([chunk] * len(page), pa.int32()),
+                "items": pa.array(itemsets, pa.list_(rows["item"].type)),
                 "support": pa.array(supports, pa.int64()),
             }
         )

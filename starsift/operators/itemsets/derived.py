@@ -23,7 +23,7 @@ def extend_itemsets(frequent: DataFrame, size: int) -> DataFrame:
     # A union with s frequent subsets arises from s * (s - 1) / 2 pairs of them.
     n_subsets = F.round((1 + F.sqrt(1 + 8 * n_joins)) / 2).cast("int")
     return (
-        tiled_self_join(parts, "rest", "item")
+        tiled_self_join(parts, ["rest"], "item")
         .where(F.col("a.item") < F.col("b.item"))
         .groupBy(union.alias("items"))
         .agg(n_subsets.alias("n_frequent_subsets"))

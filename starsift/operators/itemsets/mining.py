@@ -7,16 +7,18 @@ by one task. Popular items come last in every set, so they never own a large bra
 basket nor the list of frequent items is ever held in one place.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
+from starsift.functions.numbers import constants
 from starsift.operators.itemsets.bitmaps import mine_branch
 from starsift.plans.checkpoints import materialize, measure
-from starsift.plans.joins import lookup, lookup_ends
-from starsift.plans.overlap import overlap_pairs
+from starsift.plans.joins import lookup
+from starsift.plans.overlap import find_overlaps, overlap_pairs
 from starsift.plans.tasks import task_count
 
 # A task takes a branch of at most this many items, and of this many items times baskets.
@@ -32,98 +34,90 @@ def frequent_items(baskets: DataFrame, support: int) -> DataFrame:
     return counts.where(F.col("support") >= support)
 
 
-def frequent_pairs(baskets: DataFrame, support: int, focus: DataFrame | None = None) -> DataFrame:
-    """``item_a < item_b, support``; with ``focus``, only the pairs that hold one of its items."""
-    links = baskets.select(F.col("item").alias("node"), F.col("basket").alias("item"))
+def frequent_pairs(
+    baskets: DataFrame, support: int, scope: Sequence[str] = (), focus: DataFrame | None = None
+) -> DataFrame:
+    """``item_a < item_b, support`` of stored baskets, within each value of the ``scope`` columns.
+
+    With ``focus``, only the pairs that hold one of its distinct ``item`` values.
+    """
     nodes = None if focus is None else focus.select(F.col("item").alias("node"))
-    return overlap_pairs(links, support, nodes).toDF("item_a", "item_b", "support")
+    pairs = overlap_pairs(_as_links(baskets, scope), support, scope, nodes)
+    return pairs.toDF(*scope, "item_a", "item_b", "support")
 
 
 def frequent_itemsets(baskets: DataFrame, support: int) -> DataFrame:
     """``items, set_size, support`` for every set that lies in at least ``support`` baskets."""
     require_at_least(1, support=support)
-    found = mine_chunks(baskets.withColumn("chunk", F.lit(0)), {0: support})
+    found = mine_chunks(materialize(baskets).withColumn("chunk", F.lit(0)), [support])
     return found.select("items", F.size("items").alias("set_size"), "support")
 
 
-def mine_chunks(baskets: DataFrame, supports: dict[int, int]) -> DataFrame:
-    """``chunk, items, support`` for the sets that reach their own chunk's entry in ``supports``."""
-    thresholds = F.lit([supports.get(chunk, 0) for chunk in range(max(supports) + 1)])
-    root = _branch(F.col("chunk"), thresholds[F.col("chunk")], F.slice(F.array("item"), 1, 0))
-    rows = materialize(baskets.select(root, "basket", "item"))
-    found = [_frequent_nodes(rows)]
-    frequent, finished = found[0], []
+def mine_chunks(baskets: DataFrame, supports: Sequence[int]) -> DataFrame:
+    """``chunk, items, support`` for the sets that reach ``supports[chunk]`` within their chunk."""
+    needed = constants(supports, "bigint")[F.col("chunk")]
+    rows, branch, found = baskets, ["chunk"], []
     while True:
-        pairs = _frequent_pairs_by_branch(rows, frequent, min(supports.values()))
-        frequent = pairs.select(F.col("child").alias("branch"), "item", "support")
-        found.append(frequent)
-        children, stats = _size_children(pairs)
+        overlaps = find_overlaps(_as_links(rows, branch), min(supports), branch)
+        if not found:
+            singles = overlaps.nodes.where(F.col("n_items") >= needed)
+            found.append(singles.select("chunk", F.array("node"), "n_items"))
+        child = [*branch, f"prefix_{len(branch)}"]
+        pairs = _rarer_item_first(overlaps.pairs.where(F.col("n_common") >= needed), child)
+        found.append(pairs.select("chunk", F.array(*child[1:], "item"), "support"))
+
+        children, stats = _size_children(pairs, child)
         if stats["pairs_in_small"]:
-            small = _project(rows, pairs, children.where("small"))
-            finished.append(_finish_in_tasks(small, stats["pairs_in_small"]))
+            small = _project(rows, pairs, children.where("small"), child)
+            found.append(_finish_in_tasks(small, child, needed, stats["pairs_in_small"]))
         if not stats["n_large"]:
-            break
-        rows = materialize(_project(rows, pairs, children.where(~F.col("small"))))
-
-    by_joins = [df.select("branch", F.array("item").alias("extension"), "support") for df in found]
-    return reduce(DataFrame.unionByName, by_joins + finished).select(
-        "branch.chunk", F.sort_array(F.concat("branch.prefix", "extension")).alias("items"), "support"
-    )
-
-
-def _branch(chunk: Column, min_support: Column, prefix: Column) -> Column:
-    fields = chunk.alias("chunk"), min_support.alias("min_support"), prefix.alias("prefix")
-    return F.struct(*fields).alias("branch")
+            sets = reduce(DataFrame.union, found).toDF("chunk", "items", "support")
+            return sets.withColumn("items", F.sort_array("items"))
+        rows = materialize(_project(rows, pairs, children.where(~F.col("small")), child))
+        branch = child
 
 
-def _frequent_nodes(rows: DataFrame) -> DataFrame:
-    counts = rows.groupBy("branch", "item").agg(F.count("*").alias("support"))
-    return materialize(counts.where(F.col("support") >= F.col("branch.min_support")))
+def _as_links(baskets: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return baskets.select(*scope, F.col("item").alias("node"), F.col("basket").alias("item"))
 
 
-def _frequent_pairs_by_branch(rows: DataFrame, frequent: DataFrame, floor: int) -> DataFrame:
-    """Each branch's frequent pairs: the rarer ``pivot``, the other ``item`` and the child branch."""
-    node = F.struct("branch", "item").alias("node")
-    links = rows.select(node, F.struct("branch", "basket").alias("item"))
-    pairs = overlap_pairs(links, floor).where(F.col("n_common") >= F.col("src.branch.min_support"))
-    ends = [F.struct(F.col(f"{end}_support").alias("n"), f"{end}.item") for end in ("src", "dst")]
-    rarer, other, parent = F.least(*ends), F.greatest(*ends), F.col("src.branch")
-    longer_prefix = F.array_append(parent["prefix"], rarer["item"])
+def _rarer_item_first(pairs: DataFrame, child: list[str]) -> DataFrame:
+    """File each pair under the child branch that its rarer item starts."""
+    rarer, other = F.least("a", "b"), F.greatest("a", "b")
     return materialize(
-        lookup_ends(pairs, frequent.select(node, "support")).select(
-            parent.alias("branch"),
-            _branch(parent["chunk"], parent["min_support"], longer_prefix).alias("child"),
-            rarer["item"].alias("pivot"),
-            rarer["n"].alias("n_baskets"),
-            other["item"].alias("item"),
+        pairs.select(
+            *child[:-1],
+            rarer["node"].alias(child[-1]),
+            rarer["n_items"].alias("n_baskets"),
+            other["node"].alias("item"),
             F.col("n_common").alias("support"),
         )
     )
 
 
-def _size_children(pairs: DataFrame) -> tuple[DataFrame, dict]:
+def _size_children(pairs: DataFrame, child: list[str]) -> tuple[DataFrame, dict]:
     """The child branches that can hold longer sets, and whether each fits a task."""
     n_items = F.col("count")
     small = (n_items <= MAX_BRANCH_ITEMS) & (n_items * F.col("n_baskets") <= MAX_BRANCH_CELLS)
     return measure(
-        pairs.groupBy("child", "n_baskets").count().where(n_items > 1).withColumn("small", small),
+        pairs.groupBy(*child, "n_baskets").count().where(n_items > 1).withColumn("small", small),
         pairs_in_small=F.sum(F.when(F.col("small"), n_items)),
         n_large=F.count_if(~F.col("small")),
     )
 
 
-def _project(rows: DataFrame, pairs: DataFrame, children: DataFrame) -> DataFrame:
-    """The rows of child branches: the pivot's baskets, cut down to its frequent partners."""
-    wanted = lookup(pairs, children, "child", "left_semi").select("branch", "pivot", "child", "item")
-    probes = lookup(rows.withColumnRenamed("item", "pivot"), wanted, ["branch", "pivot"])
-    present = lookup(probes, rows, ["branch", "basket", "item"], "left_semi")
-    return present.select(F.col("child").alias("branch"), "basket", "item")
+def _project(rows: DataFrame, pairs: DataFrame, chosen: DataFrame, child: list[str]) -> DataFrame:
+    """The rows of chosen child branches: the baskets of their newest item, cut to its partners."""
+    partners = lookup(pairs, chosen, child, "left_semi").select(*child, "item")
+    probes = lookup(rows.withColumnRenamed("item", child[-1]), partners, child)
+    return probes.join(rows, [*child[:-1], "basket", "item"], "left_semi")
 
 
-def _finish_in_tasks(rows: DataFrame, n_pairs: int) -> DataFrame:
-    result = rows.select("branch", F.array("item").alias("extension"), F.expr("0L AS support"))
+def _finish_in_tasks(rows: DataFrame, branch: list[str], needed: Column, n_pairs: int) -> DataFrame:
+    item_type = rows.schema["item"].dataType.simpleString()
     return (
-        rows.repartition(task_count(rows.sparkSession, n_pairs, PAIRS_PER_TASK), "branch")
-        .groupBy("branch")
-        .applyInArrow(mine_branch, result.schema.simpleString())
+        rows.withColumn("needed", needed)
+        .repartition(task_count(rows.sparkSession, n_pairs, PAIRS_PER_TASK), *branch[1:])
+        .groupBy("needed", *branch)
+        .applyInArrow(mine_branch, f"chunk int, items array<{item_type}>, support bigint")
     )

@@ -25,11 +25,12 @@ def hashed_chunk(basket: Column | str, n_chunks: int) -> Column:
 def son_candidates(baskets: DataFrame, support: int, n_chunks: int) -> DataFrame:
     """First pass: ``chunk, items, local_support`` for the sets that are frequent in a chunk."""
     require_at_least(1, support=support, n_chunks=n_chunks)
-    chunked = materialize(baskets).withColumn("chunk", hashed_chunk("basket", n_chunks))
+    chunked = materialize(baskets.withColumn("chunk", hashed_chunk("basket", n_chunks)))
     sizes = dict(chunked.groupBy("chunk").agg(F.count_distinct("basket")).collect())
-    total = sum(sizes.values())
-    local = {chunk: (support * size + total - 1) // total for chunk, size in sizes.items()}
-    return mine_chunks(chunked, local or {0: support}).withColumnRenamed("support", "local_support")
+    total, local = sum(sizes.values()), [support] * n_chunks
+    for chunk, size in sizes.items():
+        local[chunk] = (support * size + total - 1) // total
+    return mine_chunks(chunked, local).withColumnRenamed("support", "local_support")
 
 
 def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     mentioned = materialize(anchored.select("anchor", F.explode("items").alias("item")).distinct())
     probes = lookup(baskets.withColumnRenamed("item", "anchor"), mentioned, "anchor")
     contents = materialize(
-        lookup(probes, baskets, ["basket", "item"], "left_semi")
+        probes.join(baskets, ["basket", "item"], "left_semi")
         .groupBy("anchor", "basket")
         .agg(F.sort_array(F.collect_list("item")).alias("held"))
         .groupBy("anchor", "held")

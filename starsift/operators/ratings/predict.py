@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from starsift.functions.numbers import finite_or_null
 from starsift.operators.ratings.model import KINDS, PAIR, fit_als, score_pairs, training_rows
+from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup
+from starsift.plans.tasks import side_by_side
 
 # Stands in for a score or an average that is not available.
 NEUTRAL_STARS = 2.5
@@ -56,8 +58,12 @@ def predict_ratings(
     train: DataFrame, pairs: DataFrame, users: DataFrame, businesses: DataFrame, **als_settings
 ) -> DataFrame:
     """Train, then add priors, ``cold``, ``model_score`` and ``prediction`` to every row of ``pairs``."""
-    scored = score_pairs(fit_als(train, **als_settings), pairs, keep_cold=True)
-    return blend_predictions(attach_priors(scored, users, businesses)).select(
+    model, with_priors = side_by_side(
+        train.sparkSession,
+        lambda: fit_als(train, **als_settings),
+        lambda: materialize(attach_priors(materialize(pairs), users, businesses)),
+    )
+    return blend_predictions(score_pairs(model, with_priors, keep_cold=True)).select(
         *pairs.columns,
         "user_avg",
         "business_avg",

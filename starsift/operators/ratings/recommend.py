@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
+from starsift.functions.numbers import constants
 from starsift.operators.ratings.cones import Cones, directions, nearest_axis
 from starsift.operators.ratings.model import PAIR, dot, factors_of, training_rows
 from starsift.plans.checkpoints import materialize, row_count
@@ -91,7 +92,7 @@ def _rank_shortlists(
 
 def _unproven(placed: DataFrame, last_entries: DataFrame, cutoffs: np.ndarray) -> DataFrame:
     """The users for whom a business off the shortlist might still belong on the list."""
-    cutoff = F.lit(cutoffs.tolist())[F.col("cone")]
+    cutoff = constants(cutoffs, "double")[F.col("cone")]
     best_outside = cutoff * F.sqrt(dot("user_factors", "user_factors"))
     return (
         placed.where(cutoff > float("-inf"))

@@ -2,7 +2,9 @@
 
 import math
 from dataclasses import dataclass
+from functools import cache
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ STANDARD_FILTER = HashFamily(
     ),
     size=69997,
 )
+_MAX_KEYS_PER_WORD = 128
 
 
 def hash_keys(df: DataFrame, key: str, family: HashFamily = STANDARD_FILTER) -> DataFrame:
@@ -29,7 +32,7 @@ def hash_keys(df: DataFrame, key: str, family: HashFamily = STANDARD_FILTER) ->
     numbered = enumerate(family.positions_sql(), start=1)
     entries = ", ".join(f"{number}, {position}" for number, position in numbered)
     positions = F.expr(f"stack({len(family.hashes)}, {entries}) AS (hash_no, position)")
-    return df.withColumns(family.residues(key)).select(*df.columns, positions)
+    return family.with_residues(df, key).select(*df.columns, positions)
 
 
 def first_batches(counted: DataFrame) -> DataFrame:
@@ -141,9 +144,18 @@ class SizedFilter:
 
 
 def _word_error_rate(keys_per_word: float, n_hashes: int) -> float:
-    """The false-positive rate when the keys per word are Poisson distributed (Putze et al., 2007)."""
-    rate, chance = 0.0, math.exp(-keys_per_word)
-    for keys in range(1, 128):
-        chance *= keys_per_word / keys
-        rate += chance * (1 - (63 / 64) ** (keys * n_hashes)) ** n_hashes
-    return rate
+    """The false-positive rate with Poisson-distributed keys per word (Putze et al., 2007)."""
+    ratios = keys_per_word / np.arange(1, _MAX_KEYS_PER_WORD + 1)
+    return float(math.exp(-keys_per_word) * np.cumprod(ratios) @ _error_rates_by_load(n_hashes))
+
+
+@cache
+def _error_rates_by_load(n_hashes: int) -> list[float]:
+    """The false-positive rates of a word that holds 1, 2, ... keys."""
+    filled = np.arange(65) / 64
+    chances, rates = (filled == 0).astype(float), []
+    for _ in range(_MAX_KEYS_PER_WORD):
+        for _ in range(n_hashes):
+            chances = chances * filled + np.roll(chances * (1 - filled), 1)
+        rates.append(chances @ filled**n_hashes)
+    return rates

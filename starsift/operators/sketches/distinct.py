@@ -31,7 +31,7 @@ def fm_registers(members: DataFrame, family: HashFamily) -> DataFrame:
     """
     highest = ", ".join(f"greatest(max({h} & -{h}), 1)" for h in family.positions_sql())
     return (
-        members.withColumns(family.residues("user_id"))
+        family.with_residues(members, "user_id")
         .groupBy("window_end")
         .agg(F.count("*").alias("ground_truth"), F.expr(f"array({highest})").alias("registers"))
     )

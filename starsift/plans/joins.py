@@ -68,7 +68,7 @@ def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
 def lookup_ends(pairs: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Add every column ``c`` of ``nodes`` to ``src, dst`` pairs, as ``src_c`` and ``dst_c``."""
     attributes = [name for name in nodes.columns if name != "node"]
-    joined = pairs
+    joined = pairs = pairs if fits_broadcast(nodes) else materialize(pairs)
     for end in ("src", "dst"):
         names = {"node": end} | {name: f"{end}_{name}" for name in attributes}
         joined = lookup(joined, nodes.withColumnsRenamed(names), end, how, keys_like=pairs)

@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starsift.functions.numbers import constants
 from starsift.plans.checkpoints import measure
 
 Order = Sequence[str | Column]
@@ -27,7 +28,7 @@ def number_rows(df: DataFrame, order_by: Order, name: str = "row_no", start: int
     )
     sizes = dict(sliced.groupBy("_slice").count().collect()) if n_slices > 1 else {}
     offsets = accumulate((sizes.get(index, 0) for index in range(n_slices - 1)), initial=start)
-    offset = F.expr(f"array({', '.join(f'{value}L' for value in offsets)})[_slice]")
+    offset = constants(offsets, "bigint")[F.col("_slice")]
     return sliced.withColumn(name, F.col(name) + offset).drop("_slice")
 
 

@@ -1,148 +1,196 @@
-"""Exact search for pairs of nodes that share many items, without pairing up a popular item's crowd.
+"""Exact search for pairs of nodes that share many items, without pairing up a hot item's crowd.
 
 Two nodes with ``t`` items in common still meet on one of them after each has set aside its
-``t - 1`` most popular items (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Pairs are
-therefore formed on the remaining items only. The items set aside are looked up afterwards, and only
-for pairs that can still reach ``t``.
+``t - 1`` most popular items (prefix filtering; Chaudhuri, Ganti and Kaushik, 2006). Nodes therefore
+meet on their remaining items only, and what they set aside is added to the count afterwards.
+A 64-bit signature of each node's items dismisses most meetings before they are shuffled (Sandes,
+Teodoro and Melo, 2020), and the others travel as pairs of numbers instead of ids.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.plans.checkpoints import materialize, measure
-from starsift.plans.joins import lookup
+from starsift.plans.joins import lookup, lookup_ends
 from starsift.plans.ordering import top_per_group
 from starsift.plans.tasks import task_count
 
 # Setting an item aside only pays when more nodes than this hold it.
 CROWD = 100
 TILE_ROWS = 1_000
-MEETINGS_PER_TASK = 100_000
+MEETINGS_PER_TASK = 200_000
+
+
+class Overlaps(NamedTuple):
+    """The nodes that have enough items, and their pairs.
+
+    Besides the scope columns, ``nodes`` has ``node, n_items``. ``pairs`` has ``n_common`` and the
+    two nodes, in no order, as structs ``a`` and ``b`` of ``n_items, node``.
+    """
+
+    nodes: DataFrame
+    pairs: DataFrame
 
 
-def overlap_pairs(links: DataFrame, min_common: int, focus: DataFrame | None = None) -> DataFrame:
+def overlap_pairs(
+    links: DataFrame, min_common: int, scope: Sequence[str] = (), focus: DataFrame | None = None
+) -> DataFrame:
     """All ``src < dst`` with ``n_common >= min_common``, from distinct ``node, item`` rows.
 
-    ``links`` is read more than once, so it should be a stored table or a projection of one. With
-    ``focus``, a table of distinct ``node`` values, only pairs that include one of these nodes are
-    searched, and only the links around them are shuffled.
+    ``links`` is read more than once, so it should be a stored table or a projection of one. Each
+    value of the ``scope`` columns is searched on its own. With ``focus``, a table of distinct
+    ``node`` values, only pairs that include one of them are searched, and only the links around
+    them are shuffled.
     """
-    require_at_least(1, min_common=min_common)
-    links = _links_that_can_pair(links, min_common, focus)
-    sizes, stats = measure(
-        links.groupBy("item").agg(F.count("*").alias("size")).where(F.col("size") > 1),
-        n_crowded=F.count_if(F.col("size") > CROWD),
-        meetings=F.sum(F.pow("size", 2)),
+    pairs = find_overlaps(links, min_common, scope, focus).pairs
+    ends = "a.node", "b.node"
+    return pairs.select(
+        *scope, F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"), "n_common"
     )
-    if stats["n_crowded"]:
-        counts = _count_around_crowds(links, sizes.where(F.col("size") > CROWD), min_common)
+
+
+def find_overlaps(
+    links: DataFrame, min_common: int, scope: Sequence[str] = (), focus: DataFrame | None = None
+) -> Overlaps:
+    """``overlap_pairs`` for callers that also need to know how many items each node has."""
+    require_at_least(1, min_common=min_common)
+    node_key, item_key = [*scope, "node"], [*scope, "item"]
+    links = links.withColumn("in_focus", F.lit(True)) if focus is None else _around(links, focus)
+    marked, items = _mark_crowded_items(links, item_key)
+    nodes, n_overflow = _describe_nodes(marked, node_key, min_common, items["n_crowded"] > 0)
+
+    described = lookup(marked.drop("in_focus"), nodes, node_key, keys_like=links)
+    meeting = described.where(F.isnull("crowd") | ~F.array_contains("aside", F.col("crowd")))
+    if n_overflow:
+        meeting = materialize(meeting.drop("node"))
+        counts = _count_meetings(tiled_self_join(meeting, item_key, "id"), min_common)
+        counts = _add_one_sided_items(materialize(counts), nodes, meeting)
     else:
-        tasks = task_count(links.sparkSession, stats["meetings"] or 0, MEETINGS_PER_TASK)
-        by_item = links.repartition(tasks, "item")
-        counts = _count_meetings(by_item.alias("a").join(by_item.alias("b").hint("merge"), "item"))
-    return counts.where(F.col("n_common") >= min_common)
+        counts = _count_meetings(_meet(meeting, meeting, item_key, items["meetings"]), min_common)
+
+    names = nodes.select(F.col("id").alias("node"), F.struct("n_items", "node").alias("end"), *scope)
+    pairs = lookup_ends(counts.where(F.col("n_common") >= min_common), names).select(
+        *[F.col(f"src_{name}").alias(name) for name in scope],
+        F.col("src_end").alias("a"),
+        F.col("dst_end").alias("b"),
+        "n_common",
+    )
+    return Overlaps(nodes.select(*node_key, "n_items"), pairs)
 
 
-def tiled_self_join(rows: DataFrame, group: str, member: str) -> DataFrame:
-    """Join stored ``rows`` to themselves on ``group``, as ``a`` and ``b``, in tiles of bounded size.
+def tiled_self_join(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
+    """Join stored ``rows`` to themselves on ``group``, as ``a`` and ``b``, in bounded tiles.
 
     The members of a large group are hashed into bands, and every two bands meet under a join key
     of their own, so no task has to hold or expand a whole group.
     """
-    sizes, stats = measure(
-        rows.groupBy(group).agg(F.count("*").alias("size")), meetings=F.sum(F.pow("size", 2))
-    )
-    wide = sizes.where(F.col("size") > TILE_ROWS).select(
-        group, F.ceil(F.col("size") / TILE_ROWS).alias("_bands")
-    )
-    bands = F.coalesce("_bands", F.lit(1))
+    sizes, stats = measure(rows.groupBy(*group).count(), meetings=F.sum(F.pow("count", 2)))
+    wide = sizes.where(F.col("count") > TILE_ROWS)
+    bands = F.coalesce(F.ceil(F.col("count") / TILE_ROWS), F.lit(1))
     banded = lookup(rows, wide, group, "left").select(
         *rows.columns,
         F.pmod(F.xxhash64(member), bands).alias("_own"),
         F.explode(F.sequence(F.lit(0), bands - 1)).alias("_other"),
     )
-    tile = [group, "_row", "_column"]
-    tasks = task_count(rows.sparkSession, stats["meetings"] or 0, MEETINGS_PER_TASK)
     left = banded.withColumnsRenamed({"_own": "_row", "_other": "_column"})
     right = banded.withColumnsRenamed({"_own": "_column", "_other": "_row"})
-    return (
-        left.repartition(tasks, *tile)
-        .alias("a")
-        .join(right.repartition(tasks, *tile).alias("b").hint("merge"), tile)
-    )
+    return _meet(left, right, [*group, "_row", "_column"], stats["meetings"])
 
 
-def _links_that_can_pair(links: DataFrame, min_common: int, focus: DataFrame | None) -> DataFrame:
-    """Links of the nodes that have enough items, with a flag for the nodes in focus."""
-    if focus is None:
-        links = links.withColumn("in_focus", F.lit(True))
-    else:
-        near = lookup(links, focus, "node", "left_semi").select("item").distinct()
-        around = lookup(links, materialize(near), "item", "left_semi")
-        flagged = focus.withColumn("in_focus", F.lit(True))
-        links = materialize(
-            lookup(around, flagged, "node", "left", keys_like=links).fillna({"in_focus": False})
-        )
-    enough = links.groupBy("node").count().where(F.col("count") >= min_common)
-    return materialize(lookup(links, enough.select("node"), "node", "left_semi"))
+def _meet(left: DataFrame, right: DataFrame, keys: list[str], meetings: float | None) -> DataFrame:
+    tasks = task_count(left.sparkSession, meetings or 0, MEETINGS_PER_TASK)
+    a, b = left.repartition(tasks, *keys).alias("a"), right.repartition(tasks, *keys).alias("b")
+    return a.join(b.hint("merge"), keys)
 
 
-def _count_meetings(joined: DataFrame, *more: Column) -> DataFrame:
-    a, b = F.col("a.node"), F.col("b.node")
-    once = F.col("a.in_focus") & ((a < b) | ~F.col("b.in_focus"))
-    return (
-        joined.where(once)
-        .groupBy(F.least(a, b).alias("src"), F.greatest(a, b).alias("dst"))
-        .agg(F.count("*").alias("n_common"), *more)
-    )
+def _around(links: DataFrame, focus: DataFrame) -> DataFrame:
+    """The links of every item that a node in focus holds."""
+    near = materialize(lookup(links, focus, "node", "left_semi").select("item").distinct())
+    flags = focus.withColumn("in_focus", F.lit(True))
+    flagged = lookup(lookup(links, near, "item", "left_semi"), flags, "node", "left", links)
+    return materialize(flagged.fillna({"in_focus": False}))
 
 
-def _count_around_crowds(links: DataFrame, crowded: DataFrame, min_common: int) -> DataFrame:
-    """Exact counts for every pair that may reach ``min_common``."""
-    links = _set_aside_popular_items(links, crowded, min_common - 1)
-    # All nodes rank items alike, so the items that a pair misses were all set aside by one of them.
-    most_missed = F.max(F.greatest("a.n_aside", "b.n_aside")).alias("most_missed")
-    candidates = materialize(
-        _count_meetings(tiled_self_join(links.where(~F.col("aside")), "item", "node"), most_missed)
-        .where(F.col("n_common") + F.col("most_missed") >= min_common)
-        .drop("most_missed")
+def _mark_crowded_items(links: DataFrame, item_key: list[str]) -> tuple[DataFrame, dict]:
+    """Add the size and a number, ``crowd``, of each crowded item; both are null for the others."""
+    size = F.col("crowd_size")
+    sizes, stats = measure(
+        links.groupBy(*item_key)
+        .agg(F.count("*").alias("crowd_size"))
+        .where(size > 1)
+        .withColumn("crowd", F.monotonically_increasing_id()),
+        n_crowded=F.count_if(size > CROWD),
+        meetings=F.sum(F.when(size <= CROWD, size * size)),
     )
-    return (
-        candidates.unionByName(_missed_meetings(candidates, links))
-        .groupBy("src", "dst")
-        .agg(F.sum("n_common").alias("n_common"))
+    crowded = sizes.where(size > CROWD) if stats["n_crowded"] else sizes.limit(0)
+    return lookup(links, crowded, item_key, "left"), stats
+
+
+def _describe_nodes(
+    links: DataFrame, node_key: list[str], min_common: int, any_crowd: bool
+) -> tuple[DataFrame, int]:
+    """One row per node with enough items, and how many hold more crowded items than they set aside."""
+    bit = F.expr("shiftleft(1L, int(xxhash64(item) & 63))")
+    nodes = (
+        links.groupBy(*node_key)
+        .agg(
+            F.count("*").alias("n_items"),
+            F.bit_or(bit).alias("signature"),
+            F.bool_or("in_focus").alias("in_focus"),
+            (F.count("crowd") >= min_common).alias("overflow"),
+        )
+        .where(F.col("n_items") >= min_common)
     )
+    crowded = links.where(F.isnotnull("crowd")) if any_crowd else links.limit(0)
+    aside = (
+        top_per_group(crowded, node_key, [F.desc("crowd_size"), "crowd"], min_common - 1)
+        .groupBy(*node_key)
+        .agg(F.collect_list("crowd").alias("aside"))
+    )
+    nodes, stats = measure(
+        nodes.join(aside.hint("merge"), node_key, "left").withColumns(
+            {"aside": F.coalesce("aside", F.array()), "id": F.monotonically_increasing_id()}
+        ),
+        n_overflow=F.count_if("overflow"),
+    )
+    return nodes, stats["n_overflow"]
 
 
-def _set_aside_popular_items(links: DataFrame, crowded: DataFrame, at_most: int) -> DataFrame:
-    most_popular = top_per_group(
-        lookup(links, crowded, "item"), ["node"], [F.desc("size"), "item"], at_most
+def _count_meetings(joined: DataFrame, min_common: int) -> DataFrame:
+    """Count the items that two nodes meet on or both set aside; keep who may reach ``min_common``.
+
+    ``unsure`` bounds what is still missing: items that only one of the two set aside.
+    """
+    once = "a.in_focus AND (a.id < b.id OR NOT b.in_focus)"
+    # A signature bit that the other node lacks stands for an item that the other node lacks.
+    at_most = F.expr(
+        "least(a.n_items - bit_count(a.signature & ~b.signature),"
+        " b.n_items - bit_count(b.signature & ~a.signature))"
     )
-    per_node = materialize(most_popular.groupBy("node").agg(F.collect_list("item").alias("items")))
-    return materialize(
-        lookup(links, per_node, "node", "left").select(
-            *links.columns,
-            F.coalesce(F.array_contains("items", F.col("item")), F.lit(False)).alias("aside"),
-            F.coalesce(F.array_size("items"), F.lit(0)).alias("n_aside"),
-        )
+    both_aside = F.expr(
+        "if(size(a.aside) = 0 OR size(b.aside) = 0, 0, size(array_intersect(a.aside, b.aside)))"
+    )
+    unsure = F.expr("greatest(if(b.overflow, size(a.aside), 0), if(a.overflow, size(b.aside), 0))")
+    return (
+        joined.where(F.when(F.expr(once), at_most >= min_common))
+        .groupBy(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
+        .agg((F.count("*") + F.max(both_aside)).alias("n_common"), F.max(unsure).alias("unsure"))
+        .where(F.col("n_common") + F.col("unsure") >= min_common)
     )
 
 
-def _missed_meetings(candidates: DataFrame, links: DataFrame) -> DataFrame:
-    """One row for each common item of a candidate pair that one of its nodes had set aside."""
-    ends = candidates.select("src", "dst", F.explode(F.array("src", "dst")).alias("node"))
-    from_src = F.col("node") == F.col("src")
-    probes = lookup(ends, links.where("aside").select("node", "item"), "node").select(
-        "src",
-        "dst",
-        "item",
-        from_src.alias("from_src"),
-        F.when(from_src, F.col("dst")).otherwise(F.col("src")).alias("node"),
+def _add_one_sided_items(counts: DataFrame, nodes: DataFrame, meeting: DataFrame) -> DataFrame:
+    """Look up each item that a node set aside among the items that its partner did not."""
+    ends = counts.where(F.col("unsure") > 0).selectExpr(
+        "src", "dst", "stack(2, src, dst, dst, src) AS (id, partner)"
     )
-    holders = links.where(F.col("n_aside") > 0).select("node", "item", "aside")
-    return (
-        lookup(probes, holders, ["node", "item"])
-        .where(F.col("from_src") | ~F.col("aside"))
-        .select("src", "dst", F.lit(1).alias("n_common"))
+    probes = lookup(ends, nodes.select("id", "aside"), "id").select(
+        "src", "dst", F.col("partner").alias("id"), F.explode("aside").alias("crowd")
     )
+    found = probes.join(meeting, ["id", "crowd"], "left_semi").select("src", "dst", F.lit(1))
+    parts = counts.select("src", "dst", "n_common").union(found)
+    return parts.groupBy("src", "dst").agg(F.sum("n_common").alias("n_common"))

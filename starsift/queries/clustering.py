@@ -14,7 +14,7 @@ from starsift.plans.checkpoints import fresh_path, materialize
 from starsift.plans.joins import with_group_size
 from starsift.sources.readers import load_table, table_path
 from starsift.sources.writers import write_table
-from starsift.streaming.feeds import backfill
+from starsift.streaming.feeds import Feed, backfill
 from starsift.streaming.points import cluster_deliveries, grow_clusters
 
 K = 10
@@ -62,9 +62,7 @@ def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The points in fifty k-means clusters, with those that are left alone flagged."""
-    points = _points(spark, folder).drop("label")
-    assigned = kmeans.kmeans_assign(points, kmeans.OVERCLUSTERING * K)
-    return kmeans.split_outliers(assigned.drop("features"))
+    return kmeans.split_outliers(_points(spark, folder).drop("label"), K).drop("features")
 
 
 LABEL_SUMMARIES_SQL = f"""{_POINTS}
@@ -184,7 +182,7 @@ def grow_clusters_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The main clusters after the unlabelled points have arrived and joined them."""
     known = fresh_path(spark, "known")
     write_table(_main(_points(spark, folder)), known)
-    feed = backfill(_unlabelled(load_table(spark, folder, "points")))
+    feed = Feed(_unlabelled(backfill(spark, table_path(folder, "points"), "points").rows))
     output, checkpoint = fresh_path(spark, "grown"), fresh_path(spark, "checkpoint")
     grown = grow_clusters(spark, feed, known, output, checkpoint, POINT_WIDTH)
     return grown.select(F.col("cluster").alias("label"), "n_added", "n_points", "sums", "sum_squares")
@@ -192,7 +190,7 @@ def grow_clusters_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def bfr_clusters_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's BFR cluster when every delivery is one chunk."""
-    feed = backfill(load_table(spark, folder, "points"))
+    feed = backfill(spark, table_path(folder, "points"), "points")
     output, checkpoint = fresh_path(spark, "clustering"), fresh_path(spark, "checkpoint")
     return cluster_deliveries(spark, feed, output, checkpoint, K, POINT_WIDTH)
 

@@ -173,7 +173,7 @@ USER_GROUPS_SQL = f"""{_GROUPS}
 
 def user_groups_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The connected groups and their members, kept up delivery by delivery."""
-    feed = backfill(load_table(spark, folder, "interactions"))
+    feed = backfill(spark, table_path(folder, "interactions"), "interactions")
     return track_user_groups(spark, feed, fresh_path(spark, "groups"), fresh_path(spark, "checkpoint"))
 
 

@@ -215,18 +215,12 @@ CITY_PAIRS_SQL = f"""
 
 
 def city_business_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Pairs of businesses in one city that the same users review. A basket is a user in a city."""
+    """Pairs of businesses in one city that the same users review."""
     cities = load_table(spark, folder, "businesses").select("business_id", "city").dropna()
     reviews = load_table(spark, folder, "reviews").select("user_id", "business_id").dropna()
-    visits = join_dimension(reviews, cities, "business_id").select(
-        F.struct("city", "user_id").alias("basket"), F.struct("city", "business_id").alias("item")
-    )
-    return mining.frequent_pairs(materialize(visits.distinct()), CITY_PAIR_SUPPORT).select(
-        F.col("item_a.business_id").alias("business_a"),
-        F.col("item_b.business_id").alias("business_b"),
-        "item_a.city",
-        "support",
-    )
+    visits = join_dimension(reviews, cities, "business_id").toDF("item", "basket", "city")
+    pairs = mining.frequent_pairs(materialize(visits.distinct()), CITY_PAIR_SUPPORT, ["city"])
+    return pairs.selectExpr("item_a AS business_a", "item_b AS business_b", "city", "support")
 
 
 FREQUENT_PAIRS_SQL = f"SELECT items, support FROM ({FREQUENT_BUSINESS_SETS_SQL}) WHERE set_size <= 2"
@@ -234,7 +228,7 @@ FREQUENT_PAIRS_SQL = f"SELECT items, support FROM ({FREQUENT_BUSINESS_SETS_SQL})
 
 def frequent_pairs_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Frequent businesses and business pairs, kept up delivery by delivery."""
-    feed = backfill(load_table(spark, folder, "interactions"))
+    feed = backfill(spark, table_path(folder, "interactions"), "interactions")
     output, checkpoint = fresh_path(spark, "supports"), fresh_path(spark, "checkpoint")
     return track_frequent_pairs(spark, feed, output, checkpoint, SUPPORT)
 

@@ -134,7 +134,7 @@ def score_requests_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Model scores for requests that arrive after the model has been trained and saved."""
     model = fresh_path(spark, "model")
     jobs.train_model(spark, table_path(folder, "ratings"), model)
-    feed = backfill(load_table(spark, folder, "rating_requests"))
+    feed = backfill(spark, table_path(folder, "rating_requests"), "rating_requests")
     output, checkpoint = fresh_path(spark, "scores"), fresh_path(spark, "checkpoint")
     return score_requests(spark, feed, model, output, checkpoint)
 

@@ -105,7 +105,7 @@ CITY_TOTALS_SQL = """
 
 def city_stars_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Review counts and mean stars per city, kept up delivery by delivery."""
-    feed = backfill(load_table(spark, folder, "reviews").drop("review_text"))
+    feed = backfill(spark, table_path(folder, "reviews"), "reviews")
     output, checkpoint = fresh_path(spark, "cities"), fresh_path(spark, "checkpoint")
     return track_city_stars(spark, feed, table_path(folder, "businesses"), output, checkpoint)
 

@@ -12,7 +12,7 @@ from starsift.plans.checkpoints import fresh_path
 from starsift.sources.readers import load_table, table_path
 from starsift.streaming import arrivals, windows
 from starsift.streaming import bloom as bloom_jobs
-from starsift.streaming.feeds import backfill
+from starsift.streaming.feeds import backfill, backfill_in_order
 
 _BATCH_END = "make_timestamp((floor(epoch_us(ts) / 1e7)::BIGINT + 1) * 10000000)"
 _BATCHED = f"""
@@ -128,7 +128,7 @@ def false_positive_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
 def returning_users_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every arrival flagged as returning or new by a filter sized for the recorded traffic."""
     estimate = _arrivals(spark, folder).agg(F.hll_sketch_estimate(distinct.user_sketch())).first()[0]
-    return _run(bloom_jobs.flag_returning_users, spark, folder, expected_users=max(estimate, 1_000))
+    return _run_in_order(bloom_jobs.flag_returning_users, spark, folder, max(estimate, 1_000))
 
 
 TRAILING_ZERO_ESTIMATES_SQL = f"""{_WINDOWED}, registers AS (
@@ -254,7 +254,7 @@ def running_distinct(spark: SparkSession, folder: str) -> DataFrame:
 
 def running_distinct_stream(spark: SparkSession, folder: str) -> DataFrame:
     """``running_distinct``, kept up delivery by delivery."""
-    return _run(arrivals.track_running_distinct, spark, folder)
+    return _run_in_order(arrivals.track_running_distinct, spark, folder)
 
 
 _WRITES = f"""{_NUMBERED}, writes AS (
@@ -290,7 +290,7 @@ def reservoir_snapshots(spark: SparkSession, folder: str) -> DataFrame:
 
 def reservoir_snapshots_stream(spark: SparkSession, folder: str) -> DataFrame:
     """``reservoir_snapshots``, appended to a CSV delivery by delivery."""
-    return _run(arrivals.track_reservoir_snapshots, spark, folder)
+    return _run_in_order(arrivals.track_reservoir_snapshots, spark, folder)
 
 
 def sample_stream(spark: SparkSession, folder: str) -> DataFrame:
@@ -302,6 +302,11 @@ def _arrivals(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "user_stream")
 
 
-def _run(job: Callable, spark: SparkSession, folder: str, **settings) -> DataFrame:
-    feed = backfill(_arrivals(spark, folder), order_by="seq")
-    return job(spark, feed, fresh_path(spark, job.__name__), fresh_path(spark, "checkpoint"), **settings)
+def _run(job: Callable, spark: SparkSession, folder: str) -> DataFrame:
+    feed = backfill(spark, table_path(folder, "user_stream"), "user_stream")
+    return job(spark, feed, fresh_path(spark, "output"), fresh_path(spark, "checkpoint"))
+
+
+def _run_in_order(job: Callable, spark: SparkSession, folder: str, *settings) -> DataFrame:
+    feed = backfill_in_order(_arrivals(spark, folder), "seq")
+    return job(spark, feed, fresh_path(spark, "output"), fresh_path(spark, "checkpoint"), *settings)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from starsift.functions.numbers import parse_decimal, parse_integer
 from starsift.functions.records import csv_fields, json_object
+from starsift.functions.sharing import behind_barrier
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup
 from starsift.sources import files
@@ -42,8 +43,8 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     record = F.coalesce(
         json_object(line, [field.name for field in fields], "string"), F.raise_error(failure)
     )
-    # Later filters cannot move below a generator, so each line is parsed and checked exactly once.
-    records = spark.read.text(str(path)).where(line.rlike(r"\S")).select(F.inline(F.array(record)))
+    lines = spark.read.text(str(path)).where(F.trim(line) != "")
+    records = lines.select(behind_barrier(record).alias("record")).select("record.*")
     return records.select(*[F.col(field.name).try_cast(field.dataType) for field in fields])
 
 
@@ -88,7 +89,7 @@ def read_interactions(spark: SparkSession, path: str, with_rating: bool = False)
     rows = (
         lookup(lines, materialize(headers), "file_path")
         .where((F.col("value") != F.col("header")) & (F.col("value") != ""))
-        .select(F.explode(F.array(csv_fields(F.col("value")))).alias("fields"))
+        .select(behind_barrier(csv_fields(F.col("value"))).alias("fields"))
     )
     columns = [
         F.nullif(F.get("fields", position), F.lit("")).alias(name)
@@ -116,7 +117,8 @@ def read_points(spark: SparkSession, path: str) -> DataFrame:
         return read_table(spark, path, "points")
     lines = spark.read.text(str(path)).select(F.split("value", ",").alias("fields"))
     point = F.struct(*[value.alias(name) for name, value in point_columns(F.col("fields")).items()])
-    return lines.select(F.inline(F.array(point))).where(F.col("point_id").isNotNull())
+    points = lines.select(behind_barrier(point).alias("point")).select("point.*")
+    return points.where(F.isnotnull("point_id"))
 
 
 def read_key_stream(spark: SparkSession, source_format: str, **options) -> DataFrame:

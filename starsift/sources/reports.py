@@ -5,8 +5,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.plans.checkpoints import materialize
-from starsift.plans.joins import lookup
 from starsift.sources import files
 from starsift.sources.writers import write_lines
 
@@ -56,20 +54,14 @@ def _write_sections(sections: dict[str, DataFrame], path: str) -> int:
             for index, sets in enumerate(sections.values())
         ),
     )
-    line_starts = materialize(entries.groupBy("section", "size").agg(F.min("items").alias("first")))
-    before = (
-        F.when(F.col("items") != F.col("first"), ",")
-        .when(F.col("size") > 1, "\n\n")
-        .otherwise(F.lit(list(sections))[F.col("section")])
-    )
-    write_lines(
-        lookup(entries, line_starts, ["section", "size"]),
-        path,
-        F.concat(before, F.lit("("), quoted_ids("items")),
-        order_by=["section", "size", "items"],
-        terminator=")",
-    )
-    return len(line_starts.where(F.col("size") == 1).select("section").collect())
+    line_starts = entries.groupBy("section", "size").agg(F.min("items")).collect()
+    openings, before = list(sections), F.lit(",")
+    for section, size, first in line_starts:
+        starts_line = (F.col("section") == section) & (F.col("items") == F.lit(first))
+        before = F.when(starts_line, "\n\n" if size > 1 else openings[section]).otherwise(before)
+    text = F.concat(before, F.lit("("), quoted_ids("items"))
+    write_lines(entries, path, text, order_by=["section", "size", "items"], terminator=")")
+    return len({line.section for line in line_starts})
 
 
 def write_betweenness_report(scores: DataFrame, path: str) -> None:

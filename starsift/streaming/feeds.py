@@ -1,8 +1,10 @@
 """Where a streaming job's rows come from, and the loop that hands them over delivery by delivery."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from starsift.arguments import require_at_least
 from starsift.plans.checkpoints import fresh_path, scratch_space
 from starsift.sources import files
+from starsift.sources.readers import read_table
 from starsift.sources.schemas import TABLES
 
 
@@ -49,41 +52,52 @@ def open_source(spark: SparkSession, source: Source, table: str) -> Feed:
     return source if isinstance(source, Feed) else watch_folder(spark, source, table)
 
 
-def backfill(table: DataFrame, deliveries: int = 3, order_by: str | None = None) -> Feed:
+def backfill(spark: SparkSession, path: str, table: str, deliveries: int = 3) -> Feed:
     """Send all rows of a stored table through a streaming job, in several deliveries.
 
-    With the numeric column ``order_by``, each delivery continues where the one before ended.
+    The table's own files are the deliveries. Only a table with too few files is cut up first.
     """
     require_at_least(1, deliveries=deliveries)
-    spark = table.sparkSession
-    if order_by:
-        shares = [step / deliveries for step in range(1, deliveries)]
-        borders = table.approxQuantile(order_by, shares, 0.01)
-        delivery = sum(((F.col(order_by) > border).cast("int") for border in borders), F.lit(0))
-    else:
-        delivery = F.pmod(F.xxhash64(*table.columns), F.lit(deliveries))
+    rows = read_table(spark, path, table)
+    if len(rows.inputFiles()) < max(deliveries, 2):
+        path = fresh_path(spark, "inbox")
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(path)
+        rows = read_table(spark, path, table)
+    return watch_folder(spark, path, table, max(len(rows.inputFiles()) // deliveries, 1))
+
+
+def backfill_in_order(rows: DataFrame, order_by: str, deliveries: int = 3) -> Feed:
+    """``backfill`` for jobs that need each delivery to continue a numeric column's order."""
+    require_at_least(1, deliveries=deliveries)
+    spark = rows.sparkSession
+    shares = [step / deliveries for step in range(1, deliveries)]
+    borders = [None, *rows.approxQuantile(order_by, shares, 0.01), None]
     inbox = fresh_path(spark, "inbox")
     files.make_folder(spark, inbox)
-    landings = [
-        partial(table.where(delivery == number).write.parquet, inbox, mode="append")
-        for number in range(deliveries)
-    ]
-    return Feed(spark.readStream.schema(table.schema).parquet(inbox), landings=landings)
+
+    def land(after: float | None, up_to: float | None) -> None:
+        later = rows if after is None else rows.where(F.col(order_by) > after)
+        part = later if up_to is None else later.where(F.col(order_by) <= up_to)
+        part.write.parquet(inbox, mode="append")
+
+    landings = [partial(land, *bounds) for bounds in pairwise(borders)]
+    return Feed(spark.readStream.schema(rows.schema).parquet(inbox), landings=landings)
 
 
 def consume(
     feed: Feed,
     checkpoint: str,
     store: Callable[[DataFrame, int], object],
-    aggregate: DataFrame | None = None,
+    prepared: DataFrame | None = None,
     settings: dict | None = None,
     publish: Callable[[], object] | None = None,
 ) -> None:
     """Call ``store(rows, version)`` for every delivery; after a failure, again for the same one.
 
-    With ``aggregate``, a streaming aggregation over the feed, ``store`` gets the groups that the
-    delivery changed. ``settings`` are the parameters that the state depends on, and must stay the
-    same for a checkpoint. A job that never returns calls ``publish`` after each delivery.
+    ``store`` gets the rows of ``prepared``, a streaming query over the feed, if there is one; of an
+    aggregation, the groups that the delivery changed. ``settings`` are the parameters that the state
+    depends on, and must stay the same for a checkpoint. A job that never returns calls ``publish``
+    after each delivery.
     """
     spark = feed.rows.sparkSession
     files.pin_settings(spark, checkpoint, settings or {})
@@ -96,7 +110,7 @@ def consume(
 
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
     writer = (
-        (feed.rows if aggregate is None else aggregate)
+        (feed.rows if prepared is None else prepared)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint}/stream")
         .trigger(**trigger)

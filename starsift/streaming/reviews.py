@@ -22,7 +22,8 @@ def track_city_stars(
         added = city_averages(reviews, listings).select("city", "n", "total")
         cities.accumulate(added.toDF(*cities.columns), version)
 
-    consume(open_source(spark, source, "reviews"), checkpoint, store)
+    feed = open_source(spark, source, "reviews")
+    consume(feed, checkpoint, store, feed.rows.select("business_id", "stars"))
     return cities.read().withColumn("stars", F.col("stars_sum") / F.col("n_reviews"))
 
 

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starsift.functions.hashing import MERSENNE_PRIME, key_residue, trailing_zeros
+from starsift.functions.hashing import MERSENNE_PRIME, key_digits, residue, trailing_zeros
 from starsift.functions.numbers import parse_decimal
 from starsift.functions.records import csv_fields, json_number, json_object, json_string
 from starsift.functions.times import batch_end, format_utc, parse_utc
@@ -26,7 +26,7 @@ def evaluate(spark, expression, values, data_type="string"):
 @given(st.lists(st.text(max_size=60), min_size=20), st.sampled_from([5, 14323, MERSENNE_PRIME]))
 def test_key_residue_equals_big_integer_arithmetic(spark, keys, modulus):
     expected = [int.from_bytes(key.encode(), "big") % modulus for key in keys]
-    assert evaluate(spark, key_residue("x", modulus), keys) == expected
+    assert evaluate(spark, residue(key_digits("x"), modulus), keys) == expected
 
 
 def test_trailing_zeros(spark):

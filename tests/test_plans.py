@@ -93,7 +93,9 @@ def test_overlap_is_exact_among_crowded_items(spark, at_scale, min_common):
 def test_overlap_with_a_focus_finds_exactly_its_pairs(spark, at_scale):
     links, focus = skewed_links(9), {"n3", "n17", "n30"}
     pairs = overlap_pairs(
-        frame(spark, links, "node string, item string"), 3, frame(spark, zip(focus), "node string")
+        frame(spark, links, "node string, item string"),
+        min_common=3,
+        focus=frame(spark, zip(focus), "node string"),
     )
     assert_same_rows(pairs, [row for row in brute_force.overlaps(links, 3) if focus & set(row)])
 

@@ -12,7 +12,8 @@ _INTEGER = r"\A[+-]?+[0-9]++\z"
 
 def constants(values: Iterable[float], data_type: str) -> Column:
     """An array literal. ``lit`` would make several calls to the JVM for every element."""
-    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{data_type}>")
+    text = ",".join(map(str, values))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast(f"array<{data_type}>")
 
 
 def is_finite(value: Column | str) -> Column:

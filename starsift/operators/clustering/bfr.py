@@ -22,28 +22,38 @@ from starsift.operators.clustering.assign import (
 from starsift.operators.clustering.kmeans import (
     OVERCLUSTERING,
     compress_retained,
-    kmeans_assign,
-    split_outliers,
+    kmeans_without_outliers,
 )
 from starsift.operators.clustering.summaries import SUMMARY, cluster_summaries, pool_summaries
 from starsift.operators.graph.components import connected_components
-from starsift.plans.checkpoints import fresh_path, materialize, row_count
+from starsift.plans.checkpoints import fresh_path, materialize
 from starsift.plans.ordering import number_rows
 from starsift.plans.tasks import side_by_side
 from starsift.sources import files
 from starsift.sources.versioned import AppendTable, VersionedTable
+from starsift.sources.writers import write_table
 
 OUTLIER = -1
 POINT = ["point_id", "features"]
 
 
 def assign_chunks(points: DataFrame, n_chunks: int = 5, seed: int = 0) -> DataFrame:
-    """Add a random ``chunk`` from 1 to ``n_chunks``; all are equal but for the last's remainder."""
+    """Add a random ``chunk`` from 1 to ``n_chunks``; all are equal but for the last's remainder.
+
+    Only the ids are sorted, to find the draw at which each chunk starts.
+    """
     require_at_least(1, n_chunks=n_chunks)
-    shuffled = number_rows(points, [F.xxhash64(F.lit(seed), "point_id"), "point_id"])
-    size = shuffled.count() // n_chunks
-    chunk = F.expr(f"least(row_no div {size} + 1, {n_chunks})") if size else F.lit(n_chunks)
-    return shuffled.select(*points.columns, chunk.cast("int").alias("chunk"))
+    draw = F.xxhash64(F.lit(seed), "point_id")
+    numbered = number_rows(points.select(draw.alias("draw"), "point_id"), ["draw", "point_id"])
+    size = numbered.count() // n_chunks
+    if not size:
+        return points.withColumn("chunk", F.lit(n_chunks))
+    starts = numbered.where(F.col("row_no").isin([size * n for n in range(1, n_chunks)])).collect()
+    passed = (
+        (draw > start.draw) | ((draw == start.draw) & (F.col("point_id") >= start.point_id))
+        for start in starts
+    )
+    return points.withColumn("chunk", sum((flag.cast("int") for flag in passed), F.lit(1)))
 
 
 class Clustering:
@@ -135,16 +145,13 @@ class Clustering:
         """The points that join a cluster, and those, old and new, that do not."""
         retained = self.retained.read(before=version)
         main, side = clusters.where(self._is_main), clusters.where(~self._is_main)
-        if main.isEmpty():
-            return self._seed(points.union(retained))
-        routed = materialize(route_points(points, main, side, self.alpha).select(*POINT, "cluster"))
-        leftover = routed.where(F.isnull("cluster")).select(*POINT)
-        return routed.dropna(subset="cluster"), leftover.union(retained)
-
-    def _seed(self, points: DataFrame) -> tuple[DataFrame, DataFrame]:
-        flagged = split_outliers(points, self.k, self.seed)
-        core = flagged.where(~F.col("is_outlier")).select(*POINT)
-        return kmeans_assign(core, self.k, self.seed), flagged.where("is_outlier").select(*POINT)
+        if version and not main.isEmpty():
+            routed = route_points(points, main, side, self.alpha).select(*POINT, "cluster")
+            placed = routed.unionByName(retained, allowMissingColumns=True)
+        else:
+            placed = kmeans_without_outliers(points.union(retained), self.k, self.seed)
+        placed = materialize(placed)
+        return placed.dropna(subset="cluster"), placed.where(F.isnull("cluster")).select(*POINT)
 
     def _absorption(self, clusters: DataFrame) -> DataFrame:
         main, side = clusters.where(self._is_main), clusters.where(~self._is_main)
@@ -166,9 +173,10 @@ def bfr_cluster(
     spark = points.sparkSession
     state = state or fresh_path(spark, "clustering")
     clustering = Clustering(spark, state, k, alpha, seed)
-    chunked = materialize(assign_chunks(points.select(*POINT), rounds, seed))
+    dealt = assign_chunks(points.select(*POINT), rounds, seed)
+    chunked = write_table(dealt, fresh_path(spark, "chunks"), partition_by=["chunk"])
     settings = {"k": k, "rounds": rounds, "alpha": alpha, "seed": seed}
-    files.pin_settings(spark, state, settings | {"n_points": row_count(chunked)})
+    files.pin_settings(spark, state, settings | {"n_points": chunked.count()})
     for version in range(clustering.finished_rounds(), rounds):
         chunk = chunked.where(F.col("chunk") == version + 1)
         clustering.add_round(chunk, version, absorb=version + 1 == rounds)

@@ -1,5 +1,15 @@
-"""Euclidean k-means, and its use for telling small groups from lone outliers."""
+"""Euclidean k-means, and its use for telling small groups from lone outliers.
 
+MLlib starts from a single random draw, which often leaves two true groups under one centre. It is
+therefore asked for more clusters than wanted. Merging those gives a start from which a few more
+passes over the points reach a good optimum.
+"""
+
+from functools import partial
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -7,30 +17,50 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import constants
+from starsift.operators.clustering.centres import merge_centres, nearest_centres, partial_totals
+from starsift.operators.clustering.shapes import as_matrix
 from starsift.plans.checkpoints import materialize, row_count
 from starsift.plans.joins import lookup
 
 # With this many times the wanted clusters, outliers end up alone.
 OVERCLUSTERING = 5
+MIN_SPARE_CENTRES = 40
+SEEDING_PASSES = 3
+MAX_PASSES = 20
+# Passes stop when moving the centres would save less than this share of the cost.
+MIN_SAVING = 1e-3
+
+
+class Centres(NamedTuple):
+    """Cluster centres, and how many of the fitted points are nearest to each."""
+
+    positions: np.ndarray
+    sizes: np.ndarray
 
 
 def kmeans_assign(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1``. Few distinct points give fewer clusters."""
-    return _fit(points, k, seed).drop("cluster_size")
+    points = materialize(points)
+    return _assign(points, _fit(points, k, seed)).select(*points.columns, "cluster")
 
 
 def split_outliers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
-    """Cluster into many more than ``k`` clusters; a point that is left alone ``is_outlier``."""
-    sized = _fit(points, OVERCLUSTERING * k, seed)
-    return sized.withColumn("is_outlier", F.col("cluster_size") == 1)
+    """Add ``cluster, cluster_size, is_outlier`` from ``OVERCLUSTERING * k`` clusters."""
+    points = materialize(points)
+    return _assign(points, _fit(points, OVERCLUSTERING * k, seed))
 
 
-def with_centre_distance(assigned: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Add the Euclidean ``distance`` from each point to the centroid of its cluster."""
-    squares = F.zip_with("features", "centroid", lambda x, mean: (x - mean) * (x - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    centred = lookup(assigned, summaries.select("cluster", "centroid"), "cluster")
-    return centred.select(*assigned.columns, distance.alias("distance"))
+def kmeans_without_outliers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+    """``kmeans_assign`` in which outliers pull at no centre and get a null ``cluster``."""
+    points = materialize(points)
+    fine = _fit(points, OVERCLUSTERING * k, seed)
+    flagged = materialize(_assign(points, fine))
+    core = flagged.where(~F.col("is_outlier")).select(*points.columns)
+    outliers = flagged.where("is_outlier").select(*points.columns)
+    groups = fine.sizes > 1
+    coarse = _refine(core, merge_centres(fine.positions[groups], fine.sizes[groups], k))
+    assigned = _assign(core, coarse).select(*points.columns, "cluster")
+    return assigned.unionByName(outliers, allowMissingColumns=True)
 
 
 def compress_retained(retained: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -41,17 +71,55 @@ def compress_retained(retained: DataFrame, k: int, seed: int = 0) -> DataFrame:
     retained = materialize(retained)
     if row_count(retained) < OVERCLUSTERING * k:
         return retained.withColumn("cluster", F.lit(None).cast("int"))
-    grouped = split_outliers(retained, k, seed)
     cluster = F.when(~F.col("is_outlier"), F.col("cluster"))
-    return grouped.select(*retained.columns, cluster.alias("cluster"))
+    return split_outliers(retained, k, seed).select(*retained.columns, cluster.alias("cluster"))
 
 
-def _fit(points: DataFrame, k: int, seed: int) -> DataFrame:
+def with_centre_distance(assigned: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Add the Euclidean ``distance`` from each point to the centroid of its cluster."""
+    squares = F.zip_with("features", "centroid", lambda x, mean: (x - mean) * (x - mean))
+    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+    centred = lookup(assigned, summaries.select("cluster", "centroid"), "cluster")
+    return centred.select(*assigned.columns, distance.alias("distance"))
+
+
+def _fit(points: DataFrame, k: int, seed: int) -> Centres:
     require_at_least(1, k=k)
-    points = materialize(points)
-    assigned, sizes = points.withColumn("cluster", F.lit(0)), [row_count(points)]
-    if k > 1 and row_count(points):
-        vectors = points.withColumn("_vector", array_to_vector("features"))
-        model = KMeans(k=k, seed=seed, featuresCol="_vector", predictionCol="cluster").fit(vectors)
-        assigned, sizes = model.transform(vectors).drop("_vector"), model.summary.clusterSizes
-    return assigned.withColumn("cluster_size", constants(sizes, "bigint")[F.col("cluster")])
+    n_seeds = k + max(k, MIN_SPARE_CENTRES)
+    if row_count(points) <= 2 * n_seeds:
+        seeds = np.array([point.features for point in points.select("features").collect()])
+        return _refine(points, merge_centres(seeds, np.ones(len(seeds)), k))
+    vectors = points.select(array_to_vector("features").alias("features"))
+    model = KMeans(k=n_seeds, maxIter=SEEDING_PASSES, seed=seed).fit(vectors)
+    sizes = np.array(model.summary.clusterSizes)
+    used = np.flatnonzero(sizes)
+    return _refine(points, merge_centres(np.array(model.clusterCenters())[used], sizes[used], k))
+
+
+def _refine(points: DataFrame, positions: np.ndarray) -> Centres:
+    """Lloyd's passes from a given start, which MLlib's estimator does not accept."""
+    centres = Centres(positions, np.zeros(len(positions), int))
+    for _ in range(MAX_PASSES if len(positions) else 0):
+        parts = points.select("features").mapInArrow(
+            partial(partial_totals, centres=positions), "cell bigint, total double"
+        )
+        cells = sorted(parts.groupBy("cell").sum("total").collect())
+        totals = np.array([total for _, total in cells]).reshape(len(positions), -1)
+        used = totals[:, 0] > 0
+        counts, costs, sums = np.hsplit(totals[used], [1, 2])
+        centres, positions = Centres(positions[used], counts.ravel().astype(int)), sums / counts
+        if (counts * (positions - centres.positions) ** 2).sum() <= MIN_SAVING * costs.sum():
+            break
+    return centres
+
+
+def _assign(points: DataFrame, centres: Centres) -> DataFrame:
+    positions, sizes = centres
+
+    @F.arrow_udf("int")
+    def nearest_centre(features: pa.Array) -> pa.Array:
+        return pa.array(nearest_centres(as_matrix(features), positions)[0])
+
+    size = constants(sizes, "bigint")[F.col("cluster")]
+    assigned = points.withColumn("cluster", nearest_centre("features"))
+    return assigned.withColumns({"cluster_size": size, "is_outlier": size == 1})

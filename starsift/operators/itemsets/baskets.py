@@ -25,6 +25,12 @@ def qualified_baskets(df: DataFrame, basket: str, item: str, threshold: int) ->
     return lookup(repeats, heavy, "basket", "left_semi").select("basket", "item")
 
 
+def baskets_per_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """``basket_items`` of the businesses that each user reviewed, with their known ``city``."""
+    cities = businesses.select(F.col("business_id").alias("item"), "city").dropna()
+    return lookup(_rows(reviews, "user_id", "business_id"), cities, "item").distinct()
+
+
 def build_baskets(df: DataFrame, basket: str, item: str) -> DataFrame:
     """One row per basket: its sorted distinct ``items``, their number and its input row count."""
     return (

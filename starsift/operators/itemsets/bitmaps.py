@@ -1,11 +1,10 @@
 """The task that finishes one small branch of the itemset search with bitmaps (Eclat; Zaki, 2000)."""
 
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from starsift.plans.tasks import ship_with_tasks
 
@@ -23,12 +22,13 @@ def mine_branch(
     """
     min_support, chunk, *prefix = (value.as_py() for value in key)
     rows = pa.Table.from_batches(batches)
-    basket_numbers = pc.index_in(rows["basket"], pc.unique(rows["basket"]))
-    holders = defaultdict(int)
-    for item, basket in zip(rows["item"].to_pylist(), basket_numbers.to_pylist()):
-        holders[item] |= 1 << basket
+    items, baskets = (rows[name].combine_chunks().dictionary_encode() for name in ("item", "basket"))
+    holds = np.zeros((len(items.dictionary), len(baskets.dictionary)), bool)
+    holds[items.indices.to_numpy(), baskets.indices.to_numpy()] = True
+    bitmaps = [int.from_bytes(row, "big") for row in np.packbits(holds, axis=1)]
 
-    rarest_first = sorted(holders.items(), key=lambda entry: entry[1].bit_count())
+    options = zip(items.dictionary.to_pylist(), bitmaps)
+    rarest_first = sorted(options, key=lambda option: option[1].bit_count())
     found = _extensions(tuple(prefix), rarest_first, min_support)
     while page := list(islice(found, SETS_PER_BATCH)):
         itemsets, supports = zip(*page)

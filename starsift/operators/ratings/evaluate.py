@@ -14,8 +14,13 @@ from starsift.operators.ratings.model import (
     score_pairs,
     training_rows,
 )
-from starsift.operators.ratings.predict import predict_ratings
+from starsift.operators.ratings.predict import (
+    attach_priors,
+    cold_start_predictions,
+    predict_ratings,
+)
 from starsift.plans.checkpoints import materialize
+from starsift.plans.joins import lookup
 from starsift.plans.tasks import side_by_side
 
 N_ERROR_BINS = 5
@@ -62,6 +67,23 @@ def holdout_accuracy(ratings: DataFrame, users: DataFrame, businesses: DataFrame
     )
 
 
+def fallback_errors(ratings: DataFrame, users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Per city, the RMSE and error histogram of the cold-start formula on real ratings."""
+    rows = training_rows(ratings)
+    predicted = cold_start_predictions(attach_priors(rows, users, businesses))
+    cities = businesses.select("business_id", "city")
+    prediction, truth = F.col("prediction"), F.col("stars")
+    return (
+        lookup(predicted, cities, "business_id", "left", keys_like=rows)
+        .groupBy("city")
+        .agg(
+            F.count("*").alias("n_ratings"),
+            rmse(prediction, truth).alias("rmse"),
+            error_histogram(prediction, truth).alias("error_bins"),
+        )
+    )
+
+
 def search_models(
     ratings: DataFrame, ranks: Sequence[int], regs: Sequence[float]
 ) -> tuple[DataFrame, DataFrame]:

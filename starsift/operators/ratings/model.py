@@ -21,7 +21,7 @@ MODEL = "kind string, entity_id string, n_ratings bigint, factors array<double>"
 
 MAX_RATINGS_PER_ID = 250_000
 MIN_BLOCK_RATINGS = 50_000
-MAX_BLOCK_RATINGS = 5_000_000
+MAX_BLOCK_RATINGS = 20_000_000
 
 
 class TrainingSet(NamedTuple):

@@ -69,7 +69,7 @@ def with_covering_batch(users: DataFrame, bits: DataFrame, family: HashFamily) -
 def bloom_probe(batched: DataFrame, family: HashFamily = STANDARD_FILTER) -> DataFrame:
     """Add ``maybe_seen``, the verdict of the filter of all earlier batches, and ``seen_before``."""
     users = materialize(batched.groupBy("user_id").agg(F.min("batch_end").alias("batch_end")))
-    covered = with_covering_batch(users, bloom_build(users, family), family)
+    covered = with_covering_batch(users, materialize(bloom_build(users, family)), family)
     history = materialize(covered.withColumnRenamed("batch_end", "first_at"))
     return lookup(batched, history, "user_id").select(
         *batched.columns,
@@ -109,7 +109,7 @@ def bloom_false_positive_rate(batched: DataFrame, family: HashFamily = STANDARD_
     """The cumulative false-positive rate of probing each batch against all earlier ones."""
     counted = materialize(rows_per_batch(batched))
     firsts = materialize(first_batches(counted))
-    judged = judge_first_batches(firsts, bloom_build(firsts, family), family)
+    judged = judge_first_batches(firsts, materialize(bloom_build(firsts, family)), family)
     return cumulative_rate(count_verdicts(judged, counted))
 
 

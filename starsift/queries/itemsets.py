@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.jobs import itemsets as jobs
-from starsift.operators.explore import join_dimension
 from starsift.operators.itemsets import derived, mining, son
-from starsift.operators.itemsets.baskets import basket_items, build_baskets
+from starsift.operators.itemsets.baskets import basket_items, baskets_per_city, build_baskets
 from starsift.plans.checkpoints import fresh_path, materialize
 from starsift.sources.readers import load_table, table_path
 from starsift.sources.reports import bracketed_ids, write_itemsets
@@ -216,10 +215,9 @@ CITY_PAIRS_SQL = f"""
 
 def city_business_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of businesses in one city that the same users review."""
-    cities = load_table(spark, folder, "businesses").select("business_id", "city").dropna()
-    reviews = load_table(spark, folder, "reviews").select("user_id", "business_id").dropna()
-    visits = join_dimension(reviews, cities, "business_id").toDF("item", "basket", "city")
-    pairs = mining.frequent_pairs(materialize(visits.distinct()), CITY_PAIR_SUPPORT, ["city"])
+    tables = (load_table(spark, folder, name) for name in ("reviews", "businesses"))
+    visits = materialize(baskets_per_city(*tables))
+    pairs = mining.frequent_pairs(visits, CITY_PAIR_SUPPORT, scope=["city"])
     return pairs.selectExpr("item_a AS business_a", "item_b AS business_b", "city", "support")
 
 

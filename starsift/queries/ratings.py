@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from starsift.jobs import ratings as jobs
 from starsift.operators.clustering.kmeans import kmeans_assign
 from starsift.operators.ratings import evaluate, predict
-from starsift.operators.ratings.model import fit_als, training_rows
+from starsift.operators.ratings.model import fit_als
 from starsift.plans.checkpoints import fresh_path
-from starsift.plans.joins import lookup
 from starsift.sources.readers import load_table, table_path
 from starsift.streaming.feeds import backfill
 from starsift.streaming.reviews import score_requests
@@ -103,20 +102,8 @@ FALLBACK_ERROR_SQL = f"""
 
 def fallback_error_by_city(spark: SparkSession, folder: str) -> DataFrame:
     """How far the cold-start formula is from real ratings, city by city."""
-    ratings = training_rows(load_table(spark, folder, "ratings"))
-    users, businesses = _dimensions(spark, folder)
-    predicted = predict.cold_start_predictions(predict.attach_priors(ratings, users, businesses))
-    cities = businesses.select("business_id", "city")
-    compared = F.col("prediction"), F.col("stars")
-    return (
-        lookup(predicted, cities, "business_id", "left", keys_like=ratings)
-        .groupBy("city")
-        .agg(
-            F.count("*").alias("n_ratings"),
-            evaluate.rmse(*compared).alias("rmse"),
-            evaluate.error_histogram(*compared).alias("error_bins"),
-        )
-    )
+    ratings = load_table(spark, folder, "ratings")
+    return evaluate.fallback_errors(ratings, *_dimensions(spark, folder))
 
 
 def rating_model_search(spark: SparkSession, folder: str) -> DataFrame:

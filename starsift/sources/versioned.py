@@ -6,6 +6,7 @@ leaves the earlier versions readable, and running the step again gives the same
 """
 
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Sequence
 
@@ -31,9 +32,14 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number of complete versions; they are numbered from 0 without gaps."""
-        names = files.children(self.spark, self.path)
-        last = max((int(name[1:]) for name in names if name[1:].isdigit()), default=0)
-        return last + 1 if self._is_complete(self._folder(last)) else last
+
+        def is_missing(version: int) -> bool:
+            return not self._is_complete(self._folder(version))
+
+        beyond = 0
+        while not is_missing(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, key=is_missing)
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write a version, replacing an earlier attempt at it, and return it as stored."""

@@ -70,7 +70,7 @@ SOURCE_HELP = "a folder of Parquet files; for bare user ids, text:FOLDER or sock
 
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, described by the job's own signature and docstring."""
-    parser = argparse.ArgumentParser(prog="starsift", description="Run a review-mining job on Spark.")
+    parser = argparse.ArgumentParser(prog="starsift", description="Run a review-mining Spark job.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in (*BATCH_JOBS, *STREAMING_JOBS):
         text = inspect.getdoc(job).replace("``", "")
@@ -81,7 +81,7 @@ def build_parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters.values():
             _add_parameter(command, parameter)
         if job in STREAMING_JOBS:
-            command.add_argument("--interval", help='keep running, with a delivery per "10 seconds"')
+            command.add_argument("--interval", help='keep running at this pace, e.g. "10 seconds"')
             command.add_argument("--max-files", type=int, help="the most files in one delivery")
     return parser
 

@@ -55,7 +55,8 @@ def key_digits(key: str) -> Column:
     def digits(data: Column) -> Column:
         starts = F.sequence(F.lit(1), F.length(data), F.lit(_DIGIT_BYTES))
         return F.transform(
-            starts, lambda at: F.conv(F.hex(F.substring(data, at, _DIGIT_BYTES)), 16, 10).cast("long")
+            starts,
+            lambda at: F.conv(F.hex(F.substring(data, at, _DIGIT_BYTES)), 16, 10).cast("long"),
         )
 
     return evaluated_once(padded, digits)

@@ -58,4 +58,5 @@ def csv_fields(line: Column) -> Column:
         inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
         return F.when(field.rlike(rf"\A{_QUOTED_FIELD}\z"), inside).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD)), unquoted)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD))
+    return F.transform(fields, unquoted)

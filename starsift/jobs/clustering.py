@@ -10,7 +10,11 @@ from starsift.arguments import require_at_least
 from starsift.operators.clustering.assign import ALPHA
 from starsift.operators.clustering.bfr import bfr_cluster
 from starsift.operators.clustering.kmeans import kmeans_assign, with_centre_distance
-from starsift.operators.clustering.summaries import cluster_summaries, commonest_width, usable_points
+from starsift.operators.clustering.summaries import (
+    cluster_summaries,
+    commonest_width,
+    usable_points,
+)
 from starsift.plans.checkpoints import materialize
 from starsift.sources.files import require_apart
 from starsift.sources.readers import read_points
@@ -29,7 +33,7 @@ def report_clusters(
     seed: int = 0,
     state: str | None = None,
 ) -> DataFrame:
-    """Cluster with BFR and write the set sizes per round and every point's cluster, -1 for outliers.
+    """Cluster with BFR; write the set sizes per chunk and each point's cluster, -1 for outliers.
 
     With a ``state`` folder, a stopped run resumes after its last finished round.
     """

@@ -29,7 +29,12 @@ def report_frequent_sets(
 
 
 def report_heavy_user_sets(
-    spark: SparkSession, threshold: int, support: int, interactions: str, output: str, chunks: int = 1
+    spark: SparkSession,
+    threshold: int,
+    support: int,
+    interactions: str,
+    output: str,
+    chunks: int = 1,
 ) -> DataFrame:
     """Report the frequent business sets of the users with more than ``threshold`` interactions."""
     require_at_least(0, threshold=threshold)

@@ -35,14 +35,14 @@ def load_ratings(spark: SparkSession, lines: str, output: str) -> DataFrame:
 
 
 def load_points(spark: SparkSession, lines: str, output: str, width: int) -> DataFrame:
-    """Parse a delivery of CSV points with ``width`` coordinates; return every line with its status."""
+    """Parse a delivery of CSV points of a given width; return every line with its status."""
     require_apart(spark, output, lines)
     raw = read_table(spark, lines, "point_lines")
     return _store_outcome(raw, ingest.parse_point_lines(raw, width), output)
 
 
 def load_user_averages(spark: SparkSession, lines: str, output: str) -> DataFrame:
-    """Turn the ``user`` feed of a JSON delivery into a lookup table; a user's last valid line wins."""
+    """Turn the ``user`` feed of a JSON delivery into a lookup table; the last valid line wins."""
     require_apart(spark, output, lines)
     raw = _feed(spark, lines, "user")
     parsed = _parse_once(ingest.parse_json_lines(raw, ["user_id"], ["average_stars"]))
@@ -64,7 +64,7 @@ def merge_businesses(spark: SparkSession, lines: str, businesses: str, output: s
 
 
 def refresh_user_averages(spark: SparkSession, reviews: str, users: str, output: str) -> DataFrame:
-    """Upsert averages computed from the reviews into a stored table that starts as a copy of ``users``."""
+    """Upsert averages of the reviews into a stored table that starts as a copy of ``users``."""
     require_apart(spark, output, reviews, users)
     signed = read_reviews(spark, reviews).where(F.isnotnull("user_id"))
     updates = explore.average_by_group(signed, "user_id", "stars").select(
@@ -75,7 +75,7 @@ def refresh_user_averages(spark: SparkSession, reviews: str, users: str, output:
 
 
 def city_stars_from_lines(spark: SparkSession, lines: str, output: str) -> DataFrame:
-    """Go from a JSON delivery of reviews and businesses straight to a CSV of mean stars per city."""
+    """Go from a JSON delivery of reviews and businesses to a CSV of mean stars per city."""
     require_apart(spark, output, lines)
     review_lines, business_lines = _feed(spark, lines, "review"), _feed(spark, lines, "business")
     reviews, businesses = side_by_side(

@@ -1,8 +1,4 @@
-"""Jobs that train, apply and assess the rating model.
-
-A data folder holds one entry each named ``ratings``, ``reviewers`` and ``businesses``, with any
-extension: Parquet tables, or CSV for the ratings and JSON lines for the other two.
-"""
+"""Jobs that train, apply and assess the rating model."""
 
 from functools import partial, reduce
 
@@ -22,6 +18,13 @@ from starsift.sources.files import find_entry, require_apart
 from starsift.sources.readers import read_businesses, read_interactions, read_users
 from starsift.sources.writers import write_csv, write_json_report, write_table
 
+# What a data folder may call its ratings, users and businesses, as tables or as text exports.
+FOLDER_ENTRIES = (
+    ("ratings.*", "*train.csv"),
+    ("reviewers.*", "user.json"),
+    ("businesses.*", "business.json"),
+)
+
 
 def predict_requests(spark: SparkSession, folder: str, requests: str, output: str) -> DataFrame:
     """Write a CSV line with a predicted rating for every request; return one row per pair."""
@@ -69,7 +72,7 @@ def choose_model(
 
 
 def store_recommendations(spark: SparkSession, ratings: str, output: str, k: int = 10) -> DataFrame:
-    """Train, then write every user's ``k`` best-scored businesses among those they have not rated."""
+    """Train, then write every user's ``k`` best-scored unrated businesses."""
     require_apart(spark, output, ratings)
     rows = _read_ratings(spark, ratings)
     return write_table(recommend(fit_als(rows), rows, k), output)
@@ -78,7 +81,10 @@ def store_recommendations(spark: SparkSession, ratings: str, output: str, k: int
 def encode_ratings(spark: SparkSession, ratings: str, requests: str, output: str) -> DataFrame:
     """Write id maps for users and businesses, and the ratings and requests under the dense ids."""
     require_apart(spark, output, ratings, requests)
-    tables = {"ratings": _read_ratings(spark, ratings), "requests": read_interactions(spark, requests)}
+    tables = {
+        "ratings": _read_ratings(spark, ratings),
+        "requests": read_interactions(spark, requests),
+    }
 
     def store_index(column: str) -> DataFrame:
         return write_table(index_ids(list(tables.values()), column), f"{output}/{column}s")
@@ -97,7 +103,7 @@ def _read_ratings(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _read_folder(spark: SparkSession, folder: str, output: str) -> tuple[DataFrame, ...]:
-    paths = [find_entry(spark, folder, name) for name in ("ratings", "reviewers", "businesses")]
+    paths = [find_entry(spark, folder, *patterns) for patterns in FOLDER_ENTRIES]
     require_apart(spark, output, *paths)
     readers = _read_ratings, read_users, read_businesses
     ratings, users, businesses = (read(spark, path) for read, path in zip(readers, paths))

@@ -19,7 +19,7 @@ log = logging.getLogger(__name__)
 def summarise_reviews(
     spark: SparkSession, reviews: str, output: str, year: int = 2018, k: int = 10
 ) -> DataFrame:
-    """Write one JSON object of review totals and the ``[id, count]`` lists of top users and businesses."""
+    """Write one JSON object of review totals and the top users and businesses with their counts."""
     require_apart(spark, output, reviews)
     summary = explore.review_summary(read_reviews(spark, reviews), year, k)
     lists = {name: _as_pairs(name) for name in summary.columns if name.startswith("top")}
@@ -31,7 +31,9 @@ def _as_pairs(entries: str) -> Column:
     return F.transform(entries, lambda e: F.array(e["id"].cast("variant"), e["n"].cast("variant")))
 
 
-def rebalance_reviews(spark: SparkSession, reviews: str, output: str, n_partitions: int) -> DataFrame:
+def rebalance_reviews(
+    spark: SparkSession, reviews: str, output: str, n_partitions: int
+) -> DataFrame:
     """Write a JSON report of partition sizes and top businesses before and after rebalancing."""
     require_at_least(1, n_partitions=n_partitions)
     require_apart(spark, output, reviews)
@@ -48,7 +50,9 @@ def rebalance_reviews(spark: SparkSession, reviews: str, output: str, n_partitio
 def rank_cities(spark: SparkSession, reviews: str, businesses: str, output: str) -> DataFrame:
     """Write all cities as CSV, ranked by the mean stars of their businesses' reviews."""
     require_apart(spark, output, reviews, businesses)
-    averages = explore.city_averages(read_reviews(spark, reviews), read_businesses(spark, businesses))
+    averages = explore.city_averages(
+        read_reviews(spark, reviews), read_businesses(spark, businesses)
+    )
     ranking = explore.rank_groups(averages, "city").select(
         "city", F.col("mean").alias("stars"), F.col("n").alias("n_reviews"), "place"
     )
@@ -57,7 +61,7 @@ def rank_cities(spark: SparkSession, reviews: str, businesses: str, output: str)
 
 
 def locate_reviews(spark: SparkSession, reviews: str, businesses: str, output: str) -> DataFrame:
-    """Write a slim review table with city and year, and a report of the reviews left without one."""
+    """Write a slim review table with city and year, and count the reviews without a business."""
     require_apart(spark, output, reviews, businesses)
     source = read_reviews(spark, reviews)
     located = explore.reviews_with_city(source, read_businesses(spark, businesses))

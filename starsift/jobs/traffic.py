@@ -9,7 +9,7 @@ from starsift.sources.writers import write_table
 
 
 def store_user_sketches(spark: SparkSession, arrivals: str, output: str) -> DataFrame:
-    """Write a distinct-user sketch per minute; return the estimates that the stored sketches give."""
+    """Write a distinct-user sketch per minute; return estimates from the stored sketches."""
     require_apart(spark, output, arrivals)
     sketches = minute_sketches(read_table(spark, arrivals, "user_stream"))
     return users_so_far(write_table(sketches, output))

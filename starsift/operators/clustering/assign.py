@@ -31,7 +31,7 @@ def assign_nearest(points: DataFrame, summaries: DataFrame, alpha: float = ALPHA
 def route_points(
     points: DataFrame, main: DataFrame, side: DataFrame, alpha: float = ALPHA
 ) -> DataFrame:
-    """Add ``route, cluster, distance``: a close main cluster, else a side cluster, else retained."""
+    """Add ``route, cluster, distance``: a close main cluster, else a side one, else retained."""
     matched = _with_nearest(_with_nearest(points, main, alpha, "_main"), side, alpha, "_side")
     route = F.when(F.isnotnull("_main"), MAIN).when(F.isnotnull("_side"), SIDE).otherwise(RETAINED)
     chosen = matched.withColumn("_match", F.coalesce("_main", "_side"))

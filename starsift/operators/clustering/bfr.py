@@ -5,8 +5,6 @@ retained points fit nothing. Summaries stay fixed while a round's points are rou
 are routed in parallel and their order does not matter.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +22,9 @@ from starsift.operators.clustering.kmeans import (
     compress_retained,
     kmeans_without_outliers,
 )
-from starsift.operators.clustering.summaries import SUMMARY, cluster_summaries, pool_summaries
+from starsift.operators.clustering.summaries import SUMMARY, add_points
 from starsift.operators.graph.components import connected_components
-from starsift.plans.checkpoints import fresh_path, materialize
+from starsift.plans.checkpoints import fresh_path, materialize, split_stored
 from starsift.plans.ordering import number_rows
 from starsift.plans.tasks import side_by_side
 from starsift.sources import files
@@ -83,29 +81,21 @@ class Clustering:
     def add_round(self, points: DataFrame, version: int, absorb: bool = False) -> None:
         """Run round ``version + 1``. With ``absorb``, side clusters then join close main ones."""
         clusters = self.clusters.read(before=version)
-        joined, leftover = self._place(points.select(*POINT), clusters, version)
-        regrouped = compress_retained(leftover, self.k, self.seed + version)
+        placed = self._place(points.select(*POINT), clusters, version)
+        leftover, joined = split_stored(placed, F.isnull("cluster"))
         first_new_id = self.k + version * OVERCLUSTERING * self.k
-        placed = joined.union(
-            regrouped.dropna(subset="cluster").withColumn("cluster", F.col("cluster") + first_new_id)
+        regrouped = compress_retained(leftover, self.k, self.seed + version)
+        members = joined.unionByName(
+            regrouped.withColumn("cluster", F.col("cluster") + first_new_id).dropna()
         )
-
-        clusters = materialize(pool_summaries(clusters.union(cluster_summaries(placed))))
-        moves = merge_compressed(clusters.where(~self._is_main), self.alpha)
-        clusters = apply_moves(clusters, moves)
-        if absorb:
-            clusters = materialize(clusters)
-            absorbed = self._absorption(clusters)
-            clusters, moves = apply_moves(clusters, absorbed), moves.union(absorbed)
-
-        side_by_side(
+        updated, _, _ = side_by_side(
             self.spark,
-            partial(self.members.write, placed, version),
-            partial(self.moves.write, moves, version),
-            partial(self.retained.write, regrouped.where(F.isnull("cluster")), version),
+            lambda: self._merge(add_points(clusters, members), version, absorb),
+            lambda: self.members.write(members, version),
+            lambda: self.retained.write(regrouped.where(F.isnull("cluster")), version),
         )
         # Written last, since this is what marks the round as finished.
-        self.clusters.write(clusters, version)
+        self.clusters.write(updated, version)
 
     def labels(self, absorb: bool = False) -> DataFrame:
         """``point_id, cluster`` for all points so far, with ``OUTLIER`` outside the main clusters.
@@ -139,19 +129,27 @@ class Clustering:
             F.count("point_id").alias("retained_points"),
         )
 
-    def _place(
-        self, points: DataFrame, clusters: DataFrame, version: int
-    ) -> tuple[DataFrame, DataFrame]:
-        """The points that join a cluster, and those, old and new, that do not."""
+    def _place(self, points: DataFrame, clusters: DataFrame, version: int) -> DataFrame:
+        """The new points with the ``cluster`` that they join, if any, and the retained points."""
         retained = self.retained.read(before=version)
         main, side = clusters.where(self._is_main), clusters.where(~self._is_main)
-        if version and not main.isEmpty():
-            routed = route_points(points, main, side, self.alpha).select(*POINT, "cluster")
-            placed = routed.unionByName(retained, allowMissingColumns=True)
-        else:
-            placed = kmeans_without_outliers(points.union(retained), self.k, self.seed)
-        placed = materialize(placed)
-        return placed.dropna(subset="cluster"), placed.where(F.isnull("cluster")).select(*POINT)
+        if main.isEmpty():
+            return kmeans_without_outliers(points.union(retained), self.k, self.seed)
+        routed = route_points(points, main, side, self.alpha).select(*POINT, "cluster")
+        return routed.unionByName(retained, allowMissingColumns=True)
+
+    def _merge(self, clusters: DataFrame, version: int, absorb: bool) -> DataFrame:
+        """Merge close side clusters, record their moves and return the resulting summaries."""
+        clusters = materialize(clusters)
+        moves = merge_compressed(clusters.where(~self._is_main), self.alpha)
+        if not moves.isEmpty():
+            clusters = apply_moves(clusters, moves)
+        if absorb:
+            clusters = materialize(clusters)
+            absorbed = self._absorption(clusters)
+            clusters, moves = apply_moves(clusters, absorbed), moves.union(absorbed)
+        self.moves.write(moves, version)
+        return clusters
 
     def _absorption(self, clusters: DataFrame) -> DataFrame:
         main, side = clusters.where(self._is_main), clusters.where(~self._is_main)

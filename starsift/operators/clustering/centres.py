@@ -17,7 +17,9 @@ def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray
     return squares.argmin(axis=0).astype(np.int32), squares.min(axis=0)
 
 
-def partial_totals(batches: Iterator[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+def partial_totals(
+    batches: Iterator[pa.RecordBatch], centres: np.ndarray
+) -> Iterator[pa.RecordBatch]:
     """A task's totals per centre (count, squared distance, coordinates) as ``cell, total`` rows."""
     totals = np.zeros((len(centres), 2 + centres.shape[1]))
     for batch in batches:

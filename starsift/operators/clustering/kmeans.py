@@ -19,7 +19,7 @@ from starsift.arguments import require_at_least
 from starsift.functions.numbers import constants
 from starsift.operators.clustering.centres import merge_centres, nearest_centres, partial_totals
 from starsift.operators.clustering.shapes import as_matrix
-from starsift.plans.checkpoints import materialize, row_count
+from starsift.plans.checkpoints import materialize, row_count, split_stored
 from starsift.plans.joins import lookup
 
 # With this many times the wanted clusters, outliers end up alone.
@@ -54,13 +54,11 @@ def kmeans_without_outliers(points: DataFrame, k: int, seed: int = 0) -> DataFra
     """``kmeans_assign`` in which outliers pull at no centre and get a null ``cluster``."""
     points = materialize(points)
     fine = _fit(points, OVERCLUSTERING * k, seed)
-    flagged = materialize(_assign(points, fine))
-    core = flagged.where(~F.col("is_outlier")).select(*points.columns)
-    outliers = flagged.where("is_outlier").select(*points.columns)
+    outliers, core = split_stored(_assign(points, fine), F.col("is_outlier"))
     groups = fine.sizes > 1
     coarse = _refine(core, merge_centres(fine.positions[groups], fine.sizes[groups], k))
     assigned = _assign(core, coarse).select(*points.columns, "cluster")
-    return assigned.unionByName(outliers, allowMissingColumns=True)
+    return assigned.unionByName(outliers.select(*points.columns), allowMissingColumns=True)
 
 
 def compress_retained(retained: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -72,7 +70,8 @@ def compress_retained(retained: DataFrame, k: int, seed: int = 0) -> DataFrame:
     if row_count(retained) < OVERCLUSTERING * k:
         return retained.withColumn("cluster", F.lit(None).cast("int"))
     cluster = F.when(~F.col("is_outlier"), F.col("cluster"))
-    return split_outliers(retained, k, seed).select(*retained.columns, cluster.alias("cluster"))
+    grouped = split_outliers(retained, k, seed).withColumn("cluster", cluster)
+    return grouped.drop("cluster_size", "is_outlier")
 
 
 def with_centre_distance(assigned: DataFrame, summaries: DataFrame) -> DataFrame:

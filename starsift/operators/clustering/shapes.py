@@ -43,7 +43,8 @@ class Shapes(NamedTuple):
 
     def nearest(self, points: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
         """Per point, the position of the nearest close cluster, or -1, and its distance."""
-        distances = (scaled_distance(points - mean, sd) for mean, sd in zip(self.centroids, self.sds))
+        clusters = zip(self.centroids, self.sds)
+        distances = (scaled_distance(points - mean, sd) for mean, sd in clusters)
         return self._smallest(distances, len(points), alpha)
 
     def nearest_by_gap(self, others: "Shapes", alpha: float) -> tuple[np.ndarray, np.ndarray]:

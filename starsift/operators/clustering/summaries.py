@@ -26,12 +26,23 @@ def commonest_width(points: DataFrame) -> int:
 
 def cluster_summaries(assigned: DataFrame, cluster: str = "cluster") -> DataFrame:
     """One ``SUMMARY`` row per value of the ``cluster`` column; ``sd`` is the population's."""
+    return _pack(_summarise(assigned.select(F.col(cluster).alias("cluster"), "features")))
+
+
+def pool_summaries(summaries: DataFrame) -> DataFrame:
+    """Add up the summaries that have the same ``cluster``."""
+    return _pack(_pool(_unpack(summaries)))
+
+
+def add_points(summaries: DataFrame, assigned: DataFrame) -> DataFrame:
+    """The summaries after points have joined their ``cluster``, which may be a new one."""
+    return _pack(_pool(_unpack(summaries).unionByName(_summarise(assigned))))
+
+
+def _summarise(assigned: DataFrame) -> DataFrame:
     x = F.col("x")
-    values = assigned.select(
-        F.col(cluster).alias("cluster"), F.posexplode("features").alias("dimension", "x")
-    )
-    return _assemble(
-        values,
+    return _per_dimension(
+        assigned.select("cluster", F.posexplode("features").alias("dimension", "x")),
         n_points=F.count("*"),
         sums=F.sum(x),
         sum_squares=F.sum(x * x),
@@ -40,11 +51,7 @@ def cluster_summaries(assigned: DataFrame, cluster: str = "cluster") -> DataFram
     )
 
 
-def pool_summaries(summaries: DataFrame) -> DataFrame:
-    """Add up the summaries that have the same ``cluster``."""
-    parts = summaries.select(
-        "cluster", "n_points", F.posexplode(F.arrays_zip(*ARRAYS)).alias("dimension", "part")
-    ).select("cluster", "dimension", "n_points", "part.*")
+def _pool(parts: DataFrame) -> DataFrame:
     n, mean = F.sum("n_points"), F.col("centroid")
 
     def weighted_mean(value: Column) -> Column:
@@ -53,7 +60,7 @@ def pool_summaries(summaries: DataFrame) -> DataFrame:
     # Only the spread between the parts is exposed to cancellation, not that within them.
     one_mean = F.min(mean) == F.max(mean)
     between = F.greatest(weighted_mean(mean**2) - weighted_mean(mean) ** 2, F.lit(0))
-    return _assemble(
+    return _per_dimension(
         parts,
         n_points=n,
         sums=F.sum("sums"),
@@ -63,20 +70,24 @@ def pool_summaries(summaries: DataFrame) -> DataFrame:
     )
 
 
-def _assemble(values: DataFrame, **aggregates: Column) -> DataFrame:
-    """Aggregate per dimension and pack. A ``constant`` dimension gets its exact value and sd 0."""
-    per_dimension = values.groupBy("cluster", "dimension").agg(
+def _per_dimension(values: DataFrame, **aggregates: Column) -> DataFrame:
+    """A ``constant`` dimension gets its exact value and an sd of 0, which sums would blur."""
+    totals = values.groupBy("cluster", "dimension").agg(
         *[aggregate.alias(name) for name, aggregate in aggregates.items()]
     )
-    entry = F.struct(
-        "dimension",
-        "sums",
-        "sum_squares",
-        F.coalesce("constant", F.col("sums") / F.col("n_points")).alias("centroid"),
-        F.when(F.isnull("constant"), F.sqrt("variance")).otherwise(0).alias("sd"),
-    )
+    centroid = F.coalesce("constant", F.col("sums") / F.col("n_points"))
+    sd = F.when(F.isnull("constant"), F.sqrt("variance")).otherwise(0)
+    return totals.withColumns({"centroid": centroid, "sd": sd}).drop("variance", "constant")
+
+
+def _pack(dimensions: DataFrame) -> DataFrame:
     return (
-        per_dimension.groupBy("cluster", "n_points")
-        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        dimensions.groupBy("cluster", "n_points")
+        .agg(F.sort_array(F.collect_list(F.struct("dimension", *ARRAYS))).alias("entries"))
         .select("cluster", "n_points", *[f"entries.{name}" for name in ARRAYS])
     )
+
+
+def _unpack(summaries: DataFrame) -> DataFrame:
+    entries = F.posexplode(F.arrays_zip(*ARRAYS)).alias("dimension", "entry")
+    return summaries.select("*", entries).select("cluster", "dimension", "n_points", "entry.*")

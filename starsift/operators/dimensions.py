@@ -27,7 +27,7 @@ def merge_updates(current: DataFrame, updates: DataFrame, key: str) -> DataFrame
 
 
 def missing_keys(facts: dict[str, DataFrame], users: DataFrame, businesses: DataFrame) -> DataFrame:
-    """The user and business ids of each named fact table that no dimension row has, null included."""
+    """The user and business ids of each fact table that no dimension row has, null included."""
     used = reduce(
         DataFrame.union,
         (

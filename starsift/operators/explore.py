@@ -190,10 +190,15 @@ def top_businesses_by_city(reviews: DataFrame, businesses: DataFrame, k: int = 1
 def reviews_with_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews without their text, with year, city and the business's published stars."""
     slim = reviews.select(
-        "review_id", "user_id", "business_id", "stars", leading_year("review_date").alias("review_year")
+        "review_id",
+        "user_id",
+        "business_id",
+        "stars",
+        leading_year("review_date").alias("review_year"),
     )
     places = businesses.select("business_id", "city", F.col("stars").alias("business_stars"))
-    return join_dimension(slim, places, "business_id").select(*slim.columns, "city", "business_stars")
+    located = join_dimension(slim, places, "business_id")
+    return located.select(*slim.columns, "city", "business_stars")
 
 
 def approx_users_by_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

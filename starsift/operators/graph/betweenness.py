@@ -26,7 +26,7 @@ MIN_TASK_ROOTS = 200
 
 
 def shortest_path_counts(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
-    """``root, node, depth, n_paths, parents`` from every vertex, or from the ``node`` of ``roots``."""
+    """``root, node, depth, n_paths, parents`` from every vertex, or each ``node`` of ``roots``."""
     schema = "root {id}, node {id}, depth int, n_paths double, parents array<{id}>"
     return _search(*_by_component(edges, roots), tasks.path_counts, frontier.path_counts, schema)
 
@@ -38,7 +38,7 @@ def edge_credits(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
 
 
 def edge_betweenness(edges: DataFrame) -> DataFrame:
-    """``src, dst, betweenness``: the edge's share of shortest paths, added over all vertex pairs."""
+    """``src, dst, betweenness``: the edge's share of shortest paths, added over vertex pairs."""
     schema = "src {id}, dst {id}, credit double"
     credits = _search(*_by_component(edges), tasks.summed_credits, frontier.summed_credits, schema)
     return credits.groupBy("src", "dst").agg((F.sum("credit") / 2).alias("betweenness"))
@@ -51,8 +51,8 @@ def approx_edge_betweenness(
 
     A component no larger than that is scored exactly. Where the standard errors of a component's
     edges add up to more than ``tolerance`` of their scores, it is sampled again with four times the
-    roots. Paths are credited toward their far end, so edges do not gain from lying next to a sampled
-    root (after Geisberger, Sanders and Schultes, 2008).
+    roots. Paths are credited toward their far end, so edges do not gain from lying next to a
+    sampled root (after Geisberger, Sanders and Schultes, 2008).
     """
     require_at_least(1, n_roots=n_roots)
     edges, vertices = _by_component(edges)
@@ -97,7 +97,8 @@ def _estimate(edges: DataFrame, vertices: DataFrame, n_roots: int, seed: int) ->
         lookup(edges, samples, "component", "left")
         .join(moments, ["src", "dst"], "left")
         .fillna(0, ["credit", "square"])
-        .select("component", "src", "dst", estimate.alias("approx_betweenness"), error.alias("error"))
+        .withColumns({"approx_betweenness": estimate, "error": error})
+        .select("component", "src", "dst", "approx_betweenness", "error")
     )
 
 
@@ -119,12 +120,13 @@ def _search(
         roots.select("component", F.col("node").alias("src")), allowMissingColumns=True
     )
     n_roots, n_edges = F.count_if(is_root).cast("double"), F.count("dst")
+    n_shares = F.ceil(F.least(n_roots * n_edges / TASK_WORK, n_roots / MIN_TASK_ROOTS))
     plan, stats = measure(
         rows.groupBy("component")
         .agg(
             (n_edges <= MAX_TASK_EDGES).alias("fits"),
             ((n_roots + COPY_WORK) * n_edges).alias("work"),
-            F.ceil(F.least(n_roots * n_edges / TASK_WORK, n_roots / MIN_TASK_ROOTS)).alias("shares"),
+            n_shares.alias("shares"),
         )
         .where(F.col("shares") > 0),
         work=F.sum(F.when(F.col("fits"), F.col("work"))),
@@ -149,5 +151,5 @@ def _search(
         return found
     oversize = materialize(planned.where(~F.col("fits")).select("src", "dst"))
     return found.unionByName(
-        by_joins(oversize.where(~is_root), oversize.where(is_root).select(F.col("src").alias("node")))
+        by_joins(oversize.where(~is_root), oversize.where(is_root).select("src").toDF("node"))
     )

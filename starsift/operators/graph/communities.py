@@ -24,7 +24,7 @@ PATIENCE = 4
 
 
 def girvan_newman(edges: DataFrame, stop: str = "first_drop") -> DataFrame:
-    """``node, community, modularity`` after the kept round; a community is named by its least member.
+    """``node, community, modularity`` after the kept round; the least member names a community.
 
     A round removes all edges tied for the highest betweenness in the whole graph. ``first_drop``
     keeps the last round before modularity first falls. ``global`` removes all edges and keeps the
@@ -76,17 +76,18 @@ def split_components(edges: DataFrame) -> DataFrame:
 
 
 def remove_top_edges(scores: DataFrame) -> DataFrame:
-    """One cut: flag the edges tied for the top ``betweenness``, and those whose ends it separates."""
+    """One cut: flag the edges tied for the top ``betweenness``, and those that it separates."""
     scores, stats = measure(scores, top=F.max("betweenness"))
     removed = ties_with(F.col("betweenness"), stats["top"] or 0)
     flagged = scores.select("src", "dst", removed.alias("removed"))
     parts = connected_components(flagged.where(~F.col("removed")))
     separated = F.coalesce("src_component", "src") != F.coalesce("dst_component", "dst")
-    return lookup_ends(flagged, parts, "left").select(*flagged.columns, separated.alias("separated"))
+    labelled = lookup_ends(flagged, parts, "left")
+    return labelled.select(*flagged.columns, separated.alias("separated"))
 
 
 def modularity(edges: DataFrame, membership: DataFrame) -> DataFrame:
-    """Each community's size, inner edges, degree sum and contribution, and the total ``modularity``.
+    """Each community's size, inner edges, degree sum and share of the total ``modularity``.
 
     ``membership`` is ``node, community``. Vertices that it lacks belong to the null community.
     """

@@ -42,7 +42,7 @@ def degrees(edges: DataFrame) -> DataFrame:
 
 
 def adjacency(edges: DataFrame) -> DataFrame:
-    """``node, neighbours, degree`` with the neighbours sorted. No algorithm here needs these lists."""
+    """``node, neighbours, degree`` with sorted lists, for reading; the algorithms use ``arcs``."""
     return (
         arcs(edges)
         .groupBy("node")

@@ -70,7 +70,7 @@ def _start(roots: DataFrame) -> DataFrame:
 
 
 def _levels(edges: DataFrame, roots: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Per depth, the steps from parents to newly reached vertices, and those vertices' path counts."""
+    """Per depth, the steps from parents to new vertices, and the path counts of those vertices."""
     onward = arcs(edges).toDF("parent", "node")
     previous = frontier = materialize(_start(roots))
     while True:

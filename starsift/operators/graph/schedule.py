@@ -133,7 +133,7 @@ def _cut_once(pieces: DataFrame, deadline: tuple | None) -> tuple[DataFrame, Dat
         )
         .drop("piece")
     )
-    losses = moved.where(severed).select("component", "turn", (-4 * F.col("graph_edges")).alias("gain"))
+    losses = moved.where(severed).selectExpr("component", "turn", "-4 * graph_edges AS gain")
     edge_columns = "src", "dst", "component", "turn", "pending", "top"
     cuts = (
         moved.where("removed")
@@ -143,7 +143,9 @@ def _cut_once(pieces: DataFrame, deadline: tuple | None) -> tuple[DataFrame, Dat
         .unionByName(losses, allowMissingColumns=True)
         .fillna({"pending": False, "n_split": 0, "gain": 0})
     )
-    left = moved.where(~severed).withColumns({"piece": F.col("src_part"), "last_turn": F.col("turn")})
+    left = moved.where(~severed).withColumns(
+        {"piece": F.col("src_part"), "last_turn": F.col("turn")}
+    )
     return cuts, left.select(*pieces.columns)
 
 

@@ -26,7 +26,9 @@ def local_leaders(batches: Batches, block_edges: int) -> Batches:
         by_priority = np.argsort(priority, kind="stable")
         rank = np.argsort(by_priority)
         leader = by_priority[label_pieces(rank[src], rank[dst], len(ids))[rank]]
-        yield pa.record_batch({"node": ids, "priority": priority[leader], "leader": ids.take(leader)})
+        yield pa.record_batch(
+            {"node": ids, "priority": priority[leader], "leader": ids.take(leader)}
+        )
 
 
 def _blocks(batches: Batches, size: int) -> Iterator[pa.Table]:
@@ -51,13 +53,14 @@ def path_counts(batches: Batches) -> Batches:
         parent, child, _ = map(np.concatenate, zip(*searches.levels))
         order = np.lexsort((searches.node[parent], child))
         offsets = np.searchsorted(child[order], np.arange(len(depth) + 1))
+        parents = ids.take(searches.node[parent[order]])
         yield pa.record_batch(
             {
                 "root": ids.take(searches.root),
                 "node": ids.take(searches.node),
                 "depth": depth,
                 "n_paths": searches.n_paths,
-                "parents": pa.ListArray.from_arrays(offsets, ids.take(searches.node[parent[order]])),
+                "parents": pa.ListArray.from_arrays(offsets, parents),
             }
         )
 
@@ -67,7 +70,8 @@ def root_credits(batches: Batches) -> Batches:
     edges, ids, block, roots = _read_search_task(batches)
     for searches in block.search(roots):
         for level, credit in searches.credits():
-            rooted = edges.take(level.edge).add_column(0, "root", ids.take(searches.root[level.child]))
+            root = ids.take(searches.root[level.child])
+            rooted = edges.take(level.edge).add_column(0, "root", root)
             yield rooted.append_column("credit", pa.array(credit))
 
 

@@ -26,7 +26,8 @@ def parse_json_lines(
     record = F.col("_record")
     typed = {name: json_string(record[name]) for name in strings}
     typed |= {name: json_number(record[name]) for name in numbers}
-    parsed = lines.withColumn("_record", behind_barrier(json_object(F.col("raw_line"), list(typed))))
+    parse = json_object(F.col("raw_line"), list(typed))
+    parsed = lines.withColumn("_record", behind_barrier(parse))
     return _with_status(parsed.withColumns(typed).drop("_record"), _all_present(typed), typed)
 
 

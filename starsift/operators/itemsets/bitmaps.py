@@ -1,9 +1,9 @@
-"""The task that finishes one small branch of the itemset search with bitmaps (Eclat; Zaki, 2000)."""
+"""The task that finishes small branches of the itemset search with bitmaps (Eclat; Zaki, 2000)."""
 
-from collections.abc import Iterator
-from itertools import islice
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, islice
 
-import numpy as np
 import pyarrow as pa
 
 from starsift.plans.tasks import ship_with_tasks
@@ -13,32 +13,35 @@ ship_with_tasks(__name__)
 SETS_PER_BATCH = 20_000
 
 
-def mine_branch(
-    key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+def mine_branches(
+    batches: Iterator[pa.RecordBatch], supports: Sequence[int], schema: pa.Schema
 ) -> Iterator[pa.RecordBatch]:
-    """Emit every frequent set that extends a branch's prefix by two or more items.
+    """Emit ``chunk, items, support`` for the sets that extend a prefix by two or more items.
 
-    The key is the minimum support, the chunk and the items of the prefix.
+    Rows hold the chunk, the items of the prefix, a basket and an item, and come sorted by branch.
     """
-    min_support, chunk, *prefix = (value.as_py() for value in key)
-    rows = pa.Table.from_batches(batches)
-    items, baskets = (rows[name].combine_chunks().dictionary_encode() for name in ("item", "basket"))
-    holds = np.zeros((len(items.dictionary), len(baskets.dictionary)), bool)
-    holds[items.indices.to_numpy(), baskets.indices.to_numpy()] = True
-    bitmaps = [int.from_bytes(row, "big") for row in np.packbits(holds, axis=1)]
-
-    options = zip(items.dictionary.to_pylist(), bitmaps)
-    rarest_first = sorted(options, key=lambda option: option[1].bit_count())
-    found = _extensions(tuple(prefix), rarest_first, min_support)
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    found = (
+        (chunk, items, support)
+        for (chunk, *prefix), branch in groupby(rows, key=lambda row: row[:-2])
+        for items, support in _extensions(tuple(prefix), _bitmaps(branch), supports[chunk])
+    )
     while page := list(islice(found, SETS_PER_BATCH)):
-        itemsets, supports = zip(*page)
-        yield pa.record_batch(
-            {
-                "chunk": pa.array([chunk] * len(page), pa.int32()),
-                "items": pa.array(itemsets, pa.list_(rows["item"].type)),
-                "support": pa.array(supports, pa.int64()),
-            }
-        )
+        yield pa.record_batch(list(zip(*page)), schema=schema)
+
+
+def _bitmaps(branch: Iterable[tuple]) -> list[tuple]:
+    """Each item with its baskets as the bits of a number, rarest item first."""
+    numbers, holders = {}, defaultdict(list)
+    for *_, basket, item in branch:
+        holders[item].append(numbers.setdefault(basket, len(numbers)))
+    options = []
+    for item, baskets in sorted(holders.items(), key=lambda entry: len(entry[1])):
+        bits = bytearray(len(numbers) // 8 + 1)
+        for number in baskets:
+            bits[number // 8] |= 1 << (number % 8)
+        options.append((item, int.from_bytes(bits, "little")))
+    return options
 
 
 def _extensions(chosen: tuple, options: list[tuple], min_support: int) -> Iterator[tuple]:

@@ -8,22 +8,25 @@ basket nor the list of frequent items is ever held in one place.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import constants
-from starsift.operators.itemsets.bitmaps import mine_branch
+from starsift.operators.itemsets.bitmaps import mine_branches
 from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.joins import lookup
 from starsift.plans.overlap import find_overlaps, overlap_pairs
 from starsift.plans.tasks import task_count
 
-# A task takes a branch of at most this many items, and of this many items times baskets.
+# The largest branch that one task takes, in items, in rows, and in items times baskets.
 MAX_BRANCH_ITEMS = 1_000
-MAX_BRANCH_CELLS = 1_000_000
+MAX_BRANCH_ROWS = 1_000_000
+MAX_BRANCH_CELLS = 50_000_000
 PAIRS_PER_TASK = 2_000
 
 
@@ -69,7 +72,7 @@ def mine_chunks(baskets: DataFrame, supports: Sequence[int]) -> DataFrame:
         children, stats = _size_children(pairs, child)
         if stats["pairs_in_small"]:
             small = _project(rows, pairs, children.where("small"), child)
-            found.append(_finish_in_tasks(small, child, needed, stats["pairs_in_small"]))
+            found.append(_finish_in_tasks(small, child, supports, stats["pairs_in_small"]))
         if not stats["n_large"]:
             sets = reduce(DataFrame.union, found).toDF("chunk", "items", "support")
             return sets.withColumn("items", F.sort_array("items"))
@@ -97,10 +100,17 @@ def _rarer_item_first(pairs: DataFrame, child: list[str]) -> DataFrame:
 
 def _size_children(pairs: DataFrame, child: list[str]) -> tuple[DataFrame, dict]:
     """The child branches that can hold longer sets, and whether each fits a task."""
-    n_items = F.col("count")
-    small = (n_items <= MAX_BRANCH_ITEMS) & (n_items * F.col("n_baskets") <= MAX_BRANCH_CELLS)
+    n_items = F.col("n_items")
+    small = (
+        (n_items <= MAX_BRANCH_ITEMS)
+        & (F.col("n_rows") <= MAX_BRANCH_ROWS)
+        & (n_items * F.col("n_baskets") <= MAX_BRANCH_CELLS)
+    )
     return measure(
-        pairs.groupBy(*child, "n_baskets").count().where(n_items > 1).withColumn("small", small),
+        pairs.groupBy(*child, "n_baskets")
+        .agg(F.count("*").alias("n_items"), F.sum("support").alias("n_rows"))
+        .where(n_items > 1)
+        .withColumn("small", small),
         pairs_in_small=F.sum(F.when(F.col("small"), n_items)),
         n_large=F.count_if(~F.col("small")),
     )
@@ -113,11 +123,15 @@ def _project(rows: DataFrame, pairs: DataFrame, chosen: DataFrame, child: list[s
     return probes.join(rows, [*child[:-1], "basket", "item"], "left_semi")
 
 
-def _finish_in_tasks(rows: DataFrame, branch: list[str], needed: Column, n_pairs: int) -> DataFrame:
+def _finish_in_tasks(
+    rows: DataFrame, branch: list[str], supports: Sequence[int], n_pairs: int
+) -> DataFrame:
     item_type = rows.schema["item"].dataType.simpleString()
+    schema = StructType.fromDDL(f"chunk int, items array<{item_type}>, support bigint")
+    mine = partial(mine_branches, supports=supports, schema=to_arrow_schema(schema))
     return (
-        rows.withColumn("needed", needed)
-        .repartition(task_count(rows.sparkSession, n_pairs, PAIRS_PER_TASK), *branch[1:])
-        .groupBy("needed", *branch)
-        .applyInArrow(mine_branch, f"chunk int, items array<{item_type}>, support bigint")
+        rows.select(*branch, "basket", "item")
+        .repartition(task_count(rows.sparkSession, n_pairs, PAIRS_PER_TASK), *branch)
+        .sortWithinPartitions(*branch)
+        .mapInArrow(mine, schema)
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.operators.itemsets.mining import frequent_items, frequent_itemsets, mine_chunks
-from starsift.plans.checkpoints import materialize, row_count
+from starsift.plans.checkpoints import materialize, row_count, split_stored
 from starsift.plans.joins import lookup
 from starsift.plans.tasks import task_count
 
@@ -41,12 +41,15 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     baskets = materialize(baskets)
     members = candidates.select("items", F.explode("items").alias("item"))
-    anchored = materialize(
+    singles, longer = split_stored(
         lookup(members, frequent_items(baskets, 1), "item")
         .groupBy("items")
-        .agg(F.min(F.struct("support", "item"))["item"].alias("anchor"))
+        .agg(F.min(F.struct("support", "item")).alias("rarest"))
+        .select("items", "rarest.support", F.col("rarest.item").alias("anchor")),
+        F.size("items") == 1,
     )
-    mentioned = materialize(anchored.select("anchor", F.explode("items").alias("item")).distinct())
+    others = F.array_remove("items", F.col("anchor"))
+    mentioned = materialize(longer.select("anchor", F.explode(others).alias("item")).distinct())
     probes = lookup(baskets.withColumnRenamed("item", "anchor"), mentioned, "anchor")
     contents = materialize(
         probes.join(baskets, ["basket", "item"], "left_semi")
@@ -55,12 +58,13 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
         .groupBy("anchor", "held")
         .count()
     )
-    tasks = task_count(baskets.sparkSession, row_count(anchored), CANDIDATES_PER_TASK)
+    tasks = task_count(baskets.sparkSession, row_count(longer), CANDIDATES_PER_TASK)
     return (
-        lookup(contents.repartition(tasks), anchored, "anchor", keys_like=contents)
-        .where(F.forall("items", lambda item: F.array_contains("held", item)))
+        lookup(contents.repartition(tasks), longer, "anchor", keys_like=contents)
+        .where(F.forall(others, lambda item: F.array_contains("held", item)))
         .groupBy("items")
         .agg(F.sum("count").alias("support"))
+        .union(singles.drop("anchor"))
     )
 
 

@@ -1,4 +1,4 @@
-"""Cones of taste: a few directions in factor space, and array routines that tasks apply to batches."""
+"""Cones of taste: a few directions in factor space, and how tasks compare batches with them."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass

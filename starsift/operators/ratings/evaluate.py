@@ -90,7 +90,7 @@ def search_models(
     """Fit every rank and regularisation; return their errors and the model that tests best."""
     train, test = split_holdout(ratings)
     training = prepare_training(train)
-    rows = train.withColumn("held_out", F.lit(False)).union(test.withColumn("held_out", F.lit(True)))
+    rows = train.selectExpr("*", "false AS held_out").union(test.selectExpr("*", "true"))
     score, held_out = F.col("model_score"), F.col("held_out")
 
     def trial(rank: int, reg: float) -> tuple[DataFrame, DataFrame]:

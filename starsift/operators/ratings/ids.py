@@ -11,7 +11,7 @@ from starsift.plans.ordering import number_rows
 
 
 def index_ids(frames: Sequence[DataFrame], column: str) -> DataFrame:
-    """``original_id, dense_id``: the non-null values of a column in all frames, numbered in order."""
+    """``original_id, dense_id``: a column's non-null values in all frames, numbered in order."""
     ids = reduce(DataFrame.union, (df.select(F.col(column).alias("original_id")) for df in frames))
     return number_rows(ids.dropna().distinct(), ["original_id"], "dense_id")
 

@@ -40,8 +40,8 @@ def prepare_training(ratings: DataFrame) -> TrainingSet:
     """Encode ratings for ALS, once for any number of fits.
 
     ALS keeps all ratings of an id in one task. An id with very many ratings therefore gets several
-    dense ids and its ratings are dealt among them. Each stands for a large random sample of the same
-    ratings, so their factors agree closely, and the model reports their mean.
+    dense ids and its ratings are dealt among them. Each stands for a large random sample of the
+    same ratings, so their factors agree closely, and the model reports their mean.
     """
     rows = training_rows(ratings)
     copies = F.ceil(F.col("n_ratings") / MAX_RATINGS_PER_ID)
@@ -122,4 +122,5 @@ def score_pairs(model: DataFrame, pairs: DataFrame, keep_cold: bool = False) ->
     for kind in KINDS:
         how = "left" if keep_cold else "inner"
         scored = lookup(scored, factors_of(model, kind), f"{kind}_id", how, keys_like=pairs)
-    return scored.select(*pairs.columns, dot("user_factors", "business_factors").alias("model_score"))
+    score = dot("user_factors", "business_factors")
+    return scored.select(*pairs.columns, score.alias("model_score"))

@@ -30,7 +30,7 @@ def attach_priors(pairs: DataFrame, users: DataFrame, businesses: DataFrame) ->
 
 
 def blend_predictions(scored: DataFrame) -> DataFrame:
-    """Add the unclamped ``prediction`` to rows with priors and a ``model_score`` that may be null."""
+    """Add the unclamped ``prediction`` to rows with priors and a ``model_score``, null or not."""
     return scored.withColumn("prediction", _blend(F.coalesce("model_score", F.lit(NEUTRAL_STARS))))
 
 
@@ -57,7 +57,7 @@ def cold_start_pairs(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
 def predict_ratings(
     train: DataFrame, pairs: DataFrame, users: DataFrame, businesses: DataFrame, **als_settings
 ) -> DataFrame:
-    """Train, then add priors, ``cold``, ``model_score`` and ``prediction`` to every row of ``pairs``."""
+    """Train, then add priors, ``cold``, ``model_score`` and ``prediction`` to all ``pairs``."""
     model, with_priors = side_by_side(
         train.sparkSession,
         lambda: fit_als(train, **als_settings),

@@ -1,8 +1,8 @@
 """Exact top lists of unrated businesses, without scoring every user against every business.
 
 A user's ranking depends only on the direction of their factors, so users are grouped into narrow
-cones, and each cone gets a shortlist of the businesses that can score highest in it. A user's list is
-final once its last entry beats anything that a business off the shortlist could score. The users
+cones, and each cone gets a shortlist of the businesses that can score highest in it. A user's list
+is final once its last entry beats anything that a business off the shortlist could score. The users
 left over try again with narrower cones and longer shortlists.
 """
 
@@ -79,7 +79,8 @@ def _rank_shortlists(
     k: int,
 ) -> DataFrame:
     schema = "business_id string, business_factors array<double>, cone bigint"
-    shortlists = materialize(businesses.mapInArrow(partial(cones.shortlist, cutoffs=cutoffs), schema))
+    shortlist = partial(cones.shortlist, cutoffs=cutoffs)
+    shortlists = materialize(businesses.mapInArrow(shortlist, schema))
     excluded = lookup(rated, shortlists, "business_id", "left_semi").distinct()
     terms = (f"user_factors[{i}] * business_factors[{i}]" for i in range(cones.axes.shape[1]))
     choices = (

@@ -105,7 +105,9 @@ def cumulative_rate(verdicts: DataFrame) -> DataFrame:
     return running(verdicts, ["batch_end"], counts).withColumn("fpr", wrong / (wrong + right))
 
 
-def bloom_false_positive_rate(batched: DataFrame, family: HashFamily = STANDARD_FILTER) -> DataFrame:
+def bloom_false_positive_rate(
+    batched: DataFrame, family: HashFamily = STANDARD_FILTER
+) -> DataFrame:
     """The cumulative false-positive rate of probing each batch against all earlier ones."""
     counted = materialize(rows_per_batch(batched))
     firsts = materialize(first_batches(counted))
@@ -115,7 +117,7 @@ def bloom_false_positive_rate(batched: DataFrame, family: HashFamily = STANDARD_
 
 @dataclass(frozen=True)
 class SizedFilter:
-    """A filter of 64-bit words in which all bits of a key share one word, so a probe is one join."""
+    """A filter in which all bits of a key lie in one 64-bit word, so a probe is one join."""
 
     n_words: int
     n_hashes: int

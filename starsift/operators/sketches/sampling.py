@@ -63,7 +63,8 @@ def snapshots(writes: DataFrame, span: range, every: int, slots: Sequence[int])
 
     def occupant(slot: int) -> Column:
         so_far = F.filter(
-            "history", lambda write: (write["slot"] == slot) & (write["arrival_no"] < F.col("seqnum"))
+            "history",
+            lambda write: (write["slot"] == slot) & (write["arrival_no"] < F.col("seqnum")),
         )
         return F.array_max(so_far)["user_id"].alias(f"id_{slot}")
 

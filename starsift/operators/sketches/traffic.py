@@ -57,8 +57,8 @@ def traffic_profile(
 ) -> DataFrame:
     """Rows, users and late rows per batch.
 
-    A row is late if an earlier arrival was more than ``late_after`` seconds ahead of it, which shows
-    what a watermark of that length would cost.
+    A row is late if an earlier arrival was more than ``late_after`` seconds ahead of it, which
+    shows what a watermark of that length would cost.
     """
     tracked = running(assign_batches(arrivals, seconds), ["seq"], {"newest": "ts"}, F.max)
     late = F.col("newest") - F.col("ts") > F.expr(f"INTERVAL {late_after} SECONDS")
@@ -76,7 +76,7 @@ def number_arrivals(arrivals: DataFrame, start: int = 0) -> DataFrame:
 
 
 def report_points(spark: SparkSession, span: range, every: int) -> DataFrame:
-    """As ``seqnum``, the multiples of ``every`` that the count of arrivals passes within ``span``."""
+    """As ``seqnum``, the multiples of ``every`` that the arrival count reaches within ``span``."""
     first = span.start // every * every + every
     return spark.range(first, span.stop + 1, every).toDF("seqnum")
 
@@ -93,7 +93,7 @@ def running_distinct(arrivals: DataFrame, every: int = REPORT_EVERY) -> DataFram
 
 
 def count_newcomers(newcomers: DataFrame, span: range, every: int, known: int = 0) -> DataFrame:
-    """``running_distinct`` within a ``span`` of arrival numbers, before which ``known`` users came."""
+    """``running_distinct`` within a ``span`` of arrival numbers, after ``known`` earlier users."""
     due = F.expr(f"(arrival_no div {every} + 1) * {every}").alias("seqnum")
     gains = (
         newcomers.select(due, F.lit(1).alias("gained"))

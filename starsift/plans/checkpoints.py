@@ -59,7 +59,9 @@ def measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     path = fresh_path(spark, "table")
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    df.observe(observation, F.count("*").alias("n_rows"), *named).write.parquet(path)
+    observed = df.observe(observation, F.count("*").alias("n_rows"), *named)
+    # A dictionary can shrink repeated ids a hundredfold, and a huge table would pass for small.
+    observed.write.option("parquet.enable.dictionary", False).parquet(path)
     stored, values = spark.read.schema(df.schema).parquet(path), observation.get
     _row_counts[stored] = values["n_rows"]
     return stored, values
@@ -70,6 +72,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df if df in _row_counts else measure(df)[0]
 
 
+def split_stored(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
+    """Store ``df`` once; return the rows that meet a non-null condition, and the others."""
+    stored, stats = measure(df, n_met=F.count_if(condition))
+    met, others = stored.where(condition), stored.where(~condition)
+    _row_counts[met], _row_counts[others] = stats["n_met"], stats["n_rows"] - stats["n_met"]
+    return met, others
+
+
 def row_count(df: DataFrame) -> int:
     """The number of rows, which for a stored table is known without another pass."""
     return _row_counts[df] if df in _row_counts else df.count()

@@ -68,7 +68,8 @@ def running(
 
 def _store_slices(ranged: DataFrame) -> tuple[DataFrame, int]:
     """Range borders come from a sample, so slices are stored before they are read twice."""
-    sliced, stats = measure(ranged.withColumn("_slice", F.spark_partition_id()), last=F.max("_slice"))
+    tagged = ranged.withColumn("_slice", F.spark_partition_id())
+    sliced, stats = measure(tagged, last=F.max("_slice"))
     return sliced, (stats["last"] or 0) + 1
 
 

@@ -21,6 +21,8 @@ from starsift.plans.tasks import task_count
 
 # Setting an item aside only pays when more nodes than this hold it.
 CROWD = 100
+# What a node sets aside travels with its links. Setting fewer items aside is just as exact.
+MAX_ASIDE = 32
 TILE_ROWS = 1_000
 MEETINGS_PER_TASK = 200_000
 
@@ -65,14 +67,17 @@ def find_overlaps(
 
     described = lookup(marked.drop("in_focus"), nodes, node_key, keys_like=links)
     meeting = described.where(F.isnull("crowd") | ~F.array_contains("aside", F.col("crowd")))
+    once = "a.id < b.id" if focus is None else "a.in_focus AND (a.id < b.id OR NOT b.in_focus)"
     if n_overflow:
         meeting = materialize(meeting.drop("node"))
-        counts = _count_meetings(tiled_self_join(meeting, item_key, "id"), min_common)
-        counts = _add_one_sided_items(materialize(counts), nodes, meeting)
+        met = tiled_self_join(meeting, item_key, "id").where(once)
+        counts = _add_one_sided_items(materialize(_count_meetings(met, min_common)), nodes, meeting)
     else:
-        counts = _count_meetings(_meet(meeting, meeting, item_key, items["meetings"]), min_common)
+        # Every crowded item was set aside by all who hold it, so no group exceeds CROWD.
+        met = _meet(meeting, meeting, item_key, items["meetings"]).where(once)
+        counts = _count_meetings(met, min_common)
 
-    names = nodes.select(F.col("id").alias("node"), F.struct("n_items", "node").alias("end"), *scope)
+    names = nodes.selectExpr("id AS node", "struct(n_items, node) AS `end`", *scope)
     pairs = lookup_ends(counts.where(F.col("n_common") >= min_common), names).select(
         *[F.col(f"src_{name}").alias(name) for name in scope],
         F.col("src_end").alias("a"),
@@ -133,7 +138,8 @@ def _mark_crowded_items(links: DataFrame, item_key: list[str]) -> tuple[DataFram
 def _describe_nodes(
     links: DataFrame, node_key: list[str], min_common: int, any_crowd: bool
 ) -> tuple[DataFrame, int]:
-    """One row per node with enough items, and how many hold more crowded items than they set aside."""
+    """A row per node with enough items; and how many hold more crowded ones than they set aside."""
+    n_aside = min(min_common - 1, MAX_ASIDE)
     bit = F.expr("shiftleft(1L, int(xxhash64(item) & 63))")
     nodes = (
         links.groupBy(*node_key)
@@ -141,13 +147,13 @@ def _describe_nodes(
             F.count("*").alias("n_items"),
             F.bit_or(bit).alias("signature"),
             F.bool_or("in_focus").alias("in_focus"),
-            (F.count("crowd") >= min_common).alias("overflow"),
+            (F.count("crowd") > n_aside).alias("overflow"),
         )
         .where(F.col("n_items") >= min_common)
     )
     crowded = links.where(F.isnotnull("crowd")) if any_crowd else links.limit(0)
     aside = (
-        top_per_group(crowded, node_key, [F.desc("crowd_size"), "crowd"], min_common - 1)
+        top_per_group(crowded, node_key, [F.desc("crowd_size"), "crowd"], n_aside)
         .groupBy(*node_key)
         .agg(F.collect_list("crowd").alias("aside"))
     )
@@ -165,7 +171,6 @@ def _count_meetings(joined: DataFrame, min_common: int) -> DataFrame:
 
     ``unsure`` bounds what is still missing: items that only one of the two set aside.
     """
-    once = "a.in_focus AND (a.id < b.id OR NOT b.in_focus)"
     # A signature bit that the other node lacks stands for an item that the other node lacks.
     at_most = F.expr(
         "least(a.n_items - bit_count(a.signature & ~b.signature),"
@@ -176,7 +181,7 @@ def _count_meetings(joined: DataFrame, min_common: int) -> DataFrame:
     )
     unsure = F.expr("greatest(if(b.overflow, size(a.aside), 0), if(a.overflow, size(b.aside), 0))")
     return (
-        joined.where(F.when(F.expr(once), at_most >= min_common))
+        joined.where(at_most >= min_common)
         .groupBy(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
         .agg((F.count("*") + F.max(both_aside)).alias("n_common"), F.max(unsure).alias("unsure"))
         .where(F.col("n_common") + F.col("unsure") >= min_common)

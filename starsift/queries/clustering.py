@@ -44,7 +44,8 @@ _CLOSE = """, close AS (
 _POINTS = _SUMMARIES.format(points="points", width=POINT_WIDTH)
 _ROUTED = f"""{_POINTS} {_CLOSE.format(cells="cells")}, routed AS (
         SELECT * FROM close WHERE cluster >= 0
-        QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY cluster >= {K}, distance, cluster) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY point_id ORDER BY cluster >= {K}, distance, cluster) = 1
     )
 """
 
@@ -83,7 +84,8 @@ _EMBEDDINGS = _SUMMARIES.format(
     width=EMBEDDING_WIDTH,
 )
 NEAREST_EMBEDDING_SQL = f"""{_EMBEDDINGS} {_CLOSE.format(cells="cells")}
-    SELECT point_id AS vec_id, cluster AS nearest, distance FROM usable LEFT JOIN close USING (point_id)
+    SELECT point_id AS vec_id, cluster AS nearest, distance
+    FROM usable LEFT JOIN close USING (point_id)
     QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY distance, cluster) = 1
 """
 
@@ -101,7 +103,8 @@ def nearest_embedding_cluster(spark: SparkSession, folder: str) -> DataFrame:
 
 ROUTES_SQL = f"""{_ROUTED}
     SELECT point_id,
-        CASE WHEN cluster < {K} THEN 'main' WHEN cluster >= {K} THEN 'side' ELSE 'retained' END AS route,
+        CASE WHEN cluster < {K} THEN 'main' WHEN cluster >= {K} THEN 'side'
+            ELSE 'retained' END AS route,
         cluster, distance
     FROM usable LEFT JOIN routed USING (point_id) WHERE label IS NULL
 """
@@ -145,13 +148,15 @@ ABSORBED_LABELS_SQL = f"""{_POINTS} {_CLOSE.format(cells=_SIDE_MEANS)}, targets
 
 
 def absorb_side_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each labelled point's main cluster once close side clusters have joined; summaries are stored."""
+    """Each labelled point's cluster once close side clusters have joined; summaries are stored."""
     points = _points(spark, folder)
     main, side = _main_and_side(points)
     moves = assign.absorb_compressed(side, main)
     is_main = F.col("cluster").between(0, K - 1)
-    write_table(assign.apply_moves(main.union(side), moves).where(is_main), fresh_path(spark, "main"))
-    moved = assign.relabel(points.select("point_id", F.col("label").alias("cluster")).dropna(), moves)
+    grown = assign.apply_moves(main.union(side), moves).where(is_main)
+    write_table(grown, fresh_path(spark, "main"))
+    labelled = points.select("point_id", F.col("label").alias("cluster")).dropna()
+    moved = assign.relabel(labelled, moves)
     final = moved.withColumn("cluster", F.when(is_main, F.col("cluster")).otherwise(bfr.OUTLIER))
     return with_group_size(final, "cluster", "cluster_size")
 
@@ -170,7 +175,8 @@ def bfr_round_stats(spark: SparkSession, folder: str) -> DataFrame:
 GROWN_CLUSTERS_SQL = f"""{_ROUTED}, grown AS (
         SELECT coalesce(label, cluster) AS joined, i, count(*) FILTER (label IS NULL) AS n_added,
             count(*) AS n_points, sum(x) AS total, sum(x * x) AS squares
-        FROM cells LEFT JOIN routed USING (point_id) WHERE joined BETWEEN 0 AND {K - 1} GROUP BY 1, 2
+        FROM cells LEFT JOIN routed USING (point_id)
+        WHERE joined BETWEEN 0 AND {K - 1} GROUP BY 1, 2
     )
     SELECT joined AS label, n_added, n_points, list(total ORDER BY i) AS sums,
         list(squares ORDER BY i) AS sum_squares
@@ -185,7 +191,7 @@ def grow_clusters_stream(spark: SparkSession, folder: str) -> DataFrame:
     feed = Feed(_unlabelled(backfill(spark, table_path(folder, "points"), "points").rows))
     output, checkpoint = fresh_path(spark, "grown"), fresh_path(spark, "checkpoint")
     grown = grow_clusters(spark, feed, known, output, checkpoint, POINT_WIDTH)
-    return grown.select(F.col("cluster").alias("label"), "n_added", "n_points", "sums", "sum_squares")
+    return grown.selectExpr("cluster AS label", "n_added", "n_points", "sums", "sum_squares")
 
 
 def bfr_clusters_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -174,7 +174,8 @@ USER_GROUPS_SQL = f"""{_GROUPS}
 def user_groups_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The connected groups and their members, kept up delivery by delivery."""
     feed = backfill(spark, table_path(folder, "interactions"), "interactions")
-    return track_user_groups(spark, feed, fresh_path(spark, "groups"), fresh_path(spark, "checkpoint"))
+    output, checkpoint = fresh_path(spark, "groups"), fresh_path(spark, "checkpoint")
+    return track_user_groups(spark, feed, output, checkpoint)
 
 
 def _edges(spark: SparkSession, folder: str) -> DataFrame:

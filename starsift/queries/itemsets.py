@@ -96,7 +96,8 @@ def frequent_user_sets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HEAVY_USER_SETS_SQL = _frequent_sets(
-    f"{_BY_USER} QUALIFY count(*) OVER (PARTITION BY user_id) > {HEAVY_USER_ROWS}", HEAVY_USER_SUPPORT
+    f"{_BY_USER} QUALIFY count(*) OVER (PARTITION BY user_id) > {HEAVY_USER_ROWS}",
+    HEAVY_USER_SUPPORT,
 )
 
 
@@ -142,17 +143,19 @@ def chunk_candidates(spark: SparkSession, folder: str) -> DataFrame:
 
 CANDIDATE_SUPPORT_SQL = f"""
     WITH members AS (
-        SELECT items, unnest(items) AS item FROM (SELECT DISTINCT items FROM ({CHUNK_CANDIDATES_SQL}))
+        SELECT items, unnest(items) AS item
+        FROM (SELECT DISTINCT items FROM ({CHUNK_CANDIDATES_SQL}))
     ), containing AS (
         SELECT items FROM members JOIN ({_BY_USER}) USING (item)
         GROUP BY items, basket HAVING count(*) = len(items)
     )
-    SELECT items, count(*) AS support, count(*) >= {SUPPORT} AS frequent FROM containing GROUP BY items
+    SELECT items, count(*) AS support, count(*) >= {SUPPORT} AS frequent
+    FROM containing GROUP BY items
 """
 
 
 def candidate_support(spark: SparkSession, folder: str) -> DataFrame:
-    """The second SON pass: each candidate's support over all baskets, and whether it is frequent."""
+    """The second SON pass: each candidate's overall support, and whether it is frequent."""
     counted, _ = son.son(_businesses_by_user(spark, folder), SUPPORT, CHUNKS)
     return counted.select("items", "support", (F.col("support") >= SUPPORT).alias("frequent"))
 
@@ -221,7 +224,7 @@ def city_business_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.selectExpr("item_a AS business_a", "item_b AS business_b", "city", "support")
 
 
-FREQUENT_PAIRS_SQL = f"SELECT items, support FROM ({FREQUENT_BUSINESS_SETS_SQL}) WHERE set_size <= 2"
+FREQUENT_PAIRS_SQL = f"SELECT items, support FROM ({FREQUENT_BUSINESS_SETS_SQL}) WHERE set_size < 3"
 
 
 def frequent_pairs_stream(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,14 +16,14 @@ def _decimal(text: str) -> str:
 
 def _valid_lines(feed: str, strings: list[str], numbers: list[str]) -> str:
     fields = [
-        f"CASE WHEN json_type(record, '$.{name}') = 'VARCHAR' THEN record ->> '$.{name}' END AS {name}"
+        f"if(json_type(record, '$.{name}') = 'VARCHAR', record ->> '$.{name}', NULL) AS {name}"
         for name in strings
     ]
     fields += [_decimal(f"(record ->> '$.{name}')") + f" AS {name}" for name in numbers]
     return f"""(
         SELECT * FROM (
             SELECT line_id, {", ".join(fields)}
-            FROM (SELECT *, CASE WHEN json_valid(raw_line) THEN raw_line END AS record FROM json_lines)
+            FROM (SELECT *, if(json_valid(raw_line), raw_line, NULL) AS record FROM json_lines)
             WHERE feed = '{feed}'
         ) WHERE COLUMNS(*) IS NOT NULL
     )"""
@@ -133,7 +133,8 @@ PARSED_RATINGS_SQL = f"""
 
 def load_rating_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw rating line, typed, rejected or recognised as a header."""
-    return jobs.load_ratings(spark, table_path(folder, "rating_lines"), fresh_path(spark, "ratings"))
+    output = fresh_path(spark, "ratings")
+    return jobs.load_ratings(spark, table_path(folder, "rating_lines"), output)
 
 
 PARSED_POINTS_SQL = rf"""
@@ -142,7 +143,9 @@ PARSED_POINTS_SQL = rf"""
             try_cast(regexp_extract(fields[1], '^[+-]?\d+$') AS BIGINT) AS point_id,
             try_cast(regexp_extract(fields[2], '^[+-]?\d+$') AS INTEGER) AS label,
             [{_decimal("f")} FOR f IN fields[3:]] AS features
-        FROM (SELECT *, [trim(f, ' ') FOR f IN string_split(raw_line, ',')] AS fields FROM point_lines)
+        FROM (
+            SELECT *, [trim(f, ' ') FOR f IN string_split(raw_line, ',')] AS fields FROM point_lines
+        )
     ), valid AS (
         SELECT * FROM typed
         WHERE len(features) = {POINT_WIDTH} AND list_count(features) = {POINT_WIDTH}

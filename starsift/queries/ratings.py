@@ -62,7 +62,8 @@ COLD_START_SQL = f"""
         FROM rating_requests WHERE COLUMNS(*) IS NOT NULL GROUP BY user_id, business_id
     )
     SELECT user_id, business_id, n_requests,
-        CASE WHEN NOT no_user THEN 'business' WHEN no_business THEN 'both' ELSE 'user' END AS reason,
+        CASE WHEN NOT no_user THEN 'business' WHEN no_business THEN 'both'
+            ELSE 'user' END AS reason,
         {_PRIORS}
     FROM pairs {_DIMENSIONS} WHERE no_user OR no_business
 """
@@ -130,7 +131,8 @@ def business_taste_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Businesses grouped by their factors, and so by the users that they appeal to."""
     model = fit_als(load_table(spark, folder, "ratings"))
     businesses = model.where(F.col("kind") == "business").drop("kind")
-    clustered = kmeans_assign(businesses.toDF("business_id", "n_ratings", "features"), TASTE_CLUSTERS)
+    points = businesses.toDF("business_id", "n_ratings", "features")
+    clustered = kmeans_assign(points, TASTE_CLUSTERS)
     return clustered.withColumnRenamed("features", "factors")
 
 

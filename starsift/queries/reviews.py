@@ -75,7 +75,8 @@ REVIEW_SUMMARY_SQL = f"""
 
 def review_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Totals and top-ten lists of the review dump, also written as JSON."""
-    return jobs.summarise_reviews(spark, table_path(folder, "reviews"), fresh_path(spark, "summary"))
+    output = fresh_path(spark, "summary")
+    return jobs.summarise_reviews(spark, table_path(folder, "reviews"), output)
 
 
 def review_layouts(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +122,9 @@ def city_ranking(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.rank_cities(spark, *_paths(folder), fresh_path(spark, "cities"))
 
 
-TOP_CITIES_SQL = f"SELECT place::INTEGER AS place, city, stars FROM ({CITY_RANKING_SQL}) WHERE place <= 10"
+TOP_CITIES_SQL = f"""
+    SELECT place::INTEGER AS place, city, stars FROM ({CITY_RANKING_SQL}) WHERE place <= 10
+"""
 
 
 def top_cities(spark: SparkSession, folder: str) -> DataFrame:

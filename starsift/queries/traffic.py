@@ -17,7 +17,8 @@ from starsift.streaming.feeds import backfill, backfill_in_order
 _BATCH_END = "make_timestamp((floor(epoch_us(ts) / 1e7)::BIGINT + 1) * 10000000)"
 _BATCHED = f"""
     WITH batched AS (
-        SELECT *, {_BATCH_END} AS batch_end FROM user_stream WHERE ts IS NOT NULL AND user_id IS NOT NULL
+        SELECT *, {_BATCH_END} AS batch_end
+        FROM user_stream WHERE ts IS NOT NULL AND user_id IS NOT NULL
     )
 """
 _WINDOWED = f"""{_BATCHED}, windowed AS (
@@ -127,7 +128,7 @@ def false_positive_rate_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def returning_users_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Every arrival flagged as returning or new by a filter sized for the recorded traffic."""
-    estimate = _arrivals(spark, folder).agg(F.hll_sketch_estimate(distinct.user_sketch())).first()[0]
+    [estimate] = _arrivals(spark, folder).agg(F.hll_sketch_estimate(distinct.user_sketch())).first()
     return _run_in_order(bloom_jobs.flag_returning_users, spark, folder, max(estimate, 1_000))
 
 
@@ -138,7 +139,8 @@ TRAILING_ZERO_ESTIMATES_SQL = f"""{_WINDOWED}, registers AS (
         JOIN {_hash_values(distinct.STANDARD_SKETCH.hashes)} USING (user_id)
         GROUP BY window_end, hash_no
     )
-    SELECT window_end, ground_truth, avg(register) AS estimation, avg(register) / ground_truth AS ratio
+    SELECT window_end, ground_truth, avg(register) AS estimation,
+        avg(register) / ground_truth AS ratio
     FROM registers GROUP BY window_end, ground_truth
 """
 
@@ -177,7 +179,8 @@ def approx_window_users_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 WINDOW_TOP_USERS_SQL = f"""{_WINDOWED}
     SELECT window_end,
-        row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, user_id)::INTEGER AS place,
+        row_number() OVER (PARTITION BY window_end ORDER BY count(*) DESC, user_id)::INTEGER
+            AS place,
         user_id, count(*) AS n_rows
     FROM windowed GROUP BY window_end, user_id QUALIFY place <= 10
 """
@@ -190,7 +193,8 @@ def window_top_users_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_users_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated users per minute and so far, from stored sketches."""
-    return store_user_sketches(spark, table_path(folder, "user_stream"), fresh_path(spark, "sketches"))
+    output = fresh_path(spark, "sketches")
+    return store_user_sketches(spark, table_path(folder, "user_stream"), output)
 
 
 TRAFFIC_PROFILE_SQL = f"""{_BATCHED}
@@ -219,8 +223,8 @@ def land_user_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 FIRST_SEEN_SQL = f"""{_BATCHED}
-    SELECT user_id, make_timestamp(min(epoch_us(ts))) AS first_ts, min(batch_end) AS first_batch_end,
-        count(*) AS n_rows
+    SELECT user_id, make_timestamp(min(epoch_us(ts))) AS first_ts,
+        min(batch_end) AS first_batch_end, count(*) AS n_rows
     FROM batched GROUP BY user_id
 """
 

@@ -2,6 +2,7 @@
 
 import json
 from contextlib import closing
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -35,11 +36,11 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(location)]
 
 
-def find_entry(spark: SparkSession, folder: str, stem: str) -> str:
-    """The path of the one entry of a folder that is called ``stem``, whatever its extension."""
-    names = [name for name in children(spark, folder) if name.split(".")[0] == stem]
+def find_entry(spark: SparkSession, folder: str, *patterns: str) -> str:
+    """The path of the one entry of a folder whose name matches any of the patterns."""
+    names = [n for n in children(spark, folder) if any(fnmatchcase(n, p) for p in patterns)]
     if len(names) != 1:
-        raise FileNotFoundError(f"Expected one entry named {stem} in {folder}, found {names}")
+        raise FileNotFoundError(f"Expected one of {' or '.join(patterns)} in {folder}: {names}")
     return f"{folder}/{names[0]}"
 
 

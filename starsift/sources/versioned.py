@@ -19,6 +19,7 @@ from starsift.sources import files
 
 # This many versions, or merged runs of versions, are merged into one longer run.
 MERGE_FACTOR = 16
+DESCRIPTION = "_table.json"
 
 
 class VersionedTable:
@@ -29,6 +30,7 @@ class VersionedTable:
         self.path = str(path)
         self.columns = StructType.fromDDL(schema).fieldNames()
         self._stored_schema = StructType.fromDDL(f"{schema}, version bigint")
+        self._description = {"kind": type(self).__name__, "schema": schema}
 
     def next_version(self) -> int:
         """The number of complete versions; they are numbered from 0 without gaps."""
@@ -45,6 +47,9 @@ class VersionedTable:
         """Write a version, replacing an earlier attempt at it, and return it as stored."""
         if files.exists(self.spark, self._folder(version + 1)):
             raise ValueError(f"{self.path} is past version {version}: another run has written it")
+        if version == 0:
+            note = json.dumps(self._description)
+            files.write_note(self.spark, f"{self.path}/{DESCRIPTION}", note)
         self._store(df.withColumn("version", F.lit(version)), self._folder(version))
         return self.written_in(version)
 
@@ -114,7 +119,7 @@ class AppendTable(VersionedTable):
         return f"{self.path}/merged/{end - _run_length(end):08d}-{end - 1:08d}"
 
     def _folders(self, start: int, end: int) -> list[str]:
-        """The fewest folders that hold the versions from ``start`` up to, not including, ``end``."""
+        """The fewest folders that hold the versions in ``range(start, end)``."""
         folders = []
         while end > start:
             merged = _run_length(end) > 1 and self._is_complete(self._run_folder(end))
@@ -128,7 +133,7 @@ class UpsertTable(AppendTable):
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
         super().__init__(spark, path, schema)
-        self.keys = list(keys)
+        self.keys = self._description["keys"] = list(keys)
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose keys occur in ``wanted``. The others are dropped before any regrouping."""
@@ -143,7 +148,7 @@ class UpsertTable(AppendTable):
     ) -> DataFrame:
         """Write a version that folds ``changes`` into the rows with the same keys.
 
-        ``changes`` has one row per key. Columns are summed unless ``folds`` names another aggregate.
+        ``changes`` has one row per key. Columns are summed unless ``folds`` says otherwise.
         """
         if version == 0:
             return self.write(changes, version)
@@ -165,6 +170,16 @@ class UpsertTable(AppendTable):
         return condensed.select(*self.columns, "version")
 
 
+def open_table(spark: SparkSession, path: str) -> VersionedTable:
+    """The table that a job keeps at ``path``; ``read()`` gives its rows, even as the job runs."""
+    note = files.read_note(spark, f"{path}/{DESCRIPTION}")
+    if not note:
+        raise FileNotFoundError(f"No versioned table at {path}")
+    description = json.loads(note)
+    kinds = {kind.__name__: kind for kind in (VersionedTable, AppendTable, UpsertTable)}
+    return kinds[description.pop("kind")](spark, path, **description)
+
+
 class VersionedTotals:
     """A few counters that advance with the versions of a job's tables."""
 

@@ -85,7 +85,7 @@ def track_reservoir_snapshots(
     seed: int = sampling.SAMPLE_SEED,
     every: int = traffic.REPORT_EVERY,
 ) -> DataFrame:
-    """Keep a reservoir of arrivals and append five of its slots to a CSV every ``every`` arrivals."""
+    """Keep a reservoir of arrivals, and append five of its slots to a CSV at regular counts."""
     slots = sampling.REPORTED_SLOTS
     reservoir = VersionedTable(
         spark, f"{checkpoint}/reservoir", "slot int, seq bigint, user_id string, arrival_no bigint"

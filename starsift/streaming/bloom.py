@@ -8,6 +8,7 @@ from starsift.functions.times import BATCH_SECONDS, format_utc
 from starsift.operators.sketches import bloom
 from starsift.operators.sketches.traffic import assign_batches
 from starsift.plans.checkpoints import materialize, measure
+from starsift.plans.tasks import side_by_side
 from starsift.sources.versioned import AppendTable, UpsertTable, VersionedTable
 from starsift.sources.writers import write_csv
 from starsift.streaming.feeds import Source, consume, open_source
@@ -59,18 +60,26 @@ def track_false_positive_rate(
         "batch_end timestamp, false_positives bigint, true_negatives bigint",
     )
 
+    def set_bits(counted: DataFrame, version: int) -> DataFrame:
+        both = bloom.bloom_build(counted, family).union(bits.read(before=version))
+        first_set = F.min("first_batch_end").alias("first_batch_end")
+        return bits.write(both.groupBy("bloom_bit").agg(first_set), version)
+
+    def verdicts_to_revise(counted: DataFrame, earliest: int | None, version: int) -> DataFrame:
+        in_doubt = ~F.col("mistaken") & (F.unix_seconds("batch_end") > F.lit(earliest))
+        affected = seen.ever_stored(before=version).where(in_doubt).select("user_id")
+        return materialize(seen.matching(affected.union(counted.select("user_id")), version))
+
     def store(rows: DataFrame, version: int) -> None:
         counted, stats = measure(
             bloom.rows_per_batch(assign_batches(rows, batch_seconds)),
             earliest=F.min(F.unix_seconds("batch_end")),
         )
-        set_bits = bloom.bloom_build(counted, family).union(bits.read(before=version))
-        first_set = F.min("first_batch_end").alias("first_batch_end")
-        current_bits = bits.write(set_bits.groupBy("bloom_bit").agg(first_set), version)
-
-        in_doubt = ~F.col("mistaken") & (F.unix_seconds("batch_end") > F.lit(stats["earliest"]))
-        affected = seen.ever_stored(before=version).where(in_doubt).select("user_id")
-        old = materialize(seen.matching(affected.union(counted.select("user_id")), before=version))
+        current_bits, old = side_by_side(
+            spark,
+            lambda: set_bits(counted, version),
+            lambda: verdicts_to_revise(counted, stats["earliest"], version),
+        )
         merged = (
             counted.union(old.drop("mistaken"))
             .groupBy("user_id", "batch_end")

@@ -1,4 +1,4 @@
-"""Where a streaming job's rows come from, and the loop that hands them over delivery by delivery."""
+"""Where a streaming job's rows come from, and the loop that hands over one delivery at a time."""
 
 import math
 from collections.abc import Callable, Sequence
@@ -20,9 +20,9 @@ from starsift.sources.schemas import TABLES
 class Feed:
     """A stream and how to run it.
 
-    With an ``interval`` such as ``"10 seconds"`` the job runs until it is stopped. Without, it takes
-    what has arrived and returns. ``landings`` are steps that each put more files in the source; the
-    job catches up after every one.
+    With an ``interval`` such as ``"10 seconds"`` the job runs until it is stopped. Without, it
+    takes what has arrived and returns. ``landings`` are steps that each put more files in the
+    source; the job catches up after every one.
     """
 
     rows: DataFrame
@@ -95,9 +95,9 @@ def consume(
     """Call ``store(rows, version)`` for every delivery; after a failure, again for the same one.
 
     ``store`` gets the rows of ``prepared``, a streaming query over the feed, if there is one; of an
-    aggregation, the groups that the delivery changed. ``settings`` are the parameters that the state
-    depends on, and must stay the same for a checkpoint. A job that never returns calls ``publish``
-    after each delivery.
+    aggregation, the groups that the delivery changed. ``settings`` are the parameters that the
+    state depends on, and must stay the same for a checkpoint. A job that never returns calls
+    ``publish`` after each delivery.
     """
     spark = feed.rows.sparkSession
     files.pin_settings(spark, checkpoint, settings or {})

@@ -50,7 +50,7 @@ def track_user_groups(
     require_at_least(1, min_common=min_common)
     links = AppendTable(spark, f"{checkpoint}/links", "node string, item string")
     edges = AppendTable(spark, f"{output}/edges", "src string, dst string")
-    members = UpsertTable(spark, f"{output}/members", "node string, component string", keys=["node"])
+    members = UpsertTable(spark, f"{output}/members", "node string, component string", ["node"])
 
     def store(rows: DataFrame, version: int) -> None:
         active = _append_new(links, distinct_links(rows), version).select("node").distinct()

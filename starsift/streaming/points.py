@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from starsift.operators.clustering.assign import ALPHA, assign_nearest
 from starsift.operators.clustering.bfr import Clustering
-from starsift.operators.clustering.summaries import (
-    SUMMARY,
-    cluster_summaries,
-    pool_summaries,
-    usable_points,
-)
-from starsift.plans.checkpoints import materialize
+from starsift.operators.clustering.summaries import SUMMARY, add_points, usable_points
+from starsift.plans.checkpoints import split_stored
 from starsift.sources.versioned import AppendTable, VersionedTable
 from starsift.streaming.feeds import Source, consume, open_source
 
@@ -39,10 +34,9 @@ def grow_clusters(
 
     def store(rows: DataFrame, version: int) -> None:
         points = usable_points(rows, width).select("point_id", "features")
-        assigned = materialize(assign_nearest(points, known, alpha))
-        retained.write(assigned.where(F.isnull("cluster")), version)
-        added = cluster_summaries(assigned.dropna(subset="cluster"))
-        grown.write(pool_summaries(added.union(grown.read(version) if version else known)), version)
+        apart, joined = split_stored(assign_nearest(points, known, alpha), F.isnull("cluster"))
+        retained.write(apart, version)
+        grown.write(add_points(grown.read(before=version) if version else known, joined), version)
 
     feed = open_source(spark, source, "points")
     consume(feed, checkpoint, store, settings={"width": width, "alpha": alpha})

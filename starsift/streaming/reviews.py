@@ -32,7 +32,7 @@ def score_requests(
 ) -> DataFrame:
     """Score requested pairs with a saved model, and set aside the requests that it cannot score.
 
-    The first run copies the model into the checkpoint, so retraining never mixes two models' scores.
+    The first run copies the model into the checkpoint, so retraining never mixes two models.
     """
     requests = "user_id string, business_id string, n_requests bigint"
     scores = UpsertTable(spark, f"{output}/table", f"{requests}, model_score double", keys=PAIR)

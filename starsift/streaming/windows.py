@@ -1,8 +1,8 @@
 """Jobs over sliding windows of a user stream.
 
 Spark's state store holds the open windows, and a stored window is replaced whenever a delivery
-changes it. By default no row is too late. With ``lateness``, such as ``"1 hour"``, older windows are
-closed and their state is freed, and rows for them are ignored.
+changes it. By default no row is too late. With ``lateness``, such as ``"1 hour"``, older windows
+are closed and their state is freed, and rows for them are ignored.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +33,8 @@ def count_window_users(
     windows = UpsertTable(spark, output, schema, keys=["window_start", "window_end"])
     feed = open_source(spark, source, "user_stream")
     # Each row also counts under the null user, whose count is thus the window's total.
-    twice = _events(feed, lateness).withColumn("user_id", F.explode(F.array("user_id", F.lit(None))))
+    user_and_null = F.explode(F.array("user_id", F.lit(None)))
+    twice = _events(feed, lateness).withColumn("user_id", user_and_null)
 
     def store(changed: DataFrame, version: int) -> None:
         news = changed.groupBy("window_start", "window_end").agg(
@@ -61,7 +62,8 @@ def rank_window_users(
 
     Counts only grow, so a window's new list lies within its old list and the users that changed.
     """
-    schema = "window_end timestamp, entries array<struct<place: int, user_id: string, n_rows: bigint>>"
+    entry = "struct<place: int, user_id: string, n_rows: bigint>"
+    schema = f"window_end timestamp, entries array<{entry}>"
     lists = UpsertTable(spark, output, schema, keys=["window_end"])
 
     def best(counts: DataFrame) -> DataFrame:
@@ -160,7 +162,10 @@ def _rows_per_window_and_user(events: DataFrame, seconds: int, slide: int) -> Da
     return (
         events.withColumn("delivered", delivered)
         .groupBy(sliding_window(seconds, slide), "user_id")
-        .agg(F.count("*").alias("n_rows"), (F.min("delivered") == F.max("delivered")).alias("is_new"))
+        .agg(
+            F.count("*").alias("n_rows"),
+            (F.min("delivered") == F.max("delivered")).alias("is_new"),
+        )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
     )
 

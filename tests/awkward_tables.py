@@ -1,4 +1,4 @@
-"""A small data folder full of nulls, repeats, hot keys and odd ids. All of it is made up for tests."""
+"""A small data folder full of nulls, repeats, hot keys and odd ids, all made up for tests."""
 
 import json
 import random
@@ -47,7 +47,9 @@ def build():
     reviews = [(f"r{n}", user(), business(), stars(), rng.choice(DATES), "") for n in range(500)]
     return {
         "reviews": reviews + reviews[:20],
-        "businesses": [(b, rng.choice([b, None]), rng.choice(CITIES), stars()) for b in BUSINESSES[:-5]],
+        "businesses": [
+            (b, rng.choice([b, None]), rng.choice(CITIES), stars()) for b in BUSINESSES[:-5]
+        ],
         "reviewers": [(u, stars()) for u in USERS[:-5]],
         "ratings": [(user(), business(), stars()) for _ in range(90)],
         "rating_requests": [(user(), business()) for _ in range(150)],

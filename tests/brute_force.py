@@ -49,7 +49,7 @@ def paths_from(adjacent, root):
 
 
 def credits(edges):
-    """Per root and edge: the share of the shortest paths to each target that use the edge, summed."""
+    """Per root and edge: the shares of the shortest paths to each target that use the edge."""
     adjacent = neighbours(edges)
     paths = {root: paths_from(adjacent, root) for root in list(adjacent)}
     result = defaultdict(float)
@@ -90,7 +90,8 @@ def modularity(edges, labels):
     m = len(edges)
     volumes = Counter(labels[end] for edge in edges for end in edge)
     inner = sum(labels[a] == labels[b] for a, b in edges)
-    return round(float(Fraction(inner, m) - sum(Fraction(v, 2 * m) ** 2 for v in volumes.values())), 13)
+    expected = sum(Fraction(volume, 2 * m) ** 2 for volume in volumes.values())
+    return round(float(Fraction(inner, m) - expected), 13)
 
 
 def division(edges):
@@ -120,11 +121,13 @@ def merged_clusters(clusters, limit):
     clusters, target = dict(clusters), {label: label for label in clusters}
 
     def gap(a, b):
-        return min(scaled_distance(np.mean(clusters[x], 0), clusters[y]) for x, y in [(a, b), (b, a)])
+        both_ways = (a, b), (b, a)
+        return min(scaled_distance(np.mean(clusters[x], 0), clusters[y]) for x, y in both_ways)
 
     while len(clusters) > 1:
         nearest = {a: min((gap(a, b), b) for b in clusters if b != a) for a in clusters}
-        pairs = [(a, b) for a, (d, b) in nearest.items() if a < b and d < limit and nearest[b][1] == a]
+        close = {a: b for a, (distance, b) in nearest.items() if distance < limit}
+        pairs = [(a, b) for a, b in close.items() if a < b and close[b] == a]
         if not pairs:
             break
         for a, b in pairs:

@@ -70,4 +70,5 @@ def at_scale(configure, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 4)
     monkeypatch.setattr(joins, "SAMPLED_ROWS_PER_HOT_KEY", 4)
     monkeypatch.setattr(overlap, "CROWD", 4)
+    monkeypatch.setattr(overlap, "MAX_ASIDE", 3)
     monkeypatch.setattr(overlap, "TILE_ROWS", 3)

@@ -33,7 +33,7 @@ def summarise(spark, clusters):
 
 
 def planted_points():
-    """Three large groups, one of them flat in a dimension, a small far group, lone points and twins."""
+    """Three large groups, one flat in a dimension; a small far group, lone points and twins."""
     rng = np.random.default_rng(0)
     groups = [rng.normal(centre, 1, size=(200, 3)) for centre in (0, 300, 600)]
     groups[2][:, 0] = 600.1
@@ -57,8 +57,9 @@ def assert_good_bfr(labels, points):
     for point_id, label in labels.items():
         members[label].append(points[point_id])
     assert len(members.pop(-1, [])) <= 0.15 * len(points)
-    spread = np.concatenate([((m - np.mean(m, 0)) ** 2).sum(1) for m in map(np.array, members.values())])
-    assert spread.mean() <= 4 * brute_force.best_kmeans_cost(np.array([*points.values()]), 10) / len(points)
+    spread = np.concatenate([np.square(m - np.mean(m, 0)).sum(1) for m in members.values()])
+    best = brute_force.best_kmeans_cost(np.array([*points.values()]), 10)
+    assert spread.mean() <= 4 * best / len(points)
 
 
 @pytest.fixture(scope="module")
@@ -77,7 +78,8 @@ def test_closeness_is_strict_and_ties_go_to_the_lowest_cluster(spark):
 def test_summaries_of_pieces_pool_into_the_summary_of_the_whole(spark):
     rng = np.random.default_rng(0)
     vectors = [[0.1, 1e4 + rng.normal(), rng.normal()] for _ in range(30)]
-    pooled = pool_summaries(summarise(spark, {0: vectors[:7]}).union(summarise(spark, {0: vectors[7:]})))
+    first, rest = summarise(spark, {0: vectors[:7]}), summarise(spark, {0: vectors[7:]})
+    pooled = pool_summaries(first.union(rest))
     [pooled], [whole] = pooled.collect(), summarise(spark, {0: vectors}).collect()
     assert np.allclose(pooled[2:], whole[2:], rtol=1e-7) and pooled.n_points == 30
     assert (pooled.centroid[0], pooled.sd[0]) == (whole.centroid[0], whole.sd[0]) == (0.1, 0.0)
@@ -87,7 +89,7 @@ def test_summaries_of_pieces_pool_into_the_summary_of_the_whole(spark):
 def test_matching_and_merging_do_not_depend_on_the_page_size(spark, monkeypatch, page):
     monkeypatch.setattr(assign, "PAGE_CLUSTERS", page)
     rng = np.random.default_rng(3)
-    clusters = {n * 2: rng.normal(rng.uniform(0, 11, 2), 1, size=(6, 2)).tolist() for n in range(14)}
+    clusters = {n * 2: rng.normal(rng.uniform(0, 11, 2), 1, (6, 2)).tolist() for n in range(14)}
     summaries, limit = summarise(spark, clusters), 2 * math.sqrt(2)
     targets = brute_force.merged_clusters(clusters, limit)
     moves = [(label, target) for label, target in targets.items() if label != target]
@@ -96,7 +98,8 @@ def test_matching_and_merging_do_not_depend_on_the_page_size(spark, monkeypatch,
 
     probes, expected = list(enumerate(rng.uniform(0, 14, size=(40, 2)).tolist())), []
     for number, probe in probes:
-        distance, label = min((brute_force.scaled_distance(probe, m), c) for c, m in clusters.items())
+        distances = [(brute_force.scaled_distance(probe, m), c) for c, m in clusters.items()]
+        distance, label = min(distances)
         expected.append((number, label, distance) if distance < limit else (number, None, None))
     found = assign.assign_nearest(frame(spark, probes, POINTS), summaries)
     assert_same_rows(found.drop("features"), expected)
@@ -110,7 +113,7 @@ def test_labelled_side_clusters_merge_as_defined(spark, request, data):
             clusters[label].append(features)
     targets, expected = brute_force.merged_clusters(clusters, 2 * math.sqrt(10)), []
     for label, target in targets.items():
-        pooled = [point for other in clusters if targets[other] == target for point in clusters[other]]
+        pooled = [x for other in clusters if targets[other] == target for x in clusters[other]]
         expected.append((label, target, len(pooled), np.mean(pooled, 0).tolist()))
     assert_same_rows(queries.merge_side_clusters(spark, path), expected)
 
@@ -118,7 +121,8 @@ def test_labelled_side_clusters_merge_as_defined(spark, request, data):
 def test_chunks_are_equal_random_and_independent_of_row_order(spark, folder, points, at_scale):
     chunks = dict(queries.point_chunks(spark, folder).collect())
     size, median = len(points) // 5, np.median(list(points))
-    assert Counter(chunks.values()) == {1: size, 2: size, 3: size, 4: size, 5: len(points) - 4 * size}
+    sizes = [size] * 4 + [len(points) - 4 * size]
+    assert Counter(chunks.values()) == dict(enumerate(sizes, 1))
     low = Counter(chunk for point_id, chunk in chunks.items() if point_id < median)
     assert all(0.4 < low[chunk] / size < 0.6 for chunk in range(1, 6))
     backwards = frame(spark, zip(sorted(points, reverse=True)), "point_id bigint")
@@ -143,7 +147,8 @@ def test_kmeans_outliers(spark, folder, points):
 
 def test_leftover_points_are_compressed_into_groups_of_two_or_more(spark, folder, points):
     groups = dict(queries.compress_retained_points(spark, folder).collect())
-    assert groups.keys() == {row[0] for row in run_sql(folder, queries.ROUTES_SQL)[1] if row[1] != "main"}
+    _, routes = run_sql(folder, queries.ROUTES_SQL)
+    assert groups.keys() == {point_id for point_id, route, *_ in routes if route != "main"}
     assert min(Counter(group for group in groups.values() if group is not None).values()) >= 2
     labels = [-1 - point_id if group is None else group for point_id, group in groups.items()]
     assert_good_kmeans([points[point_id] for point_id in groups], labels, k=50, slack=4)
@@ -157,7 +162,8 @@ def test_bfr_clusters_most_points_tightly(spark, folder, points, query):
 
 
 def test_every_point_is_in_exactly_one_set_after_each_chunk(spark, awkward_folder):
-    stats, n = sorted(queries.bfr_round_stats(spark, awkward_folder).collect()), len(usable(awkward_folder))
+    stats = sorted(queries.bfr_round_stats(spark, awkward_folder).collect())
+    n = len(usable(awkward_folder))
     assert [row.n_loaded for row in stats] == [n // 5 * number for number in range(1, 5)] + [n]
     assert [row.main_points for row in stats] == sorted(row.main_points for row in stats)
     for row in stats:
@@ -167,8 +173,9 @@ def test_every_point_is_in_exactly_one_set_after_each_chunk(spark, awkward_folde
 
 def test_a_stopped_run_resumes_and_reports_the_planted_groups(spark, tmp_path, monkeypatch):
     rows, source = planted_points(), tmp_path / "points.csv"
-    source.write_text("".join(f"{n},,{','.join(map(str, x))}\n" for n, x in rows) + "9999,1,nan,0,0\n")
-    arguments = {"k": 3, "output": str(tmp_path / "out"), "rounds": 3, "state": str(tmp_path / "state")}
+    lines = [f"{n},,{','.join(map(str, x))}" for n, x in rows]
+    source.write_text("\n".join([*lines, "9999,1,nan,0,0"]))
+    arguments = {"k": 3, "output": f"{tmp_path}/out", "rounds": 3, "state": f"{tmp_path}/state"}
     started, add_round = [], bfr.Clustering.add_round
 
     def stop_once(self, chunk, version, absorb):
@@ -185,7 +192,8 @@ def test_a_stopped_run_resumes_and_reports_the_planted_groups(spark, tmp_path, m
     labels = dict(report_clusters(spark, str(source), **arguments).collect())
     assert started == [0, 1, 1, 2]
 
-    majorities = [Counter(labels[n] for n in range(a, a + 200)).most_common(1)[0] for a in (0, 200, 400)]
+    planted = [[labels[n] for n in range(start, start + 200)] for start in (0, 200, 400)]
+    majorities = [Counter(group).most_common(1)[0] for group in planted]
     assert {label for label, _ in majorities} == {0, 1, 2} and min(n for _, n in majorities) > 180
     assert Counter(labels[n] for n in range(606, 618))[-1] >= 6
     rounds, results = report_text(arguments["output"]).split("\n\nThe clustering results:\n")

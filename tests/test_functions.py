@@ -19,7 +19,8 @@ few_large_examples = settings(max_examples=10, deadline=None, database=None, der
 
 
 def evaluate(spark, expression, values, data_type="string"):
-    return [row[0] for row in frame(spark, zip(values), f"x {data_type}").select(expression).collect()]
+    rows = frame(spark, zip(values), f"x {data_type}").select(expression).collect()
+    return [value for (value,) in rows]
 
 
 @few_large_examples

@@ -88,7 +88,8 @@ def any_route(request, monkeypatch):
 def test_searches_match_their_definitions(spark, any_route):
     edges = random_graph(4, 14, 30) + renamed(SQUARE, "s") + TWO_TRIANGLES
     df, roots = frame(spark, edges, EDGES), ["v3", "v7", "c"]
-    paths = betweenness.shortest_path_counts(df, frame(spark, zip([*roots, "absent"]), "node string"))
+    chosen = frame(spark, zip([*roots, "absent"]), "node string")
+    paths = betweenness.shortest_path_counts(df, chosen)
     assert_same_rows(paths, path_rows(edges, roots))
     assert_same_rows(betweenness.edge_credits(df), keyed_rows(brute_force.credits(edges)))
     scores = keyed_rows(brute_force.betweenness(edges))
@@ -179,7 +180,8 @@ def test_reports_of_two_triangles_and_a_bridge(spark, tmp_path):
 
 def test_user_graph_searches(spark, folder, user_graph):
     assert_same_rows(queries.shortest_path_counts(spark, folder), path_rows(user_graph))
-    assert_same_rows(queries.edge_credits(spark, folder), keyed_rows(brute_force.credits(user_graph)))
+    credits = keyed_rows(brute_force.credits(user_graph))
+    assert_same_rows(queries.edge_credits(spark, folder), credits)
     scores = keyed_rows(brute_force.betweenness(user_graph))
     assert_same_rows(queries.edge_betweenness(spark, folder), scores)
     assert_same_rows(queries.approx_edge_betweenness(spark, folder), scores)
@@ -211,7 +213,8 @@ def test_user_graph_communities_at_the_highest_peak(spark, folder, user_rounds):
 def test_user_graph_communities_per_component(spark, folder, user_graph):
     whole, expected = brute_force.components(user_graph), []
     for name, edges in brute_force.group((whole[edge[0]], edge) for edge in user_graph).items():
-        levels = [(brute_force.components(edges), 0.0), *[s[2:] for s in brute_force.division(edges)]]
+        uncut = brute_force.components(edges), 0.0
+        levels = [uncut, *[step[2:] for step in brute_force.division(edges)]]
         labels, score = max(levels, key=lambda level: level[1])
         expected += [(node, name, label, score) for node, label in labels.items()]
     assert_same_rows(queries.communities_per_component(spark, folder), expected)

@@ -47,7 +47,8 @@ def test_miner_finds_every_frequent_set(spark, support):
 def test_branches_too_large_for_a_task_are_split_by_joins(spark, at_scale, monkeypatch):
     monkeypatch.setattr(mining, "MAX_BRANCH_CELLS", 45)
     rows = random_baskets(3)
-    assert_same_rows(mining.frequent_itemsets(frame(spark, rows, BASKETS), 8), expected_sets(rows, 8))
+    found = mining.frequent_itemsets(frame(spark, rows, BASKETS), 8)
+    assert_same_rows(found, expected_sets(rows, 8))
 
 
 @pytest.mark.parametrize("n_chunks", [3, 20])
@@ -59,7 +60,8 @@ def test_son_gives_the_same_sets_for_any_chunking(spark, n_chunks):
 
 
 def test_candidates_in_no_basket_give_no_row(spark):
-    candidates = frame(spark, zip([["b", "c"], ["b", "c"], ["a", "d"], ["a", "z"]]), "items array<string>")
+    sets = [["b", "c"], ["b", "c"], ["a", "d"], ["a", "z"]]
+    candidates = frame(spark, zip(sets), "items array<string>")
     counted = itemset_support(frame(spark, set(SMALL_ROWS), BASKETS), candidates)
     assert_same_rows(counted, [(["b", "c"], 2)])
 
@@ -69,7 +71,8 @@ def test_extensions_are_all_unions_of_two_frequent_sets(spark, at_scale, size):
     smaller = {s for s in brute_force.itemsets(random_baskets(5), 9) if len(s) == size - 1}
     unions = {tuple(sorted({*a, *b})) for a, b in combinations(smaller, 2)}
     expected = [(u, len(smaller & {*combinations(u, size - 1)})) for u in unions if len(u) == size]
-    assert_same_rows(extend_itemsets(frame(spark, zip(smaller), "items array<string>"), size), expected)
+    found = extend_itemsets(frame(spark, zip(smaller), "items array<string>"), size)
+    assert_same_rows(found, expected)
 
 
 def test_repeated_rows_can_qualify_a_basket(spark):

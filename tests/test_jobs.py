@@ -29,7 +29,8 @@ def test_summary_is_one_json_object_after_any_number_of_runs(spark, table, tmp_p
 def test_rebalancing_spreads_rows_evenly_and_keeps_the_top_list(spark, folder, tmp_path):
     layouts = reviews.rebalance_reviews(spark, f"{folder}/reviews.parquet", str(tmp_path), 8)
     total = len(table_rows(folder, "reviews"))
-    best = [row[:2] for row in sorted(run_sql(folder, TOP_BUSINESSES_SQL)[1], key=lambda row: row[2])]
+    _, ranked = run_sql(folder, f"FROM ({TOP_BUSINESSES_SQL}) ORDER BY place")
+    best = [row[:2] for row in ranked]
     for row in layouts.collect():
         assert (len(row.n_items), sum(row.n_items), row.n_total) == (row.n_partition, total, total)
         assert row.top10_business == best
@@ -65,7 +66,7 @@ def test_reviews_without_a_business_are_counted(spark, table, tmp_path):
         (loading.load_points, "point_lines", [10]),
     ],
 )
-def test_every_line_ends_in_the_table_or_in_quarantine(spark, table, tmp_path, job, lines, settings):
+def test_every_line_is_loaded_or_quarantined(spark, table, tmp_path, job, lines, settings):
     job(spark, table(lines), str(tmp_path), *settings)
     outcome = job(spark, table(lines), str(tmp_path), *settings)
     accepted, rejected = (outcome.where(f"status = '{status}'") for status in ("ok", "rejected"))
@@ -97,20 +98,22 @@ def test_the_command_line_runs_batch_and_streaming_jobs(spark, table, tmp_path):
 
     (tmp_path / "ids").mkdir()
     (tmp_path / "ids" / "first.txt").write_text("a\nb\na\n")
-    cli.main(["track-flajolet-martin", f"text:{tmp_path}/ids", f"{tmp_path}/out", f"{tmp_path}/state"])
-    assert [line.split(",")[1] for line in report_text(tmp_path / "out").splitlines()[1:]] == ["2"] * 3
+    folders = f"text:{tmp_path}/ids", f"{tmp_path}/out", f"{tmp_path}/state"
+    cli.main(["track-flajolet-martin", *folders])
+    _, *lines = report_text(tmp_path / "out").splitlines()
+    assert [line.split(",")[1] for line in lines] == ["2"] * 3
 
 
 @pytest.mark.parametrize(
     "arguments, message",
     [
-        (["rebalance-reviews", "{data}/reviews.parquet", "{out}", "0"], "n_partitions must be at least 1"),
+        (["rebalance-reviews", "{data}", "{out}", "0"], "n_partitions must be at least 1"),
         (["summarise-reviews", "{data}/reviews.parquet", "{data}"], "would replace"),
-        (["report-communities", "{data}/interactions.parquet", "{out}", "--stop", "x"], "stop must be"),
+        (["report-communities", "{data}", "{out}", "--stop", "x"], "stop must be one of"),
         (["track-user-groups", "text:{data}", "{out}", "{out}-state"], "holds bare user ids"),
     ],
 )
-def test_bad_arguments_end_with_a_message(spark, empty_folder, tmp_path, capsys, arguments, message):
+def test_bad_arguments_are_explained(spark, empty_folder, tmp_path, capsys, arguments, message):
     with pytest.raises(SystemExit) as stop:
         cli.main([word.format(data=empty_folder, out=tmp_path / "out") for word in arguments])
     assert stop.value.code == 1 and message in capsys.readouterr().err

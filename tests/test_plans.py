@@ -41,7 +41,8 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
 def test_salted_lookup_equals_a_plain_join(spark, at_scale, how):
     keys = ["hot"] * 40 + [None] * 20 + ["unknown"] * 15 + ["twice", "cold"]
     facts = frame(spark, enumerate(keys), "n int, key string").repartition(5)
-    table = frame(spark, [("hot", 1), ("twice", 2), ("twice", 3), (None, 4)], "key string, value int")
+    values = [("hot", 1), ("twice", 2), ("twice", 3), (None, 4)]
+    table = frame(spark, values, "key string, value int")
     joined = lookup(facts, table, "key", how)
     assert joined.columns == facts.join(table, "key", how).columns
     assert_same_rows(joined, facts.join(table, "key", how))

@@ -72,8 +72,8 @@ def factors(spark, folder):
 
 @pytest.fixture
 def text_folder(tmp_path):
-    (tmp_path / "ratings.csv").write_text("user,place,stars\nu1,b1,5\nu1,b2,3\nu2,b1,4\nu2,b2,n/a\n")
-    (tmp_path / "reviewers.json").write_text('{"user_id": "u3", "average_stars": 3.5}\n')
+    (tmp_path / "train.csv").write_text("who,what,stars\nu1,b1,5\nu1,b2,3\nu2,b1,4\nu2,b2,n/a\n")
+    (tmp_path / "user.json").write_text('{"user_id": "u3", "average_stars": 3.5}\n')
     (tmp_path / "businesses.json").write_text('{"business_id": "b1", "stars": 4.5}\n')
     (tmp_path / "wanted.csv").write_text("user_id, business_id\nu3,b1\nu3,b1\nu2,b2\n,b1\n")
     return tmp_path
@@ -170,7 +170,7 @@ def test_recommendations_are_the_best_unrated_businesses(spark, folder, ratings,
     assert_best_lists(found, vectors(factors, "user"), vectors(factors, "business"), rated, 10)
 
 
-def test_recommendations_are_exact_with_wide_cones_and_users_who_rated_nearly_all(spark, monkeypatch):
+def test_lists_are_exact_with_wide_cones_and_users_who_rated_nearly_all(spark, monkeypatch):
     monkeypatch.setattr(recommend, "N_CONES", 4)
     rng = np.random.default_rng(1)
     users = {f"u{n}": rng.normal(size=3) for n in range(40)} | {"flat": np.zeros(3)}
@@ -220,7 +220,7 @@ def test_prediction_from_text_files_writes_a_line_per_request(spark, text_folder
 
 
 def test_repeated_keys_in_the_averages_are_rejected(spark, text_folder):
-    (text_folder / "reviewers.json").write_text('{"user_id": "u3", "average_stars": 3.5}\n' * 2)
+    (text_folder / "user.json").write_text('{"user_id": "u3", "average_stars": 3.5}\n' * 2)
     with pytest.raises(ValueError, match="user_id 'u3' has 2 rows"):
         jobs.report_accuracy(spark, str(text_folder), str(text_folder / "out"))
 

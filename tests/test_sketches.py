@@ -44,19 +44,20 @@ def test_every_arrival_is_equally_likely_to_end_in_the_reservoir(spark):
     ],
     ids=["lateness", "error rate", "probes", "distinct so far"],
 )
-def test_results_that_depend_on_order_hold_across_partitions(spark, awkward_folder, at_scale, query, sql):
+def test_ordered_results_hold_across_partitions(spark, awkward_folder, at_scale, query, sql):
     assert_matches_sql(query(spark, awkward_folder), awkward_folder, sql)
 
 
 def test_minute_sketches_add_up_to_longer_spans(spark, folder, at_scale):
-    rows = [(ts, user) for _, ts, user in table_rows(folder, "user_stream") if None not in (ts, user)]
+    rows = [row[1:] for row in table_rows(folder, "user_stream") if None not in row]
     minutes = [(ts.replace(second=0, microsecond=0, tzinfo=None), user) for ts, user in rows]
     users, counts, so_far = brute_force.group(minutes), Counter(m for m, _ in minutes), set()
     estimates = sorted(traffic.distinct_users_rollup(spark, folder).collect())
     assert {row.minute_start: row.n_rows for row in estimates} == counts
     for row in estimates:
         so_far |= users[row.minute_start]
-        assert row[2:] == pytest.approx((len(users[row.minute_start]), len(so_far)), rel=0.05, abs=2)
+        exact = len(users[row.minute_start]), len(so_far)
+        assert row[2:] == pytest.approx(exact, rel=0.05, abs=2)
 
     sketches = distinct.minute_sketches(load_table(spark, folder, "user_stream"))
     [whole] = distinct.users_per_span(sketches, "1000 days").collect()
@@ -71,7 +72,8 @@ def test_users_per_city_are_estimated_closely(spark, request, data):
         FROM reviews JOIN businesses USING (business_id) WHERE user_id IS NOT NULL GROUP BY city
     """
     exact = {city: (n, pytest.approx(users, rel=0.05)) for city, n, users in run_sql(path, sql)[1]}
-    assert {row.city: row[1:] for row in reviews.approx_users_by_city(spark, path).collect()} == exact
+    estimates = reviews.approx_users_by_city(spark, path).collect()
+    assert {row.city: row[1:] for row in estimates} == exact
 
 
 def test_users_per_window_are_estimated_closely(spark, folder):
@@ -79,4 +81,5 @@ def test_users_per_window_are_estimated_closely(spark, folder):
         end: (n_rows, pytest.approx(n_users, rel=0.05, abs=2))
         for _, end, n_users, n_rows in run_sql(folder, traffic.WINDOW_USERS_SQL)[1]
     }
-    assert {row[0]: row[1:] for row in traffic.approx_window_users_stream(spark, folder).collect()} == exact
+    estimates = traffic.approx_window_users_stream(spark, folder).collect()
+    assert {row.window_end: row[1:] for row in estimates} == exact

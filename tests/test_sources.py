@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from starsift.operators.explore import project_fields
 from starsift.sources import readers, versioned
 from starsift.sources.reports import write_betweenness_report
-from starsift.sources.versioned import AppendTable, UpsertTable
+from starsift.sources.versioned import AppendTable, UpsertTable, open_table
 from starsift.sources.writers import write_csv
 from tests.helpers import assert_same_rows, frame, report_text
 
@@ -30,7 +30,7 @@ def test_json_fields_take_their_declared_types(spark, tmp_path):
 
 
 # Lines corrupted on purpose.
-@pytest.mark.parametrize("bad", ['{"user_id": "cut', "not json", '{"user_id": "b"}{"user_id": "c"}'])
+@pytest.mark.parametrize("bad", ['{"user_id": "cut', "not json", '{"user_id": "b"}' * 2])
 def test_a_malformed_json_line_is_named_even_if_a_filter_would_skip_it(spark, tmp_path, bad):
     (tmp_path / "users.json").write_text('{"user_id": "a"}\n' + bad)
     with pytest.raises(PySparkException, match="Malformed JSON line in .*users.json") as failure:
@@ -41,8 +41,10 @@ def test_a_malformed_json_line_is_named_even_if_a_filter_would_skip_it(spark, tm
 def test_csv_headers_are_dropped_per_file_however_files_are_split(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "64")
     rows = [f"user{n},place,{n % 5}" for n in range(30)]
-    (tmp_path / "a.csv").write_text("\r\n".join(["who,what,stars", *rows[:9], "who,what,stars", *rows[9:]]))
-    (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b'u, b\n"x,""y""", z , 2 ,more\n\n,b,n/a\nwho,what,stars'))
+    header = "who,what,stars"
+    (tmp_path / "a.csv").write_text("\r\n".join([header, *rows[:9], header, *rows[9:]]))
+    other = ["u, b", '"x,""y""", z , 2 ,more', "", ",b,n/a", header]
+    (tmp_path / "b.csv.gz").write_bytes(gzip.compress("\n".join(other).encode()))
     expected = [(f"user{n}", "place", float(n % 5)) for n in range(30)]
     expected += [('x,"y"', " z ", 2.0), (None, "b", None), ("who", "what", None)]
     assert_same_rows(readers.read_interactions(spark, str(tmp_path), with_rating=True), expected)
@@ -55,7 +57,8 @@ def test_ratings_survive_a_csv_round_trip(spark, small_folder, tmp_path):
 
 
 def test_points_of_any_width_are_read(spark, tmp_path):
-    (tmp_path / "points.txt").write_text("1,2,0.5,-1e2\n9007199254740993,, 3 \nid,label,x\n\n4,0,nan\n")
+    lines = ["1,2,0.5,-1e2", "9007199254740993,, 3 ", "id,label,x", "", "4,0,nan"]
+    (tmp_path / "points.txt").write_text("\n".join(lines))
     expected = [(1, 2, [0.5, -100.0]), (9007199254740993, None, [3.0]), (4, 0, [None])]
     assert_same_rows(readers.read_points(spark, f"{tmp_path}/*.txt"), expected)
 
@@ -66,7 +69,7 @@ def test_a_missing_input_is_named(spark, tmp_path):
 
 
 def test_projection_casts_to_the_given_schema(spark):
-    df = frame(spark, [("b", "4.5", "x"), ("c", "n/a", "y")], "id string, stars string, other string")
+    df = frame(spark, [("b", "4.5", 1), ("c", "n/a", 2)], "id string, stars string, other int")
     assert_same_rows(project_fields(df, "stars double, id string"), [(4.5, "b"), (None, "c")])
 
 
@@ -87,7 +90,7 @@ def test_merged_runs_hold_the_same_rows_in_fewer_folders(spark, tmp_path, monkey
         totals.accumulate(frame(spark, rows, COUNTS), version)
     for before in range(6):
         assert_same_rows(log.read(before), [row for rows in deliveries[:before] for row in rows])
-    assert_same_rows(totals.read(), [(None, 5), ("a", 6), ("b", 4)])
+    assert_same_rows(open_table(spark, totals.path).read(), [(None, 5), ("a", 6), ("b", 4)])
     assert len({file.rsplit("/", 1)[0] for file in totals.read().inputFiles()}) == 2
 
 

@@ -17,6 +17,7 @@ from starsift.queries import clustering, graph, itemsets, traffic
 from starsift.queries import reviews as review_queries
 from starsift.sources.readers import read_key_stream
 from starsift.sources.schemas import TABLES
+from starsift.sources.versioned import open_table
 from starsift.streaming import arrivals, bloom, feeds, interactions, points, reviews, windows
 from tests.helpers import (
     arrow_table,
@@ -50,7 +51,7 @@ def csv_rows(path):
 
 @pytest.fixture
 def run_with_a_crash(spark, awkward_folder, tmp_path, monkeypatch):
-    """Run a job that fails once after storing its second delivery, before Spark has recorded that."""
+    """Run a job that fails once after storing its second delivery, before Spark records that."""
     stored, scratch_space = [], feeds.scratch_space
 
     @contextmanager
@@ -82,12 +83,12 @@ def run_with_a_crash(spark, awkward_folder, tmp_path, monkeypatch):
 RESUMABLE = {
     "landing": (arrivals.land_arrivals, "user_stream", traffic.LANDED_ARRIVALS_SQL),
     "first seen": (arrivals.track_first_seen, "user_stream", traffic.FIRST_SEEN_SQL),
-    "distinct so far": (arrivals.track_running_distinct, "user_stream", traffic.RUNNING_DISTINCT_SQL),
+    "users so far": (arrivals.track_running_distinct, "user_stream", traffic.RUNNING_DISTINCT_SQL),
     "filter bits": (bloom.track_filter_bits, "user_stream", traffic.FILTER_BITS_SQL),
     "error rate": (bloom.track_false_positive_rate, "user_stream", traffic.FALSE_POSITIVE_RATE_SQL),
     "window users": (windows.count_window_users, "user_stream", traffic.WINDOW_USERS_SQL),
     "top users": (windows.rank_window_users, "user_stream", traffic.WINDOW_TOP_USERS_SQL),
-    "registers": (windows.track_flajolet_martin, "user_stream", traffic.TRAILING_ZERO_ESTIMATES_SQL),
+    "zeros": (windows.track_flajolet_martin, "user_stream", traffic.TRAILING_ZERO_ESTIMATES_SQL),
     "groups": (interactions.track_user_groups, "interactions", graph.USER_GROUPS_SQL),
     "pairs": (
         partial(interactions.track_frequent_pairs, support=itemsets.SUPPORT),
@@ -109,7 +110,7 @@ def test_city_totals_resume(run_with_a_crash, awkward_folder):
     assert_matches_sql(result, awkward_folder, review_queries.CITY_TOTALS_SQL)
 
 
-def test_snapshots_resume_and_are_appended_to_the_csv_once(run_with_a_crash, awkward_folder, tmp_path):
+def test_snapshots_resume_and_reach_the_csv_once(run_with_a_crash, awkward_folder, tmp_path):
     result = run_with_a_crash(arrivals.track_reservoir_snapshots, "user_stream")
     assert_matches_sql(result, awkward_folder, traffic.RESERVOIR_SNAPSHOTS_SQL)
     header, *lines = csv_rows(tmp_path / "out")
@@ -128,7 +129,8 @@ def test_window_estimates_resume(run_with_a_crash, awkward_folder):
 
 
 def test_the_sample_resumes_and_covers_the_whole_stream(run_with_a_crash, awkward_folder):
-    used = sorted((s, user) for s, _, user in table_rows(awkward_folder, "user_stream") if user is not None)
+    rows = table_rows(awkward_folder, "user_stream")
+    used = sorted((seq, user) for seq, _, user in rows if user is not None)
     sample = run_with_a_crash(arrivals.track_sample, "user_stream").collect()
     assert sorted(row.slot for row in sample) == list(range(100))
     assert {row.n_seen for row in sample} == {len(used)}
@@ -140,10 +142,10 @@ def test_the_sample_resumes_and_covers_the_whole_stream(run_with_a_crash, awkwar
 def test_a_sized_filter_never_forgets_and_seldom_errs(spark, run_with_a_crash, tmp_path):
     rows = [(seq, None, f"user{seq % 20_000}") for seq in range(27_000)] + [(27_000, None, None)]
     job = partial(bloom.flag_returning_users, expected_users=20_000, error_rate=0.01)
-    flags = {row.seq: row.maybe_seen for row in run_with_a_crash(job, "user_stream", rows).collect()}
+    flags = dict(run_with_a_crash(job, "user_stream", rows).drop("user_id").collect())
     assert len(flags) == 27_000 and all(flags[seq] for seq in range(20_000, 27_000))
     assert sum(flags[seq] for seq in range(20_000)) <= 200
-    stored = spark.read.parquet(str(tmp_path / "checkpoint" / "filter" / "v*"))
+    stored = open_table(spark, f"{tmp_path}/checkpoint/filter").read()
     assert {data_type for _, data_type in stored.dtypes} == {"bigint"}
 
 
@@ -155,8 +157,9 @@ def test_clusters_grow_by_every_point_once(spark, run_with_a_crash, awkward_fold
     grown = run_with_a_crash(job, "points", unlabelled)
     columns = "cluster AS label", "n_added", "n_points", "sums", "sum_squares"
     assert_matches_sql(grown.selectExpr(*columns), awkward_folder, clustering.GROWN_CLUSTERS_SQL)
-    left = [row[:1] for row in run_sql(awkward_folder, clustering.ROUTES_SQL)[1] if row[1] != "main"]
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/out/retained/v*").select("point_id"), left)
+    _, routes = run_sql(awkward_folder, clustering.ROUTES_SQL)
+    left = [(point_id,) for point_id, route, *_ in routes if route != "main"]
+    assert_same_rows(open_table(spark, f"{tmp_path}/out/retained").read().select("point_id"), left)
 
 
 def test_clustering_resumes_with_every_point_labelled_once(run_with_a_crash):
@@ -176,8 +179,9 @@ def test_requests_keep_the_model_that_the_job_started_with(spark, run_with_a_cra
         return reviews.score_requests(*arguments, str(tmp_path / "model.parquet"), **folders)
 
     requests = [("u", "b"), ("new", "b"), ("u", None)] * 3
-    assert_same_rows(run_with_a_crash(retrain_and_score, "rating_requests", requests), [("u", "b", 3, 4.0)])
-    assert spark.read.parquet(f"{tmp_path}/out/unscored/v*").count() == 6
+    scores = run_with_a_crash(retrain_and_score, "rating_requests", requests)
+    assert_same_rows(scores, [("u", "b", 3, 4.0)])
+    assert open_table(spark, f"{tmp_path}/out/unscored").read().count() == 6
 
 
 def test_a_late_row_revises_the_false_positive_rate(spark, tmp_path):
@@ -189,7 +193,8 @@ def test_a_late_row_revises_the_false_positive_rate(spark, tmp_path):
         family=HashFamily((LinearHash(1, 0, 5),), size=5),
     )
     run(spark, deliver(tmp_path / "in", "user_stream", at(0, *"aab") + at(10, *"afc")))
-    assert report_text(tmp_path / "out") == "Time,FPR\n2020-01-01 12:00:10,0.0\n2020-01-01 12:00:20,0.2\n"
+    lines = ["Time,FPR", "2020-01-01 12:00:10,0.0", "2020-01-01 12:00:20,0.2"]
+    assert report_text(tmp_path / "out").splitlines() == lines
 
     revised = run(spark, deliver(tmp_path / "in", "user_stream", at(5, "h")))
     assert_same_rows(revised.drop("batch_end", "fpr"), [(0, 4), (2, 4)])
@@ -198,14 +203,16 @@ def test_a_late_row_revises_the_false_positive_rate(spark, tmp_path):
 def test_the_trailing_zero_report_includes_the_last_windows(spark, tmp_path):
     family = traffic.bloom.STANDARD_FILTER._replace(size=1024)
     inbox = deliver(tmp_path / "in", "user_stream", at(0, "a", "42", "a"))
-    windows.track_flajolet_martin(spark, inbox, f"{tmp_path}/out", f"{tmp_path}/state", family=family)
+    folders = f"{tmp_path}/out", f"{tmp_path}/state"
+    windows.track_flajolet_martin(spark, inbox, *folders, family=family)
     lines = [[f"2020-01-01 12:00:{end}", "2", "3.0"] for end in (10, 20, 30)]
     assert csv_rows(tmp_path / "out") == [["Time", "Ground Truth", "Estimation"], *lines]
 
 
 def test_a_limit_on_lateness_closes_old_windows(spark, tmp_path):
     deliveries = at(0, "a"), at(600, "b"), at(601, "b"), at(1, "too late") + at(590, "late")
-    feed = feeds.watch_folder(spark, deliver(tmp_path / "in", "user_stream", *deliveries), "user_stream", 1)
+    inbox = deliver(tmp_path / "in", "user_stream", *deliveries)
+    feed = feeds.watch_folder(spark, inbox, "user_stream", max_files=1)
     counts = windows.count_window_users(
         spark, feed, f"{tmp_path}/out", f"{tmp_path}/state", seconds=10, lateness="1 minute"
     )
@@ -215,7 +222,8 @@ def test_a_limit_on_lateness_closes_old_windows(spark, tmp_path):
 def test_groups_merge_when_a_later_delivery_links_them(spark, tmp_path):
     steps = [["cd", "ef", "xy"], ["de"], ["ab"], ["bf"]]
     deliveries = [[(user, edge) for edge in step for user in edge] for step in steps]
-    feed = feeds.watch_folder(spark, deliver(tmp_path / "in", "interactions", *deliveries), "interactions", 1)
+    inbox = deliver(tmp_path / "in", "interactions", *deliveries)
+    feed = feeds.watch_folder(spark, inbox, "interactions", max_files=1)
     groups = interactions.track_user_groups(spark, feed, f"{tmp_path}/out", f"{tmp_path}/state", 1)
     assert_same_rows(groups, [("a", list("abcdef"), 6, 5), ("x", ["x", "y"], 2, 1)])
 

@@ -3,9 +3,10 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import get_args, get_origin
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
@@ -115,7 +116,7 @@ def open_feed(
         raise ValueError(f"A {scheme} source holds bare user ids, but this job reads {table}")
     if scheme == "text":
         limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-        return Feed(read_key_stream(spark, "text", path=place, **limit), interval)
+        return Feed(read_key_stream(spark, "text", path=place, **limit), interval, folders=[place])
     host, _, port = place.rpartition(":")
     keys = read_key_stream(spark, "socket", host=host, port=int(port), includeTimestamp=True)
     return Feed(keys, interval or "10 seconds")
@@ -131,7 +132,7 @@ def run(spark: SparkSession, job: Callable, arguments: dict) -> None:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line and run the job; bad input ends it with a one-line message."""
+    """Parse the command line and run the job; bad input ends it with a short message."""
     parser = build_parser()
     arguments = vars(parser.parse_args(argv))
     job = arguments.pop("job")
@@ -141,3 +142,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         run(build_session(f"starsift {job.__name__}"), job, arguments)
     except (ValueError, FileNotFoundError, PySparkException) as error:
         parser.exit(1, f"starsift: error: {error}\n")
+    except Py4JJavaError as error:
+        parser.exit(1, "".join(f"starsift: error: {text}\n" for text in _causes(error)))
+
+
+def _causes(error: Py4JJavaError) -> Iterator[str]:
+    cause = error.java_exception
+    while cause is not None:
+        yield cause.toString().splitlines()[0]
+        cause = cause.getCause()

@@ -8,17 +8,13 @@ from pyspark.sql import functions as F
 from starsift.functions.numbers import finite_or_null, parse_decimal
 from starsift.functions.sharing import evaluated_once
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "corrupt",
-}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _CSV_FIELD = rf"({_QUOTED_FIELD}(?=,)|[^,]*+),"
 
 
-def json_object(line: Column, fields: Sequence[str], data_type: str = "variant") -> Column:
-    """A struct of the named top-level fields; null unless the line is one strict JSON object.
+def json_object(line: Column, fields: Sequence[str]) -> Column:
+    """The named top-level fields as variants; null unless the line is one strict JSON object.
 
     Spark's parser ignores whatever follows the first value of a line. The line is therefore parsed
     inside a list that ends in its own checksum, which is only reached if nothing else is there.
@@ -27,15 +23,16 @@ def json_object(line: Column, fields: Sequence[str], data_type: str = "variant")
     wrapped = F.concat(
         F.lit('{"values":['), line, F.lit(',{"_checksum":'), checksum.cast("string"), F.lit("}]}")
     )
-    record = ", ".join(f"`{name}`: {data_type}" for name in fields)
-    schema = f"values array<struct<{record}, _checksum: bigint>>, corrupt string"
+    record = ", ".join([*(f"`{name}`: variant" for name in fields), "_checksum: bigint"])
+    schema = f"values array<struct<{record}>>, corrupt string"
+    options = STRICT_JSON | {"columnNameOfCorruptRecord": "corrupt"}
 
     def sole_object(parsed: Column) -> Column:
         values = parsed["values"]
         complete = parsed["corrupt"].isNull() & (F.get(values, 1)["_checksum"] == checksum)
         return F.when(complete, F.get(values, 0))
 
-    return evaluated_once(F.from_json(wrapped, schema, _STRICT_JSON), sole_object)
+    return evaluated_once(F.from_json(wrapped, schema, options), sole_object)
 
 
 def json_string(value: Column) -> Column:

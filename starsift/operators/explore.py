@@ -12,7 +12,7 @@ from starsift.arguments import require_at_least
 from starsift.functions.numbers import finite_or_null, is_finite
 from starsift.functions.times import leading_year
 from starsift.operators.sketches.distinct import user_sketch
-from starsift.plans.checkpoints import measure
+from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import number_rows, top_per_group, top_rows
 
@@ -93,19 +93,18 @@ def reviews_per_year(reviews: DataFrame) -> DataFrame:
     )
 
 
-def partition_profile(df: DataFrame, n_partitions: int | None = None) -> DataFrame:
-    """One row with the number of partitions and the rows in each, empty ones included.
+def partition_profile(df: DataFrame) -> DataFrame:
+    """One row with the number of partitions and the rows in each, empty ones included."""
+    rows = df.select(F.spark_partition_id().alias("partition"), F.lit(1).alias("n"))
+    return _profile(rows, df.rdd.getNumPartitions())
 
-    Pass ``n_partitions`` if it is known: asking a plan for it runs the plan's shuffles.
-    """
-    if n_partitions is None:
-        n_partitions = df.rdd.getNumPartitions()
-    every = df.sparkSession.range(n_partitions, numPartitions=1).withColumn("n", F.lit(0))
-    rows = df.select(F.spark_partition_id().alias("id"), F.lit(1).alias("n"))
-    sizes = rows.union(every).groupBy("id").agg(F.sum("n").alias("n"))
-    return sizes.agg(
+
+def _profile(counts: DataFrame, n_partitions: int) -> DataFrame:
+    every = counts.sparkSession.range(n_partitions, numPartitions=1).withColumn("n", F.lit(0))
+    sizes = counts.select("partition", "n").union(every).groupBy("partition").sum("n")
+    return sizes.toDF("partition", "n").agg(
         F.lit(n_partitions).alias("n_partition"),
-        F.sort_array(F.collect_list(F.struct("id", "n")))["n"].alias("n_items"),
+        F.sort_array(F.collect_list(F.struct("partition", "n")))["n"].alias("n_items"),
         F.coalesce(F.sum("n"), F.lit(0)).alias("n_total"),
     )
 
@@ -119,19 +118,16 @@ def repartitioned_top_k(df: DataFrame, n_partitions: int, key: str, k: int = 10)
 def compare_layouts(reviews: DataFrame, n_partitions: int, k: int = 10) -> DataFrame:
     """Partition sizes and top businesses as read (``default``) and rebalanced (``customized``)."""
 
-    def describe(layout: str, profile: DataFrame, best: DataFrame) -> DataFrame:
-        ranked = best.withColumnRenamed("business_id", "id").agg(_ranked_list(F.lit(True)))
-        return profile.select(
-            F.lit(layout).alias("layout"), "*", ranked.scalar().alias(f"top{k}_business")
-        )
-
-    ids = reviews.select("business_id")
-    best_after = repartitioned_top_k(ids, n_partitions, "business_id", k)
-    before = describe("default", partition_profile(ids), top_k_by_count(ids, "business_id", k))
-    after = describe(
-        "customized", partition_profile(ids.repartition(n_partitions), n_partitions), best_after
-    )
-    return before.union(after)
+    def describe(layout: str, ids: DataFrame, width: int) -> DataFrame:
+        placed = ids.withColumn("partition", F.spark_partition_id())
+        counts = materialize(placed.groupBy("partition", "id").agg(F.count("*").alias("n")))
+        best = _most_frequent(counts.groupBy("id").agg(F.sum("n").alias("n")), k)
+        ranked = best.agg(_ranked_list(F.lit(True))).scalar().alias(f"top{k}_business")
+        return _profile(counts, width).select(F.lit(layout).alias("layout"), "*", ranked)
+
+    as_read = reviews.select(F.col("business_id").alias("id"))
+    before = describe("default", as_read, as_read.rdd.getNumPartitions())
+    return before.union(describe("customized", as_read.repartition(n_partitions), n_partitions))
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, on: str) -> DataFrame:

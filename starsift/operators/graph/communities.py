@@ -32,6 +32,7 @@ def girvan_newman(edges: DataFrame, stop: str = "first_drop") -> DataFrame:
     """
     edges = materialize(edges)
     schedule, rounds = _run_rounds(edges, stop)
+    # This also serves the first-drop rule, under which modularity only falls in the last round.
     kept = rounds.orderBy(F.desc("modularity"), F.desc("round_no")).first()
     turn, score = (kept.turn, kept.modularity) if kept else ([0.0], 0.0)
     remaining = schedule.where(F.col("turn") > F.lit(turn)).select("src", "dst").dropna()

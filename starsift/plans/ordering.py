@@ -63,7 +63,8 @@ def running(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     totals = {name: fold(source).over(so_far) for name, source in columns.items()}
-    return rows.withColumns(totals).where("_own").drop("_own", "_slice")
+    one_task_each = rows.repartitionById(n_slices, "_slice")
+    return one_task_each.withColumns(totals).where("_own").drop("_own", "_slice")
 
 
 def _store_slices(ranged: DataFrame) -> tuple[DataFrame, int]:

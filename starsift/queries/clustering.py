@@ -4,6 +4,8 @@ The single steps of BFR take their clusters from the hand labels: 0 to 9 are mai
 labels are side clusters and negative labels are outliers.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from starsift.plans.checkpoints import fresh_path, materialize
 from starsift.plans.joins import with_group_size
 from starsift.sources.readers import load_table, table_path
 from starsift.sources.writers import write_table
-from starsift.streaming.feeds import Feed, backfill
+from starsift.streaming.feeds import backfill
 from starsift.streaming.points import cluster_deliveries, grow_clusters
 
 K = 10
@@ -188,7 +190,8 @@ def grow_clusters_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The main clusters after the unlabelled points have arrived and joined them."""
     known = fresh_path(spark, "known")
     write_table(_main(_points(spark, folder)), known)
-    feed = Feed(_unlabelled(backfill(spark, table_path(folder, "points"), "points").rows))
+    everything = backfill(spark, table_path(folder, "points"), "points")
+    feed = replace(everything, rows=_unlabelled(everything.rows))
     output, checkpoint = fresh_path(spark, "grown"), fresh_path(spark, "checkpoint")
     grown = grow_clusters(spark, feed, known, output, checkpoint, POINT_WIDTH)
     return grown.selectExpr("cluster AS label", "n_added", "n_points", "sums", "sum_squares")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.functions.numbers import parse_decimal, parse_integer
-from starsift.functions.records import csv_fields, json_object
+from starsift.functions.records import STRICT_JSON, csv_fields, json_object
 from starsift.functions.sharing import behind_barrier
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup
@@ -33,21 +33,30 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Flat JSON records, one per line. A malformed line fails the read, naming file and line.
+    """Flat JSON records, one per line. A malformed line is an error that names its file.
 
     Blank lines are skipped. A field that is missing or cannot take its declared type is null.
     """
+    _require_whole_objects(spark, path)
     fields = StructType.fromDDL(schema).fields
-    line = F.col("value")
-    failure = F.format_string("Malformed JSON line in %s: %s", "_metadata.file_path", line)
-    record = F.coalesce(
-        json_object(line, [field.name for field in fields], "string"), F.raise_error(failure)
-    )
-    lines = spark.read.text(str(path)).where(F.trim(line) != "")
-    records = lines.select(behind_barrier(record).alias("record")).select("record.*")
+    as_text = ", ".join(f"`{field.name}` string" for field in fields)
+    records = spark.read.schema(as_text).options(mode="FAILFAST", **STRICT_JSON).json(str(path))
     return records.select(*[F.col(field.name).try_cast(field.dataType) for field in fields])
 
 
+def _require_whole_objects(spark: SparkSession, path: str) -> None:
+    """Spark's reader silently drops whatever follows the first object of a line.
+
+    That cannot happen if a line ends at its first closing brace, so only the others are checked.
+    """
+    line = F.col("value")
+    plain = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)
+    malformed = ~plain & line.rlike(r"\S") & F.isnull(json_object(line, []))
+    found = spark.read.text(str(path)).where(malformed).select("_metadata.file_path", line)
+    if bad := found.orderBy("file_path").first():
+        raise ValueError(f"Malformed JSON line in {bad.file_path}: {bad.value}")
+
+
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
     """Reviews without their text, from the table or from JSON lines."""
     if files.holds_parquet(spark, path):
@@ -80,15 +89,17 @@ def read_interactions(spark: SparkSession, path: str, with_rating: bool = False)
     lines = spark.read.text(str(path)).select(
         "value", "_metadata.file_path", "_metadata.file_block_start"
     )
+    # Aggregating a string would sort all lines, whereas a number is aggregated in a hash table.
+    fingerprint = F.xxhash64("value")
     headers = (
         lines.where(F.col("file_block_start") == 0)
         .withColumn("position", F.monotonically_increasing_id())
         .groupBy("file_path")
-        .agg(F.min_by("value", "position").alias("header"))
+        .agg(F.min_by(fingerprint, "position").alias("header"))
     )
     rows = (
         lookup(lines, materialize(headers), "file_path")
-        .where((F.col("value") != F.col("header")) & (F.col("value") != ""))
+        .where((fingerprint != F.col("header")) & (F.col("value") != ""))
         .select(behind_barrier(csv_fields(F.col("value"))).alias("fields"))
     )
     columns = [

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+from starsift.sources import files
+
 _LOSSLESS_CSV = {
     "header": True,
     "escape": '"',
@@ -57,4 +59,7 @@ def write_stream_csv(
     order_by: Sequence[str | Column] = (),
 ) -> None:
     """Append one delivery's lines to a CSV folder; a repeated delivery replaces its own lines."""
-    write_csv(df, f"{path}/delivery-{version:08d}", columns, order_by)
+    folder, following = (f"{path}/delivery-{number:08d}" for number in (version, version + 1))
+    if files.exists(df.sparkSession, following):
+        raise ValueError(f"{path} is past delivery {version}: another run has written it")
+    write_csv(df, folder, columns, order_by)

@@ -9,6 +9,7 @@ from starsift.operators.sketches import bloom
 from starsift.operators.sketches.traffic import assign_batches
 from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.tasks import side_by_side
+from starsift.sources.files import require_apart
 from starsift.sources.versioned import AppendTable, UpsertTable, VersionedTable
 from starsift.sources.writers import write_csv
 from starsift.streaming.feeds import Source, consume, open_source
@@ -98,6 +99,7 @@ def track_false_positive_rate(
 
     feed = open_source(spark, source, "user_stream")
     settings = {"batch_seconds": batch_seconds, "family": family}
+    require_apart(spark, output, checkpoint, *feed.folders)
     consume(feed, checkpoint, store, settings=settings, publish=publish)
     return publish()
 

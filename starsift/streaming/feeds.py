@@ -2,31 +2,42 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.arguments import require_at_least
 from starsift.plans.checkpoints import fresh_path, scratch_space
+from starsift.plans.tasks import task_count
 from starsift.sources import files
 from starsift.sources.readers import read_table
 from starsift.sources.schemas import TABLES
 
+MIN_PARTITION_ROWS = 20_000
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Feed:
     """A stream and how to run it.
 
-    With an ``interval`` such as ``"10 seconds"`` the job runs until it is stopped. Without, it
-    takes what has arrived and returns. ``landings`` are steps that each put more files in the
-    source; the job catches up after every one.
+    Attributes:
+        rows: The streaming DataFrame.
+        interval: With a pace such as ``"10 seconds"`` the job runs until it is stopped. Without,
+            it takes what has arrived and returns.
+        folders: What the stream reads, so that no report replaces it.
+        partitions: The number of state partitions, which Spark cannot adapt to the data itself.
+        landings: Steps that each put more files in the source; the job catches up after each.
     """
 
     rows: DataFrame
     interval: str | None = None
+    folders: Sequence[str] = ()
+    partitions: int | None = None
     landings: Sequence[Callable[[], None]] = ()
 
 
@@ -44,7 +55,7 @@ def watch_folder(
     reader = spark.readStream.schema(TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return Feed(reader.parquet(str(folder)), interval)
+    return Feed(reader.parquet(str(folder)), interval, folders=[folder])
 
 
 def open_source(spark: SparkSession, source: Source, table: str) -> Feed:
@@ -57,25 +68,27 @@ def backfill(spark: SparkSession, path: str, table: str, deliveries: int = 3) ->
 
     The table's own files are the deliveries. Only a table with too few files is cut up first.
     """
-    require_at_least(1, deliveries=deliveries)
+    require_at_least(2, deliveries=deliveries)
     rows = read_table(spark, path, table)
-    if len(rows.inputFiles()) < max(deliveries, 2):
+    n_rows = rows.count()
+    if len(rows.inputFiles()) < deliveries:
         path = fresh_path(spark, "inbox")
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / deliveries)).parquet(path)
+        rows.write.option("maxRecordsPerFile", math.ceil(n_rows / deliveries)).parquet(path)
         rows = read_table(spark, path, table)
-    return watch_folder(spark, path, table, max(len(rows.inputFiles()) // deliveries, 1))
+    feed = watch_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / deliveries))
+    return replace(feed, partitions=task_count(spark, n_rows, MIN_PARTITION_ROWS))
 
 
 def backfill_in_order(rows: DataFrame, order_by: str, deliveries: int = 3) -> Feed:
     """``backfill`` for jobs that need each delivery to continue a numeric column's order."""
-    require_at_least(1, deliveries=deliveries)
+    require_at_least(2, deliveries=deliveries)
     spark = rows.sparkSession
     shares = [step / deliveries for step in range(1, deliveries)]
-    borders = [None, *rows.approxQuantile(order_by, shares, 0.01), None]
+    borders = [None, *map(int, rows.approxQuantile(order_by, shares, 0.01)), None]
     inbox = fresh_path(spark, "inbox")
     files.make_folder(spark, inbox)
 
-    def land(after: float | None, up_to: float | None) -> None:
+    def land(after: int | None, up_to: int | None) -> None:
         later = rows if after is None else rows.where(F.col(order_by) > after)
         part = later if up_to is None else later.where(F.col(order_by) <= up_to)
         part.write.parquet(inbox, mode="append")
@@ -119,4 +132,14 @@ def consume(
     for land in feed.landings or [None]:
         if land:
             land()
-        writer.start().awaitTermination()
+        _start(spark, writer, feed.partitions).awaitTermination()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
+    """A stream copies the session's settings when it starts, so they need only change that long."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)

@@ -14,6 +14,7 @@ from starsift.operators.sketches import distinct
 from starsift.operators.sketches.traffic import SLIDE_SECONDS, WINDOW_SECONDS, sliding_window, timed
 from starsift.plans.checkpoints import materialize
 from starsift.plans.ordering import top_per_group
+from starsift.sources.files import require_apart
 from starsift.sources.versioned import UpsertTable
 from starsift.sources.writers import write_csv
 from starsift.streaming.feeds import Feed, Source, consume, open_source
@@ -143,6 +144,7 @@ def track_flajolet_martin(
     feed = open_source(spark, source, "user_stream")
     counts = _rows_per_window_and_user(_events(feed, lateness), seconds, slide)
     settings = {"seconds": seconds, "slide": slide, "family": family}
+    require_apart(spark, output, checkpoint, *feed.folders)
     consume(feed, checkpoint, store, counts, settings, publish)
     return publish()
 

@@ -110,6 +110,7 @@ def test_the_command_line_runs_batch_and_streaming_jobs(spark, table, tmp_path):
         (["rebalance-reviews", "{data}", "{out}", "0"], "n_partitions must be at least 1"),
         (["summarise-reviews", "{data}/reviews.parquet", "{data}"], "would replace"),
         (["report-communities", "{data}", "{out}", "--stop", "x"], "stop must be one of"),
+        (["track-flajolet-martin", "{data}", "{out}", "{out}/state"], "would replace"),
         (["track-user-groups", "text:{data}", "{out}", "{out}-state"], "holds bare user ids"),
     ],
 )

@@ -3,6 +3,7 @@
 import gzip
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from starsift.operators.explore import project_fields
@@ -33,11 +34,18 @@ def test_json_fields_take_their_declared_types(spark, tmp_path):
 @pytest.mark.parametrize("bad", ['{"user_id": "cut', "not json", '{"user_id": "b"}' * 2])
 def test_a_malformed_json_line_is_named_even_if_a_filter_would_skip_it(spark, tmp_path, bad):
     (tmp_path / "users.json").write_text('{"user_id": "a"}\n' + bad)
-    with pytest.raises(PySparkException, match="Malformed JSON line in .*users.json") as failure:
+    with pytest.raises(ValueError, match="Malformed JSON line in .*users.json") as failure:
         readers.read_users(spark, f"{tmp_path}/users.json").where("user_id = 'a'").count()
     assert bad in str(failure.value)
 
 
+@pytest.mark.parametrize("bad", ["{'user_id': 'b'}", '{"user_id": "b", "unread": NaN}'])
+def test_bad_syntax_within_a_json_object_fails_the_read(spark, tmp_path, bad):
+    (tmp_path / "users.json").write_text('{"user_id": "a"}\n' + bad)
+    with pytest.raises(Py4JJavaError, match="(?s)users.json.*Malformed records"):
+        readers.read_users(spark, f"{tmp_path}/users.json").collect()
+
+
 def test_csv_headers_are_dropped_per_file_however_files_are_split(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", "64")
     rows = [f"user{n},place,{n % 5}" for n in range(30)]

@@ -2,7 +2,9 @@
 
 import csv
 import os
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import partial
@@ -244,3 +246,21 @@ def test_bare_ids_in_text_files_are_a_stream(spark, tmp_path):
     feed = feeds.Feed(read_key_stream(spark, "text", path=str(tmp_path / "in")))
     seen = arrivals.track_first_seen(spark, feed, f"{tmp_path}/out", f"{tmp_path}/state")
     assert_same_rows(seen.select("user_id", "n_rows"), [("b", 2), ("é", 1)])
+
+
+def test_a_job_with_an_interval_reports_while_it_runs(spark, tmp_path):
+    inbox = deliver(tmp_path / "in", "user_stream", at(0, "a"))
+    feed = feeds.watch_folder(spark, inbox, "user_stream", interval="200 milliseconds")
+    folders = f"{tmp_path}/out", f"{tmp_path}/state"
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(bloom.track_false_positive_rate, spark, feed, *folders)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert csv_rows(tmp_path / "out") == [["Time", "FPR"], ["2020-01-01 12:00:10", "0.0"]]
+            assert not job.done()
+        finally:
+            query.stop()
+    assert job.result().count() == 1

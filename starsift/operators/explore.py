@@ -6,7 +6,6 @@ weighs no more in a shuffle than any other. Ties are always broken by key, nulls
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import finite_or_null, is_finite
@@ -17,11 +16,6 @@ from starsift.plans.joins import lookup
 from starsift.plans.ordering import number_rows, top_per_group, top_rows
 
 
-def project_fields(df: DataFrame, schema: str) -> DataFrame:
-    """Keep the fields of a DDL schema, cast to its types; what cannot be cast becomes null."""
-    return df.select(*[F.col(f.name).try_cast(f.dataType) for f in StructType.fromDDL(schema)])
-
-
 def count_reviews(df: DataFrame) -> DataFrame:
     """One row with the number of rows, repeats included."""
     return df.agg(F.count("*").alias("n_reviews"))

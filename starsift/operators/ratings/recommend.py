@@ -16,7 +16,7 @@ from starsift.arguments import require_at_least
 from starsift.functions.numbers import constants
 from starsift.operators.ratings.cones import Cones, directions, nearest_axis
 from starsift.operators.ratings.model import PAIR, dot, factors_of, training_rows
-from starsift.plans.checkpoints import materialize, row_count
+from starsift.plans.checkpoints import materialize, measure, row_count
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import top_per_group
 
@@ -36,12 +36,22 @@ def recommend(model: DataFrame, ratings: DataFrame, k: int = 10) -> DataFrame:
         nothing = users.unionByName(businesses, allowMissingColumns=True)
         return nothing.withColumns({"place": F.lit(1), "score": F.lit(0.0)}).select(*columns)
 
-    final, thinning = [], 1
+    vectors = materialize(businesses.select("business_factors").distinct())
+    final, length, thinning = [], SHORTLIST_FACTOR * k, 1
     while row_count(users):
         placed, cones = _group_into_cones(users)
-        cutoffs = _cutoffs(businesses, cones, SHORTLIST_FACTOR * k, thinning)
-        best = _rank_shortlists(placed, businesses, rated, cones, cutoffs, k)
-        users = materialize(_unproven(placed, best.where(F.col("place") == k), cutoffs))
+        cutoffs = _cutoffs(vectors, cones, length, thinning)
+        max_twins = length * thinning
+        shortlists, twins_left_out = _shortlists(businesses, cones, cutoffs, max_twins)
+        excluded = lookup(rated, shortlists, "business_id", "left_semi").distinct()
+        best = _best_choices(placed, shortlists, excluded, cones.axes.shape[1], k)
+
+        unproven = _below_the_cutoff(placed, best.where(F.col("place") == k), cutoffs)
+        if twins_left_out:
+            # A twin that was left out only matters to users who have rated most of those listed.
+            sated = excluded.groupBy("user_id").count().where(F.col("count") > max_twins - k)
+            unproven = unproven.union(sated.select("user_id"))
+        users = materialize(users.join(unproven, "user_id", "left_semi"))
         final.append(best.join(users, "user_id", "left_anti").select(*columns))
         thinning *= SHORTLIST_GROWTH
     return reduce(DataFrame.union, final)
@@ -57,12 +67,12 @@ def _group_into_cones(users: DataFrame) -> tuple[DataFrame, Cones]:
     return placed, Cones(axes, np.array([radii.get(cone, 0.0) for cone in range(len(axes))]))
 
 
-def _cutoffs(businesses: DataFrame, cones: Cones, length: int, thinning: int) -> np.ndarray:
-    """Per cone, a ceiling that about ``length * thinning`` businesses reach.
+def _cutoffs(vectors: DataFrame, cones: Cones, length: int, thinning: int) -> np.ndarray:
+    """Per cone, a ceiling that about ``length * thinning`` business vectors reach.
 
     It is read off a sample of one in ``thinning``. Any cutoff gives exact results in the end.
     """
-    highest = businesses.sample(1 / thinning, seed=0).mapInArrow(
+    highest = vectors.sample(1 / thinning, seed=0).mapInArrow(
         partial(cones.highest_ceilings, count=length), "cone bigint, ceiling double"
     )
     ranked = top_per_group(highest, ["cone"], [F.desc("ceiling")], length)
@@ -70,19 +80,23 @@ def _cutoffs(businesses: DataFrame, cones: Cones, length: int, thinning: int) ->
     return np.array([last.get(cone, -np.inf) for cone in range(len(cones.axes))])
 
 
-def _rank_shortlists(
-    placed: DataFrame,
-    businesses: DataFrame,
-    rated: DataFrame,
-    cones: Cones,
-    cutoffs: np.ndarray,
-    k: int,
-) -> DataFrame:
+def _shortlists(
+    businesses: DataFrame, cones: Cones, cutoffs: np.ndarray, max_twins: int
+) -> tuple[DataFrame, bool]:
+    """Each cone's businesses, and whether some with equal factors may have been left out."""
     schema = "business_id string, business_factors array<double>, cone bigint"
-    shortlist = partial(cones.shortlist, cutoffs=cutoffs)
-    shortlists = materialize(businesses.mapInArrow(shortlist, schema))
-    excluded = lookup(rated, shortlists, "business_id", "left_semi").distinct()
-    terms = (f"user_factors[{i}] * business_factors[{i}]" for i in range(cones.axes.shape[1]))
+    reaching = businesses.mapInArrow(partial(cones.shortlist, cutoffs=cutoffs), schema)
+    listed, stats = measure(
+        top_per_group(reaching, ["cone", "business_factors"], ["business_id"], max_twins, "twin"),
+        n_full=F.count_if(F.col("twin") == max_twins),
+    )
+    return listed.drop("twin"), stats["n_full"] > 0
+
+
+def _best_choices(
+    placed: DataFrame, shortlists: DataFrame, excluded: DataFrame, rank: int, k: int
+) -> DataFrame:
+    terms = (f"user_factors[{i}] * business_factors[{i}]" for i in range(rank))
     choices = (
         lookup(placed, shortlists, "cone")
         .join(excluded, PAIR, "left_anti")
@@ -91,13 +105,13 @@ def _rank_shortlists(
     return materialize(top_per_group(choices, ["user_id"], [F.desc("score"), "business_id"], k))
 
 
-def _unproven(placed: DataFrame, last_entries: DataFrame, cutoffs: np.ndarray) -> DataFrame:
-    """The users for whom a business off the shortlist might still belong on the list."""
+def _below_the_cutoff(placed: DataFrame, last_entries: DataFrame, cutoffs: np.ndarray) -> DataFrame:
+    """The users whose list a business below their cone's cutoff might still enter."""
     cutoff = constants(cutoffs, "double")[F.col("cone")]
     best_outside = cutoff * F.sqrt(dot("user_factors", "user_factors"))
     return (
         placed.where(cutoff > float("-inf"))
         .join(last_entries.select("user_id", "score"), "user_id", "left")
         .where(F.isnull("score") | (F.col("score") < best_outside - ROUNDING_SLACK))
-        .select("user_id", "user_factors")
+        .select("user_id")
     )

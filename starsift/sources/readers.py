@@ -4,8 +4,9 @@ The readers named after a table take either that table or its text export, and t
 by looking at the data.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from starsift.functions.numbers import parse_decimal, parse_integer
@@ -14,7 +15,7 @@ from starsift.functions.sharing import behind_barrier
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup
 from starsift.sources import files
-from starsift.sources.schemas import BUSINESS_JSON, REVIEW_JSON, TABLES, USER_JSON
+from starsift.sources.schemas import BUSINESS_JSON, REVIEW_JSON, TABLES, USER_JSON, project_fields
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,7 +30,13 @@ def load_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Parquet files, read with the declared schema of the table ``name``."""
-    return spark.read.schema(TABLES[name]).parquet(str(path))
+    return scan_table(spark.read, path, name)
+
+
+def scan_table(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    """Exactly the declared columns, in their order, however the table's folders are partitioned."""
+    schema = StructType.fromDDL(TABLES[name])
+    return reader.schema(schema).parquet(str(path)).select(*schema.fieldNames())
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -38,10 +45,9 @@ def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     Blank lines are skipped. A field that is missing or cannot take its declared type is null.
     """
     _require_whole_objects(spark, path)
-    fields = StructType.fromDDL(schema).fields
-    as_text = ", ".join(f"`{field.name}` string" for field in fields)
+    as_text = ", ".join(f"`{name}` string" for name in StructType.fromDDL(schema).fieldNames())
     records = spark.read.schema(as_text).options(mode="FAILFAST", **STRICT_JSON).json(str(path))
-    return records.select(*[F.col(field.name).try_cast(field.dataType) for field in fields])
+    return project_fields(records, schema)
 
 
 def _require_whole_objects(spark: SparkSession, path: str) -> None:

@@ -1,5 +1,8 @@
 """Declared schemas of the site's tables and of its JSON exports."""
 
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
 TABLES = {
     "reviews": (
         "review_id string, user_id string, business_id string, stars double, "
@@ -21,3 +24,8 @@ TABLES = {
 REVIEW_JSON = "review_id string, user_id string, business_id string, stars double, date string"
 BUSINESS_JSON = "business_id string, name string, city string, stars double"
 USER_JSON = "user_id string, average_stars double"
+
+
+def project_fields(df: DataFrame, schema: str) -> DataFrame:
+    """Keep the fields of a DDL schema, cast to its types; what cannot be cast becomes null."""
+    return df.select(*[df[f.name].try_cast(f.dataType) for f in StructType.fromDDL(schema)])

@@ -14,8 +14,7 @@ from starsift.arguments import require_at_least
 from starsift.plans.checkpoints import fresh_path, scratch_space
 from starsift.plans.tasks import task_count
 from starsift.sources import files
-from starsift.sources.readers import read_table
-from starsift.sources.schemas import TABLES
+from starsift.sources.readers import read_table, scan_table
 
 MIN_PARTITION_ROWS = 20_000
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -52,10 +51,10 @@ def watch_folder(
     interval: str | None = None,
 ) -> Feed:
     """Parquet files with the schema of ``table``, at most ``max_files`` of them per delivery."""
-    reader = spark.readStream.schema(TABLES[table])
+    reader = spark.readStream
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return Feed(reader.parquet(str(folder)), interval, folders=[folder])
+    return Feed(scan_table(reader, folder, table), interval, folders=[folder])
 
 
 def open_source(spark: SparkSession, source: Source, table: str) -> Feed:

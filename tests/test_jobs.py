@@ -104,6 +104,22 @@ def test_the_command_line_runs_batch_and_streaming_jobs(spark, table, tmp_path):
     assert [line.split(",")[1] for line in lines] == ["2"] * 3
 
 
+def test_a_socket_source_is_planned_as_a_running_user_stream(spark):
+    """The stream is never started, so nothing connects."""
+    feed = cli.open_feed(spark, "socket:localhost:9999", "user_stream", None, None)
+    assert feed.rows.isStreaming and feed.interval == "10 seconds"
+    assert feed.rows.dtypes == [("seq", "bigint"), ("ts", "timestamp"), ("user_id", "string")]
+
+
+def test_a_failure_in_a_task_is_reported_without_stack_traces(spark, tmp_path, capsys):
+    # A line corrupted on purpose.
+    (tmp_path / "reviews.json").write_text('{"user_id": "a", "stars": }\n')
+    with pytest.raises(SystemExit):
+        cli.main(["summarise-reviews", f"{tmp_path}/reviews.json", f"{tmp_path}/out"])
+    message = capsys.readouterr().err
+    assert "reviews.json" in message and "Malformed records" in message and "\tat " not in message
+
+
 @pytest.mark.parametrize(
     "arguments, message",
     [
@@ -111,6 +127,7 @@ def test_the_command_line_runs_batch_and_streaming_jobs(spark, table, tmp_path):
         (["summarise-reviews", "{data}/reviews.parquet", "{data}"], "would replace"),
         (["report-communities", "{data}", "{out}", "--stop", "x"], "stop must be one of"),
         (["track-flajolet-martin", "{data}", "{out}", "{out}/state"], "would replace"),
+        (["report-accuracy", "{out}-missing", "{out}"], "Expected one of ratings.*"),
         (["track-user-groups", "text:{data}", "{out}", "{out}-state"], "holds bare user ids"),
     ],
 )

@@ -37,6 +37,16 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_without_a_checkpoint_folder_makes_one():
+    chosen = []
+    context = SimpleNamespace(
+        master="local[2]", setCheckpointDir=chosen.append, getCheckpointDir=lambda: "".join(chosen)
+    )
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert [shared_folder(session), shared_folder(session)] == chosen * 2
+    assert Path(chosen[0]).is_dir()
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salted_lookup_equals_a_plain_join(spark, at_scale, how):
     keys = ["hot"] * 40 + [None] * 20 + ["unknown"] * 15 + ["twice", "cold"]

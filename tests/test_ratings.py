@@ -188,6 +188,19 @@ def test_lists_are_exact_with_wide_cones_and_users_who_rated_nearly_all(spark, m
     assert_best_lists(found, users, businesses, rated, 3)
 
 
+def test_a_crowd_of_equal_businesses_is_not_scored_for_every_user(spark):
+    """Scoring all twins would take two billion rows; user 0 has rated the first hundred of them."""
+    names = spark.range(1_000_000, 1_100_000)
+    twins = names.selectExpr("'business'", "string(id)", "1L", "array(2D, 1D)")
+    users = spark.range(20_000).selectExpr("'user'", "string(id)", "1L", "array(1D, id / 2e4)")
+    history = [("0", str(1_000_000 + number), 5.0) for number in range(100)]
+    factors = twins.union(users).toDF("kind", "entity_id", "n_ratings", "factors")
+    found = recommend.recommend(factors, frame(spark, history, TABLES["ratings"]), k=2)
+    assert found.count() == 40_000
+    first_unrated = zip(["1000100", "1000101"])
+    assert_same_rows(found.where("user_id = '0'").select("business_id"), first_unrated)
+
+
 def test_taste_clusters_group_businesses_around_their_means(spark, folder, factors):
     rows = queries.business_taste_clusters(spark, folder).collect()
     assert sorted(row.business_id for row in rows) == sorted(vectors(factors, "business"))

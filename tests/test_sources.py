@@ -6,9 +6,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from starsift.operators.explore import project_fields
 from starsift.sources import readers, versioned
 from starsift.sources.reports import write_betweenness_report
+from starsift.sources.schemas import project_fields
 from starsift.sources.versioned import AppendTable, UpsertTable, open_table
 from starsift.sources.writers import write_csv
 from tests.helpers import assert_same_rows, frame, report_text
@@ -39,6 +39,7 @@ def test_a_malformed_json_line_is_named_even_if_a_filter_would_skip_it(spark, tm
     assert bad in str(failure.value)
 
 
+# Lines corrupted on purpose.
 @pytest.mark.parametrize("bad", ["{'user_id': 'b'}", '{"user_id": "b", "unread": NaN}'])
 def test_bad_syntax_within_a_json_object_fails_the_read(spark, tmp_path, bad):
     (tmp_path / "users.json").write_text('{"user_id": "a"}\n' + bad)
@@ -64,6 +65,12 @@ def test_ratings_survive_a_csv_round_trip(spark, small_folder, tmp_path):
     assert_same_rows(readers.read_interactions(spark, str(tmp_path), with_rating=True), ratings)
 
 
+def test_a_partitioned_table_is_recognised_as_parquet(spark, small_folder, tmp_path):
+    rows = readers.load_table(spark, small_folder, "interactions")
+    rows.selectExpr("*", "2019 AS year").write.partitionBy("year").parquet(f"{tmp_path}/table")
+    assert_same_rows(readers.read_interactions(spark, f"{tmp_path}/table"), rows)
+
+
 def test_points_of_any_width_are_read(spark, tmp_path):
     lines = ["1,2,0.5,-1e2", "9007199254740993,, 3 ", "id,label,x", "", "4,0,nan"]
     (tmp_path / "points.txt").write_text("\n".join(lines))

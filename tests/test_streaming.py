@@ -240,6 +240,17 @@ def test_a_checkpoint_refuses_other_settings_and_an_output_refuses_another_run(s
         arrivals.track_sample(spark, feed, output, f"{tmp_path}/other-state", size=5)
 
 
+def test_a_partitioned_table_is_backfilled_from_its_own_files(spark, small_folder, tmp_path):
+    path = f"{tmp_path}/table"
+    rows = spark.read.parquet(f"{small_folder}/user_stream.parquet").repartition(2)
+    rows.selectExpr("*", "year(ts) AS year").write.partitionBy("year").parquet(path)
+    feed = feeds.backfill(spark, path, "user_stream")
+    assert feed.folders == [path]
+    seen = arrivals.track_first_seen(spark, feed, f"{tmp_path}/out", f"{tmp_path}/state")
+    assert_matches_sql(seen, small_folder, traffic.FIRST_SEEN_SQL)
+    assert open_table(spark, f"{tmp_path}/out").next_version() > 1
+
+
 def test_bare_ids_in_text_files_are_a_stream(spark, tmp_path):
     (tmp_path / "in").mkdir()
     (tmp_path / "in" / "ids.txt").write_text("b\né\nb\n")

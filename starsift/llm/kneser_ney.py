@@ -82,7 +82,10 @@ def fit_kneser_ney(docs: DataFrame, order: int = 4, unit: str = "character") ->
 
 
 def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
-    """``doc_id, perplexity`` per symbol, the end of the text included; null for unknown languages.
+    """``doc_id, perplexity``; null in a language that the model lacks.
+
+    Perplexity is per word or per letter, with the end of the text as one more. Other characters add
+    their cost but no length, so that markup cannot pass for prose by being easy to predict.
 
     The most frequent tiers are broadcast, as far as they fit ``MAX_BROADCAST_ENTRIES``. What a text
     misses there is joined to the other tiers, whose keys are rare and so neither many nor hot.
@@ -121,8 +124,8 @@ def _adjusted_counts(rows: DataFrame, order: int, unit: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in arrays.blocks(batches):
-            parts, codes, _ = _ngrams(block, order, unit)
-            yield pa.record_batch([*parts, np.bincount(codes)], [*names, "frequency"])
+            grams = _ngrams(block, order, unit)
+            yield pa.record_batch([*grams.parts, np.bincount(grams.codes)], [*names, "frequency"])
 
     schema = ", ".join(f"{name} bigint" for name in (*names, "frequency"))
     partial_counts = rows.drop("doc_id").mapInArrow(count, schema)
@@ -190,11 +193,19 @@ def _with_rare_weights(scored: DataFrame, rare: DataFrame) -> DataFrame:
     return completed.withColumn("weight", F.col("weight") + F.coalesce("rare", F.lit(0)))
 
 
-def _ngrams(block: pa.RecordBatch, order: int, unit: str) -> tuple[np.ndarray, ...]:
-    """The block's distinct n-grams, which of them ends at each symbol, and each text's offset.
+class _Ngrams(NamedTuple):
+    """A block's distinct n-grams, which of them ends at each position, and each text's offset.
 
-    An n-gram is a column of hashes: the language's, then the symbols' from the last one backwards.
+    A column of ``parts`` holds an n-gram's hashes: the language's, then the symbols' from last to first.
     """
+
+    parts: np.ndarray
+    last_symbols: np.ndarray
+    codes: np.ndarray
+    offsets: np.ndarray
+
+
+def _ngrams(block: pa.RecordBatch, order: int, unit: str) -> _Ngrams:
     if unit == "word":
         words = arrays.split_words(block["text"])
         symbols, offsets = words.hashes(), words.offsets
@@ -205,25 +216,25 @@ def _ngrams(block: pa.RecordBatch, order: int, unit: str) -> tuple[np.ndarray, .
     padded = np.full(starts[-1], _BEGIN, np.uint64)
     padded[arrays.ranges(starts[:-1] + order - 1, lengths - 1)] = symbols
     padded[starts[1:] - 1] = _END
-    padded = arrays.scramble(padded)
+    mixed = arrays.scramble(padded)
 
     languages, windows = block["language"].to_numpy(), arrays.ranges(starts[:-1], lengths)
-    hashes = arrays.window_hashes(padded, order)[windows].view(np.int64) ^ languages.repeat(lengths)
+    hashes = arrays.window_hashes(mixed, order)[windows].view(np.int64) ^ languages.repeat(lengths)
     distinct = pa.array(hashes).dictionary_encode()
     codes = distinct.indices.to_numpy()
     examples = np.empty(len(distinct.dictionary), np.int64)
     examples[codes] = windows
     parts = [languages[starts.searchsorted(examples, "right") - 1]] + [
-        arrays.scramble(padded[examples + order - 1 - back] + np.uint64(back)).view(np.int64)
+        arrays.scramble(mixed[examples + order - 1 - back] + np.uint64(back)).view(np.int64)
         for back in range(order)
     ]
-    return np.stack(parts), codes, arrays.offsets_of(lengths)
+    return _Ngrams(np.stack(parts), padded[examples + order - 1], codes, arrays.offsets_of(lengths))
 
 
 def _score(
     block: pa.RecordBatch, keys: np.ndarray, weights: np.ndarray, order: int, unit: str, is_whole: bool
 ) -> pa.RecordBatch:
-    parts, codes, offsets = _ngrams(block, order, unit)
+    parts, last_symbols, codes, offsets = _ngrams(block, order, unit)
     endings = np.bitwise_xor.accumulate(parts)[1:]
     probes = np.concatenate([endings, endings ^ parts[1]]).T
     found, gains = np.zeros(probes.shape, bool), np.zeros(len(probes), np.int64)
@@ -237,5 +248,9 @@ def _score(
         per_gram = arrays.list_array(probes[~found], arrays.offsets_of((~found).sum(axis=1)))
         per_symbol = per_gram.take(codes)
         missed = arrays.list_array(per_symbol.flatten(), per_symbol.offsets.to_numpy()[offsets])
-    columns = [block["doc_id"], np.diff(offsets), arrays.range_sums(gains[codes], offsets), missed]
+    lengths = np.diff(offsets)
+    if unit == "character":
+        letters = [point for point in np.unique(last_symbols)[:-1].tolist() if chr(point).isalpha()]
+        lengths = arrays.range_sums(np.isin(last_symbols, np.uint64(letters))[codes], offsets) + 1
+    columns = [block["doc_id"], lengths, arrays.range_sums(gains[codes], offsets), missed]
     return pa.record_batch(columns, ["doc_id", "length", "weight", "missed"])

@@ -6,9 +6,9 @@ Spark the true size of the result, which join planning and the size checks here
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -18,6 +18,7 @@ from starsift.sources import files
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,8 +50,14 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scratch_folder.reset(token)
-        file_system, location = files.resolve(spark, folder)
-        file_system.delete(location, True)
+        _remove(spark, folder)
+
+
+def store_result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and delete the tables that it stored on the way."""
+    outside = copy_context()
+    with scratch_space(spark):
+        return outside.run(measure, compute())[0]
 
 
 def measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
@@ -63,23 +70,44 @@ def measure(df: DataFrame, **metrics: Column) -> tuple[DataFrame, dict]:
     # A dictionary can shrink repeated ids a hundredfold, and a huge table would pass for small.
     observed.write.option("parquet.enable.dictionary", False).parquet(path)
     stored, values = spark.read.schema(df.schema).parquet(path), observation.get
-    _row_counts[stored] = values["n_rows"]
+    _row_counts[stored], _own_folders[stored] = values["n_rows"], path
     return stored, values
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Store ``df``, unless it is a stored table already."""
-    return df if df in _row_counts else measure(df)[0]
+    return df if is_stored(df) else measure(df)[0]
 
 
 def split_stored(df: DataFrame, condition: Column) -> tuple[DataFrame, DataFrame]:
     """Store ``df`` once; return the rows that meet a non-null condition, and the others."""
     stored, stats = measure(df, n_met=F.count_if(condition))
-    met, others = stored.where(condition), stored.where(~condition)
-    _row_counts[met], _row_counts[others] = stats["n_met"], stats["n_rows"] - stats["n_met"]
-    return met, others
+    met = already_stored(stored.where(condition), stats["n_met"])
+    return met, already_stored(stored.where(~condition), stats["n_rows"] - stats["n_met"])
+
+
+def already_stored(df: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a plain scan of ``n_rows`` rows as stored, so that it is neither copied nor counted."""
+    _row_counts[df] = n_rows
+    return df
+
+
+def is_stored(df: DataFrame) -> bool:
+    """Whether ``df`` is a stored table, whose number of rows is known."""
+    return df in _row_counts
+
+
+def discard(df: DataFrame | None) -> None:
+    """Delete a table that ``measure`` stored and nothing reads any more; ignore anything else."""
+    if df is not None and df in _own_folders:
+        _remove(df.sparkSession, _own_folders.pop(df))
 
 
 def row_count(df: DataFrame) -> int:
     """The number of rows, which for a stored table is known without another pass."""
-    return _row_counts[df] if df in _row_counts else df.count()
+    return _row_counts[df] if is_stored(df) else df.count()
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = files.resolve(spark, own_folder)
+    file_system.delete(location, True)

@@ -1,11 +1,12 @@
 """Joins that hold up when a single key owns a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.plans.checkpoints import materialize, row_count
+from starsift.plans.checkpoints import is_stored, materialize, measure, row_count
+from starsift.plans.tasks import task_count
 
 HOT_KEY_ROWS = 2_000_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
@@ -15,7 +16,7 @@ MAX_SALTED_KEYS = 10_000
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(df) <= limit
 
 
 def lookup(
@@ -33,23 +34,89 @@ def lookup(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Hot keys are found in an extra
     pass over ``facts``, or over ``keys_like`` if that is a cheaper source of the same keys.
     """
+    return plan_lookup(facts, table, on, how, keys_like)(table)
+
+
+def plan_lookup(
+    facts: DataFrame,
+    table_like: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    keys_like: DataFrame | None = None,
+) -> Callable[[DataFrame], DataFrame]:
+    """``lookup`` for loops: laid out once, for any table of the size of ``table_like``."""
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table_like):
+        return lambda table: facts.join(F.broadcast(table), keys, how)
+    keys_like = facts if keys_like is None else keys_like
+    if _too_small_for_hot_keys(keys_like) or not row_count(hot := _hot_keys(keys_like, keys)):
+        return lambda table: facts.join(table, keys, how)
+
+    def salted(table: DataFrame) -> DataFrame:
+        dealt = _with_layout(facts, hot, keys).withColumn("_salt", _own_share(facts, "_ways"))
+        copied = _with_layout(table, hot, keys).withColumn("_salt", _every_share("_ways"))
+        return dealt.drop("_ways").join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+
+    return salted
+
+
+def expand(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
+    """An inner equi-join in which both sides may have many rows per key. Each is read twice.
+
+    A key weighs its left rows times its right rows. The rows of a heavy key are hashed into bands on
+    both sides, and every two bands meet as a tile of their own, so tasks have about equal output.
+    """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
-    hot = _hot_keys(facts if keys_like is None else keys_like, keys)
-    if not row_count(hot):
-        return facts.join(table, keys, how)
-
-    def with_ways(df: DataFrame) -> DataFrame:
-        # Structs compare null fields as equal, so a flood of null keys is spread as well.
-        matched = df.join(F.broadcast(hot), F.struct(*keys) == F.col("_key"), "left")
-        return matched.select(*df.columns, F.coalesce("_ways", F.lit(1)).alias("_ways"))
-
-    dealt = with_ways(facts).withColumn("_salt", F.spark_partition_id() % F.col("_ways"))
-    copied = with_ways(table).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_ways") - 1))
+    n_left, n_right, output = F.col("_left"), F.col("_right"), F.col("_left") * F.col("_right")
+    left_sizes, right_sizes = (
+        side.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
+        for side, name in ((left, "_left"), (right, "_right"))
+    )
+    sizes, stats = measure(left_sizes.join(right_sizes, keys), work=F.sum(output + n_left + n_right))
+    n_tiles = output / HOT_KEY_ROWS
+    n_rows = F.ceil(F.least(F.sqrt(n_tiles * n_left / n_right), n_tiles))
+    heavy = sizes.where(n_tiles > 1).orderBy(output.desc()).limit(MAX_SALTED_KEYS)
+    layout = heavy.select(F.struct(*keys), n_rows, F.ceil(n_tiles / n_rows))
+    layout = materialize(layout.toDF("_key", "_rows", "_columns"))
+    tile = [*keys, "_row", "_column"]
+    n_tasks = task_count(left.sparkSession, stats["work"] or 0, HOT_KEY_ROWS / 10)
+
+    def tiled(side: DataFrame, row: Column, column: Column) -> DataFrame:
+        placed = _with_layout(side, layout, keys)
+        placed = placed.select(*side.columns, row.alias("_row"), column.alias("_column"))
+        return placed.repartition(n_tasks, *tile)
+
+    return (
+        tiled(left, _own_share(left, "_rows"), _every_share("_columns"))
+        .join(tiled(right, _every_share("_rows"), _own_share(right, "_columns")).hint("merge"), tile)
+        .drop("_row", "_column")
     )
-    return dealt.drop("_ways").join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _too_small_for_hot_keys(facts: DataFrame) -> bool:
+    return (row_count(facts) if is_stored(facts) else _estimated_bytes(facts)) < HOT_KEY_ROWS
+
+
+def _with_layout(df: DataFrame, layout: DataFrame, keys: list[str]) -> DataFrame:
+    """Add the counts that a layout of at most ``MAX_SALTED_KEYS`` rows has for a key, or else 1."""
+    # Structs compare null fields as equal, so a flood of null keys is spread as well.
+    matched = df.join(F.broadcast(layout), F.struct(*keys) == F.col("_key"), "left")
+    counts = [F.coalesce(name, F.lit(1)).alias(name) for name in layout.columns[1:]]
+    return matched.select(*df.columns, *counts)
+
+
+def _own_share(df: DataFrame, n_shares: str) -> Column:
+    """A row's share by its content and partition, which a retried task draws again the same."""
+    hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), n_shares).cast("int")
+
+
+def _every_share(n_shares: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_shares).cast("int") - 1))
 
 
 def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:

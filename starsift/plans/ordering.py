@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import constants
-from starsift.plans.checkpoints import measure
+from starsift.plans.checkpoints import already_stored, measure, row_count
 
 Order = Sequence[str | Column]
 
@@ -29,7 +29,8 @@ def number_rows(df: DataFrame, order_by: Order, name: str = "row_no", start: int
     sizes = dict(sliced.groupBy("_slice").count().collect()) if n_slices > 1 else {}
     offsets = accumulate((sizes.get(index, 0) for index in range(n_slices - 1)), initial=start)
     offset = constants(offsets, "bigint")[F.col("_slice")]
-    return sliced.withColumn(name, F.col(name) + offset).drop("_slice")
+    numbered = sliced.withColumn(name, F.col(name) + offset).drop("_slice")
+    return already_stored(numbered, row_count(sliced))
 
 
 def running(

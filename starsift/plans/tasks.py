@@ -9,6 +9,9 @@ from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
+# Beyond the session's width, a task takes up to this many times its share before tasks are added.
+MAX_TASK_LOAD = 100
+MAX_TASKS = 200_000
 
 
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
@@ -19,7 +22,8 @@ def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     width = max(
         spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
     )
-    return min(width, int(work // work_per_task) + 1)
+    wanted = int(work // work_per_task) + 1
+    return max(min(wanted, width), min(wanted // MAX_TASK_LOAD, MAX_TASKS))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:

@@ -35,12 +35,17 @@ _PLACED = "digest binary, part bigint, shard int"
 
 
 def balance_shards(
-    docs: DataFrame, n_shards: int, tokenizer: str | None = None, row_bytes: int = 16
+    docs: DataFrame,
+    n_shards: int,
+    tokenizer: str | None = None,
+    row_bytes: int = 16,
+    weights: tuple[float, float, float] = (16, 1, 1),
 ) -> DataFrame:
     """The manifest ``doc_id, size, text_crc32, n_tokens, shard, slot`` of ``n_shards`` shards.
 
     ``size`` is the text's UTF-8 bytes plus ``row_bytes``. Tokens are those of the ``tokenizer`` file,
-    or words without one. Slots count from 0 in each shard, by ``doc_id``. Equal texts share a shard,
+    or words without one. ``weights`` says how much bytes, tokens and rows count in the dot product,
+    and so which gives way when groups are too coarse to even out all three. Slots count from 0 in each shard, by ``doc_id``. Equal texts share a shard,
     unless together they would overflow it; such a group is placed in parts. Ties go to the lowest
     shard, and the result does not depend on how the input is partitioned.
 
@@ -48,6 +53,7 @@ def balance_shards(
     out, a repeated id counts once, and other columns are ignored. An empty table gives no rows.
     """
     require_at_least(1, n_shards=n_shards)
+    require_at_least(0, weight=min(weights))
     rows, totals = measure(
         _demands(docs, tokenizer, row_bytes), **{name: F.sum(name) for name in DIMENSIONS}
     )
@@ -58,10 +64,11 @@ def balance_shards(
     members = _with_parts(rows, fill)
     heavy, light = split_stored(_summed(members, "digest", "part"), fill > HEAVY_SHARE)
     residual = np.tile(total / n_shards / capacity, (n_shards, 1))
-    placed = docs.sparkSession.createDataFrame(_pack(heavy.toArrow(), capacity, residual), _PLACED)
+    pack = partial(_pack, capacity, np.array(weights))
+    placed = docs.sparkSession.createDataFrame(pack(heavy.toArrow(), residual), _PLACED)
     lane = F.pmod(F.xxhash64("digest", "part"), F.lit(row_count(light) // LANE_GROUPS + 1))
     lanes = light.withColumn("lane", lane).groupBy("lane")
-    placed = placed.union(lanes.applyInArrow(_lane_packer(capacity, residual), _PLACED))
+    placed = placed.union(lanes.applyInArrow(_lane_packer(pack, capacity, residual), _PLACED))
 
     sharded = materialize(lookup(members, materialize(placed), ["digest", "part"]).drop("digest"))
     numbered = running(sharded, ["doc_id"], {"place": "n_docs"}, by=["shard"])
@@ -114,23 +121,25 @@ def _with_parts(rows: DataFrame, fill: Column) -> DataFrame:
     return marked.select(*rows.columns, part.alias("part"))
 
 
-def _lane_packer(capacity: np.ndarray, residual: np.ndarray) -> Callable[[pa.Table], pa.Table]:
+def _lane_packer(pack: Callable, capacity: np.ndarray, residual: np.ndarray) -> Callable:
     room = np.maximum(residual, 0).sum(axis=0)
     shares = np.divide(residual, room, out=np.zeros_like(residual), where=room > 0)
 
     def pack_lane(groups: pa.Table) -> pa.Table:
         load = np.array([groups[name].to_numpy().sum() for name in DIMENSIONS]) / capacity
-        return _pack(groups, capacity, shares * load)
+        return pack(groups, shares * load)
 
     return pack_lane
 
 
-def _pack(groups: pa.Table, capacity: np.ndarray, residual: np.ndarray) -> pa.Table:
+def _pack(
+    capacity: np.ndarray, weights: np.ndarray, groups: pa.Table, residual: np.ndarray
+) -> pa.Table:
     """Place ``groups`` and take their demands, in units of a shard, from ``residual``."""
     groups = groups.sort_by([("digest", "ascending"), ("part", "ascending")])
     demands = np.column_stack([groups[name].to_numpy() for name in DIMENSIONS]) / capacity
-    shards = np.empty(len(groups), np.int32)
-    for group in np.argsort(-demands.sum(axis=1), kind="stable"):
-        shards[group] = best = (residual @ demands[group]).argmax()
+    shards, weighted = np.empty(len(groups), np.int32), demands * weights
+    for group in np.argsort(-weighted.sum(axis=1), kind="stable"):
+        shards[group] = best = (residual @ weighted[group]).argmax()
         residual[best] -= demands[group]
     return groups.select(["digest", "part"]).append_column("shard", pa.array(shards))

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from starsift.operators.dimensions import require_unique
 from starsift.operators.ratings import evaluate
 from starsift.operators.ratings.ids import encode_ids, index_ids
-from starsift.operators.ratings.model import KINDS, PAIR, fit_als
+from starsift.operators.ratings.model import KINDS, PAIR, extend_model, fit_als, load_model
 from starsift.operators.ratings.predict import predict_ratings, requested_pairs
 from starsift.operators.ratings.recommend import recommend
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup
 from starsift.plans.tasks import side_by_side
 from starsift.sources.files import find_entry, require_apart
-from starsift.sources.readers import read_businesses, read_interactions, read_users
+from starsift.sources.readers import read_businesses, read_interactions, read_reviews, read_users
 from starsift.sources.writers import write_csv, write_json_report, write_table
 
 # What a data folder may call its ratings, users and businesses, as tables or as text exports.
@@ -57,6 +57,14 @@ def train_model(
     return write_table(fit_als(_read_ratings(spark, ratings), rank, max_iter, reg, seed), output)
 
 
+def extend_saved_model(
+    spark: SparkSession, model: str, reviews: str, output: str, reg: float = 0.2
+) -> DataFrame:
+    """Save a model again with the new users and businesses of some reviews, without retraining."""
+    require_apart(spark, output, model, reviews)
+    return write_table(extend_model(load_model(spark, model), read_reviews(spark, reviews), reg), output)
+
+
 def choose_model(
     spark: SparkSession,
     ratings: str,

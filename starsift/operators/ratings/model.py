@@ -1,34 +1,36 @@
-"""The factor model: MLlib's alternating least squares, under the original string ids.
+"""The factor model: alternating least squares (Zhou and others, 2008) under the original ids.
 
-A model is a DataFrame of ``MODEL`` rows, so it is saved, loaded and joined like any other table.
+A model is a DataFrame of ``MODEL`` rows, so it is saved, loaded and joined like any other table. The
+best vector of an id depends on its ratings only through a few sums. Tasks add up what they hold, so
+an id with a third of all ratings gets its exact vector without its ratings ever meeting.
 """
 
+from collections.abc import Callable
+from functools import partial, reduce
+from itertools import cycle, islice
 from typing import NamedTuple
 
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.arguments import require_at_least
 from starsift.functions.numbers import is_finite
-from starsift.plans.checkpoints import materialize, row_count
-from starsift.plans.joins import lookup
-from starsift.plans.ordering import number_rows
-from starsift.plans.tasks import task_count
+from starsift.plans.checkpoints import discard, materialize
+from starsift.plans.joins import lookup, plan_lookup
+from starsift.plans.tasks import side_by_side
 
 KINDS = ("user", "business")
 PAIR = ["user_id", "business_id"]
 MODEL = "kind string, entity_id string, n_ratings bigint, factors array<double>"
-
-MAX_RATINGS_PER_ID = 250_000
-MIN_BLOCK_RATINGS = 50_000
-MAX_BLOCK_RATINGS = 20_000_000
+# This many half-rounds form one query, in which Spark shuffles the ratings once per side at most.
+CHAINED_STEPS = 6
 
 
 class TrainingSet(NamedTuple):
-    """Ratings under dense integer ids, and the table that leads back to the original ids."""
+    """The stored training rows, and each kind's distinct ids."""
 
     ratings: DataFrame
-    ids: DataFrame
+    ids: dict[str, DataFrame]
 
 
 def training_rows(ratings: DataFrame) -> DataFrame:
@@ -37,34 +39,10 @@ def training_rows(ratings: DataFrame) -> DataFrame:
 
 
 def prepare_training(ratings: DataFrame) -> TrainingSet:
-    """Encode ratings for ALS, once for any number of fits.
-
-    ALS keeps all ratings of an id in one task. An id with very many ratings therefore gets several
-    dense ids and its ratings are dealt among them. Each stands for a large random sample of the
-    same ratings, so their factors agree closely, and the model reports their mean.
-    """
-    rows = training_rows(ratings)
-    copies = F.ceil(F.col("n_ratings") / MAX_RATINGS_PER_ID)
-    entities = (
-        rows.select(*[F.col(f"{kind}_id").alias(kind) for kind in KINDS])
-        .unpivot([], list(KINDS), "kind", "entity_id")
-        .groupBy("kind", "entity_id")
-        .agg(F.count("*").alias("n_ratings"))
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), copies - 1)))
-    )
-    ids = number_rows(entities, ["kind", "entity_id", "copy"], "dense_id")
-
-    # The draw is stored with its row, so a retried task may deal differently without harm.
-    draw = F.xxhash64(F.monotonically_increasing_id())
-    encoded, dense = rows, []
-    for kind in KINDS:
-        firsts = ids.where((F.col("kind") == kind) & (F.col("copy") == 0)).select(
-            F.col("entity_id").alias(f"{kind}_id"),
-            F.struct("dense_id", copies.alias("copies")).alias(kind),
-        )
-        encoded = lookup(encoded, firsts, f"{kind}_id", keys_like=rows)
-        dense.append((F.col(f"{kind}.dense_id") + F.pmod(draw, f"{kind}.copies")).alias(kind))
-    return TrainingSet(materialize(encoded.select(*dense, "stars")), ids)
+    """Store what a fit reads, once for any number of fits."""
+    rows = materialize(training_rows(ratings))
+    stores = [partial(materialize, rows.select(column).distinct()) for column in PAIR]
+    return TrainingSet(rows, dict(zip(KINDS, side_by_side(rows.sparkSession, *stores))))
 
 
 def fit_als(
@@ -75,29 +53,41 @@ def fit_als(
     seed: int = 0,
 ) -> DataFrame:
     """Fit ``rank`` factors per user and business, with regularisation ``reg`` per rating."""
-    training = ratings if isinstance(ratings, TrainingSet) else prepare_training(ratings)
-    spark, n_ratings = training.ratings.sparkSession, row_count(training.ratings)
-    if not n_ratings:
-        return spark.createDataFrame([], MODEL)
-    blocks = max(task_count(spark, n_ratings, MIN_BLOCK_RATINGS), n_ratings // MAX_BLOCK_RATINGS)
-    fitted = ALS(
-        rank=rank,
-        maxIter=max_iter,
-        regParam=reg,
-        seed=seed,
-        userCol="user",
-        itemCol="business",
-        ratingCol="stars",
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
-    ).fit(training.ratings)
-    vectors = fitted.userFactors.union(fitted.itemFactors).withColumnRenamed("id", "dense_id")
-    mean = F.array(*[F.avg(F.col("features")[position]) for position in range(rank)])
-    return materialize(
-        training.ids.join(vectors, "dense_id")
-        .groupBy("kind", "entity_id", "n_ratings")
-        .agg(mean.alias("factors"))
-    )
+    require_at_least(1, rank=rank, max_iter=max_iter)
+    require_at_least(1e-9, reg=reg)
+    rows, ids = ratings if isinstance(ratings, TrainingSet) else prepare_training(ratings)
+    vectors = {kind: _random_vectors(ids[kind], rank, seed) for kind in KINDS}
+    attach = {kind: plan_lookup(rows, vectors[kind], f"{kind}_id") for kind in KINDS}
+    n_steps, stored = 2 * max_iter, None
+    for step, (given, wanted) in enumerate(islice(cycle([KINDS, KINDS[::-1]]), n_steps), start=1):
+        vectors[wanted] = _best_vectors(attach[given](vectors[given]), wanted, rank, reg)
+        if (n_steps - 1 - step) % CHAINED_STEPS == 0:
+            outdated, stored = stored, materialize(vectors[wanted])
+            vectors[wanted] = stored
+            discard(outdated)
+    return materialize(reduce(DataFrame.union, [_as_model(vectors[k], k, rank) for k in KINDS]))
+
+
+def extend_model(model: DataFrame, ratings: DataFrame, reg: float = 0.2) -> DataFrame:
+    """The model with the column ``added``, and with the new ids that have rated a trained one.
+
+    A new id gets the best vector for those ratings; trained ids keep theirs.
+    """
+    require_at_least(1e-9, reg=reg)
+    rank = model.agg(F.max(F.size("factors"))).first()[0] or 1
+    known = rows = training_rows(ratings)
+    for kind in KINDS:
+        known = lookup(known, factors_of(model, kind), f"{kind}_id", "left", keys_like=rows)
+    half_known = materialize(known.where(F.isnull("user_factors") != F.isnull("business_factors")))
+
+    parts = [model.withColumn("added", F.lit(False))]
+    for given, wanted in (KINDS, KINDS[::-1]):
+        factors = {f"x{i}": F.col(f"{given}_factors")[i] for i in range(rank)}
+        counted = half_known.dropna(subset=f"{given}_factors").withColumns(factors)
+        added = _as_model(_best_vectors(counted, wanted, rank, reg), wanted, rank)
+        parts.append(added.withColumn("added", F.lit(True)))
+    extended = reduce(DataFrame.unionByName, parts)
+    return extended.select("kind", "entity_id", "added", "n_ratings", "factors")
 
 
 def load_model(spark: SparkSession, path: str) -> DataFrame:
@@ -124,3 +114,43 @@ def score_pairs(model: DataFrame, pairs: DataFrame, keep_cold: bool = False) ->
         scored = lookup(scored, factors_of(model, kind), f"{kind}_id", how, keys_like=pairs)
     score = dot("user_factors", "business_factors")
     return scored.select(*pairs.columns, score.alias("model_score"))
+
+
+def _random_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
+    """Factors ``x0, x1, ...``. The first starts near 1, where it stands for the level of ratings."""
+    [column] = ids.columns
+    draws = (F.xxhash64(F.lit(seed), F.lit(i), column) / 2.0**64 + int(i == 0) for i in range(rank))
+    return ids.select(column, *[draw.alias(f"x{i}") for i, draw in enumerate(draws)])
+
+
+def _best_vectors(rated: DataFrame, kind: str, rank: int, reg: float) -> DataFrame:
+    """Each id's ``n_ratings`` and factors, from rows with ``stars`` and the other side's factors.
+
+    The normal equations are summed as the columns ``a{row}_{column}``, with the right-hand side last,
+    and solved by Gauss-Jordan elimination. Their matrix is positive definite and needs no pivoting.
+    """
+    values = [*(f"x{i}" for i in range(rank)), "stars"]
+
+    def cells(first_column: int, value: Callable[[int, int], str]) -> list[str]:
+        columns = range(first_column, rank + 1)
+        return [f"{value(i, j)} AS a{i}_{j}" for i in range(rank) for j in columns]
+
+    def summed(i: int, j: int) -> str:
+        products = f"sum({values[min(i, j)]} * {values[max(i, j)]})"
+        return f"{products} + {reg}D * count(*)" if i == j else products
+
+    def eliminated(pivot: int, i: int, j: int) -> str:
+        scaled = f"(a{pivot}_{j} / a{pivot}_{pivot})"
+        return scaled if i == pivot else f"a{i}_{j} - a{i}_{pivot} * {scaled}"
+
+    key = f"{kind}_id"
+    system = rated.groupBy(key).agg(*map(F.expr, ["count(*) AS n_ratings", *cells(0, summed)]))
+    for pivot in range(rank):
+        system = system.selectExpr(key, "n_ratings", *cells(pivot + 1, partial(eliminated, pivot)))
+    return system.toDF(key, "n_ratings", *values[:rank])
+
+
+def _as_model(vectors: DataFrame, kind: str, rank: int) -> DataFrame:
+    factors = F.array(*[f"x{i}" for i in range(rank)])
+    rows = vectors.select(F.lit(kind), f"{kind}_id", "n_ratings", factors)
+    return rows.toDF("kind", "entity_id", "n_ratings", "factors")

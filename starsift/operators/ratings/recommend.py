@@ -17,7 +17,7 @@ from starsift.functions.numbers import constants
 from starsift.operators.ratings.cones import Cones, directions, nearest_axis
 from starsift.operators.ratings.model import PAIR, dot, factors_of, training_rows
 from starsift.plans.checkpoints import materialize, measure, row_count
-from starsift.plans.joins import lookup
+from starsift.plans.joins import expand, lookup
 from starsift.plans.ordering import top_per_group
 
 N_CONES = 256
@@ -98,7 +98,7 @@ def _best_choices(
 ) -> DataFrame:
     terms = (f"user_factors[{i}] * business_factors[{i}]" for i in range(rank))
     choices = (
-        lookup(placed, shortlists, "cone")
+        expand(placed, shortlists, "cone")
         .join(excluded, PAIR, "left_anti")
         .withColumn("score", F.expr(" + ".join(terms)))
     )

@@ -48,6 +48,13 @@ def fit_rating_factors(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.train_model(spark, table_path(folder, "ratings"), fresh_path(spark, "model"))
 
 
+def extended_rating_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved model of the ratings, with the users and businesses that only the reviews know."""
+    model, output = fresh_path(spark, "model"), fresh_path(spark, "extended")
+    jobs.train_model(spark, table_path(folder, "ratings"), model)
+    return jobs.extend_saved_model(spark, model, table_path(folder, "reviews"), output)
+
+
 def predict_requests(spark: SparkSession, folder: str) -> DataFrame:
     """A predicted rating for every requested pair, also written as CSV."""
     requests = table_path(folder, "rating_requests")

@@ -85,18 +85,45 @@ def test_factors_solve_the_regularised_least_squares(factors, ratings):
     assert {(row.kind, row.entity_id): row.n_ratings for row in factors} == counts
 
 
-def test_a_user_with_a_third_of_the_ratings_is_split_without_changing_their_factors(
-    spark, monkeypatch
-):
-    monkeypatch.setattr(model, "MAX_RATINGS_PER_ID", 4_000)
-    rng = np.random.default_rng(0)
-    rows = [
-        ("hot" if n % 3 == 0 else f"u{n % 200}", f"b{b}", float(b % 3 + rng.integers(1, 4)))
-        for n, b in enumerate(rng.integers(50, size=45_000))
-    ]
-    training = model.prepare_training(frame(spark, rows, TABLES["ratings"]))
-    assert training.ratings.groupBy("user").count().agg(F.max("count")).first()[0] < 4_500
-    assert_users_are_optimal(model.fit_als(training).collect(), rows, tolerance=0.01)
+@pytest.mark.parametrize("hot", model.KINDS)
+def test_an_id_with_half_a_million_one_time_partners_gets_its_exact_vector(spark, folder, hot):
+    columns = ["'hot'" if kind == hot else "'once' || id" for kind in model.KINDS]
+    crowd = spark.range(510_000).selectExpr(*columns, "4.0D + id % 2")
+    table = model.training_rows(load_table(spark, folder, "ratings").union(crowd))
+    fitted, rows = model.fit_als(table).toArrow().to_pandas(), table.toArrow().to_pandas()
+    u, b = (
+        np.stack(fitted[fitted.kind == kind].set_index("entity_id").factors[rows[f"{kind}_id"]])
+        for kind in model.KINDS
+    )
+    stars, user = rows.stars.to_numpy(), rows.user_id.factorize()[0]
+    normal, target = np.zeros((user.max() + 1, 2, 2)), np.zeros((user.max() + 1, 2, 1))
+    np.add.at(normal, user, b[:, :, None] * b[:, None, :] + 0.2 * np.eye(2))
+    np.add.at(target, user, (b * stars[:, None])[:, :, None])
+    assert np.abs(np.linalg.solve(normal, target)[user, :, 0] - u).max() < 0.01
+    assert root_mean_square((u * b).sum(axis=1) - stars) < stars.std()
+
+
+def test_salted_joins_give_the_same_model(spark, small_folder, request):
+    table = load_table(spark, small_folder, "ratings")
+    expected = model.fit_als(table, rank=3, max_iter=2).collect()
+    request.getfixturevalue("at_scale")
+    assert_same_rows(model.fit_als(table, rank=3, max_iter=2), expected)
+
+
+def test_new_ids_get_their_best_vector_and_trained_ones_keep_theirs(spark, folder, factors):
+    trained, counted = {kind: vectors(factors, kind) for kind in model.KINDS}, defaultdict(list)
+    for u, b, stars in usable(row[1:4] for row in table_rows(folder, "reviews")):
+        if u not in trained["user"] and b in trained["business"]:
+            counted["user", u].append((trained["business"][b], stars))
+        if u in trained["user"] and b not in trained["business"]:
+            counted["business", b].append((trained["user"][u], stars))
+    expected = [(*row[:2], False, *row[2:]) for row in factors]
+    for key, rated in counted.items():
+        x, y = map(np.array, zip(*rated))
+        best = np.linalg.solve(x.T @ x + 0.2 * len(y) * np.eye(2), x.T @ y)
+        expected.append((*key, True, len(y), best.tolist()))
+    assert {kind for kind, _ in counted} == set(model.KINDS)
+    assert_same_rows(queries.extended_rating_model(spark, folder), expected)
 
 
 def test_every_requested_pair_is_predicted_once(spark, folder, ratings, factors):

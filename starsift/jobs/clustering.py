@@ -1,25 +1,28 @@
 """Clustering jobs over a table or a CSV file of points.
 
-Points whose features are not ``width`` finite numbers are left out. Without a ``width``, the most
-common one in the input is used.
+Points without an id, or whose features are not ``width`` finite numbers, are left out, and a warning
+says how many. Without a ``width``, the most common one in the input is used.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
+from starsift.functions.numbers import is_finite
 from starsift.operators.clustering.assign import ALPHA
 from starsift.operators.clustering.bfr import bfr_cluster
-from starsift.operators.clustering.kmeans import kmeans_assign, with_centre_distance
-from starsift.operators.clustering.summaries import (
-    cluster_summaries,
-    commonest_width,
-    usable_points,
-)
+from starsift.operators.clustering.choice import score_cluster_counts
+from starsift.operators.clustering.kmeans import MAX_PASSES, kmeans_assign, with_centre_distance
+from starsift.operators.clustering.summaries import cluster_summaries, usable_points
 from starsift.plans.checkpoints import materialize
 from starsift.sources.files import require_apart
 from starsift.sources.readers import read_points
 from starsift.sources.reports import write_cluster_report
-from starsift.sources.writers import write_table
+from starsift.sources.writers import write_csv, write_table
+
+log = logging.getLogger(__name__)
 
 
 def report_clusters(
@@ -46,16 +49,48 @@ def report_clusters(
 
 
 def store_kmeans(
-    spark: SparkSession, points: str, k: int, output: str, width: int | None = None, seed: int = 0
+    spark: SparkSession,
+    points: str,
+    k: int,
+    output: str,
+    width: int | None = None,
+    seed: int = 0,
+    max_passes: int = MAX_PASSES,
 ) -> DataFrame:
     """Cluster by k-means and write the centres; return each point's cluster and distance to it."""
     require_at_least(1, k=k)
     require_apart(spark, output, points)
-    assigned = materialize(kmeans_assign(_read_usable(spark, points, width), k, seed))
+    usable = _read_usable(spark, points, width).drop("label")
+    assigned = materialize(kmeans_assign(usable, k, seed, max_passes))
     centres = write_table(cluster_summaries(assigned), output)
     return with_centre_distance(assigned, centres).drop("features")
 
 
+def choose_cluster_count(
+    spark: SparkSession,
+    points: str,
+    output: str,
+    counts: tuple[int, ...] = (5, 10, 20, 40),
+    width: int | None = None,
+    seed: int = 0,
+) -> DataFrame:
+    """Fit k-means with each count, and write its cost, silhouette and label agreement as CSV."""
+    require_at_least(1, count=min(counts, default=0))
+    require_apart(spark, output, points)
+    scores = score_cluster_counts(_read_usable(spark, points, width), counts, seed)
+    columns = ["k", "cost", "silhouette", "nmi", "is_best"]
+    write_csv(scores.where(F.col("cluster") == 0), output, columns, order_by=["k"])
+    return scores
+
+
 def _read_usable(spark: SparkSession, path: str, width: int | None) -> DataFrame:
-    points = read_points(spark, path).drop("label")
-    return usable_points(points, width or commonest_width(points))
+    points, own_width = read_points(spark, path, keep_unnamed=True), F.col("width")
+    is_sound = F.isnotnull("point_id") & F.forall("features", lambda x: is_finite(x))
+    by_width = points.groupBy(F.when(is_sound, F.array_size("features")).alias("width")).count()
+    eligible = F.when(own_width == width if width else own_width > 0, F.struct("count", -own_width))
+    n_rows, best = by_width.agg(F.sum("count"), F.max(eligible)).first()
+    n_usable, width = (best[0], -best[1]) if best else (0, width or 1)
+    if n_rows and n_usable < n_rows:
+        message = "%d of %d points in %s lack an id or %d finite features, and are left out"
+        log.warning(message, n_rows - n_usable, n_rows, path, width)
+    return usable_points(points.dropna(subset="point_id"), width)

@@ -5,8 +5,9 @@ go to the lowest cluster id. Summaries are broadcast, so points are never shuffl
 many for one broadcast they go page by page, and each page takes one pass over the rows.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,23 +20,44 @@ from starsift.plans.joins import lookup
 ALPHA = 2.0
 MAIN, SIDE, RETAINED = "main", "side", "retained"
 PAGE_CLUSTERS = 2_000
-_MATCH = "struct<distance: double, cluster: int>"
+_MATCH = "struct<is_side: boolean, distance: double, cluster: int>"
 
 
-def assign_nearest(points: DataFrame, summaries: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Add the nearest close ``cluster`` and its ``distance``, both null if none is close."""
-    matched = _with_nearest(points, summaries, alpha, "_match")
+def assign_nearest(
+    points: DataFrame,
+    summaries: DataFrame | Iterable[Shapes],
+    alpha: float = ALPHA,
+    first_side: float = np.inf,
+) -> DataFrame:
+    """Add the nearest close ``cluster`` and its ``distance``, both null if none is close.
+
+    Clusters from the id ``first_side`` up are only measured for the points that no lower one takes.
+    """
+
+    def match(shapes: Shapes, features: pa.ListArray) -> tuple:
+        matrix, n_main = as_matrix(features), shapes.ids.searchsorted(first_side)
+        where, distance = shapes.part(slice(n_main)).nearest(matrix, alpha)
+        left = np.flatnonzero(where < 0)
+        side, distance[left] = shapes.part(slice(n_main, None)).nearest(matrix[left], alpha)
+        where[left] = np.where(side < 0, side, side + n_main)
+        return where, distance, where >= n_main
+
+    paged = pages(summaries) if isinstance(summaries, DataFrame) else summaries
+    matched = _best_match(points, F.col("features"), paged, match)
     return matched.select(*points.columns, "_match.cluster", "_match.distance")
 
 
 def route_points(
-    points: DataFrame, main: DataFrame, side: DataFrame, alpha: float = ALPHA
+    points: DataFrame, summaries: DataFrame, first_side: int, alpha: float = ALPHA
 ) -> DataFrame:
-    """Add ``route, cluster, distance``: a close main cluster, else a side one, else retained."""
-    matched = _with_nearest(_with_nearest(points, main, alpha, "_main"), side, alpha, "_side")
-    route = F.when(F.isnotnull("_main"), MAIN).when(F.isnotnull("_side"), SIDE).otherwise(RETAINED)
-    chosen = matched.withColumn("_match", F.coalesce("_main", "_side"))
-    return chosen.select(*points.columns, route.alias("route"), "_match.cluster", "_match.distance")
+    """Add ``route, cluster, distance``: a close main cluster, else a side one, else retained.
+
+    Side clusters are those with ids from ``first_side`` up.
+    """
+    cluster = F.col("cluster")
+    route = F.when(cluster < first_side, MAIN).when(cluster >= first_side, SIDE).otherwise(RETAINED)
+    routed = assign_nearest(points, summaries, alpha, first_side)
+    return routed.select(*points.columns, route.alias("route"), "cluster", "distance")
 
 
 def absorb_compressed(side: DataFrame, main: DataFrame, alpha: float = ALPHA) -> DataFrame:
@@ -46,25 +68,42 @@ def absorb_compressed(side: DataFrame, main: DataFrame, alpha: float = ALPHA) ->
 
 
 def merge_compressed(side: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Moves ``cluster, target`` that merge side clusters until no two of them are close.
+    """The side clusters after merging until no two are close, each with the ids that it ``absorbed``.
+
+    Each pass pools the close pairs that are each other's nearest, under the lower id.
+    """
+    side = materialize(with_absorbed(side))
+    while row_count(moves := _merge_pass(side, alpha)):
+        side = materialize(apply_moves(side, moves))
+    return side
+
 
-    Each pass pools the close pairs that are each other's nearest, under the lower id. Passes run as
-    Spark jobs until the summaries fit one page, where the rest is plain arithmetic on that page.
+def merge_page(clusters: DataFrame, first_side: int, alpha: float, absorb: bool) -> DataFrame:
+    """``merge_compressed``, and ``absorb_compressed`` if asked, for at most a page of clusters.
+
+    One task makes all passes, as a part of whichever job reads the result.
     """
-    page = _read_page(side)
-    if len(page) < PAGE_CLUSTERS:
-        ids = targets = pa.array([], pa.int32())
-        if len(page):
-            shapes = Shapes.from_table(page)
-            ids, targets = shapes.ids, shapes.merge_targets(alpha)
-        moves = side.sparkSession.createDataFrame(pa.table({"cluster": ids, "target": targets}))
-        return moves.where(F.col("cluster") != F.col("target"))
-
-    moves = _merge_pass(side, alpha)
-    if not row_count(moves):
-        return moves
-    later = materialize(merge_compressed(materialize(apply_moves(side, moves)), alpha))
-    return relabel(moves, later, "target").union(later)
+
+    def add_targets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if page := list(batches):
+            rows = pa.Table.from_batches(page).sort_by("cluster")
+            targets = Shapes.from_table(rows).final_ids(first_side, alpha, absorb)
+            yield from rows.append_column("_target", pa.array(targets)).to_batches()
+
+    schema = clusters.withColumn("_target", F.col("cluster")).schema
+    return _pool_under_targets(clusters.coalesce(1).mapInArrow(add_targets, schema))
+
+
+def with_absorbed(summaries: DataFrame) -> DataFrame:
+    """The summaries with the column ``absorbed``, which starts empty."""
+    if "absorbed" in summaries.columns:
+        return summaries
+    return summaries.withColumn("absorbed", F.array().cast("array<int>"))
+
+
+def moves_into(summaries: DataFrame) -> DataFrame:
+    """``cluster, target`` for every cluster that one of the summaries has ``absorbed``."""
+    return summaries.select(F.explode("absorbed"), "cluster").toDF("cluster", "target")
 
 
 def relabel(rows: DataFrame, moves: DataFrame, column: str = "cluster") -> DataFrame:
@@ -75,35 +114,47 @@ def relabel(rows: DataFrame, moves: DataFrame, column: str = "cluster") -> DataF
 
 def apply_moves(summaries: DataFrame, moves: DataFrame) -> DataFrame:
     """The summaries after every moved cluster has been added to its target."""
-    return pool_summaries(relabel(summaries, moves))
+    return _pool_under_targets(lookup(summaries, moves.toDF("cluster", "_target"), "cluster", "left"))
+
+
+def pages(summaries: DataFrame) -> Iterator[Shapes]:
+    """The summaries by ascending id, at most ``PAGE_CLUSTERS`` at a time."""
+    rest = shapes = summaries.select("cluster", "n_points", "centroid", "sd")
+    while len(rows := rest.orderBy("cluster").limit(PAGE_CLUSTERS).toArrow()):
+        page = Shapes.from_table(rows)
+        yield page
+        if len(rows) < PAGE_CLUSTERS:
+            return
+        shapes = materialize(shapes)
+        rest = shapes.where(F.col("cluster") > int(page.ids[-1]))
+
+
+def _pool_under_targets(summaries: DataFrame) -> DataFrame:
+    cluster, target = F.col("cluster"), F.coalesce("_target", "cluster")
+    absorbed = F.when(cluster != target, F.array_append("absorbed", cluster))
+    moved = {"cluster": target, "absorbed": F.coalesce(absorbed, "absorbed")}
+    return pool_summaries(with_absorbed(summaries).withColumns(moved))
 
 
 def _merge_pass(side: DataFrame, alpha: float) -> DataFrame:
     def match(shapes: Shapes, rows: pa.StructArray) -> tuple:
         ids, centroids, sds = rows.flatten()
         others = Shapes(ids.to_numpy(), None, as_matrix(centroids), as_matrix(sds))
-        return shapes.nearest_by_gap(others, alpha)
+        return *shapes.nearest_by_gap(others, alpha), np.ones(len(ids), bool)
 
-    matched = _best_match(side, F.struct("cluster", "centroid", "sd"), side, match, "_match")
-    choices = materialize(matched.select("cluster", F.col("_match.cluster").alias("target")))
-    downward = choices.where(F.col("target") < F.col("cluster"))
-    return materialize(downward.join(choices.toDF("target", "cluster"), downward.columns, "semi"))
-
-
-def _with_nearest(points: DataFrame, summaries: DataFrame, alpha: float, name: str) -> DataFrame:
-    def match(shapes: Shapes, features: pa.ListArray) -> tuple:
-        return shapes.nearest(as_matrix(features), alpha)
-
-    return _best_match(points, F.col("features"), summaries, match, name)
+    matched = _best_match(side, F.struct("cluster", "centroid", "sd"), pages(side), match)
+    ends = "cluster", "_match.cluster"
+    choices = matched.groupBy(F.greatest(*ends).alias("cluster"), F.least(*ends).alias("target"))
+    return materialize(choices.count().where(F.col("count") == 2).drop("count"))
 
 
 def _best_match(
-    rows: DataFrame, value: Column, summaries: DataFrame, match: Callable, name: str
+    rows: DataFrame, value: Column, paged: Iterable[Shapes], match: Callable
 ) -> DataFrame:
-    best = rows.withColumn(name, F.lit(None).cast(_MATCH))
-    for page_no, shapes in enumerate(_pages(summaries)):
+    best = rows.withColumn("_match", F.lit(None).cast(_MATCH))
+    for page_no, shapes in enumerate(paged):
         so_far = materialize(best) if page_no else best
-        best = so_far.withColumn(name, F.least(name, _matcher(shapes, match)(value)))
+        best = so_far.withColumn("_match", F.least("_match", _matcher(shapes, match)(value)))
     return best
 
 
@@ -113,17 +164,3 @@ def _matcher(page: Shapes, match: Callable) -> Callable[[Column], Column]:
         return page.as_matches(*match(page, values))
 
     return nearest_cluster
-
-
-def _pages(summaries: DataFrame) -> Iterator[Shapes]:
-    while len(page := _read_page(summaries)):
-        shapes = Shapes.from_table(page)
-        yield shapes
-        if len(page) < PAGE_CLUSTERS:
-            return
-        summaries = materialize(summaries.where(F.col("cluster") > int(shapes.ids[-1])))
-
-
-def _read_page(summaries: DataFrame) -> pa.Table:
-    shapes = summaries.select("cluster", "n_points", "centroid", "sd")
-    return shapes.orderBy("cluster").limit(PAGE_CLUSTERS).toArrow()

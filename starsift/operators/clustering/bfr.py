@@ -5,34 +5,29 @@ retained points fit nothing. Summaries stay fixed while a round's points are rou
 are routed in parallel and their order does not matter.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import chain, islice
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
-from starsift.operators.clustering.assign import (
-    ALPHA,
-    absorb_compressed,
-    apply_moves,
-    merge_compressed,
-    relabel,
-    route_points,
-)
+from starsift.operators.clustering import assign
+from starsift.operators.clustering.assign import ALPHA
 from starsift.operators.clustering.kmeans import (
     OVERCLUSTERING,
     compress_retained,
     kmeans_without_outliers,
 )
 from starsift.operators.clustering.summaries import SUMMARY, add_points
-from starsift.operators.graph.components import connected_components
-from starsift.plans.checkpoints import fresh_path, materialize, split_stored
+from starsift.plans.checkpoints import already_stored, fresh_path, materialize, row_count
 from starsift.plans.ordering import number_rows
-from starsift.plans.tasks import side_by_side
 from starsift.sources import files
 from starsift.sources.versioned import AppendTable, VersionedTable
 from starsift.sources.writers import write_table
 
 OUTLIER = -1
 POINT = ["point_id", "features"]
+_PLACED = "point_id bigint, cluster int, features array<double>"
 
 
 def assign_chunks(points: DataFrame, n_chunks: int = 5, seed: int = 0) -> DataFrame:
@@ -43,7 +38,7 @@ def assign_chunks(points: DataFrame, n_chunks: int = 5, seed: int = 0) -> DataFr
     require_at_least(1, n_chunks=n_chunks)
     draw = F.xxhash64(F.lit(seed), "point_id")
     numbered = number_rows(points.select(draw.alias("draw"), "point_id"), ["draw", "point_id"])
-    size = numbered.count() // n_chunks
+    size = row_count(numbered) // n_chunks
     if not size:
         return points.withColumn("chunk", F.lit(n_chunks))
     starts = numbered.where(F.col("row_no").isin([size * n for n in range(1, n_chunks)])).collect()
@@ -58,7 +53,7 @@ class Clustering:
     """The stored state of a clustering, one version per round.
 
     Main clusters have the ids below ``k``. A point is recorded once, under the cluster that it
-    first joined; when clusters merge later, only the move is recorded.
+    first joined, and without its features; each cluster lists the ids that it has absorbed since.
     """
 
     def __init__(
@@ -66,12 +61,9 @@ class Clustering:
     ):
         require_at_least(1, k=k)
         self.spark, self.k, self.alpha, self.seed = spark, k, alpha, seed
-        self.members = AppendTable(spark, f"{folder}/members", "point_id bigint, cluster int")
-        self.moves = AppendTable(spark, f"{folder}/moves", "cluster int, target int")
-        self.retained = VersionedTable(
-            spark, f"{folder}/retained", "point_id bigint, features array<double>"
-        )
-        self.clusters = VersionedTable(spark, f"{folder}/clusters", SUMMARY)
+        self.routed = AppendTable(spark, f"{folder}/routed", _PLACED)
+        self.regrouped = AppendTable(spark, f"{folder}/regrouped", _PLACED)
+        self.clusters = VersionedTable(spark, f"{folder}/clusters", f"{SUMMARY}, absorbed array<int>")
         self._is_main = F.col("cluster") < k
 
     def finished_rounds(self) -> int:
@@ -81,21 +73,25 @@ class Clustering:
     def add_round(self, points: DataFrame, version: int, absorb: bool = False) -> None:
         """Run round ``version + 1``. With ``absorb``, side clusters then join close main ones."""
         clusters = self.clusters.read(before=version)
-        placed = self._place(points.select(*POINT), clusters, version)
-        leftover, joined = split_stored(placed, F.isnull("cluster"))
-        first_new_id = self.k + version * OVERCLUSTERING * self.k
-        regrouped = compress_retained(leftover, self.k, self.seed + version)
-        members = joined.unionByName(
-            regrouped.withColumn("cluster", F.col("cluster") + first_new_id).dropna()
-        )
-        updated, _, _ = side_by_side(
-            self.spark,
-            lambda: self._merge(add_points(clusters, members), version, absorb),
-            lambda: self.members.write(members, version),
-            lambda: self.retained.write(regrouped.where(F.isnull("cluster")), version),
-        )
+        pages = assign.pages(clusters) if version else iter([])
+        first_page = list(islice(pages, 1))
+        if first_page and first_page[0].ids[0] < self.k:
+            placed = assign.assign_nearest(points, chain(first_page, pages), self.alpha, self.k)
+            placed = placed.unionByName(self._retained(version), allowMissingColumns=True)
+        else:
+            pending = points.select(*POINT).union(self._retained(version)) if version else points
+            placed = kmeans_without_outliers(pending, self.k, self.seed)
+
+        regrouped = compress_retained(self._record(placed, version), self.k, self.seed + version)
+        n_new = OVERCLUSTERING * self.k
+        renumbered = regrouped.withColumn("cluster", F.col("cluster") + self.k + version * n_new)
+        # Placing the points a second time costs less than storing their features did.
+        members = placed.unionByName(self.regrouped.write(renumbered, version), allowMissingColumns=True)
+        few = sum(len(page.ids) for page in first_page) + n_new + self.k <= assign.PAGE_CLUSTERS
+        grown = add_points(clusters, members.dropna(subset="cluster"), few)
+        merged = assign.merge_page(grown, self.k, self.alpha, absorb) if few else self._merge(grown, absorb)
         # Written last, since this is what marks the round as finished.
-        self.clusters.write(updated, version)
+        self.clusters.write(merged, version)
 
     def labels(self, absorb: bool = False) -> DataFrame:
         """``point_id, cluster`` for all points so far, with ``OUTLIER`` outside the main clusters.
@@ -103,21 +99,19 @@ class Clustering:
         ``absorb`` shows the result as if side clusters joined close main ones now.
         """
         end = self.finished_rounds()
-        moves = self.moves.read(end)
-        if absorb:
-            moves = moves.union(self._absorption(self.clusters.read(end)))
-        # Clusters only ever move to a lower id, so a chain of moves ends at its smallest id.
-        members = relabel(self.members.read(end), connected_components(moves.toDF("dst", "src")))
+        clusters = self.clusters.read(end)
+        moves = assign.moves_into(self._absorb(clusters) if absorb else clusters)
+        members = self.routed.read(end).union(self.regrouped.read(end)).drop("features").dropna()
         cluster = F.when(self._is_main, F.col("cluster")).otherwise(OUTLIER)
-        lone = self.retained.read(end).select("point_id", F.lit(OUTLIER))
-        return members.withColumn("cluster", cluster).union(lone)
+        lone = self._retained(end).select("point_id", F.lit(OUTLIER))
+        return assign.relabel(members, moves).withColumn("cluster", cluster).union(lone)
 
     def round_stats(self) -> DataFrame:
         """The sizes of the three sets after each finished round."""
         end = self.finished_rounds()
         rounds = self.spark.range(end, numPartitions=1).toDF("version")
         rows = rounds.unionByName(self.clusters.history(end), allowMissingColumns=True).unionByName(
-            self.retained.history(end), allowMissingColumns=True
+            self.regrouped.ever_stored(end).where(F.isnull("cluster")), allowMissingColumns=True
         )
         main = F.sum(F.when(self._is_main, F.col("n_points")).otherwise(0))
         side = F.sum(F.when(~self._is_main, F.col("n_points")).otherwise(0))
@@ -129,31 +123,25 @@ class Clustering:
             F.count("point_id").alias("retained_points"),
         )
 
-    def _place(self, points: DataFrame, clusters: DataFrame, version: int) -> DataFrame:
-        """The new points with the ``cluster`` that they join, if any, and the retained points."""
-        retained = self.retained.read(before=version)
-        main, side = clusters.where(self._is_main), clusters.where(~self._is_main)
-        if main.isEmpty():
-            return kmeans_without_outliers(points.union(retained), self.k, self.seed)
-        routed = route_points(points, main, side, self.alpha).select(*POINT, "cluster")
-        return routed.unionByName(retained, allowMissingColumns=True)
+    def _retained(self, before: int) -> DataFrame:
+        return self.regrouped.written_in(before - 1).where(F.isnull("cluster")).select(*POINT)
 
-    def _merge(self, clusters: DataFrame, version: int, absorb: bool) -> DataFrame:
-        """Merge close side clusters, record their moves and return the resulting summaries."""
+    def _record(self, placed: DataFrame, version: int) -> DataFrame:
+        """Store where the points went, and return those that went nowhere."""
+        is_left, counts = F.isnull("cluster"), Observation()
+        slim = placed.withColumn("features", F.when(is_left, F.col("features")))
+        stored = self.routed.write(slim.observe(counts, F.count_if(is_left).alias("left")), version)
+        return already_stored(stored.where(is_left).select(*POINT), counts.get["left"])
+
+    def _merge(self, clusters: DataFrame, absorb: bool) -> DataFrame:
         clusters = materialize(clusters)
-        moves = merge_compressed(clusters.where(~self._is_main), self.alpha)
-        if not moves.isEmpty():
-            clusters = apply_moves(clusters, moves)
-        if absorb:
-            clusters = materialize(clusters)
-            absorbed = self._absorption(clusters)
-            clusters, moves = apply_moves(clusters, absorbed), moves.union(absorbed)
-        self.moves.write(moves, version)
-        return clusters
-
-    def _absorption(self, clusters: DataFrame) -> DataFrame:
+        side = assign.merge_compressed(clusters.where(~self._is_main), self.alpha)
+        merged = clusters.where(self._is_main).unionByName(side)
+        return self._absorb(merged) if absorb else merged
+
+    def _absorb(self, clusters: DataFrame) -> DataFrame:
         main, side = clusters.where(self._is_main), clusters.where(~self._is_main)
-        return absorb_compressed(side, main, self.alpha)
+        return assign.apply_moves(clusters, assign.absorb_compressed(side, main, self.alpha))
 
 
 def bfr_cluster(
@@ -172,10 +160,12 @@ def bfr_cluster(
     state = state or fresh_path(spark, "clustering")
     clustering = Clustering(spark, state, k, alpha, seed)
     dealt = assign_chunks(points.select(*POINT), rounds, seed)
-    chunked = write_table(dealt, fresh_path(spark, "chunks"), partition_by=["chunk"])
+    sizes, in_chunk = Observation(), [F.col("chunk") == number + 1 for number in range(rounds)]
+    counted = dealt.observe(sizes, *[F.count_if(c).alias(str(n)) for n, c in enumerate(in_chunk)])
+    chunked = write_table(counted, fresh_path(spark, "chunks"), partition_by=["chunk"])
     settings = {"k": k, "rounds": rounds, "alpha": alpha, "seed": seed}
-    files.pin_settings(spark, state, settings | {"n_points": chunked.count()})
+    files.pin_settings(spark, state, settings | {"n_points": sum(sizes.get.values())})
     for version in range(clustering.finished_rounds(), rounds):
-        chunk = chunked.where(F.col("chunk") == version + 1)
+        chunk = already_stored(chunked.where(in_chunk[version]).select(*POINT), sizes.get[str(version)])
         clustering.add_round(chunk, version, absorb=version + 1 == rounds)
     return clustering

@@ -1,4 +1,4 @@
-"""Arithmetic on the centres of a k-means model, and on one batch of points against them."""
+"""What a task does for k-means: condense its points to weighted centres, or total them per centre."""
 
 from collections.abc import Iterator
 
@@ -10,24 +10,49 @@ from starsift.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+Batches = Iterator[pa.RecordBatch]
+_WEIGHTED_PASSES = 10
+
+
+def squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """One row per centre and one column per point."""
+    return np.stack([_squared_lengths(points - centre) for centre in centres])
+
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per point, the position of its nearest centre and the squared distance to it."""
-    squares = np.stack([_squared_lengths(points - centre) for centre in centres])
+    squares = squared_distances(points, centres)
     return squares.argmin(axis=0).astype(np.int32), squares.min(axis=0)
 
 
-def partial_totals(
-    batches: Iterator[pa.RecordBatch], centres: np.ndarray
-) -> Iterator[pa.RecordBatch]:
-    """A task's totals per centre (count, squared distance, coordinates) as ``cell, total`` rows."""
+def condense(batches: Batches, n_centres: int, seed: int, k: int | None = None) -> Batches:
+    """At most ``n_centres`` rows ``features, weight`` that stand for a task's rows of that form.
+
+    With ``k``, these are merged further into that many centres, which then settle among them.
+    """
+    random, held = np.random.default_rng(abs(seed)), []
+    for batch in batches:
+        parts = [*held, (as_matrix(batch["features"]), batch["weight"].to_numpy())]
+        points, weights = map(np.concatenate, zip(*parts))
+        held = [_means(points, weights, _spread_groups(points, weights, n_centres, random))]
+    for points, weights in held:
+        centres, sizes = points, weights
+        if k:
+            centres = merge_centres(points, weights, k)
+            for _ in range(_WEIGHTED_PASSES):
+                centres, sizes = _means(points, weights, nearest_centres(points, centres)[0])
+        yield pa.record_batch({"features": list(centres), "weight": sizes})
+
+
+def partial_totals(batches: Batches, centres: np.ndarray) -> Batches:
+    """One row per task, with each centre's count, squared distances and offsets, added up."""
     totals = np.zeros((len(centres), 2 + centres.shape[1]))
     for batch in batches:
         points = as_matrix(batch["features"])
         nearest, squares = nearest_centres(points, centres)
-        for column, values in enumerate([None, squares, *points.T]):
+        for column, values in enumerate([None, squares, *(points - centres[nearest]).T]):
             totals[:, column] += np.bincount(nearest, values, len(centres))
-    yield pa.record_batch({"cell": np.arange(totals.size), "total": totals.ravel()})
+    yield pa.record_batch({"totals": [totals.ravel()]})
 
 
 def merge_centres(centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
@@ -49,5 +74,28 @@ def merge_centres(centres: np.ndarray, sizes: np.ndarray, k: int) -> np.ndarray:
     return centres[alive]
 
 
+def _spread_groups(
+    points: np.ndarray, weights: np.ndarray, n_groups: int, random: np.random.Generator
+) -> np.ndarray:
+    """Group points around some that are drawn far apart (Arthur and Vassilvitskii, 2007)."""
+    groups, squares, chances = np.zeros(len(points), int), np.full(len(points), np.inf), weights
+    for group in range(n_groups):
+        limits = np.cumsum(chances)
+        if not limits[-1]:
+            break
+        to_drawn = _squared_lengths(points - points[limits.searchsorted(random.random() * limits[-1])])
+        groups[to_drawn < squares] = group
+        chances = weights * np.minimum(squares, to_drawn, out=squares)
+    return groups
+
+
+def _means(points: np.ndarray, weights: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The mean and weight of each group. Offsets from a member keep equal points' mean exact."""
+    _, members, groups = np.unique(groups, return_index=True, return_inverse=True)
+    sizes, offsets = np.bincount(groups, weights), points - points[members][groups]
+    sums = np.column_stack([np.bincount(groups, weights * column) for column in offsets.T])
+    return points[members] + sums / sizes[:, None], sizes
+
+
 def _squared_lengths(rows: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", rows, rows)

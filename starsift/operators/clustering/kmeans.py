@@ -1,64 +1,111 @@
 """Euclidean k-means, and its use for telling small groups from lone outliers.
 
-MLlib starts from a single random draw, which often leaves two true groups under one centre. It is
-therefore asked for more clusters than wanted. Merging those gives a start from which a few more
-passes over the points reach a good optimum.
+A single random start often leaves two true groups under one centre. Instead, every task condenses its
+points to a few hundred weighted centres, these are condensed in turn, and the last are merged down
+to the number wanted (after Guha and others, 2003). Lloyd's passes over all points start from there.
 """
 
+import logging
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import constants
-from starsift.operators.clustering.centres import merge_centres, nearest_centres, partial_totals
+from starsift.operators.clustering.centres import (
+    condense,
+    merge_centres,
+    nearest_centres,
+    partial_totals,
+)
 from starsift.operators.clustering.shapes import as_matrix
-from starsift.plans.checkpoints import materialize, row_count, split_stored
+from starsift.plans.checkpoints import materialize, row_count
 from starsift.plans.joins import lookup
 
 # With this many times the wanted clusters, outliers end up alone.
 OVERCLUSTERING = 5
-MIN_SPARE_CENTRES = 40
-SEEDING_PASSES = 3
-MAX_PASSES = 20
+FINE_CENTRES_PER_CLUSTER = 10
+MIN_FINE_CENTRES = 200
+MAX_PASSES = 50
 # Passes stop when moving the centres would save less than this share of the cost.
 MIN_SAVING = 1e-3
+# A task condenses the centres of this many points, or what this many other tasks have condensed.
+POINTS_PER_CONDENSER = 10**9
+CONDENSER_FAN_IN = 1_000
+# A pass uses few enough tasks that their totals, which the driver adds, stay within this many bytes.
+MAX_TOTALS_BYTES = 128 << 20
+_WEIGHTED = "features array<double>, weight double"
+
+log = logging.getLogger(__name__)
 
 
 class Centres(NamedTuple):
-    """Cluster centres, and how many of the fitted points are nearest to each."""
+    """Cluster centres, with the number, mean and squared distances of the points nearest to each."""
 
     positions: np.ndarray
     sizes: np.ndarray
+    means: np.ndarray
+    costs: np.ndarray
+
+
+def fit_centres(points: DataFrame, k: int, seed: int = 0, max_passes: int = MAX_PASSES) -> Centres:
+    """At most ``k`` centres for stored points. Stopping at ``max_passes`` is logged as a warning."""
+    require_at_least(1, k=k, max_passes=max_passes)
+    n_centres = max(FINE_CENTRES_PER_CLUSTER * k, MIN_FINE_CENTRES)
+    condensed = partial(condense, n_centres=n_centres, seed=seed)
+    fine = points.select("features", F.lit(1.0).alias("weight")).mapInArrow(condensed, _WEIGHTED)
+    n_tasks = row_count(points) // POINTS_PER_CONDENSER
+    while n_tasks > 1:
+        dealt = fine.repartition(n_tasks, "features").sortWithinPartitions(*fine.columns)
+        fine, n_tasks = dealt.mapInArrow(condensed, _WEIGHTED), n_tasks // CONDENSER_FAN_IN
+    last = fine.repartition(1).sortWithinPartitions(*fine.columns)
+    start = last.mapInArrow(partial(condensed, k=k), _WEIGHTED).collect()
+    return _refine(points, np.array([centre.features for centre in start]), max_passes)
+
+
+def assign_centres(points: DataFrame, centres: Centres) -> DataFrame:
+    """Add the nearest ``cluster``, the lowest on ties, its ``cluster_size`` and ``is_outlier``."""
+    positions = centres.positions
 
+    @F.arrow_udf("int")
+    def nearest_centre(features: pa.Array) -> pa.Array:
+        return pa.array(nearest_centres(as_matrix(features), positions)[0])
+
+    size = constants(centres.sizes, "bigint")[F.col("cluster")]
+    nearest = nearest_centre("features") if len(positions) else F.lit(None).cast("int")
+    assigned = points.withColumn("cluster", nearest)
+    return assigned.withColumns({"cluster_size": size, "is_outlier": size == 1})
 
-def kmeans_assign(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+
+def kmeans_assign(
+    points: DataFrame, k: int, seed: int = 0, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Add a ``cluster`` from 0 to ``k - 1``. Few distinct points give fewer clusters."""
     points = materialize(points)
-    return _assign(points, _fit(points, k, seed)).select(*points.columns, "cluster")
+    centres = fit_centres(points, k, seed, max_passes)
+    return assign_centres(points, centres).select(*points.columns, "cluster")
 
 
 def split_outliers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """Add ``cluster, cluster_size, is_outlier`` from ``OVERCLUSTERING * k`` clusters."""
     points = materialize(points)
-    return _assign(points, _fit(points, OVERCLUSTERING * k, seed))
+    return assign_centres(points, fit_centres(points, OVERCLUSTERING * k, seed))
 
 
 def kmeans_without_outliers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
     """``kmeans_assign`` in which outliers pull at no centre and get a null ``cluster``."""
     points = materialize(points)
-    fine = _fit(points, OVERCLUSTERING * k, seed)
-    outliers, core = split_stored(_assign(points, fine), F.col("is_outlier"))
+    fine = fit_centres(points, OVERCLUSTERING * k, seed)
     groups = fine.sizes > 1
-    coarse = _refine(core, merge_centres(fine.positions[groups], fine.sizes[groups], k))
-    assigned = _assign(core, coarse).select(*points.columns, "cluster")
-    return assigned.unionByName(outliers.select(*points.columns), allowMissingColumns=True)
+    flagged = assign_centres(points, fine).withColumnRenamed("is_outlier", "_alone")
+    start = merge_centres(fine.positions[groups], fine.sizes[groups], k)
+    coarse = _refine(flagged.where(~F.col("_alone")), start, MAX_PASSES)
+    cluster = F.when(~F.col("_alone"), F.col("cluster"))
+    return assign_centres(flagged, coarse).select(*points.columns, cluster.alias("cluster"))
 
 
 def compress_retained(retained: DataFrame, k: int, seed: int = 0) -> DataFrame:
@@ -82,43 +129,21 @@ def with_centre_distance(assigned: DataFrame, summaries: DataFrame) -> DataFrame
     return centred.select(*assigned.columns, distance.alias("distance"))
 
 
-def _fit(points: DataFrame, k: int, seed: int) -> Centres:
-    require_at_least(1, k=k)
-    n_seeds = k + max(k, MIN_SPARE_CENTRES)
-    if row_count(points) <= 2 * n_seeds:
-        seeds = np.array([point.features for point in points.select("features").collect()])
-        return _refine(points, merge_centres(seeds, np.ones(len(seeds)), k))
-    vectors = points.select(array_to_vector("features").alias("features"))
-    model = KMeans(k=n_seeds, maxIter=SEEDING_PASSES, seed=seed).fit(vectors)
-    sizes = np.array(model.summary.clusterSizes)
-    used = np.flatnonzero(sizes)
-    return _refine(points, merge_centres(np.array(model.clusterCenters())[used], sizes[used], k))
-
-
-def _refine(points: DataFrame, positions: np.ndarray) -> Centres:
-    """Lloyd's passes from a given start, which MLlib's estimator does not accept."""
-    centres = Centres(positions, np.zeros(len(positions), int))
-    for _ in range(MAX_PASSES if len(positions) else 0):
-        parts = points.select("features").mapInArrow(
-            partial(partial_totals, centres=positions), "cell bigint, total double"
-        )
-        cells = sorted(parts.groupBy("cell").sum("total").collect())
-        totals = np.array([total for _, total in cells]).reshape(len(positions), -1)
+def _refine(points: DataFrame, positions: np.ndarray, max_passes: int) -> Centres:
+    """Lloyd's passes from a given start."""
+    if not len(positions):
+        return Centres(positions, np.zeros(0, int), positions, np.zeros(0))
+    task_bytes = 8 * (positions.size + 2 * len(positions))
+    features = points.select("features").coalesce(MAX_TOTALS_BYTES // task_bytes + 1)
+    for _ in range(max_passes):
+        parts = features.mapInArrow(partial(partial_totals, centres=positions), "totals array<double>")
+        totals = as_matrix(parts.toArrow()["totals"].combine_chunks()).sum(axis=0)
+        totals = totals.reshape(len(positions), -1)
         used = totals[:, 0] > 0
-        counts, costs, sums = np.hsplit(totals[used], [1, 2])
-        centres, positions = Centres(positions[used], counts.ravel().astype(int)), sums / counts
-        if (counts * (positions - centres.positions) ** 2).sum() <= MIN_SAVING * costs.sum():
-            break
+        counts, costs, shifts = totals[used, 0], totals[used, 1], totals[used, 2:] / totals[used, :1]
+        centres = Centres(positions[used], counts.astype(int), positions[used] + shifts, costs)
+        if counts @ np.square(shifts).sum(axis=1) <= MIN_SAVING * costs.sum():
+            return centres
+        positions = centres.means
+    log.warning("k-means stopped after %d passes, before its centres had settled", max_passes)
     return centres
-
-
-def _assign(points: DataFrame, centres: Centres) -> DataFrame:
-    positions, sizes = centres
-
-    @F.arrow_udf("int")
-    def nearest_centre(features: pa.Array) -> pa.Array:
-        return pa.array(nearest_centres(as_matrix(features), positions)[0])
-
-    size = constants(sizes, "bigint")[F.col("cluster")]
-    assigned = points.withColumn("cluster", nearest_centre("features"))
-    return assigned.withColumns({"cluster_size": size, "is_outlier": size == 1})

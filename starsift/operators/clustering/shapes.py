@@ -41,6 +41,10 @@ class Shapes(NamedTuple):
         ids, sizes = rows["cluster"].to_numpy(), rows["n_points"].to_numpy()
         return cls(ids, sizes, as_matrix(rows["centroid"]), as_matrix(rows["sd"]))
 
+    def part(self, positions: slice) -> "Shapes":
+        """Some of the clusters."""
+        return Shapes(*(column[positions] for column in self))
+
     def nearest(self, points: np.ndarray, alpha: float) -> tuple[np.ndarray, np.ndarray]:
         """Per point, the position of the nearest close cluster, or -1, and its distance."""
         clusters = zip(self.centroids, self.sds)
@@ -67,20 +71,33 @@ class Shapes(NamedTuple):
             best[closer], where[closer] = distance[closer], position
         return where, best
 
-    def as_matches(self, where: np.ndarray, distance: np.ndarray) -> pa.StructArray:
-        """``distance, cluster`` structs, null where no cluster was close."""
-        fields = [pa.array(distance), pa.array(self.ids[where])]
-        return pa.StructArray.from_arrays(fields, ["distance", "cluster"], mask=pa.array(where < 0))
-
-    def merge_targets(self, alpha: float) -> np.ndarray:
-        """The id that each cluster ends under when mutually nearest close pairs keep merging."""
+    def as_matches(
+        self, where: np.ndarray, distance: np.ndarray, is_side: np.ndarray
+    ) -> pa.StructArray:
+        """``is_side, distance, cluster`` structs, null where no cluster was close."""
+        fields, names = [is_side, distance, self.ids[where]], ["is_side", "distance", "cluster"]
+        return pa.StructArray.from_arrays(fields, names, mask=pa.array(where < 0))
+
+    def final_ids(self, first_side: int, alpha: float, absorb: bool) -> np.ndarray:
+        """Each cluster's id after side clusters merge and, with ``absorb``, join close main ones."""
+        n_main = self.ids.searchsorted(first_side)
+        main = self.part(slice(n_main))
+        side, position = self.part(slice(n_main, None))._merged(alpha)
+        targets = side.ids
+        if absorb:
+            where, _ = main.nearest(side.centroids, alpha)
+            targets = np.where(where < 0, targets, self.ids[where])
+        return np.concatenate([main.ids, targets[position]])
+
+    def _merged(self, alpha: float) -> tuple["Shapes", np.ndarray]:
+        """What is left when mutually nearest close pairs keep merging, and where each one went."""
         shapes, position = self, np.arange(len(self.ids))
         while True:
             partner, _ = shapes.nearest_by_gap(shapes, alpha)
             own = np.arange(len(partner))
             mutual = (partner >= 0) & (partner[partner] == own)
             if not mutual.any():
-                return shapes.ids[position]
+                return shapes, position
             partner = np.where(mutual, partner, own)
             kept, moved_to = np.unique(np.minimum(own, partner), return_inverse=True)
             shapes, position = shapes._pooled(kept, partner[kept]), moved_to[position]

@@ -1,9 +1,10 @@
 """Cluster summaries: count, sums and sums of squares, with the centroid and spread they imply.
 
-They are aggregated per cluster and dimension, which combines on the map side at any width.
+They are aggregated per cluster and dimension, which combines on the map side at any width. Summaries
+may have a further column, ``absorbed``, with the ids of the clusters that have gone into each.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.functions.numbers import is_vector
@@ -17,13 +18,6 @@ def usable_points(points: DataFrame, width: int) -> DataFrame:
     return points.where(is_vector("features", width))
 
 
-def commonest_width(points: DataFrame) -> int:
-    """The length that most non-empty ``features`` have; 1 if there are none."""
-    widths = points.groupBy(F.array_size("features").alias("width")).count().where("width > 0")
-    best = widths.orderBy(F.desc("count"), "width").first()
-    return best.width if best else 1
-
-
 def cluster_summaries(assigned: DataFrame, cluster: str = "cluster") -> DataFrame:
     """One ``SUMMARY`` row per value of the ``cluster`` column; ``sd`` is the population's."""
     return _pack(_summarise(assigned.select(F.col(cluster).alias("cluster"), "features")))
@@ -34,9 +28,13 @@ def pool_summaries(summaries: DataFrame) -> DataFrame:
     return _pack(_pool(_unpack(summaries)))
 
 
-def add_points(summaries: DataFrame, assigned: DataFrame) -> DataFrame:
-    """The summaries after points have joined their ``cluster``, which may be a new one."""
-    return _pack(_pool(_unpack(summaries).unionByName(_summarise(assigned))))
+def add_points(summaries: DataFrame, assigned: DataFrame, few: bool = False) -> DataFrame:
+    """The summaries after points have joined their ``cluster``, which may be a new one.
+
+    Clusters known to be ``few`` are finished in one partition, which spares them two shuffles.
+    """
+    parts = _unpack(summaries).unionByName(_summarise(assigned), allowMissingColumns=True)
+    return _pack(_pool(parts.coalesce(1) if few else parts))
 
 
 def _summarise(assigned: DataFrame) -> DataFrame:
@@ -52,24 +50,24 @@ def _summarise(assigned: DataFrame) -> DataFrame:
 
 
 def _pool(parts: DataFrame) -> DataFrame:
-    n, mean = F.sum("n_points"), F.col("centroid")
-
-    def weighted_mean(value: Column) -> Column:
-        return F.sum(F.col("n_points") * value) / n
-
-    # Only the spread between the parts is exposed to cancellation, not that within them.
-    one_mean = F.min(mean) == F.max(mean)
-    between = F.greatest(weighted_mean(mean**2) - weighted_mean(mean) ** 2, F.lit(0))
+    """The pooled mean comes first: a difference of squares would cancel for large coordinates."""
+    n, mean, whole = F.col("n_points"), F.col("centroid"), Window.partitionBy("cluster", "dimension")
+    shift = mean - F.sum("sums").over(whole) / F.sum(n).over(whole)
     return _per_dimension(
-        parts,
-        n_points=n,
+        parts.withColumn("shift", shift),
+        n_points=F.sum(n),
         sums=F.sum("sums"),
         sum_squares=F.sum("sum_squares"),
-        variance=weighted_mean(F.col("sd") ** 2) + F.when(one_mean, 0).otherwise(between),
-        constant=F.when(one_mean & (F.max("sd") == 0), F.min(mean)),
+        variance=F.sum(n * (F.col("sd") ** 2 + F.col("shift") ** 2)) / F.sum(n),
+        constant=F.when((F.min(mean) == F.max(mean)) & (F.max("sd") == 0), F.min(mean)),
+        **_gathered_ids(parts),
     )
 
 
+def _gathered_ids(rows: DataFrame) -> dict[str, Column]:
+    return {"absorbed": F.flatten(F.collect_list("absorbed"))} if "absorbed" in rows.columns else {}
+
+
 def _per_dimension(values: DataFrame, **aggregates: Column) -> DataFrame:
     """A ``constant`` dimension gets its exact value and an sd of 0, which sums would blur."""
     totals = values.groupBy("cluster", "dimension").agg(
@@ -81,13 +79,16 @@ def _per_dimension(values: DataFrame, **aggregates: Column) -> DataFrame:
 
 
 def _pack(dimensions: DataFrame) -> DataFrame:
+    others = _gathered_ids(dimensions)
+    entries = F.sort_array(F.collect_list(F.struct("dimension", *ARRAYS)))
     return (
         dimensions.groupBy("cluster", "n_points")
-        .agg(F.sort_array(F.collect_list(F.struct("dimension", *ARRAYS))).alias("entries"))
-        .select("cluster", "n_points", *[f"entries.{name}" for name in ARRAYS])
+        .agg(entries.alias("entries"), *[ids.alias(name) for name, ids in others.items()])
+        .select("cluster", "n_points", *[f"entries.{name}" for name in ARRAYS], *others)
     )
 
 
 def _unpack(summaries: DataFrame) -> DataFrame:
     entries = F.posexplode(F.arrays_zip(*ARRAYS)).alias("dimension", "entry")
-    return summaries.select("*", entries).select("cluster", "dimension", "n_points", "entry.*")
+    once = [F.when(F.col("dimension") == 0, F.col(n)).alias(n) for n in _gathered_ids(summaries)]
+    return summaries.select("*", entries).select("cluster", "dimension", "n_points", "entry.*", *once)

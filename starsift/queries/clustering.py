@@ -63,6 +63,12 @@ def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.store_kmeans(spark, table_path(folder, "points"), K, output, POINT_WIDTH)
 
 
+def cluster_count_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The clusters and scores of k-means with 5, 10, 20 and 40 clusters, also written as CSV."""
+    points, output = table_path(folder, "points"), fresh_path(spark, "counts")
+    return jobs.choose_cluster_count(spark, points, output, width=POINT_WIDTH)
+
+
 def kmeans_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """The points in fifty k-means clusters, with those that are left alone flagged."""
     return kmeans.split_outliers(_points(spark, folder).drop("label"), K).drop("features")
@@ -115,7 +121,8 @@ ROUTES_SQL = f"""{_ROUTED}
 def route_points(spark: SparkSession, folder: str) -> DataFrame:
     """Where each unlabelled point goes: a main cluster, a side cluster or the retained set."""
     points = _points(spark, folder)
-    return assign.route_points(_unlabelled(points), *_main_and_side(points)).drop("features")
+    summaries = cluster_summaries(points.where(F.col("label") >= 0), "label")
+    return assign.route_points(_unlabelled(points), summaries, first_side=K).drop("features")
 
 
 def compress_retained_points(spark: SparkSession, folder: str) -> DataFrame:
@@ -130,11 +137,10 @@ def compress_retained_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_side_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """The cluster that each side cluster ends in when close ones merge, with its size and mean."""
-    _, side = _main_and_side(_points(spark, folder))
-    moves = assign.merge_compressed(side)
-    labels = assign.relabel(side.select(F.col("cluster").alias("label"), "cluster"), moves)
-    merged = labels.join(assign.apply_moves(side, moves), "cluster")
-    return merged.select("label", F.col("cluster").alias("merged_label"), "n_points", "centroid")
+    side = cluster_summaries(_points(spark, folder).where(F.col("label") >= K), "label")
+    label = F.explode(F.array_append("absorbed", F.col("cluster"))).alias("label")
+    merged = assign.merge_compressed(side)
+    return merged.select(label, F.col("cluster").alias("merged_label"), "n_points", "centroid")
 
 
 _SIDE_MEANS = f"(SELECT label AS point_id, mean AS x, i FROM dimensions WHERE label >= {K})"

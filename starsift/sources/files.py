@@ -28,6 +28,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not in use."""
+    file_system, location = resolve(spark, path)
+    if not file_system.rename(location, resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """Names directly inside a folder; none if the folder is missing."""
     file_system, location = resolve(spark, folder)

@@ -4,6 +4,10 @@ The readers named after a table take either that table or its text export, and t
 by looking at the data.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -12,7 +16,7 @@ from pyspark.sql.types import StructType
 from starsift.functions.numbers import parse_decimal, parse_integer
 from starsift.functions.records import STRICT_JSON, csv_fields, json_object
 from starsift.functions.sharing import behind_barrier
-from starsift.plans.checkpoints import materialize
+from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.joins import lookup
 from starsift.sources import files
 from starsift.sources.schemas import BUSINESS_JSON, REVIEW_JSON, TABLES, USER_JSON, project_fields
@@ -42,25 +46,23 @@ def scan_table(reader: DataFrameReader | DataStreamReader, path: str, name: str)
 def read_json_lines(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Flat JSON records, one per line. A malformed line is an error that names its file.
 
-    Blank lines are skipped. A field that is missing or cannot take its declared type is null.
-    """
-    _require_whole_objects(spark, path)
-    as_text = ", ".join(f"`{name}` string" for name in StructType.fromDDL(schema).fieldNames())
-    records = spark.read.schema(as_text).options(mode="FAILFAST", **STRICT_JSON).json(str(path))
-    return project_fields(records, schema)
-
-
-def _require_whole_objects(spark: SparkSession, path: str) -> None:
-    """Spark's reader silently drops whatever follows the first object of a line.
-
-    That cannot happen if a line ends at its first closing brace, so only the others are checked.
+    Blank lines are skipped. A field that is missing or cannot take its declared type is null. The
+    text is read once, and the declared fields are stored for however many passes follow.
     """
-    line = F.col("value")
+    line, names = F.col("value"), StructType.fromDDL(schema).fieldNames()
+    as_text = ", ".join(f"`{name}` string" for name in (*names, "_corrupt"))
+    record = F.from_json(line, as_text, STRICT_JSON | {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = spark.read.text(str(path)).where(line.rlike(r"\S"))
+    parsed = parsed.select(line, "_metadata.file_path", behind_barrier(record).alias("record"))
+    # The parser drops whatever follows the first object, unless the line ends at its first brace.
     plain = F.octet_length(F.substring_index(line, "}", 1)) + 1 == F.octet_length(line)
-    malformed = ~plain & line.rlike(r"\S") & F.isnull(json_object(line, []))
-    found = spark.read.text(str(path)).where(malformed).select("_metadata.file_path", line)
-    if bad := found.orderBy("file_path").first():
-        raise ValueError(f"Malformed JSON line in {bad.file_path}: {bad.value}")
+    malformed = F.isnotnull("record._corrupt") | (~plain & F.isnull(json_object(line, [])))
+    fault = F.when(malformed, F.concat_ws(": ", "file_path", line)).alias("_fault")
+    fields = project_fields(parsed.select("record.*", fault), f"{schema}, _fault string")
+    stored, stats = measure(fields, n_malformed=F.count("_fault"))
+    if stats["n_malformed"]:
+        raise ValueError(f"Malformed JSON line in {stored.agg(F.min('_fault')).first()[0]}")
+    return stored.drop("_fault")
 
 
 def read_reviews(spark: SparkSession, path: str) -> DataFrame:
@@ -128,31 +130,53 @@ def point_columns(fields: Column) -> dict[str, Column]:
     }
 
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """Points of any width, from the table or from headerless CSV ``id,label,x1,...,xd``."""
+def read_points(spark: SparkSession, path: str, keep_unnamed: bool = False) -> DataFrame:
+    """Points of any width, from the table or from headerless CSV ``id,label,x1,...,xd``.
+
+    A line whose id does not parse is left out, or with ``keep_unnamed`` gets a null id.
+    """
     if files.holds_parquet(spark, path):
         return read_table(spark, path, "points")
     lines = spark.read.text(str(path)).select(F.split("value", ",").alias("fields"))
     point = F.struct(*[value.alias(name) for name, value in point_columns(F.col("fields")).items()])
     points = lines.select(behind_barrier(point).alias("point")).select("point.*")
-    return points.where(F.isnotnull("point_id"))
+    return points if keep_unnamed else points.where(F.isnotnull("point_id"))
 
 
 def read_key_stream(spark: SparkSession, source_format: str, **options) -> DataFrame:
     """A stream of bare user ids, one per record, as ``seq, ts, user_id``.
 
     Works for any source with a ``value`` column, such as ``text``, ``socket`` and ``kafka``. The
-    records carry no event time, so ``ts`` and ``seq`` both tell when they arrived.
+    records carry no event time, so ``ts`` tells when they arrived. ``seq`` is a struct that is unique,
+    sorts in the order of arrival and is the same in a replay: for text, a file's time and path and the
+    line's place in it. A streaming job turns it into a number, delivery by delivery.
     """
     records = spark.readStream.format(source_format).options(**options).load()
-    if "timestamp" in records.columns:
-        arrival = F.col("timestamp")
-    elif source_format == "text":
-        arrival = F.col("_metadata.file_modification_time")
+    if source_format == "text":
+        file = "_metadata.file_modification_time AS timestamp", "_metadata.file_path"
+        records = _with_place(records.selectExpr("value", *file, "_metadata.file_block_start"))
+        order = ["file_path", "file_block_start", "place"]
+    elif "offset" in records.columns:
+        order = [name for name in ("topic", "partition", "offset") if name in records.columns]
     else:
-        arrival = F.current_timestamp()
+        records = _with_place(records.withColumn("task", F.spark_partition_id()))
+        order = ["place", "task"]
+    if "timestamp" not in records.columns:
+        records = records.withColumn("timestamp", F.current_timestamp())
     return records.select(
-        F.unix_micros(arrival).alias("seq"),
-        arrival.alias("ts"),
+        F.struct("timestamp", *order).alias("seq"),
+        F.col("timestamp").alias("ts"),
         F.col("value").cast("string").alias("user_id"),
     )
+
+
+def _with_place(records: DataFrame) -> DataFrame:
+    """Add each row's ``place`` in its task, which streams have no function for."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for batch in batches:
+            yield batch.append_column("place", pa.array(np.arange(done, done + len(batch))))
+            done += len(batch)
+
+    return records.mapInArrow(count, StructType([*records.schema]).add("place", "long"))

@@ -3,6 +3,7 @@
 An output is a folder of part files. Where it is ordered, the parts follow each other by name.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -34,6 +35,21 @@ def write_csv(
     ordered.select(*columns).write.mode("overwrite").csv(str(path), **_LOSSLESS_CSV)
 
 
+def write_csv_periods(
+    df: DataFrame,
+    path: str,
+    period: Column,
+    columns: Sequence[str | Column],
+    order_by: str,
+    keep_others: bool,
+) -> None:
+    """``write_csv`` with one folder per ``period``; ``keep_others`` spares those that have no row."""
+    ordered = df.withColumn("period", period).orderBy("period", order_by).select(*columns, "period")
+    writer = ordered.write.mode("overwrite").partitionBy("period")
+    writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")
+    writer.csv(str(path), **_LOSSLESS_CSV)
+
+
 def write_json_report(df: DataFrame, path: str) -> None:
     """Write each row as one JSON object with all of its keys, in column order."""
     df.write.mode("overwrite").json(str(path), ignoreNullFields=False)
@@ -58,8 +74,11 @@ def write_stream_csv(
     columns: Sequence[str | Column] = ("*",),
     order_by: Sequence[str | Column] = (),
 ) -> None:
-    """Append one delivery's lines to a CSV folder; a repeated delivery replaces its own lines."""
+    """Append one delivery's lines to a CSV folder, all at once; a repeated delivery adds none."""
     folder, following = (f"{path}/delivery-{number:08d}" for number in (version, version + 1))
     if files.exists(df.sparkSession, following):
         raise ValueError(f"{path} is past delivery {version}: another run has written it")
-    write_csv(df, folder, columns, order_by)
+    if not files.exists(df.sparkSession, folder):
+        hidden = f"{path}/_pending-{uuid.uuid4().hex}"
+        write_csv(df, hidden, columns, order_by)
+        files.rename(df.sparkSession, hidden, folder)

@@ -74,3 +74,8 @@ def _close(a, b):
     if isinstance(a, float) and isinstance(b, float):
         return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-10) or (math.isnan(a) and math.isnan(b))
     return a == b
+
+
+def jobs_started(spark):
+    """How many jobs the session has started so far."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()

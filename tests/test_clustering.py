@@ -7,12 +7,12 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from starsift.jobs.clustering import report_clusters
-from starsift.operators.clustering import assign, bfr
+from starsift.jobs.clustering import choose_cluster_count, report_clusters, store_kmeans
+from starsift.operators.clustering import assign, bfr, kmeans
 from starsift.operators.clustering.summaries import cluster_summaries, pool_summaries
 from starsift.queries import clustering as queries
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, report_text, run_sql, table_rows
+from tests.helpers import assert_same_rows, frame, jobs_started, report_text, run_sql, table_rows
 
 POINTS = "point_id bigint, features array<double>"
 MEMBERS = "cluster int, features array<double>"
@@ -77,11 +77,11 @@ def test_closeness_is_strict_and_ties_go_to_the_lowest_cluster(spark):
 
 def test_summaries_of_pieces_pool_into_the_summary_of_the_whole(spark):
     rng = np.random.default_rng(0)
-    vectors = [[0.1, 1e4 + rng.normal(), rng.normal()] for _ in range(30)]
+    vectors = [[0.1, 1.7e9 + rng.normal(), rng.normal()] for _ in range(30)]
     first, rest = summarise(spark, {0: vectors[:7]}), summarise(spark, {0: vectors[7:]})
     pooled = pool_summaries(first.union(rest))
     [pooled], [whole] = pooled.collect(), summarise(spark, {0: vectors}).collect()
-    assert np.allclose(pooled[2:], whole[2:], rtol=1e-7) and pooled.n_points == 30
+    assert np.allclose(pooled[2:], whole[2:], rtol=1e-6) and pooled.n_points == 30
     assert (pooled.centroid[0], pooled.sd[0]) == (whole.centroid[0], whole.sd[0]) == (0.1, 0.0)
 
 
@@ -94,7 +94,7 @@ def test_matching_and_merging_do_not_depend_on_the_page_size(spark, monkeypatch,
     targets = brute_force.merged_clusters(clusters, limit)
     moves = [(label, target) for label, target in targets.items() if label != target]
     assert len(moves) > 7
-    assert_same_rows(assign.merge_compressed(summaries), moves)
+    assert_same_rows(assign.moves_into(assign.merge_compressed(summaries)), moves)
 
     probes, expected = list(enumerate(rng.uniform(0, 14, size=(40, 2)).tolist())), []
     for number, probe in probes:
@@ -105,6 +105,32 @@ def test_matching_and_merging_do_not_depend_on_the_page_size(spark, monkeypatch,
     assert_same_rows(found.drop("features"), expected)
 
 
+def test_merges_are_exact_when_a_coordinate_is_huge(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.uniform(0, 14, (18, 2)) + [1.7e9, 0]
+    clusters = {n: rng.normal(centre, 1, (6, 2)).tolist() for n, centre in enumerate(centres)}
+    targets = brute_force.merged_clusters(clusters, 2 * math.sqrt(2))
+    moves = [(label, target) for label, target in targets.items() if label != target]
+    assert 5 < len(moves) < 17
+    summaries = summarise(spark, clusters)
+    assert_same_rows(assign.moves_into(assign.merge_compressed(summaries)), moves)
+    assert_same_rows(assign.moves_into(assign.merge_page(summaries, 0, 2.0, absorb=False)), moves)
+
+
+def test_bfr_stores_the_spread_of_its_members_at_any_page_size(spark, monkeypatch):
+    rows = [(n, [x, y + 1.7e9, z]) for n, (x, y, z) in planted_points()]
+    clustering = bfr.bfr_cluster(frame(spark, rows, POINTS), k=2, rounds=3, alpha=1.0)
+    labels = dict(clustering.labels().collect())
+    assert not assign.moves_into(clustering.clusters.read()).isEmpty()
+    for summary in clustering.clusters.read().where("cluster < 2").collect():
+        members = np.array([features for n, features in rows if labels[n] == summary.cluster])
+        assert summary.n_points == len(members)
+        assert summary.sd == pytest.approx((members - members[0]).std(axis=0), rel=1e-5)
+    monkeypatch.setattr(assign, "PAGE_CLUSTERS", 9)
+    paged = bfr.bfr_cluster(frame(spark, rows, POINTS), k=2, rounds=3, alpha=1.0)
+    assert dict(paged.labels().collect()) == labels
+
+
 @pytest.mark.parametrize("data", ["folder", "awkward_folder"])
 def test_labelled_side_clusters_merge_as_defined(spark, request, data):
     path, clusters = request.getfixturevalue(data), defaultdict(list)
@@ -145,6 +171,50 @@ def test_kmeans_outliers(spark, folder, points):
     assert_good_kmeans([points[r.point_id] for r in rows], [r.cluster for r in rows], k=50, slack=3)
 
 
+def test_kmeans_reports_dropped_points_and_an_unsettled_fit(spark, tmp_path, caplog, monkeypatch):
+    monkeypatch.setattr(kmeans, "MIN_SAVING", 0.0)
+    vectors = np.random.default_rng(0).normal(size=(2_000, 2))
+    lines = [f"{n},,{x},{y}" for n, (x, y) in enumerate(vectors)] + ["x,,1,2", "-1,,1", "-2,,1,nan"]
+    (tmp_path / "points.csv").write_text("\n".join(lines))
+    assigned = store_kmeans(spark, f"{tmp_path}/points.csv", 5, f"{tmp_path}/out", max_passes=1)
+    assert assigned.count() == 2_000
+    assert "3 of 2003 points" in caplog.text and "stopped after 1 passes" in caplog.text
+
+
+def entropy(values):
+    shares = np.array(list(Counter(values).values())) / len(values)
+    return -(shares * np.log(shares)).sum()
+
+
+def test_cluster_counts_are_scored_as_defined(spark, small_folder):
+    _, labels, vectors = zip(*usable(small_folder))
+    vectors, rows = np.array(vectors), sorted(queries.cluster_count_scores(spark, small_folder).collect())
+    between, expected = brute_force.squared_distances(vectors, vectors), []
+    for k in (5, 10, 20, 40):
+        centres = [row.centre for row in rows if row.k == k]
+        distances = brute_force.squared_distances(vectors, np.array(centres))
+        own, cost = distances.argmin(axis=1), distances.min(axis=1).sum()
+        assert_good_kmeans(vectors, own, k, slack=4)
+        sizes, silhouettes = np.bincount(own), []
+        for to_others, cluster in zip(between, own):
+            totals = np.bincount(own, to_others)
+            a, b = totals[cluster] / max(sizes[cluster] - 1, 1), np.delete(totals / sizes, cluster).min()
+            silhouettes.append((b - a) / max(a, b) if sizes[cluster] > 1 else 0)
+        pairs = [pair for pair in zip(own, labels) if pair[1] is not None]
+        both = sum(map(entropy, zip(*pairs)))
+        scores = float(cost), float(np.mean(silhouettes)), float(2 - 2 * entropy(pairs) / both)
+        expected += [(k, n, centre, int(sizes[n]), *scores) for n, centre in enumerate(centres)]
+    best = max(expected, key=lambda row: row[5])[0]
+    assert_same_rows(rows, [(*row, row[0] == best) for row in expected])
+
+
+def test_equal_points_give_one_cluster_without_scores(spark, tmp_path):
+    (tmp_path / "points.csv").write_text("1,4,0.1\n2,4,0.1\n3,,0.1\n")
+    choose_cluster_count(spark, f"{tmp_path}/points.csv", f"{tmp_path}/out", counts=(3, 2))
+    lines = ["k,cost,silhouette,nmi,is_best", "2,0.0,0.0,,true", "3,0.0,0.0,,false"]
+    assert report_text(tmp_path / "out").splitlines() == lines
+
+
 def test_leftover_points_are_compressed_into_groups_of_two_or_more(spark, folder, points):
     groups = dict(queries.compress_retained_points(spark, folder).collect())
     _, routes = run_sql(folder, queries.ROUTES_SQL)
@@ -161,6 +231,12 @@ def test_bfr_clusters_most_points_tightly(spark, folder, points, query):
     assert_good_bfr(dict(rows), points)
 
 
+def test_bfr_takes_a_dozen_jobs_per_round(spark, folder):
+    before = jobs_started(spark)
+    queries.bfr_clusters(spark, folder)
+    assert jobs_started(spark) - before <= 64
+
+
 def test_every_point_is_in_exactly_one_set_after_each_chunk(spark, awkward_folder):
     stats = sorted(queries.bfr_round_stats(spark, awkward_folder).collect())
     n = len(usable(awkward_folder))

@@ -3,7 +3,6 @@
 import gzip
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from starsift.sources import readers, versioned
@@ -11,7 +10,7 @@ from starsift.sources.reports import write_betweenness_report
 from starsift.sources.schemas import project_fields
 from starsift.sources.versioned import AppendTable, UpsertTable, open_table
 from starsift.sources.writers import write_csv
-from tests.helpers import assert_same_rows, frame, report_text
+from tests.helpers import assert_same_rows, frame, jobs_started, report_text
 
 COUNTS = "key string, n bigint"
 
@@ -43,8 +42,17 @@ def test_a_malformed_json_line_is_named_even_if_a_filter_would_skip_it(spark, tm
 @pytest.mark.parametrize("bad", ["{'user_id': 'b'}", '{"user_id": "b", "unread": NaN}'])
 def test_bad_syntax_within_a_json_object_fails_the_read(spark, tmp_path, bad):
     (tmp_path / "users.json").write_text('{"user_id": "a"}\n' + bad)
-    with pytest.raises(Py4JJavaError, match="(?s)users.json.*Malformed records"):
+    with pytest.raises(ValueError, match="Malformed JSON line in .*users.json") as failure:
         readers.read_users(spark, f"{tmp_path}/users.json").collect()
+    assert bad in str(failure.value)
+
+
+def test_json_text_is_read_once(spark, tmp_path):
+    (tmp_path / "users.json").write_text('{"user_id": "a"}')
+    before = jobs_started(spark)
+    users = readers.read_users(spark, f"{tmp_path}/users.json")
+    assert jobs_started(spark) == before + 1
+    assert not any(name.endswith(".json") for name in users.inputFiles())
 
 
 def test_csv_headers_are_dropped_per_file_however_files_are_split(spark, tmp_path, configure):

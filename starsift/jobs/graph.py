@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.arguments import require_one_of
 from starsift.operators.graph.betweenness import edge_betweenness
-from starsift.operators.graph.communities import STOP_RULES, girvan_newman, list_communities
+from starsift.operators.graph.communities import (
+    STOP_RULES,
+    girvan_newman,
+    list_communities,
+    modularity,
+)
 from starsift.operators.graph.edges import MIN_COMMON, co_rating_counts, similarity_edges
+from starsift.operators.graph.louvain import louvain
 from starsift.plans.checkpoints import materialize
+from starsift.plans.joins import lookup
 from starsift.sources.files import require_apart
 from starsift.sources.readers import read_interactions
 from starsift.sources.reports import write_betweenness_report, write_community_report
@@ -47,3 +54,17 @@ def report_communities(
     communities = list_communities(girvan_newman(edges, stop))
     write_community_report(communities, output)
     return communities.select("community", "members", "n_members", "place", "modularity")
+
+
+def report_large_communities(
+    spark: SparkSession, interactions: str, output: str, min_common: int = MIN_COMMON, seed: int = 0
+) -> DataFrame:
+    """Write communities of high modularity for a user graph that is too large to cut edge by edge."""
+    require_apart(spark, output, interactions)
+    edges = materialize(similarity_edges(read_interactions(spark, interactions), min_common=min_common))
+    members = materialize(louvain(edges, seed=seed))
+    membership = members.select("node", "community")
+    write_community_report(list_communities(membership), output)
+    scores = modularity(edges, membership).select("community", "n_members", "modularity")
+    scored = lookup(members, scores, "community").withColumnRenamed("node", "user_id")
+    return scored.select("user_id", "degree", "community", "n_members", "modularity")

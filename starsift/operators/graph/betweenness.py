@@ -5,8 +5,8 @@ one is copied to several tasks, each with a share of its roots; one with too man
 is searched by joins.
 """
 
+import logging
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +24,8 @@ TASK_WORK = 4_000_000
 COPY_WORK = 50
 MIN_TASK_ROOTS = 200
 
+log = logging.getLogger(__name__)
+
 
 def shortest_path_counts(edges: DataFrame, roots: DataFrame | None = None) -> DataFrame:
     """``root, node, depth, n_paths, parents`` from every vertex, or each ``node`` of ``roots``."""
@@ -45,61 +47,70 @@ def edge_betweenness(edges: DataFrame) -> DataFrame:
 
 
 def approx_edge_betweenness(
-    edges: DataFrame, n_roots: int = 128, tolerance: float = 0.08, seed: int = 0
+    edges: DataFrame, n_roots: int = 128, tolerance: float | None = 0.08, seed: int = 0
 ) -> DataFrame:
-    """``src, dst, approx_betweenness`` from about ``n_roots`` sampled roots per component.
+    """``src, dst, approx_betweenness, n_roots``, from about ``n_roots`` sampled roots per component.
 
-    A component no larger than that is scored exactly. Where the standard errors of a component's
-    edges add up to more than ``tolerance`` of their scores, it is sampled again with four times the
-    roots. Paths are credited toward their far end, so edges do not gain from lying next to a
-    sampled root (after Geisberger, Sanders and Schultes, 2008).
+    A component no larger than that is scored exactly. Without a ``tolerance`` that is all the effort.
+    With one, a component whose edges' standard errors add up to more than that share of their scores
+    gets as many further roots as should close the gap; no root is searched twice. The result tells how
+    many each edge's component got. Paths are credited toward their far end, so edges do not gain from
+    lying next to a sampled root (after Geisberger, Sanders and Schultes, 2008).
     """
     require_at_least(1, n_roots=n_roots)
     edges, vertices = _by_component(edges)
-    settled = []
+    sizes = vertices.groupBy("component").agg(F.count("*").alias("n"))
+    # Each vertex draws a ticket below n. A pass searches the tickets from ``done`` to ``quota``.
+    plan = materialize(sizes.withColumns({"done": F.lit(0), "quota": F.lit(n_roots)}))
+    ticket = F.pmod(F.xxhash64(F.lit(seed), "node"), "n")
+    moments = edges.withColumns({"credit": F.lit(0.0), "square": F.lit(0.0)})
     while True:
-        estimates = _estimate(edges, vertices, n_roots, seed)
-        noisy = materialize(
-            estimates.groupBy("component")
-            .agg((F.sum("error") > tolerance * F.sum("approx_betweenness")).alias("noisy"))
-            .where("noisy")
-        )
-        settled.append(lookup(estimates, noisy, "component", "left_anti"))
-        if not row_count(noisy):
-            return reduce(DataFrame.union, settled).select("src", "dst", "approx_betweenness")
-        edges = materialize(lookup(edges, noisy, "component", "left_semi"))
-        vertices = materialize(lookup(vertices, noisy, "component", "left_semi"))
-        n_roots *= 4
-
-
-def _estimate(edges: DataFrame, vertices: DataFrame, n_roots: int, seed: int) -> DataFrame:
-    """Each edge's estimate and its standard error, from one sample of roots."""
-    n, k = F.col("n_vertices"), F.col("n_sampled")
-    sizes = materialize(vertices.groupBy("component").agg(F.count("*").alias("n_vertices")))
-    drawn = F.pmod(F.xxhash64(F.lit(seed), "node"), n) < n_roots
-    roots = materialize(lookup(vertices, sizes, "component").where(drawn))
-    samples = roots.groupBy("component", "n_vertices").agg(F.count("*").alias("n_sampled"))
-
+        drawn = materialize(lookup(vertices, plan, "component").where(ticket < F.col("quota")))
+        moments = _add_moments(moments, drawn.where(ticket >= F.col("done")))
+        samples = plan.join(drawn.groupBy("component").agg(F.count("*").alias("k")), "component", "left")
+        estimates = _estimates(lookup(moments, materialize(samples.fillna({"k": 0})), "component"))
+        log.info("Betweenness is estimated from %d roots", row_count(drawn))
+        if tolerance is not None:
+            unfinished = F.count_if(F.col("quota") > F.col("done"))
+            plan, stats = measure(_next_plan(estimates, tolerance), unfinished=unfinished)
+        if tolerance is None or not stats["unfinished"]:
+            return estimates.select("src", "dst", "approx_betweenness", F.col("k").alias("n_roots"))
+
+
+def _add_moments(moments: DataFrame, roots: DataFrame) -> DataFrame:
     schema = "src {id}, dst {id}, credit double, square double"
+    found = _search(moments, roots, tasks.far_end_moments, frontier.far_end_moments, schema)
     # Decimal sums do not depend on the order in which tasks finish.
     exact_sum = F.sum(F.col("credit").cast("decimal(38, 12)")).cast("double")
-    moments = (
-        _search(edges, roots, tasks.far_end_moments, frontier.far_end_moments, schema)
+    return materialize(
+        moments.unionByName(found, allowMissingColumns=True)
         .groupBy("src", "dst")
-        .agg(exact_sum.alias("credit"), F.sum("square").alias("square"))
+        .agg(
+            F.max("component").alias("component"),
+            exact_sum.alias("credit"),
+            F.sum("square").alias("square"),
+        )
     )
-    credit, square = F.col("credit"), F.col("square")
+
+
+def _estimates(moments: DataFrame) -> DataFrame:
+    """Add each edge's estimate and its standard ``error``, from ``k`` of ``n`` roots."""
+    n, k, credit, square = map(F.col, ("n", "k", "credit", "square"))
     variance = F.greatest(square - credit**2 / k, F.lit(0)) / (k - 1)
-    error = F.when(k > 1, F.sqrt(variance * n * (n - k) / k)).otherwise(float("inf"))
+    error = F.when(k > 1, F.sqrt(variance * n * (n - k) / k))
     # Far-end credits leave out the one pair that the edge itself joins.
-    estimate = 1 + F.coalesce(credit * n / k, F.lit(0))
-    return materialize(
-        lookup(edges, samples, "component", "left")
-        .join(moments, ["src", "dst"], "left")
-        .fillna(0, ["credit", "square"])
-        .withColumns({"approx_betweenness": estimate, "error": error})
-        .select("component", "src", "dst", "approx_betweenness", "error")
-    )
+    estimate = 1 + F.when(k > 0, credit * n / k).otherwise(0)
+    return moments.withColumns({"approx_betweenness": estimate, "error": error})
+
+
+def _next_plan(estimates: DataFrame, tolerance: float) -> DataFrame:
+    """The squared error of ``k`` roots is proportional to ``1 / k - 1 / n``; aim a little lower."""
+    n, k, quota = map(F.col, ("n", "k", "quota"))
+    allowed, error = tolerance * F.sum("approx_betweenness"), F.sum("error")
+    needed = 1 / (1 / n + (1 / k - 1 / n) * 0.8 * (allowed / error) ** 2)
+    more = F.when(k < 2, 3 * quota).when(error > allowed, F.ceil(needed) - k).otherwise(0)
+    planned = estimates.groupBy("component", "n", "k", "quota").agg(more.alias("more"))
+    return planned.select("component", "n", quota.alias("done"), (quota + F.col("more")).alias("quota"))
 
 
 def _by_component(edges: DataFrame, roots: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

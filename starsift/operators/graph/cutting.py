@@ -18,6 +18,7 @@ from starsift.plans.tasks import ship_with_tasks
 ship_with_tasks(__name__)
 
 TIE_TOLERANCE = 1e-9
+_EDGE_ORDER = [("src", "ascending"), ("dst", "ascending")]
 
 
 def ties_with(score, top):
@@ -26,11 +27,52 @@ def ties_with(score, top):
 
 
 def turn_value(top):
-    """The negated score, rounded to 31 bits so that tied pieces agree; for numbers and columns."""
-    spread = top * (2.0**22 + 1)
+    """The negated score without the last bits, which are rounding noise; for numbers and columns."""
+    spread = top * (2.0**12 + 1)
     return (spread - top) - spread
 
 
+def score_share(rows: pa.Table) -> pa.Table:
+    """``piece, edge_no, credit`` from one ``share`` of a piece's roots, its edges taken in order."""
+    ids, src, dst = number_ends(rows.sort_by(_EDGE_ORDER))
+    block = Block(src, dst, len(ids))
+    credits = block.total_credits(np.arange(rows["share"][0].as_py(), len(ids), rows["shares"][0].as_py()))
+    return pa.table({"piece": rows["piece"], "edge_no": np.arange(len(rows)), "credit": credits})
+
+
+def cut_scored_piece(rows: pa.Table, credits: pa.Table) -> pa.Table:
+    """One cut of one piece, given the summed ``score_share`` rows of its living edges.
+
+    Edges that stay within a part come back with that as their ``piece``. The removed ones also come
+    as rows of the schedule, which have a null ``piece``.
+    """
+    rows = rows.sort_by(_EDGE_ORDER)
+    ids, src, dst = number_ends(rows)
+    alive, degree = rows["alive"].to_numpy().copy(), np.zeros(len(ids))
+    degree[src], degree[dst] = rows["src_degree"], rows["dst_degree"]
+    score = credits.sort_by("edge_no")["credit"].to_numpy() / 2
+    removed = np.flatnonzero(alive)[ties_with(score, score.max())]
+    alive[removed] = False
+    part = label_pieces(src[alive], dst[alive], len(ids))
+    n_split, gain = _effects(np.zeros_like(part), part, src, dst, degree, rows["graph_edges"].to_numpy())
+    turn = _next_turn(rows["last_turn"][0].as_py(), score.max())
+
+    inner, is_first = part[src] == part[dst], np.arange(len(removed)) == 0
+    owner = part[src[inner]]
+    left = {name: rows[name].filter(inner) for name in rows.column_names} | {
+        "piece": ids.take(owner),
+        "last_turn": pa.repeat(list(turn), len(owner)),
+        "n_edges": np.bincount(owner)[owner],
+    }
+    cuts = {name: rows[name].take(removed) for name in ("src", "dst", "component")} | {
+        "turn": pa.repeat(list(turn), len(removed)),
+        "top": np.full(len(removed), score.max()),
+        "n_split": n_split[0] * is_first,
+        "gain": gain[0] * is_first,
+    }
+    return pa.concat_tables([pa.table(left), pa.table(cuts)], promote_options="default")
+
+
 def cut_pieces(rows: pa.Table, patience: int | None) -> Iterator[dict]:
     """Cut until no edge is left and describe every edge's removal.
 
@@ -87,7 +129,7 @@ def cut_pieces(rows: pa.Table, patience: int | None) -> Iterator[dict]:
 
 def _next_turn(last_turn: tuple, top: float) -> tuple:
     value = float(turn_value(top))
-    return (*(earlier for earlier in last_turn if earlier >= value), value)
+    return (*(earlier for earlier in last_turn if ties_with(-value, -earlier)), value)
 
 
 def _effects(piece, part, src, dst, degree, graph_edges) -> tuple[np.ndarray, np.ndarray]:

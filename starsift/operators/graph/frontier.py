@@ -1,21 +1,46 @@
-"""Breadth-first search as a loop of joins, for components whose edges do not fit one task."""
+"""Breadth-first search as a loop of joins, for components whose edges do not fit one task.
 
-from collections.abc import Iterator
-from functools import reduce
+A search stores up to a row per root and edge, so the roots go in waves. Only a wave's result is kept,
+and sums are carried from wave to wave.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.graph.blocks import path_weights
 from starsift.operators.graph.edges import arcs
-from starsift.plans.checkpoints import materialize, row_count
-from starsift.plans.joins import lookup
+from starsift.plans.checkpoints import discard, materialize, row_count, store_result_only
+from starsift.plans.joins import expand, lookup
+from starsift.plans.ordering import number_rows
 
 CELL = ["root", "node"]
+WAVE_ROWS = 2_000_000_000
 
 
 def path_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
     """``root, node, depth, n_paths, parents`` for everything that the roots reach."""
+    return _listed(_path_counts, edges, roots)
+
+
+def root_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """``root, src, dst, credit`` for every edge on a shortest path from a root."""
+    return _listed(_root_credits, edges, roots)
+
+
+def summed_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """``src, dst, credit`` with the credits of all roots added up."""
+    return _moments(edges, roots, toward_far_end=False).drop("square")
+
+
+def far_end_moments(edges: DataFrame, roots: DataFrame) -> DataFrame:
+    """``src, dst, credit, square``: the sum and the sum of squares of the far-end credits."""
+    return _moments(edges, roots, toward_far_end=True)
+
+
+def _path_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
     no_parents = F.slice(F.array("node"), 1, 0).alias("parents")
     found = [_start(roots).select(*CELL, F.lit(0).alias("depth"), "n_paths", no_parents)]
     for depth, (steps, _) in enumerate(_levels(edges, roots), start=1):
@@ -29,8 +54,8 @@ def path_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def root_credits(edges: DataFrame, roots: DataFrame, toward_far_end: bool = False) -> DataFrame:
-    """``root, src, dst, credit``, passed back level by level from the deepest."""
+def _root_credits(edges: DataFrame, roots: DataFrame, toward_far_end: bool = False) -> DataFrame:
+    """Credits are passed back level by level from the deepest."""
     found = []
     received = _start(roots).limit(0).toDF(*CELL, "received")
     for depth, (steps, cells) in reversed(list(enumerate(_levels(edges, roots), start=1))):
@@ -54,15 +79,29 @@ def root_credits(edges: DataFrame, roots: DataFrame, toward_far_end: bool = Fals
     return reduce(DataFrame.union, found)
 
 
-def summed_credits(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """``src, dst, credit`` rows that add up to each edge's total."""
-    return root_credits(edges, roots).drop("root")
+def _waves(edges: DataFrame, roots: DataFrame) -> Iterator[DataFrame]:
+    numbered, size = number_rows(roots, ["node"]), max(WAVE_ROWS // row_count(edges), 1)
+    for first in range(0, row_count(numbered), size):
+        yield numbered.where(F.col("row_no").between(first, first + size - 1)).select("node")
 
 
-def far_end_moments(edges: DataFrame, roots: DataFrame) -> DataFrame:
-    """``src, dst, credit, square`` rows that add up to the moments of the far-end credits."""
-    credits = root_credits(edges, roots, toward_far_end=True)
-    return credits.drop("root").withColumn("square", F.pow("credit", 2))
+def _listed(search: Callable, edges: DataFrame, roots: DataFrame) -> DataFrame:
+    searches = (partial(search, edges, wave) for wave in _waves(edges, roots))
+    return reduce(DataFrame.union, [store_result_only(edges.sparkSession, s) for s in searches])
+
+
+def _moments(edges: DataFrame, roots: DataFrame, toward_far_end: bool) -> DataFrame:
+    def add(totals: DataFrame | None, wave: DataFrame) -> DataFrame:
+        credits = _root_credits(edges, wave, toward_far_end).drop("root")
+        rows = credits.withColumn("square", F.pow("credit", 2))
+        sums = (rows if totals is None else rows.union(totals)).groupBy("src", "dst")
+        return sums.sum("credit", "square").toDF(*rows.columns)
+
+    totals = None
+    for wave in _waves(edges, roots):
+        outdated, totals = totals, store_result_only(edges.sparkSession, partial(add, totals, wave))
+        discard(outdated)
+    return totals
 
 
 def _start(roots: DataFrame) -> DataFrame:
@@ -74,7 +113,7 @@ def _levels(edges: DataFrame, roots: DataFrame) -> Iterator[tuple[DataFrame, Dat
     onward = arcs(edges).toDF("parent", "node")
     previous = frontier = materialize(_start(roots))
     while True:
-        reached = lookup(onward, frontier.toDF("root", "parent", "parent_paths"), "parent")
+        reached = expand(onward, frontier.toDF("root", "parent", "parent_paths"), "parent")
         # Edges are undirected, so a neighbour seen earlier is on one of the last two levels.
         seen = frontier.union(previous).select(*CELL)
         steps = materialize(reached.join(seen, CELL, "left_anti"))

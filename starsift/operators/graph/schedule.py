@@ -3,23 +3,27 @@
 A schedule has the columns of ``SCHEDULE``. Rows with a ``src`` are the edges; ``cutting`` explains
 their ``turn``. Added up over a turn, ``n_split`` is the number of new communities and ``gain`` the
 change of ``4 m² × modularity``, an exact integer.
+
+Tasks cut small pieces to the end. A larger piece takes one query per cut, in which tasks share its
+roots, and a piece that fits no task is scored by joins. All three give the same schedule.
 """
 
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.operators.graph.betweenness import edge_betweenness
+from starsift.functions.numbers import is_finite
+from starsift.operators.graph import betweenness, cutting
 from starsift.operators.graph.components import connected_components
 from starsift.operators.graph.cutting import cut_pieces, ties_with, turn_value
 from starsift.operators.graph.edges import degrees
-from starsift.plans.checkpoints import materialize, measure, row_count
-from starsift.plans.joins import lookup, lookup_ends
+from starsift.plans.checkpoints import discard, materialize, measure, row_count, store_result_only
+from starsift.plans.joins import lookup, lookup_ends, with_group_size
 from starsift.plans.tasks import task_count
 
 SCHEDULE = (
@@ -27,10 +31,13 @@ SCHEDULE = (
     "n_split bigint, gain bigint"
 )
 # Beyond this size, scoring a piece once takes longer in one task than spread over the cluster.
-MAX_PIECE_EDGES = 20_000
+MAX_PIECE_EDGES = 5_000
 # Work is counted in squared edges, plus a fixed amount for handling each edge.
 TASK_WORK = 400_000
 EDGE_WORK = 100
+# Scores are compared within cells of this relative width, a thousand times the tolerance.
+_CELL_WIDTH = 1e-6
+_MAX_OPEN_TABLES = 32
 
 
 class UncutGraph(NamedTuple):
@@ -73,35 +80,138 @@ def cut_schedule(pieces: DataFrame, patience: int | None = None) -> DataFrame:
 
     With ``patience`` the schedule is only complete before the earliest ``pending`` turn.
     """
-    found, losses = [], []
+    size, fits = F.col("n_edges"), F.col("n_edges") <= MAX_PIECE_EDGES
+    sizes = pieces.groupBy("piece").agg(F.count("*").alias("n_edges"))
+    sizes, stats = measure(sizes, **_workload(weight=size))
+    if not stats["large_work"]:
+        return _tie_turns(materialize(_cut_in_tasks(pieces, stats["small_work"], patience)))
+
+    pieces = lookup(pieces, sizes, "piece").select(*pieces.columns, size)
+    found, tables, losses, all_late = [], [], [], False
     while True:
-        fits = F.col("count") <= MAX_PIECE_EDGES
-        sizes, stats = measure(
-            pieces.groupBy("piece").count(),
-            work=F.sum(F.when(fits, F.col("count") * (F.col("count") + EDGE_WORK))),
-            n_large=F.count_if(~fits),
+        if stats["small_work"]:
+            tables.append(materialize(_cut_in_tasks(pieces.where(fits), stats["small_work"], patience)))
+            found.append(tables[-1])
+        if patience and (stats["small_work"] or stats.get("n_lowering")):
+            losses = _earliest_losses(reduce(DataFrame.union, found[-2:]), losses, patience)
+        large = pieces.where(~fits)
+        if not stats["large_work"] or all_late:
+            return _tie_turns(materialize(reduce(DataFrame.union, [*found, _as_pending(large)])))
+
+        is_late = F.col("last_turn") > F.lit(losses[-1]) if len(losses) == patience else F.lit(False)
+        step, stats = measure(
+            _cut_large(large, stats["largest"], stats["large_work"]),
+            n_lowering=F.count_if(F.col("gain") < 0),
+            n_early=F.count_if(~fits & ~is_late),
+            **_workload(weight=F.lit(1)),
         )
-        if not stats["n_large"]:
-            found.append(_cut_in_tasks(pieces, stats["work"], patience))
-            return materialize(reduce(DataFrame.unionByName, found))
-        small = lookup(pieces, sizes.where(~fits), "piece", "left_anti")
-        large = materialize(lookup(pieces, sizes.where(~fits), "piece", "left_semi"))
-        cuts, pieces = _cut_once(large, deadline=losses[-1] if len(losses) == patience else None)
-        found.append(materialize(cuts.unionByName(_cut_in_tasks(small, stats["work"], patience))))
-        if patience:
-            lowering = found[-1].groupBy("turn").agg(F.sum("gain").alias("gain")).where("gain < 0")
-            earliest = {tuple(row.turn) for row in lowering.orderBy("turn").take(patience)}
-            losses = sorted(earliest.union(losses))[:patience]
-
-
-def _cut_in_tasks(pieces: DataFrame, work: int | None, patience: int | None) -> DataFrame:
+        if len(found) >= _MAX_OPEN_TABLES:
+            found = [materialize(reduce(DataFrame.union, found).hint("rebalance"))]
+            while tables:
+                discard(tables.pop())
+            tables += found
+        tables.append(step)
+        found.append(_as_schedule(step.where(F.isnull("piece")), pending=False))
+        pieces, all_late = step.dropna(subset="piece").select(*pieces.columns), not stats["n_early"]
+
+
+def _workload(weight: Column) -> dict[str, Column]:
+    """Aggregates over rows that each stand for ``weight`` edges of a piece of ``n_edges``."""
+    size = F.col("n_edges")
+    work = weight * (size + EDGE_WORK).cast("double")
+    return {
+        "small_work": F.sum(F.when(size <= MAX_PIECE_EDGES, work)),
+        "large_work": F.sum(F.when(size > MAX_PIECE_EDGES, work)),
+        "largest": F.max(size),
+    }
+
+
+def _earliest_losses(cuts: DataFrame, known: list[list[float]], n: int) -> list[list[float]]:
+    lowering = cuts.groupBy("turn").agg(F.sum("gain").alias("gain")).where("gain < 0")
+    turns = [row.turn for row in lowering.orderBy("turn").take(n)]
+    return sorted([*known, *(turn for turn in turns if turn not in known)])[:n]
+
+
+def _as_schedule(rows: DataFrame, pending: bool) -> DataFrame:
+    marked = rows.withColumn("pending", F.lit(pending))
+    return marked.select("src", "dst", "component", "turn", "pending", "top", "n_split", "gain")
+
+
+def _as_pending(pieces: DataFrame) -> DataFrame:
+    """Living edges, with the earliest turn at which their piece could be cut next."""
+    turn = F.array_append("last_turn", float("-inf"))
+    columns = {"turn": turn, "top": F.lit(0.0), "n_split": F.lit(0), "gain": F.lit(0)}
+    return _as_schedule(pieces.where("alive").withColumns(columns), pending=True)
+
+
+def _tie_turns(schedule: DataFrame) -> DataFrame:
+    """Give the scores of different pieces one value where they lie within the tolerance.
+
+    From the highest score down, each either ties with the last one that led a round, or leads the next.
+    A cell of scores also sees the cell above, where the leader of its first scores may be.
+    """
+    scores = schedule.select((-F.element_at("turn", -1)).alias("score")).where(is_finite("score"))
+    own_cell = F.floor(F.log("score") / _CELL_WIDTH)
+    seen = scores.select("score", F.explode(F.array(own_cell, own_cell - 1)).alias("cell"))
+    cells = seen.groupBy("cell").agg(F.sort_array(F.collect_set("score"), asc=False).alias("scores"))
+
+    def lead(leaders: Column, score: Column) -> Column:
+        is_tied = ties_with(score, F.element_at(leaders, -1))
+        return F.when(is_tied, leaders).otherwise(F.array_append(leaders, score))
+
+    leaders = F.aggregate("scores", F.slice("scores", 1, 1), lead).alias("leaders")
+    leader = F.array_min(F.filter("leaders", lambda higher: higher >= F.col("score")))
+    led = cells.select("*", leaders).select("*", F.explode("scores").alias("score"))
+    raised = led.where((own_cell == F.col("cell")) & (leader != F.col("score")))
+    raised = materialize(raised.select(-F.col("score"), -leader).toDF("value", "tied"))
+    if not row_count(raised):
+        return schedule
+
+    steps = schedule.select("turn").distinct().select("turn", F.posexplode("turn").alias("at", "value"))
+    step = F.struct("at", F.coalesce("tied", "value").alias("value"))
+    turns = lookup(steps, raised, "value", "left").groupBy("turn")
+    turns = turns.agg(F.sort_array(F.collect_list(step))["value"].alias("tied"))
+    waited_for = F.filter(
+        "tied", lambda value, at: value == F.array_max(F.slice("tied", at + 1, F.size("tied")))
+    )
+    tied = lookup(schedule, materialize(turns), "turn").withColumn("turn", waited_for)
+    return materialize(tied.select(*schedule.columns))
+
+
+def _cut_large(pieces: DataFrame, largest: int, work: float) -> DataFrame:
+    """One cut in every piece: the edges left in pieces, and schedule rows with a null ``piece``."""
+    if largest > betweenness.MAX_TASK_EDGES:
+        return store_result_only(pieces.sparkSession, partial(_cut_by_joins, pieces))
+    id_type = pieces.schema["src"].dataType.simpleString()
+    n_tasks = task_count(pieces.sparkSession, work, TASK_WORK)
+    size = F.col("n_edges").cast("double")
+    # A piece has more vertices than the root of its edges, so no share is without roots.
+    shares = F.ceil(F.least(n_tasks * size * size / work, F.sqrt(size))).cast("int")
+    credits = (
+        pieces.where("alive")
+        .select("piece", "src", "dst", shares.alias("shares"))
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .withColumn("task", (F.pmod(F.hash("piece"), F.lit(n_tasks)) + F.col("share")) % n_tasks)
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "piece", "share")
+        .applyInArrow(cutting.score_share, f"piece {id_type}, edge_no bigint, credit double")
+        .groupBy("piece", "edge_no")
+        .agg(F.sum("credit").alias("credit"))
+    )
+    effects = StructType.fromDDL("turn array<double>, top double, n_split bigint, gain bigint")
+    schema = StructType([*pieces.schema, *effects]).toNullable()
+    scored = pieces.groupBy("piece").cogroup(credits.groupBy("piece"))
+    return scored.applyInArrow(cutting.cut_scored_piece, schema)
+
+
+def _cut_in_tasks(pieces: DataFrame, work: float | None, patience: int | None) -> DataFrame:
     schema = StructType.fromDDL(SCHEDULE.format(id=pieces.schema["src"].dataType.simpleString()))
     arrow_schema = to_arrow_schema(schema)
 
     def cut_group(rows: pa.Table) -> pa.Table:
         return pa.Table.from_pylist(list(cut_pieces(rows, patience)), arrow_schema)
 
-    n_groups = (work or 0) // TASK_WORK + 1
+    n_groups = int(work or 0) // TASK_WORK + 1
     return (
         pieces.withColumn("group", F.pmod(F.xxhash64("piece"), F.lit(n_groups)))
         .repartition(task_count(pieces.sparkSession, work or 0, TASK_WORK), "group")
@@ -110,11 +220,9 @@ def _cut_in_tasks(pieces: DataFrame, work: int | None, patience: int | None) ->
     )
 
 
-def _cut_once(pieces: DataFrame, deadline: tuple | None) -> tuple[DataFrame, DataFrame]:
-    """Make one cut in every piece; return its schedule rows and the pieces that are left."""
-    marked = _mark_top_edges(pieces, deadline)
-    waiting = marked.where(F.col("pending") & F.col("alive"))
-    active = marked.where(~F.col("pending")).withColumn("alive", F.col("alive") & ~F.col("removed"))
+def _cut_by_joins(pieces: DataFrame) -> DataFrame:
+    marked = _mark_top_edges(pieces.drop("n_edges"))
+    active = marked.withColumn("alive", F.col("alive") & ~F.col("removed"))
     vertices = active.selectExpr(
         "stack(2, src, src_degree, dst, dst_degree) AS (node, degree)", "piece", "component", "turn"
     ).distinct()
@@ -134,33 +242,22 @@ def _cut_once(pieces: DataFrame, deadline: tuple | None) -> tuple[DataFrame, Dat
         .drop("piece")
     )
     losses = moved.where(severed).selectExpr("component", "turn", "-4 * graph_edges AS gain")
-    edge_columns = "src", "dst", "component", "turn", "pending", "top"
-    cuts = (
-        moved.where("removed")
-        .select(*edge_columns)
-        .union(waiting.select(*edge_columns))
-        .unionByName(splits, allowMissingColumns=True)
-        .unionByName(losses, allowMissingColumns=True)
-        .fillna({"pending": False, "n_split": 0, "gain": 0})
-    )
-    left = moved.where(~severed).withColumns(
-        {"piece": F.col("src_part"), "last_turn": F.col("turn")}
-    )
-    return cuts, left.select(*pieces.columns)
+    left = moved.where(~severed).withColumns({"piece": F.col("src_part"), "last_turn": F.col("turn")})
+    parts = [
+        with_group_size(left, "piece", "n_edges").select(*pieces.columns),
+        moved.where("removed").select("src", "dst", "component", "turn", "top"),
+        splits,
+        losses,
+    ]
+    step = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    return step.fillna({"n_split": 0, "gain": 0})
 
 
-def _mark_top_edges(pieces: DataFrame, deadline: tuple | None) -> DataFrame:
-    scores = edge_betweenness(pieces.where("alive").select("src", "dst"))
+def _mark_top_edges(pieces: DataFrame) -> DataFrame:
+    scores = betweenness.edge_betweenness(pieces.where("alive").select("src", "dst"))
     scored = materialize(pieces.join(scores, ["src", "dst"], "left").fillna(0, ["betweenness"]))
     tops = materialize(scored.groupBy("piece").agg(F.max("betweenness").alias("top")))
     value = turn_value(F.col("top"))
-    turn = F.array_append(F.filter("last_turn", lambda earlier: earlier >= value), value)
-    return materialize(
-        lookup(scored, tops, "piece").withColumns(
-            {
-                "turn": turn,
-                "removed": ties_with(F.col("betweenness"), F.col("top")),
-                "pending": F.lit(False) if deadline is None else turn > F.lit(list(deadline)),
-            }
-        )
-    )
+    turn = F.array_append(F.filter("last_turn", lambda earlier: ties_with(-value, -earlier)), value)
+    removed = ties_with(F.col("betweenness"), F.col("top"))
+    return materialize(lookup(scored, tops, "piece").withColumns({"turn": turn, "removed": removed}))

@@ -77,7 +77,7 @@ def edge_betweenness(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_edge_betweenness(spark: SparkSession, folder: str) -> DataFrame:
     """The betweenness of every edge, estimated from sampled roots."""
-    return betweenness.approx_edge_betweenness(_edges(spark, folder))
+    return betweenness.approx_edge_betweenness(_edges(spark, folder)).drop("n_roots")
 
 
 def remove_top_edges(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +85,12 @@ def remove_top_edges(spark: SparkSession, folder: str) -> DataFrame:
     return communities.remove_top_edges(betweenness.edge_betweenness(_edges(spark, folder)))
 
 
+def large_graph_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's community in the dense graph of the ratings, also written as member lists."""
+    output = fresh_path(spark, "communities")
+    return jobs.report_large_communities(spark, table_path(folder, "ratings"), output)
+
+
 def detect_communities(spark: SparkSession, folder: str) -> DataFrame:
     """The communities at the first peak of modularity, also written as member lists."""
     output = fresh_path(spark, "communities")

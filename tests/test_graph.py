@@ -5,11 +5,13 @@ from itertools import combinations
 
 import pytest
 
-from starsift.jobs.graph import report_betweenness, report_communities
-from starsift.operators.graph import betweenness, communities, components, schedule
+from starsift.jobs.graph import report_betweenness, report_communities, report_large_communities
+from starsift.operators.graph import betweenness, communities, components, frontier, schedule
+from starsift.operators.graph.blocks import Block
+from starsift.operators.graph.louvain import louvain
 from starsift.queries import graph as queries
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, report_text, run_sql
+from tests.helpers import assert_same_rows, frame, jobs_started, report_text, run_sql
 
 EDGES = "src string, dst string"
 TWO_TRIANGLES = [tuple(edge) for edge in "ab ac bc cd de df ef".split()]
@@ -83,6 +85,7 @@ def any_route(request, monkeypatch):
         monkeypatch.setattr(betweenness, "MIN_TASK_ROOTS", 2)
     if request.param == "joins":
         monkeypatch.setattr(betweenness, "MAX_TASK_EDGES", 8)
+        monkeypatch.setattr(frontier, "WAVE_ROWS", 240)
 
 
 def test_searches_match_their_definitions(spark, any_route):
@@ -94,7 +97,7 @@ def test_searches_match_their_definitions(spark, any_route):
     assert_same_rows(betweenness.edge_credits(df), keyed_rows(brute_force.credits(edges)))
     scores = keyed_rows(brute_force.betweenness(edges))
     assert_same_rows(betweenness.edge_betweenness(df), scores)
-    assert_same_rows(betweenness.approx_edge_betweenness(df, n_roots=14), scores)
+    assert_same_rows(betweenness.approx_edge_betweenness(df, n_roots=14).drop("n_roots"), scores)
 
 
 @pytest.mark.parametrize("shape", ["hub", "chain of circles", "random"])
@@ -115,7 +118,23 @@ def test_sampled_betweenness_is_close_and_repeatable(spark, shape):
     for edge in sorted(exact, key=exact.get)[-10:]:
         assert estimate[edge] == pytest.approx(exact[edge], rel=0.4)
     again = betweenness.approx_edge_betweenness(frame(spark, edges[::-1], EDGES))
-    assert_same_rows(again, keyed_rows(estimate))
+    assert_same_rows(again.drop("n_roots"), keyed_rows(estimate))
+
+
+def test_effort_can_be_fixed_and_no_root_is_searched_twice(spark, monkeypatch):
+    searched, search = [], betweenness._search
+
+    def recording(edges, roots, *routines):
+        searched.extend(row.node for row in roots.collect())
+        return search(edges, roots, *routines)
+
+    monkeypatch.setattr(betweenness, "_search", recording)
+    df = frame(spark, random_graph(0, 600, 1500), EDGES)
+    fixed = betweenness.approx_edge_betweenness(df, n_roots=40, tolerance=None).first().n_roots
+    assert fixed == len(searched) < 60
+    searched.clear()
+    grown = betweenness.approx_edge_betweenness(df, n_roots=40).first().n_roots
+    assert fixed < grown == len(searched) == len(set(searched))
 
 
 def test_components_are_found_across_small_blocks(spark, at_scale, monkeypatch):
@@ -145,9 +164,39 @@ def test_a_run_goes_on_when_tasks_paused_too_early(spark, monkeypatch):
     assert_same_rows(communities.cut_trace(frame(spark, edges, EDGES)), trace_rows(rounds))
 
 
-@pytest.mark.parametrize("stop, largest", [("global", 6), ("first_drop", 2)])
-def test_pieces_too_large_for_a_task_are_cut_by_spark_jobs(spark, monkeypatch, stop, largest):
+@pytest.mark.parametrize("gap, n_removed", [(5e-10, [2, 12]), (2e-9, [1, 1, 6, 6])])
+def test_scores_of_different_pieces_tie_within_the_tolerance(spark, monkeypatch, gap, n_removed):
+    exact = Block.total_credits
+
+    def lower_in_the_second_piece(block, roots):
+        return sum(exact(block, roots[at : at + 1]) * (1 - gap * (root >= 6)) for at, root in enumerate(roots))
+
+    monkeypatch.setattr(Block, "total_credits", lower_in_the_second_piece)
+    df = frame(spark, TWO_TRIANGLES + renamed(TWO_TRIANGLES, "x"), EDGES)
+    assert [row.n_removed for row in sorted(communities.cut_trace(df, "global").collect())] == n_removed
+
+
+def test_tasks_share_the_roots_of_a_large_piece_in_a_few_jobs_per_cut(spark, monkeypatch):
+    monkeypatch.setattr(schedule, "MAX_PIECE_EDGES", 25)
+    monkeypatch.setattr(schedule, "TASK_WORK", 2_000)
+    monkeypatch.setattr(schedule, "_MAX_OPEN_TABLES", 4)
+    cuts, cut_large = [], schedule._cut_large
+
+    def recording(*arguments):
+        cuts.append(jobs_started(spark))
+        return cut_large(*arguments)
+
+    monkeypatch.setattr(schedule, "_cut_large", recording)
+    edges = mixed_graph(0) + random_graph(7, 16, 36, "w")
+    trace = communities.cut_trace(frame(spark, edges, EDGES), stop="global")
+    assert_same_rows(trace, trace_rows(brute_force.division(edges)))
+    assert len(cuts) > 4 and cuts[-1] - cuts[0] <= 7 * (len(cuts) - 1)
+
+
+@pytest.mark.parametrize("stop, largest, in_task", [("global", 6, 8), ("first_drop", 2, 100)])
+def test_pieces_too_large_for_a_task_are_cut_by_spark_jobs(spark, monkeypatch, stop, largest, in_task):
     monkeypatch.setattr(schedule, "MAX_PIECE_EDGES", largest)
+    monkeypatch.setattr(betweenness, "MAX_TASK_EDGES", in_task)
     monkeypatch.setattr(communities, "PATIENCE", 1)
     edges = TWO_TRIANGLES + [("a", "f"), ("f", "g"), ("e", "g"), ("g", "h")] + renamed(SQUARE, "s")
     rounds = list(brute_force.division(edges))
@@ -178,6 +227,26 @@ def test_reports_of_two_triangles_and_a_bridge(spark, tmp_path):
     assert report_text(output) == ""
 
 
+@pytest.mark.parametrize("n_circles, n_bridges", [(4, 500), (30, 900)])
+def test_louvain_reaches_the_modularity_of_planted_circles(spark, n_circles, n_bridges):
+    edges = [edge for n in range(n_circles) for edge in random_graph(n, 40, 250, f"c{n:02}_")]
+    nodes, rng = sorted(brute_force.neighbours(edges)), random.Random(0)
+    bridges = {tuple(sorted(rng.sample(nodes, 2))) for _ in range(n_bridges)}
+    edges = sorted({*edges, *bridges, *((node, "hub") for node in nodes)})
+    labels = dict(louvain(frame(spark, edges, EDGES)).select("node", "community").collect())
+    planted = brute_force.modularity(edges, {node: node[:3] for node in labels})
+    assert brute_force.modularity(edges, labels) >= planted - 0.02
+    assert labels == brute_force.components([(a, b) for a, b in edges if labels[a] == labels[b]], labels)
+
+
+def test_large_graph_report_of_two_triangles_and_a_bridge(spark, tmp_path):
+    lines = ["user,business", *[f"{end},{a}{b}" for a, b in TWO_TRIANGLES for end in (a, b)]]
+    (tmp_path / "rated.csv").write_text("\n".join(lines))
+    found = report_large_communities(spark, f"{tmp_path}/rated.csv", f"{tmp_path}/out", min_common=1)
+    assert report_text(tmp_path / "out") == "'a', 'b', 'c'\n'd', 'e', 'f'\n"
+    assert_same_rows(found, [(n, 2 + (n in "cd"), "ad"[n >= "d"], 3, 5 / 14) for n in "abcdef"])
+
+
 def test_user_graph_searches(spark, folder, user_graph):
     assert_same_rows(queries.shortest_path_counts(spark, folder), path_rows(user_graph))
     credits = keyed_rows(brute_force.credits(user_graph))

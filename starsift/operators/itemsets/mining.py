@@ -19,7 +19,7 @@ from starsift.arguments import require_at_least
 from starsift.functions.numbers import constants
 from starsift.operators.itemsets.bitmaps import mine_branches
 from starsift.plans.checkpoints import materialize, measure
-from starsift.plans.joins import lookup
+from starsift.plans.joins import expand, fits_broadcast, lookup
 from starsift.plans.overlap import find_overlaps, overlap_pairs
 from starsift.plans.tasks import task_count
 
@@ -38,14 +38,14 @@ def frequent_items(baskets: DataFrame, support: int) -> DataFrame:
 
 
 def frequent_pairs(
-    baskets: DataFrame, support: int, scope: Sequence[str] = (), focus: DataFrame | None = None
+    baskets: DataFrame, support: int, scope: Sequence[str] = (), added: DataFrame | None = None
 ) -> DataFrame:
     """``item_a < item_b, support`` of stored baskets, within each value of the ``scope`` columns.
 
-    With ``focus``, only the pairs that hold one of its distinct ``item`` values.
+    With ``added``, some of the baskets' rows, pairs that those rows do not count for may be left out.
     """
-    nodes = None if focus is None else focus.select(F.col("item").alias("node"))
-    pairs = overlap_pairs(_as_links(baskets, scope), support, scope, nodes)
+    news = None if added is None else _as_links(added, scope)
+    pairs = overlap_pairs(_as_links(baskets, scope), support, scope, news)
     return pairs.toDF(*scope, "item_a", "item_b", "support")
 
 
@@ -119,7 +119,8 @@ def _size_children(pairs: DataFrame, child: list[str]) -> tuple[DataFrame, dict]
 def _project(rows: DataFrame, pairs: DataFrame, chosen: DataFrame, child: list[str]) -> DataFrame:
     """The rows of chosen child branches: the baskets of their newest item, cut to its partners."""
     partners = lookup(pairs, chosen, child, "left_semi").select(*child, "item")
-    probes = lookup(rows.withColumnRenamed("item", child[-1]), partners, child)
+    join = lookup if fits_broadcast(partners) else expand
+    probes = join(rows.withColumnRenamed("item", child[-1]), partners, child)
     return probes.join(rows, [*child[:-1], "basket", "item"], "left_semi")
 
 

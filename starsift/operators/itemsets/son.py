@@ -9,11 +9,8 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.operators.itemsets.mining import frequent_items, frequent_itemsets, mine_chunks
-from starsift.plans.checkpoints import materialize, row_count, split_stored
-from starsift.plans.joins import lookup
-from starsift.plans.tasks import task_count
-
-CANDIDATES_PER_TASK = 10_000
+from starsift.plans.checkpoints import materialize, split_stored
+from starsift.plans.joins import expand, lookup
 
 
 def hashed_chunk(basket: Column | str, n_chunks: int) -> Column:
@@ -50,7 +47,7 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     )
     others = F.array_remove("items", F.col("anchor"))
     mentioned = materialize(longer.select("anchor", F.explode(others).alias("item")).distinct())
-    probes = lookup(baskets.withColumnRenamed("item", "anchor"), mentioned, "anchor")
+    probes = expand(baskets.withColumnRenamed("item", "anchor"), mentioned, "anchor")
     contents = materialize(
         probes.join(baskets, ["basket", "item"], "left_semi")
         .groupBy("anchor", "basket")
@@ -58,9 +55,8 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
         .groupBy("anchor", "held")
         .count()
     )
-    tasks = task_count(baskets.sparkSession, row_count(longer), CANDIDATES_PER_TASK)
     return (
-        lookup(contents.repartition(tasks), longer, "anchor", keys_like=contents)
+        expand(contents, longer, "anchor")
         .where(F.forall(others, lambda item: F.array_contains("held", item)))
         .groupBy("items")
         .agg(F.sum("count").alias("support"))

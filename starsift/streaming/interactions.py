@@ -1,7 +1,7 @@
 """Jobs that keep mining results up to date as interactions arrive.
 
-Interactions never expire, so counts only grow. A delivery can only change the pairs around the ids
-that it brings new links for, and only those pairs are counted again.
+Interactions never expire, so counts only grow. A delivery can only change the pairs that its new
+links form, and only the links around those pairs are shuffled to count them again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +32,7 @@ def track_frequent_pairs(
         known = baskets.read(before=version + 1)
         touched = lookup(known, added.select("item").distinct(), "item", "left_semi")
         singles = materialize(frequent_items(touched, support))
-        pairs = frequent_pairs(known, support, focus=singles)
+        pairs = frequent_pairs(known, support, added=lookup(added, singles, "item", "left_semi"))
         changed = singles.select(F.array("item").alias("items"), "support").union(
             pairs.select(F.array("item_a", "item_b"), "support")
         )
@@ -53,8 +53,8 @@ def track_user_groups(
     members = UpsertTable(spark, f"{output}/members", "node string, component string", ["node"])
 
     def store(rows: DataFrame, version: int) -> None:
-        active = _append_new(links, distinct_links(rows), version).select("node").distinct()
-        found = overlap_pairs(links.read(before=version + 1), min_common, focus=active)
+        added = _append_new(links, distinct_links(rows), version)
+        found = overlap_pairs(links.read(before=version + 1), min_common, added=added)
         new_edges = _append_new(edges, found.select("src", "dst"), version)
         members.write(_regroup(members, new_edges, version), version)
 
@@ -80,7 +80,7 @@ def _append_new(table: AppendTable, distinct_rows: DataFrame, version: int) -> D
 
 def _regroup(members: UpsertTable, new_edges: DataFrame, version: int) -> DataFrame:
     """The users whose group changes. Each known group is contracted to the user that names it."""
-    ends = new_edges.select(F.explode(F.array("src", "dst")).alias("node"))
+    ends = new_edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     known = materialize(members.matching(ends, before=version))
     contracted = lookup_ends(new_edges, known, "left").select(
         *[F.coalesce(f"{end}_component", end).alias(end) for end in ("src", "dst")]

@@ -10,6 +10,7 @@ from starsift.operators.itemsets import mining
 from starsift.operators.itemsets.baskets import qualified_baskets
 from starsift.operators.itemsets.derived import extend_itemsets
 from starsift.operators.itemsets.son import itemset_support, son
+from starsift.plans import joins
 from starsift.sources.reports import write_itemset_report
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, report_text
@@ -106,3 +107,13 @@ def test_report_keeps_its_second_heading_when_all_candidates_are_false(spark, tm
 def test_bad_arguments_are_rejected(spark, small_csv, tmp_path, job, first, support):
     with pytest.raises(ValueError):
         job(spark, first, support, small_csv, str(tmp_path / "report"))
+
+
+def test_an_anchor_with_many_baskets_and_candidates_is_counted_in_tiles(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
+    rng = random.Random(0)
+    baskets = [{*rng.sample("bcdefghijk", 7), *"a" * (n % 2)} for n in range(200)]
+    rows = [(str(n), item) for n, basket in enumerate(baskets) for item in basket]
+    candidates = [["a", *others] for others in combinations("bcdefghijk", 3)]
+    counted = itemset_support(frame(spark, rows, BASKETS), frame(spark, zip(candidates), "items array<string>"))
+    assert_same_rows(counted, [(c, sum(set(c) <= basket for basket in baskets)) for c in candidates])

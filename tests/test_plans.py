@@ -9,8 +9,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.plans import joins, overlap
 from starsift.plans.checkpoints import materialize, measure, row_count, scratch_space, shared_folder
-from starsift.plans.joins import lookup
+from starsift.plans.joins import expand, lookup
 from starsift.plans.ordering import number_rows, running, top_per_group
 from starsift.plans.overlap import overlap_pairs
 from tests import brute_force
@@ -60,12 +61,25 @@ def test_salted_lookup_equals_a_plain_join(spark, at_scale, how):
 
 def test_lookup_spreads_a_hot_key_when_it_cannot_broadcast(spark, at_scale, configure):
     configure("spark.sql.shuffle.partitions", "16")
-    facts = spark.range(0, 600, numPartitions=60).withColumn("key", F.col("id") * 0)
+    facts = spark.range(0, 600, numPartitions=1).withColumn("key", F.col("id") * 0)
     joined = lookup(facts, spark.range(3).toDF("key"), "key")
     sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 600 and max(sizes) <= 150
 
 
+@pytest.mark.parametrize("n_left, n_right", [(300, 300), (3, 30_000), (30_000, 3)])
+def test_expand_spreads_a_key_by_its_output(spark, monkeypatch, n_left, n_right):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 500)
+    left, right = (
+        spark.range(-5, n, numPartitions=1).selectExpr("least(id, 0) AS key", f"id AS {name}")
+        for n, name in ((n_left, "a"), (n_right, "b"))
+    )
+    joined = expand(left, right, "key").withColumn("task", F.spark_partition_id())
+    sizes = [row["count"] for row in joined.groupBy("task").count().collect()]
+    assert sum(sizes) == joined.drop("task").distinct().count() == 90_005
+    assert max(sizes) < 2 * 90_005 / 8
+
+
 def test_numbers_and_totals_run_across_partitions(spark, at_scale):
     values = random.Random(1).sample(range(1000), 200)
     df = frame(spark, [(value, value % 2) for value in values], "value bigint, parity int")
@@ -101,14 +115,22 @@ def test_overlap_is_exact_among_crowded_items(spark, at_scale, min_common):
     assert_same_rows(pairs, brute_force.overlaps(links, min_common))
 
 
-def test_overlap_with_a_focus_finds_exactly_its_pairs(spark, at_scale):
-    links, focus = skewed_links(9), {"n3", "n17", "n30"}
-    pairs = overlap_pairs(
-        frame(spark, links, "node string, item string"),
-        min_common=3,
-        focus=frame(spark, zip(focus), "node string"),
-    )
-    assert_same_rows(pairs, [row for row in brute_force.overlaps(links, 3) if focus & set(row)])
+@pytest.mark.parametrize("min_common", [1, 3])
+def test_overlap_around_added_links_finds_every_changed_pair(spark, at_scale, min_common):
+    links, schema = skewed_links(9), "node string, item string"
+    added = random.Random(0).sample(links, 6)
+    pairs = overlap_pairs(frame(spark, links, schema), min_common, added=frame(spark, added, schema))
+    now = set(brute_force.overlaps(links, min_common))
+    changed = now - set(brute_force.overlaps(set(links) - set(added), min_common))
+    assert changed and changed <= set(map(tuple, pairs.collect())) <= now
+
+
+@pytest.mark.parametrize("columns", [("node", "item"), ("item", "node")])
+def test_a_link_to_something_hot_pulls_in_few_others(spark, columns):
+    users = spark.range(100_000).withColumn("held", F.explode(F.array(F.lit(-1), F.expr("id div 2"))))
+    links = materialize(users.toDF(*columns))
+    added = links.where(f"{columns[0]} = 7")
+    assert overlap._around(links, added, min_common=2).count() == 4
 
 
 def test_an_item_that_everyone_holds_is_not_expanded_into_pairs(spark):

@@ -14,9 +14,9 @@ from starsift.jobs import clustering, graph, itemsets, loading, ratings, reviews
 from starsift.plans.checkpoints import scratch_space
 from starsift.session import build_session
 from starsift.sources.readers import read_key_stream
-from starsift.streaming import arrivals, bloom, interactions, points, windows
+from starsift.streaming import arrivals, bloom, interactions, points, reports, windows
 from starsift.streaming import reviews as review_streams
-from starsift.streaming.feeds import Feed, watch_folder
+from starsift.streaming.feeds import Feed, watch_folder, watch_id_lines
 
 BATCH_JOBS = (
     reviews.summarise_reviews,
@@ -35,14 +35,17 @@ BATCH_JOBS = (
     graph.store_edges,
     graph.report_betweenness,
     graph.report_communities,
+    graph.report_large_communities,
     ratings.predict_requests,
     ratings.report_accuracy,
     ratings.train_model,
+    ratings.extend_saved_model,
     ratings.choose_model,
     ratings.store_recommendations,
     ratings.encode_ratings,
     clustering.report_clusters,
     clustering.store_kmeans,
+    clustering.choose_cluster_count,
     traffic.store_user_sketches,
 )
 # Each streaming job, and the table whose rows it reads.
@@ -52,6 +55,7 @@ STREAMING_JOBS = {
     arrivals.track_running_distinct: "user_stream",
     arrivals.track_reservoir_snapshots: "user_stream",
     arrivals.track_sample: "user_stream",
+    arrivals.follow_id_lines: "user_stream",
     bloom.track_filter_bits: "user_stream",
     bloom.track_false_positive_rate: "user_stream",
     bloom.flag_returning_users: "user_stream",
@@ -59,6 +63,7 @@ STREAMING_JOBS = {
     windows.rank_window_users: "user_stream",
     windows.estimate_window_users: "user_stream",
     windows.track_flajolet_martin: "user_stream",
+    reports.append_live_reports: "user_stream",
     review_streams.track_city_stars: "reviews",
     review_streams.score_requests: "rating_requests",
     interactions.track_frequent_pairs: "interactions",
@@ -90,6 +95,8 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     types = get_args(parameter.annotation) or [parameter.annotation]
     convert = next((kind for kind in types if kind in (str, int, float)), None)
+    if parameter.annotation is bool:
+        command.add_argument(f"--{parameter.name}", action="store_true")
     if convert is None:
         return
     if parameter.default is parameter.empty:
@@ -115,8 +122,7 @@ def open_feed(
     if table != "user_stream":
         raise ValueError(f"A {scheme} source holds bare user ids, but this job reads {table}")
     if scheme == "text":
-        limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-        return Feed(read_key_stream(spark, "text", path=place, **limit), interval, folders=[place])
+        return watch_id_lines(spark, place, max_files, interval)
     host, _, port = place.rpartition(":")
     keys = read_key_stream(spark, "socket", host=host, port=int(port), includeTimestamp=True)
     return Feed(keys, interval or "10 seconds")

@@ -24,6 +24,7 @@ STANDARD_FILTER = HashFamily(
     ),
     size=69997,
 )
+BITS = "bloom_bit int, first_batch_end timestamp"
 _MAX_KEYS_PER_WORD = 128
 
 
@@ -55,6 +56,18 @@ def bloom_build(batched: DataFrame, family: HashFamily = STANDARD_FILTER) -> Dat
     )
 
 
+def add_to_filter(
+    bits: DataFrame, batched: DataFrame, family: HashFamily = STANDARD_FILTER
+) -> DataFrame:
+    """The filter after more rows. ``brought_forward`` marks the set bits that now are set earlier."""
+    known = bits.withColumn("known", F.col("first_batch_end"))
+    both = known.unionByName(bloom_build(batched, family), allowMissingColumns=True)
+    return both.groupBy("bloom_bit").agg(
+        F.min("first_batch_end").alias("first_batch_end"),
+        (F.min("first_batch_end") < F.min("known")).alias("brought_forward"),
+    )
+
+
 def with_covering_batch(users: DataFrame, bits: DataFrame, family: HashFamily) -> DataFrame:
     """Add ``covered_at``, the batch that set the last of a user's bits; null if one is unset."""
     positions = hash_keys(users, "user_id", family).withColumnRenamed("position", "bloom_bit")
@@ -98,11 +111,15 @@ def count_verdicts(judged: DataFrame, batches: DataFrame) -> DataFrame:
     )
 
 
-def cumulative_rate(verdicts: DataFrame) -> DataFrame:
-    """Turn per-batch verdict counts into totals so far and their false-positive rate ``fpr``."""
-    counts = {name: name for name in ("false_positives", "true_negatives")}
-    wrong, right = map(F.col, counts)
-    return running(verdicts, ["batch_end"], counts).withColumn("fpr", wrong / (wrong + right))
+def cumulative_rate(
+    verdicts: DataFrame, false_positives: int = 0, true_negatives: int = 0
+) -> DataFrame:
+    """Turn per-batch verdict counts into totals so far, after the given ones, and their rate ``fpr``."""
+    earlier = {"false_positives": false_positives, "true_negatives": true_negatives}
+    totals = running(verdicts, ["batch_end"], {name: name for name in earlier})
+    totals = totals.withColumns({name: F.col(name) + count for name, count in earlier.items()})
+    wrong, right = map(F.col, earlier)
+    return totals.withColumn("fpr", wrong / (wrong + right))
 
 
 def bloom_false_positive_rate(

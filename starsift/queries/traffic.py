@@ -1,6 +1,7 @@
 """Sketches and exact figures for the user stream, over its recording and as streaming jobs."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from starsift.jobs.traffic import store_user_sketches
 from starsift.operators.sketches import bloom, distinct, sampling, traffic
 from starsift.plans.checkpoints import fresh_path
 from starsift.sources.readers import load_table, table_path
-from starsift.streaming import arrivals, windows
+from starsift.streaming import arrivals, reports, windows
 from starsift.streaming import bloom as bloom_jobs
 from starsift.streaming.feeds import backfill, backfill_in_order
 
@@ -155,6 +156,27 @@ def trailing_zero_estimates_stream(spark: SparkSession, folder: str) -> DataFram
     return _run(windows.track_flajolet_martin, spark, folder)
 
 
+_BY_ARRIVAL = f"""
+    WITH batched AS (
+        SELECT *, {_BATCH_END} AS batch_end FROM (
+            SELECT seq, user_id, max(ts) OVER (ORDER BY seq) AS ts
+            FROM user_stream WHERE ts IS NOT NULL AND user_id IS NOT NULL
+        )
+    )
+"""
+LIVE_REPORTS_SQL = f"""
+    SELECT window_end, last_value(fpr IGNORE NULLS) OVER (ORDER BY window_end) AS fpr,
+        ground_truth, estimation
+    FROM ({TRAILING_ZERO_ESTIMATES_SQL.replace(_BATCHED, _BY_ARRIVAL)})
+    LEFT JOIN ({FALSE_POSITIVE_RATE_SQL.replace(_BATCHED, _BY_ARRIVAL)}) ON batch_end = window_end
+"""
+
+
+def live_reports_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The filter's error rate and each window's users by arrival time, as appended to two reports."""
+    return _run_in_order(partial(reports.append_live_reports, ended=True), spark, folder)
+
+
 WINDOW_USERS_SQL = f"""{_WINDOWED}
     SELECT window_end - INTERVAL 30 SECOND AS window_start, window_end,
         count(DISTINCT user_id) AS n_users, count(*) AS n_rows

@@ -7,10 +7,11 @@ from starsift.functions.times import BATCH_SECONDS
 from starsift.operators.ingest import OK, REJECTED
 from starsift.operators.sketches import sampling, traffic
 from starsift.plans.checkpoints import materialize, row_count
+from starsift.plans.tasks import side_by_side
 from starsift.sources.schemas import TABLES
 from starsift.sources.versioned import AppendTable, UpsertTable, VersionedTable, VersionedTotals
 from starsift.sources.writers import write_stream_csv
-from starsift.streaming.feeds import Source, consume, open_source
+from starsift.streaming.feeds import Source, consume, open_source, watch_id_lines
 
 
 def land_arrivals(
@@ -86,28 +87,54 @@ def track_reservoir_snapshots(
     every: int = traffic.REPORT_EVERY,
 ) -> DataFrame:
     """Keep a reservoir of arrivals, and append five of its slots to a CSV at regular counts."""
-    slots = sampling.REPORTED_SLOTS
-    reservoir = VersionedTable(
-        spark, f"{checkpoint}/reservoir", "slot int, seq bigint, user_id string, arrival_no bigint"
-    )
-    snapshot_schema = ", ".join(["seqnum bigint", *[f"id_{slot} string" for slot in slots]])
-    snapshots = AppendTable(spark, f"{checkpoint}/snapshots", snapshot_schema)
+    reservoir = _Reservoir(spark, output, checkpoint, size, seed, every)
     totals = VersionedTotals(spark, f"{checkpoint}/totals")
-    csv_columns = ["seqnum", *[F.col(f"id_{slot}").alias(f"{slot}_id") for slot in slots]]
 
     def store(rows: DataFrame, version: int) -> None:
         numbered, span = _continue_numbering(rows, totals.read(before=version)["arrivals"])
-        writes = materialize(
-            sampling.reservoir_writes(numbered, size, seed).unionByName(reservoir.read(version))
+        reservoir.add(numbered, span, version)
+        totals.add(version, arrivals=len(span))
+
+    consume(open_source(spark, source, "user_stream"), checkpoint, store, settings=reservoir.settings)
+    return reservoir.snapshots.read()
+
+
+def follow_id_lines(
+    spark: SparkSession,
+    source: Source,
+    output: str,
+    checkpoint: str,
+    size: int = sampling.SAMPLE_SIZE,
+    seed: int = sampling.SAMPLE_SEED,
+    every: int = traffic.REPORT_EVERY,
+) -> DataFrame:
+    """Number the lines of text files of bare ids, flag returning ids and keep a reservoir of lines.
+
+    The lines are appended to the table ``lines`` under ``output``, and five slots of the reservoir to
+    the CSV ``snapshots`` at regular counts. The result adds the ``slot`` that a line holds now, if any.
+    """
+    schema = "arrival_no bigint, user_id string, seen_before boolean"
+    lines = AppendTable(spark, f"{output}/lines", schema)
+    seen = AppendTable(spark, f"{checkpoint}/seen", "user_id string, arrival_no bigint")
+    reservoir = _Reservoir(spark, f"{output}/snapshots", checkpoint, size, seed, every)
+    totals = VersionedTotals(spark, f"{checkpoint}/totals")
+
+    def flag(numbered: DataFrame, version: int) -> None:
+        firsts = materialize(traffic.first_arrivals(numbered))
+        newcomers = seen.write(seen.unseen(firsts, ["user_id"], before=version), version)
+        news = newcomers.select("arrival_no", F.lit(False).alias("seen_before"))
+        lines.write(numbered.join(news, "arrival_no", "left").fillna({"seen_before": True}), version)
+
+    def store(rows: DataFrame, version: int) -> None:
+        numbered, span = _continue_numbering(rows, totals.read(before=version)["arrivals"])
+        side_by_side(
+            spark, lambda: flag(numbered, version), lambda: reservoir.add(numbered, span, version)
         )
-        reservoir.write(sampling.last_writes(writes), version)
-        due = snapshots.write(sampling.snapshots(writes, span, every, slots), version)
-        write_stream_csv(due, output, version, csv_columns, order_by=["seqnum"])
         totals.add(version, arrivals=len(span))
 
-    settings = {"size": size, "seed": seed, "every": every}
-    consume(open_source(spark, source, "user_stream"), checkpoint, store, settings=settings)
-    return snapshots.read()
+    feed = watch_id_lines(spark, source) if isinstance(source, str) else source
+    consume(feed, checkpoint, store, settings=reservoir.settings)
+    return lines.read().join(reservoir.slots.read().select("arrival_no", "slot"), "arrival_no", "left")
 
 
 def track_sample(
@@ -134,7 +161,31 @@ def track_sample(
     return sample.read()
 
 
+class _Reservoir:
+    """A reservoir that lives in a checkpoint folder, and the CSV of its snapshots."""
+
+    def __init__(
+        self, spark: SparkSession, report: str, checkpoint: str, size: int, seed: int, every: int
+    ):
+        self.report, self.size, self.seed, self.every = report, size, seed, every
+        self.settings = {"size": size, "seed": seed, "every": every}
+        held = "slot int, seq bigint, user_id string, arrival_no bigint"
+        shown = ", ".join(f"id_{slot} string" for slot in sampling.REPORTED_SLOTS)
+        self.slots = VersionedTable(spark, f"{checkpoint}/reservoir", held)
+        self.snapshots = AppendTable(spark, f"{checkpoint}/snapshots", f"seqnum bigint, {shown}")
+
+    def add(self, numbered: DataFrame, span: range, version: int) -> None:
+        """Let the arrivals of one delivery compete for the slots, and report the snapshots due."""
+        entering = sampling.reservoir_writes(numbered, self.size, self.seed)
+        writes = materialize(entering.unionByName(self.slots.read(before=version)))
+        self.slots.write(sampling.last_writes(writes), version)
+        shown = sampling.REPORTED_SLOTS
+        due = self.snapshots.write(sampling.snapshots(writes, span, self.every, shown), version)
+        columns = ["seqnum", *[F.col(f"id_{slot}").alias(f"{slot}_id") for slot in shown]]
+        write_stream_csv(due, self.report, version, columns, order_by=["seqnum"])
+
+
 def _continue_numbering(rows: DataFrame, start: int) -> tuple[DataFrame, range]:
     """Deliveries count in the order in which they come, and their rows in ``seq`` order."""
     numbered = traffic.number_arrivals(rows, start)
-    return numbered, range(start, start + numbered.count())
+    return numbered, range(start, start + row_count(numbered))

@@ -1,20 +1,17 @@
 """Jobs that keep a Bloom filter of the users on a stream."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import HashFamily
-from starsift.functions.times import BATCH_SECONDS, format_utc
+from starsift.functions.times import BATCH_SECONDS
 from starsift.operators.sketches import bloom
 from starsift.operators.sketches.traffic import assign_batches
-from starsift.plans.checkpoints import materialize, measure
-from starsift.plans.tasks import side_by_side
+from starsift.plans.checkpoints import materialize
 from starsift.sources.files import require_apart
 from starsift.sources.versioned import AppendTable, UpsertTable, VersionedTable
-from starsift.sources.writers import write_csv
 from starsift.streaming.feeds import Source, consume, open_source
-
-BITS = "bloom_bit int, first_batch_end timestamp"
+from starsift.streaming.reports import RATE_HEADINGS, revise_report
 
 
 def track_filter_bits(
@@ -26,7 +23,7 @@ def track_filter_bits(
     family: HashFamily = bloom.STANDARD_FILTER,
 ) -> DataFrame:
     """Keep the filter's set bits, each with the earliest batch that set it."""
-    bits = UpsertTable(spark, output, BITS, keys=["bloom_bit"])
+    bits = UpsertTable(spark, output, bloom.BITS, keys=["bloom_bit"])
     feed = open_source(spark, source, "user_stream")
     changes = bloom.bloom_build(assign_batches(feed.rows, batch_seconds), family)
     settings = {"batch_seconds": batch_seconds, "family": family}
@@ -44,11 +41,12 @@ def track_false_positive_rate(
 ) -> DataFrame:
     """Probe each batch against the filter of earlier batches, and write the error rate so far.
 
-    A late row belongs to its own batch and can change verdicts given since. Only two kinds of user
-    are judged again: those in the delivery, and those whom the filter rightly did not know in a
-    batch after the delivery's earliest. The differences are added to the stored totals.
+    A late row belongs to its own batch and can change verdicts given since. The users in a delivery
+    are judged again. Only if it sets a bit earlier than known so far are also those judged again whom
+    the filter rightly did not know after that time. The differences are added to the stored totals,
+    and only the hours of the report from the earliest difference on are written again.
     """
-    bits = VersionedTable(spark, f"{checkpoint}/bits", BITS)
+    bits = VersionedTable(spark, f"{checkpoint}/bits", bloom.BITS)
     seen = UpsertTable(
         spark,
         f"{checkpoint}/seen",
@@ -61,26 +59,23 @@ def track_false_positive_rate(
         "batch_end timestamp, false_positives bigint, true_negatives bigint",
     )
 
-    def set_bits(counted: DataFrame, version: int) -> DataFrame:
-        both = bloom.bloom_build(counted, family).union(bits.read(before=version))
-        first_set = F.min("first_batch_end").alias("first_batch_end")
-        return bits.write(both.groupBy("bloom_bit").agg(first_set), version)
+    def set_bits(counted: DataFrame, version: int) -> tuple[DataFrame, int | None]:
+        moved = Observation()
+        since = F.min(F.when(F.col("brought_forward"), F.unix_seconds("first_batch_end")))
+        updated = bloom.add_to_filter(bits.read(before=version), counted, family)
+        return bits.write(updated.observe(moved, since.alias("since")), version), moved.get["since"]
 
-    def verdicts_to_revise(counted: DataFrame, earliest: int | None, version: int) -> DataFrame:
-        in_doubt = ~F.col("mistaken") & (F.unix_seconds("batch_end") > F.lit(earliest))
-        affected = seen.ever_stored(before=version).where(in_doubt).select("user_id")
-        return materialize(seen.matching(affected.union(counted.select("user_id")), version))
+    def verdicts_to_revise(counted: DataFrame, since: int | None, version: int) -> DataFrame:
+        users = counted.select("user_id")
+        if since is not None:
+            in_doubt = ~F.col("mistaken") & (F.unix_seconds("batch_end") > since)
+            users = users.union(seen.ever_stored(before=version).where(in_doubt).select("user_id"))
+        return materialize(seen.matching(users, version)) if version else seen.read(before=0)
 
     def store(rows: DataFrame, version: int) -> None:
-        counted, stats = measure(
-            bloom.rows_per_batch(assign_batches(rows, batch_seconds)),
-            earliest=F.min(F.unix_seconds("batch_end")),
-        )
-        current_bits, old = side_by_side(
-            spark,
-            lambda: set_bits(counted, version),
-            lambda: verdicts_to_revise(counted, stats["earliest"], version),
-        )
+        counted = materialize(bloom.rows_per_batch(assign_batches(rows, batch_seconds)))
+        current_bits, since = set_bits(counted, version)
+        old = verdicts_to_revise(counted, since, version)
         merged = (
             counted.union(old.drop("mistaken"))
             .groupBy("user_id", "batch_end")
@@ -93,8 +88,7 @@ def track_false_positive_rate(
     def publish() -> DataFrame:
         totals = [F.sum(name).alias(name) for name in ("false_positives", "true_negatives")]
         rates = bloom.cumulative_rate(changes.read().groupBy("batch_end").agg(*totals))
-        columns = [format_utc("batch_end").alias("Time"), F.col("fpr").alias("FPR")]
-        write_csv(rates, output, columns, order_by=["batch_end"])
+        revise_report(rates, RATE_HEADINGS, changes, output, checkpoint)
         return rates
 
     feed = open_source(spark, source, "user_stream")

@@ -12,11 +12,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.arguments import require_at_least
 from starsift.plans.checkpoints import fresh_path, scratch_space
+from starsift.plans.ordering import number_rows
 from starsift.plans.tasks import task_count
 from starsift.sources import files
-from starsift.sources.readers import read_table, scan_table
+from starsift.sources.readers import read_key_stream, read_table, scan_table
 
 MIN_PARTITION_ROWS = 20_000
+# Where a source has no numbers of its own, each delivery gets a range of this many.
+DELIVERY_NUMBERS = 1 << 38
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -57,6 +60,14 @@ def watch_folder(
     return Feed(scan_table(reader, folder, table), interval, folders=[folder])
 
 
+def watch_id_lines(
+    spark: SparkSession, folder: str, max_files: int | None = None, interval: str | None = None
+) -> Feed:
+    """Text files with one bare user id per line, in the order in which they were written."""
+    limit = {"maxFilesPerTrigger": max_files} if max_files else {}
+    return Feed(read_key_stream(spark, "text", path=str(folder), **limit), interval, folders=[folder])
+
+
 def open_source(spark: SparkSession, source: Source, table: str) -> Feed:
     """A feed as it is, or a folder name as a feed of ``table`` rows."""
     return source if isinstance(source, Feed) else watch_folder(spark, source, table)
@@ -116,7 +127,7 @@ def consume(
 
     def on_delivery(rows: DataFrame, version: int) -> None:
         with scratch_space(spark):
-            store(rows, version)
+            store(_with_numeric_seq(rows, version), version)
             if publish and feed.interval:
                 publish()
 
@@ -134,6 +145,13 @@ def consume(
         _start(spark, writer, feed.partitions).awaitTermination()
 
 
+def _with_numeric_seq(rows: DataFrame, version: int) -> DataFrame:
+    """Turn the places of ``read_key_stream`` into numbers that keep rising across deliveries."""
+    if not dict(rows.dtypes).get("seq", "").startswith("struct"):
+        return rows
+    return number_rows(rows, ["seq"], "seq", start=version * DELIVERY_NUMBERS)
+
+
 def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
     """A stream copies the session's settings when it starts, so they need only change that long."""
     usual = spark.conf.get(_SHUFFLE_PARTITIONS)

@@ -5,19 +5,20 @@ changes it. By default no row is too late. With ``lateness``, such as ``"1 hour"
 are closed and their state is freed, and rows for them are ignored.
 """
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.functions.hashing import HashFamily
-from starsift.functions.times import format_utc
 from starsift.operators.sketches import distinct
 from starsift.operators.sketches.traffic import SLIDE_SECONDS, WINDOW_SECONDS, sliding_window, timed
 from starsift.plans.checkpoints import materialize
 from starsift.plans.ordering import top_per_group
 from starsift.sources.files import require_apart
 from starsift.sources.versioned import UpsertTable
-from starsift.sources.writers import write_csv
 from starsift.streaming.feeds import Feed, Source, consume, open_source
+from starsift.streaming.reports import USER_HEADINGS, revise_report
 
 
 def count_window_users(
@@ -133,12 +134,7 @@ def track_flajolet_martin(
 
     def publish() -> DataFrame:
         report = distinct.fm_report(windows.read())
-        columns = [
-            format_utc("window_end").alias("Time"),
-            F.col("ground_truth").alias("Ground Truth"),
-            F.col("estimation").alias("Estimation"),
-        ]
-        write_csv(report, output, columns, order_by=["window_end"])
+        revise_report(report, USER_HEADINGS, windows, output, checkpoint)
         return report
 
     feed = open_source(spark, source, "user_stream")
@@ -157,12 +153,16 @@ def _events(feed: Feed, lateness: str | None) -> DataFrame:
 def _rows_per_window_and_user(events: DataFrame, seconds: int, slide: int) -> DataFrame:
     """A streaming count per window and user; ``is_new`` marks a group in its first delivery.
 
-    Unlike ``dropDuplicates``, an aggregation combines a hot user's rows before the shuffle. In a
-    stream, the current timestamp is that of the delivery, and stays the same if it is repeated.
+    Unlike ``dropDuplicates``, an aggregation combines a hot user's rows before the shuffle.
     """
-    delivered = F.unix_millis(F.current_timestamp())
+
+    @F.arrow_udf("bigint")
+    def delivery_number(times: pa.Array) -> pa.Array:
+        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
+        return pa.repeat(int(number), len(times))
+
     return (
-        events.withColumn("delivered", delivered)
+        events.withColumn("delivered", delivery_number("ts"))
         .groupBy(sliding_window(seconds, slide), "user_id")
         .agg(
             F.count("*").alias("n_rows"),

@@ -108,16 +108,21 @@ def test_a_socket_source_is_planned_as_a_running_user_stream(spark):
     """The stream is never started, so nothing connects."""
     feed = cli.open_feed(spark, "socket:localhost:9999", "user_stream", None, None)
     assert feed.rows.isStreaming and feed.interval == "10 seconds"
-    assert feed.rows.dtypes == [("seq", "bigint"), ("ts", "timestamp"), ("user_id", "string")]
+    assert feed.rows.columns == ["seq", "ts", "user_id"]
+    assert feed.rows.select("seq.*").columns == ["timestamp", "place", "task"]
 
 
 def test_a_failure_in_a_task_is_reported_without_stack_traces(spark, tmp_path, capsys):
-    # A line corrupted on purpose.
-    (tmp_path / "reviews.json").write_text('{"user_id": "a", "stars": }\n')
-    with pytest.raises(SystemExit):
-        cli.main(["summarise-reviews", f"{tmp_path}/reviews.json", f"{tmp_path}/out"])
-    message = capsys.readouterr().err
-    assert "reviews.json" in message and "Malformed records" in message and "\tat " not in message
+    # Files corrupted on purpose.
+    for name, content, reason in [
+        ("reviews.json", '{"user_id": "a", "stars": }\n', "Malformed JSON line"),
+        ("reviews.parquet", "PAR1 and nothing of a table", "is not a Parquet file"),
+    ]:
+        (tmp_path / name).write_text(content)
+        with pytest.raises(SystemExit):
+            cli.main(["summarise-reviews", f"{tmp_path}/{name}", f"{tmp_path}/out"])
+        message = capsys.readouterr().err
+        assert name in message and reason in message and "\tat " not in message
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """Streaming jobs resume without losing or repeating rows, and write what they promise."""
 
 import csv
+import hashlib
 import os
 import time
 from collections import Counter
@@ -20,7 +21,16 @@ from starsift.queries import reviews as review_queries
 from starsift.sources.readers import read_key_stream
 from starsift.sources.schemas import TABLES
 from starsift.sources.versioned import open_table
-from starsift.streaming import arrivals, bloom, feeds, interactions, points, reviews, windows
+from starsift.streaming import (
+    arrivals,
+    bloom,
+    feeds,
+    interactions,
+    points,
+    reports,
+    reviews,
+    windows,
+)
 from tests.helpers import (
     arrow_table,
     assert_matches_sql,
@@ -47,6 +57,20 @@ def at(seconds, *users):
     return [(0, NOON + timedelta(seconds=seconds), user) for user in users]
 
 
+def deliver_lines(inbox, *contents):
+    """Write each list of ids as one text file, in order, though their names say otherwise."""
+    inbox.mkdir(exist_ok=True)
+    for number, ids in enumerate(contents, start=len(list(inbox.iterdir()))):
+        path = inbox / f"{99 - number}.txt"
+        path.write_text("".join(f"{user}\n" for user in ids))
+        os.utime(path, (1_000_000 + number, 1_000_000 + number))
+    return str(inbox)
+
+
+def part_files(path):
+    return {part: part.read_text() for part in path.rglob("part-*")}
+
+
 def csv_rows(path):
     return list(csv.reader(report_text(path).splitlines()))
 
@@ -91,6 +115,11 @@ RESUMABLE = {
     "window users": (windows.count_window_users, "user_stream", traffic.WINDOW_USERS_SQL),
     "top users": (windows.rank_window_users, "user_stream", traffic.WINDOW_TOP_USERS_SQL),
     "zeros": (windows.track_flajolet_martin, "user_stream", traffic.TRAILING_ZERO_ESTIMATES_SQL),
+    "live reports": (
+        partial(reports.append_live_reports, ended=True),
+        "user_stream",
+        traffic.LIVE_REPORTS_SQL,
+    ),
     "groups": (interactions.track_user_groups, "interactions", graph.USER_GROUPS_SQL),
     "pairs": (
         partial(interactions.track_frequent_pairs, support=itemsets.SUPPORT),
@@ -202,6 +231,38 @@ def test_a_late_row_revises_the_false_positive_rate(spark, tmp_path):
     assert_same_rows(revised.drop("batch_end", "fpr"), [(0, 4), (2, 4)])
 
 
+@pytest.mark.parametrize("job", [bloom.track_false_positive_rate, windows.track_flajolet_martin])
+def test_only_the_hours_that_a_delivery_changes_are_written_again(spark, tmp_path, job):
+    def run(*rows):
+        inbox = deliver(tmp_path / "in", "user_stream", rows)
+        n_lines = job(spark, inbox, f"{tmp_path}/out", f"{tmp_path}/state").count()
+        assert sum(line[0] != "Time" for line in csv_rows(tmp_path / "out")) == n_lines
+        return part_files(tmp_path / "out").keys()
+
+    first = run(*at(0, "a"), *at(3_600, "b"), *at(7_200, "c"))
+    second = run(*at(7_300, "d"))
+    late = run(*at(3_700, "e"))
+    assert len(first) == 3 and len(first & second) == 2 and len(second & late) == 1
+
+
+def test_live_reports_append_each_line_once_when_its_time_has_come(spark, tmp_path):
+    def run(*times, ended=False):
+        rows = [(seq, NOON + timedelta(seconds=s), f"user{s}") for seq, s in enumerate(times)]
+        inbox = deliver(tmp_path / "in", "user_stream", *filter(None, [rows]))
+        before = part_files(tmp_path / "out")
+        reports.append_live_reports(spark, inbox, f"{tmp_path}/out", f"{tmp_path}/state", ended=ended)
+        assert before.items() <= part_files(tmp_path / "out").items()
+        return [(time[-2:], n) for time, n, _ in csv_rows(tmp_path / "out/users") if time != "Time"]
+
+    assert run(0, 10, 5) == [("10", "1")]
+    assert run(1, 21) == [("10", "1"), ("20", "4")]
+    closed = [("10", "1"), ("20", "4"), ("30", "5"), ("40", "4"), ("50", "1")]
+    assert run(ended=True) == run(ended=True) == closed
+    assert csv_rows(tmp_path / "out/rate")[:2] == [["Time", "FPR"], ["2020-01-01 12:00:10", "0.0"]]
+    with pytest.raises(StreamingQueryException, match="declared to have ended"):
+        run(99)
+
+
 def test_the_trailing_zero_report_includes_the_last_windows(spark, tmp_path):
     family = traffic.bloom.STANDARD_FILTER._replace(size=1024)
     inbox = deliver(tmp_path / "in", "user_stream", at(0, "a", "42", "a"))
@@ -259,6 +320,34 @@ def test_bare_ids_in_text_files_are_a_stream(spark, tmp_path):
     assert_same_rows(seen.select("user_id", "n_rows"), [("b", 2), ("é", 1)])
 
 
+def test_repeated_bare_ids_are_sampled_fairly_and_flagged(spark, tmp_path):
+    ids = [f"user{n % 20}" for n in range(3_000)]
+    feed = feeds.watch_id_lines(spark, deliver_lines(tmp_path / "in", ids[:2_000], ids[2_000:]), 1)
+    sample = arrivals.track_sample(spark, feed, f"{tmp_path}/sample", f"{tmp_path}/one").collect()
+    assert len({row.seq for row in sample}) == 100
+    assert max(Counter(row.user_id for row in sample).values()) < 15
+    flags = bloom.flag_returning_users(spark, feed, f"{tmp_path}/flags", f"{tmp_path}/two", 1_000)
+    assert [row[1:] for row in sorted(flags.collect())] == [(u, n >= 20) for n, u in enumerate(ids)]
+
+
+def test_id_lines_keep_their_order_across_splits_files_and_a_restart(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionBytes", "300")
+    ids = [["", " é", f"user{n * n % 97}"][min(n % 50, 2)] for n in range(450)]
+    slots, snapshots = {}, []
+    for n in range(len(ids)):
+        draw = int(hashlib.md5(f"553:{n}".encode()).hexdigest()[:15], 16) % (n + 1)
+        slots[n if n < 100 else draw] = n
+        if n % 100 == 99:
+            snapshots.append([str(n + 1), *(ids[slots[slot]] for slot in range(0, 100, 20))])
+    held = {slots[slot]: slot for slot in range(100)}
+
+    folders = f"{tmp_path}/out", f"{tmp_path}/state"
+    arrivals.follow_id_lines(spark, deliver_lines(tmp_path / "in", ids[:130], ids[130:250]), *folders)
+    lines = arrivals.follow_id_lines(spark, deliver_lines(tmp_path / "in", ids[250:]), *folders)
+    assert_same_rows(lines, [(n, user, user in ids[:n], held.get(n)) for n, user in enumerate(ids)])
+    assert [row for row in csv_rows(tmp_path / "out/snapshots") if row[0] != "seqnum"] == snapshots
+
+
 def test_a_job_with_an_interval_reports_while_it_runs(spark, tmp_path):
     inbox = deliver(tmp_path / "in", "user_stream", at(0, "a"))
     feed = feeds.watch_folder(spark, inbox, "user_stream", interval="200 milliseconds")

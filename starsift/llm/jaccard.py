@@ -5,11 +5,11 @@ segments. The overlap of a pair is counted in each fragment separately, and the
 
 Few pairs need counting. Equal sets are one class. A set that is mostly its own has no partner. Two
 sets that link have their first common shingle so early that enough of both still follows, so sets
-meet only in the buckets of their rarest shingles (Xiao and others, 2008).
+meet only in the buckets of their rarest shingles (Xiao and others, 2008). There, parity signatures
+dismiss most of those that differ too much (Sandes, Teodoro and Melo, 2020).
 """
 
 from fractions import Fraction
-from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,10 +20,15 @@ from starsift.llm.rows import documents
 from starsift.llm.shingles import shared_shingles
 from starsift.operators.graph.components import connected_components
 from starsift.plans.checkpoints import materialize, measure, row_count
-from starsift.plans.joins import lookup
+from starsift.plans.joins import HOT_KEY_ROWS, expand, lookup
+from starsift.plans.tasks import task_count
 
-# Buckets are thinned out through pivots until their members have this many open pairs on average.
+# Buckets are thinned out through pivots until their members have this many open pairs on average,
+# or until an attempt closes less than this share of the pairs. All that are left are then checked.
 OPEN_PAIRS_PER_MEMBER = 2
+MIN_CLOSED_SHARE = 0.25
+SIGNATURE_WORDS = 8
+ROWS_PER_TASK = 50_000
 
 
 class Links(NamedTuple):
@@ -45,9 +50,10 @@ def jaccard_links(
     every pair, so prefer that function where only the groups matter.
     """
     join = _Join(docs, width, threshold, n_fragments)
-    buckets, _ = _open_buckets(join.entries(), attempt=0)
-    pairs = _open_pairs(buckets)
-    return Links(join.members, join.verify(pairs, join.segments(buckets)))
+    buckets, n_open = _open_buckets(join.entries(), attempt=0)
+    return Links(
+        join.members, join.verify(join.open_pairs(buckets, n_open), join.segments(buckets))
+    )
 
 
 def jaccard_components(
@@ -55,30 +61,31 @@ def jaccard_components(
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, class_id``; a component is named by its smallest id.
 
-    A document's set is its distinct runs of ``width`` words with A-Z lowered, or all its words as one
-    if it has fewer. Documents link at a Jaccard similarity of exactly ``threshold`` or more, and equal
-    sets share a ``class_id``. Pairs already known to be connected are not counted, so a large group of
-    near copies costs about one pair per member. Every other pair that could link is counted.
+    A document's set is its distinct runs of ``width`` words with A-Z lowered, or all its words as
+    one if it has fewer. Documents link at a Jaccard similarity of exactly ``threshold`` or more,
+    and equal sets share a ``class_id``. Pairs already known to be connected are not counted, so a
+    large group of near copies costs about one pair per member. Every other pair that could link is
+    counted.
 
     A text that is null or has no word has an empty set and stands alone. Long texts count to their
-    end. Rows without an id are left out, a repeated id counts once, and other columns are ignored. An
-    empty table gives no rows.
+    end. Rows without an id are left out, a repeated id counts once, and other columns are ignored.
+    An empty table gives no rows.
     """
     join = _Join(docs, width, threshold, n_fragments)
     buckets, n_open = _open_buckets(join.entries(), attempt=0)
     segments, allowance = join.segments(buckets), OPEN_PAIRS_PER_MEMBER * row_count(buckets)
     links = docs.sparkSession.createDataFrame([], "src bigint, dst bigint")
-    for attempt in count(1):
-        if n_open <= allowance:
-            break
-        found = materialize(join.verify(_pivot_pairs(buckets), segments).select("src", "dst"))
-        if not row_count(found) and attempt > 1:
-            break
-        links = links.union(found)
-        entries = _labelled(buckets.drop("component_id"), links, "doc_id")
-        buckets, n_open = _open_buckets(entries, attempt)
+    attempt, worthwhile = 0, n_open
+    while allowance < n_open <= worthwhile:
+        attempt, worthwhile = attempt + 1, n_open * (1 - MIN_CLOSED_SHARE)
+        found = join.verify(_pivot_pairs(buckets), segments)
+        if row_count(found):
+            links = links.union(found.select("src", "dst"))
+            entries = _labelled(buckets.drop("component_id"), links, "doc_id")
+            buckets, n_open = _open_buckets(entries, attempt)
     if n_open:
-        links = links.union(join.verify(_open_pairs(buckets), segments).select("src", "dst"))
+        found = join.verify(join.open_pairs(buckets, n_open), segments)
+        links = links.union(found.select("src", "dst"))
     labelled = _labelled(join.members, links, "class_id")
     return labelled.select("doc_id", "n_shingles", "component_id", "class_id")
 
@@ -95,7 +102,9 @@ class _Join:
 
         rows, size = documents(docs), F.col("size")
         may_link = F.size("ranks").cast("bigint") * self._below >= size * self._above
-        digest = F.struct(*[F.xxhash64(F.lit(half), "ranks").alias(half) for half in ("low", "high")])
+        digest = F.struct(
+            *[F.xxhash64(F.lit(half), "ranks").alias(half) for half in ("low", "high")]
+        )
         sets = materialize(
             shared_shingles(rows, width).select(
                 "doc_id",
@@ -105,10 +114,10 @@ class _Join:
             )
         )
         whole = sets.select("doc_id", "digest").dropna()
-        classes = materialize(whole.groupBy("digest").agg(F.min("doc_id").alias("class_id")))
+        classes = whole.groupBy("digest").agg(F.min("doc_id").alias("class_id"))
         copies = lookup(whole, classes, "digest").where(F.col("doc_id") != F.col("class_id"))
-        copies = materialize(copies.select("doc_id", "class_id"))
-        self._sets = sets.drop("digest").dropna().join(copies, "doc_id", "anti")
+        copies = _store_few(copies.select("doc_id", "class_id"), row_count(sets))
+        self._sets = materialize(sets.drop("digest").dropna().join(copies, "doc_id", "anti"))
         self.members = (
             rows.join(sets, "doc_id", "left")
             .join(copies, "doc_id", "left")
@@ -118,7 +127,6 @@ class _Join:
                 F.coalesce("class_id", "doc_id").alias("class_id"),
             )
         )
-        self._sets, self.members = materialize(self._sets), materialize(self.members)
 
     def entries(self) -> DataFrame:
         """Each set under every ``rank`` that can be the first one it has in common with a partner.
@@ -129,7 +137,10 @@ class _Join:
         needed = _divide(size * self._above + self._below - 1, self._below)
         prefix = F.slice("ranks", 1, (n_shared - needed + 1).cast("int"))
         listed = self._sets.select(
-            "doc_id", "size", n_shared.alias("n_shared"), F.posexplode(prefix).alias("place", "rank")
+            "doc_id",
+            "size",
+            n_shared.alias("n_shared"),
+            F.posexplode(prefix).alias("place", "rank"),
         )
         rest = F.col("n_shared") - F.col("place")
         reach = _divide(rest * (self._above + self._below), self._above) - size
@@ -152,10 +163,39 @@ class _Join:
         cut = sets.withColumn("fragment", F.explode(F.sequence(F.lit(0), F.size(borders) - 2)))
         return materialize(cut.select("doc_id", "fragment", "size", segment.alias("segment")))
 
+    def open_pairs(self, buckets: DataFrame, n_open: int) -> DataFrame:
+        """Every pair that may link two components; one end is outside its bucket's largest one.
+
+        Two sets differ by at least their own shingles plus the bits in which their signatures
+        differ.
+        """
+        traits = self._sets.select(
+            "doc_id", (F.col("size") - F.size("ranks")).alias("n_own"), _signature().alias("bits")
+        )
+        member = F.struct("doc_id", "component_id", "size", "reach", "n_own", "bits").alias("a")
+        signed = buckets.join(traits, "doc_id").select("rank", "largest", member)
+        signed = _store_few(signed, row_count(buckets) * SIGNATURE_WORDS)
+        outsiders = signed.where("a.component_id != largest").select("rank", F.col("a").alias("b"))
+        join = expand if n_open > HOT_KEY_ROWS else lookup
+
+        a, b = F.col("a"), F.col("b")
+        flips = (
+            F.bit_count(a.bits[word].bitwiseXOR(b.bits[word])) for word in range(SIGNATURE_WORDS)
+        )
+        n_differing = sum(flips, a.n_own + b.n_own)
+        slack = (a.size + b.size) * (self._below - self._above)
+        met = join(signed.drop("largest"), outsiders, "rank").where(
+            (a.component_id != b.component_id)
+            & (a.size <= b.reach)
+            & (b.size <= a.reach)
+            & (n_differing <= _divide(slack, self._below + self._above))
+        )
+        return _ordered_pairs(met.select(a.doc_id.alias("doc_id"), b.doc_id.alias("other")), n_open)
+
     def verify(self, pairs: DataFrame, segments: DataFrame) -> DataFrame:
-        """The ``src, dst`` pairs that link, with ``n_common`` summed over the fragments."""
+        """The stored ``src, dst`` pairs that link, with ``n_common`` summed over the fragments."""
         fragments = F.explode(F.sequence(F.lit(0), F.lit(self._n_fragments - 1)))
-        met = tasks = materialize(pairs).withColumn("fragment", fragments)
+        met = tasks = pairs.withColumn("fragment", fragments)
         for end in ("src", "dst"):
             own = segments.toDF(end, "fragment", f"{end}_size", f"{end}_segment")
             met = lookup(met, own, [end, "fragment"], keys_like=tasks)
@@ -165,21 +205,24 @@ class _Join:
         )
         n_union = F.col("src_size") + F.col("dst_size") - F.col("n_common")
         linked = totals.where(F.col("n_common") * self._below >= n_union * self._above)
-        return linked.select("src", "dst", "n_common", n_union.alias("n_union"))
+        links = linked.select("src", "dst", "n_common", n_union.alias("n_union"))
+        return _store_few(links, row_count(pairs) * self._n_fragments)
 
 
 def _open_buckets(entries: DataFrame, attempt: int) -> tuple[DataFrame, int]:
     """The entries that may still link two components, and how many pairs they could form.
 
     Each carries its bucket's size, largest component and pivot. The first pivot is the member with
-    the least before this shingle, which among near copies is the least altered; later ones are random.
+    the least before this shingle, which among near copies is the least altered; later ones are
+    random.
     """
     fitness = F.xxhash64(F.lit(attempt), "doc_id") if attempt else F.col("reach") / F.col("size")
+    member = "doc_id", "size", "reach", "component_id"
     cells = entries.groupBy("rank", "component_id").agg(
         F.count("*").alias("n"),
         F.min("size").alias("least_size"),
         F.max("reach").alias("most_reach"),
-        F.max(F.struct(fitness.alias("fitness"), "doc_id", "size", "reach")).alias("pivot"),
+        F.max(F.struct(fitness.alias("fitness"), *member)).alias("pivot"),
     )
     buckets = cells.groupBy("rank").agg(
         F.count("*").alias("n_components"),
@@ -190,10 +233,10 @@ def _open_buckets(entries: DataFrame, attempt: int) -> tuple[DataFrame, int]:
         F.max("pivot").alias("pivot"),
     )
     mixed = (F.col("n_components") > 1) & (F.col("least_size") <= F.col("most_reach"))
-    own = entries.select("rank", "doc_id", "size", "reach", "component_id")
+    own = entries.select("rank", *member)
     fits = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
     members, totals = measure(
-        lookup(own, materialize(buckets.where(mixed)), "rank").where(fits),
+        lookup(own, buckets.where(mixed), "rank").where(fits),
         n_open=F.sum(F.when(F.col("component_id") != F.col("largest"), F.col("n_members") * 1.0)),
     )
     return members, int(totals["n_open"] or 0)
@@ -202,30 +245,38 @@ def _open_buckets(entries: DataFrame, attempt: int) -> tuple[DataFrame, int]:
 def _pivot_pairs(buckets: DataFrame) -> DataFrame:
     """At most one pair per set: with the pivot of its fullest bucket."""
     possible = buckets.where(
-        (F.col("doc_id") != F.col("pivot.doc_id"))
+        (F.col("component_id") != F.col("pivot.component_id"))
         & (F.col("size") <= F.col("pivot.reach"))
         & (F.col("reach") >= F.col("pivot.size"))
     )
     chosen = F.max(F.struct("n_members", "pivot.doc_id"))["doc_id"].alias("other")
-    return _ordered_pairs(possible.groupBy("doc_id").agg(chosen))
-
-
-def _open_pairs(buckets: DataFrame) -> DataFrame:
-    """Every pair that may link two components. One end is outside its bucket's largest component."""
-    columns = ["rank", "doc_id", "size", "reach", "component_id"]
-    outsiders = buckets.where(F.col("component_id") != F.col("largest")).select(*columns)
-    others = outsiders.toDF("rank", "other", "other_size", "other_reach", "other_component")
-    met = lookup(buckets.select(*columns), others, "rank").where(
-        (F.col("component_id") != F.col("other_component"))
-        & (F.col("size") <= F.col("other_reach"))
-        & (F.col("reach") >= F.col("other_size"))
-    )
-    return _ordered_pairs(met)
+    return _ordered_pairs(possible.groupBy("doc_id").agg(chosen), row_count(buckets))
+
+
+def _signature() -> Column:
+    """For each of a few hundred bits, the parity of the number of ``ranks`` that hash to it."""
+
+    def word(number: Column) -> Column:
+        def flip(bits: Column, rank: Column) -> Column:
+            bit = F.call_function(
+                "shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(rank), F.lit(64))
+            )
+            return F.when(rank % SIGNATURE_WORDS == number, bits.bitwiseXOR(bit)).otherwise(bits)
 
+        return F.aggregate("ranks", F.lit(0).cast("bigint"), flip)
 
-def _ordered_pairs(met: DataFrame) -> DataFrame:
+    return F.transform(F.sequence(F.lit(0), F.lit(SIGNATURE_WORDS - 1)), word)
+
+
+def _ordered_pairs(met: DataFrame, at_most: int) -> DataFrame:
     ends = "doc_id", "other"
-    return met.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst")).distinct()
+    pairs = met.select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+    return _store_few(pairs.distinct(), at_most)
+
+
+def _store_few(rows: DataFrame, at_most: int) -> DataFrame:
+    """Store a table far smaller than the corpus, in files sized by its own rows."""
+    return materialize(rows.coalesce(task_count(rows.sparkSession, at_most, ROWS_PER_TASK)))
 
 
 def _labelled(rows: DataFrame, links: DataFrame, key: str) -> DataFrame:

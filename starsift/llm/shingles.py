@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starsift.llm import arrays
 from starsift.llm.workers import per_worker
 from starsift.plans.checkpoints import measure
-from starsift.plans.tasks import ship_with_tasks
+from starsift.plans.tasks import MAX_TASKS, ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -29,6 +29,7 @@ HOT_DOCUMENTS = 10_000
 SAMPLED_PER_HOT_SHINGLE = 20
 MAX_HOT_SHINGLES = 1_000_000
 _BYTES_PER_WORD = 6
+_MIN_TASK_SHINGLES = 500_000
 # A rank is made of the frequency class, the slice and the shingle's number within the slice.
 _CLASS_SHIFT, _SLICE_SHIFT = 56, 30
 # Per document and slice: the set's size, in just one of its slices, and how many hashes follow.
@@ -47,17 +48,19 @@ def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     n_windows = np.maximum(n_words + padding - width + 1, 0)
     starts = arrays.ranges(arrays.offsets_of(n_words + padding)[:-1], n_windows)
     hashes = arrays.scramble(arrays.window_hashes(padded, width)[starts])
-    is_first = ~pd.Index(hashes + arrays.scramble(np.arange(len(texts))).repeat(n_windows)).duplicated()
+    own_text = arrays.scramble(np.arange(len(texts))).repeat(n_windows)
+    is_first = ~pd.Index(hashes + own_text).duplicated()
     return hashes[is_first], arrays.offsets_of(is_first)[arrays.offsets_of(n_windows)]
 
 
 def shared_shingles(rows: DataFrame, width: int) -> DataFrame:
     """``doc_id, size, ranks`` for the ``doc_id, text`` rows that have a word.
 
-    ``size`` counts all shingles of the set. ``ranks`` ascend and stand for its shingles that are also
-    in another set; rarer shingles have lower ranks, to within a factor of 1.5 in frequency.
+    ``size`` counts all shingles of the set. ``ranks`` ascend and stand for its shingles that are
+    also in another set; rarer shingles have lower ranks, to within a factor of 1.5 in frequency.
     """
-    n_slices, hot_shingles = _survey(rows, width)
+    n_shingles, hot_shingles = _measure_corpus(rows, width)
+    n_slices = max(MIN_SLICES, n_shingles // SLICE_SHINGLES)
     hot = per_worker(rows.sparkSession, _indexed, hot_shingles)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +70,7 @@ def shared_shingles(rows: DataFrame, width: int) -> DataFrame:
         return _sieve(parcels, n_slices, hot())
 
     parcels = rows.mapInArrow(deal, "slice int, heads binary, hashes binary")
-    n_tasks = min(n_slices, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_tasks = min(n_slices, n_shingles // _MIN_TASK_SHINGLES + 1, MAX_TASKS)
     slices = parcels.repartitionById(n_tasks, "slice").groupBy("slice")
     parts = slices.applyInArrow(sieve, "doc_id bigint, size int, ranks array<bigint>")
     # A document has one part per slice, so there is nothing to combine before the shuffle.
@@ -81,19 +84,20 @@ def shared_shingles(rows: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _survey(rows: DataFrame, width: int) -> tuple[int, pa.Table]:
-    """The number of slices, and the hot shingles of a sample. Only the layout depends on them."""
+def _measure_corpus(rows: DataFrame, width: int) -> tuple[int, pa.Table]:
+    """About how many shingles there are, and the hot ones of a sample; both only set the layout."""
     stride = HOT_DOCUMENTS // SAMPLED_PER_HOT_SHINGLE
     is_sampled = F.pmod(F.xxhash64("doc_id"), F.lit(stride)) == 0
     sample, totals = measure(
-        rows.select(F.octet_length("text").alias("size"), F.when(is_sampled, F.col("text")).alias("text")),
+        rows.select(
+            F.octet_length("text").alias("size"), F.when(is_sampled, F.col("text")).alias("text")
+        ),
         size=F.sum("size"),
     )
     hashes = sample.dropna().mapInArrow(partial(_list_shingles, width), "hash bigint")
     counts = hashes.groupBy("hash").agg((F.count("*") * stride).alias("frequency"))
     hot = counts.where(F.col("frequency") >= HOT_DOCUMENTS).orderBy(F.desc("frequency"), "hash")
-    n_slices = max(MIN_SLICES, (totals["size"] or 0) // (_BYTES_PER_WORD * SLICE_SHINGLES))
-    return n_slices, hot.limit(MAX_HOT_SHINGLES).toArrow()
+    return (totals["size"] or 0) // _BYTES_PER_WORD, hot.limit(MAX_HOT_SHINGLES).toArrow()
 
 
 def _list_shingles(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -74,7 +74,14 @@ def test_a_similarity_of_exactly_the_threshold_links(spark):
     def run(prefix, first, end):
         return " ".join(f"{prefix}{n}" for n in range(first, end))
 
-    texts = [run("a", 0, 20), run("a", 0, 17), run("b", 0, 19), run("b", 2, 20), run("c", 0, 19), run("c", 3, 19)]
+    texts = [
+        run("a", 0, 20),
+        run("a", 0, 17),
+        run("b", 0, 19),
+        run("b", 2, 20),
+        run("c", 0, 19),
+        run("c", 3, 19),
+    ]
     found = jaccard.jaccard_components(documents_frame(spark, numbered(texts)), 1, 0.85)
     assert [row.component_id for row in sorted(found.collect())] == [0, 0, 2, 2, 4, 5]
 
@@ -95,7 +102,9 @@ def test_a_crowd_of_near_copies_or_templates_is_not_compared_pair_by_pair(spark,
 
 
 def test_odd_rows(odd, odd_docs):
-    assert_same_rows(jaccard.jaccard_components(odd_docs).drop("class_id"), true_components(odd, 5, 80))
+    assert_same_rows(
+        jaccard.jaccard_components(odd_docs).drop("class_id"), true_components(odd, 5, 80)
+    )
 
 
 def test_an_empty_table_gives_no_rows(no_docs):
@@ -108,7 +117,7 @@ def test_near_duplicates_of_the_corpus(spark, folder, corpus):
 
 
 def test_stragglers_around_a_crowd_are_checked_against_all_of_it(spark):
-    """Each straggler has one of two long tails, so the first shingles cannot tell it from the crowd."""
+    """Stragglers differ in a common tail, so their first shingles are those of the crowd."""
     rng, core, tails = random.Random(0), prose(0, 100), [prose(n, 14) for n in (1, 2)]
     texts = [edited(f"{core} {tails[n % 7 == 0]}", 1, rng) for n in range(140)]
     rows = numbered([*texts, *(f"{prose(n, 40)} {tails[n % 2]}" for n in range(3, 500))])

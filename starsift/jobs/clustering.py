@@ -1,7 +1,7 @@
 """Clustering jobs over a table or a CSV file of points.
 
-Points without an id, or whose features are not ``width`` finite numbers, are left out, and a warning
-says how many. Without a ``width``, the most common one in the input is used.
+Points without an id, or whose features are not ``width`` finite numbers, are left out, and a
+warning says how many. Without a ``width``, the most common one in the input is used.
 """
 
 import logging

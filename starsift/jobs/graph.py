@@ -59,9 +59,11 @@ def report_communities(
 def report_large_communities(
     spark: SparkSession, interactions: str, output: str, min_common: int = MIN_COMMON, seed: int = 0
 ) -> DataFrame:
-    """Write communities of high modularity for a user graph that is too large to cut edge by edge."""
+    """Write communities of high modularity for a user graph too large to cut edge by edge."""
     require_apart(spark, output, interactions)
-    edges = materialize(similarity_edges(read_interactions(spark, interactions), min_common=min_common))
+    edges = materialize(
+        similarity_edges(read_interactions(spark, interactions), min_common=min_common)
+    )
     members = materialize(louvain(edges, seed=seed))
     membership = members.select("node", "community")
     write_community_report(list_communities(membership), output)

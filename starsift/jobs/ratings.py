@@ -62,7 +62,8 @@ def extend_saved_model(
 ) -> DataFrame:
     """Save a model again with the new users and businesses of some reviews, without retraining."""
     require_apart(spark, output, model, reviews)
-    return write_table(extend_model(load_model(spark, model), read_reviews(spark, reviews), reg), output)
+    extended = extend_model(load_model(spark, model), read_reviews(spark, reviews), reg)
+    return write_table(extended, output)
 
 
 def choose_model(

@@ -68,7 +68,7 @@ def absorb_compressed(side: DataFrame, main: DataFrame, alpha: float = ALPHA) ->
 
 
 def merge_compressed(side: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """The side clusters after merging until no two are close, each with the ids that it ``absorbed``.
+    """The side clusters after merging until no two are close, with the ids that each ``absorbed``.
 
     Each pass pools the close pairs that are each other's nearest, under the lower id.
     """
@@ -114,7 +114,9 @@ def relabel(rows: DataFrame, moves: DataFrame, column: str = "cluster") -> DataF
 
 def apply_moves(summaries: DataFrame, moves: DataFrame) -> DataFrame:
     """The summaries after every moved cluster has been added to its target."""
-    return _pool_under_targets(lookup(summaries, moves.toDF("cluster", "_target"), "cluster", "left"))
+    return _pool_under_targets(
+        lookup(summaries, moves.toDF("cluster", "_target"), "cluster", "left")
+    )
 
 
 def pages(summaries: DataFrame) -> Iterator[Shapes]:

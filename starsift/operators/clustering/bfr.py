@@ -63,7 +63,9 @@ class Clustering:
         self.spark, self.k, self.alpha, self.seed = spark, k, alpha, seed
         self.routed = AppendTable(spark, f"{folder}/routed", _PLACED)
         self.regrouped = AppendTable(spark, f"{folder}/regrouped", _PLACED)
-        self.clusters = VersionedTable(spark, f"{folder}/clusters", f"{SUMMARY}, absorbed array<int>")
+        self.clusters = VersionedTable(
+            spark, f"{folder}/clusters", f"{SUMMARY}, absorbed array<int>"
+        )
         self._is_main = F.col("cluster") < k
 
     def finished_rounds(self) -> int:
@@ -86,12 +88,13 @@ class Clustering:
         n_new = OVERCLUSTERING * self.k
         renumbered = regrouped.withColumn("cluster", F.col("cluster") + self.k + version * n_new)
         # Placing the points a second time costs less than storing their features did.
-        members = placed.unionByName(self.regrouped.write(renumbered, version), allowMissingColumns=True)
+        members = placed.unionByName(
+            self.regrouped.write(renumbered, version), allowMissingColumns=True
+        )
         few = sum(len(page.ids) for page in first_page) + n_new + self.k <= assign.PAGE_CLUSTERS
         grown = add_points(clusters, members.dropna(subset="cluster"), few)
-        merged = assign.merge_page(grown, self.k, self.alpha, absorb) if few else self._merge(grown, absorb)
         # Written last, since this is what marks the round as finished.
-        self.clusters.write(merged, version)
+        self.clusters.write(self._merge(grown, absorb, few), version)
 
     def labels(self, absorb: bool = False) -> DataFrame:
         """``point_id, cluster`` for all points so far, with ``OUTLIER`` outside the main clusters.
@@ -133,7 +136,10 @@ class Clustering:
         stored = self.routed.write(slim.observe(counts, F.count_if(is_left).alias("left")), version)
         return already_stored(stored.where(is_left).select(*POINT), counts.get["left"])
 
-    def _merge(self, clusters: DataFrame, absorb: bool) -> DataFrame:
+    def _merge(self, clusters: DataFrame, absorb: bool, few: bool) -> DataFrame:
+        """A round adds a fixed number of clusters, so only very many rounds outgrow a page."""
+        if few:
+            return assign.merge_page(clusters, self.k, self.alpha, absorb)
         clusters = materialize(clusters)
         side = assign.merge_compressed(clusters.where(~self._is_main), self.alpha)
         merged = clusters.where(self._is_main).unionByName(side)
@@ -166,6 +172,8 @@ def bfr_cluster(
     settings = {"k": k, "rounds": rounds, "alpha": alpha, "seed": seed}
     files.pin_settings(spark, state, settings | {"n_points": sum(sizes.get.values())})
     for version in range(clustering.finished_rounds(), rounds):
-        chunk = already_stored(chunked.where(in_chunk[version]).select(*POINT), sizes.get[str(version)])
+        chunk = already_stored(
+            chunked.where(in_chunk[version]).select(*POINT), sizes.get[str(version)]
+        )
         clustering.add_round(chunk, version, absorb=version + 1 == rounds)
     return clustering

@@ -1,4 +1,4 @@
-"""What a task does for k-means: condense its points to weighted centres, or total them per centre."""
+"""What a task does for k-means: condense its points to centres, or total them per centre."""
 
 from collections.abc import Iterator
 
@@ -83,7 +83,9 @@ def _spread_groups(
         limits = np.cumsum(chances)
         if not limits[-1]:
             break
-        to_drawn = _squared_lengths(points - points[limits.searchsorted(random.random() * limits[-1])])
+        to_drawn = _squared_lengths(
+            points - points[limits.searchsorted(random.random() * limits[-1])]
+        )
         groups[to_drawn < squares] = group
         chances = weights * np.minimum(squares, to_drawn, out=squares)
     return groups

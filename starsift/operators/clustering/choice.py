@@ -25,8 +25,9 @@ def score_cluster_counts(points: DataFrame, counts: Sequence[int], seed: int = 0
     """One ``SCORES`` row per candidate count and cluster, for ``label, features`` rows.
 
     ``cost`` adds the squared distances to the centres. ``silhouette`` is the mean silhouette under
-    squared distance, and the highest, at the lowest count, ``is_best``. ``nmi`` is the normalised mutual
-    information of clusters and the labels that are not null; the fit itself never sees a label.
+    squared distance, and the highest, at the lowest count, ``is_best``. ``nmi`` is the normalised
+    mutual information of clusters and the labels that are not null; the fit itself never sees a
+    label.
     """
     spark, points = points.sparkSession, materialize(points.select("label", "features"))
 
@@ -67,7 +68,7 @@ def _assess(points: DataFrame, centres: Centres) -> tuple[float, float | None]:
 
 
 def _place(centres: Centres) -> Column:
-    """A point's mean squared distance to a cluster is that to its mean plus the cluster's variance."""
+    """A point's mean squared distance to a cluster is that to its mean plus its variance."""
     positions, sizes, means, costs = centres
     variances = np.maximum(costs / sizes - np.square(means - positions).sum(axis=1), 0)
 
@@ -81,6 +82,8 @@ def _place(centres: Centres) -> Column:
             averages[own, columns] = np.inf
             outer = averages.min(axis=0)
             silhouettes = np.nan_to_num((outer - inner) / np.maximum(inner, outer))
-        return pa.StructArray.from_arrays([own.astype(np.int32), silhouettes], ["cluster", "silhouette"])
+        return pa.StructArray.from_arrays(
+            [own.astype(np.int32), silhouettes], ["cluster", "silhouette"]
+        )
 
     return place("features")

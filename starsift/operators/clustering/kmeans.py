@@ -1,8 +1,9 @@
 """Euclidean k-means, and its use for telling small groups from lone outliers.
 
-A single random start often leaves two true groups under one centre. Instead, every task condenses its
-points to a few hundred weighted centres, these are condensed in turn, and the last are merged down
-to the number wanted (after Guha and others, 2003). Lloyd's passes over all points start from there.
+A single random start often leaves two true groups under one centre. Instead, every task condenses
+its points to a few hundred weighted centres, these are condensed in turn, and the last are merged
+down to the number wanted (after Guha and others, 2003). Lloyd's passes over all points start from
+there.
 """
 
 import logging
@@ -36,7 +37,8 @@ MIN_SAVING = 1e-3
 # A task condenses the centres of this many points, or what this many other tasks have condensed.
 POINTS_PER_CONDENSER = 10**9
 CONDENSER_FAN_IN = 1_000
-# A pass uses few enough tasks that their totals, which the driver adds, stay within this many bytes.
+# A pass uses few enough tasks that their totals, which the driver adds, stay within this many
+# bytes.
 MAX_TOTALS_BYTES = 128 << 20
 _WEIGHTED = "features array<double>, weight double"
 
@@ -44,7 +46,7 @@ log = logging.getLogger(__name__)
 
 
 class Centres(NamedTuple):
-    """Cluster centres, with the number, mean and squared distances of the points nearest to each."""
+    """Cluster centres, with the number, mean and squared distances of their points."""
 
     positions: np.ndarray
     sizes: np.ndarray
@@ -53,7 +55,7 @@ class Centres(NamedTuple):
 
 
 def fit_centres(points: DataFrame, k: int, seed: int = 0, max_passes: int = MAX_PASSES) -> Centres:
-    """At most ``k`` centres for stored points. Stopping at ``max_passes`` is logged as a warning."""
+    """At most ``k`` centres for stored points. Stopping at ``max_passes`` logs a warning."""
     require_at_least(1, k=k, max_passes=max_passes)
     n_centres = max(FINE_CENTRES_PER_CLUSTER * k, MIN_FINE_CENTRES)
     condensed = partial(condense, n_centres=n_centres, seed=seed)
@@ -136,11 +138,14 @@ def _refine(points: DataFrame, positions: np.ndarray, max_passes: int) -> Centre
     task_bytes = 8 * (positions.size + 2 * len(positions))
     features = points.select("features").coalesce(MAX_TOTALS_BYTES // task_bytes + 1)
     for _ in range(max_passes):
-        parts = features.mapInArrow(partial(partial_totals, centres=positions), "totals array<double>")
+        parts = features.mapInArrow(
+            partial(partial_totals, centres=positions), "totals array<double>"
+        )
         totals = as_matrix(parts.toArrow()["totals"].combine_chunks()).sum(axis=0)
         totals = totals.reshape(len(positions), -1)
         used = totals[:, 0] > 0
-        counts, costs, shifts = totals[used, 0], totals[used, 1], totals[used, 2:] / totals[used, :1]
+        counts, costs = totals[used, :2].T
+        shifts = totals[used, 2:] / counts[:, None]
         centres = Centres(positions[used], counts.astype(int), positions[used] + shifts, costs)
         if counts @ np.square(shifts).sum(axis=1) <= MIN_SAVING * costs.sum():
             return centres

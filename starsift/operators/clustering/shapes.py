@@ -79,7 +79,7 @@ class Shapes(NamedTuple):
         return pa.StructArray.from_arrays(fields, names, mask=pa.array(where < 0))
 
     def final_ids(self, first_side: int, alpha: float, absorb: bool) -> np.ndarray:
-        """Each cluster's id after side clusters merge and, with ``absorb``, join close main ones."""
+        """The ids after side clusters merge and, with ``absorb``, join close main ones."""
         n_main = self.ids.searchsorted(first_side)
         main = self.part(slice(n_main))
         side, position = self.part(slice(n_main, None))._merged(alpha)

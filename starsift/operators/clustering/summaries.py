@@ -1,7 +1,8 @@
 """Cluster summaries: count, sums and sums of squares, with the centroid and spread they imply.
 
-They are aggregated per cluster and dimension, which combines on the map side at any width. Summaries
-may have a further column, ``absorbed``, with the ids of the clusters that have gone into each.
+They are aggregated per cluster and dimension, which combines on the map side at any width.
+Summaries may have a further column, ``absorbed``, with the ids of the clusters that have gone into
+each.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,7 +52,8 @@ def _summarise(assigned: DataFrame) -> DataFrame:
 
 def _pool(parts: DataFrame) -> DataFrame:
     """The pooled mean comes first: a difference of squares would cancel for large coordinates."""
-    n, mean, whole = F.col("n_points"), F.col("centroid"), Window.partitionBy("cluster", "dimension")
+    n, mean = F.col("n_points"), F.col("centroid")
+    whole = Window.partitionBy("cluster", "dimension")
     shift = mean - F.sum("sums").over(whole) / F.sum(n).over(whole)
     return _per_dimension(
         parts.withColumn("shift", shift),
@@ -91,4 +93,6 @@ def _pack(dimensions: DataFrame) -> DataFrame:
 def _unpack(summaries: DataFrame) -> DataFrame:
     entries = F.posexplode(F.arrays_zip(*ARRAYS)).alias("dimension", "entry")
     once = [F.when(F.col("dimension") == 0, F.col(n)).alias(n) for n in _gathered_ids(summaries)]
-    return summaries.select("*", entries).select("cluster", "dimension", "n_points", "entry.*", *once)
+    return summaries.select("*", entries).select(
+        "cluster", "dimension", "n_points", "entry.*", *once
+    )

@@ -49,13 +49,14 @@ def edge_betweenness(edges: DataFrame) -> DataFrame:
 def approx_edge_betweenness(
     edges: DataFrame, n_roots: int = 128, tolerance: float | None = 0.08, seed: int = 0
 ) -> DataFrame:
-    """``src, dst, approx_betweenness, n_roots``, from about ``n_roots`` sampled roots per component.
-
-    A component no larger than that is scored exactly. Without a ``tolerance`` that is all the effort.
-    With one, a component whose edges' standard errors add up to more than that share of their scores
-    gets as many further roots as should close the gap; no root is searched twice. The result tells how
-    many each edge's component got. Paths are credited toward their far end, so edges do not gain from
-    lying next to a sampled root (after Geisberger, Sanders and Schultes, 2008).
+    """``src, dst, approx_betweenness, n_roots``, from about ``n_roots`` roots per component.
+
+    A component no larger than that is scored exactly. Without a ``tolerance`` that is all the
+    effort. With one, a component whose edges' standard errors add up to more than that share of
+    their scores gets as many further roots as should close the gap; no root is searched twice. The
+    result tells how many each edge's component got. Paths are credited toward their far end, so
+    edges do not gain from lying next to a sampled root (after Geisberger, Sanders and Schultes,
+    2008).
     """
     require_at_least(1, n_roots=n_roots)
     edges, vertices = _by_component(edges)
@@ -67,7 +68,9 @@ def approx_edge_betweenness(
     while True:
         drawn = materialize(lookup(vertices, plan, "component").where(ticket < F.col("quota")))
         moments = _add_moments(moments, drawn.where(ticket >= F.col("done")))
-        samples = plan.join(drawn.groupBy("component").agg(F.count("*").alias("k")), "component", "left")
+        samples = plan.join(
+            drawn.groupBy("component").agg(F.count("*").alias("k")), "component", "left"
+        )
         estimates = _estimates(lookup(moments, materialize(samples.fillna({"k": 0})), "component"))
         log.info("Betweenness is estimated from %d roots", row_count(drawn))
         if tolerance is not None:
@@ -110,7 +113,9 @@ def _next_plan(estimates: DataFrame, tolerance: float) -> DataFrame:
     needed = 1 / (1 / n + (1 / k - 1 / n) * 0.8 * (allowed / error) ** 2)
     more = F.when(k < 2, 3 * quota).when(error > allowed, F.ceil(needed) - k).otherwise(0)
     planned = estimates.groupBy("component", "n", "k", "quota").agg(more.alias("more"))
-    return planned.select("component", "n", quota.alias("done"), (quota + F.col("more")).alias("quota"))
+    return planned.select(
+        "component", "n", quota.alias("done"), (quota + F.col("more")).alias("quota")
+    )
 
 
 def _by_component(edges: DataFrame, roots: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:

@@ -27,16 +27,18 @@ def ties_with(score, top):
 
 
 def turn_value(top):
-    """The negated score without the last bits, which are rounding noise; for numbers and columns."""
+    """The negated score without its last bits, which are noise; for numbers and columns."""
     spread = top * (2.0**12 + 1)
     return (spread - top) - spread
 
 
 def score_share(rows: pa.Table) -> pa.Table:
-    """``piece, edge_no, credit`` from one ``share`` of a piece's roots, its edges taken in order."""
+    """``piece, edge_no, credit`` from one ``share`` of a piece's roots, with edges in order."""
     ids, src, dst = number_ends(rows.sort_by(_EDGE_ORDER))
     block = Block(src, dst, len(ids))
-    credits = block.total_credits(np.arange(rows["share"][0].as_py(), len(ids), rows["shares"][0].as_py()))
+    credits = block.total_credits(
+        np.arange(rows["share"][0].as_py(), len(ids), rows["shares"][0].as_py())
+    )
     return pa.table({"piece": rows["piece"], "edge_no": np.arange(len(rows)), "credit": credits})
 
 
@@ -54,18 +56,21 @@ def cut_scored_piece(rows: pa.Table, credits: pa.Table) -> pa.Table:
     removed = np.flatnonzero(alive)[ties_with(score, score.max())]
     alive[removed] = False
     part = label_pieces(src[alive], dst[alive], len(ids))
-    n_split, gain = _effects(np.zeros_like(part), part, src, dst, degree, rows["graph_edges"].to_numpy())
+    n_split, gain = _effects(
+        np.zeros_like(part), part, src, dst, degree, rows["graph_edges"].to_numpy()
+    )
     turn = _next_turn(rows["last_turn"][0].as_py(), score.max())
 
     inner, is_first = part[src] == part[dst], np.arange(len(removed)) == 0
     owner = part[src[inner]]
     left = {name: rows[name].filter(inner) for name in rows.column_names} | {
         "piece": ids.take(owner),
-        "last_turn": pa.repeat(list(turn), len(owner)),
+        "alive": alive[inner],
+        "last_turn": pa.array([turn]).take(np.zeros_like(owner)),
         "n_edges": np.bincount(owner)[owner],
     }
     cuts = {name: rows[name].take(removed) for name in ("src", "dst", "component")} | {
-        "turn": pa.repeat(list(turn), len(removed)),
+        "turn": [turn] * len(removed),
         "top": np.full(len(removed), score.max()),
         "n_split": n_split[0] * is_first,
         "gain": gain[0] * is_first,

@@ -1,7 +1,7 @@
 """Breadth-first search as a loop of joins, for components whose edges do not fit one task.
 
-A search stores up to a row per root and edge, so the roots go in waves. Only a wave's result is kept,
-and sums are carried from wave to wave.
+A search stores up to a row per root and edge, so the roots go in waves. Only a wave's result is
+kept, and sums are carried from wave to wave.
 """
 
 from collections.abc import Callable, Iterator

@@ -1,8 +1,8 @@
 """Communities by the Louvain method (Blondel and others, 2008), for graphs too large to cut.
 
-In a sweep, vertices move to the neighbouring community that raises modularity most. When sweeps stop
-paying, the communities become the vertices of a smaller, weighted graph, and so on. A sweep is a few
-joins and aggregations, so neither a component nor a hub's edges need to fit a task.
+In a sweep, vertices move to the neighbouring community that raises modularity most. When sweeps
+stop paying, the communities become the vertices of a smaller, weighted graph, and so on. A sweep is
+a few joins and aggregations, so neither a component nor a hub's edges need to fit a task.
 """
 
 from itertools import count
@@ -67,7 +67,8 @@ def _settle(links: DataFrame, total: int, min_gain: float, seed: int) -> DataFra
 
 def _choices(offered: DataFrame, state: DataFrame, total: int) -> tuple[DataFrame, dict]:
     """Each vertex's best ``target``, with the present modularity and what all moves promise."""
-    is_loop, weight, strength = F.col("node") == F.col("neighbour"), F.col("weight"), F.col("strength")
+    weight, strength = F.col("weight"), F.col("strength")
+    is_loop = F.col("node") == F.col("neighbour")
     ties = offered.groupBy("node", "community", "volume").agg(
         F.sum(F.when(~is_loop, weight).otherwise(0)), F.sum(F.when(is_loop, weight).otherwise(0))
     )

@@ -90,7 +90,9 @@ def cut_schedule(pieces: DataFrame, patience: int | None = None) -> DataFrame:
     found, tables, losses, all_late = [], [], [], False
     while True:
         if stats["small_work"]:
-            tables.append(materialize(_cut_in_tasks(pieces.where(fits), stats["small_work"], patience)))
+            tables.append(
+                materialize(_cut_in_tasks(pieces.where(fits), stats["small_work"], patience))
+            )
             found.append(tables[-1])
         if patience and (stats["small_work"] or stats.get("n_lowering")):
             losses = _earliest_losses(reduce(DataFrame.union, found[-2:]), losses, patience)
@@ -98,7 +100,7 @@ def cut_schedule(pieces: DataFrame, patience: int | None = None) -> DataFrame:
         if not stats["large_work"] or all_late:
             return _tie_turns(materialize(reduce(DataFrame.union, [*found, _as_pending(large)])))
 
-        is_late = F.col("last_turn") > F.lit(losses[-1]) if len(losses) == patience else F.lit(False)
+        is_late = F.col("last_turn") > F.lit(losses[-1] if len(losses) == patience else [0.0])
         step, stats = measure(
             _cut_large(large, stats["largest"], stats["large_work"]),
             n_lowering=F.count_if(F.col("gain") < 0),
@@ -147,13 +149,15 @@ def _as_pending(pieces: DataFrame) -> DataFrame:
 def _tie_turns(schedule: DataFrame) -> DataFrame:
     """Give the scores of different pieces one value where they lie within the tolerance.
 
-    From the highest score down, each either ties with the last one that led a round, or leads the next.
-    A cell of scores also sees the cell above, where the leader of its first scores may be.
+    From the highest score down, each either ties with the last one that led a round, or leads the
+    next. A cell of scores also sees the cell above, where the leader of its first scores may be.
     """
     scores = schedule.select((-F.element_at("turn", -1)).alias("score")).where(is_finite("score"))
     own_cell = F.floor(F.log("score") / _CELL_WIDTH)
     seen = scores.select("score", F.explode(F.array(own_cell, own_cell - 1)).alias("cell"))
-    cells = seen.groupBy("cell").agg(F.sort_array(F.collect_set("score"), asc=False).alias("scores"))
+    cells = seen.groupBy("cell").agg(
+        F.sort_array(F.collect_set("score"), asc=False).alias("scores")
+    )
 
     def lead(leaders: Column, score: Column) -> Column:
         is_tied = ties_with(score, F.element_at(leaders, -1))
@@ -167,7 +171,7 @@ def _tie_turns(schedule: DataFrame) -> DataFrame:
     if not row_count(raised):
         return schedule
 
-    steps = schedule.select("turn").distinct().select("turn", F.posexplode("turn").alias("at", "value"))
+    steps = schedule.select("turn", F.posexplode("turn").alias("at", "value")).distinct()
     step = F.struct("at", F.coalesce("tied", "value").alias("value"))
     turns = lookup(steps, raised, "value", "left").groupBy("turn")
     turns = turns.agg(F.sort_array(F.collect_list(step))["value"].alias("tied"))
@@ -242,7 +246,9 @@ def _cut_by_joins(pieces: DataFrame) -> DataFrame:
         .drop("piece")
     )
     losses = moved.where(severed).selectExpr("component", "turn", "-4 * graph_edges AS gain")
-    left = moved.where(~severed).withColumns({"piece": F.col("src_part"), "last_turn": F.col("turn")})
+    left = moved.where(~severed).withColumns(
+        {"piece": F.col("src_part"), "last_turn": F.col("turn")}
+    )
     parts = [
         with_group_size(left, "piece", "n_edges").select(*pieces.columns),
         moved.where("removed").select("src", "dst", "component", "turn", "top"),
@@ -260,4 +266,6 @@ def _mark_top_edges(pieces: DataFrame) -> DataFrame:
     value = turn_value(F.col("top"))
     turn = F.array_append(F.filter("last_turn", lambda earlier: ties_with(-value, -earlier)), value)
     removed = ties_with(F.col("betweenness"), F.col("top"))
-    return materialize(lookup(scored, tops, "piece").withColumns({"turn": turn, "removed": removed}))
+    return materialize(
+        lookup(scored, tops, "piece").withColumns({"turn": turn, "removed": removed})
+    )

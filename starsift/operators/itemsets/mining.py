@@ -42,7 +42,8 @@ def frequent_pairs(
 ) -> DataFrame:
     """``item_a < item_b, support`` of stored baskets, within each value of the ``scope`` columns.
 
-    With ``added``, some of the baskets' rows, pairs that those rows do not count for may be left out.
+    With ``added``, some of the baskets' rows, pairs that those rows do not count for may be left
+    out.
     """
     news = None if added is None else _as_links(added, scope)
     pairs = overlap_pairs(_as_links(baskets, scope), support, scope, news)

@@ -1,8 +1,8 @@
 """The factor model: alternating least squares (Zhou and others, 2008) under the original ids.
 
-A model is a DataFrame of ``MODEL`` rows, so it is saved, loaded and joined like any other table. The
-best vector of an id depends on its ratings only through a few sums. Tasks add up what they hold, so
-an id with a third of all ratings gets its exact vector without its ratings ever meeting.
+A model is a DataFrame of ``MODEL`` rows, so it is saved, loaded and joined like any other table.
+The best vector of an id depends on its ratings only through a few sums. Tasks add up what they
+hold, so an id with a third of all ratings gets its exact vector without its ratings ever meeting.
 """
 
 from collections.abc import Callable
@@ -117,7 +117,7 @@ def score_pairs(model: DataFrame, pairs: DataFrame, keep_cold: bool = False) ->
 
 
 def _random_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
-    """Factors ``x0, x1, ...``. The first starts near 1, where it stands for the level of ratings."""
+    """Factors ``x0, x1, ...``. The first starts near 1, to stand for the level of ratings."""
     [column] = ids.columns
     draws = (F.xxhash64(F.lit(seed), F.lit(i), column) / 2.0**64 + int(i == 0) for i in range(rank))
     return ids.select(column, *[draw.alias(f"x{i}") for i, draw in enumerate(draws)])
@@ -126,8 +126,9 @@ def _random_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
 def _best_vectors(rated: DataFrame, kind: str, rank: int, reg: float) -> DataFrame:
     """Each id's ``n_ratings`` and factors, from rows with ``stars`` and the other side's factors.
 
-    The normal equations are summed as the columns ``a{row}_{column}``, with the right-hand side last,
-    and solved by Gauss-Jordan elimination. Their matrix is positive definite and needs no pivoting.
+    The normal equations are summed as the columns ``a{row}_{column}``, with the right-hand side
+    last, and solved by Gauss-Jordan elimination. Their matrix is positive definite and needs no
+    pivoting.
     """
     values = [*(f"x{i}" for i in range(rank)), "stars"]
 

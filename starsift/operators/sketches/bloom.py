@@ -59,7 +59,7 @@ def bloom_build(batched: DataFrame, family: HashFamily = STANDARD_FILTER) -> Dat
 def add_to_filter(
     bits: DataFrame, batched: DataFrame, family: HashFamily = STANDARD_FILTER
 ) -> DataFrame:
-    """The filter after more rows. ``brought_forward`` marks the set bits that now are set earlier."""
+    """The filter after more rows. ``brought_forward`` marks old bits that are now set earlier."""
     known = bits.withColumn("known", F.col("first_batch_end"))
     both = known.unionByName(bloom_build(batched, family), allowMissingColumns=True)
     return both.groupBy("bloom_bit").agg(
@@ -114,7 +114,7 @@ def count_verdicts(judged: DataFrame, batches: DataFrame) -> DataFrame:
 def cumulative_rate(
     verdicts: DataFrame, false_positives: int = 0, true_negatives: int = 0
 ) -> DataFrame:
-    """Turn per-batch verdict counts into totals so far, after the given ones, and their rate ``fpr``."""
+    """Turn per-batch verdict counts into totals, from the given ones on, and their rate ``fpr``."""
     earlier = {"false_positives": false_positives, "true_negatives": true_negatives}
     totals = running(verdicts, ["batch_end"], {name: name for name in earlier})
     totals = totals.withColumns({name: F.col(name) + count for name, count in earlier.items()})

@@ -63,8 +63,9 @@ def plan_lookup(
 def expand(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner equi-join in which both sides may have many rows per key. Each is read twice.
 
-    A key weighs its left rows times its right rows. The rows of a heavy key are hashed into bands on
-    both sides, and every two bands meet as a tile of their own, so tasks have about equal output.
+    A key weighs its left rows times its right rows. The rows of a heavy key are hashed into bands
+    on both sides, and every two bands meet as a tile of their own, so tasks have about equal
+    output.
     """
     keys = [on] if isinstance(on, str) else list(on)
     n_left, n_right, output = F.col("_left"), F.col("_right"), F.col("_left") * F.col("_right")
@@ -72,7 +73,9 @@ def expand(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFr
         side.groupBy(*keys).agg(F.count("*").cast("double").alias(name))
         for side, name in ((left, "_left"), (right, "_right"))
     )
-    sizes, stats = measure(left_sizes.join(right_sizes, keys), work=F.sum(output + n_left + n_right))
+    sizes, stats = measure(
+        left_sizes.join(right_sizes, keys), work=F.sum(output + n_left + n_right)
+    )
     n_tiles = output / HOT_KEY_ROWS
     n_rows = F.ceil(F.least(F.sqrt(n_tiles * n_left / n_right), n_tiles))
     heavy = sizes.where(n_tiles > 1).orderBy(output.desc()).limit(MAX_SALTED_KEYS)
@@ -88,7 +91,9 @@ def expand(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFr
 
     return (
         tiled(left, _own_share(left, "_rows"), _every_share("_columns"))
-        .join(tiled(right, _every_share("_rows"), _own_share(right, "_columns")).hint("merge"), tile)
+        .join(
+            tiled(right, _every_share("_rows"), _own_share(right, "_columns")).hint("merge"), tile
+        )
         .drop("_row", "_column")
     )
 

@@ -117,12 +117,14 @@ def _meet(left: DataFrame, right: DataFrame, keys: list[str], meetings: float |
 def _around(links: DataFrame, added: DataFrame, min_common: int) -> DataFrame:
     """The links that decide the pairs which ``added`` counts for; its nodes are ``in_focus``.
 
-    A link to a quiet item concerns the few who hold that item. A link to a crowded one concerns only
-    those whom its node also meets after setting its most popular items aside.
+    A link to a quiet item concerns the few who hold that item. A link to a crowded one concerns
+    only those whom its node also meets after setting its most popular items aside.
     """
 
     def within(rows: DataFrame, chosen: DataFrame, column: str) -> DataFrame:
-        return lookup(rows, materialize(chosen.select(column).distinct()), column, "left_semi", links)
+        return lookup(
+            rows, materialize(chosen.select(column).distinct()), column, "left_semi", links
+        )
 
     def with_crowd_size(rows: DataFrame) -> DataFrame:
         sizes = within(links, rows, "item").groupBy("item").agg(F.count("*").alias("crowd_size"))

@@ -173,7 +173,7 @@ LIVE_REPORTS_SQL = f"""
 
 
 def live_reports_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The filter's error rate and each window's users by arrival time, as appended to two reports."""
+    """The filter's error rate and each window's users by arrival time, from two live reports."""
     return _run_in_order(partial(reports.append_live_reports, ended=True), spark, folder)
 
 

@@ -147,9 +147,9 @@ def read_key_stream(spark: SparkSession, source_format: str, **options) -> DataF
     """A stream of bare user ids, one per record, as ``seq, ts, user_id``.
 
     Works for any source with a ``value`` column, such as ``text``, ``socket`` and ``kafka``. The
-    records carry no event time, so ``ts`` tells when they arrived. ``seq`` is a struct that is unique,
-    sorts in the order of arrival and is the same in a replay: for text, a file's time and path and the
-    line's place in it. A streaming job turns it into a number, delivery by delivery.
+    records carry no event time, so ``ts`` tells when they arrived. ``seq`` is a struct that is
+    unique, sorts in the order of arrival and is the same in a replay: for text, a file's time and
+    path and the line's place in it. A streaming job turns it into a number, delivery by delivery.
     """
     records = spark.readStream.format(source_format).options(**options).load()
     if source_format == "text":

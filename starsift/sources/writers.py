@@ -43,7 +43,7 @@ def write_csv_periods(
     order_by: str,
     keep_others: bool,
 ) -> None:
-    """``write_csv`` with one folder per ``period``; ``keep_others`` spares those that have no row."""
+    """``write_csv`` with one folder per ``period``; ``keep_others`` spares those without rows."""
     ordered = df.withColumn("period", period).orderBy("period", order_by).select(*columns, "period")
     writer = ordered.write.mode("overwrite").partitionBy("period")
     writer = writer.option("partitionOverwriteMode", "dynamic" if keep_others else "static")

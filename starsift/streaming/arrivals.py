@@ -95,7 +95,9 @@ def track_reservoir_snapshots(
         reservoir.add(numbered, span, version)
         totals.add(version, arrivals=len(span))
 
-    consume(open_source(spark, source, "user_stream"), checkpoint, store, settings=reservoir.settings)
+    consume(
+        open_source(spark, source, "user_stream"), checkpoint, store, settings=reservoir.settings
+    )
     return reservoir.snapshots.read()
 
 
@@ -110,8 +112,9 @@ def follow_id_lines(
 ) -> DataFrame:
     """Number the lines of text files of bare ids, flag returning ids and keep a reservoir of lines.
 
-    The lines are appended to the table ``lines`` under ``output``, and five slots of the reservoir to
-    the CSV ``snapshots`` at regular counts. The result adds the ``slot`` that a line holds now, if any.
+    The lines are appended to the table ``lines`` under ``output``, and five slots of the reservoir
+    to the CSV ``snapshots`` at regular counts. The result adds the ``slot`` that a line holds now,
+    if any.
     """
     schema = "arrival_no bigint, user_id string, seen_before boolean"
     lines = AppendTable(spark, f"{output}/lines", schema)
@@ -123,7 +126,9 @@ def follow_id_lines(
         firsts = materialize(traffic.first_arrivals(numbered))
         newcomers = seen.write(seen.unseen(firsts, ["user_id"], before=version), version)
         news = newcomers.select("arrival_no", F.lit(False).alias("seen_before"))
-        lines.write(numbered.join(news, "arrival_no", "left").fillna({"seen_before": True}), version)
+        lines.write(
+            numbered.join(news, "arrival_no", "left").fillna({"seen_before": True}), version
+        )
 
     def store(rows: DataFrame, version: int) -> None:
         numbered, span = _continue_numbering(rows, totals.read(before=version)["arrivals"])
@@ -134,7 +139,9 @@ def follow_id_lines(
 
     feed = watch_id_lines(spark, source) if isinstance(source, str) else source
     consume(feed, checkpoint, store, settings=reservoir.settings)
-    return lines.read().join(reservoir.slots.read().select("arrival_no", "slot"), "arrival_no", "left")
+    return lines.read().join(
+        reservoir.slots.read().select("arrival_no", "slot"), "arrival_no", "left"
+    )
 
 
 def track_sample(

@@ -42,9 +42,9 @@ def track_false_positive_rate(
     """Probe each batch against the filter of earlier batches, and write the error rate so far.
 
     A late row belongs to its own batch and can change verdicts given since. The users in a delivery
-    are judged again. Only if it sets a bit earlier than known so far are also those judged again whom
-    the filter rightly did not know after that time. The differences are added to the stored totals,
-    and only the hours of the report from the earliest difference on are written again.
+    are judged again. Only if it sets a bit earlier than known so far are also those judged again
+    whom the filter rightly did not know after that time. The differences are added to the stored
+    totals, and only the hours of the report from the earliest difference on are written again.
     """
     bits = VersionedTable(spark, f"{checkpoint}/bits", bloom.BITS)
     seen = UpsertTable(

@@ -65,7 +65,9 @@ def watch_id_lines(
 ) -> Feed:
     """Text files with one bare user id per line, in the order in which they were written."""
     limit = {"maxFilesPerTrigger": max_files} if max_files else {}
-    return Feed(read_key_stream(spark, "text", path=str(folder), **limit), interval, folders=[folder])
+    return Feed(
+        read_key_stream(spark, "text", path=str(folder), **limit), interval, folders=[folder]
+    )
 
 
 def open_source(spark: SparkSession, source: Source, table: str) -> Feed:

@@ -1,4 +1,4 @@
-"""CSV reports over time that a stream keeps up: revised by the hour, or appended and never changed."""
+"""CSV reports that a stream keeps up: revised by the hour, or appended and never changed."""
 
 from collections.abc import Sequence
 
@@ -49,9 +49,9 @@ def append_live_reports(
 ) -> DataFrame:
     """Append the filter's error rate and each window's users to two CSV reports, by arrival time.
 
-    A row's time is the highest so far, so a window is final once that time reaches its end. Its lines
-    are then written once, to ``rate`` and ``users`` under ``output``. Deliveries must come in ``seq``
-    order. ``ended`` declares that no more will come, and closes the last windows too.
+    A row's time is the highest so far, so a window is final once that time reaches its end. Its
+    lines are then written once, to ``rate`` and ``users`` under ``output``. Deliveries must come in
+    ``seq`` order. ``ended`` declares that no more will come, and closes the last windows too.
     """
     feed = open_source(spark, source, "user_stream")
     reports = _LiveReports(spark, output, checkpoint, batch_seconds)
@@ -121,7 +121,9 @@ class _LiveReports:
     def _judge(self, closed: DataFrame, version: int) -> DataFrame:
         firsts = materialize(bloom.first_batches(closed))
         newcomers = self.seen.write(self.seen.unseen(firsts, ["user_id"], before=version), version)
-        bits = self.bits.write(bloom.add_to_filter(self.bits.read(before=version), newcomers), version)
+        bits = self.bits.write(
+            bloom.add_to_filter(self.bits.read(before=version), newcomers), version
+        )
         judged = bloom.judge_first_batches(newcomers, bits, bloom.STANDARD_FILTER)
         sums = {name: F.coalesce(F.sum(name), F.lit(0)) for name in _VERDICTS}
         verdicts, totals = measure(bloom.count_verdicts(judged, closed.limit(0)), **sums)
@@ -132,7 +134,9 @@ class _LiveReports:
         ends = [F.unix_seconds("batch_end") + step * self.seconds for step in range(WINDOW_BATCHES)]
         window_end = F.explode(F.array(*map(F.timestamp_seconds, ends))).alias("window_end")
         members = counted.select(window_end, "user_id").where(_within("window_end", due)).distinct()
-        return materialize(distinct.fm_report(distinct.fm_registers(members, distinct.STANDARD_SKETCH)))
+        return materialize(
+            distinct.fm_report(distinct.fm_registers(members, distinct.STANDARD_SKETCH))
+        )
 
     def _rates(self, verdicts: DataFrame, windows: DataFrame, version: int) -> DataFrame:
         per_window = windows.select(F.col("window_end").alias("batch_end"))

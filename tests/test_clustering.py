@@ -188,7 +188,8 @@ def entropy(values):
 
 def test_cluster_counts_are_scored_as_defined(spark, small_folder):
     _, labels, vectors = zip(*usable(small_folder))
-    vectors, rows = np.array(vectors), sorted(queries.cluster_count_scores(spark, small_folder).collect())
+    vectors = np.array(vectors)
+    rows = sorted(queries.cluster_count_scores(spark, small_folder).collect())
     between, expected = brute_force.squared_distances(vectors, vectors), []
     for k in (5, 10, 20, 40):
         centres = [row.centre for row in rows if row.k == k]
@@ -198,7 +199,8 @@ def test_cluster_counts_are_scored_as_defined(spark, small_folder):
         sizes, silhouettes = np.bincount(own), []
         for to_others, cluster in zip(between, own):
             totals = np.bincount(own, to_others)
-            a, b = totals[cluster] / max(sizes[cluster] - 1, 1), np.delete(totals / sizes, cluster).min()
+            a = totals[cluster] / max(sizes[cluster] - 1, 1)
+            b = np.delete(totals / sizes, cluster).min()
             silhouettes.append((b - a) / max(a, b) if sizes[cluster] > 1 else 0)
         pairs = [pair for pair in zip(own, labels) if pair[1] is not None]
         both = sum(map(entropy, zip(*pairs)))

@@ -169,11 +169,15 @@ def test_scores_of_different_pieces_tie_within_the_tolerance(spark, monkeypatch,
     exact = Block.total_credits
 
     def lower_in_the_second_piece(block, roots):
-        return sum(exact(block, roots[at : at + 1]) * (1 - gap * (root >= 6)) for at, root in enumerate(roots))
+        return sum(
+            exact(block, roots[at : at + 1]) * (1 - gap * (root >= 6))
+            for at, root in enumerate(roots)
+        )
 
     monkeypatch.setattr(Block, "total_credits", lower_in_the_second_piece)
     df = frame(spark, TWO_TRIANGLES + renamed(TWO_TRIANGLES, "x"), EDGES)
-    assert [row.n_removed for row in sorted(communities.cut_trace(df, "global").collect())] == n_removed
+    rounds = sorted(communities.cut_trace(df, "global").collect())
+    assert [row.n_removed for row in rounds] == n_removed
 
 
 def test_tasks_share_the_roots_of_a_large_piece_in_a_few_jobs_per_cut(spark, monkeypatch):
@@ -194,7 +198,9 @@ def test_tasks_share_the_roots_of_a_large_piece_in_a_few_jobs_per_cut(spark, mon
 
 
 @pytest.mark.parametrize("stop, largest, in_task", [("global", 6, 8), ("first_drop", 2, 100)])
-def test_pieces_too_large_for_a_task_are_cut_by_spark_jobs(spark, monkeypatch, stop, largest, in_task):
+def test_pieces_too_large_for_a_task_are_cut_by_spark_jobs(
+    spark, monkeypatch, stop, largest, in_task
+):
     monkeypatch.setattr(schedule, "MAX_PIECE_EDGES", largest)
     monkeypatch.setattr(betweenness, "MAX_TASK_EDGES", in_task)
     monkeypatch.setattr(communities, "PATIENCE", 1)
@@ -236,13 +242,17 @@ def test_louvain_reaches_the_modularity_of_planted_circles(spark, n_circles, n_b
     labels = dict(louvain(frame(spark, edges, EDGES)).select("node", "community").collect())
     planted = brute_force.modularity(edges, {node: node[:3] for node in labels})
     assert brute_force.modularity(edges, labels) >= planted - 0.02
-    assert labels == brute_force.components([(a, b) for a, b in edges if labels[a] == labels[b]], labels)
+    assert labels == brute_force.components(
+        [(a, b) for a, b in edges if labels[a] == labels[b]], labels
+    )
 
 
 def test_large_graph_report_of_two_triangles_and_a_bridge(spark, tmp_path):
     lines = ["user,business", *[f"{end},{a}{b}" for a, b in TWO_TRIANGLES for end in (a, b)]]
     (tmp_path / "rated.csv").write_text("\n".join(lines))
-    found = report_large_communities(spark, f"{tmp_path}/rated.csv", f"{tmp_path}/out", min_common=1)
+    found = report_large_communities(
+        spark, f"{tmp_path}/rated.csv", f"{tmp_path}/out", min_common=1
+    )
     assert report_text(tmp_path / "out") == "'a', 'b', 'c'\n'd', 'e', 'f'\n"
     assert_same_rows(found, [(n, 2 + (n in "cd"), "ad"[n >= "d"], 3, 5 / 14) for n in "abcdef"])
 

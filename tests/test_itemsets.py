@@ -115,5 +115,9 @@ def test_an_anchor_with_many_baskets_and_candidates_is_counted_in_tiles(spark, m
     baskets = [{*rng.sample("bcdefghijk", 7), *"a" * (n % 2)} for n in range(200)]
     rows = [(str(n), item) for n, basket in enumerate(baskets) for item in basket]
     candidates = [["a", *others] for others in combinations("bcdefghijk", 3)]
-    counted = itemset_support(frame(spark, rows, BASKETS), frame(spark, zip(candidates), "items array<string>"))
-    assert_same_rows(counted, [(c, sum(set(c) <= basket for basket in baskets)) for c in candidates])
+    counted = itemset_support(
+        frame(spark, rows, BASKETS), frame(spark, zip(candidates), "items array<string>")
+    )
+    assert_same_rows(
+        counted, [(c, sum(set(c) <= basket for basket in baskets)) for c in candidates]
+    )

@@ -28,7 +28,7 @@ def test_rules_need_eight_baskets(ask):
 
 def test_modularity_of_two_towns_with_a_bridge(ask):
     """Each edge is seven businesses of its own, and "af" falls one short."""
-    towns = dict.fromkeys(["ab", "ac", "bc", "cd", "af"], "North") | dict.fromkeys(["de", "df", "ef"], "South")
+    towns = {edge: "North" if edge < "d" else "South" for edge in "ab ac af bc cd de df ef".split()}
     places = [(f"{edge}{n}", edge) for edge in towns for n in range(7 - (edge == "af"))]
     found = ask(
         graph.home_city_modularity,
@@ -53,7 +53,9 @@ def test_filter_bits_of_one_user(ask):
 
 def test_reservoir_after_two_hundred_arrivals(ask):
     found = ask(traffic.reservoir_snapshots, user_stream=[(n, None, str(n)) for n in range(250)])
-    assert_same_rows(found, [(100, "0", "20", "40", "60", "80"), (200, "179", "110", "159", "60", "189")])
+    assert_same_rows(
+        found, [(100, "0", "20", "40", "60", "80"), (200, "179", "110", "159", "60", "189")]
+    )
 
 
 def test_cold_start_blends_both_averages_with_the_middle_of_the_scale(ask):

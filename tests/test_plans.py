@@ -119,7 +119,9 @@ def test_overlap_is_exact_among_crowded_items(spark, at_scale, min_common):
 def test_overlap_around_added_links_finds_every_changed_pair(spark, at_scale, min_common):
     links, schema = skewed_links(9), "node string, item string"
     added = random.Random(0).sample(links, 6)
-    pairs = overlap_pairs(frame(spark, links, schema), min_common, added=frame(spark, added, schema))
+    pairs = overlap_pairs(
+        frame(spark, links, schema), min_common, added=frame(spark, added, schema)
+    )
     now = set(brute_force.overlaps(links, min_common))
     changed = now - set(brute_force.overlaps(set(links) - set(added), min_common))
     assert changed and changed <= set(map(tuple, pairs.collect())) <= now
@@ -127,7 +129,9 @@ def test_overlap_around_added_links_finds_every_changed_pair(spark, at_scale, mi
 
 @pytest.mark.parametrize("columns", [("node", "item"), ("item", "node")])
 def test_a_link_to_something_hot_pulls_in_few_others(spark, columns):
-    users = spark.range(100_000).withColumn("held", F.explode(F.array(F.lit(-1), F.expr("id div 2"))))
+    users = spark.range(100_000).withColumn(
+        "held", F.explode(F.array(F.lit(-1), F.expr("id div 2")))
+    )
     links = materialize(users.toDF(*columns))
     added = links.where(f"{columns[0]} = 7")
     assert overlap._around(links, added, min_common=2).count() == 4

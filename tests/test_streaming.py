@@ -250,7 +250,9 @@ def test_live_reports_append_each_line_once_when_its_time_has_come(spark, tmp_pa
         rows = [(seq, NOON + timedelta(seconds=s), f"user{s}") for seq, s in enumerate(times)]
         inbox = deliver(tmp_path / "in", "user_stream", *filter(None, [rows]))
         before = part_files(tmp_path / "out")
-        reports.append_live_reports(spark, inbox, f"{tmp_path}/out", f"{tmp_path}/state", ended=ended)
+        reports.append_live_reports(
+            spark, inbox, f"{tmp_path}/out", f"{tmp_path}/state", ended=ended
+        )
         assert before.items() <= part_files(tmp_path / "out").items()
         return [(time[-2:], n) for time, n, _ in csv_rows(tmp_path / "out/users") if time != "Time"]
 
@@ -342,7 +344,9 @@ def test_id_lines_keep_their_order_across_splits_files_and_a_restart(spark, tmp_
     held = {slots[slot]: slot for slot in range(100)}
 
     folders = f"{tmp_path}/out", f"{tmp_path}/state"
-    arrivals.follow_id_lines(spark, deliver_lines(tmp_path / "in", ids[:130], ids[130:250]), *folders)
+    arrivals.follow_id_lines(
+        spark, deliver_lines(tmp_path / "in", ids[:130], ids[130:250]), *folders
+    )
     lines = arrivals.follow_id_lines(spark, deliver_lines(tmp_path / "in", ids[250:]), *folders)
     assert_same_rows(lines, [(n, user, user in ids[:n], held.get(n)) for n, user in enumerate(ids)])
     assert [row for row in csv_rows(tmp_path / "out/snapshots") if row[0] != "seqnum"] == snapshots

@@ -1,9 +1,9 @@
 """Information-theoretic sanitisation (Sánchez and Batet, 2016), in Spark SQL functions alone.
 
 Masking an identifier is not enough when the words around it give it away. In a corpus of ``N``
-documents, an entity that ``n_e`` of them mention has the information content ``log(N / n_e)``. A term
-that occurs in ``n_t`` documents, in ``n_et`` of them near the entity, discloses the pointwise mutual
-information ``log(N * n_et / (n_e * n_t))`` of it. A term that discloses too large a share is
+documents, an entity that ``n_e`` of them mention has the information content ``log(N / n_e)``. A
+term that occurs in ``n_t`` documents, in ``n_et`` of them near the entity, discloses the pointwise
+mutual information ``log(N * n_et / (n_e * n_t))`` of it. A term that discloses too large a share is
 generalised, or removed if its general form would still disclose too much.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starsift.arguments import require_at_least
 from starsift.functions.sharing import behind_barrier
 from starsift.llm.identifiers import KINDS, TERM_CHARACTER, find_identifiers, named_entities
+from starsift.llm.prefilter import prefilter
 from starsift.llm.rows import carried, documents, with_carried
 from starsift.llm.spans import Slicer, locate, replace_spans, with_slicer
 from starsift.plans.checkpoints import materialize
@@ -41,17 +42,18 @@ def sanitise(
 ) -> DataFrame:
     """``doc_id``, the sanitised ``text``, the replaced ``spans``, and then the columns ``keep``.
 
-    Entities are e-mail and IP addresses, card and phone numbers, and the names in ``protected``; each
-    mention becomes a tag such as ``[EMAIL]``. Terms are runs of letters and digits in lower case, and
-    are near an entity within ``context`` characters of a mention. A term reveals an entity if it is
-    near it in ``min_support`` documents and discloses the share ``disclosure`` of its information.
-    It is then replaced throughout those documents, by ``generalise(term)`` unless that is null or
-    revealing too. Documents that mention no entity are never changed.
-
-    ``spans`` holds ``start, end, kind, replacement`` in code points of the original text, ordered by
-    kind, with ``term`` last, and then by start. Null and empty texts stay as they are, long ones are
-    searched to their end, and equal texts count as separate documents. Rows without an id are left
-    out, a repeated id counts once, and other columns are ignored. An empty table gives no rows.
+    Entities are e-mail and IP addresses, card and phone numbers, and the names in ``protected``;
+    each mention becomes a tag such as ``[EMAIL]``. Terms are runs of letters and digits in lower
+    case, and are near an entity within ``context`` characters of a mention. A term reveals an
+    entity if it is near it in ``min_support`` documents and discloses the share ``disclosure`` of
+    its information. It is then replaced throughout those documents, by ``generalise(term)`` unless
+    that is null or revealing too. Documents that mention no entity are never changed.
+
+    ``spans`` holds ``start, end, kind, replacement`` in code points of the original text, ordered
+    by kind, with ``term`` last, and then by start. Null and empty texts stay as they are, long ones
+    are searched to their end, and equal texts count as separate documents. Rows without an id are
+    left out, a repeated id counts once, and other columns are ignored. An empty table gives no
+    rows.
     """
     require_at_least(0, disclosure=disclosure, context=context)
     require_at_least(1, min_support=min_support, name_length=min(map(len, protected), default=1))
@@ -64,8 +66,8 @@ def sanitise(
     marked = materialize(searched.where(F.size("mentions") > 0).withColumn("prose", blanked))
 
     nearby = materialize(_terms_near_entities(marked, context, generalise))
-    frequencies = _document_frequencies(marked.select("prose").union(clean.select(text)), generalise)
-    revealing = _revealing(nearby, marked, frequencies, rows.count(), disclosure, min_support)
+    listed = _forms_per_document(marked.select("prose").union(clean.select(text)), generalise)
+    revealing = _revealing(nearby, marked, listed, rows.count(), disclosure, min_support)
     terms = _term_spans(marked, _replacements(nearby, materialize(revealing)))
 
     def tagged(mention: Column) -> Column:
@@ -94,23 +96,24 @@ def _terms_near_entities(marked: DataFrame, context: int, generalise: Callable)
     padded = F.concat(F.lit(" "), "prose", F.lit(" "))
     inner_term = rf"(?<!\A|{TERM_CHARACTER}){TERM}(?!\z)"
     windows = marked.select("doc_id", F.inline(with_slicer(padded, surroundings)))
-    terms = windows.withColumn("term", F.explode(F.regexp_extract_all("window", F.lit(inner_term), 0)))
+    terms = windows.withColumn(
+        "term", F.explode(F.regexp_extract_all("window", F.lit(inner_term), 0))
+    )
     distinct = terms.select("doc_id", "entity", F.lower("term").alias("term")).distinct()
     return distinct.withColumn("general", generalise(F.col("term")))
 
 
-def _document_frequencies(texts: DataFrame, generalise: Callable) -> DataFrame:
-    """``form, n_form``: in how many documents each term and each generalisation occurs."""
+def _forms_per_document(texts: DataFrame, generalise: Callable) -> DataFrame:
+    """One row ``form`` for each distinct term and generalisation of each document."""
     terms = F.array_distinct(F.regexp_extract_all(F.lower("prose"), F.lit(TERM), 0))
     forms = F.array_union("terms", F.transform("terms", lambda term: generalise(term)))
-    listed = texts.select(behind_barrier(terms).alias("terms")).select(F.explode(forms).alias("form"))
-    return listed.groupBy("form").agg(F.count("*").alias("n_form"))
+    return texts.select(behind_barrier(terms).alias("terms")).select(F.explode(forms).alias("form"))
 
 
 def _revealing(
     nearby: DataFrame,
     marked: DataFrame,
-    frequencies: DataFrame,
+    listed: DataFrame,
     n_docs: int,
     disclosure: float,
     min_support: int,
@@ -121,7 +124,8 @@ def _revealing(
     together = materialize(together.where(F.col("n_both") >= min_support))
     entities = marked.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
     entities = entities.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    frequencies = materialize(frequencies.join(together.select("form").distinct(), "form", "semi"))
+    relevant, _ = prefilter(listed, together, "form")
+    frequencies = materialize(relevant.groupBy("form").agg(F.count("*").alias("n_form")))
 
     counted = lookup(lookup(together, frequencies, "form"), entities, "entity", keys_like=together)
     information = F.log(n_docs / F.col("n_entity"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.functions.sharing import behind_barrier
-from starsift.llm.identifiers import KINDS, TERM_CHARACTER, find_identifiers, named_entities
+from starsift.llm.identifiers import KINDS, TERM_CHARACTER, Kind, find_identifiers, named_entities
 from starsift.llm.prefilter import prefilter
 from starsift.llm.rows import carried, documents, with_carried
 from starsift.llm.spans import Slicer, locate, replace_spans, with_slicer
@@ -43,11 +43,12 @@ def sanitise(
     """``doc_id``, the sanitised ``text``, the replaced ``spans``, and then the columns ``keep``.
 
     Entities are e-mail and IP addresses, card and phone numbers, and the names in ``protected``;
-    each mention becomes a tag such as ``[EMAIL]``. Terms are runs of letters and digits in lower
-    case, and are near an entity within ``context`` characters of a mention. A term reveals an
-    entity if it is near it in ``min_support`` documents and discloses the share ``disclosure`` of
-    its information. It is then replaced throughout those documents, by ``generalise(term)`` unless
-    that is null or revealing too. Documents that mention no entity are never changed.
+    each mention becomes a tag such as ``[EMAIL]``, or ``[EXPOSED]`` if it only shows once its
+    neighbour is masked. Terms are runs of letters and digits in lower case, and are near an entity
+    within ``context`` characters of a mention. A term reveals an entity if it is near it in
+    ``min_support`` documents and discloses the share ``disclosure`` of its information. It is then
+    replaced throughout those documents, by ``generalise(term)`` unless that is null or revealing
+    too. Documents that mention no entity are never changed.
 
     ``spans`` holds ``start, end, kind, replacement`` in code points of the original text, ordered
     by kind, with ``term`` last, and then by start. Null and empty texts stay as they are, long ones
@@ -62,8 +63,7 @@ def sanitise(
     searched = rows.select("*", behind_barrier(find_identifiers(text, kinds)).alias("mentions"))
     # Most documents mention nobody. They are read again when needed, but never stored or shuffled.
     clean = searched.where(F.size("mentions") == 0)
-    blanked = replace_spans(text, F.col("mentions"), lambda _, length: F.repeat(F.lit(" "), length))
-    marked = materialize(searched.where(F.size("mentions") > 0).withColumn("prose", blanked))
+    marked = materialize(_with_prose(searched.where(F.size("mentions") > 0), kinds))
 
     nearby = materialize(_terms_near_entities(marked, context, generalise))
     listed = _forms_per_document(marked.select("prose").union(clean.select(text)), generalise)
@@ -82,6 +82,18 @@ def sanitise(
     return with_carried(result.union(clean.select("doc_id", text, nothing, "carried")), keep)
 
 
+def _with_prose(mentioning: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
+    """Add ``prose``, the text with its mentions blanked, and the mentions that blanking exposes.
+
+    A phone number right before an address, for one, only matches once the address is gone.
+    """
+    prose = replace_spans(F.col("text"), F.col("mentions"), lambda _, n: F.repeat(F.lit("\n"), n))
+    blanked = mentioning.withColumn("prose", behind_barrier(prose))
+    found = F.sort_array(find_identifiers(F.col("prose"), kinds))
+    exposed = F.transform(found, lambda mention: mention.withField("kind", F.lit("exposed")))
+    return blanked.withColumn("mentions", F.concat("mentions", exposed)).withColumn("prose", prose)
+
+
 def _terms_near_entities(marked: DataFrame, context: int, generalise: Callable) -> DataFrame:
     """Distinct ``doc_id, entity, term, general``."""
 

@@ -34,17 +34,26 @@ def identifiers(text):
     return [(kind, *match.span()) for kind, match in matches if is_valid(kind, match[0])]
 
 
+def blanked(text, spans):
+    for _, start, end in spans:
+        text = text[:start] + "\n" * (end - start) + text[end:]
+    return text
+
+
+def exposed(text):
+    return sorted(identifiers(blanked(text, identifiers(text))), key=lambda span: span[1:])
+
+
 def all_spans(rows):
     """Identifiers and revealing terms per document, at the default settings."""
     terms, near, n_entity, n_term = {}, {}, Counter(), Counter()
     for doc_id, text, *_ in rows:
-        blanked, mentions = text, []
-        for kind, start, end in identifiers(text):
-            blanked = blanked[:start] + " " * (end - start) + blanked[end:]
+        found, mentions = identifiers(text) + exposed(text), []
+        for kind, start, end in found:
             value = text[start:end].lower()
             digits = regex.sub("[^0-9]", "", value)
             mentions.append(((kind, digits if kind in ("card", "phone") else value), start, end))
-        words = regex.finditer(r"[\p{L}\p{M}\p{N}]+", blanked)
+        words = regex.finditer(r"[\p{L}\p{M}\p{N}]+", blanked(text, found))
         terms[doc_id] = [(word[0].lower(), *word.span()) for word in words]
         near[doc_id] = {
             (entity, term)
@@ -63,7 +72,8 @@ def all_spans(rows):
     spans = {}
     for doc_id, text, *_ in rows:
         risky = {term for entity, term in near[doc_id] if reveals(entity, term)}
-        spans[doc_id] = identifiers(text) + [("term", a, b) for t, a, b in terms[doc_id] if t in risky]
+        spans[doc_id] = identifiers(text) + [("exposed", a, b) for _, a, b in exposed(text)]
+        spans[doc_id] += [("term", a, b) for term, a, b in terms[doc_id] if term in risky]
     return spans
 
 
@@ -72,7 +82,7 @@ def listed(spans):
 
 
 def base_spans(row):
-    return [(span.kind, span.start, span.end) for span in row.spans if span.kind != "term"]
+    return [(span.kind, span.start, span.end) for span in row.spans if span.kind in PATTERNS]
 
 
 def test_identifiers_are_the_matches_of_the_plain_patterns(spark):
@@ -85,6 +95,7 @@ def test_identifiers_are_the_matches_of_the_plain_patterns(spark):
     for doc_id, text in enumerate(texts):
         spans = identifiers(text)
         assert base_spans(rows[doc_id]) == spans
+        spans += exposed(text)
         outside = [c for at, c in enumerate(text) if not any(a <= at < b for _, a, b in spans)]
         assert regex.sub(r"\[[A-Z]+\]", "", rows[doc_id].text) == "".join(outside)
 
@@ -97,7 +108,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, at_scale):
         "mq@example.com says Marisol Quixley",
         "The baker has Fenwick fever and takes zolpiram",
         "zolpiram, says the baker, cures fenwick fever",
-        "Only once is Yarrow near 192.0.2.1",
+        "Only once is Yarrow near +1 (555) 555-0100 192.0.2.1",
     ]
     docs = documents_frame(spark, numbered(texts + ordinary))
     result = sanitise(docs, protected=["Fenwick fever"])
@@ -106,10 +117,12 @@ def test_revealing_terms_are_generalised_or_removed(spark, at_scale):
         "[EMAIL] says mar* [REMOVED]",
         "The baker has [PROTECTED] and takes [REMOVED]",
         "[REMOVED], says the baker, cures [PROTECTED]",
-        "Only once is Yarrow near [IP]",
+        "Only once is Yarrow near [EXPOSED] [IP]",
         *ordinary,
     ]
-    assert not regex.search("Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString())
+    assert not regex.search(
+        "Python|Arrow|Pandas", result._jdf.queryExecution().executedPlan().toString()
+    )
 
 
 def test_long_runs_and_many_identifiers_take_no_long_time(spark):

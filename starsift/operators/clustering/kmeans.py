@@ -37,8 +37,7 @@ MIN_SAVING = 1e-3
 # A task condenses the centres of this many points, or what this many other tasks have condensed.
 POINTS_PER_CONDENSER = 10**9
 CONDENSER_FAN_IN = 1_000
-# A pass uses few enough tasks that their totals, which the driver adds, stay within this many
-# bytes.
+# A pass uses few enough tasks that their collected totals stay within this many bytes.
 MAX_TOTALS_BYTES = 128 << 20
 _WEIGHTED = "features array<double>, weight double"
 

@@ -5,7 +5,6 @@ The best vector of an id depends on its ratings only through a few sums. Tasks a
 hold, so an id with a third of all ratings gets its exact vector without its ratings ever meeting.
 """
 
-from collections.abc import Callable
 from functools import partial, reduce
 from itertools import cycle, islice
 from typing import NamedTuple
@@ -15,15 +14,26 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import is_finite
-from starsift.plans.checkpoints import discard, materialize
+from starsift.plans.checkpoints import discard, materialize, row_count
 from starsift.plans.joins import lookup, plan_lookup
-from starsift.plans.tasks import side_by_side
+from starsift.plans.tasks import side_by_side, task_count
 
 KINDS = ("user", "business")
 PAIR = ["user_id", "business_id"]
 MODEL = "kind string, entity_id string, n_ratings bigint, factors array<double>"
 # This many half-rounds form one query, in which Spark shuffles the ratings once per side at most.
 CHAINED_STEPS = 6
+RATINGS_PER_TASK = 100_000
+# Gauss-Jordan elimination of rows that end in their right-hand side. The matrix of the normal
+# equations is positive definite and needs no pivoting.
+_SOLUTION = """aggregate(
+    sequence(0, {rank} - 1),
+    {equations},
+    (m, p) -> transform(m, (own, i) -> zip_with(
+        own, m[p], (x, y) -> if(i = p, y / m[p][p], x - own[p] * y / m[p][p])
+    )),
+    m -> transform(m, own -> own[{rank}])
+)"""
 
 
 class TrainingSet(NamedTuple):
@@ -56,16 +66,17 @@ def fit_als(
     require_at_least(1, rank=rank, max_iter=max_iter)
     require_at_least(1e-9, reg=reg)
     rows, ids = ratings if isinstance(ratings, TrainingSet) else prepare_training(ratings)
-    vectors = {kind: _random_vectors(ids[kind], rank, seed) for kind in KINDS}
-    attach = {kind: plan_lookup(rows, vectors[kind], f"{kind}_id") for kind in KINDS}
+    vectors = {kind: _random_vectors(ids[kind], kind, rank, seed) for kind in KINDS}
+    dealt = rows.coalesce(task_count(rows.sparkSession, row_count(rows), RATINGS_PER_TASK))
+    attach = {k: plan_lookup(dealt, vectors[k], f"{k}_id", keys_like=rows) for k in KINDS}
     n_steps, stored = 2 * max_iter, None
     for step, (given, wanted) in enumerate(islice(cycle([KINDS, KINDS[::-1]]), n_steps), start=1):
-        vectors[wanted] = _best_vectors(attach[given](vectors[given]), wanted, rank, reg)
+        vectors[wanted] = _best_vectors(attach[given](vectors[given]), given, wanted, rank, reg)
         if (n_steps - 1 - step) % CHAINED_STEPS == 0:
             outdated, stored = stored, materialize(vectors[wanted])
             vectors[wanted] = stored
             discard(outdated)
-    return materialize(reduce(DataFrame.union, [_as_model(vectors[k], k, rank) for k in KINDS]))
+    return materialize(reduce(DataFrame.union, [_as_model(vectors[k], k) for k in KINDS]))
 
 
 def extend_model(model: DataFrame, ratings: DataFrame, reg: float = 0.2) -> DataFrame:
@@ -82,9 +93,8 @@ def extend_model(model: DataFrame, ratings: DataFrame, reg: float = 0.2) -> Data
 
     parts = [model.withColumn("added", F.lit(False))]
     for given, wanted in (KINDS, KINDS[::-1]):
-        factors = {f"x{i}": F.col(f"{given}_factors")[i] for i in range(rank)}
-        counted = half_known.dropna(subset=f"{given}_factors").withColumns(factors)
-        added = _as_model(_best_vectors(counted, wanted, rank, reg), wanted, rank)
+        counted = half_known.dropna(subset=f"{given}_factors")
+        added = _as_model(_best_vectors(counted, given, wanted, rank, reg), wanted)
         parts.append(added.withColumn("added", F.lit(True)))
     extended = reduce(DataFrame.unionByName, parts)
     return extended.select("kind", "entity_id", "added", "n_ratings", "factors")
@@ -116,42 +126,25 @@ def score_pairs(model: DataFrame, pairs: DataFrame, keep_cold: bool = False) ->
     return scored.select(*pairs.columns, score.alias("model_score"))
 
 
-def _random_vectors(ids: DataFrame, rank: int, seed: int) -> DataFrame:
-    """Factors ``x0, x1, ...``. The first starts near 1, to stand for the level of ratings."""
-    [column] = ids.columns
-    draws = (F.xxhash64(F.lit(seed), F.lit(i), column) / 2.0**64 + int(i == 0) for i in range(rank))
-    return ids.select(column, *[draw.alias(f"x{i}") for i, draw in enumerate(draws)])
+def _random_vectors(ids: DataFrame, kind: str, rank: int, seed: int) -> DataFrame:
+    """The first factor starts near 1, to stand for the level of ratings."""
+    draws = (F.xxhash64(F.lit(seed), F.lit(i), f"{kind}_id") / 2.0**64 for i in range(rank))
+    return ids.withColumn(f"{kind}_factors", F.array(next(draws) + 1, *draws))
 
 
-def _best_vectors(rated: DataFrame, kind: str, rank: int, reg: float) -> DataFrame:
-    """Each id's ``n_ratings`` and factors, from rows with ``stars`` and the other side's factors.
+def _best_vectors(rated: DataFrame, given: str, wanted: str, rank: int, reg: float) -> DataFrame:
+    """``n_ratings`` and factors of each ``wanted`` id, from ratings with the ``given`` factors."""
+    values = [*(f"{given}_factors[{i}]" for i in range(rank)), "stars"]
 
-    The normal equations are summed as the columns ``a{row}_{column}``, with the right-hand side
-    last, and solved by Gauss-Jordan elimination. Their matrix is positive definite and needs no
-    pivoting.
-    """
-    values = [*(f"x{i}" for i in range(rank)), "stars"]
-
-    def cells(first_column: int, value: Callable[[int, int], str]) -> list[str]:
-        columns = range(first_column, rank + 1)
-        return [f"{value(i, j)} AS a{i}_{j}" for i in range(rank) for j in columns]
-
-    def summed(i: int, j: int) -> str:
-        products = f"sum({values[min(i, j)]} * {values[max(i, j)]})"
-        return f"{products} + {reg}D * count(*)" if i == j else products
-
-    def eliminated(pivot: int, i: int, j: int) -> str:
-        scaled = f"(a{pivot}_{j} / a{pivot}_{pivot})"
-        return scaled if i == pivot else f"a{i}_{j} - a{i}_{pivot} * {scaled}"
+    def equation(i: int) -> str:
+        sums = [f"sum({values[min(i, j)]} * {values[max(i, j)]})" for j in range(rank + 1)]
+        sums[i] += f" + {reg}D * count(*)"
+        return f"array({', '.join(sums)})"
 
-    key = f"{kind}_id"
-    system = rated.groupBy(key).agg(*map(F.expr, ["count(*) AS n_ratings", *cells(0, summed)]))
-    for pivot in range(rank):
-        system = system.selectExpr(key, "n_ratings", *cells(pivot + 1, partial(eliminated, pivot)))
-    return system.toDF(key, "n_ratings", *values[:rank])
+    equations = f"array({', '.join(map(equation, range(rank)))})"
+    factors = F.expr(_SOLUTION.format(rank=rank, equations=equations)).alias(f"{wanted}_factors")
+    return rated.groupBy(f"{wanted}_id").agg(F.count("*").alias("n_ratings"), factors)
 
 
-def _as_model(vectors: DataFrame, kind: str, rank: int) -> DataFrame:
-    factors = F.array(*[f"x{i}" for i in range(rank)])
-    rows = vectors.select(F.lit(kind), f"{kind}_id", "n_ratings", factors)
-    return rows.toDF("kind", "entity_id", "n_ratings", "factors")
+def _as_model(vectors: DataFrame, kind: str) -> DataFrame:
+    return vectors.select(F.lit(kind), "*").toDF("kind", "entity_id", "n_ratings", "factors")

@@ -2,13 +2,12 @@
 
 import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starsift.arguments import require_at_least
 from starsift.plans.checkpoints import fresh_path, scratch_space
@@ -20,7 +19,6 @@ from starsift.sources.readers import read_key_stream, read_table, scan_table
 MIN_PARTITION_ROWS = 20_000
 # Where a source has no numbers of its own, each delivery gets a range of this many.
 DELIVERY_NUMBERS = 1 << 38
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -32,14 +30,12 @@ class Feed:
         interval: With a pace such as ``"10 seconds"`` the job runs until it is stopped. Without,
             it takes what has arrived and returns.
         folders: What the stream reads, so that no report replaces it.
-        partitions: The number of state partitions, which Spark cannot adapt to the data itself.
         landings: Steps that each put more files in the source; the job catches up after each.
     """
 
     rows: DataFrame
     interval: str | None = None
     folders: Sequence[str] = ()
-    partitions: int | None = None
     landings: Sequence[Callable[[], None]] = ()
 
 
@@ -87,8 +83,8 @@ def backfill(spark: SparkSession, path: str, table: str, deliveries: int = 3) ->
         path = fresh_path(spark, "inbox")
         rows.write.option("maxRecordsPerFile", math.ceil(n_rows / deliveries)).parquet(path)
         rows = read_table(spark, path, table)
-    feed = watch_folder(spark, path, table, math.ceil(len(rows.inputFiles()) / deliveries))
-    return replace(feed, partitions=task_count(spark, n_rows, MIN_PARTITION_ROWS))
+    session = _session_with_partitions(spark, task_count(spark, n_rows, MIN_PARTITION_ROWS))
+    return watch_folder(session, path, table, math.ceil(len(rows.inputFiles()) / deliveries))
 
 
 def backfill_in_order(rows: DataFrame, order_by: str, deliveries: int = 3) -> Feed:
@@ -144,7 +140,7 @@ def consume(
     for land in feed.landings or [None]:
         if land:
             land()
-        _start(spark, writer, feed.partitions).awaitTermination()
+        writer.start().awaitTermination()
 
 
 def _with_numeric_seq(rows: DataFrame, version: int) -> DataFrame:
@@ -154,11 +150,10 @@ def _with_numeric_seq(rows: DataFrame, version: int) -> DataFrame:
     return number_rows(rows, ["seq"], "seq", start=version * DELIVERY_NUMBERS)
 
 
-def _start(spark: SparkSession, writer: DataStreamWriter, partitions: int | None) -> StreamingQuery:
-    """A stream copies the session's settings when it starts, so they need only change that long."""
-    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+def _session_with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
+    """Spark cannot adapt a stream's state partitions, and takes their number from its session."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", partitions)
+    return session

@@ -39,3 +39,7 @@ def side_by_side(spark: SparkSession, *actions: Callable) -> list:
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's code along with its tasks, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+# A module that travels whole takes along its import of the function above.
+ship_with_tasks(__name__)

@@ -1,32 +1,37 @@
 """From raw documents to training windows: filter, deduplicate, sanitise and pack.
 
 Each stage maps ``(spark, docs, sf_dir)`` to a table, which is stored and becomes the next stage's
-``docs``. All but the last return ``doc_id, text, lang, source, n_chars``. In every stage, rows without
-an id are left out, a repeated id counts once, other columns are ignored, texts of any length are
-handled whole, and an empty table gives an empty table.
+``docs``. All but the last return ``doc_id, text, lang, source, n_chars``. In every stage, rows
+without an id are left out, a repeated id counts once, other columns are ignored, texts of any
+length are handled whole, and an empty table gives an empty table.
 """
 
+import argparse
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.llm.jaccard import jaccard_components
 from starsift.llm.line_chunks import remove_repeated_chunks
 from starsift.llm.packing import pack_mixture
+from starsift.llm.prefilter import without
 from starsift.llm.quality import judge_quality
 from starsift.llm.queries import WORD_TOKENIZER, read_documents
 from starsift.llm.rows import documents
 from starsift.llm.sanitise import sanitise
 from starsift.llm.tokens import tokenizer_file
-from starsift.plans.checkpoints import materialize
-from starsift.plans.joins import fits_broadcast
+from starsift.plans.checkpoints import discard, scratch_space, store_result_only
+from starsift.session import build_session
 
 ATTRIBUTES = ("lang", "source", "n_chars")
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short, repetitive or outside its perplexity band; so go null and empty texts."""
+    """Drop texts that are null, too short, repetitive or outside their perplexity band."""
     rows = documents(docs, *ATTRIBUTES)
-    return _without(rows, judge_quality(rows).where(~F.col("kept")))
+    return _drop(rows, lambda: judge_quality(rows).where(~F.col("kept")))
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,8 +50,8 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and empty texts link with nothing, and stay.
     """
     rows = documents(docs, *ATTRIBUTES)
-    groups = jaccard_components(rows, width=5, threshold=0.8)
-    return _without(rows, groups.where(F.col("doc_id") != F.col("component_id")))
+    is_copy = F.col("doc_id") != F.col("component_id")
+    return _drop(rows, lambda: jaccard_components(rows, width=5, threshold=0.8).where(is_copy))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces, with their ids, of windows of 2,048 tokens. A null or empty text is its end id."""
+    """The pieces of windows of 2,048 tokens. A null or empty text is its end id."""
     pieces = pack_mixture(docs, tokenizer_file(WORD_TOKENIZER), end_id=1)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -73,15 +78,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result in the shared folder."""
     docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        previous, docs = docs, store_result_only(spark, partial(stage, spark, docs, sf_dir))
+        discard(previous)
     return docs
 
 
-def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """A hash join spares the texts a sort, and a broadcast, if the ids fit one, the shuffle too."""
-    ids = materialize(rejected.select("doc_id"))
-    return rows.join(ids.hint("broadcast" if fits_broadcast(ids) else "shuffle_hash"), "doc_id", "anti")
+def main() -> None:
+    """Run the pipeline on a data folder and write the packed pieces to a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds documents.parquet")
+    parser.add_argument("output")
+    arguments = parser.parse_args()
+    spark = build_session("corpus pipeline")
+    with scratch_space(spark):
+        run(spark, arguments.folder).write.parquet(arguments.output)
+
+
+def _drop(rows: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
+    rejected = store_result_only(rows.sparkSession, lambda: find_rejected().select("doc_id"))
+    return without(rows, rejected, "doc_id")
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.select("doc_id", "text", "lang", "source", F.length("text").cast("bigint").alias("n_chars"))
+    return docs.select(
+        "doc_id", "text", "lang", "source", F.length("text").cast("bigint").alias("n_chars")
+    )
+
+
+if __name__ == "__main__":
+    main()

@@ -13,6 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.llm.arrays import BLOCK_BYTES
 from starsift.llm.jaccard import jaccard_components
 from starsift.llm.line_chunks import remove_repeated_chunks
 from starsift.llm.packing import pack_mixture
@@ -26,10 +27,12 @@ from starsift.plans.checkpoints import discard, scratch_space, store_result_only
 from starsift.session import build_session
 
 ATTRIBUTES = ("lang", "source", "n_chars")
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, too short, repetitive or outside their perplexity band."""
+    _use_small_batches(spark)
     rows = documents(docs, *ATTRIBUTES)
     return _drop(rows, lambda: judge_quality(rows).where(~F.col("kept")))
 
@@ -49,6 +52,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts link with nothing, and stay.
     """
+    _use_small_batches(spark)
     rows = documents(docs, *ATTRIBUTES)
     is_copy = F.col("doc_id") != F.col("component_id")
     return _drop(rows, lambda: jaccard_components(rows, width=5, threshold=0.8).where(is_copy))
@@ -61,6 +65,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of windows of 2,048 tokens. A null or empty text is its end id."""
+    _use_small_batches(spark)
     pieces = pack_mixture(docs, tokenizer_file(WORD_TOKENIZER), end_id=1)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
@@ -94,6 +99,12 @@ def main() -> None:
         run(spark, arguments.folder).write.parquet(arguments.output)
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Unless the session has chosen a size, hand Python no more than it works on at a time."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, BLOCK_BYTES)
+
+
 def _drop(rows: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
     rejected = store_result_only(rows.sparkSession, lambda: find_rejected().select("doc_id"))
     return without(rows, rejected, "doc_id")

@@ -1,5 +1,7 @@
 """Flat-array helpers for tasks: many texts or lists are one array of values and one of offsets."""
 
+import ctypes
+import sys
 from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -23,8 +25,16 @@ def blocks(
     """Cut batches to about ``size`` bytes of ``column``, which bounds a task's working arrays."""
     for batch in batches:
         lengths = pc.binary_length(batch[column]).fill_null(0).to_numpy()
-        for start, end in pairwise(run_offsets(offsets_of(lengths + 1)[1:] // size)):
+        for start, end in pairwise(run_offsets(offsets_of(lengths + 1)[:-1] // size)):
             yield batch.slice(start, end - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A worker outlives its task, and would sit on its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -56,7 +66,7 @@ def range_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def stable_order(values: np.ndarray) -> np.ndarray:
-    """A stable ``argsort`` of integers below 2**31; sorting packed values is several times faster."""
+    """A stable ``argsort`` of integers below 2**31; sorting packed values is much faster."""
     return np.sort(values.astype(np.int64) << 32 | np.arange(len(values))) & 0xFFFFFFFF
 
 

@@ -67,7 +67,9 @@ def shared_shingles(rows: DataFrame, width: int) -> DataFrame:
         return (_deal(block, width, n_slices, hot()) for block in arrays.blocks(batches))
 
     def sieve(parcels: pa.Table) -> pa.Table:
-        return _sieve(parcels, n_slices, hot())
+        parts = _sieve(parcels, n_slices, hot())
+        arrays.release_memory()
+        return parts
 
     parcels = rows.mapInArrow(deal, "slice int, heads binary, hashes binary")
     n_tasks = min(n_slices, n_shingles // _MIN_TASK_SHINGLES + 1, MAX_TASKS)

@@ -5,14 +5,17 @@ from typing import Any, TypeVar
 
 from pyspark.sql import SparkSession
 
+from starsift.llm.arrays import release_memory
+
 T = TypeVar("T")
 
 
 def per_worker(spark: SparkSession, build: Callable[[Any], T], source: Any) -> Callable[[], T]:
     """A function that gives tasks their worker's ``build(source)``.
 
-    ``source`` is broadcast, so executors need none of the files that it was read from. A worker holds
-    a broadcast value for as long as its tasks use it, and the built object lives in that value.
+    ``source`` is broadcast, so executors need none of the files that it was read from. A worker
+    holds a broadcast value for as long as its tasks use it, and the built object lives in that
+    value.
     """
     shared = spark.sparkContext.broadcast({"source": source})
 
@@ -20,6 +23,7 @@ def per_worker(spark: SparkSession, build: Callable[[Any], T], source: Any) -> C
         state = shared.value
         if "built" not in state:
             state["built"] = build(state["source"])
+            release_memory()
         return state["built"]
 
     return built

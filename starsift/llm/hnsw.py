@@ -49,7 +49,7 @@ class Graph(NamedTuple):
         return np.concatenate([layer.ravel() for layer in self.layers])
 
     def search(self, queries: np.ndarray, beam: int) -> np.ndarray:
-        """The ``beam`` nearest nodes found for each query, unordered and padded with ``NO_NODE``."""
+        """Each query's ``beam`` nearest nodes found, unordered and padded with ``NO_NODE``."""
         # Pruning can leave a node without incoming links; a ring keeps every node within reach.
         ring = np.roll(np.arange(len(self.vectors), dtype=np.int32), -1)
         bottom = np.where(self.layers[0] == ring[:, None], NO_NODE, self.layers[0])
@@ -129,7 +129,9 @@ class Graph(NamedTuple):
         order = np.argsort(chosen[rows, columns], kind="stable")
         sources, targets = nodes[rows[order]], chosen[rows, columns][order]
         offsets = run_offsets(targets)
-        step, seat = np.divmod(np.arange(len(targets)) - offsets[owners(offsets)], _ARRIVALS_PER_STEP)
+        step, seat = np.divmod(
+            np.arange(len(targets)) - offsets[owners(offsets)], _ARRIVALS_PER_STEP
+        )
         width = layer.shape[1]
         for now in (step == number for number in range(step.max() + 1)):
             hosts, host_of = np.unique(targets[now], return_inverse=True)

@@ -96,7 +96,9 @@ def find_identifiers(text: Column, kinds: Sequence[Kind] = KINDS) -> Column:
             return named.dropFields("value")
 
         searched = F.coalesce(F.when(kind.clue(text), text), F.lit(""))
-        valid = F.filter(locate(searched, kind.pattern), lambda match: kind.is_valid(match["value"]))
+        valid = F.filter(
+            locate(searched, kind.pattern), lambda match: kind.is_valid(match["value"])
+        )
         return F.transform(valid, described)
 
     return F.concat(*map(of_kind, kinds))

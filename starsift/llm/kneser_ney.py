@@ -2,8 +2,8 @@
 
 Spark counts every n-gram of the corpus and derives discounts and probabilities by joins. The model
 is stored in an additive form: a context weighs its log back-off, and an n-gram weighs what it gains
-over backing off. The log probability of a text is then the sum of the weights of all its n-grams and
-contexts, with 0 for unknown ones, so each can be looked up wherever it is stored.
+over backing off. The log probability of a text is then the sum of the weights of all its n-grams
+and contexts, with 0 for unknown ones, so each can be looked up wherever it is stored.
 
 Keys are hashes: the exclusive-or of the language's hash and of one hash per symbol and position.
 """
@@ -33,6 +33,8 @@ ARRAY_ENTRIES = 8_192
 MAX_BROADCAST_ENTRIES = 4_000_000
 # Weights are whole multiples of this many nats, so their sums do not depend on the order.
 WEIGHT_UNIT = 2.0**-20
+# A long text without letters would otherwise have a perplexity beyond any double.
+_MAX_LOG = 100.0
 _BEGIN, _END = 2**64 - 1, 2**64 - 2
 
 
@@ -48,7 +50,7 @@ class KneserNey(NamedTuple):
 
 
 def fit_kneser_ney(docs: DataFrame, order: int = 4, unit: str = "character") -> KneserNey:
-    """Fit a model of ``order`` characters or words to all ``doc_id, text, lang`` rows; none is pruned.
+    """Fit an unpruned model of ``order`` characters or words to all ``doc_id, text, lang`` rows.
 
     A null text counts as empty, and a null language is a language of its own.
     """
@@ -67,7 +69,9 @@ def fit_kneser_ney(docs: DataFrame, order: int = 4, unit: str = "character") ->
     )
     own = (F.col("count") - F.col("discount")) / F.col("total")
     terms = lookup(discounted, contexts, "context", keys_like=grams)
-    terms = materialize(terms.select("order", "key", "suffix", "frequency", own.alias("own"), "backoff"))
+    terms = materialize(
+        terms.select("order", "key", "suffix", "frequency", own.alias("own"), "backoff")
+    )
 
     entries = [contexts.select("context", "context_frequency", F.log("backoff"))]
     level = terms.where(F.col("order") == 1).withColumn("lower", F.lit(1.0))
@@ -75,7 +79,9 @@ def fit_kneser_ney(docs: DataFrame, order: int = 4, unit: str = "character") ->
         inherited = F.col("backoff") * F.col("lower")
         entries.append(level.select("key", "frequency", F.log1p(F.col("own") / inherited)))
         if length < order:
-            lower = materialize(level.select("key", F.col("own") + inherited).toDF("suffix", "lower"))
+            lower = materialize(
+                level.select("key", F.col("own") + inherited).toDF("suffix", "lower")
+            )
             level = lookup(terms.where(F.col("order") == length + 1), lower, "suffix")
     weights = reduce(DataFrame.union, entries).toDF("key", "frequency", "weight")
     return KneserNey(_sorted_arrays(weights), order, unit)
@@ -109,7 +115,7 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     )
     if not is_whole:
         scored = _with_rare_weights(materialize(scored), model.table.where(~is_frequent))
-    perplexity = F.exp(-F.col("weight") * WEIGHT_UNIT / F.col("length"))
+    perplexity = F.exp(F.least(-F.col("weight") * WEIGHT_UNIT / F.col("length"), F.lit(_MAX_LOG)))
     return scored.select("doc_id", F.when(F.col("weight") != 0, perplexity).alias("perplexity"))
 
 
@@ -119,7 +125,7 @@ def _language_rows(docs: DataFrame) -> DataFrame:
 
 
 def _adjusted_counts(rows: DataFrame, order: int, unit: str) -> DataFrame:
-    """The n-grams of all orders. Below the highest, ``count`` is that of the symbols seen before."""
+    """The n-grams of all orders. Below the highest, ``count`` counts the symbols before."""
     names = ["language", *(f"back_{distance}" for distance in range(order))]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,20 +189,27 @@ def _sorted_arrays(weights: DataFrame) -> DataFrame:
     packed = entries.groupBy("tier", hash_range).agg(
         F.sort_array(F.collect_list(F.struct("key", "weight"))).alias("entries")
     )
-    return materialize(packed.select("tier", "entries.key", "entries.weight").toDF("tier", "keys", "weights"))
+    return materialize(
+        packed.select("tier", "entries.key", "entries.weight").toDF("tier", "keys", "weights")
+    )
 
 
 def _with_rare_weights(scored: DataFrame, rare: DataFrame) -> DataFrame:
-    entries = materialize(rare.select(F.inline(F.arrays_zip("keys", "weights"))).toDF("key", "rare"))
+    entries = materialize(
+        rare.select(F.inline(F.arrays_zip("keys", "weights"))).toDF("key", "rare")
+    )
     found = lookup(scored.select("doc_id", F.explode("missed").alias("key")), entries, "key")
-    completed = scored.join(found.groupBy("doc_id").agg(F.sum("rare").alias("rare")), "doc_id", "left")
+    completed = scored.join(
+        found.groupBy("doc_id").agg(F.sum("rare").alias("rare")), "doc_id", "left"
+    )
     return completed.withColumn("weight", F.col("weight") + F.coalesce("rare", F.lit(0)))
 
 
 class _Ngrams(NamedTuple):
     """A block's distinct n-grams, which of them ends at each position, and each text's offset.
 
-    A column of ``parts`` holds an n-gram's hashes: the language's, then the symbols' from last to first.
+    A column of ``parts`` holds an n-gram's hashes: the language's, then the symbols' from last to
+    first.
     """
 
     parts: np.ndarray
@@ -232,7 +245,12 @@ def _ngrams(block: pa.RecordBatch, order: int, unit: str) -> _Ngrams:
 
 
 def _score(
-    block: pa.RecordBatch, keys: np.ndarray, weights: np.ndarray, order: int, unit: str, is_whole: bool
+    block: pa.RecordBatch,
+    keys: np.ndarray,
+    weights: np.ndarray,
+    order: int,
+    unit: str,
+    is_whole: bool,
 ) -> pa.RecordBatch:
     parts, last_symbols, codes, offsets = _ngrams(block, order, unit)
     endings = np.bitwise_xor.accumulate(parts)[1:]

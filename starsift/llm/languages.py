@@ -28,7 +28,8 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
 N_BUCKETS = 1 << 18
-# The model is broadcast. With many languages, buckets are merged until it has no more cells than this.
+# The model is broadcast. With many languages, buckets are merged until it has no more cells than
+# this.
 MAX_MODEL_CELLS = 1 << 23
 _SMOOTHING = 0.01
 # No single word, such as a key or a name, speaks against a language by more than this many nats.
@@ -74,9 +75,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
     by name; ``lang_pred`` and ``score`` repeat its first entry. Each language after the first must
     gain ``penalty * log(1 + words)`` in log likelihood.
 
-    A text that is null or has no letter is ``und`` with score 0 and no mixture, as is every text under
-    a model without languages. Long texts count to their end. Rows without an id are left out, a
-    repeated id counts once, and other columns are ignored. An empty table gives no rows.
+    A text that is null or has no letter is ``und`` with score 0 and no mixture, as is every text
+    under a model without languages. Long texts count to their end. Rows without an id are left out,
+    a repeated id counts once, and other columns are ignored. An empty table gives no rows.
     """
     require_at_least(0, penalty=penalty)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
@@ -90,7 +91,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2
 
 
 class Bags(NamedTuple):
-    """Documents as runs of columns: a word's likelihood in each language, and how often it occurs."""
+    """Documents as runs of columns: a word's likelihood in each language, and its count."""
 
     likelihoods: np.ndarray
     counts: np.ndarray

@@ -79,7 +79,8 @@ class PieceModel:
         stretches = arrays.binary_array(data, cuts).dictionary_encode()
         lattice = self._filter_forward(stretches.dictionary, alpha)
 
-        streams = (seeds - offsets[:-1].astype(np.uint64)).repeat(np.diff(cuts.searchsorted(offsets)))
+        n_stretches = np.diff(cuts.searchsorted(offsets))
+        streams = (seeds - offsets[:-1].astype(np.uint64)).repeat(n_stretches)
         nodes, ends = lattice.final_nodes[stretches.indices.to_numpy()], cuts[1:]
         piece_at = np.full(len(data), -1, np.int32)
         while len(nodes):

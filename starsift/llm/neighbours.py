@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
-Rows are dealt to shards of bounded size by a hash of their id, so a common vector is spread like any
-other. An index is a table with one ``SHARD`` row of flat arrays per graph, and is saved and loaded
-like any table. Every block of queries visits every shard, and the shards' best rows are merged.
+Rows are dealt to shards of bounded size by a hash of their id, so a common vector is spread like
+any other. An index is a table with one ``SHARD`` row of flat arrays per graph, and is saved and
+loaded like any table. Every block of queries visits every shard, and the shards' best rows are
+merged.
 """
 
 from collections.abc import Callable
@@ -41,8 +42,8 @@ def build_index(
     """Index every usable ``vec_id, embedding`` row; ``beam`` nodes compete for a node's links.
 
     Vectors that are null, empty or zero, or hold a null or non-finite number, take no part. Each
-    length of vector has its own shards. Equal vectors of a shard are one node with several ids. Rows
-    without an id are left out, a repeated id counts once, and other columns are ignored.
+    length of vector has its own shards. Equal vectors of a shard are one node with several ids.
+    Rows without an id are left out, a repeated id counts once, and other columns are ignored.
     """
     require_at_least(2, degree=degree)
     require_at_least(1, beam=beam, shard_rows=shard_rows)
@@ -58,9 +59,9 @@ def build_index(
 def search_index(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each usable query.
 
-    A wider ``beam`` finds more of the true ones. A query meets the vectors of its own length, but not
-    the row with its own id. Scores are inner products in double precision, and ties go to the smaller
-    id. With fewer than ``k`` candidates all are returned, and with none, no row.
+    A wider ``beam`` finds more of the true ones. A query meets the vectors of its own length, but
+    not the row with its own id. Scores are inner products in double precision, and ties go to the
+    smaller id. With fewer than ``k`` candidates all are returned, and with none, no row.
     """
     require_at_least(1, k=k)
     return _merged(index, queries, k, partial(Graph.search, beam=max(beam, k + 1)))
@@ -75,7 +76,9 @@ def measure_recall(index: DataFrame, queries: DataFrame, found: DataFrame, k: in
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
-    rows = identified(embeddings, "vec_id", F.col("embedding").cast("array<double>").alias("vector"))
+    rows = identified(
+        embeddings, "vec_id", F.col("embedding").cast("array<double>").alias("vector")
+    )
     sound = F.forall("vector", lambda x: is_finite(x)) & F.exists("vector", lambda x: x != 0)
     return rows.where(sound).withColumn("width", F.size("vector"))
 

@@ -56,8 +56,8 @@ def pack_mixture(
     all tokens, and each window mirrors the whole corpus.
 
     A null or empty text is the end id alone, a long one spans many windows, and equal texts are all
-    packed. A null source is the source ``""``. Rows without an id are left out, a repeated id counts
-    once, and other columns are ignored. An empty table gives no pieces.
+    packed. A null source is the source ``""``. Rows without an id are left out, a repeated id
+    counts once, and other columns are ignored. An empty table gives no pieces.
     """
     require_at_least(1, window=window)
     if weights is not None and min(weights.values(), default=0) <= 0:
@@ -121,9 +121,8 @@ def _serve(sizes: DataFrame, quanta: DataFrame, seed: int) -> DataFrame:
     turns = lookup(queued, quanta, "source", keys_like=sizes).withColumn("round", F.explode(rounds))
     first = F.greatest(head, sent_before(F.col("round")))
     end = F.least(tail, sent_before(F.col("round") + 1))
-    return turns.select(
-        "round", "source", "draw", "doc_id", (first - head).alias("start"), (end - first).alias("length")
-    ).where(F.col("length") > 0)
+    part = (first - head).alias("start"), (end - first).alias("length")
+    return turns.select("round", "source", "draw", "doc_id", *part).where(F.col("length") > 0)
 
 
 def _fill_windows(served: DataFrame, window: int) -> DataFrame:

@@ -26,14 +26,17 @@ def sample_pieces(docs: DataFrame, model: str, alpha: float = 0.5, seed: int = 0
     epoch. ``lossless`` reports that the ids were decoded again and gave the text.
 
     Every row gives one row. Null and empty texts have no pieces, and long ones are sampled whole.
-    Repeated rows get the same ids, and a null id is a key like any other. Other columns are ignored.
+    Repeated rows get the same ids, and a null id is a key like any other. Other columns are
+    ignored.
     """
     require_at_least(0, alpha=alpha)
     piece_model = per_worker(docs.sparkSession, PieceModel, Path(model).read_bytes())
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
-            ids = piece_model().sample(block["text"], block["seed"].to_numpy().view(np.uint64), alpha)
+            ids = piece_model().sample(
+                block["text"], block["seed"].to_numpy().view(np.uint64), alpha
+            )
             lossless = pc.equal(piece_model().decode(ids), block["text"].cast(pa.binary()))
             columns = [block["doc_id"], ids, pc.list_value_length(ids), lossless]
             yield pa.record_batch(columns, ["doc_id", "ids", "n_pieces", "lossless"])

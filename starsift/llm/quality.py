@@ -41,13 +41,14 @@ def judge_quality(
     """``doc_id``, ``COUNTS``, ``base_failed, kept, perplexity, lowest, highest`` per document.
 
     A document fails the base rules with fewer than ``min_words`` words, or with more than
-    ``max_repeat_percent`` of them in repeated windows. Any other is kept if its perplexity lies from
-    ``lowest`` to ``highest``, the band of its ``lang``; see ``perplexity_bands``. The ``model`` is
-    fitted to ``docs`` themselves unless one is given, and rejects nothing in a language it lacks.
-
-    A null text counts as empty and fails. A null language is a language of its own. Long texts count
-    to their end, and equal texts of a language get one verdict. Rows without an id are left out, a
-    repeated id counts once, and other columns are ignored. An empty table gives no rows.
+    ``max_repeat_percent`` of them in repeated windows. Any other is kept if its perplexity lies
+    from ``lowest`` to ``highest``, the band of its ``lang``; see ``perplexity_bands``. The
+    ``model`` is fitted to ``docs`` themselves unless one is given, and rejects nothing in a
+    language it lacks.
+
+    A null text counts as empty and fails. A null language is a language of its own. Long texts
+    count to their end, and equal texts of a language get one verdict. Rows without an id are left
+    out, a repeated id counts once, and other columns are ignored. An empty table gives no rows.
     """
     rows = documents(docs, F.col("lang").cast("string").alias("lang"))
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
@@ -58,7 +59,9 @@ def judge_quality(
         .join(rows.select("doc_id", F.xxhash64("lang").alias("language")), "doc_id")
     )
     bands = materialize(perplexity_bands(scored.where(~F.col("base_failed")), fence, min_margin))
-    in_band = F.coalesce(F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True))
+    in_band = F.coalesce(
+        F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True)
+    )
     kept = (~F.col("base_failed") & in_band).alias("kept")
     judged = lookup(scored, bands, "language", "left")
     return judged.select("doc_id", *COUNTS, "base_failed", kept, "perplexity", "lowest", "highest")
@@ -85,8 +88,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``COUNTS``. Words are split at spaces and at tab to carriage return.
 
     ``word_chars`` are the code points in words and ``n_symbols`` the characters of ``SYMBOLS``.
-    ``n_dup_lines`` have a word and equal an earlier line. ``n_repeat_words`` lie in a window of three
-    words that the text has twice or more.
+    ``n_dup_lines`` have a word and equal an earlier line. ``n_repeat_words`` lie in a window of
+    three words that the text has twice or more.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, as functions of a session and a data folder.
 
-The folder holds ``documents.parquet`` and ``embeddings.parquet``. Where an operator's real output is
-as large as the corpus, the query reports checksums of it.
+The folder holds ``documents.parquet`` and ``embeddings.parquet``. Where an operator's real output
+is as large as the corpus, the query reports checksums of it.
 """
 
 import zlib
@@ -128,7 +128,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's counts, its perplexity under the corpus's own model, and whether it stays."""
+    """Every document's counts, its perplexity under the corpus's own model, and the verdict."""
     return judge_quality(read_documents(spark, folder))
 
 

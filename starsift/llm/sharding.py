@@ -1,9 +1,9 @@
 """Sharding by vector bin packing, so that shards are even in bytes, tokens and rows at once.
 
 Groups of equal texts are placed from the largest down, each in the shard whose residual capacity
-has the highest dot product with the group's demand (Panigrahy and others, 2011). The few groups that
-matter to a shard on their own go first. All others are dealt into lanes, and each lane packs its
-groups, in a task of its own, into its share of the capacity that is left.
+has the highest dot product with the group's demand (Panigrahy and others, 2011). The few groups
+that matter to a shard on their own go first. All others are dealt into lanes, and each lane packs
+its groups, in a task of its own, into its share of the capacity that is left.
 """
 
 from collections.abc import Callable, Iterator
@@ -43,11 +43,12 @@ def balance_shards(
 ) -> DataFrame:
     """The manifest ``doc_id, size, text_crc32, n_tokens, shard, slot`` of ``n_shards`` shards.
 
-    ``size`` is the text's UTF-8 bytes plus ``row_bytes``. Tokens are those of the ``tokenizer`` file,
-    or words without one. ``weights`` says how much bytes, tokens and rows count in the dot product,
-    and so which gives way when groups are too coarse to even out all three. Slots count from 0 in each shard, by ``doc_id``. Equal texts share a shard,
-    unless together they would overflow it; such a group is placed in parts. Ties go to the lowest
-    shard, and the result does not depend on how the input is partitioned.
+    ``size`` is the text's UTF-8 bytes plus ``row_bytes``. Tokens are those of the ``tokenizer``
+    file, or words without one. ``weights`` says how much bytes, tokens and rows count in the dot
+    product, and so which gives way when groups are too coarse to even out all three. Slots count
+    from 0 in each shard, by ``doc_id``. Equal texts share a shard, unless together they would
+    overflow it; such a group is placed in parts. Ties go to the lowest shard, and the result does
+    not depend on how the input is partitioned.
 
     A null text counts as empty, and a text is never cut, however long. Rows without an id are left
     out, a repeated id counts once, and other columns are ignored. An empty table gives no rows.

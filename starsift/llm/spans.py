@@ -56,8 +56,8 @@ def replace_spans(
 ) -> Column:
     """The text with ``replacement(span, length)`` in the place of each span.
 
-    ``start`` must be the spans' first field. Where they overlap, a span replaces only the ``length``
-    characters that no earlier one has, and vanishes if there are none.
+    ``start`` must be the spans' first field. Where they overlap, a span replaces only the
+    ``length`` characters that no earlier one has, and vanishes if there are none.
     """
 
     def rewrite(ordered: Column, reached: Column, cut: Slicer) -> Column:

@@ -1,8 +1,9 @@
 """Token ids stored as ORC, in document order.
 
 ORC keeps the ids of a stripe as one run-length encoded, bit-packed integer stream. Stripes decode
-independently, so Spark reads one file with several tasks. A row index holds the smallest and largest
-``doc_id`` and a Bloom filter for each group of rows, so a search for documents skips the rest.
+independently, so Spark reads one file with several tasks. A row index holds the smallest and
+largest ``doc_id`` and a Bloom filter for each group of rows, so a search for documents skips the
+rest.
 """
 
 from collections.abc import Iterator, Sequence

@@ -1,7 +1,7 @@
 """Token ids from a ``tokenizers`` file, at a fraction of the cost of encoding every text anew.
 
-A corpus repeats its words. Texts are cut into parts at places where the tokenizer cuts too, and each
-Python worker asks the tokenizer only about the parts that it does not remember.
+A corpus repeats its words. Texts are cut into parts at places where the tokenizer cuts too, and
+each Python worker asks the tokenizer only about the parts that it does not remember.
 """
 
 import os
@@ -27,7 +27,7 @@ _KEY_BYTES, _VALUE_IDS = 24, 12
 _PARTS_PER_STRING = 256
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
 _WHITE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_PROBE = " It's one  of the\n 12 345 Élan \t, e.g. the  end . \n\n New York:\nU.S. www.example.com! "
+_PROBE = " It's one  of the\n 12 345 Élan \t, e.g. the  end . \n\n New York:\nU.S. example.com!  "
 
 
 def tokenizer_file(name: str) -> str:
@@ -82,7 +82,7 @@ class Encoder:
         return np.insert(ids, id_offsets[1:], end_id), id_offsets + np.arange(len(id_offsets))
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Before the space that leads a word, between word and punctuation, after a lone newline."""
+        """Before a word's leading space, between word and punctuation, after a lone newline."""
         marks = np.flatnonzero(self._is_mark.take(data[1:-1])) + 1
         mark, before, leads_word = data[marks], data[marks - 1], self._opens_word[data[marks + 1]]
         is_space, is_newline = mark == ord(" "), mark == ord("\n")

@@ -39,7 +39,9 @@ def numbered(texts, lang="xx", source="web"):
 
 def odd_rows():
     """Odd and very long texts, copies, null attributes, and ids far from zero."""
-    texts = [*ODD_TEXTS, prose(0, 40_000), *[prose(1, 80)] * 3, *[prose(n, 70) for n in range(2, 12)]]
+    texts = [
+        *ODD_TEXTS, prose(0, 40_000), *[prose(1, 80)] * 3, *[prose(n, 70) for n in range(2, 12)]
+    ]
     extremes = [(-(2**63), prose(12, 60), None, None), (2**63 - 1, None, None, "")]
     return numbered(texts) + extremes
 

@@ -19,7 +19,9 @@ def words(language, n, seed=0):
 
 def training_frame(spark):
     rows = [(n, words(language, 3_000, 1), language, None) for n, language in enumerate(ALPHABETS)]
-    return documents_frame(spark, [*rows, (7, "unlabelled", None, None), (8, "123", "digits", None)])
+    return documents_frame(
+        spark, [*rows, (7, "unlabelled", None, None), (8, "123", "digits", None)]
+    )
 
 
 @pytest.fixture(scope="module")
@@ -30,7 +32,9 @@ def model(spark):
 def test_shares_maximise_the_likelihood():
     rng = np.random.default_rng(0)
     likelihoods, counts = rng.uniform(0.001, 1, (2, 60)) ** 6, rng.integers(1, 5, 60).astype(float)
-    shares, reached = languages.estimate_shares(languages.Bags(likelihoods, counts, np.array([0, 60])))
+    shares, reached = languages.estimate_shares(
+        languages.Bags(likelihoods, counts, np.array([0, 60]))
+    )
     grid = np.linspace(0, 1, 1_001)
     values = np.log(np.column_stack([grid, 1 - grid]) @ likelihoods) @ counts
     assert shares[0, 0] == pytest.approx(grid[values.argmax()], abs=0.002)
@@ -40,11 +44,15 @@ def test_shares_maximise_the_likelihood():
 def test_proportions_are_recovered_and_stray_words_add_no_language(spark, model):
     mixes = [{"aa": 300}, {"bb": 210, "aa": 90}, {"cc": 150, "aa": 100, "bb": 50}]
     texts = [" ".join(words(language, n) for language, n in mix.items()) for mix in mixes]
-    docs = documents_frame(spark, numbered([*texts, f"{words('bb', 300).upper()} {words('cc', 1)}"]))
+    docs = documents_frame(
+        spark, numbered([*texts, f"{words('bb', 300).upper()} {words('cc', 1)}"])
+    )
     rows = by_id(languages.identify_languages(docs.drop("lang"), model))
     assert model.languages == list(ALPHABETS)
     for doc_id, mix in enumerate([*mixes, {"bb": 300}]):
-        assert rows[doc_id].mixture == [(k, pytest.approx(n / 300, abs=0.02)) for k, n in mix.items()]
+        assert rows[doc_id].mixture == [
+            (k, pytest.approx(n / 300, abs=0.02)) for k, n in mix.items()
+        ]
         assert rows[doc_id][1:3] == rows[doc_id].mixture[0]
     strict = languages.identify_languages(docs, model, penalty=1_000).collect()
     assert {len(row.mixture) for row in strict} == {1}
@@ -55,7 +63,8 @@ def test_a_model_is_merged_down_to_its_size_limit(spark, monkeypatch):
     small = languages.fit_languages(training_frame(spark))
     docs = documents_frame(spark, numbered(words(language, 30) for language in ALPHABETS))
     assert small.log_probs.shape == (3, 4_096)
-    assert [row.lang_pred for row in sorted(languages.identify_languages(docs, small).collect())] == [*ALPHABETS]
+    rows = sorted(languages.identify_languages(docs, small).collect())
+    assert [row.lang_pred for row in rows] == [*ALPHABETS]
 
 
 def test_texts_without_letters_are_undetermined(odd, odd_docs):
@@ -74,6 +83,8 @@ def test_an_empty_table_teaches_nothing_and_gives_nothing(odd_docs, no_docs, mod
 
 def test_held_out_documents_of_the_corpus(spark, folder, corpus):
     rows = by_id(queries.document_languages(spark, folder))
-    hits = [rows[doc_id].lang_pred == lang for doc_id, _, lang, _ in corpus if rows[doc_id].held_out]
+    hits = [
+        rows[doc_id].lang_pred == lang for doc_id, _, lang, _ in corpus if rows[doc_id].held_out
+    ]
     assert len(rows) == len(corpus) and 0.25 < len(hits) / len(corpus) < 0.4
     assert np.mean(hits) >= 0.99 and all(0 < row.score <= 1 for row in rows.values())

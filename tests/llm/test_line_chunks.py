@@ -21,7 +21,8 @@ def chunks_of(lines, window):
         for back, earlier in enumerate(reversed(hashes[max(at + 1 - window, 0) : at + 1])):
             value ^= (earlier << back | earlier >> 64 - back) % 2**64
         rolling.append(value - 2**64 * (value >= 2**63))
-    ends = [at + 1 for at in range(1, len(lines) - 2) if rolling[at - 1] < rolling[at] >= rolling[at + 1]]
+    inner = range(1, len(lines) - 2)
+    ends = [at + 1 for at in inner if rolling[at - 1] < rolling[at] >= rolling[at + 1]]
     return [tuple(lines[start:end]) for start, end in zip([0, *ends], [*ends, len(lines)])]
 
 
@@ -54,7 +55,9 @@ def test_only_the_first_of_equal_chunks_stays(spark, at_scale, window, min_lines
 def test_colliding_fingerprints_remove_nothing_more(spark, monkeypatch):
     monkeypatch.setattr(line_chunks, "_fingerprint", lambda hashes: F.size(hashes) % 2)
     rows = repetitive_rows()
-    assert_same_rows(line_chunks.remove_repeated_chunks(documents_frame(spark, rows)), deduplicated(rows))
+    assert_same_rows(
+        line_chunks.remove_repeated_chunks(documents_frame(spark, rows)), deduplicated(rows)
+    )
 
 
 def test_a_passage_is_found_at_any_shift_and_single_lines_stay(spark):
@@ -65,7 +68,8 @@ def test_a_passage_is_found_at_any_shift_and_single_lines_stay(spark):
     assert cleaned[0].text == texts[0]
     for doc_id in range(1, 8):
         assert cleaned[doc_id].n_lines_removed >= 0.75 * len(passage)
-        assert [line for line in cleaned[doc_id].text.split("\n") if line not in passage] == own[doc_id]
+        lines = cleaned[doc_id].text.split("\n")
+        assert [line for line in lines if line not in passage] == own[doc_id]
 
 
 def test_odd_rows_keep_their_columns(odd, odd_docs):

@@ -1,7 +1,5 @@
 """Graph search against a full scan."""
 
-from collections import defaultdict
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -48,7 +46,7 @@ def test_a_graph_leads_to_the_nearest_nodes(shape):
     for layer in graph.layers:
         for node, row in enumerate(layer):
             linked = row[row != NO_NODE].tolist()
-            assert node not in linked and len(set(linked)) == len(linked) and max(linked) < len(layer)
+            assert len({node, *linked}) == len(linked) + 1 and max(linked) < len(layer)
     nearest = np.argsort(-vectors[::10] @ vectors.T)[:, :20]
     found = graph.search(vectors[::10], beam=128)
     assert np.mean([np.isin(best, nodes) for best, nodes in zip(nearest, found)]) >= 0.95
@@ -69,7 +67,9 @@ def test_shards_and_blocks_merge_and_recall_is_measured(spark, at_scale, monkeyp
 
 def test_ties_go_to_smaller_ids_and_odd_vectors_take_no_part(spark):
     rng = np.random.default_rng(0)
-    usable = [(n, [3.0, 3.0] if n % 3 == 0 else rng.integers(1, 4, 2).tolist()) for n in range(-9, 90)]
+    usable = [
+        (n, [3.0, 3.0] if n % 3 == 0 else rng.integers(1, 4, 2).tolist()) for n in range(-9, 90)
+    ]
     usable += [(100, [1.0, 0.0, 0.0]), (101, [-1.0, 2.0, 0.0]), (102, [5.0])]
     odd = [None, [], [0.0, -0.0], [9.0, None], [9.0, np.nan], [np.inf, 9.0]]
     table = frame(spark, [*usable, usable[0], *enumerate(odd, 200), (None, [9.0, 9.0])], EMBEDDINGS)

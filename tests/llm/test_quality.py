@@ -58,10 +58,13 @@ def plain_counts(text):
     lines = [line for line in text.split("\n") if WORD.search(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)
+    }
     n_symbols = len(re.findall(r"[#*$%&|<>]", text))
     failed = len(words) < 50 or 100 * len(repeated) > 50 * len(words)
-    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
+    n_again = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), n_symbols, n_again, len(repeated), failed
 
 
 def assert_counts(rows, expected):
@@ -77,15 +80,21 @@ def test_perplexities_follow_the_recursion_wherever_entries_lie(spark, monkeypat
     monkeypatch.setattr(kneser_ney, "ARRAY_ENTRIES", 100)
     split = list if unit == "character" else WORD.findall
     training = [(n, prose(n % 9, 10 * n), None if n % 3 else "xx", None) for n in range(20)]
-    unseen = [(20, prose(20, 30), "xx", None), (21, "Ωμέγα 42", None, None), (22, "ba", "new", None)]
+    unseen = [
+        (20, prose(20, 30), "xx", None), (21, "Ωμέγα 42", None, None), (22, "ba", "new", None)
+    ]
     model = kneser_ney.fit_kneser_ney(documents_frame(spark, training), order, unit)
-    assert all(row["keys"] == sorted(row["keys"]) and len(row["keys"]) < 200 for row in model.table.collect())
+    assert all(
+        row["keys"] == sorted(row["keys"]) and len(row["keys"]) < 200
+        for row in model.table.collect()
+    )
 
     expected = {22: None}
     for language in ("xx", None):
         textbook = Textbook([split(row[1]) for row in training if row[2] == language], order)
         outcomes = [*textbook.followers[()], "unknown"]
-        assert sum(textbook.probability((0,) * (order - 1) + (x,)) for x in outcomes) == pytest.approx(1)
+        chances = [textbook.probability((0,) * (order - 1) + (x,)) for x in outcomes]
+        assert sum(chances) == pytest.approx(1)
         for doc_id, text, *_ in (row for row in training + unseen if row[2] == language):
             length = sum(map(str.isalpha, text)) if unit == "character" else len(split(text))
             perplexity = math.exp(textbook.cost(split(text)) / (length + 1))
@@ -102,14 +111,18 @@ def test_each_language_rejects_above_and_below_its_own_band(spark):
     rng = random.Random(0)
 
     def made_of(alphabet, shortest, longest):
-        return " ".join("".join(rng.choices(alphabet, k=rng.randint(shortest, longest))) for _ in range(90))
+        return " ".join(
+            "".join(rng.choices(alphabet, k=rng.randint(shortest, longest))) for _ in range(90)
+        )
 
     noise = [made_of("qwxyzjfvhc", 3, 9) for _ in range(30)]
     outliers = [noise[0], made_of(["la"], 5, 40), made_of("0123456789", 3, 9)]
     rows = numbered([*outliers, *(prose(n, 90) for n in range(60))])
     rows += [(100 + n, text, "yy", None) for n, text in enumerate(noise)]
-    reference = [(0, f"{prose(99, 30_000)} {'la' * 3_000}", "xx", None), (1, " ".join(noise), "yy", None)]
-    model = kneser_ney.fit_kneser_ney(documents_frame(spark, reference))
+    trusted = [
+        (0, f"{prose(99, 30_000)} {'la' * 3_000}", "xx", None), (1, " ".join(noise), "yy", None)
+    ]
+    model = kneser_ney.fit_kneser_ney(documents_frame(spark, trusted))
     judged = by_id(quality.judge_quality(documents_frame(spark, rows), model))
     assert [doc_id for doc_id, row in sorted(judged.items()) if not row.kept] == [0, 1, 2]
     assert judged[1].perplexity < judged[1].lowest < judged[0].highest < judged[0].perplexity

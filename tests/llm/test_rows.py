@@ -6,7 +6,9 @@ from tests.helpers import assert_same_rows, frame
 
 def test_rows_without_an_id_go_and_the_greatest_row_of_an_id_stays(spark):
     rows = [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")]
-    assert_same_rows(documents(frame(spark, rows, "doc_id int, text string")), [(1, "b"), (2, None)])
+    assert_same_rows(
+        documents(frame(spark, rows, "doc_id int, text string")), [(1, "b"), (2, None)]
+    )
 
 
 def test_a_table_with_sound_ids_is_not_shuffled(spark, small_folder):

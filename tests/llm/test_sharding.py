@@ -27,7 +27,9 @@ def unevenness(manifest, n_shards):
 def test_each_group_goes_where_the_dot_product_is_highest(spark):
     rng = random.Random(1)
     groups = {prose(n, rng.randint(5, 200)): rng.randint(1, 3) for n in range(25)}
-    demands = {text: n * np.array([len(text) + 16, len(text.split()), 1]) for text, n in groups.items()}
+    demands = {
+        text: n * np.array([len(text) + 16, len(text.split()), 1]) for text, n in groups.items()
+    }
     capacity, residual, expected = sum(demands.values()) / 4, np.ones((4, 3)), {}
     by_digest = sorted(groups, key=lambda text: hashlib.md5(text.encode()).digest())
     for text in sorted(by_digest, key=lambda text: -sum(demands[text] / capacity)):
@@ -57,7 +59,9 @@ def test_odd_rows_are_placed_and_written_once(spark, odd, odd_docs, tmp_path):
     assert_same_rows(manifest.select("doc_id", "size", "text_crc32"), expected)
     sharding.write_shards(odd_docs, manifest, tmp_path / "shards")
     places = by_id(manifest)
-    written = [(doc_id, text, places[doc_id].slot, places[doc_id].shard) for doc_id, text, *_ in odd]
+    written = [
+        (doc_id, text, places[doc_id].slot, places[doc_id].shard) for doc_id, text, *_ in odd
+    ]
     assert_same_rows(spark.read.parquet(str(tmp_path / "shards")), written)
 
 

@@ -81,10 +81,13 @@ def test_stripes_are_read_in_parallel_and_skipped_by_their_metadata(spark, tmp_p
     write_token_store(docs, tmp_path / "store", BYTE_BPE, 2, 1 << 16, false_positive_rate=1e-6)
     [part] = (tmp_path / "store").glob("part-*")
     orc, settings = spark._jvm.org.apache.orc.OrcFile, spark._jsc.hadoopConfiguration()
-    reader = orc.createReader(spark._jvm.org.apache.hadoop.fs.Path(str(part)), orc.readerOptions(settings))
+    reader = orc.createReader(
+        spark._jvm.org.apache.hadoop.fs.Path(str(part)), orc.readerOptions(settings)
+    )
     footer = reader.rows().readStripeFooter(reader.getStripes()[0]).toString()
     assert len(reader.getStripes()) > 2
-    assert {"ROW_INDEX", "BLOOM_FILTER_UTF8", "DIRECT_V2"} <= set(re.findall(r"kind: (\w+)", footer))
+    kinds = set(re.findall(r"kind: (\w+)", footer))
+    assert {"ROW_INDEX", "BLOOM_FILTER_UTF8", "DIRECT_V2"} <= kinds
 
     def found_and_decoded(doc_id):
         rows = read_token_store(spark, part, [doc_id])

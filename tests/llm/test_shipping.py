@@ -14,6 +14,7 @@ from starsift.llm import (
     quality,
     sharding,
     shingles,
+    workers,
 )
 
 LOAD_WITHOUT_PACKAGE = (
@@ -31,6 +32,7 @@ def test_task_code_loads_where_the_package_is_not_installed():
         quality._count_block,
         sharding._pack,
         shingles._sieve,
+        workers.per_worker,
     ]
     command = [sys.executable, "-c", LOAD_WITHOUT_PACKAGE]
     subprocess.run(command, input=cloudpickle.dumps(task_code), check=True)

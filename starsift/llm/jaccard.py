@@ -169,12 +169,11 @@ class _Join:
         Two sets differ by at least their own shingles plus the bits in which their signatures
         differ.
         """
-        traits = self._sets.select(
+        traits = self._sets.join(buckets, "doc_id", "semi").select(
             "doc_id", (F.col("size") - F.size("ranks")).alias("n_own"), _signature().alias("bits")
         )
         member = F.struct("doc_id", "component_id", "size", "reach", "n_own", "bits").alias("a")
-        signed = buckets.join(traits, "doc_id").select("rank", "largest", member)
-        signed = _store_few(signed, row_count(buckets) * SIGNATURE_WORDS)
+        signed = materialize(buckets.join(traits, "doc_id").select("rank", "largest", member))
         outsiders = signed.where("a.component_id != largest").select("rank", F.col("a").alias("b"))
         join = expand if n_open > HOT_KEY_ROWS else lookup
 
@@ -236,7 +235,7 @@ def _open_buckets(entries: DataFrame, attempt: int) -> tuple[DataFrame, int]:
     own = entries.select("rank", *member)
     fits = (F.col("reach") >= F.col("least_size")) & (F.col("size") <= F.col("most_reach"))
     members, totals = measure(
-        lookup(own, buckets.where(mixed), "rank").where(fits),
+        lookup(own, materialize(buckets.where(mixed)), "rank").where(fits),
         n_open=F.sum(F.when(F.col("component_id") != F.col("largest"), F.col("n_members") * 1.0)),
     )
     return members, int(totals["n_open"] or 0)

@@ -2,7 +2,8 @@
 
 A hash rolls over the hashes of a text's lines, and a chunk ends wherever it has a local maximum.
 Whether a line ends a chunk thus depends on its few neighbours alone, so a passage is cut alike
-wherever it stands. Maxima are never adjacent, which gives chunks two lines or more, three on average.
+wherever it stands. Maxima are never adjacent, which gives chunks two lines or more, three on
+average.
 """
 
 from collections.abc import Sequence
@@ -12,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.functions.sharing import evaluated_once
+from starsift.llm.prefilter import prefilter
 from starsift.llm.rows import carried, documents, with_carried
-from starsift.plans.checkpoints import materialize
+from starsift.plans.checkpoints import materialize, store_result_only
 from starsift.plans.joins import lookup
 
 
@@ -23,8 +25,8 @@ def remove_repeated_chunks(
     """``doc_id, text, n_chunks_removed, n_lines_removed``, and then the columns ``keep``.
 
     Lines end at ``\\n`` and the hash rolls over ``window`` of them. A chunk with ``min_lines`` or
-    more non-blank lines is removed if the same bytes are a chunk earlier in the corpus, by ``doc_id``
-    and then by line. Hashes only pick the chunks worth comparing.
+    more non-blank lines is removed if the same bytes are a chunk earlier in the corpus, by
+    ``doc_id`` and then by line. Hashes only pick the chunks worth comparing.
 
     Null, empty and one-line texts come back unchanged; long ones are chunked to their end. Of equal
     texts the first stays whole and the others lose their chunks. Rows without an id are left out, a
@@ -33,9 +35,9 @@ def remove_repeated_chunks(
     require_at_least(1, window=window)
     require_at_least(2, min_lines=min_lines)
     rows = documents(docs, carried(keep))
-    suspects = _suspects(rows, window, min_lines)
-    # The corpus is shuffled once; from here on only the documents with suspects move.
-    marked = materialize(rows.join(suspects.hint("shuffle_hash"), "doc_id", "left"))
+    suspects = store_result_only(docs.sparkSession, lambda: _suspects(rows, window, min_lines))
+    concerned, others = prefilter(rows, suspects, "doc_id")
+    marked = materialize(concerned.join(suspects.hint("shuffle_hash"), "doc_id", "left"))
     touched = marked.where(F.isnotnull("suspects"))
 
     no_chunks = F.slice("suspects", 1, 0)
@@ -53,8 +55,10 @@ def remove_repeated_chunks(
             "doc_id", "text", "n_chunks_removed", "n_lines_removed", "carried"
         )
 
-    untouched = result(marked.where(F.isnull("suspects")), F.col("text"), F.lit(0), F.lit(0))
-    return with_carried(untouched.union(result(judged, rest, F.size("removed"), F.size(gone))), keep)
+    others = others.union(marked.where(F.isnull("suspects")).drop("suspects"))
+    untouched = result(others, F.col("text"), F.lit(0), F.lit(0))
+    cut = result(judged, rest, F.size("removed"), F.size(gone))
+    return with_carried(untouched.union(cut), keep)
 
 
 def chunk_bounds(line_hashes: Column, window: int = 2) -> Column:
@@ -108,7 +112,8 @@ def _suspects(rows: DataFrame, window: int, min_lines: int) -> DataFrame:
     described = evaluated_once(
         F.split("text", "\n"),
         lambda lines: evaluated_once(
-            F.transform(lines, lambda line: F.xxhash64(line)), lambda hashes: describe(lines, hashes)
+            F.transform(lines, lambda line: F.xxhash64(line)),
+            lambda hashes: describe(lines, hashes),
         ),
     )
     chunks = materialize(rows.select("doc_id", F.inline(described)))

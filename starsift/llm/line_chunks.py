@@ -4,6 +4,9 @@ A hash rolls over the hashes of a text's lines, and a chunk ends wherever it has
 Whether a line ends a chunk thus depends on its few neighbours alone, so a passage is cut alike
 wherever it stands. Maxima are never adjacent, which gives chunks two lines or more, three on
 average.
+
+One set of borders seldom fits a short passage, or the ends of a long one. Every text is therefore
+cut several times, each time at the maxima of another rotation of the hash.
 """
 
 from collections.abc import Sequence
@@ -18,24 +21,37 @@ from starsift.llm.rows import carried, documents, with_carried
 from starsift.plans.checkpoints import materialize, store_result_only
 from starsift.plans.joins import lookup
 
+# A chunk is one number, its first line above this many bits of its last. Spark's set functions hash
+# numbers, but would compare every two structs of a long text. At 32 bits, the two lines would
+# cancel in the hash, which folds a number's halves.
+_LINE_BITS = 31
+
 
 def remove_repeated_chunks(
-    docs: DataFrame, window: int = 2, min_lines: int = 2, keep: Sequence[str] = ()
+    docs: DataFrame,
+    window: int = 2,
+    min_lines: int = 2,
+    keep: Sequence[str] = (),
+    n_cuts: int = 8,
 ) -> DataFrame:
     """``doc_id, text, n_chunks_removed, n_lines_removed``, and then the columns ``keep``.
 
     Lines end at ``\\n`` and the hash rolls over ``window`` of them. A chunk with ``min_lines`` or
     more non-blank lines is removed if the same bytes are a chunk earlier in the corpus, by
-    ``doc_id`` and then by line. Hashes only pick the chunks worth comparing.
+    ``doc_id`` and then by line. Hashes only pick the chunks worth comparing. The chunks of the
+    ``n_cuts`` cuts overlap; more cuts find more short passages, and a line's first occurrence
+    always stays.
 
     Null, empty and one-line texts come back unchanged; long ones are chunked to their end. Of equal
     texts the first stays whole and the others lose their chunks. Rows without an id are left out, a
     repeated id counts once, and other columns are ignored. An empty table gives no rows.
     """
-    require_at_least(1, window=window)
+    require_at_least(1, window=window, n_cuts=n_cuts)
     require_at_least(2, min_lines=min_lines)
     rows = documents(docs, carried(keep))
-    suspects = store_result_only(docs.sparkSession, lambda: _suspects(rows, window, min_lines))
+    suspects = store_result_only(
+        docs.sparkSession, lambda: _suspects(rows, window, min_lines, n_cuts)
+    )
     concerned, others = prefilter(rows, suspects, "doc_id")
     marked = materialize(concerned.join(suspects.hint("shuffle_hash"), "doc_id", "left"))
     touched = marked.where(F.isnotnull("suspects"))
@@ -43,7 +59,7 @@ def remove_repeated_chunks(
     no_chunks = F.slice("suspects", 1, 0)
     removed = F.array_except("suspects", F.coalesce("originals", no_chunks))
     judged = touched.join(_originals(touched), "doc_id", "left").withColumn("removed", removed)
-    gone = F.flatten(F.transform("removed", _line_numbers))
+    gone = F.array_distinct(F.flatten(F.transform("removed", _line_numbers)))
     rest = evaluated_once(
         F.split("text", "\n"),
         lambda lines: _joined(lines, F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)),
@@ -61,15 +77,14 @@ def remove_repeated_chunks(
     return with_carried(untouched.union(cut), keep)
 
 
-def chunk_bounds(line_hashes: Column, window: int = 2) -> Column:
-    """The chunks of a text as structs of their ``first`` and ``last`` line, counted from 0."""
+def _chunks(line_hashes: Column, window: int, n_cuts: int) -> Column:
+    """The distinct chunks of all cuts of a text."""
 
     def rolled(own: Column, line: Column) -> Column:
         # A cyclic polynomial: each line's hash is rotated by its distance from the window's end.
         for back in range(1, window):
             earlier = F.coalesce(F.get(line_hashes, line - back), F.lit(0))
-            rotated = F.shiftleft(earlier, back).bitwiseOR(F.shiftrightunsigned(earlier, 64 - back))
-            own = own.bitwiseXOR(rotated)
+            own = own.bitwiseXOR(_rotated(earlier, F.lit(back)))
         return own
 
     def last_lines(rolling: Column) -> Column:
@@ -84,38 +99,49 @@ def chunk_bounds(line_hashes: Column, window: int = 2) -> Column:
     def bounds(lasts: Column) -> Column:
         def chunk(last: Column, place: Column) -> Column:
             first = F.coalesce(F.get(lasts, place - 1) + 1, F.lit(0))
-            return F.struct(first.alias("first"), last.alias("last"))
+            return F.shiftleft(first.cast("bigint"), _LINE_BITS) + last
 
         return F.transform(lasts, chunk)
 
-    return evaluated_once(evaluated_once(F.transform(line_hashes, rolled), last_lines), bounds)
+    def all_cuts(rolling: Column) -> Column:
+        def cut(bits: Column) -> Column:
+            turned = F.transform(rolling, lambda value: _rotated(value, bits))
+            return evaluated_once(evaluated_once(turned, last_lines), bounds)
+
+        rotations = F.lit([64 * number // n_cuts for number in range(n_cuts)])
+        return F.array_distinct(F.flatten(F.transform(rotations, cut)))
+
+    return evaluated_once(F.transform(line_hashes, rolled), all_cuts)
+
+
+def _rotated(value: Column, bits: Column) -> Column:
+    wrapped = F.call_function("shiftrightunsigned", value, 64 - bits)
+    return F.call_function("shiftleft", value, bits).bitwiseOR(wrapped)
 
 
 def _fingerprint(line_hashes: Column) -> Column:
     return F.xxhash64(line_hashes)
 
 
-def _suspects(rows: DataFrame, window: int, min_lines: int) -> DataFrame:
+def _suspects(rows: DataFrame, window: int, min_lines: int, n_cuts: int) -> DataFrame:
     """``doc_id, suspects``: the chunks whose fingerprint occurs more than once in the corpus."""
 
-    def describe(lines: Column, hashes: Column) -> Column:
+    def summary(line: Column) -> Column:
+        return F.struct(F.xxhash64(line).alias("hash"), line.rlike(r"\S").alias("filled"))
+
+    def describe(lines: Column) -> Column:
         def is_long_enough(chunk: Column) -> Column:
-            filled = F.filter(_line_numbers(chunk), lambda line: lines[line].rlike(r"\S"))
+            filled = F.filter(_line_numbers(chunk), lambda line: lines[line]["filled"])
             return F.size(filled) >= min_lines
 
         def with_fingerprint(chunk: Column) -> Column:
-            own = F.transform(_line_numbers(chunk), lambda line: hashes[line])
+            own = F.transform(_line_numbers(chunk), lambda line: lines[line]["hash"])
             return F.struct(chunk.alias("chunk"), _fingerprint(own).alias("fingerprint"))
 
-        return F.transform(F.filter(chunk_bounds(hashes, window), is_long_enough), with_fingerprint)
+        chunks = evaluated_once(lines["hash"], lambda hashes: _chunks(hashes, window, n_cuts))
+        return F.transform(F.filter(chunks, is_long_enough), with_fingerprint)
 
-    described = evaluated_once(
-        F.split("text", "\n"),
-        lambda lines: evaluated_once(
-            F.transform(lines, lambda line: F.xxhash64(line)),
-            lambda hashes: describe(lines, hashes),
-        ),
-    )
+    described = evaluated_once(F.transform(F.split("text", "\n"), summary), describe)
     chunks = materialize(rows.select("doc_id", F.inline(described)))
     repeated = chunks.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     suspects = lookup(chunks, materialize(repeated), "fingerprint", "left_semi")
@@ -142,7 +168,8 @@ def _originals(touched: DataFrame) -> DataFrame:
 
 
 def _line_numbers(chunk: Column) -> Column:
-    return F.sequence(chunk["first"], chunk["last"])
+    first, last = F.shiftright(chunk, _LINE_BITS), chunk.bitwiseAND(2**_LINE_BITS - 1)
+    return F.sequence(first.cast("int"), last.cast("int"))
 
 
 def _joined(lines: Column, numbers: Column) -> Column:

@@ -13,29 +13,37 @@ from tests.llm.corpora import by_id, documents_frame, numbered, prose
 SPARK_HASH_SEED = 42
 
 
-def chunks_of(lines, window):
+def rotated(value, bits):
+    return (value << bits | value >> 64 - bits) % 2**64
+
+
+def chunks_of(lines, window, bits):
     hashes = [xxhash.xxh64_intdigest(line.encode(), SPARK_HASH_SEED) for line in lines]
     rolling = []
     for at in range(len(lines)):
         value = 0
         for back, earlier in enumerate(reversed(hashes[max(at + 1 - window, 0) : at + 1])):
-            value ^= (earlier << back | earlier >> 64 - back) % 2**64
+            value ^= rotated(earlier, (back + bits) % 64)
         rolling.append(value - 2**64 * (value >= 2**63))
     inner = range(1, len(lines) - 2)
     ends = [at + 1 for at in inner if rolling[at - 1] < rolling[at] >= rolling[at + 1]]
-    return [tuple(lines[start:end]) for start, end in zip([0, *ends], [*ends, len(lines)])]
+    return list(zip([0, *ends], [*ends, len(lines)]))
 
 
-def deduplicated(rows, window=2, min_lines=2):
+def deduplicated(rows, window=2, min_lines=2, n_cuts=8):
     seen, result = set(), []
     for doc_id, text, *_ in sorted(rows):
-        kept, removed = [], []
-        for chunk in chunks_of((text or "").split("\n"), window):
+        lines, removed = (text or "").split("\n"), []
+        cuts = [chunks_of(lines, window, 64 * number // n_cuts) for number in range(n_cuts)]
+        for start, end in sorted(set().union(*cuts)):
+            chunk = tuple(lines[start:end])
             n_filled = sum(bool(line.strip(" \t\x0b\x0c\r")) for line in chunk)
-            (removed if chunk in seen and n_filled >= min_lines else kept).append(chunk)
+            if chunk in seen and n_filled >= min_lines:
+                removed.append(range(start, end))
             seen.add(chunk)
-        rest = text and "\n".join(line for chunk in kept for line in chunk)
-        result.append((doc_id, rest, len(removed), sum(map(len, removed))))
+        gone = set().union(*removed)
+        rest = text and "\n".join(line for at, line in enumerate(lines) if at not in gone)
+        result.append((doc_id, rest, len(removed), len(gone)))
     return result
 
 
@@ -45,11 +53,12 @@ def repetitive_rows():
     return numbered("\n".join(rng.choices(lines, k=rng.randint(1, 30))) for _ in range(150))
 
 
-@pytest.mark.parametrize("window, min_lines", [(2, 2), (3, 3)])
-def test_only_the_first_of_equal_chunks_stays(spark, at_scale, window, min_lines):
+@pytest.mark.parametrize("window, min_lines, n_cuts", [(2, 2, 1), (3, 3, 1), (2, 2, 8)])
+def test_only_the_first_of_equal_chunks_stays(spark, at_scale, window, min_lines, n_cuts):
     rows = repetitive_rows()
-    cleaned = line_chunks.remove_repeated_chunks(documents_frame(spark, rows), window, min_lines)
-    assert_same_rows(cleaned, deduplicated(rows, window, min_lines))
+    docs = documents_frame(spark, rows)
+    cleaned = line_chunks.remove_repeated_chunks(docs, window, min_lines, n_cuts=n_cuts)
+    assert_same_rows(cleaned, deduplicated(rows, window, min_lines, n_cuts))
 
 
 def test_colliding_fingerprints_remove_nothing_more(spark, monkeypatch):
@@ -72,6 +81,24 @@ def test_a_passage_is_found_at_any_shift_and_single_lines_stay(spark):
         assert [line for line in lines if line not in passage] == own[doc_id]
 
 
+def test_most_lines_of_short_passages_go_and_no_line_is_lost(spark):
+    passages = [prose(n, 60) for n in range(100)]
+    texts = [
+        "\n".join([prose(1000 + n, 36), passage, prose(2000 + n, 36)])
+        for n, passage in enumerate(passages * 2)
+    ]
+    cleaned = line_chunks.remove_repeated_chunks(documents_frame(spark, numbered(texts))).collect()
+    assert sum(row.n_lines_removed for row in cleaned) >= 0.8 * 5 * len(passages)
+    left = {line for row in cleaned for line in row.text.split("\n")}
+    assert left == {line for text in texts for line in text.split("\n")}
+
+
+def test_a_copy_of_a_hundred_thousand_lines_goes_whole(spark):
+    text = "\n".join(map(str, range(100_000)))
+    cleaned = line_chunks.remove_repeated_chunks(documents_frame(spark, numbered([text, text])))
+    assert_same_rows(cleaned.select("doc_id", "text"), [(0, text), (1, "")])
+
+
 def test_odd_rows_keep_their_columns(odd, odd_docs):
     cleaned = line_chunks.remove_repeated_chunks(odd_docs, keep=["suspects", "text"])
     assert_same_rows(cleaned, [(*row, "clash") for row in deduplicated(odd)])

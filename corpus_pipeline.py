@@ -17,13 +17,13 @@ from starsift.llm.arrays import BLOCK_BYTES
 from starsift.llm.jaccard import jaccard_components
 from starsift.llm.line_chunks import remove_repeated_chunks
 from starsift.llm.packing import pack_mixture
-from starsift.llm.prefilter import without
 from starsift.llm.quality import judge_quality
 from starsift.llm.queries import WORD_TOKENIZER, read_documents
 from starsift.llm.rows import documents
 from starsift.llm.sanitise import sanitise
 from starsift.llm.tokens import tokenizer_file
 from starsift.plans.checkpoints import discard, scratch_space, store_result_only
+from starsift.plans.prefilter import without
 from starsift.session import build_session
 
 ATTRIBUTES = ("lang", "source", "n_chars")

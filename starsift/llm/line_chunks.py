@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.functions.sharing import evaluated_once
-from starsift.llm.prefilter import prefilter
 from starsift.llm.rows import carried, documents, with_carried
 from starsift.plans.checkpoints import materialize, store_result_only
 from starsift.plans.joins import lookup
+from starsift.plans.prefilter import prefilter
 
 # A chunk is one number, its first line above this many bits of its last. Spark's set functions hash
 # numbers, but would compare every two structs of a long text. At 32 bits, the two lines would

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from starsift.arguments import require_at_least
 from starsift.functions.sharing import behind_barrier
 from starsift.llm.identifiers import KINDS, TERM_CHARACTER, Kind, find_identifiers, named_entities
-from starsift.llm.prefilter import prefilter
 from starsift.llm.rows import carried, documents, with_carried
 from starsift.llm.spans import Slicer, locate, replace_spans, with_slicer
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup
+from starsift.plans.prefilter import prefilter
 
 TERM = f"{TERM_CHARACTER}++"
 REMOVED = "[REMOVED]"

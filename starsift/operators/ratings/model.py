@@ -136,15 +136,25 @@ def _best_vectors(rated: DataFrame, given: str, wanted: str, rank: int, reg: flo
     """``n_ratings`` and factors of each ``wanted`` id, from ratings with the ``given`` factors."""
     values = [*(f"{given}_factors[{i}]" for i in range(rank)), "stars"]
 
-    def equation(i: int) -> str:
+    def equation(i: int) -> list[str]:
         sums = [f"sum({values[min(i, j)]} * {values[max(i, j)]})" for j in range(rank + 1)]
-        sums[i] += f" + {reg}D * count(*)"
-        return f"array({', '.join(sums)})"
+        sums[i] = f"({sums[i]} + {reg}D * count(*))"
+        return sums
 
-    equations = f"array({', '.join(map(equation, range(rank)))})"
-    factors = F.expr(_SOLUTION.format(rank=rank, equations=equations)).alias(f"{wanted}_factors")
+    factors = _solution([equation(i) for i in range(rank)]).alias(f"{wanted}_factors")
     return rated.groupBy(f"{wanted}_id").agg(F.count("*").alias("n_ratings"), factors)
 
 
+def _solution(equations: list[list[str]]) -> Column:
+    """Two unknowns have a closed form, which Spark compiles; it has to interpret an elimination."""
+    if len(equations) == 2:
+        (a, b, p), (c, d, q) = equations
+        scale = f"({a} * {d} - {b} * {c})"
+        first, second = f"({p} * {d} - {b} * {q})", f"({a} * {q} - {p} * {c})"
+        return F.expr(f"array({first} / {scale}, {second} / {scale})")
+    rows = ", ".join(f"array({', '.join(row)})" for row in equations)
+    return F.expr(_SOLUTION.format(rank=len(equations), equations=f"array({rows})"))
+
+
 def _as_model(vectors: DataFrame, kind: str) -> DataFrame:
     return vectors.select(F.lit(kind), "*").toDF("kind", "entity_id", "n_ratings", "factors")

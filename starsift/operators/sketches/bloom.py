@@ -1,14 +1,8 @@
 """Bloom filters kept as tables, so that no filter has to fit one machine (Bloom, 1970)."""
 
-import math
-from dataclasses import dataclass
-from functools import cache
-
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starsift.arguments import require_at_least
 from starsift.functions.hashing import HashFamily, LinearHash
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup
@@ -25,7 +19,6 @@ STANDARD_FILTER = HashFamily(
     size=69997,
 )
 BITS = "bloom_bit int, first_batch_end timestamp"
-_MAX_KEYS_PER_WORD = 128
 
 
 def hash_keys(df: DataFrame, key: str, family: HashFamily = STANDARD_FILTER) -> DataFrame:
@@ -130,51 +123,3 @@ def bloom_false_positive_rate(
     firsts = materialize(first_batches(counted))
     judged = judge_first_batches(firsts, materialize(bloom_build(firsts, family)), family)
     return cumulative_rate(count_verdicts(judged, counted))
-
-
-@dataclass(frozen=True)
-class SizedFilter:
-    """A filter in which all bits of a key lie in one 64-bit word, so a probe is one join."""
-
-    n_words: int
-    n_hashes: int
-
-    @classmethod
-    def for_traffic(cls, expected_keys: int, error_rate: float) -> "SizedFilter":
-        """About the smallest filter that stays below ``error_rate`` up to ``expected_keys``."""
-        require_at_least(1, expected_keys=expected_keys)
-        if not 0 < error_rate < 1:
-            raise ValueError(f"error_rate must lie between 0 and 1, got {error_rate}")
-        keys_per_word = 32.0
-        while True:
-            rate, n_hashes = min((_word_error_rate(keys_per_word, k), k) for k in range(1, 11))
-            if rate <= error_rate:
-                return cls(math.ceil(expected_keys / keys_per_word), n_hashes)
-            keys_per_word *= 0.9
-
-    def word(self, key: str) -> Column:
-        """The number of the word that holds the key's bits."""
-        return F.pmod(F.xxhash64(F.lit(1), key), F.lit(self.n_words))
-
-    def mask(self, key: str) -> Column:
-        """The key's bits within its word."""
-        bits = (f"shiftright(xxhash64(2, `{key}`), {6 * i}) & 63" for i in range(self.n_hashes))
-        return F.expr(" | ".join(f"shiftleft(1L, int({bit}))" for bit in bits))
-
-
-def _word_error_rate(keys_per_word: float, n_hashes: int) -> float:
-    """The false-positive rate with Poisson-distributed keys per word (Putze et al., 2007)."""
-    ratios = keys_per_word / np.arange(1, _MAX_KEYS_PER_WORD + 1)
-    return float(math.exp(-keys_per_word) * np.cumprod(ratios) @ _error_rates_by_load(n_hashes))
-
-
-@cache
-def _error_rates_by_load(n_hashes: int) -> list[float]:
-    """The false-positive rates of a word that holds 1, 2, ... keys."""
-    filled = np.arange(65) / 64
-    chances, rates = (filled == 0).astype(float), []
-    for _ in range(_MAX_KEYS_PER_WORD):
-        for _ in range(n_hashes):
-            chances = chances * filled + np.roll(chances * (1 - filled), 1)
-        rates.append(chances @ filled**n_hashes)
-    return rates

@@ -17,6 +17,7 @@ from starsift.arguments import require_at_least
 from starsift.plans.checkpoints import materialize, measure, row_count, split_stored
 from starsift.plans.joins import lookup, lookup_ends
 from starsift.plans.ordering import top_per_group
+from starsift.plans.prefilter import narrowed
 from starsift.plans.tasks import task_count
 
 # Setting an item aside only pays when more nodes than this hold it.
@@ -122,13 +123,13 @@ def _around(links: DataFrame, added: DataFrame, min_common: int) -> DataFrame:
     """
 
     def within(rows: DataFrame, chosen: DataFrame, column: str) -> DataFrame:
-        return lookup(
-            rows, materialize(chosen.select(column).distinct()), column, "left_semi", links
-        )
+        keys = materialize(chosen.select(column).distinct())
+        return lookup(narrowed(rows, keys, [column]), keys, column, "left_semi", links)
 
     def with_crowd_size(rows: DataFrame) -> DataFrame:
-        sizes = within(links, rows, "item").groupBy("item").agg(F.count("*").alias("crowd_size"))
-        return lookup(rows, materialize(sizes), "item")
+        items = materialize(rows.select("item").distinct())
+        sizes = narrowed(links, items, ["item"]).groupBy("item").count().toDF("item", "crowd_size")
+        return lookup(rows, materialize(sizes.join(items, "item", "left_semi")), "item")
 
     crowded, near = split_stored(with_crowd_size(added), F.col("crowd_size") > CROWD)
     if row_count(crowded):

@@ -42,5 +42,8 @@ def narrowed(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFra
     if fits_broadcast(wanted):
         return rows
     key = F.struct(*keys).alias("_key")
+    # Equal values hash alike only in one type: the one that a comparison would widen both to.
+    common_type = rows.select(key).union(wanted.select(key)).schema[0].dataType
+    key = key.cast(common_type).alias("_key")
     suspects, _ = prefilter(rows.select("*", key), wanted.select(key), "_key")
     return suspects.drop("_key")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starsift.plans.checkpoints import materialize
+from starsift.plans.prefilter import narrowed
 from starsift.sources import files
 
 # This many versions, or merged runs of versions, are merged into one longer run.
@@ -104,8 +105,8 @@ class AppendTable(VersionedTable):
         return self._condense(self.ever_stored(before)).drop("version")
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
-        """The stored ``rows`` whose keys the table lacks. Few rows spare the table a shuffle."""
-        known = self.ever_stored(before).join(rows, list(keys), "left_semi")
+        """The stored ``rows`` whose keys the table lacks. Only likely matches are shuffled."""
+        known = narrowed(self.ever_stored(before), rows, keys).join(rows, list(keys), "left_semi")
         return rows.join(known, list(keys), "left_anti")
 
     def ever_stored(self, before: int | None = None) -> DataFrame:
@@ -138,7 +139,7 @@ class UpsertTable(AppendTable):
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose keys occur in ``wanted``. The others are dropped before any regrouping."""
         key = F.struct(*self.keys)
-        rows = self.ever_stored(before).join(
+        rows = narrowed(self.ever_stored(before), wanted, self.keys).join(
             wanted.select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi"
         )
         return self._condense(rows).drop("version")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from starsift.functions.hashing import HashFamily
 from starsift.functions.times import BATCH_SECONDS
+from starsift.functions.word_filter import SizedFilter
 from starsift.operators.sketches import bloom
 from starsift.operators.sketches.traffic import assign_batches
 from starsift.plans.checkpoints import materialize
@@ -111,7 +112,7 @@ def flag_returning_users(
     A returning user is always flagged. Up to ``expected_users``, about ``error_rate`` of the new
     ones are too, at most. Deliveries must come in ``seq`` order.
     """
-    shape = bloom.SizedFilter.for_traffic(expected_users, error_rate)
+    shape = SizedFilter.for_traffic(expected_users, error_rate)
     flags = AppendTable(spark, output, "seq bigint, user_id string, maybe_seen boolean")
     words = UpsertTable(spark, f"{checkpoint}/filter", "word bigint, bits bigint", keys=["word"])
 

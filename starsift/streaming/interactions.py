@@ -15,6 +15,7 @@ from starsift.operators.itemsets.mining import frequent_items, frequent_pairs
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup, lookup_ends
 from starsift.plans.overlap import overlap_pairs
+from starsift.plans.prefilter import narrowed
 from starsift.sources.versioned import AppendTable, UpsertTable
 from starsift.streaming.feeds import Source, consume, open_source
 
@@ -30,8 +31,9 @@ def track_frequent_pairs(
     def store(rows: DataFrame, version: int) -> None:
         added = _append_new(baskets, basket_items(rows, "user_id", "business_id"), version)
         known = baskets.read(before=version + 1)
-        touched = lookup(known, added.select("item").distinct(), "item", "left_semi")
-        singles = materialize(frequent_items(touched, support))
+        # Counting before the join keeps a hot business's history out of the shuffle.
+        counted = frequent_items(narrowed(known, added, ["item"]), support)
+        singles = materialize(counted.join(added.select("item").distinct(), "item", "left_semi"))
         pairs = frequent_pairs(known, support, added=lookup(added, singles, "item", "left_semi"))
         changed = singles.select(F.array("item").alias("items"), "support").union(
             pairs.select(F.array("item_a", "item_b"), "support")
@@ -88,6 +90,7 @@ def _regroup(members: UpsertTable, new_edges: DataFrame, version: int) -> DataFr
     merged = connected_components(contracted)
     renamed = merged.where(F.col("node") != F.col("component")).toDF("component", "new_name")
     # A retired name never returns, so every stored row under a current name is itself current.
-    followers = lookup(members.ever_stored(before=version), renamed, "component")
+    stored = narrowed(members.ever_stored(before=version), renamed, ["component"])
+    followers = lookup(stored, renamed, "component")
     others = followers.where(F.col("node") != F.col("component"))
     return merged.union(others.select("node", "new_name"))

@@ -4,6 +4,8 @@ import pytest
 
 from starsift.plans import prefilter
 from starsift.plans.checkpoints import materialize
+from starsift.sources.versioned import UpsertTable
+from tests.helpers import assert_same_rows
 
 
 @pytest.mark.parametrize("max_words, most_suspects", [(1, 10_000), (1_000, 1_100)])
@@ -20,3 +22,18 @@ def test_narrowing_keeps_every_match_and_few_other_rows(spark, at_scale):
     wanted = materialize(rows.where("a[0] LIKE '%0'"))
     left = materialize(prefilter.narrowed(rows, wanted, ["a", "b"]))
     assert wanted.exceptAll(left).isEmpty() and left.count() <= 1_100
+
+
+def test_a_table_answers_for_keys_too_many_to_broadcast(spark, at_scale, monkeypatch, tmp_path):
+    monkeypatch.setattr(prefilter, "MAX_FILTER_WORDS", 4)
+    table = UpsertTable(spark, tmp_path / "table", "id bigint, value bigint", keys=["id"])
+    table.write(spark.range(1_000).selectExpr("id", "0 AS value"), 0)
+    table.write(spark.range(950, 1_000).selectExpr("id", "1 AS value"), 1)
+    wanted = materialize(spark.range(900, 1_020))
+    assert_same_rows(table.matching(wanted), [(n, int(n >= 950)) for n in range(900, 1_000)])
+    assert_same_rows(table.unseen(wanted, ["id"]), [(n,) for n in range(1_000, 1_020)])
+
+
+def test_keys_of_a_narrower_type_still_match(spark, at_scale):
+    wanted = materialize(spark.range(0, 100, 10).selectExpr("int(id) AS id"))
+    assert prefilter.narrowed(spark.range(100), wanted, ["id"]).join(wanted, "id").count() == 10

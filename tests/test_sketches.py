@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from starsift.functions.word_filter import SizedFilter
 from starsift.operators.sketches import bloom, distinct, sampling
 from starsift.queries import reviews, traffic
 from starsift.sources.readers import load_table
@@ -20,7 +21,7 @@ def test_standard_filter_positions(spark):
 
 @pytest.mark.parametrize("error_rate", [0.1, 0.01, 0.001])
 def test_a_full_sized_filter_meets_its_error_rate(spark, error_rate):
-    shape = bloom.SizedFilter.for_traffic(200_000, error_rate)
+    shape = SizedFilter.for_traffic(200_000, error_rate)
     keys = spark.range(1_200_000).withColumns({"word": shape.word("id"), "mask": shape.mask("id")})
     words = keys.where("id < 200000").groupBy("word").agg(F.bit_or("mask").alias("bits"))
     mistaken = keys.where("id >= 200000").join(words, "word").where("bits & mask = mask").count()

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.llm import arrays
+from starsift.llm.copies import fingerprints, representatives
 from starsift.llm.kneser_ney import KneserNey, fit_kneser_ney, perplexities
 from starsift.llm.rows import documents
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup
+from starsift.plans.prefilter import without
 from starsift.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -46,19 +48,27 @@ def judge_quality(
     ``model`` is fitted to ``docs`` themselves unless one is given, and rejects nothing in a
     language it lacks.
 
+    Every document is scored and judged, but a language's exact and near copies of a text have one
+    vote in the model and the band. A large group would otherwise be learnt by heart and become a
+    quartile. A copy that fails the base rules never takes the vote of one that passes.
+
     A null text counts as empty and fails. A null language is a language of its own. Long texts
     count to their end, and equal texts of a language get one verdict. Rows without an id are left
     out, a repeated id counts once, and other columns are ignored. An empty table gives no rows.
     """
     rows = documents(docs, F.col("lang").cast("string").alias("lang"))
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    scored = materialize(
+    counted = materialize(
         text_counts(rows)
         .withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
-        .join(perplexities(rows, model or fit_kneser_ney(rows)), "doc_id")
         .join(rows.select("doc_id", F.xxhash64("lang").alias("language")), "doc_id")
     )
-    bands = materialize(perplexity_bands(scored.where(~F.col("base_failed")), fence, min_margin))
+    voters = representatives(counted.join(fingerprints(rows), "doc_id"), "language", "base_failed")
+    copies = materialize(counted.select("doc_id").join(voters, "doc_id", "anti"))
+    model = model or fit_kneser_ney(without(rows, copies, "doc_id"))
+    scored = materialize(counted.join(perplexities(rows, model), "doc_id"))
+    voting = scored.where(~F.col("base_failed")).join(copies, "doc_id", "anti")
+    bands = materialize(perplexity_bands(voting, fence, min_margin))
     in_band = F.coalesce(
         F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True)
     )

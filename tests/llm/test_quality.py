@@ -129,6 +129,37 @@ def test_each_language_rejects_above_and_below_its_own_band(spark):
     assert_counts(judged, rows)
 
 
+@pytest.mark.parametrize("copied_lang, n_edits", [("en", 0), ("es", 0), ("en", 3), ("es", 3)])
+def test_copies_in_a_third_of_the_rows_change_no_verdict(spark, corpus, copied_lang, n_edits):
+    rng = random.Random(0)
+    # Junk that is made up for the test.
+    junk = " ".join("".join(rng.choices("qwxz#%0123456789", k=7)) for _ in range(90))
+    rows = [*corpus, (-1, junk, copied_lang, None)]
+    before = by_id(quality.judge_quality(documents_frame(spark, rows)))
+    original = next(
+        text
+        for doc_id, text, lang, _ in rows
+        if lang == copied_lang and before[doc_id].kept and 150 < before[doc_id].n_words < 400
+    )
+
+    def copy():
+        words = original.split(" ")
+        for place in rng.sample(range(len(words)), n_edits):
+            words[place] = rng.choice(words)
+        return " ".join(words)
+
+    copies = [(10**12 + n, copy(), copied_lang, None) for n in range(len(rows) // 2)]
+    after = by_id(quality.judge_quality(documents_frame(spark, rows + copies)))
+    assert not after[-1].base_failed and not after[-1].kept
+    assert all(after[doc_id].kept for doc_id, *_ in copies)
+    assert {doc_id: after[doc_id] for doc_id in before} == before
+
+
+def test_a_text_has_a_vote_in_each_of_its_languages(spark):
+    rows = [(n, prose(0, 80), lang, None) for n, lang in enumerate(["xx", "yy", None] * 2)]
+    assert_counts(by_id(quality.judge_quality(documents_frame(spark, rows))), rows)
+
+
 def test_odd_rows(odd, odd_docs):
     assert_counts(by_id(quality.judge_quality(odd_docs)), odd)
 

@@ -34,7 +34,7 @@ def initial_letters(term: Column) -> Column:
 def sanitise(
     docs: DataFrame,
     disclosure: float = 0.8,
-    min_support: int = 2,
+    min_support: int = 1,
     context: int = 100,
     protected: Sequence[str] = (),
     generalise: Callable[[Column], Column] = initial_letters,

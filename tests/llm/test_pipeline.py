@@ -1,5 +1,7 @@
 """Each stage's decisions take effect, on planted cases and on odd rows."""
 
+import re
+
 import numpy as np
 import pytest
 
@@ -20,15 +22,24 @@ def test_planted_cases_go_and_the_rest_is_packed(spark, tmp_path):
         "markup": " ".join(f"{word}$%&#*" for word in prose(30, 100).split()),
         "copy": clean[0],
         "near copy": clean[1] + " kala",
-        # A made-up address.
-        "personal": f"{prose(31, 300)} kala@example.com",
+        # A made-up name and address, each mentioned once.
+        "personal": f"{prose(31, 300)} Kalamirotu kala@example.com",
     }
     rows = numbered([*clean, *planted.values()])
     documents_frame(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
     packed = {}
     for piece in corpus_pipeline.run(spark, str(tmp_path)).orderBy("start").collect():
         packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
-    expected = {**dict(enumerate(clean)), len(rows) - 1: f"{prose(31, 300)} [EMAIL]"}
+
+    # Among 31 documents, a word or beginning reveals the address if no other document has it.
+    shared = set(" ".join(clean).split())
+    general = {word[:3]: f"{word[:3]}*" for word in shared}
+
+    def masked(word):
+        return word[0] if word[0] in shared else general.get(word[0][:3], "[REMOVED]")
+
+    sanitised = re.sub(r"\w+", masked, prose(31, 300)) + " kal* [EMAIL]"
+    expected = {**dict(enumerate(clean)), len(rows) - 1: sanitised}
     assert packed == {doc_id: plain_ids(WORD_BPE, text, 1) for doc_id, text in expected.items()}
 
 

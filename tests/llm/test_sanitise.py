@@ -67,7 +67,7 @@ def all_spans(rows):
 
     def reveals(entity, term):
         shared = math.log(len(rows) * n_both[entity, term] / (n_entity[entity] * n_term[term]))
-        return n_both[entity, term] >= 2 and shared >= 0.8 * math.log(len(rows) / n_entity[entity])
+        return shared >= 0.8 * math.log(len(rows) / n_entity[entity])
 
     spans = {}
     for doc_id, text, *_ in rows:
@@ -115,9 +115,9 @@ def test_revealing_terms_are_generalised_or_removed(spark, at_scale):
     assert [row.text for _, row in sorted(by_id(result).items())] == [
         f"mar* [REMOVED], the baker: [EMAIL] {padding} ask mar*",
         "[EMAIL] says mar* [REMOVED]",
-        "The baker has [PROTECTED] and takes [REMOVED]",
-        "[REMOVED], says the baker, cures [PROTECTED]",
-        "Only once is Yarrow near [EXPOSED] [IP]",
+        "The baker [REMOVED] [PROTECTED] [REMOVED] [REMOVED] [REMOVED]",
+        "[REMOVED], says the baker, [REMOVED] [PROTECTED]",
+        "[REMOVED] " * 5 + "[EXPOSED] [IP]",
         *ordinary,
     ]
     assert not regex.search(
@@ -128,7 +128,8 @@ def test_revealing_terms_are_generalised_or_removed(spark, at_scale):
 def test_long_runs_and_many_identifiers_take_no_long_time(spark):
     texts = ["7" * 300_000, "a" * 300_000 + "@", "a@" + "b." * 100_000, "u@example.com é " * 20_000]
     rows = by_id(sanitise(documents_frame(spark, numbered(texts))))
-    assert [rows[n].text for n in range(4)] == [*texts[:2], "[EMAIL].", "[EMAIL] é " * 20_000]
+    masked = ["[EMAIL].", "[EMAIL] [REMOVED] " * 20_000]
+    assert [rows[n].text for n in range(4)] == [*texts[:2], *masked]
 
 
 def test_odd_rows_without_identifiers_are_left_alone(odd, odd_docs):

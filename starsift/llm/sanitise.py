@@ -2,7 +2,7 @@
 
 Masking an identifier is not enough when the words around it give it away. In a corpus of ``N``
 documents, an entity that ``n_e`` of them mention has the information content ``log(N / n_e)``. A
-term that occurs in ``n_t`` documents, in ``n_et`` of them near the entity, discloses the pointwise
+term that occurs in ``n_t`` documents, in ``n_et`` of them with the entity, discloses the pointwise
 mutual information ``log(N * n_et / (n_e * n_t))`` of it. A term that discloses too large a share is
 generalised, or removed if its general form would still disclose too much.
 """
@@ -16,9 +16,9 @@ from starsift.arguments import require_at_least
 from starsift.functions.sharing import behind_barrier
 from starsift.llm.identifiers import KINDS, TERM_CHARACTER, Kind, find_identifiers, named_entities
 from starsift.llm.rows import carried, documents, with_carried
-from starsift.llm.spans import Slicer, locate, replace_spans, with_slicer
-from starsift.plans.checkpoints import materialize
-from starsift.plans.joins import lookup
+from starsift.llm.spans import locate, replace_spans
+from starsift.plans.checkpoints import materialize, store_result_only
+from starsift.plans.joins import expand, lookup
 from starsift.plans.prefilter import prefilter
 
 TERM = f"{TERM_CHARACTER}++"
@@ -35,7 +35,6 @@ def sanitise(
     docs: DataFrame,
     disclosure: float = 0.8,
     min_support: int = 1,
-    context: int = 100,
     protected: Sequence[str] = (),
     generalise: Callable[[Column], Column] = initial_letters,
     keep: Sequence[str] = (),
@@ -44,11 +43,11 @@ def sanitise(
 
     Entities are e-mail and IP addresses, card and phone numbers, and the names in ``protected``;
     each mention becomes a tag such as ``[EMAIL]``, or ``[EXPOSED]`` if it only shows once its
-    neighbour is masked. Terms are runs of letters and digits in lower case, and are near an entity
-    within ``context`` characters of a mention. A term reveals an entity if it is near it in
-    ``min_support`` documents and discloses the share ``disclosure`` of its information. It is then
-    replaced throughout those documents, by ``generalise(term)`` unless that is null or revealing
-    too. Documents that mention no entity are never changed.
+    neighbour is masked. Terms are runs of letters and digits in lower case. A term reveals an
+    entity if they share ``min_support`` documents, at any distance, and it discloses the share
+    ``disclosure`` of the entity's information. It is then replaced throughout the documents that
+    mention the entity, by ``generalise(term)`` unless that is null or reveals an entity of the
+    document too. Documents that mention no entity are never changed.
 
     ``spans`` holds ``start, end, kind, replacement`` in code points of the original text, ordered
     by kind, with ``term`` last, and then by start. Null and empty texts stay as they are, long ones
@@ -56,7 +55,7 @@ def sanitise(
     left out, a repeated id counts once, and other columns are ignored. An empty table gives no
     rows.
     """
-    require_at_least(0, disclosure=disclosure, context=context)
+    require_at_least(0, disclosure=disclosure)
     require_at_least(1, min_support=min_support, name_length=min(map(len, protected), default=1))
     kinds = (*KINDS, named_entities(protected)) if protected else KINDS
     text, rows = F.col("text"), documents(docs, carried(keep))
@@ -65,10 +64,10 @@ def sanitise(
     clean = searched.where(F.size("mentions") == 0)
     marked = materialize(_with_prose(searched.where(F.size("mentions") > 0), kinds))
 
-    nearby = materialize(_terms_near_entities(marked, context, generalise))
-    listed = _forms_per_document(marked.select("prose").union(clean.select(text)), generalise)
-    revealing = _revealing(nearby, marked, listed, rows.count(), disclosure, min_support)
-    terms = _term_spans(marked, _replacements(nearby, materialize(revealing)))
+    others = clean.select("doc_id", text.alias("prose"))
+    forms = store_result_only(docs.sparkSession, lambda: _counted_forms(marked, others, generalise))
+    revealing = _revealing(forms, _distinct_entities(marked), rows.count(), disclosure, min_support)
+    terms = _term_spans(marked, revealing, generalise)
 
     def tagged(mention: Column) -> Column:
         tag = F.concat(F.lit("["), F.upper(mention["kind"]), F.lit("]"))
@@ -94,74 +93,66 @@ def _with_prose(mentioning: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     return blanked.withColumn("mentions", F.concat("mentions", exposed)).withColumn("prose", prose)
 
 
-def _terms_near_entities(marked: DataFrame, context: int, generalise: Callable) -> DataFrame:
-    """Distinct ``doc_id, entity, term, general``."""
+def _distinct_entities(marked: DataFrame) -> DataFrame:
+    """``doc_id, entity, n_entity``, with one entity for all that are in the very same documents.
 
-    def surroundings(cut: Slicer) -> Column:
-        def around(mention: Column) -> Column:
-            window = cut(mention["start"] - context, mention["end"] + context + 2)
-            return F.struct(mention["entity"].alias("entity"), window.alias("window"))
-
-        return F.transform("mentions", around)
-
-    # Windows reach one character further on each side; a term that touches the edge is not inside.
-    padded = F.concat(F.lit(" "), "prose", F.lit(" "))
-    inner_term = rf"(?<!\A|{TERM_CHARACTER}){TERM}(?!\z)"
-    windows = marked.select("doc_id", F.inline(with_slicer(padded, surroundings)))
-    terms = windows.withColumn(
-        "term", F.explode(F.regexp_extract_all("window", F.lit(inner_term), 0))
+    The same terms reveal those, so a list of addresses is paired with its terms only once.
+    """
+    mentions = marked.select("doc_id", F.explode(F.array_distinct("mentions.entity")))
+    mentions = mentions.toDF("doc_id", "entity")
+    entities = mentions.groupBy("entity").agg(
+        F.count("*").alias("n_entity"), F.bit_xor(F.xxhash64("doc_id")).alias("documents")
     )
-    distinct = terms.select("doc_id", "entity", F.lower("term").alias("term")).distinct()
-    return distinct.withColumn("general", generalise(F.col("term")))
+    chosen = entities.groupBy("n_entity", "documents").agg(F.min("entity").alias("entity"))
+    return materialize(lookup(mentions, materialize(chosen.drop("documents")), "entity"))
 
 
 def _forms_per_document(texts: DataFrame, generalise: Callable) -> DataFrame:
-    """One row ``form`` for each distinct term and generalisation of each document."""
-    terms = F.array_distinct(F.regexp_extract_all(F.lower("prose"), F.lit(TERM), 0))
+    """One row ``doc_id, form`` for each distinct term and generalisation of each document."""
+    # Terms are lowered one by one, as for replacing: a final sigma depends on what follows it.
+    spellings = F.array_distinct(F.regexp_extract_all("prose", F.lit(TERM), 0))
+    terms = behind_barrier(F.transform(spellings, lambda term: F.lower(term))).alias("terms")
     forms = F.array_union("terms", F.transform("terms", lambda term: generalise(term)))
-    return texts.select(behind_barrier(terms).alias("terms")).select(F.explode(forms).alias("form"))
+    return texts.select("doc_id", terms).select("doc_id", F.explode(forms).alias("form"))
+
+
+def _counted_forms(marked: DataFrame, clean: DataFrame, generalise: Callable) -> DataFrame:
+    """``doc_id, form, n_form`` for the marked documents, with forms counted in all documents."""
+    own = materialize(_forms_per_document(marked, generalise))
+    wanted = materialize(own.groupBy("form").agg(F.count("*").alias("n_form")))
+    others, _ = prefilter(_forms_per_document(clean, generalise).select("form"), wanted, "form")
+    counts = wanted.union(others.withColumn("n_form", F.lit(1)))
+    frequencies = materialize(counts.groupBy("form").agg(F.sum("n_form").alias("n_form")))
+    return lookup(own, frequencies, "form")
 
 
 def _revealing(
-    nearby: DataFrame,
-    marked: DataFrame,
-    listed: DataFrame,
-    n_docs: int,
-    disclosure: float,
-    min_support: int,
+    forms: DataFrame, entities: DataFrame, n_docs: int, disclosure: float, min_support: int
 ) -> DataFrame:
-    """The pairs ``entity, form`` in which a term or generalisation discloses too much."""
-    forms = nearby.select("doc_id", "entity", F.explode(F.array("term", "general")).alias("form"))
-    together = forms.distinct().groupBy("entity", "form").agg(F.count("*").alias("n_both"))
-    together = materialize(together.where(F.col("n_both") >= min_support))
-    entities = marked.select(F.explode(F.array_distinct("mentions.entity")).alias("entity"))
-    entities = entities.groupBy("entity").agg(F.count("*").alias("n_entity"))
-    relevant, _ = prefilter(listed, together, "form")
-    frequencies = materialize(relevant.groupBy("form").agg(F.count("*").alias("n_form")))
-
-    counted = lookup(lookup(together, frequencies, "form"), entities, "entity", keys_like=together)
-    information = F.log(n_docs / F.col("n_entity"))
-    disclosed = information + F.log(F.col("n_both") / F.col("n_form"))
-    too_much = (disclosed > 0) & (disclosed >= disclosure * information)
-    return counted.where(too_much).select("entity", "form")
-
-
-def _replacements(nearby: DataFrame, revealing: DataFrame) -> DataFrame:
-    """``doc_id, term, replacement`` for the terms that reveal an entity of their document."""
-    risky = lookup(nearby, revealing.toDF("entity", "term"), ["entity", "term"], "left_semi")
-    too_narrow = revealing.toDF("entity", "general").withColumn("too_narrow", F.lit(True))
-    judged = lookup(risky, too_narrow, ["entity", "general"], "left", keys_like=nearby)
-    safe = F.when(F.count("too_narrow") == 0, F.col("general"))
-    chosen = judged.groupBy("doc_id", "term", "general").agg(
-        F.coalesce(safe, F.lit(REMOVED)).alias("replacement")
-    )
-    return materialize(chosen.drop("general"))
+    """``doc_id, form`` where the form discloses too much of an entity of that document."""
+
+    def too_much(n_both: Column) -> Column:
+        information = F.log(n_docs / F.col("n_entity"))
+        disclosed = information + F.log(n_both / F.col("n_form"))
+        return (n_both >= min_support) & (disclosed > 0) & (disclosed >= disclosure * information)
 
+    # A pair that would be harmless even if the rarer never came without the other needs no count.
+    possible = too_much(F.least("n_entity", "n_form"))
+    pairs = materialize(expand(forms, entities, "doc_id").where(possible))
+    counted = pairs.groupBy("entity", "form", "n_entity", "n_form").count()
+    revealing = materialize(counted.where(too_much(F.col("count"))).select("entity", "form"))
+    found = lookup(pairs, revealing, ["entity", "form"], "left_semi")
+    return materialize(found.select("doc_id", "form").distinct())
 
-def _term_spans(marked: DataFrame, replacements: DataFrame) -> DataFrame:
+
+def _term_spans(marked: DataFrame, revealing: DataFrame, generalise: Callable) -> DataFrame:
     """``doc_id, terms``: the spans of every occurrence of the terms to replace."""
-    affected = marked.join(replacements.select("doc_id").distinct(), "doc_id", "semi")
+    affected = marked.join(revealing.select("doc_id").distinct(), "doc_id", "semi")
     terms = affected.select("doc_id", F.inline(locate(F.col("prose"), TERM)))
-    risky = terms.withColumn("term", F.lower("value")).join(replacements, ["doc_id", "term"])
-    span = F.struct("start", "end", F.lit("term").alias("kind"), "replacement")
-    return risky.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("terms"))
+    risky = terms.withColumn("form", F.lower("value")).join(revealing, ["doc_id", "form"])
+    judged = risky.withColumn("form", generalise(F.col("form"))).join(
+        revealing.withColumn("too_narrow", F.lit(True)), ["doc_id", "form"], "left"
+    )
+    replacement = F.coalesce(F.when(F.isnull("too_narrow"), F.col("form")), F.lit(REMOVED))
+    span = F.struct("start", "end", F.lit("term").alias("kind"), replacement.alias("replacement"))
+    return judged.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("terms"))

@@ -46,7 +46,7 @@ def exposed(text):
 
 def all_spans(rows):
     """Identifiers and revealing terms per document, at the default settings."""
-    terms, near, n_entity, n_term = {}, {}, Counter(), Counter()
+    terms, pairs, n_entity, n_term = {}, {}, Counter(), Counter()
     for doc_id, text, *_ in rows:
         found, mentions = identifiers(text) + exposed(text), []
         for kind, start, end in found:
@@ -55,15 +55,10 @@ def all_spans(rows):
             mentions.append(((kind, digits if kind in ("card", "phone") else value), start, end))
         words = regex.finditer(r"[\p{L}\p{M}\p{N}]+", blanked(text, found))
         terms[doc_id] = [(word[0].lower(), *word.span()) for word in words]
-        near[doc_id] = {
-            (entity, term)
-            for entity, start, end in mentions
-            for term, first, last in terms[doc_id]
-            if first >= start - 100 and last <= end + 100
-        }
+        pairs[doc_id] = {(entity, term) for entity, *_ in mentions for term, *_ in terms[doc_id]}
         n_entity.update({entity for entity, *_ in mentions})
         n_term.update({term for term, *_ in terms[doc_id]})
-    n_both = Counter(pair for pairs in near.values() for pair in pairs)
+    n_both = Counter(pair for own in pairs.values() for pair in own)
 
     def reveals(entity, term):
         shared = math.log(len(rows) * n_both[entity, term] / (n_entity[entity] * n_term[term]))
@@ -71,7 +66,7 @@ def all_spans(rows):
 
     spans = {}
     for doc_id, text, *_ in rows:
-        risky = {term for entity, term in near[doc_id] if reveals(entity, term)}
+        risky = {term for entity, term in pairs[doc_id] if reveals(entity, term)}
         spans[doc_id] = identifiers(text) + [("exposed", a, b) for _, a, b in exposed(text)]
         spans[doc_id] += [("term", a, b) for term, a, b in terms[doc_id] if term in risky]
     return spans
@@ -113,7 +108,7 @@ def test_revealing_terms_are_generalised_or_removed(spark, at_scale):
     docs = documents_frame(spark, numbered(texts + ordinary))
     result = sanitise(docs, protected=["Fenwick fever"])
     assert [row.text for _, row in sorted(by_id(result).items())] == [
-        f"mar* [REMOVED], the baker: [EMAIL] {padding} ask mar*",
+        f"mar* [REMOVED], the baker: [EMAIL] {padding} [REMOVED] mar*",
         "[EMAIL] says mar* [REMOVED]",
         "The baker [REMOVED] [PROTECTED] [REMOVED] [REMOVED] [REMOVED]",
         "[REMOVED], says the baker, [REMOVED] [PROTECTED]",
@@ -125,6 +120,28 @@ def test_revealing_terms_are_generalised_or_removed(spark, at_scale):
     )
 
 
+def test_a_term_reveals_an_entity_from_any_distance(spark):
+    padding = "the " * 100
+    # Names and addresses are made up for the test.
+    cases = {
+        "Quixley mq@example.com": "[REMOVED] [EMAIL]",
+        "mq@example.com Quixley": "[EMAIL] [REMOVED]",
+        f"Quixley {padding} mq@example.com": f"[REMOVED] {padding} [EMAIL]",
+        f"Theobald {padding} t@example.com 192.0.2.1": f"the* {padding} [EMAIL] [IP]",
+        f"ΟΔΟΣ.the {padding} o@example.com": f"[REMOVED].the {padding} [EMAIL]",
+        "Quixley": "Quixley",
+    }
+    rows = by_id(sanitise(documents_frame(spark, numbered([*cases, *["the market"] * 40]))))
+    assert [rows[n].text for n in range(len(cases))] == list(cases.values())
+
+
+def test_a_directory_loses_every_name(spark):
+    # A directory that is made up for the test.
+    directory = " ".join(f"name{n} u{n}@example.com" for n in range(5_000))
+    rows = by_id(sanitise(documents_frame(spark, numbered([directory, *["name"] * 9]))))
+    assert rows[0].text == " ".join(["nam* [EMAIL]"] * 5_000)
+
+
 def test_long_runs_and_many_identifiers_take_no_long_time(spark):
     texts = ["7" * 300_000, "a" * 300_000 + "@", "a@" + "b." * 100_000, "u@example.com é " * 20_000]
     rows = by_id(sanitise(documents_frame(spark, numbered(texts))))

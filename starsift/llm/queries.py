@@ -24,6 +24,7 @@ from starsift.llm.pieces import sample_pieces
 from starsift.llm.quality import judge_quality
 from starsift.llm.sanitise import sanitise
 from starsift.llm.sharding import balance_shards
+from starsift.llm.simhash import simhash_components
 from starsift.llm.token_store import read_token_store, write_token_store
 from starsift.llm.tokens import tokenizer_file
 from starsift.plans.checkpoints import fresh_path, materialize
@@ -135,3 +136,9 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """One reproducible random segmentation of every document, checked by decoding it."""
     return sample_pieces(read_documents(spark, folder), tokenizer_file(PIECE_MODEL))
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The groups of documents whose SimHash fingerprints are linked by at most two bits."""
+    groups = simhash_components(read_documents(spark, folder), width=3, radius=2)
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))

@@ -6,6 +6,7 @@ import sys
 from pyspark import cloudpickle
 
 from starsift.llm import (
+    conversations,
     kneser_ney,
     languages,
     lattice,
@@ -14,6 +15,8 @@ from starsift.llm import (
     quality,
     sharding,
     shingles,
+    simhash,
+    spelling,
     workers,
 )
 
@@ -24,6 +27,7 @@ LOAD_WITHOUT_PACKAGE = (
 
 def test_task_code_loads_where_the_package_is_not_installed():
     task_code = [
+        conversations._insert_and_locate,
         kneser_ney._score,
         languages._identify,
         lattice.PieceModel,
@@ -32,6 +36,8 @@ def test_task_code_loads_where_the_package_is_not_installed():
         quality._count_block,
         sharding._pack,
         shingles._sieve,
+        simhash._link,
+        spelling._scan_lists,
         workers.per_worker,
     ]
     command = [sys.executable, "-c", LOAD_WITHOUT_PACKAGE]

@@ -23,7 +23,7 @@ from starsift.llm.bk_trees import TREE, Forest
 from starsift.llm.rows import documents
 from starsift.operators.graph.blocks import label_pieces
 from starsift.operators.graph.components import connected_components
-from starsift.plans.checkpoints import materialize, measure, row_count
+from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.joins import lookup
 from starsift.plans.prefilter import without
 from starsift.plans.tasks import ship_with_tasks, task_count
@@ -198,8 +198,8 @@ def _sign_block(block: pa.RecordBatch, width: int) -> pa.RecordBatch:
         part = slice(first, first + _SHINGLES_AT_ONCE)
         members = words.vocabulary.take(words.codes[arrays.ranges(starts[part], widths[part])])
         shingles = pc.binary_join(arrays.list_array(members, arrays.offsets_of(widths[part])), " ")
-        digests = map(xxhash.xxh64_intdigest, shingles.cast(pa.binary()).to_numpy(False), repeat(SEED))
-        hashes[part] = np.fromiter(digests, np.uint64, len(shingles))
+        encoded = shingles.cast(pa.binary()).to_numpy(False)
+        hashes[part] = np.fromiter(map(xxhash.xxh64_intdigest, encoded, repeat(SEED)), np.uint64)
 
     worded = np.flatnonzero(n_shingles)
     firsts, signs = arrays.offsets_of(n_shingles)[worded], np.zeros(len(block), np.uint64)

@@ -3,9 +3,10 @@
 The schedule is deficit round-robin (Shreedhar and Varghese, 1996). Each source has a queue of
 documents. In every round it adds its quantum, ``window * share`` tokens, to its deficit, sends the
 whole tokens that the deficit covers and carries the rest. What is sent fills one window after
-another, and the quanta add up to one window.
+another, and the quanta add up to one window. A rare source, whose quantum would shred its texts,
+sends whole packets instead, each in the first round in which its deficit covers it.
 
-A source that has had ``r`` rounds has sent ``floor(r * quantum)`` tokens and carries the fraction.
+After ``r`` rounds a source has sent what lies within the first ``r * quantum`` tokens of its queue.
 So a document's place in its queue tells the deficit that all earlier documents leave, in whichever
 partition they lie, and all partitions follow the one sequential schedule at the same time.
 """
@@ -44,6 +45,7 @@ def pack_mixture(
     window: int = 2048,
     weights: Mapping[str, float] | None = None,
     seed: int = 0,
+    min_piece: int = 32,
 ) -> DataFrame:
     """Cut ``doc_id, text, source`` rows into ``PIECE`` rows that fill windows without gaps.
 
@@ -53,13 +55,14 @@ def pack_mixture(
 
     ``weights`` gives every source its positive target share. A source that runs out leaves its
     share to the others, so no token is dropped. By default the targets are the sources' shares of
-    all tokens, and each window mirrors the whole corpus.
+    all tokens, and each window mirrors the whole corpus. A source whose share of a window is below
+    ``min_piece`` tokens saves up for pieces of at least that length, or for a whole shorter text.
 
     A null or empty text is the end id alone, a long one spans many windows, and equal texts are all
     packed. A null source is the source ``""``. Rows without an id are left out, a repeated id
     counts once, and other columns are ignored. An empty table gives no pieces.
     """
-    require_at_least(1, window=window)
+    require_at_least(1, window=window, min_piece=min_piece)
     if weights is not None and min(weights.values(), default=0) <= 0:
         raise ValueError("weights must be positive")
     encoder = shared_encoder(docs.sparkSession, tokenizer)
@@ -67,7 +70,7 @@ def pack_mixture(
     encoded = materialize(rows.mapInArrow(partial(_encode, encoder, end_id), _ENCODED))
 
     sizes = encoded.drop("ids")
-    pieces = _fill_windows(_serve(sizes, _quanta(sizes, window, weights), seed), window)
+    pieces = _fill_windows(_serve(sizes, _quanta(sizes, window, weights), seed, min_piece), window)
     piece = F.struct("start", "length", "sequence_id", "offset")
     plans = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     planned = encoded.join(plans.hint("shuffle_hash"), "doc_id")
@@ -105,8 +108,8 @@ def _quanta(sizes: DataFrame, window: int, weights: Mapping[str, float] | None)
     )
 
 
-def _serve(sizes: DataFrame, quanta: DataFrame, seed: int) -> DataFrame:
-    """The part ``start, length`` of each document that its source sends in each ``round``."""
+def _serve(sizes: DataFrame, quanta: DataFrame, seed: int, min_piece: int) -> DataFrame:
+    """The parts ``start, length`` of each document, and the ``round`` in which each is sent."""
     drawn = sizes.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id"))
     queued = running(drawn, ["draw", "doc_id"], {"tail": "doc_tokens"}, by=["source"])
     head, tail = F.col("tail") - F.col("doc_tokens"), F.col("tail")
@@ -117,12 +120,20 @@ def _serve(sizes: DataFrame, quanta: DataFrame, seed: int) -> DataFrame:
     def round_that_sends(n_tokens: Column) -> Column:
         return _divide(n_tokens * F.col("price") - 1, F.col("credit"))
 
+    # A rare source counts through its packets, and any other through its rounds, which all send.
+    is_rare, step = F.col("credit") < F.col("price") * min_piece, F.col("step")
+    last_packet = F.greatest(_divide(F.col("doc_tokens"), F.lit(min_piece)) - 1, F.lit(0))
+    packets = F.sequence(F.lit(0), last_packet)
     rounds = F.sequence(round_that_sends(head + 1), round_that_sends(tail))
-    turns = lookup(queued, quanta, "source", keys_like=sizes).withColumn("round", F.explode(rounds))
-    first = F.greatest(head, sent_before(F.col("round")))
-    end = F.least(tail, sent_before(F.col("round") + 1))
+    steps = F.explode(F.when(is_rare, packets).otherwise(rounds))
+    turns = lookup(queued, quanta, "source", keys_like=sizes).withColumn("step", steps)
+
+    packet_end = F.when(step < last_packet, head + (step + 1) * min_piece).otherwise(tail)
+    first = F.when(is_rare, head + step * min_piece).otherwise(F.greatest(head, sent_before(step)))
+    end = F.when(is_rare, packet_end).otherwise(F.least(tail, sent_before(step + 1)))
+    round_no = F.when(is_rare, round_that_sends(packet_end)).otherwise(step).alias("round")
     part = (first - head).alias("start"), (end - first).alias("length")
-    return turns.select("round", "source", "draw", "doc_id", *part).where(F.col("length") > 0)
+    return turns.select(round_no, "source", "draw", "doc_id", *part)
 
 
 def _fill_windows(served: DataFrame, window: int) -> DataFrame:

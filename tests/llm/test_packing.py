@@ -4,27 +4,37 @@ import math
 import random
 from collections import Counter, defaultdict, deque
 from fractions import Fraction
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starsift.llm import queries
+from starsift.llm import packing, queries
 from starsift.llm.packing import assemble_windows, pack_mixture
+from tests.helpers import frame
 from tests.llm.corpora import documents_frame, prose
 from tests.llm.test_tokens import WORD_BPE, checksum, plain_ids
 
+THREE_SOURCES = ["hot"] * 40 + ["books"] * 15 + ["rare"]
 
-def round_robin(queues, weights, window):
-    """The tokens in the order in which one machine would send them."""
-    deficits, sent = Counter(), []
+
+def round_robin(texts, weights, window, min_piece):
+    """The tokens in the order in which one machine would send each source's texts."""
+    quanta = {source: Fraction(window * weights[source], sum(weights.values())) for source in texts}
+    queues, deficits, sent = defaultdict(deque), Counter(), []
+    for source, quantum in quanta.items():
+        size = min_piece if quantum < min_piece else 1
+        for tokens in texts[source]:
+            borders = [0, *range(size, len(tokens) - size + 1, size), len(tokens)]
+            queues[source] += [tokens[start:end] for start, end in pairwise(borders)]
     while any(queues.values()):
         for source, queue in sorted(queues.items()):
-            deficits[source] += Fraction(window * weights[source], sum(weights.values()))
-            while queue and deficits[source] >= 1:
-                sent.append(queue.popleft())
-                deficits[source] -= 1
+            deficits[source] += quanta[source]
+            while queue and deficits[source] >= len(queue[0]):
+                deficits[source] -= len(queue[0])
+                sent += queue.popleft()
     return sent
 
 
@@ -42,16 +52,32 @@ def all_tokens(ids):
     return [(doc_id, position) for doc_id in sorted(ids) for position in range(len(ids[doc_id]))]
 
 
-@pytest.mark.parametrize("weights", [None, {"hot": 30, "books": 69, "rare": 1}])
-def test_partitions_follow_the_sequential_schedule(spark, at_scale, weights):
+@pytest.mark.parametrize(
+    "sources, weights, min_piece",
+    [
+        (THREE_SOURCES, None, 1),
+        (THREE_SOURCES, {"hot": 30, "books": 69, "rare": 1}, 1),
+        (THREE_SOURCES, {"hot": 30, "books": 69, "rare": 1}, 8),
+        ([f"site{number}" for number in range(56)], None, 8),
+    ],
+)
+def test_partitions_follow_the_sequential_schedule(spark, at_scale, sources, weights, min_piece):
     rng = random.Random(0)
-    sources = ["hot"] * 40 + ["books"] * 15 + ["rare"]
     rows = [(n, prose(n, rng.randint(0, 40)), None, source) for n, source in enumerate(sources)]
-    docs, queues = documents_frame(spark, rows), defaultdict(deque)
+    docs, texts = documents_frame(spark, rows), defaultdict(list)
     for doc in docs.orderBy(F.xxhash64(F.lit(7), "doc_id")).collect():
-        queues[doc.source] += all_tokens({doc.doc_id: plain_ids(WORD_BPE, doc.text, 1)})
-    expected = round_robin(queues, weights or {name: len(q) for name, q in queues.items()}, 32)
-    assert laid_out(pack_mixture(docs, WORD_BPE, 1, 32, weights, seed=7).collect(), 32) == expected
+        texts[doc.source].append(all_tokens({doc.doc_id: plain_ids(WORD_BPE, doc.text, 1)}))
+    shares = weights or {source: sum(map(len, own)) for source, own in texts.items()}
+    pieces = pack_mixture(docs, WORD_BPE, 1, 32, weights, seed=7, min_piece=min_piece)
+    assert laid_out(pieces.collect(), 32) == round_robin(texts, shares, 32, min_piece)
+
+
+def test_a_rare_source_of_a_huge_corpus_costs_one_row_per_piece(spark):
+    sizes = frame(spark, [(0, "rare", 500)], "doc_id bigint, source string, doc_tokens bigint")
+    quanta = spark.sql("SELECT 'rare' AS source, 500 * 2048BD AS credit, 5000000000000BD AS price")
+    served = sorted(packing._serve(sizes, quanta, seed=0, min_piece=32).collect())
+    assert [row.length for row in served] == [32] * 14 + [52]
+    assert served[-1]["round"] == 5 * 10**12 // 2048 - 1
 
 
 def test_windows_hold_the_ids_of_odd_rows_and_then_padding(odd, odd_docs):

@@ -4,15 +4,12 @@ Copies are recognised by banded MinHash (Broder, 1997). No pairs are formed, so
 costs as much as that many unrelated documents.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.llm import arrays
-from starsift.llm.rows import documents
 from starsift.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,20 +19,6 @@ N_BANDS = 16
 BAND_HASHES = 4
 
 
-def fingerprints(docs: DataFrame) -> DataFrame:
-    """``doc_id, fingerprints``: ``N_BANDS`` hashes of the whole text; null counts as empty.
-
-    Texts whose shingles have the Jaccard similarity ``s`` share each with the probability
-    ``s ** BAND_HASHES``. They share at least one always if equal, in 99% of cases at 0.7, and in
-    2.5% at 0.2.
-    """
-
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(_sign_block, arrays.blocks(batches))
-
-    return documents(docs).mapInArrow(sign, "doc_id bigint, fingerprints array<bigint>")
-
-
 def representatives(signed: DataFrame, *within: str) -> DataFrame:
     """Each ``doc_id`` that shares no fingerprint with a smaller one of equal ``within`` columns."""
     bands = signed.select("doc_id", *within, F.posexplode("fingerprints").alias("band", "value"))
@@ -44,8 +27,13 @@ def representatives(signed: DataFrame, *within: str) -> DataFrame:
     return firsts.groupBy("doc_id").count().where(F.col("count") == N_BANDS).select("doc_id")
 
 
-def _sign_block(block: pa.RecordBatch) -> pa.RecordBatch:
-    words = arrays.split_words(block["text"])
+def fingerprints(words: arrays.Words) -> pa.ListArray:
+    """``N_BANDS`` hashes of each whole text.
+
+    Texts whose shingles have the Jaccard similarity ``s`` share each with the probability
+    ``s ** BAND_HASHES``. They share at least one always if equal, in 99% of cases at 0.7, and in
+    2.5% at 0.2.
+    """
     n_words = np.diff(words.offsets)
     # A text too short for a shingle is padded to one.
     lengths = np.maximum(n_words, SHINGLE_WORDS)
@@ -55,11 +43,10 @@ def _sign_block(block: pa.RecordBatch) -> pa.RecordBatch:
     windows = arrays.window_hashes(padded, SHINGLE_WORDS)[arrays.ranges(starts[:-1], n_shingles)]
     shingles, firsts = arrays.scramble(windows), arrays.offsets_of(n_shingles)[:-1]
 
-    bands = np.zeros((len(block), N_BANDS), np.uint64)
+    bands = np.zeros((len(n_words), N_BANDS), np.uint64)
     # Multiplying by an odd number permutes the 64-bit integers.
     factors = arrays.scramble(np.arange(N_BANDS * BAND_HASHES)) | np.uint64(1)
     for place, factor in enumerate(factors):
         least = np.minimum.reduceat(shingles * factor, firsts)
         bands[:, place % N_BANDS] = arrays.scramble(bands[:, place % N_BANDS] ^ least)
-    lists = arrays.list_array(bands.ravel().view(np.int64), np.arange(len(block) + 1) * N_BANDS)
-    return pa.record_batch([block["doc_id"], lists], ["doc_id", "fingerprints"])
+    return arrays.list_array(bands.ravel().view(np.int64), np.arange(len(bands) + 1) * N_BANDS)

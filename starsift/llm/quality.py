@@ -28,14 +28,17 @@ ship_with_tasks(__name__)
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
-# Quartiles are exact on this grid of log perplexity, which bounds what a language gathers.
+MIN_WORDS = 50
+# The main mode reaches this many widths of the shortest half beyond it.
+MODE_REACH = 1.5
+# Bands are exact on this grid of log perplexity, which bounds what a language gathers.
 _GRID_STEPS = 1000
 
 
 def judge_quality(
     docs: DataFrame,
     model: KneserNey | None = None,
-    min_words: int = 50,
+    min_words: int = MIN_WORDS,
     max_repeat_percent: int = 50,
     fence: float = 6.0,
     min_margin: float = 0.1,
@@ -45,12 +48,12 @@ def judge_quality(
     A document fails the base rules with fewer than ``min_words`` words, or with more than
     ``max_repeat_percent`` of them in repeated windows. Any other is kept if its perplexity lies
     from ``lowest`` to ``highest``, the band of its ``lang``; see ``perplexity_bands``. The
-    ``model`` is fitted to ``docs`` themselves unless one is given, and rejects nothing in a
-    language it lacks.
+    ``model`` is fitted to the documents that pass the base rules unless one is given, and rejects
+    nothing in a language it lacks.
 
     Every document is scored and judged, but a language's exact and near copies of a text have one
-    vote in the model and the band. A large group would otherwise be learnt by heart and become a
-    quartile. A copy that fails the base rules never takes the vote of one that passes.
+    vote in the model and the band. A large group would otherwise be learnt by heart and become the
+    main mode. A copy that fails the base rules never takes the vote of one that passes.
 
     A null text counts as empty and fails. A null language is a language of its own. Long texts
     count to their end, and equal texts of a language get one verdict. Rows without an id are left
@@ -58,16 +61,13 @@ def judge_quality(
     """
     rows = documents(docs, F.col("lang").cast("string").alias("lang"))
     too_repetitive = 100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")
-    counted = materialize(
-        text_counts(rows)
-        .withColumn("base_failed", (F.col("n_words") < min_words) | too_repetitive)
-        .join(rows.select("doc_id", F.xxhash64("lang").alias("language")), "doc_id")
-    )
-    voters = representatives(counted.join(fingerprints(rows), "doc_id"), "language", "base_failed")
-    copies = materialize(counted.select("doc_id").join(voters, "doc_id", "anti"))
-    model = model or fit_kneser_ney(without(rows, copies, "doc_id"))
-    scored = materialize(counted.join(perplexities(rows, model), "doc_id"))
-    voting = scored.where(~F.col("base_failed")).join(copies, "doc_id", "anti")
+    base_failed = (F.col("n_words") < min_words) | too_repetitive
+    counted = materialize(text_counts(rows).withColumn("base_failed", base_failed))
+    voters = representatives(counted.where(~F.col("base_failed")), "language")
+    silent = materialize(counted.select("doc_id").join(voters, "doc_id", "anti"))
+    model = model or fit_kneser_ney(without(rows, silent, "doc_id"))
+    scored = materialize(counted.drop("fingerprints").join(perplexities(rows, model), "doc_id"))
+    voting = scored.join(silent, "doc_id", "anti")
     bands = materialize(perplexity_bands(voting, fence, min_margin))
     in_band = F.coalesce(
         F.col("perplexity").between(F.col("lowest"), F.col("highest")), F.lit(True)
@@ -80,32 +80,55 @@ def judge_quality(
 def perplexity_bands(scored: DataFrame, fence: float, min_margin: float) -> DataFrame:
     """``language, lowest, highest`` from all ``language, perplexity`` rows.
 
-    On a log scale, a band reaches ``fence`` interquartile ranges beyond the quartiles, and at least
-    ``min_margin``. Unlike fixed percentiles, that rejects nothing in a corpus without outliers.
+    On a log scale, a band reaches ``fence`` widths beyond the shortest half of the language's main
+    mode, and at least ``min_margin``. That mode is what lies near the shortest half of all values
+    (Rousseeuw and Leroy, 1988). So a band holds while under half of a language is noise, and unlike
+    fixed percentiles it rejects nothing in a corpus without outliers.
     """
     require_at_least(0, fence=fence, min_margin=min_margin)
+
+    def locate_mode(histogram: pa.Table) -> pa.Table:
+        histogram = histogram.sort_by("step")
+        steps, counts = histogram["step"].to_numpy(), histogram["count"].to_numpy()
+        low, high = _shortest_half(steps, counts)
+        reach = MODE_REACH * (high - low)
+        in_mode = (low - reach <= steps) & (steps <= high + reach)
+        low, high = _shortest_half(steps[in_mode], counts[in_mode])
+        return pa.table({"language": histogram["language"][:1], "low": [low], "high": [high]})
+
     step = F.rint(F.log("perplexity") * _GRID_STEPS).alias("step")
-    quartiles = F.percentile(F.col("step") / _GRID_STEPS, [0.25, 0.75], F.col("count"))
-    spreads = scored.groupBy("language", step).count().groupBy("language").agg(quartiles.alias("q"))
-    low, high = F.col("q")[0], F.col("q")[1]
+    histograms = scored.dropna(subset="perplexity").groupBy("language", step).count()
+    schema = "language bigint, low double, high double"
+    modes = histograms.groupBy("language").applyInArrow(locate_mode, schema)
+    low, high = F.col("low") / _GRID_STEPS, F.col("high") / _GRID_STEPS
     margin = F.greatest(fence * (high - low), F.lit(min_margin))
-    return spreads.select(
-        "language", F.exp(low - margin).alias("lowest"), F.exp(high + margin).alias("highest")
-    )
+    band = F.exp(low - margin).alias("lowest"), F.exp(high + margin).alias("highest")
+    return modes.select("language", *band)
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``COUNTS``. Words are split at spaces and at tab to carriage return.
+    """``doc_id``, ``COUNTS``, a hash of the ``language``, and the ``fingerprints`` of ``copies``.
 
-    ``word_chars`` are the code points in words and ``n_symbols`` the characters of ``SYMBOLS``.
-    ``n_dup_lines`` have a word and equal an earlier line. ``n_repeat_words`` lie in a window of
-    three words that the text has twice or more.
+    Words are split at spaces and at tab to carriage return. ``word_chars`` are the code points in
+    words and ``n_symbols`` the characters of ``SYMBOLS``. ``n_dup_lines`` have a word and equal an
+    earlier line. ``n_repeat_words`` lie in a window of three words that the text has twice or more.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(_count_block, arrays.blocks(batches))
 
-    return documents(docs).mapInArrow(count, ", ".join(f"{n} bigint" for n in ("doc_id", *COUNTS)))
+    numbers = ", ".join(f"{name} bigint" for name in ("doc_id", *COUNTS, "language"))
+    rows = documents(docs, F.xxhash64("lang").alias("language"))
+    return rows.mapInArrow(count, f"{numbers}, fingerprints array<bigint>")
+
+
+def _shortest_half(values: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """The ends of the first shortest range of sorted ``values`` with over half of ``counts``."""
+    before = arrays.offsets_of(counts)
+    last = before[1:].searchsorted(before[:-1] + before[-1] // 2 + 1)
+    last = last[last < len(values)]
+    first = (values[last] - values[: len(last)]).argmin()
+    return values[first], values[last[first]]
 
 
 def _count_block(block: pa.RecordBatch) -> pa.RecordBatch:
@@ -121,7 +144,8 @@ def _count_block(block: pa.RecordBatch) -> pa.RecordBatch:
         _duplicate_lines(texts),
         _repeated_words(words),
     ]
-    return pa.record_batch([block["doc_id"], *counts], ["doc_id", *COUNTS])
+    columns = [block["doc_id"], *counts, block["language"], fingerprints(words)]
+    return pa.record_batch(columns, ["doc_id", *COUNTS, "language", "fingerprints"])
 
 
 def _duplicate_lines(texts: pa.Array) -> np.ndarray:

@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import string
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -155,6 +156,49 @@ def test_copies_in_a_third_of_the_rows_change_no_verdict(spark, corpus, copied_l
     assert {doc_id: after[doc_id] for doc_id in before} == before
 
 
+def shortest_half(values):
+    values = sorted(values)
+    return min(zip(values, values[len(values) // 2 :]), key=lambda ends: ends[1] - ends[0])
+
+
+def test_bands_and_verdicts_follow_their_definition(spark):
+    rng = random.Random(0)
+    # Junk that is made up for the test.
+    junk = [" ".join(f"{rng.getrandbits(30):x}" for _ in range(70)) for _ in range(20)]
+    texts = [*junk, *(prose(n, 40 + n) for n in range(120))]
+    rows = [(n, text, "xx" if n % 3 else "yy", None) for n, text in enumerate(texts)]
+    judged = by_id(quality.judge_quality(documents_frame(spark, rows), fence=3))
+    for language in ("xx", "yy"):
+        own = [judged[n] for n, text, lang, _ in rows if lang == language]
+        steps = [round(1000 * math.log(row.perplexity)) for row in own if row.n_words >= 50]
+        low, high = shortest_half(steps)
+        low, high = shortest_half(s for s in steps if abs(s - (low + high) / 2) <= 2 * (high - low))
+        margin = max(3 * (high - low), 100)
+        band = math.exp((low - margin) / 1000), math.exp((high + margin) / 1000)
+        for row in own:
+            assert (row.lowest, row.highest) == pytest.approx(band)
+            assert row.kept == (row.n_words >= 50 and band[0] <= row.perplexity <= band[1])
+    assert not any(judged[n].kept for n in range(len(junk)))
+
+
+@pytest.mark.parametrize("share", [0.3, 0.4])
+def test_bands_hold_when_much_of_a_language_is_noise(spark, folder, corpus, share):
+    rng = random.Random(0)
+    sound = {row[0] for row in corpus if row[2] == "en" and not plain_counts(row[1])[-1]}
+
+    def noise(alphabet):
+        """Corrupted text that is made up for the test."""
+        return " ".join("".join(rng.choices(alphabet, k=rng.randint(2, 9))) for _ in range(120))
+
+    alphabets = string.ascii_lowercase, string.ascii_letters + string.digits + "#%&"
+    n_noisy = round(len(sound) * share / (1 - share))
+    noisy = [(-1 - n, noise(alphabets[n % 2]), "en", None) for n in range(n_noisy)]
+    judged = by_id(quality.judge_quality(documents_frame(spark, corpus + noisy)))
+    good = [row[0] for row in table_rows(folder, "labels") if row[1] and row[0] in sound]
+    assert np.mean([judged[doc_id].kept for doc_id, *_ in noisy]) <= 0.1
+    assert np.mean([judged[doc_id].kept for doc_id in good]) >= 0.98
+
+
 def test_a_text_has_a_vote_in_each_of_its_languages(spark):
     rows = [(n, prose(0, 80), lang, None) for n, lang in enumerate(["xx", "yy", None] * 2)]
     assert_counts(by_id(quality.judge_quality(documents_frame(spark, rows))), rows)
@@ -168,7 +212,7 @@ def test_counts_of_repetitive_texts(spark):
     rng = random.Random(0)
     texts = ["".join(rng.choices("ab#é \n\n\r ", k=rng.randint(0, 120))) for _ in range(400)]
     counted = sorted(quality.text_counts(documents_frame(spark, numbered(texts))).collect())
-    assert [row[1:] for row in counted] == [plain_counts(text)[:5] for text in texts]
+    assert [row[1:6] for row in counted] == [plain_counts(text)[:5] for text in texts]
 
 
 def test_an_empty_table_gives_no_rows(no_docs):

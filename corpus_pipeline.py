@@ -10,14 +10,15 @@ import argparse
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starsift.functions.sharing import evaluated_once
 from starsift.llm.arrays import BLOCK_BYTES
 from starsift.llm.jaccard import jaccard_components
 from starsift.llm.line_chunks import remove_repeated_chunks
 from starsift.llm.packing import pack_mixture
-from starsift.llm.quality import judge_quality
+from starsift.llm.quality import MIN_WORDS, judge_quality
 from starsift.llm.queries import WORD_TOKENIZER, read_documents
 from starsift.llm.rows import documents
 from starsift.llm.sanitise import sanitise
@@ -38,13 +39,19 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated chunks of lines, and drop the documents that lose every word to that.
+    """Cut repeated chunks of lines, and drop the remnants that this leaves of near copies.
 
-    Texts that were null or empty before pass unchanged.
+    A remnant has lost most of its text, or is now too short for the quality rules. Texts that lose
+    nothing pass unchanged, null and empty ones too.
     """
-    cleaned = remove_repeated_chunks(docs, keep=ATTRIBUTES)
+
+    def is_remnant(text: Column) -> Column:
+        is_short = F.regexp_count(text, F.lit(r"\S+")) < MIN_WORDS
+        return (2 * F.length(text) < F.col("n_chars")) | is_short
+
+    cleaned = remove_repeated_chunks(_recounted(docs), keep=ATTRIBUTES)
     was_cut = F.col("n_chunks_removed") > 0
-    return _recounted(cleaned.where(~was_cut | F.col("text").rlike(r"\S")))
+    return _recounted(cleaned.where(~was_cut | ~evaluated_once(F.col("text"), is_remnant)))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

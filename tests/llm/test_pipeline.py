@@ -22,6 +22,7 @@ def test_planted_cases_go_and_the_rest_is_packed(spark, tmp_path):
         "markup": " ".join(f"{word}$%&#*" for word in prose(30, 100).split()),
         "copy": clean[0],
         "near copy": clean[1] + " kala",
+        "near copy of many lines": f"{clean[2]}\n{prose(32, 20)}",
         # A made-up name and address, each mentioned once.
         "personal": f"{prose(31, 300)} Kalamirotu kala@example.com",
     }

@@ -7,7 +7,8 @@ length are handled whole, and an empty table gives an empty table.
 """
 
 import argparse
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,7 +34,6 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, too short, repetitive or outside their perplexity band."""
-    _use_small_batches(spark)
     rows = documents(docs, *ATTRIBUTES)
     return _drop(rows, lambda: judge_quality(rows).where(~F.col("kept")))
 
@@ -59,7 +59,6 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Null and empty texts link with nothing, and stay.
     """
-    _use_small_batches(spark)
     rows = documents(docs, *ATTRIBUTES)
     is_copy = F.col("doc_id") != F.col("component_id")
     return _drop(rows, lambda: jaccard_components(rows, width=5, threshold=0.8).where(is_copy))
@@ -72,8 +71,8 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The pieces of windows of 2,048 tokens. A null or empty text is its end id."""
-    _use_small_batches(spark)
-    pieces = pack_mixture(docs, tokenizer_file(WORD_TOKENIZER), end_id=1)
+    with _small_batches(spark):
+        pieces = pack_mixture(docs, tokenizer_file(WORD_TOKENIZER), end_id=1)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
@@ -106,14 +105,20 @@ def main() -> None:
         run(spark, arguments.folder).write.parquet(arguments.output)
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Unless the session has chosen a size, hand Python no more than it works on at a time."""
-    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(ARROW_BATCH_SETTING, BLOCK_BYTES)
+@contextmanager
+def _small_batches(spark: SparkSession) -> Iterator[None]:
+    """Within the block, hand Python no more than it works on at a time."""
+    before = spark.conf.get(ARROW_BATCH_SETTING)
+    spark.conf.set(ARROW_BATCH_SETTING, BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, before)
 
 
 def _drop(rows: DataFrame, find_rejected: Callable[[], DataFrame]) -> DataFrame:
-    rejected = store_result_only(rows.sparkSession, lambda: find_rejected().select("doc_id"))
+    with _small_batches(rows.sparkSession):
+        rejected = store_result_only(rows.sparkSession, lambda: find_rejected().select("doc_id"))
     return without(rows, rejected, "doc_id")
 
 

@@ -31,8 +31,10 @@ BATCH_JOBS = (
     loading.refresh_user_averages,
     loading.city_stars_from_lines,
     itemsets.report_frequent_sets,
+    itemsets.report_both_passes,
     itemsets.report_heavy_user_sets,
     graph.store_edges,
+    graph.store_blocks,
     graph.report_betweenness,
     graph.report_communities,
     graph.report_large_communities,

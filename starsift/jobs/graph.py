@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starsift.arguments import require_one_of
 from starsift.operators.graph.betweenness import edge_betweenness
+from starsift.operators.graph.bridges import biconnected_blocks
 from starsift.operators.graph.communities import (
     STOP_RULES,
     girvan_newman,
@@ -29,6 +30,15 @@ def store_edges(
     return write_table(co_rating_counts(rows, min_common=min_common), output)
 
 
+def store_blocks(
+    spark: SparkSession, interactions: str, output: str, min_common: int = MIN_COMMON
+) -> DataFrame:
+    """Write the user graph's edges with their blocks, and mark bridges and cut vertices."""
+    require_apart(spark, output, interactions)
+    edges = similarity_edges(read_interactions(spark, interactions), min_common=min_common)
+    return write_table(biconnected_blocks(edges), output)
+
+
 def report_betweenness(
     spark: SparkSession, interactions: str, output: str, min_common: int = MIN_COMMON
 ) -> DataFrame:

@@ -1,13 +1,15 @@
 """Itemset reports over interactions."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least, require_one_of
 from starsift.operators.itemsets.baskets import basket_items, qualified_baskets
+from starsift.operators.itemsets.derived import itemsets_by_size
 from starsift.operators.itemsets.son import son
 from starsift.sources.files import require_apart
 from starsift.sources.readers import read_interactions
-from starsift.sources.reports import write_itemset_report
+from starsift.sources.reports import CANDIDATES_HEADING, FREQUENT_HEADING, write_itemset_report
 
 # The basket and item columns of each case.
 CASES = {1: ("user_id", "business_id"), 2: ("business_id", "user_id")}
@@ -21,11 +23,22 @@ def report_frequent_sets(
     The candidates are the sets that are frequent in any of ``chunks`` parts of the baskets. A chunk
     is mined by the whole cluster, so more chunks only add false candidates, not parallelism.
     """
-    require_one_of(CASES, case=case)
-    require_at_least(1, support=support, chunks=chunks)
-    require_apart(spark, output, interactions)
-    baskets = basket_items(read_interactions(spark, interactions), *CASES[case])
-    return _mine_and_report(baskets, support, chunks, output)
+    return _report_case(spark, case, support, chunks, interactions, output)[1]
+
+
+def report_both_passes(
+    spark: SparkSession, case: int, support: int, chunks: int, interactions: str, output: str
+) -> DataFrame:
+    """Report the sets that are frequent in any chunk of the baskets, then those frequent overall.
+
+    The result is the report as a table ``section, set_size, place, items``.
+    """
+    found = _report_case(spark, case, support, chunks, interactions, output)
+    candidates, frequent = (
+        itemsets_by_size(sets).select(F.lit(heading.rstrip(":")), "set_size", "place", "items")
+        for heading, sets in zip((CANDIDATES_HEADING, FREQUENT_HEADING), found)
+    )
+    return candidates.union(frequent).toDF("section", "set_size", "place", "items")
 
 
 def report_heavy_user_sets(
@@ -41,10 +54,22 @@ def report_heavy_user_sets(
     require_at_least(1, support=support, chunks=chunks)
     require_apart(spark, output, interactions)
     baskets = qualified_baskets(read_interactions(spark, interactions), *CASES[1], threshold)
+    return _mine_and_report(baskets, support, chunks, output)[1]
+
+
+def _report_case(
+    spark: SparkSession, case: int, support: int, chunks: int, interactions: str, output: str
+) -> tuple[DataFrame, DataFrame]:
+    require_one_of(CASES, case=case)
+    require_at_least(1, support=support, chunks=chunks)
+    require_apart(spark, output, interactions)
+    baskets = basket_items(read_interactions(spark, interactions), *CASES[case])
     return _mine_and_report(baskets, support, chunks, output)
 
 
-def _mine_and_report(baskets: DataFrame, support: int, chunks: int, output: str) -> DataFrame:
+def _mine_and_report(
+    baskets: DataFrame, support: int, chunks: int, output: str
+) -> tuple[DataFrame, DataFrame]:
     candidates, frequent = son(baskets, support, chunks)
     write_itemset_report(candidates, frequent, output)
-    return frequent
+    return candidates, frequent

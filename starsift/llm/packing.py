@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from starsift.arguments import require_at_least
 from starsift.llm.arrays import binary_array, blocks, flat_bytes, offsets_of
 from starsift.llm.rows import documents
-from starsift.llm.tokens import Encoder, shared_encoder
+from starsift.llm.tokens import ENCODER_BLOCK_BYTES, Encoder, shared_encoder
 from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import running
@@ -74,7 +74,7 @@ def pack_mixture(
     piece = F.struct("start", "length", "sequence_id", "offset")
     plans = pieces.groupBy("doc_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     planned = encoded.join(plans.hint("shuffle_hash"), "doc_id")
-    return planned.mapInArrow(partial(_cut, encoder), PIECE)
+    return planned.mapInArrow(_cut, PIECE)
 
 
 def assemble_windows(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
@@ -159,18 +159,18 @@ def _divide(dividend: Column, divisor: Column) -> Column:
 def _encode(
     encoder: Callable[[], Encoder], end_id: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block in blocks(batches):
+    for block in blocks(batches, size=ENCODER_BLOCK_BYTES):
         ids, offsets = encoder().encode(block["text"], end_id)
         columns = [block["doc_id"], block["source"], np.diff(offsets), binary_array(ids, offsets)]
         yield pa.record_batch(columns, ["doc_id", "source", "doc_tokens", "ids"])
 
 
-def _cut(
-    encoder: Callable[[], Encoder], batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks(batches, "ids"):
         pieces, parents = block["pieces"].flatten(), block["pieces"].value_parent_indices()
-        ids = flat_bytes(block["ids"])[0].view(encoder().dtype).astype("<u4")
+        packed = flat_bytes(block["ids"])[0]
+        id_bytes = len(packed) // block["doc_tokens"].to_numpy().sum()
+        ids = packed.view(f"<u{id_bytes}").astype("<u4")
         columns = {name: block[name].take(parents) for name in ("doc_id", "source", "doc_tokens")}
         columns |= {field.name: pieces.field(field.name) for field in pieces.type}
         # The pieces of a document are in order and cover it, so their lengths are all it takes.

@@ -1,7 +1,8 @@
 """Sharding by vector bin packing, so that shards are even in bytes, tokens and rows at once.
 
 Groups of equal texts are placed from the largest down, each in the shard whose residual capacity
-has the highest dot product with the group's demand (Panigrahy and others, 2011). The few groups
+has the highest dot product with the group's demand (Panigrahy and others, 2011). Only shards with
+room for the group's bytes compete, so bytes stay even where tokens and rows cannot. The few groups
 that matter to a shard on their own go first. All others are dealt into lanes, and each lane packs
 its groups, in a task of its own, into its share of the capacity that is left.
 """
@@ -46,7 +47,7 @@ def balance_shards(
     ``size`` is the text's UTF-8 bytes plus ``row_bytes``. Tokens are those of the ``tokenizer``
     file, or words without one. ``weights`` says how much bytes, tokens and rows count in the dot
     product, and so which gives way when groups are too coarse to even out all three. Slots count
-    from 0 in each shard, by ``doc_id``. Equal texts share a shard, unless together they would
+    from 0 in each shard, by ``doc_id``. Equal texts share a shard, unless their bytes would
     overflow it; such a group is placed in parts. Ties go to the lowest shard, and the result does
     not depend on how the input is partitioned.
 
@@ -62,7 +63,7 @@ def balance_shards(
     capacity = np.maximum(total, 1) / n_shards
     fill = F.greatest(*[F.col(name) / float(room) for name, room in zip(DIMENSIONS, capacity)])
 
-    members = _with_parts(rows, fill)
+    members = _with_parts(rows, F.col("size") / float(capacity[0]))
     heavy, light = split_stored(_summed(members, "digest", "part"), fill > HEAVY_SHARE)
     residual = np.tile(total / n_shards / capacity, (n_shards, 1))
     pack = partial(_pack, capacity, np.array(weights))
@@ -116,7 +117,7 @@ def _with_parts(rows: DataFrame, fill: Column) -> DataFrame:
     """Add ``part``: 0, or for the rows of a group that overflows a shard, one of several."""
     n_parts = F.ceil(fill * _PARTS_PER_SHARD).alias("n_parts")
     oversized = materialize(_summed(rows, "digest").where(fill > 1).select("digest", n_parts))
-    # Fewer groups than there are shards can overflow one in each dimension.
+    # Fewer groups than there are shards can overflow one.
     marked = rows.join(F.broadcast(oversized), "digest", "left")
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1)))
     return marked.select(*rows.columns, part.alias("part"))
@@ -141,6 +142,10 @@ def _pack(
     demands = np.column_stack([groups[name].to_numpy() for name in DIMENSIONS]) / capacity
     shards, weighted = np.empty(len(groups), np.int32), demands * weights
     for group in np.argsort(-weighted.sum(axis=1), kind="stable"):
-        shards[group] = best = (residual @ weighted[group]).argmax()
+        scores = residual @ weighted[group]
+        best, room = scores.argmax(), residual[:, 0]
+        if room[best] < demands[group, 0]:
+            best = np.where(room >= min(demands[group, 0], room.max()), scores, -np.inf).argmax()
+        shards[group] = best
         residual[best] -= demands[group]
     return groups.select(["digest", "part"]).append_column("shard", pa.array(shards))

@@ -22,7 +22,9 @@ from starsift.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-MEMO_SLOTS = 1 << 21
+MEMO_SLOTS = 1 << 20
+# Encoding takes some forty times a block's bytes in working arrays.
+ENCODER_BLOCK_BYTES = 512 << 10
 _KEY_BYTES, _VALUE_IDS = 24, 12
 _PARTS_PER_STRING = 256
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.

@@ -2,7 +2,8 @@
 
 Close means strictly below ``alpha * sqrt(width)`` in the distance that ``shapes`` defines, and ties
 go to the lowest cluster id. Summaries are broadcast, so points are never shuffled. If there are too
-many for one broadcast they go page by page, and each page takes one pass over the rows.
+many for one broadcast they go page by page, and each page takes one pass over the rows. Side
+clusters find each other by a range join instead (``reach``).
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -12,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starsift.operators.clustering.reach import Cells, nearest_clusters, plan_cells
 from starsift.operators.clustering.shapes import Shapes, as_matrix
 from starsift.operators.clustering.summaries import pool_summaries
 from starsift.plans.checkpoints import materialize, row_count
@@ -73,7 +75,8 @@ def merge_compressed(side: DataFrame, alpha: float = ALPHA) -> DataFrame:
     Each pass pools the close pairs that are each other's nearest, under the lower id.
     """
     side = materialize(with_absorbed(side))
-    while row_count(moves := _merge_pass(side, alpha)):
+    cells = plan_cells(side)
+    while row_count(moves := _merge_pass(side, cells, alpha)):
         side = materialize(apply_moves(side, moves))
     return side
 
@@ -138,16 +141,11 @@ def _pool_under_targets(summaries: DataFrame) -> DataFrame:
     return pool_summaries(with_absorbed(summaries).withColumns(moved))
 
 
-def _merge_pass(side: DataFrame, alpha: float) -> DataFrame:
-    def match(shapes: Shapes, rows: pa.StructArray) -> tuple:
-        ids, centroids, sds = rows.flatten()
-        others = Shapes(ids.to_numpy(), None, as_matrix(centroids), as_matrix(sds))
-        return *shapes.nearest_by_gap(others, alpha), np.ones(len(ids), bool)
-
-    matched = _best_match(side, F.struct("cluster", "centroid", "sd"), pages(side), match)
-    ends = "cluster", "_match.cluster"
-    choices = matched.groupBy(F.greatest(*ends).alias("cluster"), F.least(*ends).alias("target"))
-    return materialize(choices.count().where(F.col("count") == 2).drop("count"))
+def _merge_pass(side: DataFrame, cells: Cells, alpha: float) -> DataFrame:
+    ends = "cluster", "nearest"
+    pair = F.greatest(*ends).alias("cluster"), F.least(*ends).alias("target")
+    choices = nearest_clusters(side, cells, alpha).groupBy(*pair).count()
+    return materialize(choices.where(F.col("count") == 2).drop("count"))
 
 
 def _best_match(

@@ -23,7 +23,7 @@ def scaled_distance(offsets: np.ndarray, sd: np.ndarray) -> np.ndarray:
     """The length of each row of ``offsets`` in units of ``sd``."""
     with np.errstate(divide="ignore", over="ignore"):
         scaled = np.divide(offsets, sd, out=np.zeros_like(offsets), where=offsets != 0)
-        return np.sqrt(np.einsum("ij,ij->i", scaled, scaled))
+        return np.sqrt(np.einsum("...j,...j->...", scaled, scaled))
 
 
 class Shapes(NamedTuple):

@@ -1,4 +1,4 @@
-"""Array routines for the bounded block of edges that Spark hands to one task."""
+"""Array routines for the bounded set of edges that Spark hands to one task."""
 
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -16,7 +16,7 @@ WAVE_WORK = 500_000
 
 
 def number_ends(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The sorted vertex ids of a block, and the positions of its ``src`` and ``dst`` among them."""
+    """The sorted vertex ids of some edges, and the positions of ``src`` and ``dst`` among them."""
     ids = pc.unique(pa.chunked_array(edges["src"].chunks + edges["dst"].chunks)).sort()
     src, dst = (pc.index_in(edges[end], ids).to_numpy().astype(np.int64) for end in ("src", "dst"))
     return ids, src, dst
@@ -54,11 +54,18 @@ class Searches(NamedTuple):
     n_paths: np.ndarray
     levels: list[Level]
 
-    def credits(self, toward_far_end: bool = False) -> Iterator[tuple[Level, np.ndarray]]:
-        """Each level with the credit that flows back over its edges (Brandes, 2001)."""
+    def credits(
+        self, toward_far_end: bool = False, weight: np.ndarray | None = None
+    ) -> Iterator[tuple[Level, np.ndarray]]:
+        """Each level with the credit that flows back over its edges (Brandes, 2001).
+
+        With a ``weight`` per vertex, a path counts as often as the product of its ends' weights.
+        """
         received = np.zeros(len(self.node))
         for depth, level in reversed(list(enumerate(self.levels, start=1))):
             target_weight, edge_weight = path_weights(depth, toward_far_end)
+            if weight is not None:
+                target_weight *= weight[self.root[level.child]] * weight[self.node[level.child]]
             share = self.n_paths[level.parent] / self.n_paths[level.child]
             flow = share * (target_weight + received[level.child])
             np.add.at(received, level.parent, flow)
@@ -74,7 +81,7 @@ def path_weights(depth: int, toward_far_end: bool) -> tuple[float, float]:
     return (1 / max(depth - 1, 1), depth - 1.0) if toward_far_end else (1.0, 1.0)
 
 
-class Block:
+class Subgraph:
     """A small graph, usually of many unconnected pieces, with vertices ``0 .. n_vertices``."""
 
     def __init__(self, src: np.ndarray, dst: np.ndarray, n_vertices: int):
@@ -99,11 +106,11 @@ class Block:
         for some_roots in np.split(roots, np.flatnonzero(np.diff(wave)) + 1):
             yield self._search_together(some_roots)
 
-    def total_credits(self, roots: np.ndarray) -> np.ndarray:
+    def total_credits(self, roots: np.ndarray, weight: np.ndarray | None = None) -> np.ndarray:
         """Per edge, its credits added over the roots."""
         totals = np.zeros(self.n_edges)
         for searches in self.search(roots):
-            for level, credit in searches.credits():
+            for level, credit in searches.credits(weight=weight):
                 np.add.at(totals, level.edge, credit)
         return totals
 

@@ -156,7 +156,7 @@ def _run_rounds(edges: DataFrame, stop: str) -> tuple[DataFrame, DataFrame]:
 def _tally_rounds(schedule: DataFrame, graph: UncutGraph) -> DataFrame:
     steps = schedule.groupBy("turn").agg(
         F.lit(1).alias("one"),
-        F.max("top").alias("top_betweenness"),
+        F.max("score").alias("top_betweenness"),
         F.count("src").alias("n_removed"),
         F.sum("n_split").alias("n_split"),
         F.sum(F.col("gain").cast("decimal(38, 0)")).alias("gain"),

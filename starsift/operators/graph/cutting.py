@@ -1,24 +1,27 @@
-"""The task that cuts a block of small pieces apart, most central edges first.
+"""The tasks that remove the most central edges from small pieces, or from the blocks of large ones.
 
 Cutting one piece never changes the scores in another, so all pieces are cut at once, and each cut
 gets a *turn* that tells when a run over the whole graph would make it. That run always serves the
 highest score. A cut therefore waits for the lowest-scored cut that led to it, then for the
 lowest-scored one after that, and so on. The turn lists these scores, negated, and ends with the
 cut's own. Sorting turns as arrays gives the order of the run, and equal turns are one round.
+
+Searches never leave a block (see ``bridges``): a path between two of its vertices counts as often
+as the product of their weights. A cut that splits nothing changes the scores of its own block only.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 
-from starsift.operators.graph.blocks import Block, label_pieces, number_ends
+from starsift.operators.graph.articulation import split_edges
+from starsift.operators.graph.blocks import Subgraph, label_pieces, number_ends
 from starsift.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 TIE_TOLERANCE = 1e-9
-_EDGE_ORDER = [("src", "ascending"), ("dst", "ascending")]
 
 
 def ties_with(score, top):
@@ -32,53 +35,17 @@ def turn_value(top):
     return (spread - top) - spread
 
 
-def score_share(rows: pa.Table) -> pa.Table:
-    """``piece, edge_no, credit`` from one ``share`` of a piece's roots, with edges in order."""
-    ids, src, dst = number_ends(rows.sort_by(_EDGE_ORDER))
-    block = Block(src, dst, len(ids))
-    credits = block.total_credits(
-        np.arange(rows["share"][0].as_py(), len(ids), rows["shares"][0].as_py())
-    )
-    return pa.table({"piece": rows["piece"], "edge_no": np.arange(len(rows)), "credit": credits})
-
+def block_scores(
+    block: np.ndarray, ends: np.ndarray, weights: np.ndarray, share: int = 0, shares: int = 1
+) -> np.ndarray:
+    """The betweenness of whole blocks' edges, or what one ``share`` of the roots adds to it."""
+    ends, n = _apart(block, ends)
+    weight = np.zeros(n)
+    weight[ends] = weights
+    return Subgraph(*ends, n).total_credits(np.arange(share, n, shares), weight) / 2
 
-def cut_scored_piece(rows: pa.Table, credits: pa.Table) -> pa.Table:
-    """One cut of one piece, given the summed ``score_share`` rows of its living edges.
 
-    Edges that stay within a part come back with that as their ``piece``. The removed ones also come
-    as rows of the schedule, which have a null ``piece``.
-    """
-    rows = rows.sort_by(_EDGE_ORDER)
-    ids, src, dst = number_ends(rows)
-    alive, degree = rows["alive"].to_numpy().copy(), np.zeros(len(ids))
-    degree[src], degree[dst] = rows["src_degree"], rows["dst_degree"]
-    score = credits.sort_by("edge_no")["credit"].to_numpy() / 2
-    removed = np.flatnonzero(alive)[ties_with(score, score.max())]
-    alive[removed] = False
-    part = label_pieces(src[alive], dst[alive], len(ids))
-    n_split, gain = _effects(
-        np.zeros_like(part), part, src, dst, degree, rows["graph_edges"].to_numpy()
-    )
-    turn = _next_turn(rows["last_turn"][0].as_py(), score.max())
-
-    inner, is_first = part[src] == part[dst], np.arange(len(removed)) == 0
-    owner = part[src[inner]]
-    left = {name: rows[name].filter(inner) for name in rows.column_names} | {
-        "piece": ids.take(owner),
-        "alive": alive[inner],
-        "last_turn": pa.array([turn]).take(np.zeros_like(owner)),
-        "n_edges": np.bincount(owner)[owner],
-    }
-    cuts = {name: rows[name].take(removed) for name in ("src", "dst", "component")} | {
-        "turn": [turn] * len(removed),
-        "top": np.full(len(removed), score.max()),
-        "n_split": n_split[0] * is_first,
-        "gain": gain[0] * is_first,
-    }
-    return pa.concat_tables([pa.table(left), pa.table(cuts)], promote_options="default")
-
-
-def cut_pieces(rows: pa.Table, patience: int | None) -> Iterator[dict]:
+def cut_pieces(rows: pa.Table, patience: int | None, leaders: Sequence[float]) -> Iterator[dict]:
     """Cut until no edge is left and describe every edge's removal.
 
     With ``patience``, stop at the turn of that many cuts that lower modularity. The edges left are
@@ -92,15 +59,12 @@ def cut_pieces(rows: pa.Table, patience: int | None) -> Iterator[dict]:
     degree[src], degree[dst] = rows["src_degree"], rows["dst_degree"]
     piece = label_pieces(src[alive], dst[alive], n)
     last_turn = dict(zip(piece[src].tolist(), map(tuple, rows["last_turn"].to_pylist())))
-    losses = []
+    scores, losses = _Scores(np.stack([src, dst]), n), []
 
     while alive.any():
         live = np.flatnonzero(alive)
-        block = Block(src[live], dst[live], n)
-        score = block.total_credits(np.flatnonzero(block.degree)) / 2
-        owner = piece[src[live]]
-        top = np.zeros(n)
-        np.maximum.at(top, owner, score)
+        score, owner = scores.update(alive), piece[src[live]]
+        top = _leading_scores(owner, score, n, leaders)
         turn = {p: _next_turn(last_turn[p], top[p]) for p in np.unique(owner).tolist()}
 
         too_late = [p for p in turn if len(losses) == patience and turn[p] > losses[-1]]
@@ -120,7 +84,7 @@ def cut_pieces(rows: pa.Table, patience: int | None) -> Iterator[dict]:
                 "component": rows["component"][edge].as_py(),
                 "turn": turn[p],
                 "pending": is_pending,
-                "top": top[p],
+                "score": scores.values[edge],
                 "n_split": n_split[p] * counts,
                 "gain": gain[p] * counts,
             }
@@ -132,7 +96,100 @@ def cut_pieces(rows: pa.Table, patience: int | None) -> Iterator[dict]:
         piece = part
 
 
-def _next_turn(last_turn: tuple, top: float) -> tuple:
+def propose_cuts(rows: pa.Table, leaders: Sequence[float]) -> pa.Table:
+    """Cut whole blocks until each falls apart, or until its piece must have done so before."""
+    ends, weights = _ends_and_weights(rows)
+    block, piece = (np.unique(rows[name], return_inverse=True)[1] for name in ("block", "piece"))
+    ends, n = _apart(block, ends)
+    lowest, floor = np.full(n, np.inf), np.zeros(n)
+    live, turns, found = np.arange(len(rows)), {}, []
+    while len(live):
+        owner = block[live]
+        score = block_scores(owner, ends[:, live], weights[:, live])
+        top = _leading_scores(owner, score, n, leaders)
+        turns |= {b: _next_turn(turns.get(b, ()), top[b]) for b in np.unique(owner).tolist()}
+        lowest[owner] = np.minimum(lowest, top)[owner]
+
+        is_cut = ties_with(score, top[owner])
+        cut, live = live[is_cut], live[~is_cut]
+        severed = cut[np.not_equal(*label_pieces(*ends[:, live], n)[ends[:, cut]])]
+        np.maximum.at(floor, piece[severed], lowest[block[severed]])
+        in_time = ties_with(lowest[block[live]], floor[piece[live]])
+        live = live[in_time & ~np.isin(block[live], block[severed])]
+        own_turns, is_last = [turns[b] for b in block[cut]], ~np.isin(block[cut], block[live])
+        found.append(_with(rows.take(cut), turn=own_turns, score=score[is_cut], is_last=is_last))
+    return pa.concat_tables(found)
+
+
+def advance_share(rows: pa.Table, leaders: Sequence[float]) -> pa.Table:
+    """Make the cut that a block's scores call for, then score the rest from one share of its roots.
+
+    All shares make the same cut, and the first reports it. The edges that stay have a null
+    ``is_last``. None do once the block has fallen apart, or below the ``floor`` of its piece.
+    """
+    share, shares, floor, turn = (rows[c][0].as_py() for c in ("share", "shares", "floor", "turn"))
+    ends, weights = _ends_and_weights(rows)
+    stays, made = np.ones(len(rows), bool), rows.slice(0, 0)
+    if not rows["score"].null_count:
+        score = rows["score"].to_numpy()
+        [top] = _leading_scores(np.zeros(len(rows), np.int64), score, 1, leaders)
+        stays, turn = ~ties_with(score, top), _next_turn(turn, top)
+        is_last = label_pieces(*ends[:, stays], ends.max() + 1).any() or not ties_with(top, floor)
+        rows = _with(rows, turn=pa.array([turn]).take(np.zeros(len(rows), np.int64)))
+        made = _with(rows, is_last=np.full(len(rows), is_last)).filter(~stays & (share == 0))
+        if is_last:
+            return made
+    block = np.zeros(stays.sum(), np.int64)
+    score = block_scores(block, ends[:, stays], weights[:, stays], share, shares)
+    return pa.concat_tables([made, _with(rows.filter(stays), score=score)])
+
+
+class _Scores:
+    """The betweenness of a graph's edges, kept from cut to cut."""
+
+    def __init__(self, ends: np.ndarray, n_vertices: int):
+        self.ends, self.mass = ends, np.ones(n_vertices, np.int64)
+        self.block, self.weights = np.full(ends.shape[1], -1), np.zeros_like(ends)
+        self.values = np.zeros(ends.shape[1])
+
+    def update(self, alive: np.ndarray) -> np.ndarray:
+        """The scores of the living edges. Only blocks that lost an edge or weight are searched."""
+        live = np.flatnonzero(alive)
+        block, _, weights = split_edges(*self.ends[:, live], self.mass)
+        lost_edge = np.isin(self.block[live], self.block[~alive])
+        changed = lost_edge | (weights != self.weights[:, live]).any(axis=0)
+        self.block[live], self.block[~alive], self.weights[:, live] = block, -1, weights
+        if len(stale := live[np.isin(block, block[changed])]):
+            searched = self.block[stale], self.ends[:, stale], self.weights[:, stale]
+            self.values[stale] = block_scores(*searched)
+        return self.values[live]
+
+
+def _ends_and_weights(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return np.stack(number_ends(rows)[1:]), np.stack([rows["src_weight"], rows["dst_weight"]])
+
+
+def _apart(block: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, int]:
+    """The ends when every block has its own copy of a shared vertex, and the number of vertices."""
+    vertices, numbers = np.unique(block * (ends.max() + 1) + ends, return_inverse=True)
+    return numbers.reshape(ends.shape), len(vertices)
+
+
+def _with(rows: pa.Table, **columns) -> pa.Table:
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns, rows.schema)
+
+
+def _leading_scores(
+    owner: np.ndarray, score: np.ndarray, n_owners: int, leaders: Sequence[float]
+) -> np.ndarray:
+    """Each owner's top score, or the one of the ascending ``leaders`` that it ties with."""
+    top = np.zeros(n_owners)
+    np.maximum.at(top, owner, score)
+    leader = np.append(leaders, np.inf)[np.searchsorted(leaders, top)]
+    return np.where(ties_with(top, leader), leader, top)
+
+
+def _next_turn(last_turn: Sequence[float], top: float) -> tuple:
     value = float(turn_value(top))
     return (*(earlier for earlier in last_turn if ties_with(-value, -earlier)), value)
 

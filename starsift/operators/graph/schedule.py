@@ -1,42 +1,46 @@
 """The order in which divisive clustering removes a graph's edges, worked out piece by piece.
 
-A schedule has the columns of ``SCHEDULE``. Rows with a ``src`` are the edges; ``cutting`` explains
-their ``turn``. Added up over a turn, ``n_split`` is the number of new communities and ``gain`` the
-change of ``4 m² × modularity``, an exact integer.
+A schedule has the columns of ``SCHEDULE``. Rows with a ``src`` are the edges, each with the
+``score`` at which it goes; ``cutting`` explains their ``turn``. Added up over a turn, ``n_split``
+is the number of new communities and ``gain`` the change of ``4 m² × modularity``, an exact integer.
 
-Tasks cut small pieces to the end. A larger piece takes one query per cut, in which tasks share its
-roots, and a piece that fits no task is scored by joins. All three give the same schedule.
+A task cuts pieces to the end only if that is no more than its share of all the work. A larger piece
+is first divided by the whole cluster, block by block (``division``). Both give the same schedule.
 """
 
+import math
+from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starsift.functions.numbers import is_finite
-from starsift.operators.graph import betweenness, cutting
 from starsift.operators.graph.components import connected_components
-from starsift.operators.graph.cutting import cut_pieces, ties_with, turn_value
+from starsift.operators.graph.cutting import cut_pieces, ties_with
+from starsift.operators.graph.division import divide, with_blocks
 from starsift.operators.graph.edges import degrees
+from starsift.operators.graph.turns import tie_turns
 from starsift.plans.checkpoints import discard, materialize, measure, row_count, store_result_only
-from starsift.plans.joins import lookup, lookup_ends, with_group_size
-from starsift.plans.tasks import task_count
+from starsift.plans.joins import lookup, lookup_ends
+from starsift.plans.tasks import session_width, task_count
 
 SCHEDULE = (
-    "src {id}, dst {id}, component {id}, turn array<double>, pending boolean, top double, "
+    "src {id}, dst {id}, component {id}, turn array<double>, pending boolean, score double, "
     "n_split bigint, gain bigint"
 )
-# Beyond this size, scoring a piece once takes longer in one task than spread over the cluster.
+# A task cuts a piece of this size to the end sooner than Spark jobs would divide it once.
+MIN_SHARED_EDGES = 1_000
+# A piece beyond this size is divided first, however much other work the cluster has.
 MAX_PIECE_EDGES = 5_000
 # Work is counted in squared edges, plus a fixed amount for handling each edge.
 TASK_WORK = 400_000
 EDGE_WORK = 100
-# Scores are compared within cells of this relative width, a thousand times the tolerance.
-_CELL_WIDTH = 1e-6
+# Dividing is costly, so it looks past this many times fewer losses than tasks do.
+_IMPATIENCE = 4
 _MAX_OPEN_TABLES = 32
 
 
@@ -76,56 +80,60 @@ def uncut_graph(edges: DataFrame, per_component: bool) -> UncutGraph:
 
 
 def cut_schedule(pieces: DataFrame, patience: int | None = None) -> DataFrame:
-    """Cut large pieces with Spark jobs until they fit a task, and let tasks finish the others.
+    """The schedule of stored pieces; with ``patience``, complete only before any ``pending`` turn.
 
-    With ``patience`` the schedule is only complete before the earliest ``pending`` turn.
+    A task measures ties from its own top score. If a slightly higher one elsewhere leads that
+    round, an edge may have gone that does not tie with the leader. Tasks are then told and rerun.
     """
-    size, fits = F.col("n_edges"), F.col("n_edges") <= MAX_PIECE_EDGES
+    leaders = []
+    while True:
+        schedule = tie_turns(_cut_all(pieces, patience, leaders))
+        leader = -F.element_at("turn", -1)
+        too_early = schedule.where(~F.col("pending") & ~ties_with(F.col("score"), leader))
+        missed = {row[0] for row in too_early.select(leader).distinct().collect()}
+        if missed.issubset(leaders):
+            return schedule
+        leaders = sorted(missed.union(leaders))
+
+
+def _cut_all(pieces: DataFrame, patience: int | None, leaders: Sequence[float]) -> DataFrame:
+    spark, size = pieces.sparkSession, F.col("n_edges")
+    cut_in_tasks = partial(_cut_in_tasks, patience=patience, leaders=leaders)
+    edge_work = (size + EDGE_WORK).cast("double")
     sizes = pieces.groupBy("piece").agg(F.count("*").alias("n_edges"))
-    sizes, stats = measure(sizes, **_workload(weight=size))
-    if not stats["large_work"]:
-        return _tie_turns(materialize(_cut_in_tasks(pieces, stats["small_work"], patience)))
-
-    pieces = lookup(pieces, sizes, "piece").select(*pieces.columns, size)
-    found, tables, losses, all_late = [], [], [], False
+    sizes, stats = measure(sizes, work=F.sum(size * edge_work), largest=F.max(size))
+    fair_size = math.sqrt((stats["work"] or 0) / session_width(spark))
+    limit = int(min(max(fair_size, MIN_SHARED_EDGES), MAX_PIECE_EDGES))
+    if (stats["largest"] or 0) <= limit:
+        return materialize(cut_in_tasks(pieces, stats["work"]))
+
+    def finish_small(rows: DataFrame) -> DataFrame:
+        small = rows.where(size <= limit)
+        return materialize(cut_in_tasks(small, small.agg(F.sum(edge_work)).first()[0]))
+
+    pieces = lookup(pieces, sizes, "piece")
+    from_start, large = finish_small(pieces), with_blocks(pieces.where(size > limit))
+    n_losses = math.ceil((patience or 0) / _IMPATIENCE)
+    losses = _earliest_losses(from_start, [], n_losses)
+    settled, tables = [], []
     while True:
-        if stats["small_work"]:
-            tables.append(
-                materialize(_cut_in_tasks(pieces.where(fits), stats["small_work"], patience))
-            )
-            found.append(tables[-1])
-        if patience and (stats["small_work"] or stats.get("n_lowering")):
-            losses = _earliest_losses(reduce(DataFrame.union, found[-2:]), losses, patience)
-        large = pieces.where(~fits)
-        if not stats["large_work"] or all_late:
-            return _tie_turns(materialize(reduce(DataFrame.union, [*found, _as_pending(large)])))
-
-        is_late = F.col("last_turn") > F.lit(losses[-1] if len(losses) == patience else [0.0])
-        step, stats = measure(
-            _cut_large(large, stats["largest"], stats["large_work"]),
-            n_lowering=F.count_if(F.col("gain") < 0),
-            n_early=F.count_if(~fits & ~is_late),
-            **_workload(weight=F.lit(1)),
-        )
-        if len(found) >= _MAX_OPEN_TABLES:
-            found = [materialize(reduce(DataFrame.union, found).hint("rebalance"))]
+        step = store_result_only(spark, partial(divide, large, limit, leaders))
+        if len(settled) >= _MAX_OPEN_TABLES:
+            settled = [materialize(reduce(DataFrame.union, settled).hint("rebalance"))]
             while tables:
                 discard(tables.pop())
-            tables += found
+            tables += settled
         tables.append(step)
-        found.append(_as_schedule(step.where(F.isnull("piece")), pending=False))
-        pieces, all_late = step.dropna(subset="piece").select(*pieces.columns), not stats["n_early"]
-
-
-def _workload(weight: Column) -> dict[str, Column]:
-    """Aggregates over rows that each stand for ``weight`` edges of a piece of ``n_edges``."""
-    size = F.col("n_edges")
-    work = weight * (size + EDGE_WORK).cast("double")
-    return {
-        "small_work": F.sum(F.when(size <= MAX_PIECE_EDGES, work)),
-        "large_work": F.sum(F.when(size > MAX_PIECE_EDGES, work)),
-        "largest": F.max(size),
-    }
+        settled.append(step.where(F.isnull("piece") | (size <= limit)))
+        large = step.where(size > limit).select(*large.columns)
+        losses = _earliest_losses(step, losses, n_losses)
+        last_needed = losses[-1] if losses and len(losses) == n_losses else [0.0]
+        if large.where(F.col("last_turn") < F.lit(last_needed)).isEmpty():
+            break
+    settled = reduce(DataFrame.union, settled)
+    divisions = _as_schedule(settled.where(F.isnull("piece")), pending=False)
+    parts = from_start, divisions, finish_small(settled), _as_pending(large)
+    return materialize(reduce(DataFrame.union, parts))
 
 
 def _earliest_losses(cuts: DataFrame, known: list[list[float]], n: int) -> list[list[float]]:
@@ -136,84 +144,24 @@ def _earliest_losses(cuts: DataFrame, known: list[list[float]], n: int) -> list[
 
 def _as_schedule(rows: DataFrame, pending: bool) -> DataFrame:
     marked = rows.withColumn("pending", F.lit(pending))
-    return marked.select("src", "dst", "component", "turn", "pending", "top", "n_split", "gain")
+    return marked.select("src", "dst", "component", "turn", "pending", "score", "n_split", "gain")
 
 
 def _as_pending(pieces: DataFrame) -> DataFrame:
     """Living edges, with the earliest turn at which their piece could be cut next."""
     turn = F.array_append("last_turn", float("-inf"))
-    columns = {"turn": turn, "top": F.lit(0.0), "n_split": F.lit(0), "gain": F.lit(0)}
+    columns = {"turn": turn, "score": F.lit(0.0), "n_split": F.lit(0), "gain": F.lit(0)}
     return _as_schedule(pieces.where("alive").withColumns(columns), pending=True)
 
 
-def _tie_turns(schedule: DataFrame) -> DataFrame:
-    """Give the scores of different pieces one value where they lie within the tolerance.
-
-    From the highest score down, each either ties with the last one that led a round, or leads the
-    next. A cell of scores also sees the cell above, where the leader of its first scores may be.
-    """
-    scores = schedule.select((-F.element_at("turn", -1)).alias("score")).where(is_finite("score"))
-    own_cell = F.floor(F.log("score") / _CELL_WIDTH)
-    seen = scores.select("score", F.explode(F.array(own_cell, own_cell - 1)).alias("cell"))
-    cells = seen.groupBy("cell").agg(
-        F.sort_array(F.collect_set("score"), asc=False).alias("scores")
-    )
-
-    def lead(leaders: Column, score: Column) -> Column:
-        is_tied = ties_with(score, F.element_at(leaders, -1))
-        return F.when(is_tied, leaders).otherwise(F.array_append(leaders, score))
-
-    leaders = F.aggregate("scores", F.slice("scores", 1, 1), lead).alias("leaders")
-    leader = F.array_min(F.filter("leaders", lambda higher: higher >= F.col("score")))
-    led = cells.select("*", leaders).select("*", F.explode("scores").alias("score"))
-    raised = led.where((own_cell == F.col("cell")) & (leader != F.col("score")))
-    raised = materialize(raised.select(-F.col("score"), -leader).toDF("value", "tied"))
-    if not row_count(raised):
-        return schedule
-
-    steps = schedule.select("turn", F.posexplode("turn").alias("at", "value")).distinct()
-    step = F.struct("at", F.coalesce("tied", "value").alias("value"))
-    turns = lookup(steps, raised, "value", "left").groupBy("turn")
-    turns = turns.agg(F.sort_array(F.collect_list(step))["value"].alias("tied"))
-    waited_for = F.filter(
-        "tied", lambda value, at: value == F.array_max(F.slice("tied", at + 1, F.size("tied")))
-    )
-    tied = lookup(schedule, materialize(turns), "turn").withColumn("turn", waited_for)
-    return materialize(tied.select(*schedule.columns))
-
-
-def _cut_large(pieces: DataFrame, largest: int, work: float) -> DataFrame:
-    """One cut in every piece: the edges left in pieces, and schedule rows with a null ``piece``."""
-    if largest > betweenness.MAX_TASK_EDGES:
-        return store_result_only(pieces.sparkSession, partial(_cut_by_joins, pieces))
-    id_type = pieces.schema["src"].dataType.simpleString()
-    n_tasks = task_count(pieces.sparkSession, work, TASK_WORK)
-    size = F.col("n_edges").cast("double")
-    # A piece has more vertices than the root of its edges, so no share is without roots.
-    shares = F.ceil(F.least(n_tasks * size * size / work, F.sqrt(size))).cast("int")
-    credits = (
-        pieces.where("alive")
-        .select("piece", "src", "dst", shares.alias("shares"))
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .withColumn("task", (F.pmod(F.hash("piece"), F.lit(n_tasks)) + F.col("share")) % n_tasks)
-        .repartitionById(n_tasks, "task")
-        .groupBy("task", "piece", "share")
-        .applyInArrow(cutting.score_share, f"piece {id_type}, edge_no bigint, credit double")
-        .groupBy("piece", "edge_no")
-        .agg(F.sum("credit").alias("credit"))
-    )
-    effects = StructType.fromDDL("turn array<double>, top double, n_split bigint, gain bigint")
-    schema = StructType([*pieces.schema, *effects]).toNullable()
-    scored = pieces.groupBy("piece").cogroup(credits.groupBy("piece"))
-    return scored.applyInArrow(cutting.cut_scored_piece, schema)
-
-
-def _cut_in_tasks(pieces: DataFrame, work: float | None, patience: int | None) -> DataFrame:
+def _cut_in_tasks(
+    pieces: DataFrame, work: float | None, patience: int | None, leaders: Sequence[float]
+) -> DataFrame:
     schema = StructType.fromDDL(SCHEDULE.format(id=pieces.schema["src"].dataType.simpleString()))
     arrow_schema = to_arrow_schema(schema)
 
     def cut_group(rows: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(list(cut_pieces(rows, patience)), arrow_schema)
+        return pa.Table.from_pylist(list(cut_pieces(rows, patience, leaders)), arrow_schema)
 
     n_groups = int(work or 0) // TASK_WORK + 1
     return (
@@ -222,50 +170,3 @@ def _cut_in_tasks(pieces: DataFrame, work: float | None, patience: int | None) -
         .groupBy("group")
         .applyInArrow(cut_group, schema)
     )
-
-
-def _cut_by_joins(pieces: DataFrame) -> DataFrame:
-    marked = _mark_top_edges(pieces.drop("n_edges"))
-    active = marked.withColumn("alive", F.col("alive") & ~F.col("removed"))
-    vertices = active.selectExpr(
-        "stack(2, src, src_degree, dst, dst_degree) AS (node, degree)", "piece", "component", "turn"
-    ).distinct()
-    remaining = active.where("alive").select("src", "dst")
-    parts = materialize(connected_components(remaining, vertices, name="part"))
-    moved = materialize(lookup_ends(active, parts.select("node", "part")))
-
-    severed, volume = F.col("src_part") != F.col("dst_part"), F.col("volume")
-    splits = (
-        parts.groupBy("component", "turn", "piece", "part")
-        .agg(F.sum("degree").alias("volume"))
-        .groupBy("component", "turn", "piece")
-        .agg(
-            (F.count("*") - 1).alias("n_split"),
-            (F.sum(volume) * F.sum(volume) - F.sum(volume * volume)).alias("gain"),
-        )
-        .drop("piece")
-    )
-    losses = moved.where(severed).selectExpr("component", "turn", "-4 * graph_edges AS gain")
-    left = moved.where(~severed).withColumns(
-        {"piece": F.col("src_part"), "last_turn": F.col("turn")}
-    )
-    parts = [
-        with_group_size(left, "piece", "n_edges").select(*pieces.columns),
-        moved.where("removed").select("src", "dst", "component", "turn", "top"),
-        splits,
-        losses,
-    ]
-    step = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
-    return step.fillna({"n_split": 0, "gain": 0})
-
-
-def _mark_top_edges(pieces: DataFrame) -> DataFrame:
-    scores = betweenness.edge_betweenness(pieces.where("alive").select("src", "dst"))
-    scored = materialize(pieces.join(scores, ["src", "dst"], "left").fillna(0, ["betweenness"]))
-    tops = materialize(scored.groupBy("piece").agg(F.max("betweenness").alias("top")))
-    value = turn_value(F.col("top"))
-    turn = F.array_append(F.filter("last_turn", lambda earlier: ties_with(-value, -earlier)), value)
-    removed = ties_with(F.col("betweenness"), F.col("top"))
-    return materialize(
-        lookup(scored, tops, "piece").withColumns({"turn": turn, "removed": removed})
-    )

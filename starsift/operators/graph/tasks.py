@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from starsift.operators.graph.blocks import Block, label_pieces, number_ends
+from starsift.operators.graph.blocks import Subgraph, label_pieces, number_ends
 from starsift.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -45,8 +45,8 @@ def _blocks(batches: Batches, size: int) -> Iterator[pa.Table]:
 
 def path_counts(batches: Batches) -> Batches:
     """``root, node, depth, n_paths, parents`` for everything that the roots reach."""
-    _, ids, block, roots = _read_search_task(batches)
-    for searches in block.search(roots):
+    _, ids, graph, roots = _read_search_task(batches)
+    for searches in graph.search(roots):
         depth = np.zeros(len(searches.node), np.int32)
         for steps, level in enumerate(searches.levels, start=1):
             depth[level.child] = steps
@@ -67,8 +67,8 @@ def path_counts(batches: Batches) -> Batches:
 
 def root_credits(batches: Batches) -> Batches:
     """``root, src, dst, credit`` for every edge on a shortest path from a root."""
-    edges, ids, block, roots = _read_search_task(batches)
-    for searches in block.search(roots):
+    edges, ids, graph, roots = _read_search_task(batches)
+    for searches in graph.search(roots):
         for level, credit in searches.credits():
             root = ids.take(searches.root[level.child])
             rooted = edges.take(level.edge).add_column(0, "root", root)
@@ -77,24 +77,24 @@ def root_credits(batches: Batches) -> Batches:
 
 def summed_credits(batches: Batches) -> Batches:
     """``src, dst, credit`` with the credits of all the task's roots added up."""
-    edges, _, block, roots = _read_search_task(batches)
-    yield edges.append_column("credit", pa.array(block.total_credits(roots)))
+    edges, _, graph, roots = _read_search_task(batches)
+    yield edges.append_column("credit", pa.array(graph.total_credits(roots)))
 
 
 def far_end_moments(batches: Batches) -> Batches:
     """``src, dst`` with the sum and the sum of squares of the roots' far-end credits."""
-    edges, _, block, roots = _read_search_task(batches)
+    edges, _, graph, roots = _read_search_task(batches)
     sums, squares = np.zeros((2, len(edges)))
-    for searches in block.search(roots):
+    for searches in graph.search(roots):
         for level, credit in searches.credits(toward_far_end=True):
             np.add.at(sums, level.edge, credit)
             np.add.at(squares, level.edge, credit**2)
     yield edges.append_column("credit", pa.array(sums)).append_column("square", pa.array(squares))
 
 
-def _read_search_task(batches: Batches) -> tuple[pa.RecordBatch, pa.Array, Block, np.ndarray]:
+def _read_search_task(batches: Batches) -> tuple[pa.RecordBatch, pa.Array, Subgraph, np.ndarray]:
     rows = pa.Table.from_batches(batches).select(["src", "dst"])
     edges = rows.drop_null().combine_chunks()
     ids, src, dst = number_ends(edges)
     roots = pc.index_in(rows.filter(rows["dst"].is_null())["src"], ids).to_numpy()
-    return edges.to_batches()[0], ids, Block(src, dst, len(ids)), np.sort(roots)
+    return edges.to_batches()[0], ids, Subgraph(src, dst, len(ids)), np.sort(roots)

@@ -3,6 +3,8 @@
 Mining never needs a basket in one piece, so it works for baskets of any size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,21 @@ def qualified_baskets(df: DataFrame, basket: str, item: str, threshold: int) ->
     return lookup(repeats, heavy, "basket", "left_semi").select("basket", "item")
 
 
+def merge_equal_baskets(baskets: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The stored rows of one basket per content and ``scope``, with ``n_items`` and a ``weight``.
+
+    The weight is the number of equal baskets. They are recognised by a 128-bit sum over their
+    items, so none is gathered. A basket must lie within one scope.
+    """
+    sums = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("low", "high")]
+    contents = baskets.groupBy(*scope, "basket").agg(F.count("*").alias("n_items"), *sums)
+    kept = contents.groupBy(*scope, "n_items", "low", "high").agg(
+        F.min("basket").alias("basket"), F.count("*").alias("weight")
+    )
+    kept = materialize(kept.select("basket", "n_items", "weight"))
+    return materialize(lookup(baskets, kept, "basket"))
+
+
 def baskets_per_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """``basket_items`` of the businesses that each user reviewed, with their known ``city``."""
     cities = businesses.select(F.col("business_id").alias("item"), "city").dropna()

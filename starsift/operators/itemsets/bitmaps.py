@@ -1,7 +1,7 @@
 """The task that finishes small branches of the itemset search with bitmaps (Eclat; Zaki, 2000)."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby, islice
 
 import pyarrow as pa
@@ -18,39 +18,53 @@ def mine_branches(
 ) -> Iterator[pa.RecordBatch]:
     """Emit ``chunk, items, support`` for the sets that extend a prefix by two or more items.
 
-    Rows hold the chunk, the items of the prefix, a basket and an item, and come sorted by branch.
+    Rows hold the chunk, the prefix, a basket, an item and a weight, and come sorted by branch.
     """
     rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
     found = (
         (chunk, items, support)
-        for (chunk, *prefix), branch in groupby(rows, key=lambda row: row[:-2])
-        for items, support in _extensions(tuple(prefix), _bitmaps(branch), supports[chunk])
+        for (chunk, *prefix), branch in groupby(rows, key=lambda row: row[:-3])
+        for items, support in _extensions(tuple(prefix), *_bitmaps(branch), supports[chunk])
     )
     while page := list(islice(found, SETS_PER_BATCH)):
         yield pa.record_batch(list(zip(*page)), schema=schema)
 
 
-def _bitmaps(branch: Iterable[tuple]) -> list[tuple]:
-    """Each item with its baskets as the bits of a number, rarest item first."""
+def _bitmaps(branch: Iterable[tuple]) -> tuple[list[tuple], Callable[[int], int]]:
+    """Each item with its baskets as the bits of a number, rarest first, and how to weigh those."""
     numbers, holders = {}, defaultdict(list)
-    for *_, basket, item in branch:
-        holders[item].append(numbers.setdefault(basket, len(numbers)))
-    options = []
-    for item, baskets in sorted(holders.items(), key=lambda entry: len(entry[1])):
+    for *_, basket, item, weight in branch:
+        holders[item].append(numbers.setdefault((basket, weight), len(numbers)))
+
+    def bitmap(baskets: Iterable[int]) -> int:
         bits = bytearray(len(numbers) // 8 + 1)
         for number in baskets:
             bits[number // 8] |= 1 << (number % 8)
-        options.append((item, int.from_bytes(bits, "little")))
-    return options
+        return int.from_bytes(bits, "little")
+
+    # Plane k has the baskets whose weight has bit k.
+    planes = [
+        bitmap(number for (_, weight), number in numbers.items() if weight >> place & 1)
+        for place in range(max(weight for _, weight in numbers).bit_length())
+    ]
+
+    def weigh(baskets: int) -> int:
+        return sum((baskets & plane).bit_count() << place for place, plane in enumerate(planes))
+
+    rarest_first = sorted(holders.items(), key=lambda entry: len(entry[1]))
+    options = [(item, bitmap(baskets)) for item, baskets in rarest_first]
+    return options, weigh if len(planes) > 1 else int.bit_count
 
 
-def _extensions(chosen: tuple, options: list[tuple], min_support: int) -> Iterator[tuple]:
+def _extensions(
+    chosen: tuple, options: list[tuple], weigh: Callable[[int], int], min_support: int
+) -> Iterator[tuple]:
     for index, (item, baskets) in enumerate(options):
         narrowed = []
         for other, other_baskets in options[index + 1 :]:
             common = baskets & other_baskets
-            if (support := common.bit_count()) >= min_support:
+            if (support := weigh(common)) >= min_support:
                 narrowed.append((other, common))
                 yield (*chosen, item, other), support
         if len(narrowed) > 1:
-            yield from _extensions((*chosen, item), narrowed, min_support)
+            yield from _extensions((*chosen, item), narrowed, weigh, min_support)

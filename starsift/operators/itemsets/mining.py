@@ -4,7 +4,8 @@ The search is split into branches. A branch holds the sets that start with one p
 taken rarest first, and needs only the baskets that contain the prefix. Joins find a branch's
 frequent pairs and split it by their rarer item; a branch that has become small enough is finished
 by one task. Popular items come last in every set, so they never own a large branch, and neither a
-basket nor the list of frequent items is ever held in one place.
+basket nor the list of frequent items is ever held in one place. Equal baskets are mined once, with
+a weight.
 """
 
 from collections.abc import Sequence
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import constants
+from starsift.operators.itemsets.baskets import merge_equal_baskets
 from starsift.operators.itemsets.bitmaps import mine_branches
 from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.joins import expand, fits_broadcast, lookup
@@ -60,9 +62,9 @@ def frequent_itemsets(baskets: DataFrame, support: int) -> DataFrame:
 def mine_chunks(baskets: DataFrame, supports: Sequence[int]) -> DataFrame:
     """``chunk, items, support`` for the sets that reach ``supports[chunk]`` within their chunk."""
     needed = constants(supports, "bigint")[F.col("chunk")]
-    rows, branch, found = baskets, ["chunk"], []
+    rows, branch, found = merge_equal_baskets(baskets, ["chunk"]).drop("n_items"), ["chunk"], []
     while True:
-        overlaps = find_overlaps(_as_links(rows, branch), min(supports), branch)
+        overlaps = find_overlaps(_as_links(rows, [*branch, "weight"]), min(supports), branch)
         if not found:
             singles = overlaps.nodes.where(F.col("n_items") >= needed)
             found.append(singles.select("chunk", F.array("node"), "n_items"))
@@ -81,8 +83,8 @@ def mine_chunks(baskets: DataFrame, supports: Sequence[int]) -> DataFrame:
         branch = child
 
 
-def _as_links(baskets: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return baskets.select(*scope, F.col("item").alias("node"), F.col("basket").alias("item"))
+def _as_links(baskets: DataFrame, others: Sequence[str]) -> DataFrame:
+    return baskets.select(*others, F.col("item").alias("node"), F.col("basket").alias("item"))
 
 
 def _rarer_item_first(pairs: DataFrame, child: list[str]) -> DataFrame:
@@ -92,7 +94,7 @@ def _rarer_item_first(pairs: DataFrame, child: list[str]) -> DataFrame:
         pairs.select(
             *child[:-1],
             rarer["node"].alias(child[-1]),
-            rarer["n_items"].alias("n_baskets"),
+            rarer["n_links"].alias("n_baskets"),
             other["node"].alias("item"),
             F.col("n_common").alias("support"),
         )
@@ -109,7 +111,7 @@ def _size_children(pairs: DataFrame, child: list[str]) -> tuple[DataFrame, dict]
     )
     return measure(
         pairs.groupBy(*child, "n_baskets")
-        .agg(F.count("*").alias("n_items"), F.sum("support").alias("n_rows"))
+        .agg(F.count("*").alias("n_items"), F.sum(F.least("support", "n_baskets")).alias("n_rows"))
         .where(n_items > 1)
         .withColumn("small", small),
         pairs_in_small=F.sum(F.when(F.col("small"), n_items)),
@@ -132,7 +134,7 @@ def _finish_in_tasks(
     schema = StructType.fromDDL(f"chunk int, items array<{item_type}>, support bigint")
     mine = partial(mine_branches, supports=supports, schema=to_arrow_schema(schema))
     return (
-        rows.select(*branch, "basket", "item")
+        rows.select(*branch, "basket", "item", "weight")
         .repartition(task_count(rows.sparkSession, n_pairs, PAIRS_PER_TASK), *branch)
         .sortWithinPartitions(*branch)
         .mapInArrow(mine, schema)

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
-from starsift.operators.itemsets.mining import frequent_items, frequent_itemsets, mine_chunks
-from starsift.plans.checkpoints import materialize, split_stored
-from starsift.plans.joins import expand, lookup
+from starsift.operators.itemsets.mining import frequent_itemsets, mine_chunks
+from starsift.operators.itemsets.prefix_tree import itemset_support
+from starsift.plans.checkpoints import materialize
 
 
 def hashed_chunk(basket: Column | str, n_chunks: int) -> Column:
@@ -30,40 +30,6 @@ def son_candidates(baskets: DataFrame, support: int, n_chunks: int) -> DataFrame
     return mine_chunks(chunked, local).withColumnRenamed("support", "local_support")
 
 
-def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Second pass: ``items, support`` for each distinct candidate that some basket contains.
-
-    A candidate is only compared with the baskets of its rarest item, its anchor. Those baskets are
-    first cut down to the items that the anchor's candidates mention, and equal ones are merged.
-    """
-    baskets = materialize(baskets)
-    members = candidates.select("items", F.explode("items").alias("item"))
-    singles, longer = split_stored(
-        lookup(members, frequent_items(baskets, 1), "item")
-        .groupBy("items")
-        .agg(F.min(F.struct("support", "item")).alias("rarest"))
-        .select("items", "rarest.support", F.col("rarest.item").alias("anchor")),
-        F.size("items") == 1,
-    )
-    others = F.array_remove("items", F.col("anchor"))
-    mentioned = materialize(longer.select("anchor", F.explode(others).alias("item")).distinct())
-    probes = expand(baskets.withColumnRenamed("item", "anchor"), mentioned, "anchor")
-    contents = materialize(
-        probes.join(baskets, ["basket", "item"], "left_semi")
-        .groupBy("anchor", "basket")
-        .agg(F.sort_array(F.collect_list("item")).alias("held"))
-        .groupBy("anchor", "held")
-        .count()
-    )
-    return (
-        expand(contents, longer, "anchor")
-        .where(F.forall(others, lambda item: F.array_contains("held", item)))
-        .groupBy("items")
-        .agg(F.sum("count").alias("support"))
-        .union(singles.drop("anchor"))
-    )
-
-
 def son(baskets: DataFrame, support: int, n_chunks: int) -> tuple[DataFrame, DataFrame]:
     """Both passes: the candidates and the frequent sets, each as ``items, set_size, support``.
 

@@ -3,6 +3,9 @@
 A model is a DataFrame of ``MODEL`` rows, so it is saved, loaded and joined like any other table.
 The best vector of an id depends on its ratings only through a few sums. Tasks add up what they
 hold, so an id with a third of all ratings gets its exact vector without its ratings ever meeting.
+
+The ratings are shuffled twice in all: into buckets by user, and into buckets by business. In a
+half-round, one kind's vectors join the buckets where they lie, and only the sums move on.
 """
 
 from functools import partial, reduce
@@ -14,16 +17,17 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import is_finite
-from starsift.plans.checkpoints import discard, materialize, row_count
-from starsift.plans.joins import lookup, plan_lookup
+from starsift.plans.buckets import Bucketed, bucket_session, store_in_buckets
+from starsift.plans.checkpoints import discard, materialize, read_in, row_count
+from starsift.plans.joins import lookup
 from starsift.plans.tasks import side_by_side, task_count
 
 KINDS = ("user", "business")
 PAIR = ["user_id", "business_id"]
 MODEL = "kind string, entity_id string, n_ratings bigint, factors array<double>"
-# This many half-rounds form one query, in which Spark shuffles the ratings once per side at most.
-CHAINED_STEPS = 6
-RATINGS_PER_TASK = 100_000
+# This many half-rounds form one query, which is the most that a lost executor has to repeat.
+CHAINED_STEPS = 10
+RATINGS_PER_TASK = 25_000
 # Gauss-Jordan elimination of rows that end in their right-hand side. The matrix of the normal
 # equations is positive definite and needs no pivoting.
 _SOLUTION = """aggregate(
@@ -37,10 +41,10 @@ _SOLUTION = """aggregate(
 
 
 class TrainingSet(NamedTuple):
-    """The stored training rows, and each kind's distinct ids."""
+    """The training rows in buckets by each kind's id, and the session that they came from."""
 
-    ratings: DataFrame
-    ids: dict[str, DataFrame]
+    buckets: dict[str, Bucketed]
+    spark: SparkSession
 
 
 def training_rows(ratings: DataFrame) -> DataFrame:
@@ -50,9 +54,12 @@ def training_rows(ratings: DataFrame) -> DataFrame:
 
 def prepare_training(ratings: DataFrame) -> TrainingSet:
     """Store what a fit reads, once for any number of fits."""
-    rows = materialize(training_rows(ratings))
-    stores = [partial(materialize, rows.select(column).distinct()) for column in PAIR]
-    return TrainingSet(rows, dict(zip(KINDS, side_by_side(rows.sparkSession, *stores))))
+    spark, rows = ratings.sparkSession, materialize(training_rows(ratings))
+    session = bucket_session(spark, task_count(spark, row_count(rows), RATINGS_PER_TASK))
+    stores = [partial(store_in_buckets, read_in(session, rows), column) for column in PAIR]
+    buckets = dict(zip(KINDS, side_by_side(session, *stores)))
+    discard(rows)
+    return TrainingSet(buckets, spark)
 
 
 def fit_als(
@@ -65,18 +72,19 @@ def fit_als(
     """Fit ``rank`` factors per user and business, with regularisation ``reg`` per rating."""
     require_at_least(1, rank=rank, max_iter=max_iter)
     require_at_least(1e-9, reg=reg)
-    rows, ids = ratings if isinstance(ratings, TrainingSet) else prepare_training(ratings)
-    vectors = {kind: _random_vectors(ids[kind], kind, rank, seed) for kind in KINDS}
-    dealt = rows.coalesce(task_count(rows.sparkSession, row_count(rows), RATINGS_PER_TASK))
-    attach = {k: plan_lookup(dealt, vectors[k], f"{k}_id", keys_like=rows) for k in KINDS}
+    buckets, spark = ratings if isinstance(ratings, TrainingSet) else prepare_training(ratings)
+    rated, vectors = _with_random_vectors(buckets["business"].rows, "user", rank, seed), {}
     n_steps, stored = 2 * max_iter, None
     for step, (given, wanted) in enumerate(islice(cycle([KINDS, KINDS[::-1]]), n_steps), start=1):
-        vectors[wanted] = _best_vectors(attach[given](vectors[given]), given, wanted, rank, reg)
+        if step > 1:
+            rated = buckets[given].join(vectors[given])
+        vectors[wanted] = _best_vectors(rated, given, wanted, rank, reg)
         if (n_steps - 1 - step) % CHAINED_STEPS == 0:
             outdated, stored = stored, materialize(vectors[wanted])
             vectors[wanted] = stored
             discard(outdated)
-    return materialize(reduce(DataFrame.union, [_as_model(vectors[k], k) for k in KINDS]))
+    fitted = reduce(DataFrame.union, [_as_model(vectors[kind], kind) for kind in KINDS])
+    return read_in(spark, materialize(fitted))
 
 
 def extend_model(model: DataFrame, ratings: DataFrame, reg: float = 0.2) -> DataFrame:
@@ -126,10 +134,10 @@ def score_pairs(model: DataFrame, pairs: DataFrame, keep_cold: bool = False) ->
     return scored.select(*pairs.columns, score.alias("model_score"))
 
 
-def _random_vectors(ids: DataFrame, kind: str, rank: int, seed: int) -> DataFrame:
+def _with_random_vectors(rows: DataFrame, kind: str, rank: int, seed: int) -> DataFrame:
     """The first factor starts near 1, to stand for the level of ratings."""
     draws = (F.xxhash64(F.lit(seed), F.lit(i), f"{kind}_id") / 2.0**64 for i in range(rank))
-    return ids.withColumn(f"{kind}_factors", F.array(next(draws) + 1, *draws))
+    return rows.withColumn(f"{kind}_factors", F.array(next(draws) + 1, *draws))
 
 
 def _best_vectors(rated: DataFrame, given: str, wanted: str, rank: int, reg: float) -> DataFrame:

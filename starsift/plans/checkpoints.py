@@ -92,6 +92,12 @@ def already_stored(df: DataFrame, n_rows: int) -> DataFrame:
     return df
 
 
+def read_in(spark: SparkSession, stored: DataFrame) -> DataFrame:
+    """A table that ``measure`` stored, for queries under the settings of another session."""
+    scan = spark.read.schema(stored.schema).parquet(_own_folders[stored])
+    return already_stored(scan, row_count(stored))
+
+
 def is_stored(df: DataFrame) -> bool:
     """Whether ``df`` is a stored table, whose number of rows is known."""
     return df in _row_counts

@@ -48,18 +48,43 @@ def plan_lookup(
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table_like):
         return lambda table: facts.join(F.broadcast(table), keys, how)
-    keys_like = facts if keys_like is None else keys_like
-    if _too_small_for_hot_keys(keys_like) or not row_count(hot := _hot_keys(keys_like, keys)):
+    if (hot := hot_keys(facts if keys_like is None else keys_like, keys)) is None:
         return lambda table: facts.join(table, keys, how)
 
     def salted(table: DataFrame) -> DataFrame:
-        dealt = _with_layout(facts, hot, keys).withColumn("_salt", _own_share(facts, "_ways"))
-        copied = _with_layout(table, hot, keys).withColumn("_salt", _every_share("_ways"))
-        return dealt.drop("_ways").join(copied.drop("_ways"), [*keys, "_salt"], how).drop("_salt")
+        dealt, copies = with_salt(facts, hot, keys), copy_per_salt(table, hot, keys)
+        return dealt.join(copies, [*keys, "_salt"], how).drop("_salt")
 
     return salted
 
 
+def hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame | None:
+    """The heaviest keys, if any, and the tasks that each deserves. Only layouts depend on it."""
+    if _too_small_for_hot_keys(facts):
+        return None
+    hot = materialize(
+        facts.select(F.struct(*keys).alias("_key"))
+        .sample(SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
+        .groupBy("_key")
+        .agg(F.ceil(F.count("*") / SAMPLED_ROWS_PER_HOT_KEY).cast("int").alias("_ways"))
+        .where(F.col("_ways") > 1)
+        .orderBy(F.desc("_ways"))
+        .limit(MAX_SALTED_KEYS)
+    )
+    return hot if row_count(hot) else None
+
+
+def with_salt(facts: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``_salt``, which deals the rows of each of the ``hot_keys`` over its tasks."""
+    salt = _own_share(facts, "_ways")
+    return _with_layout(facts, hot, keys).withColumn("_salt", salt).drop("_ways")
+
+
+def copy_per_salt(table: DataFrame, hot: DataFrame, keys: list[str]) -> DataFrame:
+    """Repeat each row for every ``_salt`` that ``with_salt`` may give to its key."""
+    return _with_layout(table, hot, keys).withColumn("_salt", _every_share("_ways")).drop("_ways")
+
+
 def expand(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """An inner equi-join in which both sides may have many rows per key. Each is read twice.
 
@@ -124,19 +149,6 @@ def _every_share(n_shares: str) -> Column:
     return F.explode(F.sequence(F.lit(0), F.col(n_shares).cast("int") - 1))
 
 
-def _hot_keys(facts: DataFrame, keys: list[str]) -> DataFrame:
-    """The heaviest keys and the tasks that each deserves. Only the join's layout depends on it."""
-    return materialize(
-        facts.select(F.struct(*keys).alias("_key"))
-        .sample(SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
-        .groupBy("_key")
-        .agg(F.ceil(F.count("*") / SAMPLED_ROWS_PER_HOT_KEY).cast("int").alias("_ways"))
-        .where(F.col("_ways") > 1)
-        .orderBy(F.desc("_ways"))
-        .limit(MAX_SALTED_KEYS)
-    )
-
-
 def lookup_ends(pairs: DataFrame, nodes: DataFrame, how: str = "inner") -> DataFrame:
     """Add every column ``c`` of ``nodes`` to ``src, dst`` pairs, as ``src_c`` and ``dst_c``."""
     attributes = [name for name in nodes.columns if name != "node"]

@@ -5,12 +5,14 @@ Two nodes with ``t`` items in common still meet on one of them after each has se
 meet on their remaining items only, and what they set aside is added to the count afterwards.
 A 64-bit signature of each node's items dismisses most meetings before they are shuffled (Sandes,
 Teodoro and Melo, 2020), and the others travel as pairs of numbers instead of ids.
+
+Links may carry their item's ``weight``. The item then counts as that many equal ones.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
@@ -32,7 +34,8 @@ class Overlaps(NamedTuple):
     """The nodes that have enough items, and their pairs.
 
     Besides the scope columns, ``nodes`` has ``node, n_items``. ``pairs`` has ``n_common`` and the
-    two nodes, in no order, as structs ``a`` and ``b`` of ``n_items, node``.
+    two nodes, in no order, as structs ``a`` and ``b`` of ``n_links, node``. Only ``n_links``
+    ignores weights.
     """
 
     nodes: DataFrame
@@ -61,6 +64,8 @@ def find_overlaps(
     """``overlap_pairs`` for callers that also need to know how many items each node has."""
     require_at_least(1, min_common=min_common)
     node_key, item_key = [*scope, "node"], [*scope, "item"]
+    if "weight" not in links.columns:
+        links = links.withColumn("weight", F.lit(1))
     if added is None:
         links = links.withColumn("in_focus", F.lit(True))
     else:
@@ -80,7 +85,7 @@ def find_overlaps(
         met = _meet(meeting, meeting, item_key, items["meetings"]).where(once)
         counts = _count_meetings(met, min_common)
 
-    names = nodes.selectExpr("id AS node", "struct(n_items, node) AS `end`", *scope)
+    names = nodes.selectExpr("id AS node", "struct(n_links, node) AS `end`", *scope)
     pairs = lookup_ends(counts.where(F.col("n_common") >= min_common), names).select(
         *[F.col(f"src_{name}").alias(name) for name in scope],
         F.col("src_end").alias("a"),
@@ -147,13 +152,16 @@ def _around(links: DataFrame, added: DataFrame, min_common: int) -> DataFrame:
 
 
 def _mark_crowded_items(links: DataFrame, item_key: list[str]) -> tuple[DataFrame, dict]:
-    """Add the size and a number, ``crowd``, of each crowded item; both are null for the others."""
+    """Add the size and a number, ``crowd``, of each crowded item; both are null for the others.
+
+    An item is set aside as one number per unit of its weight, so gaps follow each ``crowd``.
+    """
     size = F.col("crowd_size")
     sizes, stats = measure(
         links.groupBy(*item_key)
         .agg(F.count("*").alias("crowd_size"))
         .where(size > 1)
-        .withColumn("crowd", F.monotonically_increasing_id()),
+        .withColumn("crowd", F.monotonically_increasing_id() * MAX_ASIDE),
         n_crowded=F.count_if(size > CROWD),
         meetings=F.sum(F.when(size <= CROWD, size * size)),
     )
@@ -170,18 +178,22 @@ def _describe_nodes(
     nodes = (
         links.groupBy(*node_key)
         .agg(
-            F.count("*").alias("n_items"),
+            F.count("*").alias("n_links"),
+            F.sum("weight").alias("n_items"),
             F.bit_or(bit).alias("signature"),
             F.bool_or("in_focus").alias("in_focus"),
-            (F.count("crowd") > n_aside).alias("overflow"),
+            (F.expr("sum(nvl2(crowd, weight, 0))") > n_aside).alias("overflow"),
         )
         .where(F.col("n_items") >= min_common)
     )
     crowded = links.where(F.isnotnull("crowd")) if any_crowd else links.limit(0)
+    so_far = F.sum("weight").over(Window.partitionBy(*node_key).orderBy("place"))
     aside = (
         top_per_group(crowded, node_key, [F.desc("crowd_size"), "crowd"], n_aside)
+        .withColumn("so_far", so_far)
+        .where(F.col("so_far") <= n_aside)
         .groupBy(*node_key)
-        .agg(F.collect_list("crowd").alias("aside"))
+        .agg(F.expr("flatten(collect_list(sequence(crowd, crowd + weight - 1))) AS aside"))
     )
     nodes, stats = measure(
         nodes.join(aside.hint("merge"), node_key, "left").withColumns(
@@ -206,10 +218,11 @@ def _count_meetings(joined: DataFrame, min_common: int) -> DataFrame:
         "if(size(a.aside) = 0 OR size(b.aside) = 0, 0, size(array_intersect(a.aside, b.aside)))"
     )
     unsure = F.expr("greatest(if(b.overflow, size(a.aside), 0), if(a.overflow, size(b.aside), 0))")
+    n_common = F.sum("a.weight") + F.max(both_aside)
     return (
         joined.where(at_most >= min_common)
         .groupBy(F.col("a.id").alias("src"), F.col("b.id").alias("dst"))
-        .agg((F.count("*") + F.max(both_aside)).alias("n_common"), F.max(unsure).alias("unsure"))
+        .agg(n_common.alias("n_common"), F.max(unsure).alias("unsure"))
         .where(F.col("n_common") + F.col("unsure") >= min_common)
     )
 
@@ -222,6 +235,6 @@ def _add_one_sided_items(counts: DataFrame, nodes: DataFrame, meeting: DataFrame
     probes = lookup(ends, nodes.select("id", "aside"), "id").select(
         "src", "dst", F.col("partner").alias("id"), F.explode("aside").alias("crowd")
     )
-    found = probes.join(meeting, ["id", "crowd"], "left_semi").select("src", "dst", F.lit(1))
+    found = probes.join(meeting, ["id", "crowd"]).select("src", "dst", "weight")
     parts = counts.select("src", "dst", "n_common").union(found)
     return parts.groupBy("src", "dst").agg(F.sum("n_common").alias("n_common"))

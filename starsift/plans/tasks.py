@@ -14,16 +14,19 @@ MAX_TASK_LOAD = 100
 MAX_TASKS = 200_000
 
 
+def session_width(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the session busy."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, partitions)
+
+
 def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
     """Partitions for a stage whose cost lies in computing, not in the bytes that it reads.
 
     Adaptive execution sizes partitions by bytes and would run such a stage in too few tasks.
     """
-    width = max(
-        spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    )
     wanted = int(work // work_per_task) + 1
-    return max(min(wanted, width), min(wanted // MAX_TASK_LOAD, MAX_TASKS))
+    return max(min(wanted, session_width(spark)), min(wanted // MAX_TASK_LOAD, MAX_TASKS))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:

@@ -85,6 +85,34 @@ def remove_top_edges(spark: SparkSession, folder: str) -> DataFrame:
     return communities.remove_top_edges(betweenness.edge_betweenness(_edges(spark, folder)))
 
 
+# Two edges share a block if they stay on one side whichever user is taken out.
+BLOCKS_SQL = f"""{_GRAPH.replace("interactions", "ratings")}, flooded AS (
+        SELECT src AS gone, dst AS start, dst AS node FROM arcs
+        UNION SELECT gone, start, dst FROM flooded JOIN arcs ON src = node WHERE dst <> gone
+    ), sides AS MATERIALIZED (
+        SELECT gone, node, min(start) AS side, count(*) OVER (PARTITION BY gone, side) AS size,
+            size < count(*) OVER (PARTITION BY gone) AS is_cut
+        FROM flooded GROUP BY gone, node
+    ), signed AS (
+        SELECT src, dst, md5(list([gone, side] ORDER BY gone)::VARCHAR) AS block
+        FROM (SELECT src, dst, unnest([src, dst]) AS node FROM edges) JOIN sides USING (node)
+        WHERE node = src OR gone = src GROUP BY src, dst
+    )
+    SELECT src, dst, (min([src, dst]) OVER own)[1] AS block_src,
+        (min([src, dst]) OVER own)[2] AS block_dst, count(*) OVER own AS block_edges,
+        if(block_edges = 1, a.size * b.size, 0) AS pairs_separated,
+        a.is_cut AS src_is_cut, b.is_cut AS dst_is_cut
+    FROM signed
+    JOIN sides a ON (a.gone, a.node) = (src, dst) JOIN sides b ON (b.gone, b.node) = (dst, src)
+    WINDOW own AS (PARTITION BY block)
+"""
+
+
+def rating_graph_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored blocks of the graph of the ratings, and the edges and users that link them."""
+    return jobs.store_blocks(spark, table_path(folder, "ratings"), fresh_path(spark, "blocks"))
+
+
 def large_graph_communities(spark: SparkSession, folder: str) -> DataFrame:
     """Each user's community in the dense graph of the ratings, also written as member lists."""
     output = fresh_path(spark, "communities")

@@ -126,14 +126,16 @@ def extend_user_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return triples.withColumnRenamed("n_frequent_subsets", "n_frequent_pairs")
 
 
-_CHUNKED = f"""
-    SELECT *, ceil({SUPPORT} * count(DISTINCT basket) OVER (PARTITION BY chunk)
-        / count(DISTINCT basket) OVER ()) AS needed
-    FROM (SELECT ('0x' || md5(basket)[1])::INTEGER % {CHUNKS} AS chunk, * FROM ({_BY_USER}))
-"""
-CHUNK_CANDIDATES_SQL = f"""
-    SELECT chunk, items, support AS local_support FROM ({_LEVELWISE.format(rows=_CHUNKED)})
-"""
+def _chunk_candidates(baskets: str) -> str:
+    chunked = f"""
+        SELECT *, ceil({SUPPORT} * count(DISTINCT basket) OVER (PARTITION BY chunk)
+            / count(DISTINCT basket) OVER ()) AS needed
+        FROM (SELECT ('0x' || md5(basket)[1])::INTEGER % {CHUNKS} AS chunk, * FROM ({baskets}))
+    """
+    return f"SELECT chunk, items, support AS local_support FROM ({_LEVELWISE.format(rows=chunked)})"
+
+
+CHUNK_CANDIDATES_SQL = _chunk_candidates(_BY_USER)
 
 
 def chunk_candidates(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,6 +162,21 @@ def candidate_support(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("items", "support", (F.col("support") >= SUPPORT).alias("frequent"))
 
 
+BOTH_PASSES_SQL = f"""
+    SELECT section, len(items)::INTEGER AS set_size,
+        row_number() OVER (PARTITION BY section, len(items) ORDER BY items) AS place, items
+    FROM (
+        SELECT 'Candidates' AS section, items FROM ({_chunk_candidates(_BY_BUSINESS)})
+        UNION SELECT 'Frequent Itemsets', items FROM ({FREQUENT_USER_SETS_SQL})
+    )
+"""
+
+
+def user_sets_of_both_passes(spark: SparkSession, folder: str) -> DataFrame:
+    """The sets of users that are frequent in one of two chunks, and overall; also as a report."""
+    return jobs.report_both_passes(spark, 2, SUPPORT, CHUNKS, *_paths(spark, folder))
+
+
 REPORT_ENTRIES_SQL = f"""
     SELECT set_size, row_number() OVER (PARTITION BY set_size ORDER BY items) AS place,
         '(''' || array_to_string(items, ''', ''') || ''')' AS entry

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs jobs in."""
+"""The Spark session that the command line runs jobs in, and variants of a session."""
 
 from pyspark.sql import SparkSession
 
@@ -17,3 +17,12 @@ SETTINGS = {
 def build_session(name: str = "starsift", settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; sizing is left to ``spark-submit``."""
     return SparkSession.builder.appName(name).config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """A session like ``spark`` but for some settings, which ``spark`` itself does not get."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in (inherited | settings).items():
+        session.conf.set(name, value)
+    return session

@@ -7,7 +7,7 @@ leaves the earlier versions readable, and running the step again gives the same
 
 import json
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,12 +20,16 @@ from starsift.sources import files
 
 # This many versions, or merged runs of versions, are merged into one longer run.
 MERGE_FACTOR = 16
+# A repeated step needs the version before it, and readers may still be busy with older ones.
+KEPT_VERSIONS = 4
 DESCRIPTION = "_table.json"
 
 
 class VersionedTable:
     """A series of versions, each a complete table."""
 
+    _WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
     def __init__(self, spark: SparkSession, path: str, schema: str):
         self.spark = spark
         self.path = str(path)
@@ -46,7 +50,7 @@ class VersionedTable:
 
     def write(self, df: DataFrame, version: int) -> DataFrame:
         """Write a version, replacing an earlier attempt at it, and return it as stored."""
-        if files.exists(self.spark, self._folder(version + 1)):
+        if self._is_past(version):
             raise ValueError(f"{self.path} is past version {version}: another run has written it")
         if version == 0:
             note = json.dumps(self._description)
@@ -66,6 +70,9 @@ class VersionedTable:
         """The rows of every version, with their ``version``."""
         return self._scan([self._folder(version) for version in range(self._end(before))])
 
+    def _is_past(self, version: int) -> bool:
+        return files.exists(self.spark, self._folder(version + 1))
+
     def _end(self, before: int | None) -> int:
         return self.next_version() if before is None else before
 
@@ -77,15 +84,37 @@ class VersionedTable:
 
     def _store(self, df: DataFrame, folder: str) -> None:
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._stored_schema]
-        df.selectExpr(*typed).write.mode("overwrite").option(
-            "mapreduce.fileoutputcommitter.marksuccessfuljobs", "true"
-        ).parquet(folder)
+        df.selectExpr(*typed).write.mode("overwrite").options(**self._WRITE_OPTIONS).parquet(folder)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
         return rows if folders else rows.limit(0)
 
 
+class StateTable(VersionedTable):
+    """A table of which only the latest versions matter. A run removes the older ones it wrote."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        super().__init__(spark, path, schema)
+        self._own = _OwnVersions(spark)
+
+    def next_version(self) -> int:
+        names = files.children(self.spark, self.path)
+        versions = sorted((int(name[1:]) for name in names if name[1:].isdigit()), reverse=True)
+        return next((own + 1 for own in versions if self._is_complete(self._folder(own))), 0)
+
+    def write(self, df: DataFrame, version: int) -> DataFrame:
+        written = super().write(df, version)
+        self._own.add(self._folder(version))
+        return written
+
+    def history(self, before: int | None = None) -> DataFrame:
+        raise ValueError(f"{self.path} keeps no history")
+
+    def _is_past(self, version: int) -> bool:
+        return self.next_version() > version + 1
+
+
 class AppendTable(VersionedTable):
     """A table to which each version adds rows.
 
@@ -129,6 +158,22 @@ class AppendTable(VersionedTable):
         return folders
 
 
+class TimedTable(AppendTable):
+    """An ``AppendTable`` with a ``second bigint`` column, whose recent past is cheap to read.
+
+    Files are sorted by it and have small pages, so Parquet's statistics skip all that is older.
+    """
+
+    _WRITE_OPTIONS = AppendTable._WRITE_OPTIONS | {"parquet.page.row.count.limit": "1000"}
+
+    def since(self, second: int, before: int | None = None) -> DataFrame:
+        """The rows from ``second`` on."""
+        return self.read(before).where(F.col("second") >= second)
+
+    def _store(self, df: DataFrame, folder: str) -> None:
+        super()._store(df.sortWithinPartitions("second"), folder)
+
+
 class UpsertTable(AppendTable):
     """A keyed table. A version holds only the rows that it inserts or replaces."""
 
@@ -177,16 +222,18 @@ def open_table(spark: SparkSession, path: str) -> VersionedTable:
     if not note:
         raise FileNotFoundError(f"No versioned table at {path}")
     description = json.loads(note)
-    kinds = {kind.__name__: kind for kind in (VersionedTable, AppendTable, UpsertTable)}
-    return kinds[description.pop("kind")](spark, path, **description)
+    kinds = VersionedTable, StateTable, AppendTable, TimedTable, UpsertTable
+    by_name = {kind.__name__: kind for kind in kinds}
+    return by_name[description.pop("kind")](spark, path, **description)
 
 
 class VersionedTotals:
-    """A few counters that advance with the versions of a job's tables."""
+    """A few counters that advance with a job's tables, and are kept like a ``StateTable``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
+        self._own = _OwnVersions(spark)
 
     def read(self, before: int) -> Counter:
         """The counters as they stood before a version; all zero before the first."""
@@ -198,12 +245,28 @@ class VersionedTotals:
         """Write a version's counters, replacing an earlier attempt at it, and return them."""
         totals = self.read(before=version) + Counter(increments)
         files.write_note(self.spark, self._file(version), json.dumps(totals))
+        self._own.add(self._file(version))
         return totals
 
     def _file(self, version: int) -> str:
         return f"{self.path}/v{version:08d}.json"
 
 
+class _OwnVersions:
+    """The versions that this run has written. What earlier runs left is never removed."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.paths = spark, deque()
+
+    def add(self, path: str) -> None:
+        """Note a version that was just written, and remove the oldest beyond ``KEPT_VERSIONS``."""
+        if path not in self.paths:
+            self.paths.append(path)
+        if len(self.paths) > KEPT_VERSIONS:
+            file_system, location = files.resolve(self.spark, self.paths.popleft())
+            file_system.delete(location, True)
+
+
 def _run_length(end: int) -> int:
     """The largest power of ``MERGE_FACTOR`` that divides ``end``."""
     length = 1

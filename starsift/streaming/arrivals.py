@@ -9,9 +9,10 @@ from starsift.operators.sketches import sampling, traffic
 from starsift.plans.checkpoints import materialize, row_count
 from starsift.plans.tasks import side_by_side
 from starsift.sources.schemas import TABLES
-from starsift.sources.versioned import AppendTable, UpsertTable, VersionedTable, VersionedTotals
+from starsift.sources.versioned import AppendTable, StateTable, UpsertTable, VersionedTotals
 from starsift.sources.writers import write_stream_csv
 from starsift.streaming.feeds import Source, consume, open_source, watch_id_lines
+from starsift.streaming.memory import consume_with_newcomers
 
 
 def land_arrivals(
@@ -62,18 +63,17 @@ def track_running_distinct(
 ) -> DataFrame:
     """Report the number of different users after every ``every`` arrivals."""
     reports = AppendTable(spark, output, "seqnum bigint, n_users bigint")
-    seen = AppendTable(spark, f"{checkpoint}/seen", "user_id string, arrival_no bigint")
     totals = VersionedTotals(spark, f"{checkpoint}/totals")
 
-    def store(rows: DataFrame, version: int) -> None:
+    def store(rows: DataFrame, newcomers: DataFrame, version: int) -> None:
         before = totals.read(before=version)
         numbered, span = _continue_numbering(rows, before["arrivals"])
-        firsts = materialize(traffic.first_arrivals(numbered))
-        newcomers = seen.write(seen.unseen(firsts, ["user_id"], before=version), version)
-        reports.write(traffic.count_newcomers(newcomers, span, every, before["users"]), version)
-        totals.add(version, arrivals=len(span), users=row_count(newcomers))
+        firsts = materialize(_first_ever(numbered, newcomers))
+        reports.write(traffic.count_newcomers(firsts, span, every, before["users"]), version)
+        totals.add(version, arrivals=len(span), users=row_count(firsts))
 
-    consume(open_source(spark, source, "user_stream"), checkpoint, store, settings={"every": every})
+    feed = open_source(spark, source, "user_stream")
+    consume_with_newcomers(feed, checkpoint, store, {"every": every})
     return reports.read()
 
 
@@ -118,27 +118,26 @@ def follow_id_lines(
     """
     schema = "arrival_no bigint, user_id string, seen_before boolean"
     lines = AppendTable(spark, f"{output}/lines", schema)
-    seen = AppendTable(spark, f"{checkpoint}/seen", "user_id string, arrival_no bigint")
     reservoir = _Reservoir(spark, f"{output}/snapshots", checkpoint, size, seed, every)
     totals = VersionedTotals(spark, f"{checkpoint}/totals")
 
-    def flag(numbered: DataFrame, version: int) -> None:
-        firsts = materialize(traffic.first_arrivals(numbered))
-        newcomers = seen.write(seen.unseen(firsts, ["user_id"], before=version), version)
-        news = newcomers.select("arrival_no", F.lit(False).alias("seen_before"))
+    def flag(numbered: DataFrame, newcomers: DataFrame, version: int) -> None:
+        news = _first_ever(numbered, newcomers).withColumn("seen_before", F.lit(False))
         lines.write(
             numbered.join(news, "arrival_no", "left").fillna({"seen_before": True}), version
         )
 
-    def store(rows: DataFrame, version: int) -> None:
+    def store(rows: DataFrame, newcomers: DataFrame, version: int) -> None:
         numbered, span = _continue_numbering(rows, totals.read(before=version)["arrivals"])
         side_by_side(
-            spark, lambda: flag(numbered, version), lambda: reservoir.add(numbered, span, version)
+            spark,
+            lambda: flag(numbered, newcomers, version),
+            lambda: reservoir.add(numbered, span, version),
         )
         totals.add(version, arrivals=len(span))
 
     feed = watch_id_lines(spark, source) if isinstance(source, str) else source
-    consume(feed, checkpoint, store, settings=reservoir.settings)
+    consume_with_newcomers(feed, checkpoint, store, reservoir.settings)
     return lines.read().join(
         reservoir.slots.read().select("arrival_no", "slot"), "arrival_no", "left"
     )
@@ -153,7 +152,7 @@ def track_sample(
     seed: int = sampling.SAMPLE_SEED,
 ) -> DataFrame:
     """Hold a fair sample of ``size`` arrivals, in whatever order they are delivered."""
-    sample = VersionedTable(spark, output, "slot int, seq bigint, user_id string, n_seen bigint")
+    sample = StateTable(spark, output, "slot int, seq bigint, user_id string, n_seen bigint")
     totals = VersionedTotals(spark, f"{checkpoint}/totals")
 
     def store(rows: DataFrame, version: int) -> None:
@@ -178,7 +177,7 @@ class _Reservoir:
         self.settings = {"size": size, "seed": seed, "every": every}
         held = "slot int, seq bigint, user_id string, arrival_no bigint"
         shown = ", ".join(f"id_{slot} string" for slot in sampling.REPORTED_SLOTS)
-        self.slots = VersionedTable(spark, f"{checkpoint}/reservoir", held)
+        self.slots = StateTable(spark, f"{checkpoint}/reservoir", held)
         self.snapshots = AppendTable(spark, f"{checkpoint}/snapshots", f"seqnum bigint, {shown}")
 
     def add(self, numbered: DataFrame, span: range, version: int) -> None:
@@ -192,6 +191,11 @@ class _Reservoir:
         write_stream_csv(due, self.report, version, columns, order_by=["seqnum"])
 
 
+def _first_ever(numbered: DataFrame, newcomers: DataFrame) -> DataFrame:
+    """The ``arrival_no`` of each newcomer's first row."""
+    return traffic.first_arrivals(numbered).join(newcomers, "user_id").select("arrival_no")
+
+
 def _continue_numbering(rows: DataFrame, start: int) -> tuple[DataFrame, range]:
     """Deliveries count in the order in which they come, and their rows in ``seq`` order."""
     numbered = traffic.number_arrivals(rows, start)

@@ -8,9 +8,10 @@ from starsift.functions.times import BATCH_SECONDS
 from starsift.functions.word_filter import SizedFilter
 from starsift.operators.sketches import bloom
 from starsift.operators.sketches.traffic import assign_batches
-from starsift.plans.checkpoints import materialize
+from starsift.plans.checkpoints import materialize, measure
+from starsift.plans.prefilter import narrowed
 from starsift.sources.files import require_apart
-from starsift.sources.versioned import AppendTable, UpsertTable, VersionedTable
+from starsift.sources.versioned import AppendTable, StateTable, TimedTable, UpsertTable
 from starsift.streaming.feeds import Source, consume, open_source
 from starsift.streaming.reports import RATE_HEADINGS, revise_report
 
@@ -42,48 +43,55 @@ def track_false_positive_rate(
 ) -> DataFrame:
     """Probe each batch against the filter of earlier batches, and write the error rate so far.
 
-    A late row belongs to its own batch and can change verdicts given since. The users in a delivery
-    are judged again. Only if it sets a bit earlier than known so far are also those judged again
-    whom the filter rightly did not know after that time. The differences are added to the stored
-    totals, and only the hours of the report from the earliest difference on are written again.
+    Spark's keyed state knows each user's first batch, and only rows in that batch get a verdict.
+    A late row can change verdicts given since its own batch, so a delivery reads the stored ones
+    back to its earliest first batch and no further. It revises those of its own users and, if it
+    sets a bit earlier than known so far, of those whom the filter rightly did not know after that
+    time. Only the hours of the report from the earliest difference on are written again.
     """
-    bits = VersionedTable(spark, f"{checkpoint}/bits", bloom.BITS)
-    seen = UpsertTable(
+    bits = StateTable(spark, f"{checkpoint}/bits", bloom.BITS)
+    # A verdict is withdrawn by a second row with the opposite number of rows.
+    verdicts = TimedTable(
         spark,
-        f"{checkpoint}/seen",
-        "user_id string, batch_end timestamp, n_rows bigint, mistaken boolean",
-        keys=["user_id"],
+        f"{checkpoint}/verdicts",
+        "user_id string, batch_end timestamp, mistaken boolean, n_rows bigint, second bigint",
     )
     changes = AppendTable(
         spark,
         f"{checkpoint}/totals",
         "batch_end timestamp, false_positives bigint, true_negatives bigint",
     )
+    second = F.unix_seconds("batch_end")
 
-    def set_bits(counted: DataFrame, version: int) -> tuple[DataFrame, int | None]:
+    def set_bits(firsts: DataFrame, version: int) -> tuple[DataFrame, int | None]:
         moved = Observation()
         since = F.min(F.when(F.col("brought_forward"), F.unix_seconds("first_batch_end")))
-        updated = bloom.add_to_filter(bits.read(before=version), counted, family)
+        updated = bloom.add_to_filter(bits.read(before=version), firsts, family)
         return bits.write(updated.observe(moved, since.alias("since")), version), moved.get["since"]
 
-    def verdicts_to_revise(counted: DataFrame, since: int | None, version: int) -> DataFrame:
-        users = counted.select("user_id")
-        if since is not None:
-            in_doubt = ~F.col("mistaken") & (F.unix_seconds("batch_end") > since)
-            users = users.union(seen.ever_stored(before=version).where(in_doubt).select("user_id"))
-        return materialize(seen.matching(users, version)) if version else seen.read(before=0)
+    def to_revise(recent: DataFrame, firsts: DataFrame, since: int | None) -> DataFrame:
+        in_doubt = F.lit(False) if since is None else ~F.col("mistaken") & (second > since)
+        own = narrowed(recent.where(~in_doubt), firsts, ["user_id"]).join(firsts, "user_id", "semi")
+        return materialize(_net_verdicts(recent.where(in_doubt).union(own)))
 
     def store(rows: DataFrame, version: int) -> None:
-        counted = materialize(bloom.rows_per_batch(assign_batches(rows, batch_seconds)))
-        current_bits, since = set_bits(counted, version)
-        old = verdicts_to_revise(counted, since, version)
-        merged = (
-            counted.union(old.drop("mistaken"))
-            .groupBy("user_id", "batch_end")
-            .agg(F.sum("n_rows").alias("n_rows"))
+        counted, stats = measure(
+            rows.groupBy("user_id", "batch_end")
+            .agg(F.count_if("is_arrival").alias("n_rows"), F.expr("NOT every(is_arrival) is_first"))
+            .where("n_rows > 0"),
+            earliest=F.min(F.when(F.col("is_first"), second)),
         )
-        judged = bloom.judge_first_batches(bloom.first_batches(merged), current_bits, family)
-        revised = seen.write(judged, version).union(old.withColumn("n_rows", -F.col("n_rows")))
+        firsts = counted.where("is_first").drop("is_first")
+        current_bits, since = set_bits(firsts, version)
+        if version and stats["earliest"] is not None:
+            old = to_revise(verdicts.since(stats["earliest"], before=version), firsts, since)
+            both = firsts.unionByName(old.drop("mistaken")).groupBy("user_id", "batch_end")
+            firsts = bloom.first_batches(both.agg(F.sum("n_rows").alias("n_rows")))
+            judged = bloom.judge_first_batches(firsts, current_bits, family)
+            judged = _net_verdicts(judged.unionByName(old.withColumn("n_rows", -F.col("n_rows"))))
+        else:
+            judged = bloom.judge_first_batches(firsts, current_bits, family)
+        revised = verdicts.write(judged.withColumn("second", second), version)
         changes.write(bloom.count_verdicts(revised, counted), version)
 
     def publish() -> DataFrame:
@@ -95,7 +103,10 @@ def track_false_positive_rate(
     feed = open_source(spark, source, "user_stream")
     settings = {"batch_seconds": batch_seconds, "family": family}
     require_apart(spark, output, checkpoint, *feed.folders)
-    consume(feed, checkpoint, store, settings=settings, publish=publish)
+    arrivals = assign_batches(feed.rows, batch_seconds).select("user_id", "batch_end")
+    first_batches = arrivals.groupBy("user_id").agg(F.min("batch_end"), F.lit(False))
+    prepared = arrivals.withColumn("is_arrival", F.lit(True)).union(first_batches)
+    consume(feed, checkpoint, store, prepared, settings, publish)
     return publish()
 
 
@@ -136,3 +147,8 @@ def flag_returning_users(
     feed = open_source(spark, source, "user_stream")
     consume(feed, checkpoint, store, settings=vars(shape))
     return flags.read()
+
+
+def _net_verdicts(entries: DataFrame) -> DataFrame:
+    verdicts = entries.groupBy("user_id", "batch_end", "mistaken")
+    return verdicts.agg(F.sum("n_rows").alias("n_rows")).where("n_rows != 0")

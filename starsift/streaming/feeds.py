@@ -13,6 +13,7 @@ from starsift.arguments import require_at_least
 from starsift.plans.checkpoints import fresh_path, scratch_space
 from starsift.plans.ordering import number_rows
 from starsift.plans.tasks import task_count
+from starsift.session import session_with
 from starsift.sources import files
 from starsift.sources.readers import read_key_stream, read_table, scan_table
 
@@ -83,7 +84,9 @@ def backfill(spark: SparkSession, path: str, table: str, deliveries: int = 3) ->
         path = fresh_path(spark, "inbox")
         rows.write.option("maxRecordsPerFile", math.ceil(n_rows / deliveries)).parquet(path)
         rows = read_table(spark, path, table)
-    session = _session_with_partitions(spark, task_count(spark, n_rows, MIN_PARTITION_ROWS))
+    # Spark cannot adapt a stream's state partitions, and takes their number from its session.
+    partitions = task_count(spark, n_rows, MIN_PARTITION_ROWS)
+    session = session_with(spark, {"spark.sql.shuffle.partitions": partitions})
     return watch_folder(session, path, table, math.ceil(len(rows.inputFiles()) / deliveries))
 
 
@@ -125,7 +128,7 @@ def consume(
 
     def on_delivery(rows: DataFrame, version: int) -> None:
         with scratch_space(spark):
-            store(_with_numeric_seq(rows, version), version)
+            store(with_numeric_seq(rows, version), version)
             if publish and feed.interval:
                 publish()
 
@@ -143,17 +146,8 @@ def consume(
         writer.start().awaitTermination()
 
 
-def _with_numeric_seq(rows: DataFrame, version: int) -> DataFrame:
+def with_numeric_seq(rows: DataFrame, version: int) -> DataFrame:
     """Turn the places of ``read_key_stream`` into numbers that keep rising across deliveries."""
     if not dict(rows.dtypes).get("seq", "").startswith("struct"):
         return rows
     return number_rows(rows, ["seq"], "seq", start=version * DELIVERY_NUMBERS)
-
-
-def _session_with_partitions(spark: SparkSession, partitions: int) -> SparkSession:
-    """Spark cannot adapt a stream's state partitions, and takes their number from its session."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", partitions)
-    return session

@@ -7,7 +7,7 @@ from starsift.operators.clustering.assign import ALPHA, assign_nearest
 from starsift.operators.clustering.bfr import Clustering
 from starsift.operators.clustering.summaries import SUMMARY, add_points, usable_points
 from starsift.plans.checkpoints import split_stored
-from starsift.sources.versioned import AppendTable, VersionedTable
+from starsift.sources.versioned import AppendTable, StateTable, VersionedTable
 from starsift.streaming.feeds import Source, consume, open_source
 
 
@@ -25,7 +25,7 @@ def grow_clusters(
     Distances are always taken to the ``summaries`` table as the first run found it, so the result
     does not depend on the order of arrival. ``n_added`` counts the points that joined.
     """
-    grown = VersionedTable(spark, f"{output}/clusters", SUMMARY)
+    grown = StateTable(spark, f"{output}/clusters", SUMMARY)
     retained = AppendTable(spark, f"{output}/retained", "point_id bigint, features array<double>")
     pinned = VersionedTable(spark, f"{checkpoint}/known", SUMMARY)
     if not pinned.next_version():

@@ -12,9 +12,10 @@ from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.ordering import running
 from starsift.plans.tasks import side_by_side
 from starsift.sources import files
-from starsift.sources.versioned import AppendTable, VersionedTable, VersionedTotals
+from starsift.sources.versioned import AppendTable, StateTable, VersionedTotals
 from starsift.sources.writers import write_csv_periods, write_stream_csv
-from starsift.streaming.feeds import Source, consume, open_source
+from starsift.streaming.feeds import Source, open_source
+from starsift.streaming.memory import consume_with_newcomers
 
 # The headings of the two reports after ``Time``, and the columns that they stand for.
 RATE_HEADINGS = {"FPR": "fpr"}
@@ -57,17 +58,19 @@ def append_live_reports(
     reports = _LiveReports(spark, output, checkpoint, batch_seconds)
     closing = f"{checkpoint}/closing"
 
-    def store(rows: DataFrame, version: int) -> None:
+    def store(rows: DataFrame, newcomers: DataFrame, version: int) -> None:
         if files.exists(spark, closing):
             raise ValueError(f"The stream of {checkpoint} was declared to have ended")
-        reports.advance(rows, version)
+        reports.advance(rows, newcomers, version)
 
-    consume(feed, checkpoint, store, settings={"batch_seconds": batch_seconds})
+    settings = {"batch_seconds": batch_seconds}
+    consume_with_newcomers(feed, checkpoint, store, settings, timed(feed.rows))
     if ended:
         if not files.read_note(spark, closing):
             files.write_note(spark, closing, str(reports.recent.next_version()))
         nothing = spark.createDataFrame([], feed.rows.schema).limit(0)
-        reports.advance(nothing, int(files.read_note(spark, closing)), WINDOW_BATCHES)
+        version = int(files.read_note(spark, closing))
+        reports.advance(nothing, nothing.select("user_id"), version, WINDOW_BATCHES)
     return reports.stored_lines()
 
 
@@ -76,21 +79,25 @@ class _LiveReports:
 
     def __init__(self, spark: SparkSession, output: str, checkpoint: str, batch_seconds: int):
         self.spark, self.output, self.seconds = spark, output, batch_seconds
-        counted = "user_id string, batch_end timestamp, n_rows bigint"
-        self.recent = VersionedTable(spark, f"{checkpoint}/recent", counted)
-        self.seen = AppendTable(spark, f"{checkpoint}/seen", counted)
-        self.bits = VersionedTable(spark, f"{checkpoint}/bits", bloom.BITS)
+        counted = "user_id string, batch_end timestamp, n_rows bigint, is_first boolean"
+        self.recent = StateTable(spark, f"{checkpoint}/recent", counted)
+        self.bits = StateTable(spark, f"{checkpoint}/bits", bloom.BITS)
         self.totals = VersionedTotals(spark, f"{checkpoint}/totals")
 
-    def advance(self, rows: DataFrame, version: int, idle_batches: int = 0) -> None:
+    def advance(
+        self, rows: DataFrame, newcomers: DataFrame, version: int, idle_batches: int = 0
+    ) -> None:
         """Take in a delivery, let ``idle_batches`` more pass, and write the lines that are due."""
         recent, end = self.recent.read(before=version), F.unix_seconds("batch_end")
         was_open = recent.agg(F.max(end)).first()[0]
-        clocked = assign_batches(running(timed(rows), ["seq"], {"ts": "ts"}, F.max), self.seconds)
+        clocked = assign_batches(running(rows, ["seq"], {"ts": "ts"}, F.max), self.seconds)
         caught_up = F.timestamp_seconds(F.greatest(end, F.lit(was_open)))
-        both = recent.union(clocked.select("user_id", caught_up, F.lit(1)))
+        firsts = clocked.groupBy("user_id").agg(F.min(caught_up), F.lit(0), F.lit(True))
         counted, stats = measure(
-            both.groupBy("user_id", "batch_end").agg(F.sum("n_rows").alias("n_rows")),
+            recent.union(clocked.select("user_id", caught_up, F.lit(1), F.lit(False)))
+            .union(firsts.join(newcomers, "user_id"))
+            .groupBy("user_id", "batch_end")
+            .agg(F.sum("n_rows").alias("n_rows"), F.bool_or("is_first").alias("is_first")),
             first=F.min(end),
             last=F.max(end),
         )
@@ -119,8 +126,7 @@ class _LiveReports:
         return read("rate", "fpr double").join(users, "window_end")
 
     def _judge(self, closed: DataFrame, version: int) -> DataFrame:
-        firsts = materialize(bloom.first_batches(closed))
-        newcomers = self.seen.write(self.seen.unseen(firsts, ["user_id"], before=version), version)
+        newcomers = closed.where("is_first").drop("is_first")
         bits = self.bits.write(
             bloom.add_to_filter(self.bits.read(before=version), newcomers), version
         )

@@ -94,7 +94,25 @@ def modularity(edges, labels):
     return round(float(Fraction(inner, m) - expected), 13)
 
 
-def division(edges):
+def blocks(edges):
+    """Each edge's block, the pairs that need it, and whether any need its ends, by taking away."""
+    whole, vertices = components(edges), sorted(neighbours(edges))
+    without = {gone: components([e for e in edges if gone not in e], vertices) for gone in vertices}
+    sides = {(a, b): tuple(without[x][b if x == a else a] for x in vertices) for a, b in edges}
+    members = group((side, edge) for edge, side in sides.items())
+
+    def n_pairs(labels):
+        return sum(math.comb(size, 2) for size in Counter(labels.values()).values())
+
+    def is_cut(node):
+        return len(set(without[node].values())) > len(set(whole.values())) + 1
+
+    for edge, side in sides.items():
+        separated = n_pairs(whole) - n_pairs(components(set(edges) - {edge}))
+        yield *edge, *min(members[side]), len(members[side]), separated, *map(is_cut, edge)
+
+
+def division(edges, betweenness=betweenness):
     """Cut one round at a time; yield its top score, removed edges, labels and modularity."""
     left, vertices = set(edges), list(neighbours(edges))
     while left:

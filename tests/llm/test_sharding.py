@@ -6,6 +6,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from starsift.llm import queries, sharding
 from tests.helpers import assert_same_rows
@@ -24,23 +25,42 @@ def unevenness(manifest, n_shards):
     return np.abs(loads / loads.mean(axis=0) - 1).max(axis=0)
 
 
-def test_each_group_goes_where_the_dot_product_is_highest(spark):
-    rng = random.Random(1)
-    groups = {prose(n, rng.randint(5, 200)): rng.randint(1, 3) for n in range(25)}
+def plain_packing(groups, n_shards, weights):
+    """The shard of each text, when groups of ``text: copies`` are placed one after the other."""
     demands = {
         text: n * np.array([len(text) + 16, len(text.split()), 1]) for text, n in groups.items()
     }
-    capacity, residual, expected = sum(demands.values()) / 4, np.ones((4, 3)), {}
+    capacity, residual, shards = sum(demands.values()) / n_shards, np.ones((n_shards, 3)), {}
     by_digest = sorted(groups, key=lambda text: hashlib.md5(text.encode()).digest())
-    for text in sorted(by_digest, key=lambda text: -sum(demands[text] / capacity)):
-        expected[text] = np.argmax(residual @ (demands[text] / capacity))
-        residual[expected[text]] -= demands[text] / capacity
+    for text in sorted(by_digest, key=lambda text: -sum(demands[text] / capacity * weights)):
+        demand = demands[text] / capacity
+        roomy = [shard for shard in range(n_shards) if residual[shard, 0] >= demand[0]]
+        scores = residual @ (demand * weights)
+        shards[text] = max(roomy, key=scores.__getitem__, default=residual[:, 0].argmax())
+        residual[shards[text]] -= demand
+    return shards
+
+
+@pytest.mark.parametrize("n_groups, weights", [(25, (1, 1, 1)), (900, (16, 1, 1))])
+def test_each_group_goes_where_the_dot_product_is_highest(spark, n_groups, weights):
+    """Few groups are all heavy, and many go through a lane."""
+    rng = random.Random(1)
+    groups = {prose(n, rng.randint(5, 200)): rng.randint(1, 3) for n in range(n_groups)}
     texts = [text for text, n in groups.items() for _ in range(n)]
-    docs = documents_frame(spark, numbered(texts))
-    manifest = by_id(sharding.balance_shards(docs, 4, weights=(1, 1, 1)))
+    docs, expected = documents_frame(spark, numbered(texts)), plain_packing(groups, 4, weights)
+    manifest = by_id(sharding.balance_shards(docs, 4, weights=weights))
     assert [manifest[n].shard for n in range(len(texts))] == [expected[text] for text in texts]
 
 
+@pytest.mark.parametrize("n_copies", [98, 400])
+def test_many_copies_of_a_short_text_stay_together_and_leave_bytes_even(spark, n_copies):
+    rng = random.Random(2)
+    texts = ["Page not found"] * n_copies + [prose(n, rng.randint(5, 150)) for n in range(3_900)]
+    manifest = by_id(sharding.balance_shards(documents_frame(spark, numbered(texts)), 40))
+    assert len({manifest[n].shard for n in range(n_copies)}) == 1
+    assert unevenness(manifest, 40)[0] < 0.02
+
+
 def test_lanes_balance_unrelated_dimensions_around_a_hot_group(spark, at_scale, monkeypatch):
     monkeypatch.setattr(sharding, "LANE_GROUPS", 1_000)
     rng = random.Random(0)

@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 
 from starsift.jobs.clustering import choose_cluster_count, report_clusters, store_kmeans
-from starsift.operators.clustering import assign, bfr, kmeans
+from starsift.operators.clustering import assign, bfr, kmeans, reach
 from starsift.operators.clustering.summaries import cluster_summaries, pool_summaries
+from starsift.plans.checkpoints import materialize
 from starsift.queries import clustering as queries
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, jobs_started, report_text, run_sql, table_rows
@@ -105,6 +106,35 @@ def test_matching_and_merging_do_not_depend_on_the_page_size(spark, monkeypatch,
     assert_same_rows(found.drop("features"), expected)
 
 
+def test_cells_lose_no_merge_of_wide_flat_or_equal_clusters(spark, monkeypatch, configure):
+    monkeypatch.setattr(reach, "CELL_CLUSTERS", 6)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rng = np.random.default_rng(0)
+    shapes = zip(rng.uniform(0, 60, (60, 2)).round(), rng.choice([0, 0.3, 1, 2], (60, 2)))
+    members = [rng.normal(centre, spread, (5, 2)).tolist() for centre, spread in shapes]
+    members += [[[70.0, 70.0]]] * 5 + [rng.normal([-20, 30], [8, 12], (5, 2)).tolist()]
+    targets = brute_force.merged_clusters(enumerate(members), 2 * math.sqrt(2))
+    merged = assign.merge_compressed(summarise(spark, dict(enumerate(members))))
+    assert_same_rows(assign.moves_into(merged), [(a, b) for a, b in targets.items() if a != b])
+
+
+def test_fifty_thousand_clusters_each_meet_few_others(spark):
+    rng, n = np.random.default_rng(1), 50_000
+    means, sds = rng.uniform(0, 300, (n, 4)), rng.uniform(0.5, 3, (n, 4))
+    rows = zip(range(n), means.tolist(), sds.tolist())
+    table = materialize(frame(spark, rows, "cluster int, centroid array<double>, sd array<double>"))
+    cells = reach.plan_cells(table)
+    _, cell, is_home = cells.touched(means, 4 * sds, np.arange(n))
+    assert np.bincount(cell[is_home])[cell].sum() < n * n / 50
+    found = dict(reach.nearest_clusters(table, cells, alpha=2).collect())
+    for own in range(0, n, 100):
+        offsets = means - means[own]
+        gaps = np.minimum(*(np.linalg.norm(offsets / sd, axis=1) for sd in (sds, sds[own])))
+        gaps[own] = np.inf
+        assert found.get(own) == (gaps.argmin() if gaps.min() < 4 else None)
+    assert len(found) > n / 20
+
+
 def test_merges_are_exact_when_a_coordinate_is_huge(spark):
     rng = np.random.default_rng(5)
     centres = rng.uniform(0, 14, (18, 2)) + [1.7e9, 0]

@@ -1,13 +1,21 @@
 """Graph operators against their definitions, by every route that a graph's size can select."""
 
 import random
-from itertools import combinations
+from itertools import combinations, compress
 
+import numpy as np
 import pytest
 
 from starsift.jobs.graph import report_betweenness, report_communities, report_large_communities
-from starsift.operators.graph import betweenness, communities, components, frontier, schedule
-from starsift.operators.graph.blocks import Block
+from starsift.operators.graph import (
+    betweenness,
+    communities,
+    components,
+    cutting,
+    division,
+    frontier,
+    schedule,
+)
 from starsift.operators.graph.louvain import louvain
 from starsift.queries import graph as queries
 from tests import brute_force
@@ -68,6 +76,16 @@ def keyed_rows(values):
     return [(*key, value) for key, value in values.items()]
 
 
+def lower_scores(monkeypatch, gaps):
+    """Let tasks lower an edge's score by the relative gap of its first end, by ascending id."""
+    exact = cutting.block_scores
+
+    def lowered(block, ends, weights):
+        return exact(block, ends, weights) * (1 - np.array(gaps)[ends[0]])
+
+    monkeypatch.setattr(cutting, "block_scores", lowered)
+
+
 @pytest.fixture(scope="module")
 def user_graph(folder):
     return [row[:2] for row in run_sql(folder, queries.EDGES_SQL)[1]]
@@ -166,35 +184,82 @@ def test_a_run_goes_on_when_tasks_paused_too_early(spark, monkeypatch):
 
 @pytest.mark.parametrize("gap, n_removed", [(5e-10, [2, 12]), (2e-9, [1, 1, 6, 6])])
 def test_scores_of_different_pieces_tie_within_the_tolerance(spark, monkeypatch, gap, n_removed):
-    exact = Block.total_credits
-
-    def lower_in_the_second_piece(block, roots):
-        return sum(
-            exact(block, roots[at : at + 1]) * (1 - gap * (root >= 6))
-            for at, root in enumerate(roots)
-        )
-
-    monkeypatch.setattr(Block, "total_credits", lower_in_the_second_piece)
+    lower_scores(monkeypatch, [0] * 6 + [gap] * 6)
     df = frame(spark, TWO_TRIANGLES + renamed(TWO_TRIANGLES, "x"), EDGES)
     rounds = sorted(communities.cut_trace(df, "global").collect())
     assert [row.n_removed for row in rounds] == n_removed
 
 
-def test_tasks_share_the_roots_of_a_large_piece_in_a_few_jobs_per_cut(spark, monkeypatch):
+def test_a_chain_of_ties_is_measured_from_the_highest_score_of_all(spark, monkeypatch):
+    """The last edge ties with the other one of its piece, but not with the first edge."""
+    lower_scores(monkeypatch, [0, 0, 0, 6e-10, 12e-10, 0])
+    df = frame(spark, map(tuple, ["ab", "bc", "de", "ef"]), EDGES)
+    rounds = sorted(communities.cut_trace(df, "global").collect())
+    assert [(row.n_removed, round(row.top_betweenness)) for row in rounds] == [(3, 2), (1, 1)]
+
+
+def test_a_cut_that_splits_nothing_rescores_only_its_block(monkeypatch):
+    searched, exact = [], cutting.block_scores
+
+    def recording(block, *arguments):
+        searched.append(len(block))
+        return exact(block, *arguments)
+
+    monkeypatch.setattr(cutting, "block_scores", recording)
+    edges = [*combinations(range(5), 2), *combinations(range(4, 10), 2), (9, 10)]
+    scores, alive = cutting._Scores(np.array(edges).T, 11), np.ones(len(edges), bool)
+    for cut in [], [0], [len(edges) - 1]:
+        alive[cut] = False
+        expected = brute_force.betweenness(list(compress(edges, alive)))
+        assert scores.update(alive) == pytest.approx([expected[e] for e in compress(edges, alive)])
+    assert searched == [26, 9, 24]
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_blocks_cut_side_by_side_give_the_rounds_of_one_sequential_run(spark, monkeypatch, seed):
+    """Circles hang on a ring by shared vertices and by bridges, and two of them are twins."""
+    monkeypatch.setattr(schedule, "MAX_PIECE_EDGES", 22)
+    monkeypatch.setattr(schedule, "_MAX_OPEN_TABLES", 1)
+    edges = [("a0", "b0"), ("b0", "c0"), ("c0", "d0"), ("a0", "d0"), ("b1", "e0"), ("y", "z")]
+    for name, own_seed in zip("abcde", [seed, seed + 5, seed, seed + 6, seed + 7]):
+        edges += random_graph(own_seed, 7, 13, name)
+    trace = communities.cut_trace(frame(spark, edges, EDGES), stop="global")
+    assert_same_rows(trace, trace_rows(brute_force.division(edges)))
+
+
+def test_tasks_share_the_roots_of_a_large_block_in_a_few_jobs_per_cut(spark, monkeypatch):
     monkeypatch.setattr(schedule, "MAX_PIECE_EDGES", 25)
-    monkeypatch.setattr(schedule, "TASK_WORK", 2_000)
-    monkeypatch.setattr(schedule, "_MAX_OPEN_TABLES", 4)
-    cuts, cut_large = [], schedule._cut_large
+    monkeypatch.setattr(division, "TASK_WORK", 500)
+    cuts, next_cut = [], division._next_cut
 
-    def recording(*arguments):
-        cuts.append(jobs_started(spark))
-        return cut_large(*arguments)
+    def recording(state, n_tasks, leaders):
+        cuts.append((jobs_started(spark), n_tasks))
+        return next_cut(state, n_tasks, leaders)
 
-    monkeypatch.setattr(schedule, "_cut_large", recording)
+    monkeypatch.setattr(division, "_next_cut", recording)
     edges = mixed_graph(0) + random_graph(7, 16, 36, "w")
     trace = communities.cut_trace(frame(spark, edges, EDGES), stop="global")
     assert_same_rows(trace, trace_rows(brute_force.division(edges)))
-    assert len(cuts) > 4 and cuts[-1] - cuts[0] <= 7 * (len(cuts) - 1)
+    started, n_tasks = zip(*cuts)
+    assert len(cuts) > 4 and np.median(np.diff(started)) <= 4 and min(n_tasks) > 1
+
+
+def test_a_lone_piece_of_thousands_of_edges_is_divided_before_tasks_get_it(spark, monkeypatch):
+    circles = [random_graph(n, 12, 30, f"c{n:02}_") for n in range(100)]
+    edges = [edge for circle in circles for edge in circle]
+    edges += [(circles[(n - 1) // 3][0][0], circles[n][1][0]) for n in range(1, 100)]
+    largest, cut_in_tasks = [], schedule._cut_in_tasks
+
+    def recording(pieces, *arguments, **options):
+        largest.append(pieces.groupBy("piece").count().selectExpr("max(count)").first()[0] or 0)
+        return cut_in_tasks(pieces, *arguments, **options)
+
+    monkeypatch.setattr(schedule, "_cut_in_tasks", recording)
+    divided = communities.cut_trace(frame(spark, edges, EDGES)).collect()
+    assert max(largest) < len(edges) / 2
+    monkeypatch.setattr(schedule, "MIN_SHARED_EDGES", len(edges))
+    assert_same_rows(divided, communities.cut_trace(frame(spark, edges, EDGES)))
+    assert max(largest) == len(edges)
 
 
 @pytest.mark.parametrize("stop, largest, in_task", [("global", 6, 8), ("first_drop", 2, 100)])

@@ -1,19 +1,21 @@
 """The miner and the SON passes against counting every subset of every basket."""
 
 import random
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
 
-from starsift.jobs.itemsets import report_frequent_sets, report_heavy_user_sets
-from starsift.operators.itemsets import mining
-from starsift.operators.itemsets.baskets import qualified_baskets
+from starsift.jobs.itemsets import report_both_passes, report_frequent_sets, report_heavy_user_sets
+from starsift.operators.itemsets import mining, prefix_tree
+from starsift.operators.itemsets.baskets import merge_equal_baskets, qualified_baskets
 from starsift.operators.itemsets.derived import extend_itemsets
-from starsift.operators.itemsets.son import itemset_support, son
+from starsift.operators.itemsets.prefix_tree import itemset_support
+from starsift.operators.itemsets.son import son
 from starsift.plans import joins
 from starsift.sources.reports import write_itemset_report
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, report_text
+from tests.helpers import assert_same_rows, frame, jobs_started, report_text
 
 BASKETS = "basket string, item string"
 SMALL = {"u1": "abc", "u2": "ab", "u3": "ac", "u4": "abc", "u5": "ddd"}
@@ -109,7 +111,7 @@ def test_bad_arguments_are_rejected(spark, small_csv, tmp_path, job, first, supp
         job(spark, first, support, small_csv, str(tmp_path / "report"))
 
 
-def test_an_anchor_with_many_baskets_and_candidates_is_counted_in_tiles(spark, monkeypatch):
+def test_a_prefix_with_many_baskets_and_children_is_walked_in_tiles(spark, at_scale, monkeypatch):
     monkeypatch.setattr(joins, "HOT_KEY_ROWS", 200)
     rng = random.Random(0)
     baskets = [{*rng.sample("bcdefghijk", 7), *"a" * (n % 2)} for n in range(200)]
@@ -121,3 +123,46 @@ def test_an_anchor_with_many_baskets_and_candidates_is_counted_in_tiles(spark, m
     assert_same_rows(
         counted, [(c, sum(set(c) <= basket for basket in baskets)) for c in candidates]
     )
+
+
+def test_a_million_copies_of_a_basket_are_mined_once(spark):
+    rows = random_baskets(0)
+    copies = spark.range(10**6).selectExpr("'copy' || id", "explode(split('abcdef', ''))")
+    baskets = frame(spark, rows, BASKETS).union(copies)
+    assert merge_equal_baskets(baskets).count() <= len(rows) + 6
+    counts = Counter(brute_force.itemsets(rows, 1))
+    counts.update(dict.fromkeys(brute_force.itemsets([(0, item) for item in "abcdef"], 1), 10**6))
+    before, found = jobs_started(spark), mining.frequent_itemsets(baskets, 5).collect()
+    assert jobs_started(spark) - before < 40
+    assert_same_rows(found, [(items, len(items), n) for items, n in counts.items() if n >= 5])
+
+
+def test_a_wide_prefix_meets_small_baskets_and_a_giant_basket_narrow_prefixes(spark, monkeypatch):
+    """Either side alone would be tried hundreds of thousands of times."""
+    tried, lookup = [], prefix_tree.lookup
+
+    def counting(*arguments):
+        tried.append((joined := lookup(*arguments)).count())
+        return joined
+
+    monkeypatch.setattr(prefix_tree, "lookup", counting)
+    others = [f"x{number}" for number in range(500)]
+    rows = [(other, item) for other in others for item in ("a", other)]
+    wide = spark.range(510).selectExpr("'giant' || id AS basket", "explode(sequence(0, 500)) AS n")
+    wide = wide.selectExpr("basket", "if(n < 500, 'x' || n, basket)")
+    sets = [*(["a", other] for other in others), ["x2", "x1"], ["x1", "x2", "x3"], ["x7"], []]
+    candidates = frame(spark, zip(sets), "items array<string>")
+    counted = itemset_support(frame(spark, rows, BASKETS).union(wide), candidates)
+    assert_same_rows(counted, zip(sets, [1] * 500 + [510, 510, 511]))
+    assert max(tried) < 2_000
+
+
+def test_both_passes_return_the_sets_that_the_report_lists(spark, small_csv, tmp_path):
+    found = report_both_passes(spark, 1, 3, 2, small_csv, str(tmp_path / "report")).collect()
+    lines = defaultdict(lambda: defaultdict(list))
+    for section, size, place, items in sorted(found):
+        lines[section][size].append(f"({', '.join(map(repr, items))})")
+        assert place == len(lines[section][size])
+    sections = [f"{name}:\n" + "\n\n".join(map(",".join, lines[name].values())) for name in lines]
+    assert report_text(tmp_path / "report") == "\n\n".join(sections)
+    assert len(lines["Candidates"][1]) > len(lines["Frequent Itemsets"][1]) == 3

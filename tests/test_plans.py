@@ -143,3 +143,13 @@ def test_an_item_that_everyone_holds_is_not_expanded_into_pairs(spark):
     links = nodes.withColumn("item", F.explode(F.array(F.lit(-1), F.expr("node div 2"))))
     pairs = overlap_pairs(materialize(links), 2)
     assert pairs.agg(F.count("*"), F.max("n_common")).first() == (100_000, 2)
+
+
+@pytest.mark.parametrize("min_common", [3, 7])
+def test_a_weighted_item_counts_like_that_many_copies(spark, at_scale, min_common):
+    rng = random.Random(min_common)
+    weights = {item: rng.choice([1, 1, 1, 2, 3, 8]) for item in range(40)}
+    links = [(n, i, w) for i, w in weights.items() for n in rng.sample(range(30), rng.randint(1, 9))]
+    copies = [(node, (item, copy)) for node, item, weight in links for copy in range(weight)]
+    table = materialize(frame(spark, links, "node int, item int, weight bigint"))
+    assert_same_rows(overlap_pairs(table, min_common), brute_force.overlaps(copies, min_common))

@@ -3,6 +3,7 @@
 import hashlib
 import json
 import math
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from starsift.jobs import ratings as jobs
 from starsift.operators.ratings import evaluate, model, predict, recommend
 from starsift.operators.ratings.ids import decode_ids, encode_ids, index_ids
+from starsift.plans import joins
 from starsift.queries import ratings as queries
 from starsift.sources.readers import load_table
 from starsift.sources.schemas import TABLES
@@ -110,6 +112,30 @@ def test_salted_joins_give_the_same_model(spark, small_folder, request):
     assert_same_rows(model.fit_als(table, rank=3, max_iter=2), expected)
 
 
+@pytest.mark.parametrize("hot_key_rows", [10**9, 100])
+def test_ratings_stay_in_their_buckets_while_the_model_is_fitted(
+    spark, small_folder, at_scale, monkeypatch, hot_key_rows
+):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", hot_key_rows)
+    monkeypatch.setattr(model, "RATINGS_PER_TASK", 100)
+    crowd = spark.range(2_000).selectExpr("'once' || id", "'hot'", "4.0D")
+    training = model.prepare_training(load_table(spark, small_folder, "ratings").union(crowd))
+    plans, store = [], model.materialize
+
+    def recording(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df)
+
+    monkeypatch.setattr(model, "materialize", recording)
+    assert model.fit_als(training, max_iter=3).sparkSession is spark
+    scans = [line for plan in plans for line in plan.splitlines() if "Bucketed: true" in line]
+    assert len(scans) >= 5
+    assert not re.search(r"Exchange.*\n(.*(Filter|Project|ToRow).*\n)*.*Bucketed", "".join(plans))
+    hot = training.buckets["business"].rows.where("business_id = 'hot'")
+    assert (hot.select(F.input_file_name()).distinct().count() > 1) == (hot_key_rows == 100)
+    assert not spark.catalog.listTables()
+
+
 def test_new_ids_get_their_best_vector_and_trained_ones_keep_theirs(spark, folder, factors):
     trained, counted = {kind: vectors(factors, kind) for kind in model.KINDS}, defaultdict(list)
     for u, b, stars in usable(row[1:4] for row in table_rows(folder, "reviews")):

@@ -8,7 +8,13 @@ from pyspark.errors import PySparkException
 from starsift.sources import readers, versioned
 from starsift.sources.reports import write_betweenness_report
 from starsift.sources.schemas import project_fields
-from starsift.sources.versioned import AppendTable, UpsertTable, open_table
+from starsift.sources.versioned import (
+    AppendTable,
+    StateTable,
+    UpsertTable,
+    VersionedTotals,
+    open_table,
+)
 from starsift.sources.writers import write_csv
 from tests.helpers import assert_same_rows, frame, jobs_started, report_text
 
@@ -126,3 +132,21 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert_same_rows(table.read(), [("a", 1)])
     table.write(frame(spark, [("a", None)], COUNTS), 1)
     assert_same_rows(table.read(), [("a", None)])
+
+
+def test_state_stays_bounded_and_a_later_run_resumes_without_removing_any_of_it(spark, tmp_path):
+    def run(versions):
+        table = StateTable(spark, f"{tmp_path}/table", COUNTS)
+        totals = VersionedTotals(spark, f"{tmp_path}/totals")
+        for version in versions:
+            rows = table.read(before=version).union(spark.sql("SELECT 'a', 1"))
+            table.write(rows.selectExpr("max(key)", "sum(n)").toDF(*table.columns), version)
+            assert totals.add(version, steps=1)["steps"] == version + 1
+        return [sorted(int(p.stem[1:]) for p in own.glob("v*")) for own in tmp_path.iterdir()]
+
+    assert run(range(10)) == [[6, 7, 8, 9]] * 2
+    assert run(range(9, 16)) == [[6, 7, 8, 12, 13, 14, 15]] * 2
+    (tmp_path / "table" / "v00000016").mkdir()
+    assert_same_rows(open_table(spark, f"{tmp_path}/table").read(), [("a", 16)])
+    with pytest.raises(ValueError, match="another run has written it"):
+        run([0])

@@ -35,6 +35,7 @@ STATED = {
     itemsets.extend_user_pairs: itemsets.CANDIDATE_TRIPLES_SQL,
     itemsets.chunk_candidates: itemsets.CHUNK_CANDIDATES_SQL,
     itemsets.candidate_support: itemsets.CANDIDATE_SUPPORT_SQL,
+    itemsets.user_sets_of_both_passes: itemsets.BOTH_PASSES_SQL,
     itemsets.report_entries: itemsets.REPORT_ENTRIES_SQL,
     itemsets.maximal_business_sets: itemsets.MAXIMAL_SETS_SQL,
     itemsets.business_rules: itemsets.ASSOCIATION_RULES_SQL,
@@ -46,6 +47,7 @@ STATED = {
     graph.user_components: graph.COMPONENTS_SQL,
     graph.home_city_modularity: graph.HOME_CITY_MODULARITY_SQL,
     graph.component_favourites: graph.FAVOURITE_BUSINESSES_SQL,
+    graph.rating_graph_blocks: graph.BLOCKS_SQL,
     graph.user_groups_stream: graph.USER_GROUPS_SQL,
     ratings.index_rating_ids: ratings.DENSE_IDS_SQL,
     ratings.cold_start_predictions: ratings.COLD_START_SQL,

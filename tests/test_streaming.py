@@ -16,11 +16,13 @@ from pyspark.errors import StreamingQueryException
 
 from starsift.functions.hashing import HashFamily, LinearHash
 from starsift.operators.ratings.model import MODEL
+from starsift.operators.sketches.bloom import bloom_false_positive_rate
+from starsift.operators.sketches.traffic import assign_batches
 from starsift.queries import clustering, graph, itemsets, traffic
 from starsift.queries import reviews as review_queries
 from starsift.sources.readers import read_key_stream
 from starsift.sources.schemas import TABLES
-from starsift.sources.versioned import open_table
+from starsift.sources.versioned import TimedTable, open_table
 from starsift.streaming import (
     arrivals,
     bloom,
@@ -231,6 +233,30 @@ def test_a_late_row_revises_the_false_positive_rate(spark, tmp_path):
     assert_same_rows(revised.drop("batch_end", "fpr"), [(0, 4), (2, 4)])
 
 
+def test_a_delivery_reads_verdicts_only_as_far_back_as_it_is_late(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starsift.sources.versioned.MERGE_FACTOR", 4)
+    decoded, since = [], TimedTable.since
+
+    def counting(*arguments, **options):
+        rows = since(*arguments, **options)
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        decoded.append(scan.metrics().apply("numOutputRows").value())
+        return rows
+
+    monkeypatch.setattr(TimedTable, "since", counting)
+    deliveries = [
+        [row for n in range(3_000) for row in at(60 * step + n % 60, f"user{2_500 * step + n}")]
+        + at(60 * step - 25, *(f"user{2_500 * step + n}" for n in range(-50, 50)))
+        for step in range(7)
+    ]
+    inbox = deliver(tmp_path / "in", "user_stream", *deliveries)
+    feed = feeds.watch_folder(spark, inbox, "user_stream", max_files=1)
+    rates = bloom.track_false_positive_rate(spark, feed, f"{tmp_path}/out", f"{tmp_path}/state")
+    assert_same_rows(rates, bloom_false_positive_rate(assign_batches(spark.read.parquet(inbox))))
+    assert len(decoded) == 6 and max(decoded) < 3_000
+
+
 @pytest.mark.parametrize("job", [bloom.track_false_positive_rate, windows.track_flajolet_martin])
 def test_only_the_hours_that_a_delivery_changes_are_written_again(spark, tmp_path, job):
     def run(*rows):

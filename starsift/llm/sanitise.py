@@ -5,9 +5,14 @@ documents, an entity that ``n_e`` of them mention has the information content ``
 term that occurs in ``n_t`` documents, in ``n_et`` of them with the entity, discloses the pointwise
 mutual information ``log(N * n_et / (n_e * n_t))`` of it. A term that discloses too large a share is
 generalised, or removed if its general form would still disclose too much.
+
+Next to a common entity, such as an address in a footer, many rare words would seem to disclose it
+all. So a term must also meet the entity more often than chance explains, by the log-likelihood
+ratio of Dunning (1993).
 """
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +22,13 @@ from starsift.functions.sharing import behind_barrier
 from starsift.llm.identifiers import KINDS, TERM_CHARACTER, Kind, find_identifiers, named_entities
 from starsift.llm.rows import carried, documents, with_carried
 from starsift.llm.spans import locate, replace_spans
-from starsift.plans.checkpoints import materialize, store_result_only
+from starsift.plans.checkpoints import materialize, row_count, store_result_only
 from starsift.plans.joins import expand, lookup
-from starsift.plans.prefilter import prefilter
+from starsift.plans.prefilter import prefilter, without
 
 TERM = f"{TERM_CHARACTER}++"
 REMOVED = "[REMOVED]"
+_ROUNDING = 1e-9
 _SPANS = "array<struct<start: int, end: int, kind: string, replacement: string>>"
 
 
@@ -44,10 +50,11 @@ def sanitise(
     Entities are e-mail and IP addresses, card and phone numbers, and the names in ``protected``;
     each mention becomes a tag such as ``[EMAIL]``, or ``[EXPOSED]`` if it only shows once its
     neighbour is masked. Terms are runs of letters and digits in lower case. A term reveals an
-    entity if they share ``min_support`` documents, at any distance, and it discloses the share
-    ``disclosure`` of the entity's information. It is then replaced throughout the documents that
-    mention the entity, by ``generalise(term)`` unless that is null or reveals an entity of the
-    document too. Documents that mention no entity are never changed.
+    entity if they share ``min_support`` documents, at any distance, it discloses the share
+    ``disclosure`` of the entity's information, and the evidence against chance is that share of
+    ``log(N)``. It is then replaced throughout the documents that mention the entity, by
+    ``generalise(term)`` unless that is null or reveals an entity of the document too. Documents
+    that mention no entity are never changed.
 
     ``spans`` holds ``start, end, kind, replacement`` in code points of the original text, ordered
     by kind, with ``term`` last, and then by start. Null and empty texts stay as they are, long ones
@@ -60,14 +67,14 @@ def sanitise(
     kinds = (*KINDS, named_entities(protected)) if protected else KINDS
     text, rows = F.col("text"), documents(docs, carried(keep))
     searched = rows.select("*", behind_barrier(find_identifiers(text, kinds)).alias("mentions"))
-    # Most documents mention nobody. They are read again when needed, but never stored or shuffled.
-    clean = searched.where(F.size("mentions") == 0)
     marked = materialize(_with_prose(searched.where(F.size("mentions") > 0), kinds))
+    # Most documents mention nobody. They are read again when needed, but never stored or shuffled.
+    clean = without(rows, marked, "doc_id")
 
     others = clean.select("doc_id", text.alias("prose"))
     forms = store_result_only(docs.sparkSession, lambda: _counted_forms(marked, others, generalise))
-    revealing = _revealing(forms, _distinct_entities(marked), rows.count(), disclosure, min_support)
-    terms = _term_spans(marked, revealing, generalise)
+    reveals = partial(_reveals, rows.count(), disclosure, min_support)
+    terms = _term_spans(marked, _revealing(forms, _distinct_entities(marked), reveals), generalise)
 
     def tagged(mention: Column) -> Column:
         tag = F.concat(F.lit("["), F.upper(mention["kind"]), F.lit("]"))
@@ -126,23 +133,67 @@ def _counted_forms(marked: DataFrame, clean: DataFrame, generalise: Callable) ->
     return lookup(own, frequencies, "form")
 
 
-def _revealing(
-    forms: DataFrame, entities: DataFrame, n_docs: int, disclosure: float, min_support: int
-) -> DataFrame:
-    """``doc_id, form`` where the form discloses too much of an entity of that document."""
+def _reveals(n_docs: int, disclosure: float, min_support: int, n_both: Column) -> Column:
+    """The test of a row with ``n_entity, n_form``. What passes, passes for a rarer entity too."""
+
+    def surprise(seen: Column, expected: Column) -> Column:
+        return F.coalesce(seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
 
-    def too_much(n_both: Column) -> Column:
-        information = F.log(n_docs / F.col("n_entity"))
-        disclosed = information + F.log(n_both / F.col("n_form"))
-        return (n_both >= min_support) & (disclosed > 0) & (disclosed >= disclosure * information)
+    n_entity, n_form, n_docs = F.col("n_entity"), F.col("n_form"), F.lit(max(n_docs, 1))
+    information = F.log(n_docs / n_entity)
+    disclosed = information + F.log(n_both / n_form)
+    by_chance = n_form * (n_entity / n_docs)
+    evidence = surprise(n_both, by_chance) + surprise(n_form - n_both, n_form - by_chance)
+    too_much = (disclosed > 0) & (disclosed >= disclosure * information)
+    return (n_both >= min_support) & too_much & (evidence + _ROUNDING >= disclosure * F.log(n_docs))
 
+
+def _revealing(forms: DataFrame, entities: DataFrame, reveals: Callable) -> DataFrame:
+    """``doc_id, form`` where the form discloses too much of an entity of that document.
+
+    Documents with the same entities are one group. Whatever a group alone shows of any of them, it
+    shows of its rarest, so that takes no pairs of a form and an entity.
+    """
+    grouped = materialize(
+        entities.groupBy("doc_id").agg(
+            F.bit_xor(F.xxhash64("entity")).alias("group"), F.min("n_entity").alias("n_entity")
+        )
+    )
+    forms = lookup(forms, grouped, "doc_id")
+    counts = materialize(forms.groupBy("group", "n_entity", "form", "n_form").count())
+    found = counts.where(reveals(F.col("count"))).select("group", "form")
+    members = lookup(entities, grouped.drop("n_entity"), "doc_id").drop("doc_id").distinct()
+    visitors = _away_from_home(materialize(members), counts)
+    if row_count(visitors):
+        found = found.union(_revealing_across(counts.drop("n_entity"), visitors, reveals))
+    replaced = lookup(forms, materialize(found.distinct()), ["group", "form"], "left_semi")
+    return materialize(replaced.select("doc_id", "form"))
+
+
+def _away_from_home(members: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each entity in its groups, but for its ``home``: the one that has the most forms."""
+    sized = lookup(members, materialize(counts.groupBy("group").count()), "group")
+    largest = F.max(F.struct("count", "group"))["group"].alias("home")
+    homes = materialize(sized.groupBy("entity").agg(largest))
+    return materialize(lookup(members, homes, "entity").where(F.col("group") != F.col("home")))
+
+
+def _revealing_across(counts: DataFrame, visitors: DataFrame, reveals: Callable) -> DataFrame:
+    """``group, form`` from the pairs of a form and an entity that may share several groups.
+
+    Such a pair also meets outside the entity's home, so the home is only looked up. The addresses
+    of a directory are thus not paired with all its words.
+    """
+    pair = ["entity", "form"]
     # A pair that would be harmless even if the rarer never came without the other needs no count.
-    possible = too_much(F.least("n_entity", "n_form"))
-    pairs = materialize(expand(forms, entities, "doc_id").where(possible))
-    counted = pairs.groupBy("entity", "form", "n_entity", "n_form").count()
-    revealing = materialize(counted.where(too_much(F.col("count"))).select("entity", "form"))
-    found = lookup(pairs, revealing, ["entity", "form"], "left_semi")
-    return materialize(found.select("doc_id", "form").distinct())
+    possible = reveals(F.least("n_entity", "n_form"))
+    met = materialize(expand(counts, visitors, "group").where(possible))
+    away = met.groupBy(*pair, "n_entity", "n_form", "home").agg(F.sum("count").alias("n_away"))
+    at_home = counts.select("group", "form", "count").toDF("home", "form", "n_home")
+    totals = lookup(away, at_home, ["home", "form"], "left", met).fillna(0, ["n_home"])
+    revealing = materialize(totals.where(reveals(F.col("n_away") + F.col("n_home"))))
+    visited = lookup(met, revealing.select(*pair), pair, "left_semi").select("group", "form")
+    return visited.union(revealing.select("home", "form"))
 
 
 def _term_spans(marked: DataFrame, revealing: DataFrame, generalise: Callable) -> DataFrame:

@@ -9,6 +9,7 @@ import regex
 
 from starsift.llm import queries
 from starsift.llm.sanitise import sanitise
+from starsift.plans.joins import expand
 from tests.llm.corpora import by_id, documents_frame, numbered, prose
 
 PATTERNS = {
@@ -61,8 +62,11 @@ def all_spans(rows):
     n_both = Counter(pair for own in pairs.values() for pair in own)
 
     def reveals(entity, term):
-        shared = math.log(len(rows) * n_both[entity, term] / (n_entity[entity] * n_term[term]))
-        return shared >= 0.8 * math.log(len(rows) / n_entity[entity])
+        chance, seen = n_entity[entity] / len(rows), n_both[entity, term] / n_term[term]
+        outcomes = (seen, chance), (1 - seen, 1 - chance)
+        evidence = n_term[term] * sum(p * math.log(p / q) for p, q in outcomes if p)
+        discloses = math.log(seen / chance) >= -0.8 * math.log(chance)
+        return discloses and evidence >= 0.8 * math.log(len(rows))
 
     spans = {}
     for doc_id, text, *_ in rows:
@@ -142,6 +146,46 @@ def test_a_directory_loses_every_name(spark):
     assert rows[0].text == " ".join(["nam* [EMAIL]"] * 5_000)
 
 
+def test_a_directory_is_not_paired_with_addresses_that_also_have_a_page(spark, monkeypatch):
+    """Pairing its addresses with its words would take 400 million rows."""
+    paired = []
+
+    def counting(*arguments):
+        paired.append(expand(*arguments).count())
+        return expand(*arguments)
+
+    monkeypatch.setattr("starsift.llm.sanitise.expand", counting)
+    # Pages and a mirrored directory that are made up for the test.
+    pages = [f"name{n} u{n}@example.com" for n in range(20_000)]
+    rows = by_id(sanitise(documents_frame(spark, numbered([" ".join(pages)] * 2 + pages))))
+    assert rows[0].text == rows[1].text == " ".join([rows[2].text] * 20_000)
+    assert rows[2].text == "nam* [EMAIL]" and paired == [40_000]
+
+
+def test_a_common_footer_costs_few_words(spark, corpus):
+    # The footer's address is made up for the test.
+    footed = {doc_id for doc_id, text, *_ in corpus[::3] if not identifiers(text)}
+    rows = [(n, text + "\noffice@example.com" * (n in footed), *rest) for n, text, *rest in corpus]
+    result = by_id(sanitise(documents_frame(spark, rows)))
+    n_lost = sum(span.kind == "term" for doc_id in footed for span in result[doc_id].spans)
+    assert n_lost < 0.01 * sum(len(text.split()) for n, text, *_ in rows if n in footed)
+
+
+def test_terms_are_counted_over_all_documents_of_an_entity(spark, at_scale):
+    # Texts that are made up for the test: words follow people, who appear in changing company.
+    rng, texts = random.Random(0), []
+    for _ in range(150):
+        people = rng.sample(range(25), rng.choice([0, 0, 1, 1, 2, 3]))
+        words = [f"w{person}x{rng.randrange(4)}" for person in people for _ in range(2)]
+        words += [f"w{rng.randrange(40)}x{rng.randrange(9)}" for _ in range(rng.randrange(3))]
+        texts.append(" ".join(words + [f"p{person}@example.com" for person in people]))
+    rows = by_id(sanitise(documents_frame(spark, numbered(texts))))
+    expected = all_spans(numbered(texts))
+    assert {n: [(s.kind, s.start, s.end) for s in row.spans] for n, row in rows.items()} == expected
+    n_replaced = sum(span[0] == "term" for spans in expected.values() for span in spans)
+    assert 50 < n_replaced < sum(text.count("w") for text in texts if "@" in text) - 50
+
+
 def test_long_runs_and_many_identifiers_take_no_long_time(spark):
     texts = ["7" * 300_000, "a" * 300_000 + "@", "a@" + "b." * 100_000, "u@example.com é " * 20_000]
     rows = by_id(sanitise(documents_frame(spark, numbered(texts))))

@@ -7,20 +7,22 @@ likelihood by more than a penalty.
 """
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.llm import arrays
 from starsift.llm.rows import documents
-from starsift.plans.checkpoints import materialize
+from starsift.plans.checkpoints import discard, materialize
 from starsift.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -28,14 +30,13 @@ ship_with_tasks(__name__)
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
 N_BUCKETS = 1 << 18
-# The model is broadcast. With many languages, buckets are merged until it has no more cells than
-# this.
-MAX_MODEL_CELLS = 1 << 23
+# The model is broadcast in pages of whole languages, each with at most this many 8-byte entries.
+MAX_PAGE_ENTRIES = 1 << 23
 _SMOOTHING = 0.01
 # No single word, such as a key or a name, speaks against a language by more than this many nats.
 _MAX_EVIDENCE = 10.0
-_EM_ITERATIONS = 12
 _LANGUAGES_PER_FLUSH = 32
+_WEIGHED = "doc_id bigint, text string, evidence binary"
 _IDENTIFIED = (
     "doc_id bigint, lang_pred string, score double, "
     "mixture array<struct<lang: string, share: double>>"
@@ -43,10 +44,19 @@ _IDENTIFIED = (
 
 
 class LanguageModel(NamedTuple):
-    """The languages in order, and for each the log probability of every n-gram bucket."""
+    """Stored ``lang, bucket, n`` counts, the languages in order, and the buckets that each uses."""
 
+    counts: DataFrame
     languages: list[str]
+    n_entries: list[int]
+
+
+class _Page(NamedTuple):
+    """Some languages of a model: the buckets that each uses, and their log probabilities."""
+
+    buckets: np.ndarray
     log_probs: np.ndarray
+    offsets: np.ndarray
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
@@ -54,40 +64,63 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
     rows = documents(labelled, F.col("lang").cast("string").alias("lang")).dropna()
     partial_counts = rows.drop("doc_id").mapInArrow(_count, "lang string, bucket int, n bigint")
     counts = materialize(partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-    n_languages = counts.select("lang").distinct().count()
-    room = MAX_MODEL_CELLS // max(n_languages, 1)
-    require_at_least(256, buckets_per_language=room)
-    n_buckets = min(N_BUCKETS, 1 << room.bit_length() - 1)
-    merged = counts.groupBy("lang", (F.col("bucket") % n_buckets).alias("bucket"))
-    cells = merged.agg(F.sum("n").alias("n")).toArrow()
-
-    languages = pc.unique(cells["lang"]).sort()
-    table = np.zeros((n_languages, n_buckets))
-    table[pc.index_in(cells["lang"], languages).to_numpy(), cells["bucket"].to_numpy()] = cells["n"]
-    shares = (1 - _SMOOTHING) * table / table.sum(axis=1, keepdims=True) + _SMOOTHING / n_buckets
-    return LanguageModel(languages.to_pylist(), np.log(shares).astype(np.float32))
+    sizes = dict(sorted(counts.groupBy("lang").count().collect()))
+    return LanguageModel(counts, list(sizes), list(sizes.values()))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 2.0) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, penalty: float = 2.0, tolerance: float = 1e-6
+) -> DataFrame:
     """``doc_id, lang_pred, score, mixture``, from the text alone.
 
     ``mixture`` lists the selected languages with their shares of the words, largest first and ties
     by name; ``lang_pred`` and ``score`` repeat its first entry. Each language after the first must
-    gain ``penalty * log(1 + words)`` in log likelihood.
+    gain ``penalty * log(1 + words)`` in log likelihood. A document's shares are final once a step
+    moves none by ``tolerance``. A model of several pages takes a pass over the texts for each, and
+    gives the same result.
 
     A text that is null or has no letter is ``und`` with score 0 and no mixture, as is every text
     under a model without languages. Long texts count to their end. Rows without an id are left out,
     a repeated id counts once, and other columns are ignored. An empty table gives no rows.
     """
     require_at_least(0, penalty=penalty)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    require_at_least(1e-12, tolerance=tolerance)
     block_bytes = arrays.BLOCK_BYTES // (len(model.languages) // 8 + 1)
 
-    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        identify_block = partial(_identify, LanguageModel(*shared.value), penalty)
-        return map(identify_block, arrays.blocks(batches, size=block_bytes))
-
-    return documents(docs).mapInArrow(identify, _IDENTIFIED)
+    def per_block(shared: Broadcast, step: Callable) -> Callable:
+        return lambda batches: (
+            step(_Page(*shared.value), block) for block in arrays.blocks(batches, size=block_bytes)
+        )
+
+    *earlier, last = _pages(model)
+    rows = documents(docs).withColumn("evidence", F.lit(b""))
+    for languages in earlier:
+        shared = _broadcast_page(model, languages)
+        previous, rows = rows, materialize(rows.mapInArrow(per_block(shared, _weigh), _WEIGHED))
+        discard(previous)
+        shared.destroy()
+    identify = partial(_identify, model.languages, penalty, tolerance)
+    return rows.mapInArrow(per_block(_broadcast_page(model, last), identify), _IDENTIFIED)
+
+
+def _pages(model: LanguageModel) -> list[list[str]]:
+    pages, filled = [[]], 0
+    for language, n_entries in zip(model.languages, model.n_entries):
+        if filled and filled + n_entries > MAX_PAGE_ENTRIES:
+            pages, filled = [*pages, []], 0
+        pages[-1].append(language)
+        filled += n_entries
+    return pages
+
+
+def _broadcast_page(model: LanguageModel, languages: list[str]) -> Broadcast:
+    place = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")).cast("int") - 1
+    entries = model.counts.select(place.alias("place"), "bucket", "n").where("place >= 0").toArrow()
+    places, buckets, counts = (column.to_numpy() for column in entries.sort_by("place").columns)
+    totals = np.bincount(places, counts)
+    shares = (1 - _SMOOTHING) * counts / totals[places] + _SMOOTHING / N_BUCKETS
+    page = buckets, np.log(shares).astype(np.float32), arrays.run_offsets(places)
+    return model.counts.sparkSession.sparkContext.broadcast(page)
 
 
 class Bags(NamedTuple):
@@ -101,35 +134,46 @@ class Bags(NamedTuple):
         """Sums over each document's columns."""
         return np.add.reduceat(values, self.offsets[:-1], axis=-1)
 
-    def restricted(self, docs: np.ndarray, languages: np.ndarray) -> "Bags":
-        """Some documents, each with the languages in its column of ``languages``."""
+    def restricted(self, docs: np.ndarray, languages: np.ndarray | None = None) -> "Bags":
+        """Some documents, each with all languages or with those in its column of ``languages``."""
         lengths = np.diff(self.offsets)[docs]
         columns = arrays.ranges(self.offsets[docs], lengths)
-        likelihoods = self.likelihoods[languages.repeat(lengths, axis=1), columns]
+        if languages is None:
+            likelihoods = self.likelihoods.take(columns, axis=1)
+        else:
+            likelihoods = self.likelihoods[languages.repeat(lengths, axis=1), columns]
         return Bags(likelihoods, self.counts[columns], arrays.offsets_of(lengths))
 
+    def joint(self, shares: np.ndarray) -> np.ndarray:
+        """The likelihoods, each times its language's share of its document."""
+        return shares.repeat(np.diff(self.offsets), axis=1) * self.likelihoods
 
-def estimate_shares(bags: Bags) -> tuple[np.ndarray, np.ndarray]:
+
+def estimate_shares(bags: Bags, tolerance: float = 1e-6) -> tuple[np.ndarray, np.ndarray]:
     """Each document's language shares by expectation-maximisation, and its log likelihood."""
-    n_languages, lengths = len(bags.likelihoods), np.diff(bags.offsets)
-    shares = np.full((n_languages, len(lengths)), 1 / n_languages)
-    joint = bags.likelihoods / n_languages
-    for _ in range(_EM_ITERATIONS if n_languages > 1 else 0):
-        joint *= bags.counts / joint.sum(axis=0)
-        expected = bags.per_document(joint)
-        shares = expected / expected.sum(axis=0)
-        np.multiply(shares.repeat(lengths, axis=1), bags.likelihoods, out=joint)
-    return shares, bags.per_document(bags.counts * np.log(joint.sum(axis=0)))
-
-
-def select_languages(bags: Bags, penalty: float) -> np.ndarray:
+    n_languages, n_docs = len(bags.likelihoods), len(bags.offsets) - 1
+    shares = np.full((n_languages, n_docs), 1 / n_languages)
+    moving, own = np.arange(n_docs if n_languages > 1 else 0), bags
+    while len(moving):
+        joint = own.joint(shares[:, moving])
+        expected = own.per_document(joint * (own.counts / joint.sum(axis=0)))
+        updated = expected / expected.sum(axis=0)
+        moved = np.abs(updated - shares[:, moving]).max(axis=0) >= tolerance
+        shares[:, moving] = updated
+        if not moved.all():
+            moving, own = moving[moved], own.restricted(np.flatnonzero(moved))
+    return shares, bags.per_document(bags.counts * np.log(bags.joint(shares).sum(axis=0)))
+
+
+def select_languages(bags: Bags, penalty: float, tolerance: float) -> np.ndarray:
     """The shares within each document's selected languages; the others have 0."""
-    ranking = np.argsort(-estimate_shares(bags)[0], axis=0, kind="stable")
+    ranking = np.argsort(-estimate_shares(bags, tolerance)[0], axis=0, kind="stable")
     price = penalty * np.log1p(bags.per_document(bags.counts))
     selected, best = np.zeros(ranking.shape), np.full(len(price), -np.inf)
     growing = np.arange(len(price))
     for size in range(1, len(ranking) + 1):
-        shares, likelihood = estimate_shares(bags.restricted(growing, ranking[:size, growing]))
+        tried = bags.restricted(growing, ranking[:size, growing])
+        shares, likelihood = estimate_shares(tried, tolerance)
         penalised = likelihood - size * price[growing]
         better = penalised > best[growing]
         growing = growing[better]
@@ -140,7 +184,7 @@ def select_languages(bags: Bags, penalty: float) -> np.ndarray:
     return selected
 
 
-def _letter_ngrams(vocabulary: pa.Array, n_buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def _letter_ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of the n-grams around each letter, one row per order, and each word's offset."""
     points, offsets = arrays.code_points(pc.utf8_lower(vocabulary))
     alphabet = pa.array(points).dictionary_encode()
@@ -157,7 +201,7 @@ def _letter_ngrams(vocabulary: pa.Array, n_buckets: int) -> tuple[np.ndarray, np
     buckets = np.empty((len(ORDERS), len(letters)), np.int32)
     for row, order in zip(buckets, ORDERS):
         hashes = arrays.window_hashes(spaced, order).take(letters - order // 2)
-        row[:] = ((hashes >> np.uint64(32)) + np.uint64(order)) & np.uint64(n_buckets - 1)
+        row[:] = ((hashes >> np.uint64(32)) + np.uint64(order)) & np.uint64(N_BUCKETS - 1)
     return buckets, arrays.offsets_of(is_letter)[offsets]
 
 
@@ -174,7 +218,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in arrays.blocks(batches):
         for language in pc.unique(block["lang"]).to_pylist():
             words = arrays.split_words(block["text"].filter(pc.equal(block["lang"], language)))
-            buckets, offsets = _letter_ngrams(words.vocabulary, N_BUCKETS)
+            buckets, offsets = _letter_ngrams(words.vocabulary)
             weights = np.bincount(words.codes).astype(float).repeat(np.diff(offsets))
             counts = sum(np.bincount(row, weights, N_BUCKETS) for row in buckets)
             totals[language] = totals.get(language, 0) + counts
@@ -183,32 +227,51 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from flush()
 
 
-def _bags(model: LanguageModel, texts: pa.Array) -> tuple[Bags, np.ndarray]:
-    """The bags of the texts that have a letter, and which texts those are."""
-    words = arrays.split_words(texts)
-    buckets, offsets = _letter_ngrams(words.vocabulary, model.log_probs.shape[1])
+def _evidence(page: _Page, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text and distinct word with a letter: log likelihoods and count; and each text's offset.
+
+    The languages are those of the block's ``evidence``, which lists words by their first place in
+    the text, and then those of the page.
+    """
+    words = arrays.split_words(block["text"])
+    buckets, offsets = _letter_ngrams(words.vocabulary)
     has_letter = np.diff(offsets) > 0
-    evidence = np.zeros((len(model.languages), len(has_letter)))
-    for row, log_probs in zip(evidence, model.log_probs):
+    evidence = np.zeros((len(page.offsets) - 1, len(has_letter)))
+    for row, (start, end) in zip(evidence, pairwise(page.offsets)):
+        log_probs = np.full(N_BUCKETS, np.log(_SMOOTHING / N_BUCKETS), np.float32)
+        log_probs[page.buckets[start:end]] = page.log_probs[start:end]
         # The orders describe the same letter, so they are averaged, not added.
         per_letter = log_probs.take(buckets).mean(axis=0)
         row[has_letter] = np.add.reduceat(per_letter, offsets[:-1][has_letter], dtype=float)
-    relative = evidence - evidence.max(axis=0, initial=-np.inf)
-    likelihoods = np.exp(np.maximum(relative, -_MAX_EVIDENCE))
 
     pairs = arrays.owners(words.offsets).astype(np.int64) << 32 | words.codes
-    pairs, counts = np.unique(pairs[has_letter[words.codes]], return_counts=True)
-    bag_offsets = arrays.run_offsets(pairs >> 32)
-    bags = Bags(likelihoods.take(pairs & 0xFFFFFFFF, axis=1), counts.astype(float), bag_offsets)
-    return bags, pairs[bag_offsets[:-1]] >> 32
-
-
-def _identify(model: LanguageModel, penalty: float, block: pa.RecordBatch) -> pa.RecordBatch:
-    names = pa.array([UNDETERMINED, *model.languages])
+    distinct = pa.array(pairs[has_letter[words.codes]]).dictionary_encode()
+    pairs, counts = distinct.dictionary.to_numpy(), np.bincount(distinct.indices.to_numpy())
+    evidence = evidence.take(pairs & 0xFFFFFFFF, axis=1)
+    if len(earlier := arrays.flat_bytes(block["evidence"])[0]):
+        evidence = np.vstack([earlier.view(float).reshape(len(pairs), -1).T, evidence])
+    return evidence, counts, (pairs >> 32).searchsorted(np.arange(len(block) + 1))
+
+
+def _weigh(page: _Page, block: pa.RecordBatch) -> pa.RecordBatch:
+    evidence, _, offsets = _evidence(page, block)
+    # What lies below the limit now will do so in the end, and equal values take little room.
+    evidence = np.maximum(evidence, evidence.max(axis=0) - _MAX_EVIDENCE)
+    packed = arrays.binary_array(evidence.T.ravel(), offsets * len(evidence))
+    return block.drop_columns("evidence").append_column("evidence", packed)
+
+
+def _identify(
+    languages: list[str], penalty: float, tolerance: float, page: _Page, block: pa.RecordBatch
+) -> pa.RecordBatch:
+    names = pa.array([UNDETERMINED, *languages])
     shares = np.zeros((len(block), len(names)))
-    bags, rows = _bags(model, block["text"])
-    if len(rows) and model.languages:
-        shares[rows, 1:] = select_languages(bags, penalty).T
+    evidence, counts, offsets = _evidence(page, block)
+    if evidence.size:
+        highest = evidence.max(axis=0)
+        likelihoods = np.exp(np.maximum(evidence, highest - _MAX_EVIDENCE) - highest)
+        bags = Bags(likelihoods, counts.astype(float), np.unique(offsets))
+        shares[np.diff(offsets) > 0, 1:] = select_languages(bags, penalty, tolerance).T
     ranking = np.argsort(-shares, axis=1, kind="stable")
     shares = np.take_along_axis(shares, ranking, axis=1)
     present = shares > 0

@@ -1,11 +1,18 @@
-"""Language mixtures against known proportions and a grid search, and by held-out accuracy."""
+"""Language mixtures against known proportions and plain Python, and by held-out accuracy."""
 
+import math
 import random
+import unicodedata
+import zlib
+from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
+import regex
 
-from starsift.llm import languages, queries
+from starsift.llm import arrays, languages, queries
+from tests.helpers import assert_same_rows
 from tests.llm.corpora import by_id, documents_frame, numbered
 
 # Three made-up languages, two of them in one script.
@@ -17,6 +24,62 @@ def words(language, n, seed=0):
     return " ".join("".join(rng.choices(ALPHABETS[language], k=6)) for _ in range(n))
 
 
+@cache
+def bucket(gram):
+    symbols = [arrays.scramble(np.uint64([ord(c)]))[0] if c != " " else 0 for c in gram]
+    return ((int(arrays.window_hashes(np.uint64(symbols), len(gram))[0]) >> 32) + len(gram)) % 2**18
+
+
+@cache
+def buckets(word):
+    """The n-grams of one to four characters around each letter."""
+    kept = "".join(c if unicodedata.category(c)[0] in "LM" else " " for c in word.lower())
+    spaced = f"  {kept}  "
+    letters = [at for at, c in enumerate(spaced) if c.isalpha()]
+    return [bucket(spaced[at - n // 2 :][:n]) for at in letters for n in (1, 2, 3, 4)]
+
+
+def bag(text):
+    return Counter(filter(buckets, regex.findall(r"[^\x20\x09-\x0D]+", text or "")))
+
+
+def plain_identifier(training):
+    counts = defaultdict(Counter)
+    for _, text, language, _ in training:
+        for word in bag(text).elements():
+            counts[language].update(buckets(word))
+    names, totals = sorted(counts), {name: own.total() for name, own in counts.items()}
+
+    @cache
+    def log_probs(bucket):
+        return [math.log(0.99 * counts[own][bucket] / totals[own] + 0.01 / 2**18) for own in names]
+
+    @cache
+    def likelihoods(word):
+        logs = np.sum([log_probs(own) for own in buckets(word)], axis=0) / 4
+        return np.exp(np.maximum(logs - logs.max(), -10))
+
+    def fit(table, weights):
+        shares, before = np.full(table.shape[1], 1 / table.shape[1]), 0
+        while np.abs(shares - before).max() >= 1e-6:
+            shares, before = shares * (weights / (table @ shares) @ table) / weights.sum(), shares
+        return shares, weights @ np.log(table @ shares)
+
+    def mixture(text):
+        if not (own := bag(text)):
+            return []
+        table, weights = np.array([likelihoods(word) for word in own]), np.array([*own.values()])
+        ranking, best = np.argsort(-fit(table, weights)[0], kind="stable"), -math.inf
+        for size in range(1, len(names) + 1):
+            shares, likelihood = fit(table[:, ranking[:size]], weights)
+            if (penalised := likelihood - 2 * size * math.log(1 + own.total())) <= best:
+                break
+            best, chosen = penalised, [(names[n], share) for n, share in zip(ranking, shares)]
+        return sorted(chosen, key=lambda entry: (-entry[1], entry[0]))
+
+    return mixture
+
+
 def training_frame(spark):
     rows = [(n, words(language, 3_000, 1), language, None) for n, language in enumerate(ALPHABETS)]
     return documents_frame(
@@ -58,13 +121,21 @@ def test_proportions_are_recovered_and_stray_words_add_no_language(spark, model)
     assert {len(row.mixture) for row in strict} == {1}
 
 
-def test_a_model_is_merged_down_to_its_size_limit(spark, monkeypatch):
-    monkeypatch.setattr(languages, "MAX_MODEL_CELLS", 15_000)
-    small = languages.fit_languages(training_frame(spark))
-    docs = documents_frame(spark, numbered(words(language, 30) for language in ALPHABETS))
-    assert small.log_probs.shape == (3, 4_096)
-    rows = sorted(languages.identify_languages(docs, small).collect())
-    assert [row.lang_pred for row in rows] == [*ALPHABETS]
+def test_a_model_of_200_languages_is_the_same_in_pages(spark, monkeypatch):
+    def made_up(language, n_words, seed):
+        rng, alphabet = random.Random(seed), [chr(0x4E00 + 3 * language + n) for n in range(8)]
+        return " ".join("".join(rng.choices(alphabet, k=4)) for _ in range(n_words))
+
+    training = [(n, made_up(n, 60, 0), f"l{n:03}", None) for n in range(200)]
+    texts = [f"{made_up(n, 30, 1)} 7 {made_up(199 - n, 10, 2)}" for n in range(0, 200, 23)]
+    docs = documents_frame(spark, numbered([*texts, None, "7"]))
+    model = languages.fit_languages(documents_frame(spark, training))
+    whole, mixture = by_id(languages.identify_languages(docs, model)), plain_identifier(training)
+    for doc_id, text in enumerate(texts):
+        expected = [(name, pytest.approx(share, abs=1e-4)) for name, share in mixture(text)]
+        assert whole[doc_id].mixture == expected and len(expected) > 1
+    monkeypatch.setattr(languages, "MAX_PAGE_ENTRIES", sum(model.n_entries) // 3)
+    assert_same_rows(languages.identify_languages(docs.repartition(2), model), whole.values())
 
 
 def test_texts_without_letters_are_undetermined(odd, odd_docs):
@@ -88,3 +159,9 @@ def test_held_out_documents_of_the_corpus(spark, folder, corpus):
     ]
     assert len(rows) == len(corpus) and 0.25 < len(hits) / len(corpus) < 0.4
     assert np.mean(hits) >= 0.99 and all(0 < row.score <= 1 for row in rows.values())
+
+    held_out = {doc_id for doc_id in rows if zlib.crc32(str(doc_id).encode()) % 3 == 1}
+    mixture = plain_identifier([row for row in corpus if row[0] not in held_out])
+    for doc_id, text, *_ in corpus:
+        expected = [(name, pytest.approx(share, abs=1e-4)) for name, share in mixture(text)]
+        assert rows[doc_id] == (doc_id, doc_id in held_out, *expected[0], expected)

@@ -1,12 +1,15 @@
 """Approximate nearest neighbours by inner product, from one small-world graph per shard.
 
-Rows are dealt to shards of bounded size by a hash of their id, so a common vector is spread like
-any other. An index is a table with one ``SHARD`` row of flat arrays per graph, and is saved and
-loaded like any table. Every block of queries visits every shard, and the shards' best rows are
-merged.
+Rows fall into cells of similar direction (``cells``). A cell is one shard, or several by a hash of
+the id if it is too large, so a common vector is spread like any other. An index is a table with one
+``SHARD`` row of flat arrays per graph, and is saved and loaded like any table.
+
+A query visits the shards of its best cells, and their best rows are merged. How many cells it takes
+is measured on a few queries: vectors in clusters need few, and evenly spread ones nearly all.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -17,64 +20,181 @@ from pyspark.sql import functions as F
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import is_finite
 from starsift.llm.arrays import flat_values, list_array, offsets_of, ranges, scramble
+from starsift.llm.cells import Cells, by_width, cells_for
 from starsift.llm.hnsw import NO_NODE, Graph
 from starsift.llm.rows import identified
 from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import top_per_group
-from starsift.plans.tasks import ship_with_tasks
+from starsift.plans.tasks import MAX_TASKS, ship_with_tasks
 
 ship_with_tasks(__name__)
 
 SHARD = (
-    "width int, shard int, degree int, vectors array<double>, neighbours array<int>, "
-    "ids array<bigint>, id_offsets array<int>"
+    "width int, cell int, shard int, degree int, centre array<double>, vectors array<double>, "
+    "neighbours array<int>, ids array<bigint>, id_offsets array<int>"
 )
-QUERY_BLOCK_ROWS = 5_000
-# However wide the vectors, a shard or a block of queries holds about this many numbers at most.
-MAX_GROUP_CELLS = 4_000_000
-_SCORED_CELLS = 2_000_000
+# A graph is copied to a further task only for every this many queries that visit it.
+QUERY_BLOCK_ROWS = 50_000
+# However wide the vectors, a shard, a block of queries or a sample holds about this many numbers.
+MAX_GROUP_NUMBERS = 4_000_000
+MIN_PROBES = 4
+# Cells come out uneven, so they are planned to fill this share of a shard.
+_PLANNED_FILL = 0.9
+_SAMPLED_PER_CELL = 10
+_SCORED_NUMBERS = 2_000_000
 
 
 def build_index(
-    embeddings: DataFrame, degree: int = 16, beam: int = 64, shard_rows: int = 10_000
+    embeddings: DataFrame,
+    degree: int = 16,
+    beam: int = 64,
+    shard_rows: int = 10_000,
+    sample_rows: int = 50_000,
 ) -> DataFrame:
     """Index every usable ``vec_id, embedding`` row; ``beam`` nodes compete for a node's links.
 
+    The cells' centres come from a sample of at most ``sample_rows`` rows, ten or more per cell.
+
     Vectors that are null, empty or zero, or hold a null or non-finite number, take no part. Each
     length of vector has its own shards. Equal vectors of a shard are one node with several ids.
-    Rows without an id are left out, a repeated id counts once, and other columns are ignored.
+    Rows without an id are left out, a repeated id counts once, and other columns are ignored. An
+    empty table gives an empty index.
     """
     require_at_least(2, degree=degree)
-    require_at_least(1, beam=beam, shard_rows=shard_rows)
-    dealt, _, n_shards = _deal(_usable(embeddings), "shard", shard_rows)
-
-    def build_shard(rows: pa.Table) -> pa.Table:
-        return _build_shard(rows, degree, beam)
-
-    shards = dealt.repartitionById(n_shards, "shard").groupBy("width", "shard")
-    return materialize(shards.applyInArrow(build_shard, SHARD))
+    require_at_least(1, beam=beam, shard_rows=shard_rows, sample_rows=sample_rows)
+    rows = _usable(embeddings)
+    shared = rows.sparkSession.sparkContext.broadcast(_fit_cells(rows, shard_rows, sample_rows))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for width, own, vectors in by_width(batch):
+                cell = cells_for(shared.value, width).nearest(vectors)
+                yield own.append_column("cell", pa.array(cell, pa.int32()))
+
+    def build_shard(own: pa.Table) -> pa.Table:
+        cells = shared.value.get(own["width"][0].as_py())
+        centre = Cells(*cells).centres[own["cell"][0].as_py()] if cells else np.zeros(0)
+        return _build_shard(own, centre, degree, beam)
+
+    placed = materialize(rows.mapInArrow(place, f"{rows.schema.toDDL()}, cell int"))
+    dealt, _, n_shards = _deal(placed, "shard", shard_rows)
+    # Hashing would leave some tasks with several graphs to build and others with none.
+    task = (F.col("width") + F.col("cell") + F.col("shard")) % n_shards
+    shards = dealt.withColumn("task", task).repartitionById(n_shards, "task")
+    return materialize(
+        shards.groupBy("task", "width", "cell", "shard").applyInArrow(build_shard, SHARD)
+    )
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int = 20, beam: int = 128) -> DataFrame:
+def search_index(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    beam: int = 128,
+    coverage: float = 0.98,
+    sample_queries: int = 300,
+) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest rows found for each usable query.
 
-    A wider ``beam`` finds more of the true ones. A query meets the vectors of its own length, but
-    not the row with its own id. Scores are inner products in double precision, and ties go to the
-    smaller id. With fewer than ``k`` candidates all are returned, and with none, no row.
+    All queries visit as many cells as it takes to hold the share ``coverage`` of the true nearest
+    rows of ``sample_queries`` of them, and with a ``coverage`` of 1 every cell. Within a shard, a
+    wider ``beam`` finds more of the true ones.
+
+    A query meets the vectors of its own length, but not the row with its own id. Scores are inner
+    products in double precision, and ties go to the smaller id. With fewer than ``k`` candidates
+    all are returned, and with none, no row.
     """
-    require_at_least(1, k=k)
-    return _merged(index, queries, k, partial(Graph.search, beam=max(beam, k + 1)))
+    require_at_least(1, k=k, sample_queries=sample_queries)
+    if not 0 < coverage <= 1:
+        raise ValueError(f"coverage must be above 0 and at most 1, got {coverage}")
+    search = _Search(index, queries, k)
+    n_probes = search.probes_for(coverage, sample_queries)
+    return search.merged(n_probes, partial(Graph.search, beam=max(beam, k + 1)))
 
 
 def measure_recall(index: DataFrame, queries: DataFrame, found: DataFrame, k: int = 20) -> float:
     """The share of the queries' true ``k`` nearest rows that is in ``found``, by a full scan."""
-    truth = _merged(index, queries, k, _every_node)
+    search = _Search(index, queries, k)
+    truth = search.merged(search.most_cells, _every_node)
     hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit"))
     matched = truth.join(hits, ["query_id", "vec_id"], "left")
     return matched.agg(F.coalesce(F.avg(F.coalesce("hit", F.lit(0.0))), F.lit(1.0))).first()[0]
 
 
+class _Search:
+    """Queries against an index. Equal queries search once, for ``k + 1`` rows with their own."""
+
+    def __init__(self, index: DataFrame, queries: DataFrame, k: int):
+        self._index, self._k, self._asked = index, k, _usable(queries)
+        distinct = self._asked.groupBy("width", "vector").agg(F.min("vec_id").alias("vec_id"))
+        self._distinct = materialize(distinct)
+        self._cells = _stored_cells(index)
+        self._context = index.sparkSession.sparkContext
+        self.most_cells = max((len(centres) for centres, _ in self._cells.values()), default=1)
+
+    def probes_for(self, coverage: float, sample_queries: int) -> int:
+        """How many cells hold that share of a sample's nearest rows, by one scan of the index."""
+        if coverage == 1 or self.most_cells <= MIN_PROBES:
+            return self.most_cells
+        sample, n_best = _sample(self._distinct, sample_queries)[0], self._k + 1
+        shared = self._context.broadcast(sample)
+        scored = self._index.select("width", "cell", "vectors").mapInArrow(
+            lambda shards: _scan_shards(shards, shared.value, n_best),
+            "width int, cell int, query int, score double",
+        )
+        best = top_per_group(scored, ["width", "query"], [F.desc("score"), "cell"], n_best)
+        best, needed = best.toArrow(), [MIN_PROBES]
+        for width, queries in sample.items():
+            own = best.filter(best["width"].to_numpy() == width)
+            turns = np.argsort(np.vstack(list(cells_for(self._cells, width).rankings(queries))))
+            needed.extend(turns[own["query"].to_numpy(), own["cell"].to_numpy()] + 1)
+        return max(math.ceil(np.quantile(needed, coverage)), MIN_PROBES)
+
+    def merged(self, n_probes: int, find: Callable) -> DataFrame:
+        """The best rows that ``find`` gives in the shards of each query's ``n_probes`` cells."""
+        index, k, keys = self._index, self._k, ["width", "cell"]
+
+        def each_group(name: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)).alias(name)
+
+        def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
+            return _search_shard(shard, block, k, find)
+
+        asked, block_counts, _ = _deal(self._routed(n_probes), "block", QUERY_BLOCK_ROWS)
+        shard_counts = materialize(index.groupBy(keys).agg((F.max("shard") + 1).alias("n_groups")))
+        shards = lookup(index, block_counts, keys).select(*index.columns, each_group("block"))
+        visits = lookup(asked, shard_counts, keys).select(*asked.columns, each_group("shard"))
+        hits = (
+            shards.groupBy(*keys, "shard", "block")
+            .cogroup(visits.groupBy(*keys, "shard", "block"))
+            .applyInArrow(search_shard, "searcher bigint, vec_id bigint, score double")
+        )
+        nearest_first = [F.desc("score"), "vec_id"]
+        found = materialize(top_per_group(hits, ["searcher"], nearest_first, k + 1))
+        searchers = self._distinct.selectExpr("vector", "vec_id AS searcher")
+        queries = lookup(self._asked.withColumnRenamed("vec_id", "query_id"), searchers, "vector")
+        others = lookup(queries.drop("vector"), found, "searcher").where("query_id != vec_id")
+        best = top_per_group(others, ["query_id"], nearest_first, k, "rank")
+        return best.select("query_id", "rank", "vec_id", "score")
+
+    def _routed(self, n_probes: int) -> DataFrame:
+        """A row per distinct query and ``cell`` that it visits."""
+        shared, min_rows = self._context.broadcast(self._cells), self._k + 1
+
+        def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for width, own, queries in by_width(batch):
+                    cells = cells_for(shared.value, width)
+                    visited, counts = cells.route(queries, n_probes, min_rows)
+                    lists = list_array(visited.astype(np.int32), offsets_of(counts))
+                    yield own.append_column("cell", lists)
+
+        schema = f"{self._distinct.schema.toDDL()}, cell array<int>"
+        routed = materialize(self._distinct.mapInArrow(route, schema))
+        return routed.withColumn("cell", F.explode("cell"))
+
+
 def _usable(embeddings: DataFrame) -> DataFrame:
     rows = identified(
         embeddings, "vec_id", F.col("embedding").cast("array<double>").alias("vector")
@@ -83,40 +203,68 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(sound).withColumn("width", F.size("vector"))
 
 
+def _sample(rows: DataFrame, at_most: int) -> tuple[dict[int, np.ndarray], float]:
+    """A matrix of shuffled vectors per width, and how many rows each vector stands for."""
+    n_rows, widest = rows.agg(F.count("*"), F.max("width")).first()
+    size = max(min(at_most, n_rows, MAX_GROUP_NUMBERS // (widest or 1)), 1)
+    draw = F.xxhash64(F.lit("sample"), "vec_id")
+    drawn = rows.where(draw % max(n_rows // size, 1) == 0).orderBy(draw).limit(size).toArrow()
+    return {width: vectors for width, _, vectors in by_width(drawn)}, n_rows / max(len(drawn), 1)
+
+
+def _fit_cells(rows: DataFrame, shard_rows: int, sample_rows: int) -> dict[int, tuple]:
+    """The ``Cells`` of each width that needs more than one."""
+    (sample, weight), fitted = _sample(rows, sample_rows), {}
+    for width, vectors in sample.items():
+        planned = _PLANNED_FILL * min(shard_rows, MAX_GROUP_NUMBERS / width)
+        n_cells = min(math.ceil(len(vectors) * weight / planned), len(vectors) // _SAMPLED_PER_CELL)
+        if n_cells > 1:
+            fitted[width] = tuple(Cells.fit(vectors, n_cells))
+    return fitted
+
+
+def _stored_cells(index: DataFrame) -> dict[int, tuple]:
+    """The ``Cells`` of an index, which are fewer than the sample that they were fitted to."""
+    centred = index.where(F.size("centre") > 0).withColumnRenamed("centre", "vector")
+    listed, found = centred.groupBy("width", "cell", "vector"), {}
+    for width, own, vectors in by_width(listed.agg(F.sum(F.size("ids")).alias("n")).toArrow()):
+        numbers = own["cell"].to_numpy()
+        centres, n_rows = np.zeros((numbers.max() + 1, width)), np.zeros(numbers.max() + 1)
+        centres[numbers], n_rows[numbers] = vectors, own["n"]
+        found[width] = centres, n_rows
+    return found
+
+
 def _deal(rows: DataFrame, name: str, group_rows: int) -> tuple[DataFrame, DataFrame, int]:
-    """The rows with their group ``name``, ``n_groups`` per width, and the most that a width has."""
-    capacity = F.least(F.lit(group_rows), MAX_GROUP_CELLS / F.col("width"))
+    """The rows with their group ``name`` in a cell, ``n_groups`` per cell, and tasks for them."""
+    keys = ["width", "cell"]
+    capacity = F.least(F.lit(group_rows), MAX_GROUP_NUMBERS / F.col("width"))
     counts, stats = measure(
-        rows.groupBy("width").agg(F.ceil(F.count("*") / capacity).cast("int").alias("n_groups")),
-        most=F.max("n_groups"),
+        rows.groupBy(keys).agg(F.ceil(F.count("*") / capacity).cast("int").alias("n_groups")),
+        total=F.sum("n_groups"),
     )
     group = F.pmod(F.xxhash64("vec_id"), "n_groups").cast("int")
-    dealt = lookup(rows, counts, "width").select(*rows.columns, group.alias(name))
-    return dealt, counts, stats["most"] or 1
-
-
-def _merged(index: DataFrame, queries: DataFrame, k: int, find: Callable) -> DataFrame:
-    def each_group(name: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col("n_groups") - 1)).alias(name)
-
-    def search_shard(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(shard, block, k, find)
-
-    asked, block_counts, _ = _deal(_usable(queries), "block", QUERY_BLOCK_ROWS)
-    shard_counts = materialize(index.groupBy("width").agg((F.max("shard") + 1).alias("n_groups")))
-    shards = lookup(index, block_counts, "width").select(*index.columns, each_group("block"))
-    visits = lookup(asked, shard_counts, "width").select(*asked.columns, each_group("shard"))
-    keys = ["width", "shard", "block"]
-    hits = (
-        shards.groupBy(*keys)
-        .cogroup(visits.groupBy(*keys))
-        .applyInArrow(search_shard, "query_id bigint, vec_id bigint, score double")
-    )
-    best = top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
-
-
-def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
+    dealt = lookup(rows, counts, keys).select(*rows.columns, group.alias(name))
+    return dealt, counts, min(stats["total"] or 1, MAX_TASKS)
+
+
+def _scan_shards(
+    batches: Iterator[pa.RecordBatch], sample: dict[int, np.ndarray], n_best: int
+) -> Iterator[pa.RecordBatch]:
+    """Per shard and sampled query, the ``n_best`` scores over all nodes."""
+    for batch in batches:
+        for width, cell, vectors in zip(*batch.columns):
+            if (queries := sample.get(width.as_py())) is not None:
+                nodes = vectors.values.to_numpy().reshape(-1, queries.shape[1])
+                best = np.sort(queries @ nodes.T)[:, -n_best:]
+                asking = np.arange(len(queries), dtype=np.int32).repeat(best.shape[1])
+                keys = [pa.repeat(key, best.size) for key in (width, cell)]
+                yield pa.record_batch(
+                    [*keys, asking, best.ravel()], ["width", "cell", "query", "score"]
+                )
+
+
+def _build_shard(rows: pa.Table, centre: np.ndarray, degree: int, beam: int) -> pa.Table:
     rows = rows.sort_by("vec_id")
     ids, matrix = rows["vec_id"].to_numpy(), flat_values(rows["vector"]).reshape(len(rows), -1)
     _, firsts, equal_to = np.unique(matrix, axis=0, return_index=True, return_inverse=True)
@@ -124,20 +272,22 @@ def _build_shard(rows: pa.Table, degree: int, beam: int) -> pa.Table:
     node_of = np.argsort(shuffled)[equal_to.ravel()]
     graph = Graph.build(matrix[firsts[shuffled]], degree, beam)
     arrays = {
+        "centre": centre,
         "vectors": graph.vectors.ravel(),
         "neighbours": graph.flat_neighbours(),
         "ids": ids[np.argsort(node_of, kind="stable")],
         "id_offsets": offsets_of(np.bincount(node_of)).astype(np.int32),
     }
     return pa.table(
-        {"width": rows["width"][:1], "shard": rows["shard"][:1], "degree": np.int32([degree])}
+        {name: rows[name][:1] for name in ("width", "cell", "shard")}
+        | {"degree": np.int32([degree])}
         | {name: list_array(values, [0, len(values)]) for name, values in arrays.items()}
     )
 
 
 def _search_shard(shard: pa.Table, block: pa.Table, k: int, find: Callable) -> pa.Table:
     """The rows of the ``k + 1`` best nodes, since a query's own row may be among them."""
-    names = ["query_id", "vec_id", "score"]
+    names = ["searcher", "vec_id", "score"]
     if not len(shard) or not len(block):
         return pa.table([np.int64([]), np.int64([]), np.float64([])], names)
     queries = flat_values(block["vector"]).reshape(len(block), -1)
@@ -149,14 +299,13 @@ def _search_shard(shard: pa.Table, block: pa.Table, k: int, find: Callable) -> p
     n_rows = np.where(nodes == NO_NODE, 0, np.minimum(np.diff(offsets)[nodes], k + 1)).ravel()
     query_ids = block["vec_id"].to_numpy().repeat(nodes.shape[1]).repeat(n_rows)
     found_ids = ids[ranges(offsets[nodes.ravel()], n_rows)]
-    hits = pa.table([query_ids, found_ids, scores.ravel().repeat(n_rows)], names)
-    return hits.filter(query_ids != found_ids)
+    return pa.table([query_ids, found_ids, scores.ravel().repeat(n_rows)], names)
 
 
 def _best_nodes(
     vectors: np.ndarray, first_ids: np.ndarray, queries: np.ndarray, nodes: np.ndarray, n: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    step = _SCORED_CELLS // (nodes.shape[1] * vectors.shape[1]) + 1
+    step = _SCORED_NUMBERS // (nodes.shape[1] * vectors.shape[1]) + 1
     best_nodes, best_scores = [], []
     for start in range(0, len(queries), step):
         some = nodes[start : start + step]

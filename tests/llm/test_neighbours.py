@@ -58,13 +58,33 @@ def test_shards_and_blocks_merge_and_recall_is_measured(spark, at_scale, monkeyp
     table = frame(spark, rows, EMBEDDINGS)
     index, asked = neighbours.build_index(table, 4, shard_rows=500), table.where("vec_id % 25 = 0")
     expected = true_neighbours(rows, range(0, 1_500, 25), 5)
-    assert index.count() == 3
+    shards = [row.ids for row in index.select("ids").collect()]
+    assert len(shards) == 4 and sorted(sum(shards, [])) == list(range(1_500))
     assert_same_rows(neighbours.search_index(index, asked, k=5, beam=600), expected)
     hasty = neighbours.search_index(index, asked, k=5, beam=1)
     share = neighbours.measure_recall(index, asked, hasty, k=5)
     assert share == pytest.approx(recall(hasty.collect(), expected)) and share < 1
 
 
+def test_queries_visit_few_cells_if_vectors_cluster_and_many_if_not(spark, monkeypatch):
+    visits, routed = [], neighbours._Search._routed
+
+    def counting(search, n_probes):
+        visits.append((rows := routed(search, n_probes)).count())
+        return rows
+
+    monkeypatch.setattr(neighbours._Search, "_routed", counting)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 20)
+    for shape, n in (("clusters", 1_000), ("clusters", 4_000), ("sphere", 1_000)):
+        rows = list(enumerate(sample_vectors(shape, n).tolist()))
+        table = frame(spark, rows, EMBEDDINGS)
+        index = neighbours.build_index(table, shard_rows=150)
+        found = neighbours.search_index(index, table.where("vec_id % 20 = 0"), k=10).collect()
+        assert recall(found, true_neighbours(rows, range(0, n, 20), 10)) >= 0.97
+    assert visits[:2] == [50 * neighbours.MIN_PROBES, 200 * neighbours.MIN_PROBES]
+    assert visits[2] >= 50 * 7
+
+
 def test_ties_go_to_smaller_ids_and_odd_vectors_take_no_part(spark):
     rng = np.random.default_rng(0)
     usable = [

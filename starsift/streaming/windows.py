@@ -5,8 +5,6 @@ changes it. By default no row is too late. With ``lateness``, such as ``"1 hour"
 are closed and their state is freed, and rows for them are ignored.
 """
 
-import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,14 +153,9 @@ def _rows_per_window_and_user(events: DataFrame, seconds: int, slide: int) -> Da
 
     Unlike ``dropDuplicates``, an aggregation combines a hot user's rows before the shuffle.
     """
-
-    @F.arrow_udf("bigint")
-    def delivery_number(times: pa.Array) -> pa.Array:
-        number = TaskContext.get().getLocalProperty("streaming.sql.batchId")
-        return pa.repeat(int(number), len(times))
-
+    # In a stream, the current time is that of the delivery, and the same again when it is repeated.
     return (
-        events.withColumn("delivered", delivery_number("ts"))
+        events.withColumn("delivered", F.unix_millis(F.current_timestamp()))
         .groupBy(sliding_window(seconds, slide), "user_id")
         .agg(
             F.count("*").alias("n_rows"),

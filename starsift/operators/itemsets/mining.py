@@ -39,16 +39,9 @@ def frequent_items(baskets: DataFrame, support: int) -> DataFrame:
     return counts.where(F.col("support") >= support)
 
 
-def frequent_pairs(
-    baskets: DataFrame, support: int, scope: Sequence[str] = (), added: DataFrame | None = None
-) -> DataFrame:
-    """``item_a < item_b, support`` of stored baskets, within each value of the ``scope`` columns.
-
-    With ``added``, some of the baskets' rows, pairs that those rows do not count for may be left
-    out.
-    """
-    news = None if added is None else _as_links(added, scope)
-    pairs = overlap_pairs(_as_links(baskets, scope), support, scope, news)
+def frequent_pairs(baskets: DataFrame, support: int, scope: Sequence[str] = ()) -> DataFrame:
+    """``item_a < item_b, support`` of stored baskets, within each value of the ``scope``."""
+    pairs = overlap_pairs(_as_links(baskets, scope), support, scope)
     return pairs.toDF(*scope, "item_a", "item_b", "support")
 
 

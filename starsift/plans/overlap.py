@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
-from starsift.plans.checkpoints import materialize, measure, row_count, split_stored
+from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.joins import lookup, lookup_ends
 from starsift.plans.ordering import top_per_group
-from starsift.plans.prefilter import narrowed
 from starsift.plans.tasks import task_count
 
 # Setting an item aside only pays when more nodes than this hold it.
@@ -42,40 +41,34 @@ class Overlaps(NamedTuple):
     pairs: DataFrame
 
 
-def overlap_pairs(
-    links: DataFrame, min_common: int, scope: Sequence[str] = (), added: DataFrame | None = None
-) -> DataFrame:
+def overlap_pairs(links: DataFrame, min_common: int, scope: Sequence[str] = ()) -> DataFrame:
     """All ``src < dst`` with ``n_common >= min_common``, from distinct ``node, item`` rows.
 
     ``links`` is read more than once, so it should be a stored table or a projection of one. Each
-    value of the ``scope`` columns is searched on its own. With ``added``, some of the links, only
-    the links around those are shuffled, and pairs that they do not count for may be left out.
+    value of the ``scope`` columns is searched on its own. If the links have an ``in_focus`` column,
+    only the pairs are sought that include a node for which it is true.
     """
-    pairs = find_overlaps(links, min_common, scope, added).pairs
+    pairs = find_overlaps(links, min_common, scope).pairs
     ends = "a.node", "b.node"
     return pairs.select(
         *scope, F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"), "n_common"
     )
 
 
-def find_overlaps(
-    links: DataFrame, min_common: int, scope: Sequence[str] = (), added: DataFrame | None = None
-) -> Overlaps:
+def find_overlaps(links: DataFrame, min_common: int, scope: Sequence[str] = ()) -> Overlaps:
     """``overlap_pairs`` for callers that also need to know how many items each node has."""
     require_at_least(1, min_common=min_common)
     node_key, item_key = [*scope, "node"], [*scope, "item"]
     if "weight" not in links.columns:
         links = links.withColumn("weight", F.lit(1))
-    if added is None:
-        links = links.withColumn("in_focus", F.lit(True))
-    else:
-        links = _around(links, added, min_common)
+    once = "a.in_focus AND (a.id < b.id OR NOT b.in_focus)"
+    if "in_focus" not in links.columns:
+        links, once = links.withColumn("in_focus", F.lit(True)), "a.id < b.id"
     marked, items = _mark_crowded_items(links, item_key)
     nodes, n_overflow = _describe_nodes(marked, node_key, min_common, items["n_crowded"] > 0)
 
     described = lookup(marked.drop("in_focus"), nodes, node_key, keys_like=links)
     meeting = described.where(F.isnull("crowd") | ~F.array_contains("aside", F.col("crowd")))
-    once = "a.id < b.id" if added is None else "a.in_focus AND (a.id < b.id OR NOT b.in_focus)"
     if n_overflow:
         meeting = materialize(meeting.drop("node"))
         met = tiled_self_join(meeting, item_key, "id").where(once)
@@ -120,37 +113,6 @@ def _meet(left: DataFrame, right: DataFrame, keys: list[str], meetings: float |
     return a.join(b.hint("merge"), keys)
 
 
-def _around(links: DataFrame, added: DataFrame, min_common: int) -> DataFrame:
-    """The links that decide the pairs which ``added`` counts for; its nodes are ``in_focus``.
-
-    A link to a quiet item concerns the few who hold that item. A link to a crowded one concerns
-    only those whom its node also meets after setting its most popular items aside.
-    """
-
-    def within(rows: DataFrame, chosen: DataFrame, column: str) -> DataFrame:
-        keys = materialize(chosen.select(column).distinct())
-        return lookup(narrowed(rows, keys, [column]), keys, column, "left_semi", links)
-
-    def with_crowd_size(rows: DataFrame) -> DataFrame:
-        items = materialize(rows.select("item").distinct())
-        sizes = narrowed(links, items, ["item"]).groupBy("item").count().toDF("item", "crowd_size")
-        return lookup(rows, materialize(sizes.join(items, "item", "left_semi")), "item")
-
-    crowded, near = split_stored(with_crowd_size(added), F.col("crowd_size") > CROWD)
-    if row_count(crowded):
-        held = with_crowd_size(materialize(within(links, crowded, "node")))
-        aside = top_per_group(held, ["node"], [F.desc("crowd_size"), "item"], min_common - 1)
-        near = near.unionByName(held.join(aside, ["node", "item"], "left_anti"))
-    involved = within(links, within(links, near, "item"), "node")
-
-    # Whatever a pair shares, one other than the largest node holds, so its other items stay out.
-    largest = involved.groupBy("node").count().orderBy(F.desc("count"), "node").first()
-    others = involved.where(F.col("node") != largest.node) if largest else involved
-    flags = added.select("node", F.lit(True).alias("in_focus")).distinct()
-    flagged = lookup(within(involved, others, "item"), flags, "node", "left", links)
-    return materialize(flagged.fillna({"in_focus": False}))
-
-
 def _mark_crowded_items(links: DataFrame, item_key: list[str]) -> tuple[DataFrame, dict]:
     """Add the size and a number, ``crowd``, of each crowded item; both are null for the others.
 

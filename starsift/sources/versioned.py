@@ -10,16 +10,20 @@ from bisect import bisect_left
 from collections import Counter, deque
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starsift.plans import skipping
 from starsift.plans.checkpoints import materialize
+from starsift.plans.joins import lookup
 from starsift.plans.prefilter import narrowed
 from starsift.sources import files
 
 # This many versions, or merged runs of versions, are merged into one longer run.
 MERGE_FACTOR = 16
+# A search reads a page of every run, so a table with an index merges sooner.
+INDEX_MERGE_FACTOR = 4
 # A repeated step needs the version before it, and readers may still be busy with older ones.
 KEPT_VERSIONS = 4
 DESCRIPTION = "_table.json"
@@ -84,7 +88,11 @@ class VersionedTable:
 
     def _store(self, df: DataFrame, folder: str) -> None:
         typed = [f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._stored_schema]
-        df.selectExpr(*typed).write.mode("overwrite").options(**self._WRITE_OPTIONS).parquet(folder)
+        writer = self._writer(df.selectExpr(*typed))
+        writer.mode("overwrite").options(**self._WRITE_OPTIONS).parquet(folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _scan(self, folders: list[str]) -> DataFrame:
         rows = self.spark.read.schema(self._stored_schema).parquet(*folders)
@@ -118,16 +126,22 @@ class StateTable(VersionedTable):
 class AppendTable(VersionedTable):
     """A table to which each version adds rows.
 
-    Runs of versions are also kept merged, so a read opens a logarithmic number of folders.
+    Runs of versions are also kept merged, so a read opens a logarithmic number of folders. With an
+    ``index``, the rows that have given values in those columns are found without a scan.
     """
 
+    def __init__(self, spark: SparkSession, path: str, schema: str, index: Sequence[str] = ()):
+        super().__init__(skipping.seeking_session(spark) if index else spark, path, schema)
+        self.index = self._description["index"] = list(index)
+
     def write(self, df: DataFrame, version: int) -> DataFrame:
-        written = super().write(df, version)
+        # Sorting reads its input twice.
+        written = super().write(materialize(df) if self.index else df, version)
         end = version + 1
-        if (length := _run_length(end)) > 1:
+        if (length := self._run_length(end)) > 1:
             folders = [self._folder(version), *self._folders(end - length, version)]
-            merged = self._condense(self._scan(folders)).hint("rebalance")
-            self._store(merged, self._run_folder(end))
+            merged = self._condense(self._scan(folders))
+            self._store(merged if self.index else merged.hint("rebalance"), self._run_folder(end))
         return written
 
     def read(self, before: int | None = None) -> DataFrame:
@@ -135,26 +149,53 @@ class AppendTable(VersionedTable):
 
     def unseen(self, rows: DataFrame, keys: Sequence[str], before: int | None = None) -> DataFrame:
         """The stored ``rows`` whose keys the table lacks. Only likely matches are shuffled."""
-        known = narrowed(self.ever_stored(before), rows, keys).join(rows, list(keys), "left_semi")
+        known = self._near(rows, list(keys), before).join(rows, list(keys), "left_semi")
         return rows.join(known, list(keys), "left_anti")
 
+    def find(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows ever stored under the ``index`` values of ``wanted``, which has each once."""
+        wanted = wanted.select(*self.index)
+        rows = self._near(wanted, self.index, before)
+        return lookup(rows, wanted, self.index, "left_semi").select(*self.columns)
+
     def ever_stored(self, before: int | None = None) -> DataFrame:
         """A plain scan with ``version``; of a keyed table it may also show replaced rows."""
         return self._scan(self._folders(0, self._end(before)))
 
+    def _near(self, wanted: DataFrame, keys: list[str], before: int | None) -> DataFrame:
+        """The rows of ``ever_stored`` that have a wanted key, and few others."""
+        if not (folders := self._folders(0, self._end(before))):
+            return self._scan([])
+        if keys != self.index:
+            return narrowed(self._scan(folders), wanted, keys)
+        schema = StructType(list(self._stored_schema)).add(skipping.KEY_HASH, "long")
+        return skipping.seek(self.spark.read.schema(schema).parquet(*folders), wanted, keys)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        if not self.index:
+            return rows.write
+        return skipping.in_key_order(rows, self.index).write.options(**skipping.WRITE_OPTIONS)
+
     def _condense(self, rows: DataFrame) -> DataFrame:
         return rows
 
+    def _run_length(self, end: int) -> int:
+        """The largest power of the merge factor that divides ``end``."""
+        length, factor = 1, INDEX_MERGE_FACTOR if self.index else MERGE_FACTOR
+        while end % (length * factor) == 0:
+            length *= factor
+        return length
+
     def _run_folder(self, end: int) -> str:
-        return f"{self.path}/merged/{end - _run_length(end):08d}-{end - 1:08d}"
+        return f"{self.path}/merged/{end - self._run_length(end):08d}-{end - 1:08d}"
 
     def _folders(self, start: int, end: int) -> list[str]:
         """The fewest folders that hold the versions in ``range(start, end)``."""
         folders = []
         while end > start:
-            merged = _run_length(end) > 1 and self._is_complete(self._run_folder(end))
+            merged = self._run_length(end) > 1 and self._is_complete(self._run_folder(end))
             folders.append(self._run_folder(end) if merged else self._folder(end - 1))
-            end -= _run_length(end) if merged else 1
+            end -= self._run_length(end) if merged else 1
         return folders
 
 
@@ -164,7 +205,7 @@ class TimedTable(AppendTable):
     Files are sorted by it and have small pages, so Parquet's statistics skip all that is older.
     """
 
-    _WRITE_OPTIONS = AppendTable._WRITE_OPTIONS | {"parquet.page.row.count.limit": "1000"}
+    _WRITE_OPTIONS = AppendTable._WRITE_OPTIONS | skipping.WRITE_OPTIONS
 
     def since(self, second: int, before: int | None = None) -> DataFrame:
         """The rows from ``second`` on."""
@@ -177,14 +218,21 @@ class TimedTable(AppendTable):
 class UpsertTable(AppendTable):
     """A keyed table. A version holds only the rows that it inserts or replaces."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
-        super().__init__(spark, path, schema)
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        index: Sequence[str] = (),
+    ):
+        super().__init__(spark, path, schema, index)
         self.keys = self._description["keys"] = list(keys)
 
     def matching(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
         """The rows whose keys occur in ``wanted``. The others are dropped before any regrouping."""
         key = F.struct(*self.keys)
-        rows = narrowed(self.ever_stored(before), wanted, self.keys).join(
+        rows = self._near(wanted, self.keys, before).join(
             wanted.select(key.alias("_wanted")), key == F.col("_wanted"), "left_semi"
         )
         return self._condense(rows).drop("version")
@@ -265,11 +313,3 @@ class _OwnVersions:
         if len(self.paths) > KEPT_VERSIONS:
             file_system, location = files.resolve(self.spark, self.paths.popleft())
             file_system.delete(location, True)
-
-
-def _run_length(end: int) -> int:
-    """The largest power of ``MERGE_FACTOR`` that divides ``end``."""
-    length = 1
-    while end % (length * MERGE_FACTOR) == 0:
-        length *= MERGE_FACTOR
-    return length

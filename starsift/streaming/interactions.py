@@ -1,7 +1,8 @@
 """Jobs that keep mining results up to date as interactions arrive.
 
 Interactions never expire, so counts only grow. A delivery can only change the pairs that its new
-links form, and only the links around those pairs are shuffled to count them again.
+links form, and only the links around those pairs are read to count them again (``links``). Results
+are indexed as well, so no step scans the history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,15 +10,14 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.operators.graph.components import connected_components
-from starsift.operators.graph.edges import MIN_COMMON, distinct_links
-from starsift.operators.itemsets.baskets import basket_items
-from starsift.operators.itemsets.mining import frequent_items, frequent_pairs
+from starsift.operators.graph.edges import MIN_COMMON
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup, lookup_ends
-from starsift.plans.overlap import overlap_pairs
-from starsift.plans.prefilter import narrowed
 from starsift.sources.versioned import AppendTable, UpsertTable
-from starsift.streaming.feeds import Source, consume, open_source
+from starsift.streaming.feeds import Source, open_source
+from starsift.streaming.links import Delivery, consume_links
+
+_MEMBER = "node string, component string"
 
 
 def track_frequent_pairs(
@@ -25,23 +25,23 @@ def track_frequent_pairs(
 ) -> DataFrame:
     """Keep the businesses, and pairs of businesses, that at least ``support`` users have."""
     require_at_least(1, support=support)
-    baskets = AppendTable(spark, f"{checkpoint}/baskets", "basket string, item string")
+    totals = UpsertTable(
+        spark, f"{checkpoint}/totals", "node string, count bigint", ["node"], index=["node"]
+    )
     supports = UpsertTable(spark, output, "items array<string>, support bigint", keys=["items"])
 
-    def store(rows: DataFrame, version: int) -> None:
-        added = _append_new(baskets, basket_items(rows, "user_id", "business_id"), version)
-        known = baskets.read(before=version + 1)
-        # Counting before the join keeps a hot business's history out of the shuffle.
-        counted = frequent_items(narrowed(known, added, ["item"]), support)
-        singles = materialize(counted.join(added.select("item").distinct(), "item", "left_semi"))
-        pairs = frequent_pairs(known, support, added=lookup(added, singles, "item", "left_semi"))
-        changed = singles.select(F.array("item").alias("items"), "support").union(
-            pairs.select(F.array("item_a", "item_b"), "support")
+    def store(delivery: Delivery, version: int) -> None:
+        gained = delivery.added.groupBy("node").count()
+        earlier = totals.matching(delivery.returning(gained, "node"), before=version)
+        summed = gained.union(earlier).groupBy("node").agg(F.sum("count").alias("count"))
+        singles = totals.write(summed, version).where(F.col("count") >= support)
+        changed = singles.select(F.array("node"), "count").union(
+            delivery.changed_pairs(support).select(F.array("src", "dst"), "n_common")
         )
-        supports.write(changed, version)
+        supports.write(changed.toDF(*supports.columns), version)
 
     feed = open_source(spark, source, "interactions")
-    consume(feed, checkpoint, store, settings={"support": support})
+    consume_links(feed, "business_id", "user_id", checkpoint, store, {"support": support})
     return supports.read()
 
 
@@ -50,18 +50,33 @@ def track_user_groups(
 ) -> DataFrame:
     """Keep the user graph's edges and connected groups; return one row per group."""
     require_at_least(1, min_common=min_common)
-    links = AppendTable(spark, f"{checkpoint}/links", "node string, item string")
-    edges = AppendTable(spark, f"{output}/edges", "src string, dst string")
-    members = UpsertTable(spark, f"{output}/members", "node string, component string", ["node"])
+    edges = AppendTable(spark, f"{output}/edges", "src string, dst string", index=["src", "dst"])
+    members = UpsertTable(spark, f"{output}/members", _MEMBER, ["node"], index=["node"])
+    rosters = AppendTable(spark, f"{checkpoint}/rosters", _MEMBER, index=["component"])
 
-    def store(rows: DataFrame, version: int) -> None:
-        added = _append_new(links, distinct_links(rows), version)
-        found = overlap_pairs(links.read(before=version + 1), min_common, added=added)
-        new_edges = _append_new(edges, found.select("src", "dst"), version)
-        members.write(_regroup(members, new_edges, version), version)
+    def regroup(delivery: Delivery, new_edges: DataFrame, version: int) -> DataFrame:
+        """The users whose group changes. A known group is contracted to the user that names it."""
+        ends = new_edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        known = materialize(members.matching(delivery.returning(ends, "node"), before=version))
+        contracted = lookup_ends(new_edges, known, "left").select(
+            *[F.coalesce(f"{end}_component", end).alias(end) for end in edges.columns]
+        )
+        merged = connected_components(contracted)
+        is_follower = F.col("node") != F.col("component")
+        renamed = merged.where(is_follower).toDF("component", "new_name")
+        # A retired name never returns, so every stored row under a current name is itself current.
+        followers = rosters.find(delivery.returning(renamed, "component"), before=version)
+        moved = lookup(followers.where(is_follower), renamed, "component")
+        return merged.union(moved.select("node", "new_name"))
+
+    def store(delivery: Delivery, version: int) -> None:
+        found = materialize(delivery.changed_pairs(min_common).select(*edges.columns))
+        known = edges.find(delivery.returning(found, *edges.columns), before=version)
+        new_edges = edges.write(found.join(known, edges.columns, "left_anti"), version)
+        rosters.write(members.write(regroup(delivery, new_edges, version), version), version)
 
     feed = open_source(spark, source, "interactions")
-    consume(feed, checkpoint, store, settings={"min_common": min_common})
+    consume_links(feed, "user_id", "business_id", checkpoint, store, {"min_common": min_common})
     started = edges.read().groupBy(F.col("src").alias("node")).count()
     return (
         members.read()
@@ -73,24 +88,3 @@ def track_user_groups(
             F.sum("count").alias("n_edges"),
         )
     )
-
-
-def _append_new(table: AppendTable, distinct_rows: DataFrame, version: int) -> DataFrame:
-    new = table.unseen(materialize(distinct_rows), table.columns, before=version)
-    return table.write(new, version)
-
-
-def _regroup(members: UpsertTable, new_edges: DataFrame, version: int) -> DataFrame:
-    """The users whose group changes. Each known group is contracted to the user that names it."""
-    ends = new_edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    known = materialize(members.matching(ends, before=version))
-    contracted = lookup_ends(new_edges, known, "left").select(
-        *[F.coalesce(f"{end}_component", end).alias(end) for end in ("src", "dst")]
-    )
-    merged = connected_components(contracted)
-    renamed = merged.where(F.col("node") != F.col("component")).toDF("component", "new_name")
-    # A retired name never returns, so every stored row under a current name is itself current.
-    stored = narrowed(members.ever_stored(before=version), renamed, ["component"])
-    followers = lookup(stored, renamed, "component")
-    others = followers.where(F.col("node") != F.col("component"))
-    return merged.union(others.select("node", "new_name"))

@@ -76,6 +76,13 @@ def _close(a, b):
     return a == b
 
 
+def rows_decoded(scan):
+    """How many rows the Parquet reader hands over for a filtered scan."""
+    scan.collect()
+    leaves = scan._jdf.queryExecution().executedPlan().collectLeaves()
+    return leaves.head().metrics().apply("numOutputRows").value()
+
+
 def jobs_started(spark):
     """How many jobs the session has started so far."""
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()

@@ -115,26 +115,11 @@ def test_overlap_is_exact_among_crowded_items(spark, at_scale, min_common):
     assert_same_rows(pairs, brute_force.overlaps(links, min_common))
 
 
-@pytest.mark.parametrize("min_common", [1, 3])
-def test_overlap_around_added_links_finds_every_changed_pair(spark, at_scale, min_common):
-    links, schema = skewed_links(9), "node string, item string"
-    added = random.Random(0).sample(links, 6)
-    pairs = overlap_pairs(
-        frame(spark, links, schema), min_common, added=frame(spark, added, schema)
-    )
-    now = set(brute_force.overlaps(links, min_common))
-    changed = now - set(brute_force.overlaps(set(links) - set(added), min_common))
-    assert changed and changed <= set(map(tuple, pairs.collect())) <= now
-
-
-@pytest.mark.parametrize("columns", [("node", "item"), ("item", "node")])
-def test_a_link_to_something_hot_pulls_in_few_others(spark, columns):
-    users = spark.range(100_000).withColumn(
-        "held", F.explode(F.array(F.lit(-1), F.expr("id div 2")))
-    )
-    links = materialize(users.toDF(*columns))
-    added = links.where(f"{columns[0]} = 7")
-    assert overlap._around(links, added, min_common=2).count() == 4
+def test_overlap_can_be_limited_to_the_pairs_of_some_nodes(spark, at_scale):
+    links, focus = skewed_links(9), {"n3", "n17", "n25"}
+    flagged = [(node, item, node in focus) for node, item in links]
+    pairs = overlap_pairs(frame(spark, flagged, "node string, item string, in_focus boolean"), 3)
+    assert_same_rows(pairs, [pair for pair in brute_force.overlaps(links, 3) if focus & set(pair)])
 
 
 def test_an_item_that_everyone_holds_is_not_expanded_into_pairs(spark):
@@ -149,7 +134,8 @@ def test_an_item_that_everyone_holds_is_not_expanded_into_pairs(spark):
 def test_a_weighted_item_counts_like_that_many_copies(spark, at_scale, min_common):
     rng = random.Random(min_common)
     weights = {item: rng.choice([1, 1, 1, 2, 3, 8]) for item in range(40)}
-    links = [(n, i, w) for i, w in weights.items() for n in rng.sample(range(30), rng.randint(1, 9))]
+    holders = {item: rng.sample(range(30), rng.randint(1, 9)) for item in weights}
+    links = [(node, item, weights[item]) for item in weights for node in holders[item]]
     copies = [(node, (item, copy)) for node, item, weight in links for copy in range(weight)]
     table = materialize(frame(spark, links, "node int, item int, weight bigint"))
     assert_same_rows(overlap_pairs(table, min_common), brute_force.overlaps(copies, min_common))

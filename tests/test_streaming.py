@@ -38,6 +38,7 @@ from tests.helpers import (
     assert_matches_sql,
     assert_same_rows,
     report_text,
+    rows_decoded,
     run_sql,
     table_rows,
 )
@@ -239,9 +240,7 @@ def test_a_delivery_reads_verdicts_only_as_far_back_as_it_is_late(spark, tmp_pat
 
     def counting(*arguments, **options):
         rows = since(*arguments, **options)
-        rows.collect()
-        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-        decoded.append(scan.metrics().apply("numOutputRows").value())
+        decoded.append(rows_decoded(rows))
         return rows
 
     monkeypatch.setattr(TimedTable, "since", counting)

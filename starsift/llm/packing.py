@@ -78,7 +78,10 @@ def pack_mixture(
 
 
 def assemble_windows(pieces: DataFrame, pad_id: int, window: int = 2048) -> DataFrame:
-    """``sequence_id, n_tokens, offsets, ids``: each window padded, with where its pieces begin."""
+    """``sequence_id, n_tokens, offsets, ids``: each window padded, with where its pieces begin.
+
+    An empty table of pieces gives no windows.
+    """
     gathered = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
         F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"),

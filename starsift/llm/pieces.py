@@ -27,7 +27,7 @@ def sample_pieces(docs: DataFrame, model: str, alpha: float = 0.5, seed: int = 0
 
     Every row gives one row. Null and empty texts have no pieces, and long ones are sampled whole.
     Repeated rows get the same ids, and a null id is a key like any other. Other columns are
-    ignored.
+    ignored. An empty table gives no rows.
     """
     require_at_least(0, alpha=alpha)
     piece_model = per_worker(docs.sparkSession, PieceModel, Path(model).read_bytes())
@@ -51,7 +51,7 @@ def decode_pieces(encoded: DataFrame, model: str) -> DataFrame:
     """``doc_id, text`` for every ``doc_id, ids`` row.
 
     Null ids give the empty text, and byte pieces that form no character give U+FFFD. An id outside
-    the vocabulary is an error.
+    the vocabulary is an error. Other columns are ignored, and an empty table gives no rows.
     """
     piece_model = per_worker(encoded.sparkSession, PieceModel, Path(model).read_bytes())
 

@@ -63,7 +63,7 @@ def balance_shards(
     capacity = np.maximum(total, 1) / n_shards
     fill = F.greatest(*[F.col(name) / float(room) for name, room in zip(DIMENSIONS, capacity)])
 
-    members = _with_parts(rows, F.col("size") / float(capacity[0]))
+    members = _with_parts(rows, F.col("size") > float(capacity[0]), fill)
     heavy, light = split_stored(_summed(members, "digest", "part"), fill > HEAVY_SHARE)
     residual = np.tile(total / n_shards / capacity, (n_shards, 1))
     pack = partial(_pack, capacity, np.array(weights))
@@ -80,7 +80,10 @@ def balance_shards(
 
 
 def write_shards(docs: DataFrame, manifest: DataFrame, path: str) -> None:
-    """Write ``doc_id, text, slot`` to one new folder ``shard=N`` per shard, in slot order."""
+    """Write ``doc_id, text, slot`` to one new folder ``shard=N`` per shard, in slot order.
+
+    Odd rows are as in ``balance_shards``. An empty table gives no shard folders.
+    """
     rows = documents(docs).join(manifest.select("doc_id", "shard", "slot"), "doc_id")
     ordered = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(str(path))
@@ -113,10 +116,10 @@ def _summed(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in DIMENSIONS])
 
 
-def _with_parts(rows: DataFrame, fill: Column) -> DataFrame:
-    """Add ``part``: 0, or for the rows of a group that overflows a shard, one of several."""
+def _with_parts(rows: DataFrame, overflows: Column, fill: Column) -> DataFrame:
+    """Add ``part``: 0, or in a group that ``overflows``, one of several with a small ``fill``."""
     n_parts = F.ceil(fill * _PARTS_PER_SHARD).alias("n_parts")
-    oversized = materialize(_summed(rows, "digest").where(fill > 1).select("digest", n_parts))
+    oversized = materialize(_summed(rows, "digest").where(overflows).select("digest", n_parts))
     # Fewer groups than there are shards can overflow one.
     marked = rows.join(F.broadcast(oversized), "digest", "left")
     part = F.pmod(F.xxhash64("doc_id"), F.coalesce("n_parts", F.lit(1)))

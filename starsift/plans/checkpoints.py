@@ -11,12 +11,14 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from weakref import WeakKeyDictionary
 
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.sources import files
 
 _scratch_folder: ContextVar[str | None] = ContextVar("scratch_folder", default=None)
+_scratch_broadcasts: ContextVar[list[Broadcast]] = ContextVar("scratch_broadcasts")
 _row_counts: WeakKeyDictionary[DataFrame, int] = WeakKeyDictionary()
 _own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -43,16 +45,26 @@ def fresh_path(spark: SparkSession, name: str) -> str:
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[None]:
-    """Put the block's intermediate tables in a new folder, and delete that folder afterwards."""
-    folder = fresh_path(spark, "scratch")
-    token = _scratch_folder.set(folder)
+    """Put the block's intermediate tables in a new folder; delete it and its broadcasts after."""
+    folder, broadcasts = fresh_path(spark, "scratch"), []
+    tokens = _scratch_folder.set(folder), _scratch_broadcasts.set(broadcasts)
     try:
         yield
     finally:
-        _scratch_folder.reset(token)
+        for token in tokens:
+            token.var.reset(token)
+        for shared in broadcasts:
+            shared.destroy()
         _remove(spark, folder)
 
 
+def scratch_broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast a value that, like an intermediate table, ends with the ``scratch_space``."""
+    shared = spark.sparkContext.broadcast(value)
+    _scratch_broadcasts.get([]).append(shared)
+    return shared
+
+
 def store_result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
     """Store what ``compute`` returns, and delete the tables that it stored on the way."""
     outside = copy_context()

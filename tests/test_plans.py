@@ -10,7 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starsift.plans import joins, overlap
-from starsift.plans.checkpoints import materialize, measure, row_count, scratch_space, shared_folder
+from starsift.plans.checkpoints import (
+    materialize,
+    measure,
+    row_count,
+    scratch_broadcast,
+    scratch_space,
+    shared_folder,
+)
 from starsift.plans.joins import expand, lookup
 from starsift.plans.ordering import number_rows, running, top_per_group
 from starsift.plans.overlap import overlap_pairs
@@ -32,6 +39,14 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     assert not file.exists()
 
 
+def test_a_broadcast_ends_with_its_scope(spark):
+    with scratch_space(spark):
+        outer = scratch_broadcast(spark, 1)
+        with scratch_space(spark):
+            inner = scratch_broadcast(spark, 2)
+        assert outer._jbroadcast.isValid() and not inner._jbroadcast.isValid()
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

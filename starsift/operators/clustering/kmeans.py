@@ -91,25 +91,31 @@ def kmeans_assign(
     return assign_centres(points, centres).select(*points.columns, "cluster")
 
 
-def split_outliers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def split_outliers(
+    points: DataFrame, k: int, seed: int = 0, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Add ``cluster, cluster_size, is_outlier`` from ``OVERCLUSTERING * k`` clusters."""
     points = materialize(points)
-    return assign_centres(points, fit_centres(points, OVERCLUSTERING * k, seed))
+    return assign_centres(points, fit_centres(points, OVERCLUSTERING * k, seed, max_passes))
 
 
-def kmeans_without_outliers(points: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def kmeans_without_outliers(
+    points: DataFrame, k: int, seed: int = 0, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """``kmeans_assign`` in which outliers pull at no centre and get a null ``cluster``."""
     points = materialize(points)
-    fine = fit_centres(points, OVERCLUSTERING * k, seed)
+    fine = fit_centres(points, OVERCLUSTERING * k, seed, max_passes)
     groups = fine.sizes > 1
     flagged = assign_centres(points, fine).withColumnRenamed("is_outlier", "_alone")
     start = merge_centres(fine.positions[groups], fine.sizes[groups], k)
-    coarse = _refine(flagged.where(~F.col("_alone")), start, MAX_PASSES)
+    coarse = _refine(flagged.where(~F.col("_alone")), start, max_passes)
     cluster = F.when(~F.col("_alone"), F.col("cluster"))
     return assign_centres(flagged, coarse).select(*points.columns, cluster.alias("cluster"))
 
 
-def compress_retained(retained: DataFrame, k: int, seed: int = 0) -> DataFrame:
+def compress_retained(
+    retained: DataFrame, k: int, seed: int = 0, max_passes: int = MAX_PASSES
+) -> DataFrame:
     """Group leftover points into side clusters; ``cluster`` is null for those that stay retained.
 
     Nothing is grouped until there is a point for each of the ``OVERCLUSTERING * k`` groups.
@@ -118,7 +124,7 @@ def compress_retained(retained: DataFrame, k: int, seed: int = 0) -> DataFrame:
     if row_count(retained) < OVERCLUSTERING * k:
         return retained.withColumn("cluster", F.lit(None).cast("int"))
     cluster = F.when(~F.col("is_outlier"), F.col("cluster"))
-    grouped = split_outliers(retained, k, seed).withColumn("cluster", cluster)
+    grouped = split_outliers(retained, k, seed, max_passes).withColumn("cluster", cluster)
     return grouped.drop("cluster_size", "is_outlier")
 
 

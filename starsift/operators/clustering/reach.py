@@ -28,6 +28,7 @@ SAMPLED_PER_CELL = 16
 MAX_SAMPLED_NUMBERS = 4_000_000
 CLUSTERS_PER_TASK = 2_000
 _NUMBERS_AT_ONCE = 2_000_000
+_VISITS_AT_ONCE = 200_000
 _PLACED = "cluster int, centroid array<double>, sd array<double>, cell bigint, is_visit boolean"
 
 Batches = Iterator[pa.RecordBatch]
@@ -95,7 +96,9 @@ def nearest_clusters(summaries: DataFrame, cells: Cells, alpha: float) -> DataFr
 
 
 def _place(cells: Cells, alpha: float, batches: Batches) -> Batches:
-    for batch in batches:
+    # A wide cluster may touch every cell.
+    step = _VISITS_AT_ONCE // (len(cells.borders) + 1) + 1
+    for batch in (own.slice(at, step) for own in batches for at in range(0, len(own), step)):
         means, sds = as_matrix(batch["centroid"]), as_matrix(batch["sd"])
         # A little beyond the limit, so that rounding loses no pair.
         reaches = sds * (alpha * math.sqrt(means.shape[1]) * (1 + 1e-9))

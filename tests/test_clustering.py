@@ -113,9 +113,11 @@ def test_cells_lose_no_merge_of_wide_flat_or_equal_clusters(spark, monkeypatch,
     shapes = zip(rng.uniform(0, 60, (60, 2)).round(), rng.choice([0, 0.3, 1, 2], (60, 2)))
     members = [rng.normal(centre, spread, (5, 2)).tolist() for centre, spread in shapes]
     members += [[[70.0, 70.0]]] * 5 + [rng.normal([-20, 30], [8, 12], (5, 2)).tolist()]
-    targets = brute_force.merged_clusters(enumerate(members), 2 * math.sqrt(2))
+    targets = brute_force.merged_clusters(dict(enumerate(members)), 2 * math.sqrt(2))
+    moves = [(label, target) for label, target in targets.items() if label != target]
     merged = assign.merge_compressed(summarise(spark, dict(enumerate(members))))
-    assert_same_rows(assign.moves_into(merged), [(a, b) for a, b in targets.items() if a != b])
+    assert len(moves) > 10
+    assert_same_rows(assign.moves_into(merged), moves)
 
 
 def test_fifty_thousand_clusters_each_meet_few_others(spark):

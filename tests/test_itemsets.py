@@ -158,11 +158,13 @@ def test_a_wide_prefix_meets_small_baskets_and_a_giant_basket_narrow_prefixes(sp
 
 
 def test_both_passes_return_the_sets_that_the_report_lists(spark, small_csv, tmp_path):
-    found = report_both_passes(spark, 1, 3, 2, small_csv, str(tmp_path / "report")).collect()
+    """The chunk of u3 and u4 needs both of its baskets, and the other one all three."""
+    found = report_both_passes(spark, 1, 4, 2, small_csv, str(tmp_path / "report")).collect()
     lines = defaultdict(lambda: defaultdict(list))
     for section, size, place, items in sorted(found):
         lines[section][size].append(f"({', '.join(map(repr, items))})")
         assert place == len(lines[section][size])
     sections = [f"{name}:\n" + "\n\n".join(map(",".join, lines[name].values())) for name in lines]
     assert report_text(tmp_path / "report") == "\n\n".join(sections)
-    assert len(lines["Candidates"][1]) > len(lines["Frequent Itemsets"][1]) == 3
+    assert lines["Candidates"] == {1: ["('a')", "('c')"], 2: ["('a', 'c')"]}
+    assert lines["Frequent Itemsets"] == {1: ["('a')"]}

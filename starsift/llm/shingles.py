@@ -1,8 +1,8 @@
 """Documents as sets of word shingles, in a global order that runs from rare to common.
 
 Most shingles occur in one document only, and add to no overlap. A sieve finds the others: the range
-of the shingles' 64-bit hashes is cut into slices, each task packs its shingles into one row per
-slice, and each slice counts its own shingles and ranks the shared ones.
+of the shingles' 64-bit hashes is cut into slices, each task packs its shingles into one parcel per
+slice, and each slice counts its own shingles and sends the ranks of the shared ones back.
 """
 
 from collections.abc import Iterator
@@ -12,10 +12,10 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starsift.llm import arrays
+from starsift.llm import arrays, parcels
 from starsift.llm.workers import per_worker
 from starsift.plans.checkpoints import measure
 from starsift.plans.tasks import MAX_TASKS, ship_with_tasks
@@ -32,8 +32,6 @@ _BYTES_PER_WORD = 6
 _MIN_TASK_SHINGLES = 500_000
 # A rank is made of the frequency class, the slice and the shingle's number within the slice.
 _CLASS_SHIFT, _SLICE_SHIFT = 56, 30
-# Per document and slice: the set's size, in just one of its slices, and how many hashes follow.
-_HEAD = np.dtype([("doc_id", "<i8"), ("size", "<i4"), ("count", "<i4")])
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,28 +60,28 @@ def shared_shingles(rows: DataFrame, width: int) -> DataFrame:
     n_shingles, hot_shingles = _measure_corpus(rows, width)
     n_slices = max(MIN_SLICES, n_shingles // SLICE_SHINGLES)
     hot = per_worker(rows.sparkSession, _indexed, hot_shingles)
+    n_groups = min(n_slices, n_shingles // _MIN_TASK_SHINGLES + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_deal(block, width, n_slices, hot()) for block in arrays.blocks(batches))
+        for block in arrays.blocks(batches):
+            yield from _deal(block.sort_by("doc_id"), width, n_slices, hot())
 
-    def sieve(parcels: pa.Table) -> pa.Table:
-        parts = _sieve(parcels, n_slices, hot())
+    def sieve(received: pa.Table) -> pa.Table:
+        ranked = _sieve(received, n_slices, n_groups, hot())
         arrays.release_memory()
-        return parts
-
-    parcels = rows.mapInArrow(deal, "slice int, heads binary, hashes binary")
-    n_tasks = min(n_slices, n_shingles // _MIN_TASK_SHINGLES + 1, MAX_TASKS)
-    slices = parcels.repartitionById(n_tasks, "slice").groupBy("slice")
-    parts = slices.applyInArrow(sieve, "doc_id bigint, size int, ranks array<bigint>")
-    # A document has one part per slice, so there is nothing to combine before the shuffle.
-    return (
-        parts.repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(
-            F.sum("size").alias("size"),
-            F.sort_array(F.flatten(F.collect_list("ranks"))).alias("ranks"),
-        )
-    )
+        return ranked
+
+    def gather(received: pa.Table) -> pa.Table:
+        sets = _gather(received)
+        arrays.release_memory()
+        return sets
+
+    def delivered(packed: DataFrame) -> GroupedData:
+        return packed.repartitionById(min(n_groups, MAX_TASKS), "route").groupBy("route")
+
+    shingles = rows.mapInArrow(deal, f"{parcels.PARCEL}, holds_sizes boolean")
+    ranks = delivered(shingles).applyInArrow(sieve, parcels.PARCEL)
+    return delivered(ranks).applyInArrow(gather, "doc_id bigint, size bigint, ranks array<bigint>")
 
 
 def _measure_corpus(rows: DataFrame, width: int) -> tuple[int, pa.Table]:
@@ -111,48 +109,57 @@ def _indexed(hot: pa.Table) -> pd.Series:
     return pd.Series(hot["frequency"].to_numpy(), hot["hash"].to_numpy().view(np.uint64))
 
 
-def _deal(block: pa.RecordBatch, width: int, n_slices: int, hot: pd.Series) -> pa.RecordBatch:
-    """One parcel per slice, with the block's shingles that belong there, by document."""
+def _deal(
+    block: pa.RecordBatch, width: int, n_slices: int, hot: pd.Series
+) -> Iterator[pa.RecordBatch]:
+    """A parcel per slice with the block's shingles that belong there, and one with its sizes."""
     hashes, offsets = shingle_sets(block["text"], width)
-    rows, doc_ids = arrays.owners(offsets), block["doc_id"].to_numpy()
-    routes = hashes.copy()
+    doc_ids, sizes = block["doc_id"].to_numpy(), np.diff(offsets)
+    owners, routes = doc_ids.repeat(sizes), hashes.copy()
     spread = np.flatnonzero(hot.index.get_indexer(hashes) >= 0)
-    routes[spread] += arrays.scramble(doc_ids[rows[spread]])
-    slices = ((routes >> np.uint64(32)).view(np.int64) * n_slices) >> 32
-
-    order = arrays.stable_order(slices)
-    slices, rows = slices[order], rows[order]
-    runs = arrays.run_offsets(slices << 32 | rows)
-    firsts, run_rows = runs[:-1], rows[runs[:-1]]
-    heads = np.empty(len(firsts), _HEAD)
-    heads["doc_id"], heads["count"] = doc_ids[run_rows], np.diff(runs)
-    heads["size"] = np.diff(offsets)[run_rows] * (order[firsts] == offsets[run_rows])
-    parcels = arrays.run_offsets(slices[firsts])
-    return pa.record_batch(
-        {
-            "slice": slices[firsts[parcels[:-1]]].astype(np.int32),
-            "heads": arrays.binary_array(heads, parcels),
-            "hashes": arrays.binary_array(hashes[order], runs[parcels]),
-        }
-    )
+    routes[spread] += arrays.scramble(owners[spread])
+    shingles = parcels.pack(_share(routes, n_slices), owners, hashes)
 
+    worded = np.flatnonzero(sizes)
+    any_slice = _share(arrays.scramble(doc_ids[:1]), n_slices).repeat(len(worded))
+    counts = parcels.pack(any_slice, doc_ids[worded], sizes[worded])
+    for packed, holds_sizes in ((shingles, False), (counts, True)):
+        yield packed.append_column("holds_sizes", pa.repeat(holds_sizes, len(packed)))
 
-def _sieve(parcels: pa.Table, n_slices: int, hot: pd.Series) -> pa.Table:
-    heads = arrays.flat_bytes(parcels["heads"].combine_chunks())[0].view(_HEAD)
-    hashes = arrays.flat_bytes(parcels["hashes"].combine_chunks())[0].view(np.uint64)
+
+def _sieve(received: pa.Table, n_slices: int, n_groups: int, hot: pd.Series) -> pa.Table:
+    """A parcel per group of documents, with their ranks in this slice and their negated sizes."""
+    owners, hashes = parcels.unpack(received.filter(pc.invert(received["holds_sizes"])))
+    hashes = hashes.view(np.uint64)
     ordered = np.sort(hashes)
     repeated, n_repeats = np.unique(ordered[1:][ordered[1:] == ordered[:-1]], return_counts=True)
 
     ranks = np.zeros(len(hashes), np.int64)
     own = pd.Series(n_repeats + 1, repeated)
-    for frequencies, number in ((own, parcels["slice"][0].as_py()), (hot, n_slices)):
+    for frequencies, number in ((own, received["route"][0].as_py()), (hot, n_slices)):
         places = frequencies.index.get_indexer(hashes)
         found = np.flatnonzero(places >= 0)
         classes = (2 * np.log2(frequencies.to_numpy()[places[found]])).astype(np.int64)
         ranks[found] = classes << _CLASS_SHIFT | number << _SLICE_SHIFT | places[found]
 
+    sized, sizes = parcels.unpack(received.filter(received["holds_sizes"]))
     shared = np.flatnonzero(ranks)
-    offsets = shared.searchsorted(arrays.offsets_of(heads["count"]))
-    columns = [heads["doc_id"], heads["size"], arrays.list_array(ranks[shared], offsets)]
-    parts = pa.table(columns, ["doc_id", "size", "ranks"])
-    return parts.filter((np.diff(offsets) > 0) | (heads["size"] > 0))
+    doc_ids, values = np.append(owners[shared], sized), np.append(ranks[shared], -sizes)
+    order = np.argsort(doc_ids)
+    groups = _share(arrays.scramble(doc_ids[order]), n_groups)
+    return pa.table(parcels.pack(groups, doc_ids[order], values[order]))
+
+
+def _gather(received: pa.Table) -> pa.Table:
+    """A row per document. Its negated size sorts before its ranks."""
+    doc_ids, values = parcels.unpack(received)
+    order = np.lexsort((values, doc_ids))
+    doc_ids, values = doc_ids[order], values[order]
+    offsets = arrays.run_offsets(doc_ids)
+    firsts = offsets[:-1]
+    ranks = arrays.list_array(np.delete(values, firsts), offsets - np.arange(len(offsets)))
+    return pa.table({"doc_id": doc_ids[firsts], "size": -values[firsts], "ranks": ranks})
+
+
+def _share(hashes: np.ndarray, n_shares: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)).view(np.int64) * n_shares) >> 32

@@ -14,7 +14,8 @@ from starsift.streaming.interactions import track_user_groups
 
 _GRAPH = f"""
     WITH RECURSIVE links AS MATERIALIZED (
-        SELECT DISTINCT user_id, business_id FROM interactions WHERE COLUMNS(*) IS NOT NULL
+        SELECT DISTINCT user_id, business_id FROM interactions
+        WHERE user_id IS NOT NULL AND business_id IS NOT NULL
     ), shared AS (
         SELECT a.user_id AS src, b.user_id AS dst, count(*) AS n_common
         FROM links a JOIN links b USING (business_id) WHERE a.user_id < b.user_id GROUP BY ALL

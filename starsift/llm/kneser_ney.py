@@ -22,7 +22,7 @@ from starsift.arguments import require_at_least, require_one_of
 from starsift.functions.numbers import constants
 from starsift.llm import arrays
 from starsift.llm.rows import documents
-from starsift.plans.checkpoints import materialize
+from starsift.plans.checkpoints import materialize, scratch_broadcast
 from starsift.plans.joins import lookup
 from starsift.plans.tasks import ship_with_tasks
 
@@ -105,8 +105,8 @@ def perplexities(docs: DataFrame, model: KneserNey) -> DataFrame:
     head = model.table.where(is_frequent).toArrow()
     keys = arrays.flat_values(head["keys"])
     merged = np.argsort(keys, kind="stable")
-    shared = docs.sparkSession.sparkContext.broadcast(
-        (keys[merged], arrays.flat_values(head["weights"])[merged])
+    shared = scratch_broadcast(
+        docs.sparkSession, (keys[merged], arrays.flat_values(head["weights"])[merged])
     )
     score = partial(_score, order=model.order, unit=model.unit, is_whole=is_whole)
     scored = _language_rows(docs).mapInArrow(

@@ -23,7 +23,7 @@ from starsift.arguments import require_at_least
 from starsift.llm.arrays import binary_array, blocks, flat_bytes, offsets_of
 from starsift.llm.rows import documents
 from starsift.llm.tokens import ENCODER_BLOCK_BYTES, Encoder, shared_encoder
-from starsift.plans.checkpoints import materialize, measure
+from starsift.plans.checkpoints import measure, store_result_only
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import running
 from starsift.plans.tasks import ship_with_tasks
@@ -65,10 +65,13 @@ def pack_mixture(
     require_at_least(1, window=window, min_piece=min_piece)
     if weights is not None and min(weights.values(), default=0) <= 0:
         raise ValueError("weights must be positive")
-    encoder = shared_encoder(docs.sparkSession, tokenizer)
     rows = documents(docs, F.coalesce(F.col("source").cast("string"), F.lit("")).alias("source"))
-    encoded = materialize(rows.mapInArrow(partial(_encode, encoder, end_id), _ENCODED))
 
+    def encode() -> DataFrame:
+        encoder = shared_encoder(docs.sparkSession, tokenizer)
+        return rows.mapInArrow(partial(_encode, encoder, end_id), _ENCODED)
+
+    encoded = store_result_only(docs.sparkSession, encode)
     sizes = encoded.drop("ids")
     pieces = _fill_windows(_serve(sizes, _quanta(sizes, window, weights), seed, min_piece), window)
     piece = F.struct("start", "length", "sequence_id", "offset")

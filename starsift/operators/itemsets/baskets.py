@@ -38,8 +38,7 @@ def merge_equal_baskets(baskets: DataFrame, scope: Sequence[str] = ()) -> DataFr
     kept = contents.groupBy(*scope, "n_items", "low", "high").agg(
         F.min("basket").alias("basket"), F.count("*").alias("weight")
     )
-    kept = materialize(kept.select("basket", "n_items", "weight"))
-    return materialize(lookup(baskets, kept, "basket"))
+    return materialize(lookup(baskets, kept.select("basket", "n_items", "weight"), "basket"))
 
 
 def baskets_per_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ MAX_GROUP_NUMBERS = 4_000_000
 MIN_PROBES = 4
 # Cells come out uneven, so they are planned to fill this share of a shard.
 _PLANNED_FILL = 0.9
-_SAMPLED_PER_CELL = 10
+_SAMPLED_PER_CELL, _MIN_SAMPLED_PER_CELL = 200, 10
 _SCORED_NUMBERS = 2_000_000
 
 
@@ -203,10 +203,10 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     return rows.where(sound).withColumn("width", F.size("vector"))
 
 
-def _sample(rows: DataFrame, at_most: int) -> tuple[dict[int, np.ndarray], float]:
+def _sample(rows: DataFrame, at_most: int, share: float = 1) -> tuple[dict[int, np.ndarray], float]:
     """A matrix of shuffled vectors per width, and how many rows each vector stands for."""
     n_rows, widest = rows.agg(F.count("*"), F.max("width")).first()
-    size = max(min(at_most, n_rows, MAX_GROUP_NUMBERS // (widest or 1)), 1)
+    size = max(min(at_most, int(n_rows * share), MAX_GROUP_NUMBERS // (widest or 1)), 1)
     draw = F.xxhash64(F.lit("sample"), "vec_id")
     drawn = rows.where(draw % max(n_rows // size, 1) == 0).orderBy(draw).limit(size).toArrow()
     return {width: vectors for width, _, vectors in by_width(drawn)}, n_rows / max(len(drawn), 1)
@@ -214,11 +214,11 @@ def _sample(rows: DataFrame, at_most: int) -> tuple[dict[int, np.ndarray], float
 
 def _fit_cells(rows: DataFrame, shard_rows: int, sample_rows: int) -> dict[int, tuple]:
     """The ``Cells`` of each width that needs more than one."""
-    (sample, weight), fitted = _sample(rows, sample_rows), {}
+    (sample, weight), fitted = _sample(rows, sample_rows, _SAMPLED_PER_CELL / shard_rows), {}
     for width, vectors in sample.items():
         planned = _PLANNED_FILL * min(shard_rows, MAX_GROUP_NUMBERS / width)
-        n_cells = min(math.ceil(len(vectors) * weight / planned), len(vectors) // _SAMPLED_PER_CELL)
-        if n_cells > 1:
+        n_wanted = math.ceil(len(vectors) * weight / planned)
+        if (n_cells := min(n_wanted, len(vectors) // _MIN_SAMPLED_PER_CELL)) > 1:
             fitted[width] = tuple(Cells.fit(vectors, n_cells))
     return fitted
 

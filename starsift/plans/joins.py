@@ -90,7 +90,7 @@ def expand(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFr
 
     A key weighs its left rows times its right rows. The rows of a heavy key are hashed into bands
     on both sides, and every two bands meet as a tile of their own, so tasks have about equal
-    output.
+    output. A key without a partner is shuffled all the same, so it weighs its own rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     n_left, n_right, output = F.col("_left"), F.col("_right"), F.col("_left") * F.col("_right")
@@ -99,7 +99,8 @@ def expand(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFr
         for side, name in ((left, "_left"), (right, "_right"))
     )
     sizes, stats = measure(
-        left_sizes.join(right_sizes, keys), work=F.sum(output + n_left + n_right)
+        left_sizes.join(right_sizes, keys, "full").fillna(1, ["_left", "_right"]),
+        work=F.sum(output + n_left + n_right),
     )
     n_tiles = output / HOT_KEY_ROWS
     n_rows = F.ceil(F.least(F.sqrt(n_tiles * n_left / n_right), n_tiles))

@@ -95,6 +95,15 @@ def test_expand_spreads_a_key_by_its_output(spark, monkeypatch, n_left, n_right)
     assert max(sizes) < 2 * 90_005 / 8
 
 
+def test_expand_has_tasks_for_the_rows_without_a_partner(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 500)
+    left = spark.range(30_000).selectExpr("nullif(least(id, 20000), 3) AS key", "id AS a")
+    right = frame(spark, [(7, 1), (7, 2), (-1, 3), (None, 4)], "key bigint, b int")
+    joined = expand(left, right, "key")
+    assert joined.rdd.getNumPartitions() >= 8
+    assert_same_rows(joined, [(7, 7, 1), (7, 7, 2)])
+
+
 def test_numbers_and_totals_run_across_partitions(spark, at_scale):
     values = random.Random(1).sample(range(1000), 200)
     df = frame(spark, [(value, value % 2) for value in values], "value bigint, parity int")

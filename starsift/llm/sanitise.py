@@ -153,17 +153,23 @@ def _revealing(forms: DataFrame, entities: DataFrame, reveals: Callable) -> Data
 
     Documents with the same entities are one group. Whatever a group alone shows of any of them, it
     shows of its rarest, so that takes no pairs of a form and an entity.
+
+    Most forms need no count at all: they would not reveal the rarest entity of their document even
+    if they met it as often as the commonest occurs.
     """
     grouped = materialize(
         entities.groupBy("doc_id").agg(
-            F.bit_xor(F.xxhash64("entity")).alias("group"), F.min("n_entity").alias("n_entity")
+            F.bit_xor(F.xxhash64("entity")).alias("group"),
+            F.min("n_entity").alias("n_entity"),
+            F.max("n_entity").alias("n_commonest"),
         )
     )
-    forms = lookup(forms, grouped, "doc_id")
+    possible = reveals(F.least("n_commonest", "n_form"))
+    forms = materialize(lookup(forms, grouped, "doc_id").where(possible).drop("n_commonest"))
     counts = materialize(forms.groupBy("group", "n_entity", "form", "n_form").count())
     found = counts.where(reveals(F.col("count"))).select("group", "form")
-    members = lookup(entities, grouped.drop("n_entity"), "doc_id").drop("doc_id").distinct()
-    visitors = _away_from_home(materialize(members), counts)
+    members = lookup(entities, grouped.select("doc_id", "group"), "doc_id").drop("doc_id")
+    visitors = _away_from_home(materialize(members.distinct()), counts)
     if row_count(visitors):
         found = found.union(_revealing_across(counts.drop("n_entity"), visitors, reveals))
     replaced = lookup(forms, materialize(found.distinct()), ["group", "form"], "left_semi")
@@ -185,6 +191,8 @@ def _revealing_across(counts: DataFrame, visitors: DataFrame, reveals: Callable)
     of a directory are thus not paired with all its words.
     """
     pair = ["entity", "form"]
+    involved = visitors.select(F.explode(F.array("group", "home")).alias("group")).distinct()
+    counts = materialize(lookup(counts, materialize(involved), "group", "left_semi"))
     # A pair that would be harmless even if the rarer never came without the other needs no count.
     possible = reveals(F.least("n_entity", "n_form"))
     met = materialize(expand(counts, visitors, "group").where(possible))

@@ -159,7 +159,23 @@ def test_a_directory_is_not_paired_with_addresses_that_also_have_a_page(spark, m
     pages = [f"name{n} u{n}@example.com" for n in range(20_000)]
     rows = by_id(sanitise(documents_frame(spark, numbered([" ".join(pages)] * 2 + pages))))
     assert rows[0].text == rows[1].text == " ".join([rows[2].text] * 20_000)
-    assert rows[2].text == "nam* [EMAIL]" and paired == [40_000]
+    assert rows[2].text == "nam* [EMAIL]" and paired == [20_000]
+
+
+def test_only_rare_words_around_a_shared_entity_are_paired(spark, monkeypatch):
+    offered = set()
+
+    def recording(counts, *arguments):
+        offered.update(row.form for row in counts.collect())
+        return expand(counts, *arguments)
+
+    monkeypatch.setattr("starsift.llm.sanitise.expand", recording)
+    # Pages that are made up for the test; only one address appears in changing company.
+    pages = [f"the name{n} u{n}@example.com" for n in range(200)]
+    pages += ["the Quixley mq@example.com 192.0.2.1", "the Quixley mq@example.com 192.0.2.2"]
+    rows = by_id(sanitise(documents_frame(spark, numbered(pages))))
+    found = {n: [(s.kind, s.start, s.end) for s in row.spans] for n, row in rows.items()}
+    assert found == all_spans(numbered(pages)) and offered == {"quixley", "qui*"}
 
 
 def test_a_common_footer_costs_few_words(spark, corpus):

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.graph import betweenness, cutting
+from starsift.operators.graph import betweenness, cutting, frontier
 from starsift.operators.graph.bridges import number_edges, split_blocks
 from starsift.operators.graph.cutting import ties_with, turn_value
 from starsift.operators.graph.turns import tie_turns, turn_after
@@ -90,7 +90,7 @@ def _propose(living: DataFrame, max_block_edges: int, leaders: Sequence[float])
         .drop("task")
     )
     if stats["n_huge"]:
-        by_joins = _propose_by_joins(living, edges.where(~is_small & is_huge), leaders)
+        by_joins = _propose_by_joins(edges.where(~is_small & is_huge), leaders)
         proposals = materialize(proposals.unionByName(by_joins))
     if stats["large"]:
         large = edges.where(~is_small & ~is_huge)
@@ -152,11 +152,10 @@ def _next_cut(state: DataFrame, n_tasks: int, leaders: Sequence[float]) -> DataF
     )
 
 
-def _propose_by_joins(living: DataFrame, blocks: DataFrame, leaders: Sequence[float]) -> DataFrame:
-    """One cut of each block that fits no task."""
-    around = lookup(living, materialize(blocks.select("piece").distinct()), "piece", "left_semi")
-    scores = betweenness.edge_betweenness(around.select("src", "dst")).toDF("src", "dst", "score")
-    scored = materialize(blocks.drop("score").join(scores, ["src", "dst"]))
+def _propose_by_joins(blocks: DataFrame, leaders: Sequence[float]) -> DataFrame:
+    """One cut of each block that fits no task. The rest of its piece is not searched."""
+    blocks = materialize(blocks.drop("score"))
+    scored = materialize(blocks.join(frontier.block_scores(blocks), "edge_no"))
     highest = F.max("score")
     led = [F.when(ties_with(highest, leader) & (highest <= leader), leader) for leader in leaders]
     tops = materialize(scored.groupBy("block").agg(F.coalesce(*led, highest).alias("top")))

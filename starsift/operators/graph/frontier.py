@@ -40,6 +40,25 @@ def far_end_moments(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return _moments(edges, roots, toward_far_end=True)
 
 
+def block_scores(blocks: DataFrame) -> DataFrame:
+    """``edge_no, score``: the betweenness of stored blocks' edges in the graph around them.
+
+    No search leaves its ``block``, as each has its own copy of a shared vertex. A path counts as
+    often as the product of its ends' weights, which ``bridges`` explains.
+    """
+    ends = "stack(2, src, src_weight, dst, dst_weight) AS (member, weight)"
+    members = blocks.selectExpr("block", ends).distinct()
+    copies, apart = materialize(members.withColumn("node", F.monotonically_increasing_id())), blocks
+    for end in ("src", "dst"):
+        own = copies.select("block", "member", "node").toDF("block", end, f"{end}_copy")
+        apart = lookup(apart, own, ["block", end], keys_like=blocks)
+    ordered = "least(src_copy, dst_copy) AS src", "greatest(src_copy, dst_copy) AS dst"
+    apart = materialize(apart.selectExpr("edge_no", *ordered))
+    weights = copies.select("node", F.col("weight").cast("double"))
+    credits = _moments(apart, copies.select("node"), toward_far_end=False, weights=weights)
+    return apart.join(credits, ["src", "dst"]).selectExpr("edge_no", "credit / 2 AS score")
+
+
 def _path_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
     no_parents = F.slice(F.array("node"), 1, 0).alias("parents")
     found = [_start(roots).select(*CELL, F.lit(0).alias("depth"), "n_paths", no_parents)]
@@ -54,14 +73,20 @@ def _path_counts(edges: DataFrame, roots: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
-def _root_credits(edges: DataFrame, roots: DataFrame, toward_far_end: bool = False) -> DataFrame:
+def _root_credits(
+    edges: DataFrame,
+    roots: DataFrame,
+    toward_far_end: bool = False,
+    weights: DataFrame | None = None,
+) -> DataFrame:
     """Credits are passed back level by level from the deepest."""
     found = []
     received = _start(roots).limit(0).toDF(*CELL, "received")
     for depth, (steps, cells) in reversed(list(enumerate(_levels(edges, roots), start=1))):
         target_weight, edge_weight = path_weights(depth, toward_far_end)
-        per_path = (target_weight + F.coalesce("received", F.lit(0))) / F.col("n_paths")
-        due = materialize(cells.join(received, CELL, "left").select(*CELL, per_path.alias("due")))
+        owed = target_weight * F.col("n_pairs") + F.coalesce("received", F.lit(0))
+        targets = _with_pair_counts(cells, weights).join(received, CELL, "left")
+        due = materialize(targets.select(*CELL, (owed / F.col("n_paths")).alias("due")))
         flows = materialize(
             lookup(steps, due, CELL).select(
                 *CELL, "parent", (F.col("parent_paths") * F.col("due")).alias("flow")
@@ -79,6 +104,16 @@ def _root_credits(edges: DataFrame, roots: DataFrame, toward_far_end: bool = Fal
     return reduce(DataFrame.union, found)
 
 
+def _with_pair_counts(cells: DataFrame, weights: DataFrame | None) -> DataFrame:
+    """Add ``n_pairs``, the pairs of vertices that a root and a vertex it reaches stand for."""
+    if weights is None:
+        return cells.withColumn("n_pairs", F.lit(1))
+    weighed = cells
+    for end in CELL:
+        weighed = lookup(weighed, weights.toDF(end, f"{end}_weight"), end, keys_like=cells)
+    return weighed.selectExpr(*cells.columns, "root_weight * node_weight AS n_pairs")
+
+
 def _waves(edges: DataFrame, roots: DataFrame) -> Iterator[DataFrame]:
     numbered, size = number_rows(roots, ["node"]), max(WAVE_ROWS // row_count(edges), 1)
     for first in range(0, row_count(numbered), size):
@@ -90,9 +125,11 @@ def _listed(search: Callable, edges: DataFrame, roots: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, [store_result_only(edges.sparkSession, s) for s in searches])
 
 
-def _moments(edges: DataFrame, roots: DataFrame, toward_far_end: bool) -> DataFrame:
+def _moments(
+    edges: DataFrame, roots: DataFrame, toward_far_end: bool, weights: DataFrame | None = None
+) -> DataFrame:
     def add(totals: DataFrame | None, wave: DataFrame) -> DataFrame:
-        credits = _root_credits(edges, wave, toward_far_end).drop("root")
+        credits = _root_credits(edges, wave, toward_far_end, weights).drop("root")
         rows = credits.withColumn("square", F.pow("credit", 2))
         sums = (rows if totals is None else rows.union(totals)).groupBy("src", "dst")
         return sums.sum("credit", "square").toDF(*rows.columns)

@@ -16,7 +16,9 @@ from starsift.operators.graph import (
     frontier,
     schedule,
 )
+from starsift.operators.graph.bridges import number_edges, split_blocks
 from starsift.operators.graph.louvain import louvain
+from starsift.plans.checkpoints import materialize
 from starsift.queries import graph as queries
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, jobs_started, report_text, run_sql
@@ -215,6 +217,18 @@ def test_a_cut_that_splits_nothing_rescores_only_its_block(monkeypatch):
     assert searched == [26, 9, 24]
 
 
+def test_joins_score_blocks_without_the_graph_that_hangs_on_them(spark, at_scale):
+    """Two blocks share the vertex ``c``, and each carries a tree that is not searched."""
+    cores = [*SQUARE, ("a", "c"), *combinations("cxyz", 2)]
+    tail = [("b", "t00"), *((f"t{n:02}", f"t{n + 1:02}") for n in range(30))]
+    edges = cores + tail + [(f"leaf{n}", "x") for n in range(9)]
+    numbered = number_edges(frame(spark, edges, EDGES).selectExpr("*", "0 AS piece"))
+    blocks = materialize(split_blocks(numbered, "piece").where("length(src || dst) = 2"))
+    scored = blocks.join(frontier.block_scores(blocks), "edge_no").select("src", "dst", "score")
+    expected = brute_force.betweenness(edges)
+    assert_same_rows(scored, [(*edge, expected[edge]) for edge in cores])
+
+
 @pytest.mark.parametrize("seed", range(2))
 def test_blocks_cut_side_by_side_give_the_rounds_of_one_sequential_run(spark, monkeypatch, seed):
     """Circles hang on a ring by shared vertices and by bridges, and two of them are twins."""

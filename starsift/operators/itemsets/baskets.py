@@ -41,6 +41,14 @@ def merge_equal_baskets(baskets: DataFrame, scope: Sequence[str] = ()) -> DataFr
     return materialize(lookup(baskets, kept.select("basket", "n_items", "weight"), "basket"))
 
 
+def condense_baskets(baskets: DataFrame, wanted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """``merge_equal_baskets`` of the baskets cut to the stored ``wanted`` items of their scope.
+
+    Baskets that differ only in other items thus become one.
+    """
+    return merge_equal_baskets(lookup(baskets, wanted, [*scope, "item"], "left_semi"), scope)
+
+
 def baskets_per_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """``basket_items`` of the businesses that each user reviewed, with their known ``city``."""
     cities = businesses.select(F.col("business_id").alias("item"), "city").dropna()

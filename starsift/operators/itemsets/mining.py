@@ -4,8 +4,8 @@ The search is split into branches. A branch holds the sets that start with one p
 taken rarest first, and needs only the baskets that contain the prefix. Joins find a branch's
 frequent pairs and split it by their rarer item; a branch that has become small enough is finished
 by one task. Popular items come last in every set, so they never own a large branch, and neither a
-basket nor the list of frequent items is ever held in one place. Equal baskets are mined once, with
-a weight.
+basket nor the list of frequent items is ever held in one place. Baskets with the same frequent items
+are mined once, with a weight.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import constants
-from starsift.operators.itemsets.baskets import merge_equal_baskets
+from starsift.operators.itemsets.baskets import condense_baskets
 from starsift.operators.itemsets.bitmaps import mine_branches
 from starsift.plans.checkpoints import materialize, measure
 from starsift.plans.joins import expand, fits_broadcast, lookup
@@ -55,14 +55,13 @@ def frequent_itemsets(baskets: DataFrame, support: int) -> DataFrame:
 def mine_chunks(baskets: DataFrame, supports: Sequence[int]) -> DataFrame:
     """``chunk, items, support`` for the sets that reach ``supports[chunk]`` within their chunk."""
     needed = constants(supports, "bigint")[F.col("chunk")]
-    rows, branch, found = merge_equal_baskets(baskets, ["chunk"]).drop("n_items"), ["chunk"], []
+    singles = materialize(baskets.groupBy("chunk", "item").count().where(F.col("count") >= needed))
+    branch, found = ["chunk"], [singles.select("chunk", F.array("item"), "count")]
+    rows = condense_baskets(baskets, singles, branch).drop("n_items")
     while True:
         overlaps = find_overlaps(_as_links(rows, [*branch, "weight"]), min(supports), branch)
-        if not found:
-            singles = overlaps.nodes.where(F.col("n_items") >= needed)
-            found.append(singles.select("chunk", F.array("node"), "n_items"))
         child = [*branch, f"prefix_{len(branch)}"]
-        pairs = _rarer_item_first(overlaps.pairs.where(F.col("n_common") >= needed), child)
+        pairs = _rarer_item_first(overlaps.where(F.col("n_common") >= needed), child)
         found.append(pairs.select("chunk", F.array(*child[1:], "item"), "support"))
 
         children, stats = _size_children(pairs, child)

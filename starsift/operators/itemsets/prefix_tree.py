@@ -11,14 +11,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.operators.itemsets.baskets import merge_equal_baskets
+from starsift.operators.itemsets.baskets import condense_baskets
 from starsift.plans.checkpoints import discard, materialize, measure
 from starsift.plans.joins import expand, fits_broadcast, lookup
 
 
 def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """``items, support`` for each distinct candidate that some basket contains."""
-    held = merge_equal_baskets(materialize(baskets))
+    wanted = materialize(candidates.select(F.explode("items").alias("item")).distinct())
+    held = condense_baskets(materialize(baskets), wanted)
     paths = _rarest_first(candidates, held)
     tree = _prefix_tree(paths)
     branches = tree.select("parent", "item", "node", "n_children")

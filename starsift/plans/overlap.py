@@ -10,7 +10,6 @@ Links may carry their item's ``weight``. The item then counts as that many equal
 """
 
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,18 +28,6 @@ TILE_ROWS = 1_000
 MEETINGS_PER_TASK = 200_000
 
 
-class Overlaps(NamedTuple):
-    """The nodes that have enough items, and their pairs.
-
-    Besides the scope columns, ``nodes`` has ``node, n_items``. ``pairs`` has ``n_common`` and the
-    two nodes, in no order, as structs ``a`` and ``b`` of ``n_links, node``. Only ``n_links``
-    ignores weights.
-    """
-
-    nodes: DataFrame
-    pairs: DataFrame
-
-
 def overlap_pairs(links: DataFrame, min_common: int, scope: Sequence[str] = ()) -> DataFrame:
     """All ``src < dst`` with ``n_common >= min_common``, from distinct ``node, item`` rows.
 
@@ -48,15 +35,19 @@ def overlap_pairs(links: DataFrame, min_common: int, scope: Sequence[str] = ())
     value of the ``scope`` columns is searched on its own. If the links have an ``in_focus`` column,
     only the pairs are sought that include a node for which it is true.
     """
-    pairs = find_overlaps(links, min_common, scope).pairs
+    pairs = find_overlaps(links, min_common, scope)
     ends = "a.node", "b.node"
     return pairs.select(
         *scope, F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"), "n_common"
     )
 
 
-def find_overlaps(links: DataFrame, min_common: int, scope: Sequence[str] = ()) -> Overlaps:
-    """``overlap_pairs`` for callers that also need to know how many items each node has."""
+def find_overlaps(links: DataFrame, min_common: int, scope: Sequence[str] = ()) -> DataFrame:
+    """``overlap_pairs`` with its nodes, in no order, as structs ``a, b`` of ``n_links, node``.
+
+    If the links have a ``weight``, an item counts that often in ``n_common`` and once in
+    ``n_links``.
+    """
     require_at_least(1, min_common=min_common)
     node_key, item_key = [*scope, "node"], [*scope, "item"]
     if "weight" not in links.columns:
@@ -79,13 +70,12 @@ def find_overlaps(links: DataFrame, min_common: int, scope: Sequence[str] = ())
         counts = _count_meetings(met, min_common)
 
     names = nodes.selectExpr("id AS node", "struct(n_links, node) AS `end`", *scope)
-    pairs = lookup_ends(counts.where(F.col("n_common") >= min_common), names).select(
+    return lookup_ends(counts.where(F.col("n_common") >= min_common), names).select(
         *[F.col(f"src_{name}").alias(name) for name in scope],
         F.col("src_end").alias("a"),
         F.col("dst_end").alias("b"),
         "n_common",
     )
-    return Overlaps(nodes.select(*node_key, "n_items"), pairs)
 
 
 def tiled_self_join(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:

@@ -137,6 +137,21 @@ def test_a_million_copies_of_a_basket_are_mined_once(spark):
     assert_same_rows(found, [(items, len(items), n) for items, n in counts.items() if n >= 5])
 
 
+def test_baskets_that_differ_only_in_rare_items_are_mined_and_counted_once(spark, monkeypatch):
+    sizes = []
+
+    def recording(*arguments):
+        sizes.append((merged := merge_equal_baskets(*arguments)).count())
+        return merged
+
+    monkeypatch.setattr("starsift.operators.itemsets.baskets.merge_equal_baskets", recording)
+    items = "explode(array('a', 'b', 'c', 'own' || id)) AS item"
+    _, frequent = son(spark.range(50_000).selectExpr("string(id) AS basket", items), 10, 2)
+    subsets = brute_force.itemsets([(0, item) for item in "abc"], 1)
+    assert_same_rows(frequent, [(items, len(items), 50_000) for items in subsets])
+    assert sizes == [2 * 3, 3]
+
+
 def test_a_wide_prefix_meets_small_baskets_and_a_giant_basket_narrow_prefixes(spark, monkeypatch):
     """Either side alone would be tried hundreds of thousands of times."""
     tried, lookup = [], prefix_tree.lookup

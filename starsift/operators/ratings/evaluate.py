@@ -89,9 +89,9 @@ def search_models(
 ) -> tuple[DataFrame, DataFrame]:
     """Fit every rank and regularisation; return their errors and the model that tests best."""
     train, test = split_holdout(ratings)
-    training = prepare_training(train)
-    rows = train.selectExpr("*", "false AS held_out").union(test.selectExpr("*", "true"))
-    score, held_out = F.col("model_score"), F.col("held_out")
+    flagged = train.selectExpr("*", "false AS held_out").union(test.selectExpr("*", "true"))
+    rows, score, held_out = materialize(flagged), F.col("model_score"), F.col("held_out")
+    training = prepare_training(rows.where(~held_out))
 
     def trial(rank: int, reg: float) -> tuple[DataFrame, DataFrame]:
         model = fit_als(training, rank=rank, reg=reg)

@@ -5,21 +5,29 @@ The best vector of an id depends on its ratings only through a few sums. Tasks a
 hold, so an id with a third of all ratings gets its exact vector without its ratings ever meeting.
 
 The ratings are shuffled twice in all: into buckets by user, and into buckets by business. In a
-half-round, one kind's vectors join the buckets where they lie, and only the sums move on.
+half-round, a vector goes once to each bucket that needs it, as bare numbers (``solver``).
 """
 
 from functools import partial, reduce
 from itertools import cycle, islice
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from starsift.arguments import require_at_least
 from starsift.functions.numbers import is_finite
-from starsift.plans.buckets import Bucketed, bucket_session, store_in_buckets
+from starsift.operators.ratings.solver import MESSAGE, Solver, pack_bucket
+from starsift.plans.buckets import (
+    Bucketed,
+    bucket_labels,
+    bucket_session,
+    store_in_buckets,
+    with_bucket,
+)
 from starsift.plans.checkpoints import discard, materialize, read_in, row_count
-from starsift.plans.joins import lookup
+from starsift.plans.joins import hot_keys, lookup
 from starsift.plans.tasks import side_by_side, task_count
 
 KINDS = ("user", "business")
@@ -44,6 +52,7 @@ class TrainingSet(NamedTuple):
     """The training rows in buckets by each kind's id, and the session that they came from."""
 
     buckets: dict[str, Bucketed]
+    labels: list[int]
     spark: SparkSession
 
 
@@ -55,11 +64,23 @@ def training_rows(ratings: DataFrame) -> DataFrame:
 def prepare_training(ratings: DataFrame) -> TrainingSet:
     """Store what a fit reads, once for any number of fits."""
     spark, rows = ratings.sparkSession, materialize(training_rows(ratings))
-    session = bucket_session(spark, task_count(spark, row_count(rows), RATINGS_PER_TASK))
-    stores = [partial(store_in_buckets, read_in(session, rows), column) for column in PAIR]
-    buckets = dict(zip(KINDS, side_by_side(session, *stores)))
+    # Every further bucket is one more place that a vector may have to go to.
+    cores = spark.sparkContext.defaultParallelism
+    session = bucket_session(spark, task_count(spark, row_count(rows), RATINGS_PER_TASK, cores))
+    labels, placed = bucket_labels(session), read_in(session, rows)
+    hot = {column: hot_keys(placed, [column]) for column in PAIR}
+    for column in PAIR:
+        placed = with_bucket(placed, column, hot[column], labels)
+    if any(keys is not None for keys in hot.values()):
+        placed = materialize(placed)
+
+    def store(own: str, partner: str) -> Bucketed:
+        return Bucketed(store_in_buckets(_packed(placed, own, partner)), hot[own] is not None)
+
+    buckets = side_by_side(session, partial(store, *PAIR), partial(store, *PAIR[::-1]))
+    discard(placed)
     discard(rows)
-    return TrainingSet(buckets, spark)
+    return TrainingSet(dict(zip(KINDS, buckets)), labels, spark)
 
 
 def fit_als(
@@ -72,19 +93,34 @@ def fit_als(
     """Fit ``rank`` factors per user and business, with regularisation ``reg`` per rating."""
     require_at_least(1, rank=rank, max_iter=max_iter)
     require_at_least(1e-9, reg=reg)
-    buckets, spark = ratings if isinstance(ratings, TrainingSet) else prepare_training(ratings)
-    rated, vectors = _with_random_vectors(buckets["business"].rows, "user", rank, seed), {}
-    n_steps, stored = 2 * max_iter, None
-    for step, (given, wanted) in enumerate(islice(cycle([KINDS, KINDS[::-1]]), n_steps), start=1):
-        if step > 1:
-            rated = buckets[given].join(vectors[given])
-        vectors[wanted] = _best_vectors(rated, given, wanted, rank, reg)
-        if (n_steps - 1 - step) % CHAINED_STEPS == 0:
-            outdated, stored = stored, materialize(vectors[wanted])
-            vectors[wanted] = stored
+    training = ratings if isinstance(ratings, TrainingSet) else prepare_training(ratings)
+    solver, message = Solver(rank, reg, training.labels), from_arrow_schema(MESSAGE)
+    users, businesses = (training.buckets[kind].rows for kind in KINDS)
+
+    def half_round(ids: DataFrame, inbox: DataFrame) -> DataFrame:
+        delivered = _delivered(ids.drop(*PAIR), inbox)
+        return delivered.applyInArrow(lambda own, sent: solver.step(own, sent), message)
+
+    drawn = users.select("bucket", "place", "routes", _random_vector("user_id", rank, seed))
+    inbox = drawn.groupBy("bucket").applyInArrow(lambda own: solver.start(own), message)
+    n_steps, stored = 2 * (max_iter - 1), None
+    for step, ids in enumerate(islice(cycle([businesses, users]), n_steps), start=1):
+        inbox = half_round(ids, inbox)
+        if (n_steps - step) % CHAINED_STEPS == 0:
+            outdated, stored = stored, materialize(inbox)
+            inbox = stored
             discard(outdated)
-    fitted = reduce(DataFrame.union, [_as_model(vectors[kind], kind) for kind in KINDS])
-    return read_in(spark, materialize(fitted))
+    last_users = _fitted(solver, users, "user", half_round(businesses, inbox))
+    fitted = last_users.union(_fitted(solver, businesses, "business", inbox))
+    if any(bucketed.any_hot for bucketed in training.buckets.values()):
+        outdated, stored = stored, materialize(fitted)
+        discard(outdated)
+        whole, shares = stored.where("share IS NULL").drop("share"), stored.dropna(subset="share")
+        hot_ids = shares.groupBy("kind", "entity_id")
+        fitted = whole.union(hot_ids.applyInArrow(lambda own: solver.merge(own), whole.schema))
+    model = materialize(fitted.drop("share"))
+    discard(stored)
+    return read_in(training.spark, model)
 
 
 def extend_model(model: DataFrame, ratings: DataFrame, reg: float = 0.2) -> DataFrame:
@@ -134,10 +170,36 @@ def score_pairs(model: DataFrame, pairs: DataFrame, keep_cold: bool = False) ->
     return scored.select(*pairs.columns, score.alias("model_score"))
 
 
-def _with_random_vectors(rows: DataFrame, kind: str, rank: int, seed: int) -> DataFrame:
+def _packed(placed: DataFrame, own: str, partner: str) -> DataFrame:
+    """The ratings as one row per bucket and id in the column ``own``."""
+    schema = (
+        f"bucket int, id {placed.schema[own].dataType.simpleString()}, hot_no bigint, place int,"
+        " slots array<int>, stars array<double>, routes array<int>"
+    )
+    ratings = placed.selectExpr(
+        f"{own}_bucket", own, f"{own}_hot_no", partner, f"{partner}_bucket", "double(stars)"
+    ).toDF("bucket", "id", "hot_no", "partner", "partner_bucket", "stars")
+    return ratings.groupBy("bucket").applyInArrow(pack_bucket, schema).withColumnRenamed("id", own)
+
+
+def _delivered(ids: DataFrame, inbox: DataFrame) -> PandasCogroupedOps:
+    """Each bucket with its messages. New column ids keep the scans of one query apart."""
+    own = ids.select(*[F.col(name).alias(name) for name in ids.columns])
+    return own.groupBy("bucket").cogroup(inbox.groupBy("bucket"))
+
+
+def _fitted(solver: Solver, ids: DataFrame, kind: str, inbox: DataFrame) -> DataFrame:
+    named = ids.drop("routes").withColumnRenamed(f"{kind}_id", "entity_id")
+    id_type = named.schema["entity_id"].dataType.simpleString()
+    schema = f"entity_id {id_type}, n_ratings bigint, factors array<double>, share binary"
+    rows = _delivered(named, inbox).applyInArrow(lambda own, sent: solver.finish(own, sent), schema)
+    return rows.select(F.lit(kind).alias("kind"), "*")
+
+
+def _random_vector(column: str, rank: int, seed: int) -> Column:
     """The first factor starts near 1, to stand for the level of ratings."""
-    draws = (F.xxhash64(F.lit(seed), F.lit(i), f"{kind}_id") / 2.0**64 for i in range(rank))
-    return rows.withColumn(f"{kind}_factors", F.array(next(draws) + 1, *draws))
+    draws = (F.xxhash64(F.lit(seed), F.lit(i), column) / 2.0**64 for i in range(rank))
+    return F.array(next(draws) + 1, *draws).alias("factors")
 
 
 def _best_vectors(rated: DataFrame, given: str, wanted: str, rank: int, reg: float) -> DataFrame:

@@ -1,55 +1,80 @@
-"""Facts that are shuffled once, into buckets, and then stay there for any number of joins."""
+"""Facts that are shuffled once, into buckets, and then stay there for any number of steps."""
 
 import uuid
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starsift.functions.numbers import constants
 from starsift.plans.checkpoints import fresh_path
-from starsift.plans.joins import copy_per_salt, hot_keys, with_salt
+from starsift.plans.joins import with_salt
 from starsift.session import session_with
 
+# This many numbers per bucket are tried as labels. A bucket that gets none just stays empty.
+LABEL_DRAWS = 30
+
 
 class Bucketed(NamedTuple):
-    """Stored facts, hashed by ``key``. Those of the ``hot`` keys are dealt over several buckets."""
+    """Stored facts with their ``bucket``, and whether some key's are dealt over several."""
 
     rows: DataFrame
-    key: str
-    hot: DataFrame | None
-
-    def join(self, table: DataFrame) -> DataFrame:
-        """An inner join with a table of one row per key, of which only the table moves."""
-        if self.hot is None:
-            return self.rows.join(table.hint("shuffle_hash"), self.key)
-        copies = copy_per_salt(table, self.hot, [self.key])
-        return self.rows.join(copies.hint("shuffle_hash"), [self.key, "_salt"])
+    any_hot: bool
 
 
 def bucket_session(spark: SparkSession, n_buckets: int) -> SparkSession:
     """A session for loops over ``n_buckets`` buckets.
 
-    Its aggregations come out partitioned like the buckets, ready for the next join. The layout is
-    fixed, so there is nothing to adapt, and steps of one shape share their compiled code.
+    Its groups come out partitioned like the buckets. The layout is fixed, so there is nothing to
+    adapt, and steps of one shape share their compiled code. A query's shuffle files end with it,
+    instead of piling up until the driver collects its garbage.
     """
     settings = {
         "spark.sql.shuffle.partitions": n_buckets,
         "spark.sql.sources.bucketing.maxBuckets": n_buckets,
         "spark.sql.adaptive.enabled": False,
         "spark.sql.codegen.useIdInClassName": False,
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": True,
     }
     return session_with(spark, settings)
 
 
-def store_in_buckets(facts: DataFrame, key: str) -> Bucketed:
-    """Bucket a stored table of a ``bucket_session``, in the shared folder."""
-    spark, hot = facts.sparkSession, hot_keys(facts, [key])
-    n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows, keys = (facts, [key]) if hot is None else (with_salt(facts, hot, [key]), [key, "_salt"])
+def bucket_labels(spark: SparkSession) -> list[int]:
+    """Ascending numbers that a ``bucket_session`` hashes into a bucket each."""
+    n_buckets = _bucket_count(spark)
+    drawn = spark.range(LABEL_DRAWS * n_buckets, numPartitions=1).selectExpr("int(id) AS label")
+    firsts = drawn.groupBy(F.pmod(F.hash("label"), F.lit(n_buckets))).agg(F.min("label"))
+    return sorted(label for _, label in firsts.collect())
+
+
+def with_bucket(facts: DataFrame, key: str, hot: DataFrame | None, labels: list[int]) -> DataFrame:
+    """Add each row's label, ``<key>_bucket``, and for ``hot_keys`` a number, ``<key>_hot_no``.
+
+    A hot key's rows are dealt over several buckets. Store them before reading them twice.
+    """
+    if hot is None:
+        dealt = facts.withColumns({"_salt": F.lit(0), "_hot_no": F.lit(None).cast("bigint")})
+    else:
+        numbers = hot.select(F.col("_key")[key], F.monotonically_increasing_id())
+        dealt = with_salt(facts, hot, [key])
+        dealt = dealt.join(F.broadcast(numbers.toDF(key, "_hot_no")), key, "left")
+    label = constants(labels, "int")[F.pmod(F.hash(key, "_salt"), F.lit(len(labels)))]
+    added = label.alias(f"{key}_bucket"), F.col("_hot_no").alias(f"{key}_hot_no")
+    return dealt.select(*facts.columns, *added)
+
+
+def store_in_buckets(rows: DataFrame) -> DataFrame:
+    """Store rows that a ``bucket_session`` has grouped by ``bucket``, in the shared folder."""
+    spark = rows.sparkSession
     # Only a catalog entry tells Spark of buckets. The scan keeps that knowledge without the entry.
     name = f"starsift_{uuid.uuid4().hex}"
-    writer = rows.repartition(n_buckets, *keys).write.bucketBy(n_buckets, *keys)
+    writer = rows.write.bucketBy(_bucket_count(spark), "bucket")
     writer.saveAsTable(name, "parquet", path=fresh_path(spark, "buckets"))
     try:
-        return Bucketed(spark.table(name), key, hot)
+        return spark.table(name)
     finally:
         spark.sql(f"DROP TABLE {name}")
+
+
+def _bucket_count(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,13 +20,14 @@ def session_width(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, partitions)
 
 
-def task_count(spark: SparkSession, work: float, work_per_task: float) -> int:
+def task_count(spark: SparkSession, work: float, work_per_task: float, width: int = 0) -> int:
     """Partitions for a stage whose cost lies in computing, not in the bytes that it reads.
 
     Adaptive execution sizes partitions by bytes and would run such a stage in too few tasks.
+    ``width`` takes the place of the ``session_width``.
     """
     wanted = int(work // work_per_task) + 1
-    return max(min(wanted, session_width(spark)), min(wanted // MAX_TASK_LOAD, MAX_TASKS))
+    return max(min(wanted, width or session_width(spark)), min(wanted // MAX_TASK_LOAD, MAX_TASKS))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:

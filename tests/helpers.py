@@ -86,3 +86,15 @@ def rows_decoded(scan):
 def jobs_started(spark):
     """How many jobs the session has started so far."""
     return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs()
+
+
+def shuffled_bytes(df):
+    """Run a query of a session without adaptive execution; return what its shuffles write."""
+    df.collect()
+    total, pending = 0, [df._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        pending += [node.children().apply(child) for child in range(node.children().size())]
+        if node.metrics().contains("shuffleBytesWritten"):
+            total += node.metrics().apply("shuffleBytesWritten").value()
+    return total

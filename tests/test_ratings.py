@@ -18,7 +18,7 @@ from starsift.queries import ratings as queries
 from starsift.sources.readers import load_table
 from starsift.sources.schemas import TABLES
 from tests import brute_force
-from tests.helpers import assert_same_rows, frame, report_text, table_rows
+from tests.helpers import assert_same_rows, frame, report_text, shuffled_bytes, table_rows
 
 
 def usable(rows):
@@ -136,6 +136,38 @@ def test_ratings_stay_in_their_buckets_while_the_model_is_fitted(
     assert not spark.catalog.listTables()
 
 
+def made_up_ratings(spark, n_rows):
+    """Twenty ratings per user and per business, under long ids."""
+    ids = (f"md5(string(pmod(hash(id, {side}), {n_rows // 20})))" for side in range(2))
+    return spark.range(n_rows).selectExpr(*ids, "1D + id % 5").toDF(*model.PAIR, "stars")
+
+
+@pytest.mark.parametrize("rank", [2, 5])
+def test_a_half_round_shuffles_less_than_a_bare_vector_per_rating(spark, monkeypatch, rank):
+    monkeypatch.setattr(model, "RATINGS_PER_TASK", 6_000)
+    training = model.prepare_training(made_up_ratings(spark, 20_000))
+    shuffled, store = [], model.materialize
+
+    def recording(df):
+        shuffled.append(shuffled_bytes(df))
+        return store(df)
+
+    monkeypatch.setattr(model, "materialize", recording)
+    model.fit_als(training, rank=rank, max_iter=2)
+    assert 0 < sum(shuffled) < 4 * 20_000 * 8 * rank
+
+
+@pytest.mark.parametrize("max_iter", [1, 3])
+def test_hot_ids_in_several_buckets_give_the_same_model(spark, monkeypatch, max_iter):
+    rows = made_up_ratings(spark, 600).collect()
+    rows += [("hot", b, 5.0) for _, b, _ in rows[:300]] + [(u, "hot", 2.0) for u, *_ in rows[:300]]
+    table = frame(spark, rows, TABLES["ratings"])
+    expected = model.fit_als(table, rank=3, max_iter=max_iter).collect()
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 100)
+    monkeypatch.setattr(model, "RATINGS_PER_TASK", 300)
+    assert_same_rows(model.fit_als(table, rank=3, max_iter=max_iter), expected)
+
+
 def test_new_ids_get_their_best_vector_and_trained_ones_keep_theirs(spark, folder, factors):
     trained, counted = {kind: vectors(factors, kind) for kind in model.KINDS}, defaultdict(list)
     for u, b, stars in usable(row[1:4] for row in table_rows(folder, "reviews")):

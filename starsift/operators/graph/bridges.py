@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 from starsift.operators.graph.articulation import split_group
 from starsift.operators.graph.components import connected_components
 from starsift.operators.graph.tours import root_forest, spanning_forest, subtree_extremes
-from starsift.plans.checkpoints import materialize, row_count, store_result_only
-from starsift.plans.joins import lookup, lookup_ends
+from starsift.plans.checkpoints import materialize, read_in, row_count, store_result_only
+from starsift.plans.joins import lookup, lookup_ends, loop_session
 from starsift.plans.tasks import task_count
 
 MAX_TASK_EDGES = 200_000
@@ -75,6 +75,7 @@ def split_blocks(edges: DataFrame, scope: str) -> DataFrame:
         return _split_in_tasks(edges, scope, n_edges).select(*columns)
     among_oversize = partial(lookup, edges, oversize, scope)
     large = store_result_only(spark, lambda: _split_by_joins(among_oversize("left_semi")))
+    large = read_in(spark, large)
     small = _split_in_tasks(among_oversize("left_anti"), scope, n_edges - row_count(large))
     return small.unionByName(large).select(*columns)
 
@@ -93,7 +94,7 @@ def _split_in_tasks(edges: DataFrame, scope: str, n_edges: int) -> DataFrame:
 
 def _split_by_joins(edges: DataFrame) -> DataFrame:
     """A vertex stands for the tree edge above it. An edge lies in the block of its later end."""
-    edges = materialize(edges)
+    edges = read_in(loop_session(edges.sparkSession), materialize(edges))
     tree = store_result_only(edges.sparkSession, lambda: root_forest(spanning_forest(edges)))
     tree = materialize(connected_components(_cycle_mates(edges, tree), tree, "label"))
 

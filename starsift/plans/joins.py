@@ -2,21 +2,32 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starsift.plans.checkpoints import is_stored, materialize, measure, row_count
 from starsift.plans.tasks import task_count
+from starsift.session import session_with
 
 HOT_KEY_ROWS = 2_000_000
 SAMPLED_ROWS_PER_HOT_KEY = 100
 MAX_SALTED_KEYS = 10_000
+LOOP_BROADCAST_BYTES = 512 * 1024
 
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(df) <= limit
+    return _estimated_bytes(df) <= _broadcast_limit(df.sparkSession)
+
+
+def loop_session(spark: SparkSession) -> SparkSession:
+    """A session for long series of joins, in which only tiny tables are broadcast.
+
+    Every broadcast passes through the driver, and hundreds near the usual limit make gigabytes.
+    """
+    limit = min(_broadcast_limit(spark), LOOP_BROADCAST_BYTES)
+    names = "spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"
+    return session_with(spark, dict.fromkeys(names, limit))
 
 
 def lookup(
@@ -124,6 +135,10 @@ def expand(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFr
     )
 
 
+def _broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(df: DataFrame) -> int:
     return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 

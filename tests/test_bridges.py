@@ -11,6 +11,7 @@ from starsift.jobs.graph import store_blocks
 from starsift.operators.graph import bridges, tours
 from starsift.operators.graph.articulation import split_edges
 from starsift.operators.graph.cutting import block_scores
+from starsift.plans.joins import fits_broadcast
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, jobs_started
 from tests.test_graph import EDGES, SQUARE, TWO_TRIANGLES, random_graph, renamed
@@ -61,3 +62,17 @@ def test_the_job_reads_headed_csv_and_replaces_its_output(spark, tmp_path):
     store_blocks(spark, str(source), output, min_common=1)
     assert_same_rows(spark.read.parquet(output), brute_force.blocks(TWO_TRIANGLES))
     assert store_blocks(spark, str(source), output).isEmpty()
+
+
+def test_the_joins_over_a_large_component_broadcast_only_tiny_tables(spark, monkeypatch):
+    monkeypatch.setattr(bridges, "MAX_TASK_EDGES", 1)
+    megabyte, broadcast = 125_000, []
+
+    def recording(edges):
+        broadcast.append(fits_broadcast(edges.sparkSession.range(megabyte)))
+        return tours.spanning_forest(edges)
+
+    monkeypatch.setattr(bridges, "spanning_forest", recording)
+    found = bridges.biconnected_blocks(frame(spark, SQUARE, EDGES))
+    assert_same_rows(found, brute_force.blocks(SQUARE))
+    assert broadcast == [False] and fits_broadcast(found.sparkSession.range(megabyte))

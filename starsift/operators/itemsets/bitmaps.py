@@ -1,8 +1,10 @@
-"""The task that finishes small branches of the itemset search with bitmaps (Eclat; Zaki, 2000)."""
+"""The tasks that mine small branches and count given sets with bitmaps (Eclat; Zaki, 2000)."""
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from functools import cache, reduce
+from itertools import groupby, islice, pairwise
+from operator import and_, itemgetter
 
 import pyarrow as pa
 
@@ -30,30 +32,68 @@ def mine_branches(
         yield pa.record_batch(list(zip(*page)), schema=schema)
 
 
+def count_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Emit ``set_no, support`` for the sets that some basket of their tile contains.
+
+    Rows come sorted by tile: first its baskets, which have a weight, and then its sets.
+    """
+    rows = (row for batch in batches for row in _tile_rows(batch))
+    found = (row for _, tile in groupby(rows, key=itemgetter(0, 1, 2)) for row in _supports(tile))
+    while page := list(islice(found, SETS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*page)), names=["set_no", "support"])
+
+
+def _tile_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
+    names = "root", "band", "page", "set_no", "weight"
+    numbers = (batch[name].fill_null(0).to_numpy().tolist() for name in names)
+    items, borders = (a.to_numpy().tolist() for a in (batch["rest"].values, batch["rest"].offsets))
+    return zip(*numbers, (items[start:end] for start, end in pairwise(borders)))
+
+
+def _supports(tile: Iterable[tuple]) -> Iterator[tuple[int, int]]:
+    weights, holders, weigh = [], defaultdict(list), None
+    baskets_of = cache(lambda item: _bitmap(holders[item], len(weights)))
+    for _, _, _, set_no, weight, items in tile:
+        if weight:
+            for item in items:
+                holders[item].append(len(weights))
+            weights.append(weight)
+        elif weights and (common := reduce(and_, map(baskets_of, items))):
+            weigh = weigh or _scales(weights)
+            yield set_no, weigh(common)
+
+
 def _bitmaps(branch: Iterable[tuple]) -> tuple[list[tuple], Callable[[int], int]]:
     """Each item with its baskets as the bits of a number, rarest first, and how to weigh those."""
     numbers, holders = {}, defaultdict(list)
     for *_, basket, item, weight in branch:
         holders[item].append(numbers.setdefault((basket, weight), len(numbers)))
+    rarest_first = sorted(holders.items(), key=lambda entry: len(entry[1]))
+    options = [(item, _bitmap(baskets, len(numbers))) for item, baskets in rarest_first]
+    return options, _scales([weight for _, weight in numbers])
 
-    def bitmap(baskets: Iterable[int]) -> int:
-        bits = bytearray(len(numbers) // 8 + 1)
-        for number in baskets:
-            bits[number // 8] |= 1 << (number % 8)
-        return int.from_bytes(bits, "little")
 
+def _bitmap(baskets: Iterable[int], n_baskets: int) -> int:
+    bits = bytearray(n_baskets // 8 + 1)
+    for number in baskets:
+        bits[number // 8] |= 1 << (number % 8)
+    return int.from_bytes(bits, "little")
+
+
+def _scales(weights: list[int]) -> Callable[[int], int]:
+    """A function that adds up the weights of the baskets in a bitmap."""
+    if max(weights) == 1:
+        return int.bit_count
     # Plane k has the baskets whose weight has bit k.
     planes = [
-        bitmap(number for (_, weight), number in numbers.items() if weight >> place & 1)
-        for place in range(max(weight for _, weight in numbers).bit_length())
+        _bitmap((number for number, own in enumerate(weights) if own >> place & 1), len(weights))
+        for place in range(max(weights).bit_length())
     ]
 
     def weigh(baskets: int) -> int:
         return sum((baskets & plane).bit_count() << place for place, plane in enumerate(planes))
 
-    rarest_first = sorted(holders.items(), key=lambda entry: len(entry[1]))
-    options = [(item, bitmap(baskets)) for item, baskets in rarest_first]
-    return options, weigh if len(planes) > 1 else int.bit_count
+    return weigh
 
 
 def _extensions(

@@ -1,72 +1,142 @@
-"""Counting given itemsets by walking baskets down the tree of their prefixes.
+"""Counting given itemsets under the roots of the tree of their prefixes.
 
-A candidate's items are taken rarest first, so few baskets enter its path, and candidates with a
-common prefix share that work. All baskets descend one level per step. At a node, a basket tries the
-node's children or its own items, whichever are fewer, so neither a wide node nor a giant basket is
-multiplied with the other side.
-"""
+A candidate's items are taken rarest first, so few baskets hold its root. Each basket goes to the
+roots that it holds, with its later items as numbers, and tasks count a root's candidates, however
+long, with bitmaps. A root with many baskets or candidates is cut into tiles, whose counts add up.
 
-from functools import reduce
+A long basket is never listed. At a root, it tries the root's partners or its own items, whichever
+are fewer, so neither a wide root nor a giant basket is multiplied with the other side.
+"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starsift.operators.itemsets.baskets import condense_baskets
-from starsift.plans.checkpoints import discard, materialize, measure
+from starsift.operators.itemsets.bitmaps import count_sets
+from starsift.plans.checkpoints import materialize, measure, row_count
 from starsift.plans.joins import expand, fits_broadcast, lookup
+from starsift.plans.tasks import task_count
+
+MAX_LISTED_ITEMS = 64
+# A tile has about this many candidates at most, and this many baskets times items.
+TILE_SETS = 200_000
+TILE_CELLS = 2_000_000
+ROWS_PER_TASK = 50_000
+_TILE = "root", "band", "page"
 
 
 def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     """``items, support`` for each distinct candidate that some basket contains."""
-    wanted = materialize(candidates.select(F.explode("items").alias("item")).distinct())
-    held = condense_baskets(materialize(baskets), wanted)
-    paths = _rarest_first(candidates, held)
-    tree = _prefix_tree(paths)
-    branches = tree.select("parent", "item", "node", "n_children")
-    reached, previous, counted = lookup(held, branches.where("parent IS NULL"), "item"), None, []
-    while True:
-        visits, stats = measure(
-            reached.select("node", "n_children", "basket", "n_items", "weight"),
-            n_inner=F.count_if(F.col("n_children") > 0),
-        )
-        counted.append(materialize(visits.groupBy("node").agg(F.sum("weight").alias("support"))))
-        discard(previous)
-        if not stats["n_inner"]:
-            supports = reduce(DataFrame.union, counted).join(tree, "node")
-            return paths.join(supports, "path").select("items", "support")
-        reached, previous = _descend(visits, branches, held.select("basket", "item")), visits
-
-
-def _rarest_first(candidates: DataFrame, held: DataFrame) -> DataFrame:
-    """``items, path`` per distinct candidate."""
-    members = candidates.select("items", F.explode("items").alias("item"))
-    ranked = lookup(members, materialize(held.groupBy("item").count()), "item", "left")
-    path = F.sort_array(F.collect_set(F.struct("count", "item")))["item"]
-    return materialize(ranked.groupBy("items").agg(path.alias("path")))
-
-
-def _prefix_tree(paths: DataFrame) -> DataFrame:
-    """``path, node, n_children, parent, item`` per distinct prefix; nodes are numbers."""
-    depths = paths.select("path", F.explode(F.sequence(F.lit(1), F.size("path"))).alias("depth"))
-    nodes = materialize(
-        depths.selectExpr("get(path, depth) AS next", "slice(path, 1, depth) AS path")
-        .groupBy("path")
-        .agg(F.count_distinct("next").alias("n_children"))
-        .withColumn("node", F.monotonically_increasing_id())
+    number = F.monotonically_increasing_id()
+    sets = materialize(candidates.select("items").distinct().withColumn("set_no", number))
+    members = sets.select("set_no", F.explode(F.array_distinct("items")).alias("item"))
+    held = condense_baskets(materialize(baskets), materialize(members.select("item").distinct()))
+    items, stats = measure(
+        held.groupBy("item")
+        .agg(F.count("*"), F.sum("weight"), F.max("n_items"))
+        .toDF("item", "n_baskets", "support", "longest")
+        .withColumn("item_no", number),
+        longest=F.max("longest"),
+    )
+    paths = _rarest_first(members, items)
+    singles, longer = paths.where(F.size("rest") == 0), paths.where(F.size("rest") > 0)
+    partners = materialize(
+        longer.select("root", "n_baskets", F.posexplode("rest").alias("place", "item_no"))
+        .groupBy("root", "n_baskets", "item_no")
+        .agg(F.count_if(F.col("place") == 0).alias("n_sets"))
+    )
+    roots = _size_roots(partners)
+    described = materialize(items.join(roots, F.col("item_no") == F.col("root"), "left"))
+    placed = lookup(held, described, "item")
+    if (stats["longest"] or 0) > MAX_LISTED_ITEMS:
+        long = materialize(placed.where(F.col("n_items") > MAX_LISTED_ITEMS).drop("item"))
+        visits = _short_visits(placed).unionByName(_long_visits(long, partners))
+    else:
+        visits = _short_visits(placed)
+    n_rows = row_count(held) + row_count(sets)
+    counted = _count_in_tiles(visits, lookup(longer, roots, "root"), n_rows)
+    supports = counted.union(singles.select("set_no", "support")).groupBy("set_no")
+    return sets.join(supports.agg(F.sum("support").alias("support")), "set_no").drop("set_no")
+
+
+def _rarest_first(members: DataFrame, items: DataFrame) -> DataFrame:
+    """Per candidate whose items all occur: its ``root``, the root's counts, and the ``rest``."""
+    ranked = lookup(members, items, "item", "left").repartition("set_no").groupBy("set_no")
+    path = F.sort_array(F.collect_list(F.struct("n_baskets", "item_no", "support")))
+    paths = ranked.agg(path.alias("path")).selectExpr(
+        "set_no",
+        "path[0].item_no AS root",
+        "path[0].n_baskets AS n_baskets",
+        "path[0].support AS support",
+        "slice(path.item_no, 2, size(path)) AS rest",
+    )
+    return materialize(paths.dropna(subset="root"))
+
+
+def _size_roots(partners: DataFrame) -> DataFrame:
+    """Per root, its ``n_partners``, and into how many parts its baskets and its sets are cut."""
+    cells = F.col("n_baskets") * F.greatest(F.count("*"), F.lit(MAX_LISTED_ITEMS))
+    sizes = partners.groupBy("root", "n_baskets").agg(
+        F.count("*").alias("n_partners"),
+        F.ceil(cells / TILE_CELLS).alias("n_bands"),
+        F.ceil(F.sum("n_sets") / TILE_SETS).alias("n_pages"),
     )
-    steps = nodes.withColumns(
-        {"above": F.slice("path", 1, F.size("path") - 1), "item": F.element_at("path", -1)}
+    return materialize(sizes.drop("n_baskets"))
+
+
+def _short_visits(placed: DataFrame) -> DataFrame:
+    """A row per short basket and root in it, with the items after the root as its ``rest``."""
+    entry = F.struct("n_baskets", "item_no", "n_bands", "n_pages")
+    return (
+        placed.where(F.col("n_items").between(2, MAX_LISTED_ITEMS))
+        .repartition("basket")
+        .groupBy("basket", "weight")
+        .agg(F.sort_array(F.collect_list(entry)).alias("path"))
+        .selectExpr("basket", "weight", "path.item_no AS numbers", "path")
+        .selectExpr("basket", "weight", "numbers", "posexplode(slice(path, 1, size(path) - 1))")
+        .where("col.n_bands IS NOT NULL")
+        .selectExpr(
+            "col.item_no AS root",
+            "col.n_bands",
+            "col.n_pages",
+            "basket",
+            "weight",
+            "slice(numbers, pos + 2, size(numbers)) AS rest",
+        )
     )
-    parents = nodes.select("path", "node").toDF("above", "parent")
-    return materialize(lookup(steps, parents, "above", "left").drop("above"))
 
 
-def _descend(visits: DataFrame, branches: DataFrame, held: DataFrame) -> DataFrame:
+def _long_visits(long: DataFrame, partners: DataFrame) -> DataFrame:
+    """A row per long basket and root in it, with the root's partners in it as its ``rest``."""
+    visit = "root", "n_bands", "n_pages", "basket", "weight"
+    partners, held = partners.select("root", "item_no"), long.select("basket", "item_no")
+
     def tried_with(options: DataFrame, key: str, condition: str) -> DataFrame:
-        own = visits.where(condition).drop("n_children").withColumnRenamed("node", "parent")
+        own = long.where(condition).select(*visit)
         return (lookup if fits_broadcast(options) else expand)(own, options, key)
 
-    by_child = tried_with(branches, "parent", "n_children BETWEEN 1 AND n_items")
-    by_item = tried_with(held, "basket", "n_children > n_items")
-    found = by_child.join(held, ["basket", "item"], "left_semi")
-    return found.unionByName(lookup(by_item, branches, ["parent", "item"]))
+    by_partner = tried_with(partners, "root", "n_partners <= n_items")
+    by_item = tried_with(held, "basket", "n_partners > n_items")
+    found = by_partner.join(held, ["basket", "item_no"], "left_semi").unionByName(
+        lookup(by_item, partners, ["root", "item_no"], "left_semi")
+    )
+    return found.groupBy(*visit).agg(F.collect_list("item_no").alias("rest"))
+
+
+def _count_in_tiles(visits: DataFrame, paths: DataFrame, n_rows: int) -> DataFrame:
+    """``set_no, support`` per tile. Every band of a root's baskets meets every page of its sets."""
+
+    def own(key: str, part: str) -> Column:
+        return F.pmod(F.xxhash64(key), f"n_{part}s").alias(part)
+
+    def every(part: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(f"n_{part}s") - 1)).alias(part)
+
+    baskets = visits.select("root", own("basket", "band"), every("page"), "weight", "rest")
+    sets = paths.select("root", every("band"), own("set_no", "page"), "set_no", "rest")
+    return (
+        baskets.unionByName(sets, allowMissingColumns=True)
+        .repartition(task_count(visits.sparkSession, n_rows, ROWS_PER_TASK), *_TILE)
+        .sortWithinPartitions(*_TILE, F.asc_nulls_first("set_no"))
+        .mapInArrow(count_sets, "set_no bigint, support bigint")
+    )

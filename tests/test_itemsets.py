@@ -183,3 +183,28 @@ def test_both_passes_return_the_sets_that_the_report_lists(spark, small_csv, tmp
     assert report_text(tmp_path / "report") == "\n\n".join(sections)
     assert lines["Candidates"] == {1: ["('a')", "('c')"], 2: ["('a', 'c')"]}
     assert lines["Frequent Itemsets"] == {1: ["('a')"]}
+
+
+def test_long_candidates_take_no_more_steps_than_short_ones(spark):
+    items, steps = list("abcdefghijkl"), []
+    baskets = frame(spark, [(user, item) for user in "uv" for item in items], BASKETS)
+    for candidate in (items[:2], items):
+        before, sets = jobs_started(spark), frame(spark, [(candidate,)], "items array<string>")
+        assert_same_rows(itemset_support(baskets, sets), [(candidate, 2)])
+        steps.append(jobs_started(spark) - before)
+    assert steps[1] <= steps[0] + 3
+
+
+def test_supports_add_up_over_tiles_of_short_and_long_baskets(spark, at_scale, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10**6)
+    monkeypatch.setattr(prefix_tree, "MAX_LISTED_ITEMS", 4)
+    monkeypatch.setattr(prefix_tree, "TILE_CELLS", 30)
+    monkeypatch.setattr(prefix_tree, "TILE_SETS", 20)
+    rows = random_baskets(7)
+    sets = [items for size in range(1, 7) for items in combinations("abcdefghiz", size)]
+    odd = [("a", None), ("a", "b", "a"), None]
+    candidates = frame(spark, zip(sets + odd), "items array<string>")
+    counts = brute_force.itemsets(rows, 1)
+    expected = [(items, counts[items]) for items in sets if items in counts]
+    counted = itemset_support(frame(spark, rows, BASKETS), candidates)
+    assert_same_rows(counted, [*expected, (("a", "b", "a"), counts["a", "b"])])

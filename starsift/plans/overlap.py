@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.plans.checkpoints import materialize, measure
-from starsift.plans.joins import lookup, lookup_ends
+from starsift.plans.joins import fits_broadcast, lookup, lookup_ends
 from starsift.plans.ordering import top_per_group
 from starsift.plans.tasks import task_count
 
@@ -85,7 +85,7 @@ def tiled_self_join(rows: DataFrame, group: Sequence[str], member: str) -> DataF
     of their own, so no task has to hold or expand a whole group.
     """
     sizes, stats = measure(rows.groupBy(*group).count(), meetings=F.sum(F.pow("count", 2)))
-    wide = sizes.where(F.col("count") > TILE_ROWS)
+    wide = _with_true_size(sizes.where(F.col("count") > TILE_ROWS))
     bands = F.coalesce(F.ceil(F.col("count") / TILE_ROWS), F.lit(1))
     banded = lookup(rows, wide, group, "left").select(
         *rows.columns,
@@ -118,7 +118,12 @@ def _mark_crowded_items(links: DataFrame, item_key: list[str]) -> tuple[DataFram
         meetings=F.sum(F.when(size <= CROWD, size * size)),
     )
     crowded = sizes.where(size > CROWD) if stats["n_crowded"] else sizes.limit(0)
-    return lookup(links, crowded, item_key, "left"), stats
+    return lookup(links, _with_true_size(crowded), item_key, "left"), stats
+
+
+def _with_true_size(few: DataFrame) -> DataFrame:
+    """Spark rates a filtered table as large as the whole, and would shuffle all links for it."""
+    return few if fits_broadcast(few) else materialize(few)
 
 
 def _describe_nodes(

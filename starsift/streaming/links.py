@@ -3,7 +3,8 @@
 Spark's keyed state tells which links, nodes and items of a delivery are new, and how many rows each
 has had. The links themselves are stored twice, indexed by node and by item. A delivery fetches only
 those around its own, and asks only for ids that have come before. So what it reads follows its
-neighbourhood and not the length of the history.
+neighbourhood and not the length of the history. A delivery whose neighbourhood is much of the
+history, as in a backfill, takes all links as they lie instead of copying most of them.
 """
 
 from collections.abc import Callable
@@ -12,7 +13,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starsift.plans import overlap
+from starsift.plans import overlap, skipping
 from starsift.plans.checkpoints import materialize, read_in, row_count, split_stored
 from starsift.plans.joins import lookup
 from starsift.plans.ordering import top_per_group
@@ -23,6 +24,8 @@ from starsift.streaming.feeds import Feed, consume
 ENDS = "node", "item"
 # An end's size is its number of rows when the link came. Sizes only steer the search.
 LINK = "node string, item string, node_size bigint, item_size bigint"
+# From this share of all links on, a neighbourhood costs more to gather than it saves.
+WIDE_SHARE = 0.25
 
 
 class Delivery:
@@ -50,12 +53,25 @@ class Delivery:
 
     def changed_pairs(self, min_common: int) -> DataFrame:
         """``overlap_pairs`` of all links so far: those that ``added`` counts for, and some more."""
+        if self._is_wide():
+            return overlap.overlap_pairs(self._all_links(), min_common)
         focus = self.added.where(F.col("node_size") >= min_common)
         holders = self._links_of("item", self._meeting_places(focus, min_common))
         flags = focus.select("node", F.lit(True).alias("in_focus")).distinct()
         links = lookup(self._links_among(materialize(holders)), flags, "node", "left")
         return overlap.overlap_pairs(materialize(links.fillna({"in_focus": False})), min_common)
 
+    def _is_wide(self) -> bool:
+        """Whether the delivery is the first, or too large to seek for and much of all links."""
+        n_added = row_count(self.added)
+        return not self._version or (
+            n_added > skipping.MAX_SOUGHT_KEYS and n_added >= WIDE_SHARE * self._all_links().count()
+        )
+
+    def _all_links(self) -> DataFrame:
+        earlier = self._indexes["node"].ever_stored(before=self._version)
+        return self.added.select(*ENDS).union(earlier.select(*ENDS))
+
     def _meeting_places(self, focus: DataFrame, min_common: int) -> DataFrame:
         """Links whose items lead to every partner that a link in ``focus`` counts for.
 

@@ -8,7 +8,7 @@ import pytest
 from starsift.plans import skipping
 from starsift.sources.versioned import AppendTable, open_table
 from starsift.streaming import feeds, interactions
-from starsift.streaming.links import consume_links
+from starsift.streaming.links import Delivery, consume_links
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, rows_decoded
 from tests.test_plans import skewed_links
@@ -110,3 +110,22 @@ def test_rows_read_do_not_follow_the_history(spark, feed_of, tmp_path, decoded,
         sizes = interactions.track_frequent_pairs(spark, feed, *folders, 2).groupBy("support")
         assert_same_rows(sizes.count(), [(2, 2 * 17_995), (3, 2 * 5), (36_000, 1)])
     assert 0 < decoded[4] <= 1.5 * decoded[1] and max(decoded.values()) < 3_000
+
+
+@pytest.mark.parametrize("job", ["groups", "pairs"])
+def test_a_backfill_gathers_no_neighbourhoods(spark, feed_of, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(skipping, "MAX_SOUGHT_KEYS", 5)
+    monkeypatch.delattr(Delivery, "_links_of")
+    links = skewed_links(9)
+    feed = feed_of(links[::2], [*links[1::2], *links[::9], (None, "i1")])
+    folders = f"{tmp_path}/out", f"{tmp_path}/state"
+    if job == "groups":
+        edges = [pair[:2] for pair in brute_force.overlaps(links, 4)]
+        labels = brute_force.components(edges, {node for edge in edges for node in edge})
+        groups = interactions.track_user_groups(spark, feed, *folders, 4)
+        assert_same_rows(groups.selectExpr("explode(members)", "component"), labels.items())
+        assert sum(group.n_edges for group in groups.collect()) == len(edges)
+    else:
+        pairs = brute_force.overlaps([link[::-1] for link in links], 4)
+        found = interactions.track_frequent_pairs(spark, feed, *folders, 4).where("size(items) = 2")
+        assert_same_rows(found, [(pair[:2], pair[2]) for pair in pairs])

@@ -9,7 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from starsift.plans import joins
+from starsift.plans import joins, overlap
 from starsift.plans.checkpoints import (
     materialize,
     measure,
@@ -163,3 +163,12 @@ def test_a_weighted_item_counts_like_that_many_copies(spark, at_scale, min_commo
     copies = [(node, (item, copy)) for node, item, weight in links for copy in range(weight)]
     table = materialize(frame(spark, links, "node int, item int, weight bigint"))
     assert_same_rows(overlap_pairs(table, min_common), brute_force.overlaps(copies, min_common))
+
+
+def test_a_few_crowded_items_are_marked_without_shuffling_the_links(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "50k")
+    nodes = spark.range(100_000).toDF("node")
+    links = nodes.withColumn("item", F.explode(F.array(F.lit(-1), F.expr("node div 2"))))
+    marked, _ = overlap._mark_crowded_items(materialize(links), ["item"])
+    assert "Exchange hashpartitioning" not in physical_plan(marked)
+    assert marked.where("crowd IS NOT NULL").count() == 100_000

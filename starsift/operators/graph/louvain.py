@@ -3,6 +3,7 @@
 In a sweep, vertices move to the neighbouring community that raises modularity most. When sweeps
 stop paying, the communities become the vertices of a smaller, weighted graph, and so on. A sweep is
 a few joins and aggregations, so neither a component nor a hub's edges need to fit a task.
+Sweeps shuffle every edge, so edges carry their ends' numbers, which keep the order of the ids.
 """
 
 from itertools import count
@@ -14,6 +15,7 @@ from starsift.operators.graph.components import connected_components
 from starsift.operators.graph.edges import arcs, degrees
 from starsift.plans.checkpoints import discard, materialize, measure, row_count
 from starsift.plans.joins import lookup, lookup_ends, plan_lookup
+from starsift.plans.ordering import number_rows
 
 # Vertices that move at once can undo each other's gain, so each sweep lets only this share move.
 MOVING_SHARE = 0.7
@@ -25,10 +27,13 @@ def louvain(edges: DataFrame, min_gain: float = 0.002, seed: int = 0) -> DataFra
     A level ends when all moves together promise less than ``min_gain`` of modularity.
     """
     edges = materialize(edges)
-    vertices = materialize(degrees(edges))
-    members = vertices.select("node", F.col("node").alias("community"))
+    vertices = number_rows(materialize(degrees(edges)), ["node"], "number")
+    names = vertices.select("number", "node").toDF("node", "name")
+    numbered = materialize(lookup_ends(edges.select("src", "dst"), vertices.drop("degree")))
+    edges = numbered.select("src_number", "dst_number", "src", "dst").toDF("src", "dst", "a", "b")
+    members = names.select("node", F.col("node").alias("community"))
     links, total = arcs(edges).withColumn("weight", F.lit(1)), 2 * row_count(edges)
-    while total and (moved := _settle(links, total, min_gain, seed)) is not None:
+    while total and (moved := _settle(links, names, total, min_gain, seed)) is not None:
         followed = lookup(members, moved.toDF("community", "larger"), "community")
         members = followed.select("node", F.col("larger").alias("community"))
         ends = lookup_ends(links.toDF("src", "dst", "weight"), moved)
@@ -36,18 +41,20 @@ def louvain(edges: DataFrame, min_gain: float = 0.002, seed: int = 0) -> DataFra
         links = materialize(contracted.toDF(*links.columns))
     # Splitting a community that hangs together only through others never lowers modularity.
     ends = lookup_ends(edges, materialize(members))
-    inner = ends.where(F.col("src_community") == F.col("dst_community")).select("src", "dst")
-    return connected_components(inner, vertices, name="community")
+    inner = ends.where(F.col("src_community") == F.col("dst_community")).select("a", "b")
+    return connected_components(inner.toDF("src", "dst"), vertices.drop("number"), name="community")
 
 
-def _settle(links: DataFrame, total: int, min_gain: float, seed: int) -> DataFrame | None:
+def _settle(
+    links: DataFrame, names: DataFrame, total: int, min_gain: float, seed: int
+) -> DataFrame | None:
     """``node, community`` after one level's sweeps, or None if they changed nothing.
 
     A sweep that lowers modularity is taken back and repeated with half as many vertices moving.
     """
-    alone = links.groupBy("node").agg(F.sum("weight").alias("strength"))
+    alone = links.groupBy("node").agg(F.sum("weight").alias("strength")).join(names, "node")
     state = materialize(alone.selectExpr("*", "node AS community", "strength AS volume"))
-    attach = plan_lookup(links, state, "neighbour")
+    attach = plan_lookup(links, state.select("node", "community", "volume"), "neighbour")
     best, best_stats, n_kept, share = None, None, 0, MOVING_SHARE
     for sweep in count():
         offers = state.select(F.col("node").alias("neighbour"), "community", "volume")
@@ -85,7 +92,7 @@ def _choices(offered: DataFrame, state: DataFrame, total: int) -> tuple[DataFram
     target = F.when(gain > 0, F.col("best.target")).otherwise(F.col("community"))
     columns = {"target": target, "term": term, "gain": F.greatest(gain, F.lit(0)) * 2 / total}
     return measure(
-        weighed.withColumns(columns).select("node", "strength", "community", *columns),
+        weighed.withColumns(columns).select("node", "name", "strength", "community", *columns),
         # Decimal sums do not depend on the order in which tasks finish.
         modularity=F.sum(F.col("term").cast("decimal(30, 20)")).cast("double"),
         promise=F.sum("gain"),
@@ -93,8 +100,8 @@ def _choices(offered: DataFrame, state: DataFrame, total: int) -> tuple[DataFram
 
 
 def _move(choices: DataFrame, share: float, draw: tuple[int, int]) -> DataFrame:
-    moves = F.xxhash64(*map(F.lit, draw), "node") / 2.0**64 + 0.5 < share
+    moves = F.xxhash64(*map(F.lit, draw), "name") / 2.0**64 + 0.5 < share
     community = F.when(moves, F.col("target")).otherwise(F.col("community"))
-    moved = choices.select("node", "strength", community.alias("community"))
+    moved = choices.select("node", "name", "strength", community.alias("community"))
     volumes = moved.groupBy("community").agg(F.sum("strength").alias("volume"))
     return materialize(lookup(moved, volumes, "community"))

@@ -19,6 +19,7 @@ from starsift.operators.graph import (
 from starsift.operators.graph.bridges import number_edges, split_blocks
 from starsift.operators.graph.louvain import louvain
 from starsift.plans.checkpoints import materialize
+from starsift.plans.joins import plan_lookup
 from starsift.queries import graph as queries
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, jobs_started, report_text, run_sql
@@ -326,6 +327,19 @@ def test_louvain_reaches_the_modularity_of_planted_circles(spark, n_circles, n_b
     )
 
 
+def test_louvain_sweeps_over_edges_without_their_ids(spark, monkeypatch):
+    swept = set()
+
+    def recording(links, *arguments):
+        swept.update(kind for _, kind in links.dtypes)
+        return plan_lookup(links, *arguments)
+
+    monkeypatch.setattr("starsift.operators.graph.louvain.plan_lookup", recording)
+    found = louvain(frame(spark, TWO_TRIANGLES, EDGES))
+    assert_same_rows(found, [(n, 2 + (n in "cd"), "ad"[n >= "d"]) for n in "abcdef"])
+    assert swept and "string" not in swept
+
+
 def test_large_graph_report_of_two_triangles_and_a_bridge(spark, tmp_path):
     lines = ["user,business", *[f"{end},{a}{b}" for a, b in TWO_TRIANGLES for end in (a, b)]]
     (tmp_path / "rated.csv").write_text("\n".join(lines))

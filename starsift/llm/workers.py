@@ -6,7 +6,6 @@ from typing import Any, TypeVar
 from pyspark.sql import SparkSession
 
 from starsift.llm.arrays import release_memory
-from starsift.plans.checkpoints import scratch_broadcast
 from starsift.plans.tasks import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -21,6 +20,9 @@ def per_worker(spark: SparkSession, build: Callable[[Any], T], source: Any) -> C
     holds a broadcast value for as long as its tasks use it, and the built object lives in that
     value.
     """
+    # This module travels with its tasks, and the checkpoints module can only live on the driver.
+    from starsift.plans.checkpoints import scratch_broadcast
+
     shared = scratch_broadcast(spark, {"source": source})
 
     def built() -> T:

@@ -19,6 +19,7 @@ from starsift.operators.ratings.model import PAIR, dot, factors_of, training_row
 from starsift.plans.checkpoints import materialize, measure, row_count
 from starsift.plans.joins import expand, lookup
 from starsift.plans.ordering import top_per_group
+from starsift.plans.prefilter import without
 
 N_CONES = 256
 SHORTLIST_FACTOR = 3
@@ -96,11 +97,12 @@ def _shortlists(
 def _best_choices(
     placed: DataFrame, shortlists: DataFrame, excluded: DataFrame, rank: int, k: int
 ) -> DataFrame:
+    """Only a user's best choices in each task are shuffled, and those that they may have rated."""
     terms = (f"user_factors[{i}] * business_factors[{i}]" for i in range(rank))
-    choices = (
-        expand(placed, shortlists, "cone")
-        .join(excluded, PAIR, "left_anti")
-        .withColumn("score", F.expr(" + ".join(terms)))
+    pair = F.struct(*[F.col(name).cast("string").alias(name) for name in PAIR]).alias("pair")
+    offered = expand(placed, shortlists, "cone").select(pair, "user_factors", "business_factors")
+    choices = without(offered, materialize(excluded.select(pair)), "pair").select(
+        "pair.*", "user_factors", "business_factors", F.expr(" + ".join(terms)).alias("score")
     )
     return materialize(top_per_group(choices, ["user_id"], [F.desc("score"), "business_id"], k))
 

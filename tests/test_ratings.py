@@ -286,6 +286,30 @@ def test_a_crowd_of_equal_businesses_is_not_scored_for_every_user(spark):
     assert_same_rows(found.where("user_id = '0'").select("business_id"), first_unrated)
 
 
+def test_choices_that_miss_the_top_list_are_not_shuffled(spark, configure, monkeypatch):
+    """A hundred times longer shortlists give the same lists for about the same traffic."""
+    configure("spark.sql.adaptive.enabled", "false")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(recommend, "N_CONES", 1)
+    moved, materialize = [], recommend.materialize
+
+    def recording(rows):
+        if "place" in rows.columns:
+            moved.append(shuffled_bytes(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(recommend, "materialize", recording)
+    users = [("user", f"u{n}", 1, [1 + n / 7, 0.0]) for n in range(2_000)]
+    businesses = [("business", f"b{n}", 1, [1 / (1 + n), 0.0]) for n in range(400)]
+    factors = frame(spark, users + businesses, model.MODEL)
+    history = frame(spark, [(f"u{n}", "b0", 5.0) for n in range(1, 2_000, 2)], TABLES["ratings"])
+    for length in (3, 300):
+        monkeypatch.setattr(recommend, "SHORTLIST_FACTOR", length)
+        found = recommend.recommend(factors, history, k=1).select(*model.PAIR)
+        assert_same_rows(found, [(f"u{n}", f"b{n % 2}") for n in range(2_000)])
+    assert len(moved) == 2 and moved[1] < 2 * moved[0]
+
+
 def test_taste_clusters_group_businesses_around_their_means(spark, folder, factors):
     rows = queries.business_taste_clusters(spark, folder).collect()
     assert sorted(row.business_id for row in rows) == sorted(vectors(factors, "business"))

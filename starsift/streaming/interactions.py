@@ -5,6 +5,8 @@ links form, and only the links around those pairs are read to count them again (
 are indexed as well, so no step scans the history.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from starsift.operators.graph.components import connected_components
 from starsift.operators.graph.edges import MIN_COMMON
 from starsift.plans.checkpoints import materialize
 from starsift.plans.joins import lookup, lookup_ends
+from starsift.plans.tasks import side_by_side
 from starsift.sources.versioned import AppendTable, UpsertTable
 from starsift.streaming.feeds import Source, open_source
 from starsift.streaming.links import Delivery, consume_links
@@ -30,13 +33,21 @@ def track_frequent_pairs(
     )
     supports = UpsertTable(spark, output, "items array<string>, support bigint", keys=["items"])
 
+    def changed_singles(delivery: Delivery, version: int) -> DataFrame:
+        gained = materialize(delivery.added.groupBy("node", "node_is_new").count())
+        earlier = totals.matching(gained.where("NOT node_is_new"), before=version)
+        parts = gained.drop("node_is_new").union(earlier)
+        summed = parts.groupBy("node").agg(F.sum("count").alias("count"))
+        return totals.write(summed, version).where(F.col("count") >= support)
+
     def store(delivery: Delivery, version: int) -> None:
-        gained = delivery.added.groupBy("node").count()
-        earlier = totals.matching(delivery.returning(gained, "node"), before=version)
-        summed = gained.union(earlier).groupBy("node").agg(F.sum("count").alias("count"))
-        singles = totals.write(summed, version).where(F.col("count") >= support)
+        singles, pairs = side_by_side(
+            spark,
+            partial(changed_singles, delivery, version),
+            partial(delivery.changed_pairs, support),
+        )
         changed = singles.select(F.array("node"), "count").union(
-            delivery.changed_pairs(support).select(F.array("src", "dst"), "n_common")
+            pairs.select(F.array("src", "dst"), "n_common")
         )
         supports.write(changed.toDF(*supports.columns), version)
 

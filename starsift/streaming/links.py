@@ -62,12 +62,18 @@ class Delivery:
         return overlap.overlap_pairs(materialize(links.fillna({"in_focus": False})), min_common)
 
     def _is_wide(self) -> bool:
-        """Whether the delivery is the first, or too large to seek for and much of all links."""
-        n_added = row_count(self.added)
+        """Whether the delivery is the first, or too large to seek for and near many links."""
         return not self._version or (
-            n_added > skipping.MAX_SOUGHT_KEYS and n_added >= WIDE_SHARE * self._all_links().count()
+            row_count(self.added) > skipping.MAX_SOUGHT_KEYS
+            and self._reach() >= WIDE_SHARE * self._all_links().count()
         )
 
+    def _reach(self) -> int:
+        """About how many links share a node, or an item, with the delivery. Crowds are spared."""
+        sizes = self._ends["node"].unionByName(self._ends["item"], allowMissingColumns=True)
+        near = [f"sum(least(ifnull({end}_size, 0), {overlap.CROWD}))" for end in ENDS]
+        return max(row_count(self.added), *sizes.selectExpr(*near).first())
+
     def _all_links(self) -> DataFrame:
         earlier = self._indexes["node"].ever_stored(before=self._version)
         return self.added.select(*ENDS).union(earlier.select(*ENDS))
@@ -125,18 +131,19 @@ def consume_links(
     """``consume`` that calls ``store(delivery, version)`` with the links between two columns."""
     spark = feed.rows.sparkSession
     indexes = {end: AppendTable(spark, f"{checkpoint}/by_{end}", LINK, index=[end]) for end in ENDS}
-    # A row counts for its link, its node and its item. Each is new if the rows of all time, less
-    # those of this delivery, leave none.
+    # A row counts for its link, its node and its item. Each is new if all its rows came at one
+    # time: a stream's clock stands still during a delivery, and shows the same for a repeat of it.
     links = feed.rows.select(node, item).toDF(*ENDS).dropna()
     keys = links.selectExpr("stack(3, node, item, node, NULL, NULL, item) AS (node, item)")
-    both = keys.withColumn("count", F.lit(-1)).unionByName(keys.groupBy(*ENDS).count())
+    changes = (
+        keys.withColumn("came", F.current_timestamp())
+        .groupBy(*ENDS)
+        .agg(F.count("*").alias("size"), (F.min("came") == F.max("came")).alias("is_new"))
+    )
 
-    def on_delivery(counts: DataFrame, version: int) -> None:
-        seen = counts.groupBy(*ENDS).agg(
-            F.max("count").alias("size"), (F.sum("count") == 0).alias("is_new")
-        )
+    def on_delivery(seen: DataFrame, version: int) -> None:
         delivery = Delivery(read_in(spark, materialize(seen)), indexes, version)
         writes = [partial(index.write, delivery.added, version) for index in indexes.values()]
         side_by_side(spark, partial(store, delivery, version), *writes)
 
-    consume(feed, checkpoint, on_delivery, both, settings)
+    consume(feed, checkpoint, on_delivery, changes, settings)

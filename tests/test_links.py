@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from starsift.plans import skipping
 from starsift.sources.versioned import AppendTable, open_table
@@ -129,3 +130,30 @@ def test_a_backfill_gathers_no_neighbourhoods(spark, feed_of, tmp_path, monkeypa
         pairs = brute_force.overlaps([link[::-1] for link in links], 4)
         found = interactions.track_frequent_pairs(spark, feed, *folders, 4).where("size(items) = 2")
         assert_same_rows(found, [(pair[:2], pair[2]) for pair in pairs])
+
+
+def test_few_links_that_touch_most_nodes_gather_no_neighbourhood(feed_of, tmp_path, monkeypatch):
+    """The second delivery has a tenth of the links, but one for every user."""
+    monkeypatch.setattr(skipping, "MAX_SOUGHT_KEYS", 5)
+    monkeypatch.delattr(Delivery, "_links_of")
+    links = [(f"u{user}", f"b{user // 2}-{n}") for n in range(10) for user in range(20)]
+    feed = feed_of(links[20:], links[:20])
+    assert last_changes(feed, tmp_path, 10) == set(brute_force.overlaps(links, 10))
+
+
+def test_a_repeated_delivery_finds_the_same_links_new(feed_of, tmp_path):
+    first, second = [("u1", "a")] * 2, [("u1", "a"), ("u1", "b"), ("u2", "a")] * 2
+    feed, attempts = feed_of(first, second, second), []
+
+    def store(delivery, version):
+        added = delivery.added.select("node", "item", "node_is_new", "item_is_new")
+        attempts.append(sorted(map(tuple, added.collect())))
+        if len(attempts) == 2:
+            raise RuntimeError("stopped halfway")
+
+    arguments = feed, "user_id", "business_id", f"{tmp_path}/state", store, {}
+    with pytest.raises(StreamingQueryException, match="stopped halfway"):
+        consume_links(*arguments)
+    consume_links(*arguments)
+    new = [("u1", "b", False, True), ("u2", "a", True, False)]
+    assert attempts == [[("u1", "a", True, True)], new, new, []]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starsift.arguments import require_at_least
 from starsift.plans.checkpoints import materialize
-from starsift.plans.joins import lookup
+from starsift.plans.joins import fits_broadcast, lookup
 
 
 def basket_items(df: DataFrame, basket: str, item: str) -> DataFrame:
@@ -31,22 +31,32 @@ def merge_equal_baskets(baskets: DataFrame, scope: Sequence[str] = ()) -> DataFr
     """The stored rows of one basket per content and ``scope``, with ``n_items`` and a ``weight``.
 
     The weight is the number of equal baskets. They are recognised by a 128-bit sum over their
-    items, so none is gathered. A basket must lie within one scope.
+    items, so none is gathered. A basket must lie within one scope. A number takes the place of its
+    id, as every later join would have to shuffle and compare that.
     """
     sums = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("low", "high")]
     contents = baskets.groupBy(*scope, "basket").agg(F.count("*").alias("n_items"), *sums)
     kept = contents.groupBy(*scope, "n_items", "low", "high").agg(
         F.min("basket").alias("basket"), F.count("*").alias("weight")
     )
-    return materialize(lookup(baskets, kept.select("basket", "n_items", "weight"), "basket"))
+    number = F.monotonically_increasing_id().alias("basket_no")
+    numbered = materialize(kept.select("basket", number, "n_items", "weight"))
+    rows = lookup(baskets, numbered, "basket").drop("basket")
+    return materialize(rows.withColumnRenamed("basket_no", "basket"))
 
 
-def condense_baskets(baskets: DataFrame, wanted: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def condense_baskets(
+    baskets: DataFrame, wanted: DataFrame, scope: Sequence[str] = (), label: str = "item"
+) -> DataFrame:
     """``merge_equal_baskets`` of the baskets cut to the stored ``wanted`` items of their scope.
 
-    Baskets that differ only in other items thus become one.
+    Baskets that differ only in other items thus become one. ``wanted`` has each item once per
+    scope, and its column ``label`` says what the item is called from here on.
     """
-    return merge_equal_baskets(lookup(baskets, wanted, [*scope, "item"], "left_semi"), scope)
+    labels = wanted.select(*scope, "item", F.col(label).alias("_label"))
+    cut = lookup(baskets, labels, ["item", *scope]).selectExpr(*scope, "basket", "_label AS item")
+    # Merging reads its input three times, and would repeat a join that shuffles.
+    return merge_equal_baskets(cut if fits_broadcast(labels) else materialize(cut), scope)
 
 
 def baskets_per_city(reviews: DataFrame, businesses: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ def mine_branches(
 
     Rows hold the chunk, the prefix, a basket, an item and a weight, and come sorted by branch.
     """
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    rows = (row for batch in batches for row in zip(*map(_values, batch.columns)))
     found = (
         (chunk, items, support)
         for (chunk, *prefix), branch in groupby(rows, key=lambda row: row[:-3])
@@ -43,6 +43,13 @@ def count_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(list(zip(*page)), names=["set_no", "support"])
 
 
+def _values(column: pa.Array) -> list:
+    """``to_pylist``, which for texts and whole numbers is faster by way of NumPy."""
+    if column.null_count or not (column.type == pa.string() or pa.types.is_integer(column.type)):
+        return column.to_pylist()
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 def _tile_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     names = "root", "band", "page", "set_no", "weight"
     numbers = (batch[name].fill_null(0).to_numpy().tolist() for name in names)

@@ -113,10 +113,12 @@ def _size_children(pairs: DataFrame, child: list[str]) -> tuple[DataFrame, dict]
 
 def _project(rows: DataFrame, pairs: DataFrame, chosen: DataFrame, child: list[str]) -> DataFrame:
     """The rows of chosen child branches: the baskets of their newest item, cut to its partners."""
-    partners = lookup(pairs, chosen, child, "left_semi").select(*child, "item")
+    # Sorts are fast when their first key tells rows apart, which the chunk does not.
+    key = child[::-1]
+    partners = lookup(pairs, chosen, key, "left_semi").select(*child, "item")
     join = lookup if fits_broadcast(partners) else expand
-    probes = join(rows.withColumnRenamed("item", child[-1]), partners, child)
-    return probes.join(rows, [*child[:-1], "basket", "item"], "left_semi")
+    probes = join(rows.withColumnRenamed("item", child[-1]), partners, key)
+    return probes.join(rows, ["basket", "item", *child[:-1]], "left_semi")
 
 
 def _finish_in_tasks(
@@ -128,6 +130,6 @@ def _finish_in_tasks(
     return (
         rows.select(*branch, "basket", "item", "weight")
         .repartition(task_count(rows.sparkSession, n_pairs, PAIRS_PER_TASK), *branch)
-        .sortWithinPartitions(*branch)
+        .sortWithinPartitions(*reversed(branch))
         .mapInArrow(mine, schema)
     )

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starsift.operators.itemsets.baskets import condense_baskets
 from starsift.operators.itemsets.bitmaps import count_sets
-from starsift.plans.checkpoints import materialize, measure, row_count
+from starsift.plans.checkpoints import already_stored, materialize, measure, row_count
 from starsift.plans.joins import expand, fits_broadcast, lookup
 from starsift.plans.tasks import task_count
 
@@ -30,12 +30,14 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
     number = F.monotonically_increasing_id()
     sets = materialize(candidates.select("items").distinct().withColumn("set_no", number))
     members = sets.select("set_no", F.explode(F.array_distinct("items")).alias("item"))
-    held = condense_baskets(materialize(baskets), materialize(members.select("item").distinct()))
+    wanted = materialize(members.select("item").distinct().withColumn("item_no", number))
+    merged = condense_baskets(materialize(baskets), wanted, label="item_no")
+    held = already_stored(merged.withColumnRenamed("item", "item_no"), row_count(merged))
     items, stats = measure(
-        held.groupBy("item")
+        held.groupBy("item_no")
         .agg(F.count("*"), F.sum("weight"), F.max("n_items"))
-        .toDF("item", "n_baskets", "support", "longest")
-        .withColumn("item_no", number),
+        .toDF("item_no", "n_baskets", "support", "longest")
+        .join(wanted, "item_no"),
         longest=F.max("longest"),
     )
     paths = _rarest_first(members, items)
@@ -46,10 +48,10 @@ def itemset_support(baskets: DataFrame, candidates: DataFrame) -> DataFrame:
         .agg(F.count_if(F.col("place") == 0).alias("n_sets"))
     )
     roots = _size_roots(partners)
-    described = materialize(items.join(roots, F.col("item_no") == F.col("root"), "left"))
-    placed = lookup(held, described, "item")
+    described = items.drop("item").join(roots, F.col("item_no") == F.col("root"), "left")
+    placed = lookup(held, materialize(described), "item_no")
     if (stats["longest"] or 0) > MAX_LISTED_ITEMS:
-        long = materialize(placed.where(F.col("n_items") > MAX_LISTED_ITEMS).drop("item"))
+        long = materialize(placed.where(F.col("n_items") > MAX_LISTED_ITEMS))
         visits = _short_visits(placed).unionByName(_long_visits(long, partners))
     else:
         visits = _short_visits(placed)

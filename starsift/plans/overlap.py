@@ -49,7 +49,8 @@ def find_overlaps(links: DataFrame, min_common: int, scope: Sequence[str] = ())
     ``n_links``.
     """
     require_at_least(1, min_common=min_common)
-    node_key, item_key = [*scope, "node"], [*scope, "item"]
+    # Sorts are fast when their first key tells rows apart, which a scope seldom does.
+    node_key, item_key = ["node", *scope], ["item", *scope]
     if "weight" not in links.columns:
         links = links.withColumn("weight", F.lit(1))
     once = "a.in_focus AND (a.id < b.id OR NOT b.in_focus)"

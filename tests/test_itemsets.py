@@ -8,11 +8,16 @@ import pytest
 
 from starsift.jobs.itemsets import report_both_passes, report_frequent_sets, report_heavy_user_sets
 from starsift.operators.itemsets import mining, prefix_tree
-from starsift.operators.itemsets.baskets import merge_equal_baskets, qualified_baskets
+from starsift.operators.itemsets.baskets import (
+    condense_baskets,
+    merge_equal_baskets,
+    qualified_baskets,
+)
 from starsift.operators.itemsets.derived import extend_itemsets
 from starsift.operators.itemsets.prefix_tree import itemset_support
 from starsift.operators.itemsets.son import son
 from starsift.plans import joins
+from starsift.plans.checkpoints import is_stored
 from starsift.sources.reports import write_itemset_report
 from tests import brute_force
 from tests.helpers import assert_same_rows, frame, jobs_started, report_text
@@ -208,3 +213,29 @@ def test_supports_add_up_over_tiles_of_short_and_long_baskets(spark, at_scale, m
     expected = [(items, counts[items]) for items in sets if items in counts]
     counted = itemset_support(frame(spark, rows, BASKETS), candidates)
     assert_same_rows(counted, [*expected, (("a", "b", "a"), counts["a", "b"])])
+
+
+def test_condensed_baskets_carry_numbers_instead_of_ids(spark, at_scale):
+    wanted = frame(spark, [("a", 1), ("b", 2), ("z", 3), (None, 4)], "item string, number bigint")
+    baskets = frame(spark, set(SMALL_ROWS), BASKETS)
+    condensed = condense_baskets(baskets, wanted, label="number")
+    assert {kind for _, kind in condensed.dtypes} == {"bigint"}
+    contents = defaultdict(list)
+    for row in condensed.orderBy("item").collect():
+        contents[row.basket, row.weight].append(row.item)
+    found = [(items, weight) for (_, weight), items in contents.items()]
+    assert_same_rows(found, [([1], 1), ([1, 2], 3)])
+
+
+def test_large_baskets_are_cut_only_once_in_each_pass(spark, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = []
+
+    def recording(cut, scope):
+        stored.append(is_stored(cut))
+        return merge_equal_baskets(cut, scope)
+
+    monkeypatch.setattr("starsift.operators.itemsets.baskets.merge_equal_baskets", recording)
+    rows = random_baskets(4)
+    assert_same_rows(son(frame(spark, rows, BASKETS), 9, 2)[1], expected_sets(rows, 9))
+    assert stored == [True, True]
